@@ -1,0 +1,21 @@
+"""Logging what a job found, without letting a long list flood the log."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame
+
+logger = logging.getLogger("tallyhouse")
+
+MAX_LOGGED_ROWS = 100
+
+
+def warn_for_each(rows: DataFrame, template: str) -> None:
+    """Log a warning per row, filling the template from its columns. The stored reports hold all."""
+    shown = rows.take(MAX_LOGGED_ROWS + 1)
+    for row in shown[:MAX_LOGGED_ROWS]:
+        values = {name: "none" if value is None else value for name, value in row.asDict().items()}
+        logger.warning(template.format_map(values))
+    if len(shown) > MAX_LOGGED_ROWS:
+        logger.warning("There are more warnings of this kind; see the job's reports")
