@@ -21,6 +21,8 @@ _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD_END = r"(?=,|\r?\n|\r?\z)"
 _QUOTED_FIELD = rf'{_PAD}"{_INSIDE_QUOTES}"{_PAD}{_FIELD_END}'
 _FIELD = rf"(?>{_QUOTED_FIELD}|[^,\n]*+)"
+_OPENING_QUOTE = rf'{_PAD}"(?={_INSIDE_QUOTES}"{_PAD},)'
+_FIELD_CONTENT = rf'(?:{_OPENING_QUOTE})?+((?<="){_INSIDE_QUOTES}|[^,]*+)(?:"{_PAD})?+,'
 _RECORD = rf'(?:\A{BYTE_ORDER_MARK})?+([^"\n]*+(?=\n)|{_FIELD}(?:,{_FIELD})*+)\n'
 
 
@@ -40,29 +42,25 @@ def without_line_end(record: ColumnOrName) -> Column:
 
 
 def split_fields(record: ColumnOrName) -> Column:
-    """The fields of a record as they were written, quotes and padding included."""
-    with_quotes = F.regexp_extract_all(
-        F.concat(record, F.lit(",")), F.lit(rf"({_QUOTED_FIELD}|[^,]*+),"), 1
-    )
+    """The fields of a record without their enclosing quotes. Inner quotes are still doubled."""
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
     return F.when(F.contains(record, F.lit('"')), with_quotes).otherwise(F.split(record, ","))
 
 
-def unquote(field: Column) -> Column:
-    """A field's text: without enclosing quotes, and with inner doubled quotes made single."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+def field_text(field: Column) -> Column:
+    """The text of one of :func:`split_fields`, padding included."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
-def tidy(field: Column) -> Column:
-    """A field's text without quotes, and without spaces and tabs on either side of them."""
-    padding = F.lit(" \t")
-    return F.btrim(unquote(F.btrim(field, padding)), padding)
+def trimmed_text(field: Column) -> Column:
+    """The text of one of :func:`split_fields`, without outer spaces and tabs."""
+    return F.btrim(field_text(field), F.lit(" \t"))
 
 
 def header_fields(record: ColumnOrName) -> Column:
-    """The tidied names in a header record. An empty record has none."""
+    """The trimmed names in a header record. An empty record has none."""
     text = F.regexp_replace(record, rf"\A{BYTE_ORDER_MARK}", "")
-    names = F.transform(split_fields(text), tidy)
+    names = F.transform(split_fields(text), trimmed_text)
     return F.when(text != "", names).otherwise(F.array().cast("array<string>"))
 
 

@@ -1,7 +1,8 @@
 """The columns of a flat file, and the keys that the rest of the library builds from them.
 
 A *cell* is one figure: a data element and its age and sex combo, for a period, an org unit and a
-mechanism. A *site report* is everything a mechanism says about one org unit in one period.
+mechanism. A *site report* is everything a mechanism says about one org unit in one period, and a
+*delivery* is the part of one file that belongs to one site report.
 """
 
 CELL_IDS = ("dataelement", "period", "orgunit", "categoryoptioncombo", "attributeoptioncombo")
@@ -10,5 +11,6 @@ FLAT_COLUMNS = (*CELL_IDS, "value")
 SERIES_IDS = ("dataelement", "orgunit", "categoryoptioncombo", "attributeoptioncombo")
 REPORT_IDS = ("period", "orgunit", "attributeoptioncombo")
 
-# Of two submitted rows, the one that is greater in these columns arrived later.
+# Of two rows or deliveries, the one that is greater in these columns arrived later.
 ARRIVAL_ORDER = ("received_at", "file_id", "line_no")
+DELIVERY_ORDER = ("received_at", "file_id")

@@ -19,7 +19,7 @@ from tallyhouse.functions.dates import is_quarter
 from tallyhouse.functions.numbers import median_of_sorted
 from tallyhouse.functions.text import ColumnOrName, as_column
 from tallyhouse.layout import SERIES_IDS
-from tallyhouse.scale.skew import hash_first
+from tallyhouse.scale.skew import sortable
 from tallyhouse.sources.storage import materialize
 
 logger = logging.getLogger(__name__)
@@ -46,7 +46,7 @@ def forecast_values(cells: DataFrame, period: str) -> Forecast:
     history = F.sort_array(F.collect_list(F.when(is_earlier, F.struct("period", "value"))))
     series = materialize(
         cells.where(is_quarter("period") & (F.col("period") <= period))
-        .groupBy(*hash_first(SERIES_IDS))
+        .groupBy(*sortable(SERIES_IDS, ["orgunit"]))
         .agg(
             history["value"].alias("history"),
             F.max(F.when(~is_earlier, F.col("value"))).alias("actual"),

@@ -30,6 +30,7 @@ HASHED_FEATURES = 2**14
 PRIOR_EXAMPLES = 5.0
 # The risks are compared in this many steps when the area under the ROC curve is worked out.
 RISK_STEPS = 10_000
+EXAMPLES_PER_TASK = 100_000
 
 _RECORD_COLUMNS = (
     "age",
@@ -153,7 +154,9 @@ def _scored(training: DataFrame, scoring: DataFrame, features: list[str]) -> Dat
     learner = LogisticRegression(
         labelCol="outcome", regParam=PRIOR_EXAMPLES / n_examples, standardization=False, tol=1e-4
     )
-    predicted = learner.fit(hasher.transform(training)).transform(hasher.transform(scoring))
+    # Every iteration is a job, so its tasks should be large enough to be worth starting.
+    vectors = hasher.transform(training).coalesce(n_examples // EXAMPLES_PER_TASK + 1)
+    predicted = learner.fit(vectors).transform(hasher.transform(scoring))
     return predicted.withColumn("risk", F.get(vector_to_array("probability"), 1))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import VALUE_TYPE, is_number
-from tallyhouse.layout import ARRIVAL_ORDER, CELL_IDS
+from tallyhouse.layout import ARRIVAL_ORDER, CELL_IDS, REPORT_IDS
 from tallyhouse.scale.skew import colocate, newest
 
 
@@ -26,15 +26,11 @@ def usable_rows(flat_rows: DataFrame) -> DataFrame:
     return flat_rows.where(is_usable()).select(*CELL_IDS, value, *ARRIVAL_ORDER)
 
 
-def newest_values(usable: DataFrame) -> DataFrame:
-    """Of :func:`usable_rows`, the one that arrived last for each cell.
+def current_cells(flat_rows: DataFrame) -> DataFrame:
+    """The newest usable row of each cell. Ids are compared exactly and not checked.
 
     Unless one org unit is hot, the result is partitioned by org unit, so that totals per site,
     series or report follow without another shuffle.
     """
-    return newest(colocate(usable, "orgunit"), CELL_IDS, ARRIVAL_ORDER)
-
-
-def current_cells(flat_rows: DataFrame) -> DataFrame:
-    """The newest usable row of each cell. Ids are compared exactly and not checked."""
-    return newest_values(usable_rows(flat_rows))
+    usable = usable_rows(colocate(flat_rows, "orgunit"))
+    return newest(usable, CELL_IDS, ARRIVAL_ORDER, together=REPORT_IDS)

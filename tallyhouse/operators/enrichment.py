@@ -23,7 +23,7 @@ def to_structured(rows: DataFrame, references: References) -> DataFrame:
     """
     lowered = rows.toDF(*[name.lower() for name in rows.columns])
     flat = lowered.withColumnsRenamed({name: f"{name}uid" for name in _IDS})
-    places, mechanisms = references.org_view, references.mechanism_view
+    places, mechanisms = references.lookup("org_view"), references.lookup("mechanism_view")
     pair = ["dataelementuid", "categoryoptioncombouid"]
     last = [
         *places.drop("orgunituid").columns,
@@ -36,7 +36,7 @@ def to_structured(rows: DataFrame, references: References) -> DataFrame:
     return (
         flat.join(places, "orgunituid", "left")
         .join(mechanisms, "attributeoptioncombouid", "left")
-        .join(references.element_view, pair, "left")
+        .join(references.lookup("element_view"), pair, "left")
         .select(*[name for name in flat.columns if name not in last], *last)
     )
 

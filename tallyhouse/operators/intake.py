@@ -72,7 +72,7 @@ def partner_check(rows: DataFrame, references: References) -> DataFrame:
 def invalid_partners(rows: DataFrame, references: References) -> DataFrame:
     """The submitted mechanism ids that have no output to go to, with the reason and the stakes."""
     unrouted = (
-        rows.join(references.routes, _MECHANISM, "left_anti")
+        rows.join(references.lookup("routes"), _MECHANISM, "left_anti")
         .groupBy("expected_period", _MECHANISM)
         .agg(F.count("*").alias("n_rows"), F.count_distinct("file_id").alias("n_files"))
     )
@@ -101,7 +101,7 @@ def split_counts(rows: DataFrame, references: References) -> DataFrame:
     return (
         rows.groupBy(_MECHANISM)
         .agg(F.count("*").alias("n_rows"))
-        .join(references.routes, _MECHANISM)
+        .join(references.lookup("routes"), _MECHANISM)
         .groupBy("im")
         .agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_uids"))
     )

@@ -8,59 +8,65 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import total
 from tallyhouse.functions.text import names_that_hold
 from tallyhouse.operators.levels import first_subnational_level
-from tallyhouse.scale.sizing import broadcast_if_small
+from tallyhouse.scale.sizing import broadcast_if_small, lookup
 from tallyhouse.sources.storage import materialize
 
 # Three doublings reach eight levels, so a tree of the usual depth is stored only once.
 DOUBLINGS_PER_PASS = 3
 
+_PATH = ("orgunit_uid", "lineage", "next_uid")
 
-def lineages(org_units: DataFrame) -> DataFrame:
-    """Each ``orgunit_uid`` with its ``lineage``: itself and then its ancestors, nearest first.
 
-    A member is a struct of ``uid``, ``name``, ``level`` and ``parent_uid``. Every join appends the
-    lineage of the next unit up, so the number of joins is the logarithm of the tree's depth.
+def with_lineage(org_units: DataFrame) -> DataFrame:
+    """Each unit, as ``orgunit_uid``, with its ``lineage``: itself and its ancestors, nearest first.
+
+    A member is a struct of ``uid``, ``name``, ``level`` and ``parent_uid``. Most units are leaves,
+    so the tree is resolved for the parents alone, and every unit then joins its parent's lineage.
     """
-    uid, parent = F.col("orgunit_internal_id"), F.col("orgunit_parent_internal_id")
+    uid, parent = F.col("orgunit_uid"), F.col("orgunit_parent_internal_id")
     member = F.struct(
         uid.alias("uid"),
         F.col("orgunit_name").alias("name"),
         F.col("orgunit_level").alias("level"),
         parent.alias("parent_uid"),
     )
-    paths = org_units.select(
-        uid.alias("orgunit_uid"), F.array(member).alias("lineage"), parent.alias("next_uid")
+    units = org_units.withColumnRenamed("orgunit_internal_id", "orgunit_uid").withColumns(
+        {"lineage": F.array(member), "next_uid": parent}
     )
+    parent_ids = org_units.select(parent.alias("orgunit_uid")).distinct()
+    parents = units.join(broadcast_if_small(parent_ids), "orgunit_uid", "left_semi")
+    return _extended(units, _resolved(parents.select(*_PATH))).drop("next_uid")
+
+
+def _resolved(paths: DataFrame) -> DataFrame:
+    """Follow paths to their ends. Each join doubles their reach, so depth costs its logarithm."""
     while True:
         for _ in range(DOUBLINGS_PER_PASS):
-            paths = _doubled(paths)
+            paths = _extended(paths, paths)
         paths = materialize(paths)
         if paths.where("next_uid is not null").isEmpty():
-            return paths.drop("next_uid")
+            return paths
 
 
-def _doubled(paths: DataFrame) -> DataFrame:
-    onward = broadcast_if_small(paths.toDF("via", "onward", "onward_next"))
+def _extended(paths: DataFrame, known: DataFrame) -> DataFrame:
+    """Continue each path with the known path of its ``next_uid``."""
+    onward = broadcast_if_small(known.select(*_PATH).toDF("via", "onward", "onward_next"))
     # A finished path joins itself, which changes nothing. Null keys would all meet in one task.
     joined = paths.join(onward, F.coalesce("next_uid", "orgunit_uid") == F.col("via"), "left")
     longer = F.coalesce(F.concat("lineage", "onward"), "lineage")
     # Once a path meets a unit again it only repeats itself, so the distinct units come first.
-    is_new = ~F.array_contains("longer.uid", F.col("onward_next"))
-    return joined.withColumn("longer", longer).select(
-        "orgunit_uid",
-        F.slice("longer", 1, F.size(F.array_distinct("longer.uid"))).alias("lineage"),
-        F.when(is_new, F.col("onward_next")).alias("next_uid"),
+    without_repeats = F.slice("longer", 1, F.size(F.array_distinct("longer.uid")))
+    goes_on = ~F.array_contains("longer.uid", F.col("onward_next"))
+    return (
+        joined.withColumn("longer", longer)
+        .withColumns({"lineage": without_repeats, "next_uid": F.when(goes_on, F.col("onward_next"))})
+        .select(*paths.columns)
     )
 
 
-def _with_lineage(org_units: DataFrame) -> DataFrame:
-    units = org_units.withColumnRenamed("orgunit_internal_id", "orgunit_uid")
-    return lineages(org_units).join(units, "orgunit_uid")
-
-
 def ancestors(org_units: DataFrame) -> DataFrame:
     """Every unit with each of its ancestors, itself included at distance 0."""
-    members = lineages(org_units).select(
+    members = with_lineage(org_units).select(
         "orgunit_uid", F.posexplode("lineage").alias("distance", "ancestor")
     )
     return members.select(
@@ -92,7 +98,7 @@ def wide_view(org_units: DataFrame, org_levels: DataFrame) -> DataFrame:
         return [member["uid"].alias(f"{label}uid"), member["name"].alias(label)]
 
     return (
-        _with_lineage(org_units)
+        with_lineage(org_units)
         .join(broadcast_if_small(levels), "countryuid", "left")
         .select(
             "operatingunit",
@@ -118,7 +124,7 @@ def tree_faults(org_units: DataFrame) -> DataFrame:
         "cycle": F.element_at("lineage", -1)["parent_uid"] == uid,
         "cut_off": ~F.coalesce(reaches_country, F.lit(False)),
     }
-    return _with_lineage(org_units).select(
+    return with_lineage(org_units).select(
         "orgunit_uid", "countryuid", F.explode(names_that_hold(faults)).alias("fault")
     )
 
@@ -132,12 +138,12 @@ def subtree_totals(cells: DataFrame, org_units: DataFrame) -> DataFrame:
     own = cells.groupBy("orgunit", "period", "dataelement").agg(
         F.count("*").alias("n_cells"), F.sum("value").alias("value")
     )
-    upwards = lineages(org_units).select(
+    upwards = with_lineage(org_units).select(
         F.col("orgunit_uid").alias("orgunit"), F.col("lineage.uid").alias("uids")
     )
     own_value = F.when(F.col("orgunit_uid") == F.col("orgunit"), F.col("value")).otherwise(0)
     return (
-        own.join(broadcast_if_small(upwards), "orgunit")
+        own.join(lookup(upwards), "orgunit")
         .withColumn("orgunit_uid", F.explode("uids"))
         .groupBy("orgunit_uid", "period", "dataelement")
         .agg(

@@ -12,7 +12,7 @@ from tallyhouse.functions.numbers import as_total, median_of_sorted, total
 from tallyhouse.functions.text import ascii_lower, names_that_hold
 from tallyhouse.layout import CELL_IDS, SERIES_IDS
 from tallyhouse.scale.sizing import broadcast_if_small, distinct_labels, lookup
-from tallyhouse.scale.skew import flag_repeats, hash_first
+from tallyhouse.scale.skew import flag_repeats, sortable
 
 PLACEMENT_FAULTS = ("wrong_operating_unit", "wrong_level", "after_end")
 
@@ -23,7 +23,7 @@ _STATISTIC_TYPE = "decimal(20,6)"
 def duplicate_cells(flat_rows: DataFrame) -> DataFrame:
     """Cells that a file holds on more than one line, and whether those lines disagree."""
     cell = ["file_id", *CELL_IDS]
-    lines = flag_repeats(flat_rows.select(*cell, "line_no", "value"), cell, "repeated")
+    lines = flag_repeats(flat_rows, "repeated", cell, ["file_id", "orgunit"])
     per_value = (
         lines.where("repeated")
         .groupBy(*cell, "value")
@@ -151,7 +151,7 @@ def mechanism_overlap(cells: DataFrame) -> DataFrame:
     lead = F.min(F.struct(-F.col("value"), "attributeoptioncombo"))["attributeoptioncombo"]
     return (
         cells.where("value > 0")
-        .groupBy(*hash_first(figure))
+        .groupBy(*sortable(figure, ["orgunit"]))
         .agg(
             F.count("*").alias("n_mechanisms"),
             total("value").alias("total"),
@@ -207,7 +207,7 @@ def value_outliers(cells: DataFrame, factor: int = 10, min_periods: int = 5) ->
     limit = F.greatest("series_mad", F.lit(1)) * factor
     return (
         cells.where(is_quarter("period"))
-        .groupBy(*hash_first(SERIES_IDS))
+        .groupBy(*sortable(SERIES_IDS, ["orgunit"]))
         .agg(F.collect_list(F.struct("period", "value")).alias("points"))
         .where((F.size("points") >= min_periods) & (F.array_max(values) - F.array_min(values) > factor))
         .withColumn("series_median", median(values))

@@ -2,28 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import elements, mechanisms, org_views
-from tallyhouse.scale.sizing import lookup
+from tallyhouse.scale.sizing import broadcast_if_small, measured
+from tallyhouse.sources.storage import materialize, run_together
+
+VALIDATION_VIEWS = ("routes", "known_pairs", "known_org_units")
+ENRICHMENT_VIEWS = ("org_view", "mechanism_view", "element_view")
 
 
 class References:
     """The references as they stand on a run date.
 
     ``tables`` maps table names to DataFrames; :class:`tallyhouse.sources.tables.Tables` will do. A
-    view is built when it is first used, so only the tables behind it have to exist. Those that are
-    joined to submitted rows have had their size checked, and are broadcast if it allows.
+    view is built when it is first used, so only the tables behind it have to exist.
     """
 
     def __init__(self, tables: Mapping[str, DataFrame], run_date: date):
         self.tables = tables
         self.run_date = run_date
+        self._measured: dict[str, DataFrame] = {}
+        self._stored: dict[str, DataFrame] = {}
+
+    def lookup(self, view: str) -> DataFrame:
+        """A view ready to be joined to submitted rows: measured, and broadcast if it is small."""
+        if view in self._stored:
+            return broadcast_if_small(self._stored[view])
+        if view not in self._measured:
+            self._measured[view] = measured(getattr(self, view))
+        return broadcast_if_small(self._measured[view])
+
+    def store(
+        self, *views: str, keep: Callable[[str, DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Compute views once, for a job that joins them again and again and must see no change.
+
+        ``keep`` stores a named view and returns the stored table. The default is scratch space.
+        """
+
+        def store_view(view: str) -> None:
+            rows = getattr(self, view)
+            self._stored[view] = keep(view, rows) if keep else materialize(rows)
+
+        missing = [partial(store_view, view) for view in views if view not in self._stored]
+        run_together(self.active_mechanisms.sparkSession, *missing)
 
     @cached_property
     def active_mechanisms(self) -> DataFrame:
@@ -39,29 +67,27 @@ class References:
     def current_combos(self) -> DataFrame:
         return elements.current_combos(self.tables["data_sets"], self.tables["element_combos"])
 
-    @cached_property
+    @property
     def routes(self) -> DataFrame:
-        return lookup(mechanisms.routes(self.active_mechanisms))
-
-    @cached_property
-    def known_org_units(self) -> DataFrame:
-        return lookup(self.tables["org_units"].select(F.col("orgunit_internal_id").alias("orgunit")))
+        return mechanisms.routes(self.active_mechanisms)
 
-    @cached_property
+    @property
     def known_pairs(self) -> DataFrame:
-        return lookup(elements.element_pairs(self.current_combos))
+        return elements.element_pairs(self.current_combos)
 
-    @cached_property
+    @property
+    def known_org_units(self) -> DataFrame:
+        return self.tables["org_units"].select(F.col("orgunit_internal_id").alias("orgunit"))
+
+    @property
     def org_view(self) -> DataFrame:
-        return lookup(org_views.org_view(self.tables["org_units"], self.tables["org_levels"]))
+        return org_views.org_view(self.tables["org_units"], self.tables["org_levels"])
 
-    @cached_property
+    @property
     def mechanism_view(self) -> DataFrame:
         uid = F.col("uid").alias("attributeoptioncombouid")
-        return lookup(
-            self.active_mechanisms.select(uid, "mech_code", "mech_name", "prime_partner_name")
-        )
+        return self.active_mechanisms.select(uid, "mech_code", "mech_name", "prime_partner_name")
 
-    @cached_property
+    @property
     def element_view(self) -> DataFrame:
-        return lookup(elements.element_view(self.current_combos))
+        return elements.element_view(self.current_combos)

@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.numbers import as_total, total
-from tallyhouse.layout import ARRIVAL_ORDER, CELL_IDS, FLAT_COLUMNS, REPORT_IDS
+from tallyhouse.layout import ARRIVAL_ORDER, CELL_IDS, DELIVERY_ORDER, FLAT_COLUMNS, REPORT_IDS
 from tallyhouse.operators.cells import has_all_ids, usable_rows
 from tallyhouse.scale.sequences import Sequences, SlicedSequences
 from tallyhouse.scale.sizing import lookup
-from tallyhouse.scale.skew import colocate, hot_condition, newest
-
-# A delivery is the part of one file that belongs to one site report.
-DELIVERY_ORDER = ("received_at", "file_id")
+from tallyhouse.scale.skew import colocate, hot_condition, newest, sortable
 
 
 def report_rows(flat_rows: DataFrame) -> DataFrame:
@@ -24,23 +21,13 @@ def report_rows(flat_rows: DataFrame) -> DataFrame:
     ).select("file_id", "line_no", "received_at", *FLAT_COLUMNS)
 
 
-def _deliveries(rows: DataFrame) -> DataFrame:
-    return rows.select(*REPORT_IDS, *DELIVERY_ORDER).distinct()
-
-
-def newest_deliveries(rows: DataFrame) -> DataFrame:
-    """All rows of each site report's newest delivery and none of any other. Copies appear once."""
-    winners = newest(_deliveries(rows), REPORT_IDS, DELIVERY_ORDER)
-    kept = rows.join(lookup(winners), [*REPORT_IDS, *DELIVERY_ORDER], "left_semi")
-    return kept.select(*rows.columns).distinct()
-
-
 def resubmission_changes(flat_rows: DataFrame) -> DataFrame:
     """The cells that each site report's newest delivery added, removed or changed."""
     rows = report_rows(flat_rows).where(has_all_ids())
     newest_first = Window.partitionBy(*REPORT_IDS).orderBy(*map(F.desc, DELIVERY_ORDER))
     last_two = (
-        _deliveries(rows)
+        rows.select(*REPORT_IDS, *DELIVERY_ORDER)
+        .distinct()
         .withColumn("recency", F.row_number().over(newest_first))
         .where("recency <= 2")
         .withColumn(
@@ -81,18 +68,18 @@ def resubmission_changes(flat_rows: DataFrame) -> DataFrame:
 
 def cell_history(flat_rows: DataFrame) -> DataFrame:
     """Every value that each cell has had, numbered, with the time during which it held."""
-    rows = usable_rows(flat_rows)
-    hot = hot_condition(rows, CELL_IDS)
+    rows, hot = usable_rows(flat_rows), hot_condition(flat_rows, REPORT_IDS)
+    ordinary = rows if hot is None else rows.where(~hot)
+    history = _versions(ordinary.repartition(*REPORT_IDS), Sequences)
     if hot is None:
-        return _versions(rows, Sequences)
-    return _versions(rows.where(~hot), Sequences).unionByName(
-        _versions(rows.where(hot).distinct(), SlicedSequences)
-    )
+        return history
+    return history.unionByName(_versions(rows.where(hot).distinct(), SlicedSequences))
 
 
 def _versions(rows: DataFrame, kind: type[Sequences]) -> DataFrame:
+    cell_hash, *_ = sortable(CELL_IDS, REPORT_IDS)
     in_cell = kind(["cell_hash", *CELL_IDS], ARRIVAL_ORDER)
-    rows = in_cell.previous(rows.withColumn("cell_hash", F.xxhash64(*CELL_IDS)), "before", "value")
+    rows = in_cell.previous(rows.withColumn("cell_hash", cell_hash), "before", "value")
     starts = in_cell.rank(rows.where(~F.equal_null("before", "value")), "version")
     return in_cell.next(starts, "valid_to", "received_at").select(
         *CELL_IDS,
@@ -112,12 +99,12 @@ def totals_as_received(flat_rows: DataFrame) -> DataFrame:
     """
     rows = colocate(usable_rows(flat_rows), "orgunit")
     monthly = rows.withColumn("month", F.trunc(utc_date("received_at"), "month"))
-    earlier = F.lag("value").over(Window.partitionBy(*CELL_IDS).orderBy("month"))
+    in_cell = Window.partitionBy(*sortable(CELL_IDS, REPORT_IDS)).orderBy("month")
     group = ("period", "attributeoptioncombo", "dataelement")
     so_far = Window.partitionBy(*group).orderBy("month")
     return (
-        newest(monthly, [*CELL_IDS, "month"], ARRIVAL_ORDER)
-        .withColumn("earlier", earlier)
+        newest(monthly, [*CELL_IDS, "month"], ARRIVAL_ORDER, together=REPORT_IDS)
+        .withColumn("earlier", F.lag("value").over(in_cell))
         .groupBy(*group, "month")
         .agg(
             F.count_if(F.isnull("earlier")).alias("n_new"),

@@ -42,14 +42,19 @@ def is_warned() -> Column:
     return ~is_rejected() & F.expr(" or ".join(WARNINGS))
 
 
+def error_names() -> Column:
+    """A checked row's errors as comma-separated text."""
+    return F.concat_ws(", ", *[F.when(F.col(name), name) for name in ERRORS])
+
+
 def with_errors(rows: DataFrame, references: References) -> DataFrame:
     """Add the output label ``im`` and one column per error. Each row is judged by itself."""
-    found = F.lit(True)
-    pair = ["dataelement", "categoryoptioncombo"]
+    pairs = references.lookup("known_pairs").withColumn("pair_found", F.lit(True))
+    units = references.lookup("known_org_units").withColumn("unit_found", F.lit(True))
     looked_up = (
-        rows.join(references.routes, "attributeoptioncombo", "left")
-        .join(references.known_pairs.withColumn("pair_found", found), pair, "left")
-        .join(references.known_org_units.withColumn("unit_found", found), "orgunit", "left")
+        rows.join(references.lookup("routes"), "attributeoptioncombo", "left")
+        .join(pairs, ["dataelement", "categoryoptioncombo"], "left")
+        .join(units, "orgunit", "left")
     )
     return looked_up.select(
         *rows.columns,
@@ -66,7 +71,7 @@ def with_errors(rows: DataFrame, references: References) -> DataFrame:
 def with_warnings(rows: DataFrame) -> DataFrame:
     """Add one column per warning. Finding repeated cells takes the only shuffle of validation."""
     negative = F.col("value").startswith("-") & (as_number("value") < 0)
-    flagged = flag_repeats(rows, ["file_id", *CELL_IDS], "duplicate_row")
+    flagged = flag_repeats(rows, "duplicate_row", ("file_id", *CELL_IDS), ("file_id", "orgunit"))
     return flagged.withColumn("negative_value", F.coalesce(negative, F.lit(False)))
 
 
@@ -82,9 +87,8 @@ def import_rows(checked: DataFrame) -> DataFrame:
 
 def rejected_rows(checked: DataFrame) -> DataFrame:
     """The rows with an error, each with the names of its ``errors``."""
-    errors = F.concat_ws(", ", *[F.when(F.col(name), name) for name in ERRORS])
     return checked.where(is_rejected()).select(
-        "im", "file_id", "line_no", *FLAT_COLUMNS, errors.alias("errors")
+        "im", "file_id", "line_no", *FLAT_COLUMNS, error_names().alias("errors")
     )
 
 

@@ -1,24 +1,24 @@
-"""Merging batches into stored tables.
+"""Merging batches of submissions and corrections into stored tables.
 
-Each merge keeps what is newest by the rows' own arrival columns, so batches may come in any order
-and any number of times. It is one warehouse commit: a stop leaves the state before it.
+A merge keeps what is newest by the rows' own arrival columns, so batches may come in any order and
+any number of times. It is one warehouse commit: a stop leaves the state before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import is_quarter
-from tallyhouse.operators import cells, cohort, revisions
-from tallyhouse.scale.sizing import distinct_labels
-from tallyhouse.sources.warehouse import Warehouse, Write
+from tallyhouse.layout import ARRIVAL_ORDER, CELL_IDS, DELIVERY_ORDER, REPORT_IDS
+from tallyhouse.operators import cells, revisions
+from tallyhouse.scale.sizing import distinct_labels, lookup, measured
+from tallyhouse.scale.skew import colocate, sortable
+from tallyhouse.sources.warehouse import MAX_FOLDERS_PER_PARTITION, Warehouse, Write
 
-CELLS_TABLE, UNUSABLE_ROWS_TABLE = "cells", "unusable_rows"
-SITE_REPORTS_TABLE = "site_reports"
-PATIENTS_TABLE, UNUSABLE_PATIENTS_TABLE = "patients", "unusable_patient_rows"
+UNUSABLE_ROWS_TABLE = "unusable_rows"
 
 
 def by_quarter_and(warehouse: Warehouse, period: str, key: str) -> Column:
@@ -30,25 +30,70 @@ def by_quarter_and(warehouse: Warehouse, period: str, key: str) -> Column:
     return F.concat_ws("-", quarter, F.pmod(F.xxhash64(key), F.lit(warehouse.buckets)))
 
 
-def by_quarter_and_mechanism(warehouse: Warehouse) -> Column:
-    return by_quarter_and(warehouse, "period", "attributeoptioncombo")
+@dataclass(frozen=True)
+class RevisedTable:
+    """A stored table of submitted rows in which newer ones take the place of older ones.
 
+    Rewriting a quarter for every correction would cost far more than the correction. A merge
+    therefore appends only the rows that win, and each names in its struct ``replaces`` the
+    ``identity`` of what it displaces. Reading leaves those rows out, and compaction drops them.
+    """
 
-def merged(
-    warehouse: Warehouse,
-    table: str,
-    incoming: DataFrame,
-    partition: Column,
-    resolve: Callable[[DataFrame], DataFrame],
-) -> Write:
-    """The write that merges rows into a table. Partitions that they miss are not even read.
+    warehouse: Warehouse
+    name: str
+    identity: tuple[str, ...]
 
-    ``resolve`` gets the stored and the incoming rows together and returns those that stay.
-    """
-    if table in warehouse:
-        stored = warehouse.read(table, distinct_labels(incoming, partition))
-        incoming = stored.unionByName(incoming)
-    return Write(table, resolve(incoming), "replace_partitions", partition)
+    @property
+    def partition(self) -> Column:
+        return by_quarter_and(self.warehouse, "period", "attributeoptioncombo")
+
+    def read(self) -> DataFrame:
+        """The rows that are in force."""
+        return self._in_force(self.warehouse.read(self.name)).drop("replaces")
+
+    def with_stored(self, incoming: DataFrame) -> DataFrame:
+        """The incoming rows and the stored ones of the same site reports, which are ``stored``."""
+        marked = incoming.withColumn("stored", F.lit(False))
+        if self.name not in self.warehouse:
+            return marked
+        reports = measured(incoming.select(*REPORT_IDS).distinct())
+        held = self.warehouse.read(self.name, distinct_labels(reports, self.partition))
+        rivals = held.join(lookup(reports), list(REPORT_IDS), "left_semi")
+        return marked.union(rivals.select(*incoming.columns, F.lit(True)))
+
+    def append(self, winners: DataFrame) -> Write:
+        return Write(self.name, winners, "append", self.partition)
+
+    def compact(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
+        """Rewrite, without displaced rows, the partitions that many merges have added to."""
+
+        def cleared(rows: DataFrame) -> DataFrame:
+            nothing = F.lit(None).cast(rows.schema["replaces"].dataType)
+            return self._in_force(rows).withColumn("replaces", nothing)
+
+        self.warehouse.compact(self.name, self.partition, cleared, max_folders)
+
+    def _in_force(self, rows: DataFrame) -> DataFrame:
+        named = rows.select(*[f"replaces.{name}" for name in self.identity]).dropna().distinct()
+        return rows.join(lookup(named), list(self.identity), "left_anti").select(*rows.columns)
+
+
+def cell_table(warehouse: Warehouse, name: str = "cells") -> RevisedTable:
+    """The newest value of every cell."""
+    return RevisedTable(warehouse, name, ("file_id", "line_no"))
+
+
+def site_report_table(warehouse: Warehouse) -> RevisedTable:
+    """The rows of the newest delivery of every site report."""
+    return RevisedTable(warehouse, "site_reports", (*REPORT_IDS, *DELIVERY_ORDER))
+
+
+def changed_cells(table: RevisedTable, usable: DataFrame) -> DataFrame:
+    """The cells that usable rows insert or update. ``replaces`` also holds the old ``value``."""
+    rows = colocate(table.with_stored(usable), "orgunit")
+    return _winners(rows, CELL_IDS, (*ARRIVAL_ORDER, "value")).select(
+        *CELL_IDS, "new.value", *[f"new.{name}" for name in ARRIVAL_ORDER], "replaces"
+    )
 
 
 def merge_cells(warehouse: Warehouse, batch: DataFrame, batch_name: str) -> None:
@@ -56,52 +101,30 @@ def merge_cells(warehouse: Warehouse, batch: DataFrame, batch_name: str) -> None
 
     Unusable rows change no cell. They are kept under the batch's name, once however often it comes.
     """
-    partition = by_quarter_and_mechanism(warehouse)
+    table = cell_table(warehouse)
     unusable = batch.where(~cells.is_usable())
     warehouse.commit(
-        merged(warehouse, CELLS_TABLE, cells.usable_rows(batch), partition, cells.newest_values),
+        table.append(changed_cells(table, cells.usable_rows(batch))),
         Write(UNUSABLE_ROWS_TABLE, unusable, "replace_partitions", F.lit(batch_name)),
     )
+    table.compact()
 
 
 def replace_site_reports(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Let each site report in a batch replace, as a whole, an older one of the same site."""
-    rows, partition = revisions.report_rows(batch), by_quarter_and_mechanism(warehouse)
-    warehouse.commit(
-        merged(warehouse, SITE_REPORTS_TABLE, rows, partition, revisions.newest_deliveries)
+    """Let each site report in a batch of whole files replace an older one of the same site."""
+    table, rows = site_report_table(warehouse), revisions.report_rows(batch)
+    deliveries = table.with_stored(rows.select(*table.identity)).distinct()
+    winners = _winners(deliveries, REPORT_IDS, (*DELIVERY_ORDER, *REPORT_IDS))
+    newer = rows.join(lookup(winners.select("new.*", "replaces")), list(table.identity))
+    warehouse.commit(table.append(newer.select(*rows.columns, "replaces").distinct()))
+    table.compact()
+
+
+def _winners(rows: DataFrame, keys: tuple[str, ...], version: tuple[str, ...]) -> DataFrame:
+    """The groups whose greatest version, ``new``, is not stored, and the one that it ``replaces``."""
+    each = F.struct(*version)
+    return (
+        rows.groupBy(*sortable(keys, REPORT_IDS))
+        .agg(F.max(each).alias("new"), F.max(F.when(F.col("stored"), each)).alias("replaces"))
+        .where(~F.equal_null("new", "replaces"))
     )
-
-
-def merge_patient_lists(warehouse: Warehouse, patient_rows: DataFrame) -> None:
-    """Merge whole lists into the register of every patient's newest usable record.
-
-    A list names most patients again, so the register is rewritten rather than patched.
-    """
-    is_usable = F.isnotnull("patient_id") & cohort.has_study_status()
-    records = cohort.study_cohort(patient_rows.where(is_usable), "list_date", "row_id")
-    records = records.withColumn("first_listed", F.col("list_date"))
-    records = records.withColumnRenamed("list_date", "last_listed")
-    if PATIENTS_TABLE in warehouse:
-        records = warehouse.read(PATIENTS_TABLE).unionByName(records)
-
-    details = [name for name in cohort.COHORT_NAMES.values() if name != "patient_uuid"]
-    register = (
-        records.groupBy("patient_uuid")
-        .agg(
-            F.max(F.struct("last_listed", "row_id", *details)).alias("newest"),
-            F.min("first_listed").alias("first_listed"),
-        )
-        .select("patient_uuid", "first_listed", "newest.*")
-    )
-    unusable = patient_rows.where(~is_usable)
-    by_list = F.col("list_date").cast("string")
-    warehouse.commit(
-        Write(PATIENTS_TABLE, register, "overwrite"),
-        Write(UNUSABLE_PATIENTS_TABLE, unusable, "replace_partitions", by_list),
-    )
-
-
-def patient_register(warehouse: Warehouse) -> DataFrame:
-    """The stored register: the study's columns, and when each patient was first and last listed."""
-    columns = (*cohort.COHORT_NAMES.values(), "first_listed", "last_listed")
-    return warehouse.read(PATIENTS_TABLE).select(*columns)

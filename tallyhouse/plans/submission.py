@@ -5,13 +5,12 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import fiscal_label
 from tallyhouse.operators import import_checks, inbox, validation
-from tallyhouse.operators.references import References
+from tallyhouse.operators.references import ENRICHMENT_VIEWS, VALIDATION_VIEWS, References
 from tallyhouse.plans import submission_steps as steps
 from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.run_folder import RunFolder
@@ -64,6 +63,7 @@ class SubmissionRun:
 
     def structured_output(self) -> DataFrame:
         """The rows of the overall structured output."""
+        self._keep_references()
         return steps.structured_rows(self.folder, self.references).drop("im")
 
     def reconcile(self) -> DataFrame:
@@ -77,18 +77,31 @@ class SubmissionRun:
         elif (earlier := json.loads(record.read_text())) != self._parameters:
             raise ValueError(f"The run {self.folder.stamp} was started with {earlier}")
 
-    @cached_property
-    def _rows(self) -> DataFrame:
+    def _keep_references(self) -> None:
+        """Store the reference views with the run, so that a later start joins the same ones."""
+        self.references.store(
+            *VALIDATION_VIEWS,
+            *ENRICHMENT_VIEWS,
+            keep=lambda view, rows: self.folder.write_table(f"references/{view}", rows),
+        )
+
+    def _submitted_rows(self) -> DataFrame:
         rows = inbox.as_submitted_rows(self.folder.read_table("records"), self.expected_period)
         return import_checks.in_ids(rows, self.references.tables, self.id_scheme)
 
     def _ingest(self) -> None:
         files = CsvFiles.from_folder(self.spark, self.input_folder)
-        parsed = steps.ingest(self.folder, files, self.expected_period)
-        self.folder.write_csv("checks/files", inbox.read_report(files, self.expected_period, parsed))
+
+        def read_files() -> None:
+            parsed = steps.ingest(self.folder, files, self.expected_period)
+            report = inbox.read_report(files, self.expected_period, parsed)
+            self.folder.write_csv("checks/files", report)
+
+        run_together(self.spark, read_files, self._keep_references)
 
     def _check(self) -> None:
-        rows = self._rows
+        self._keep_references()
+        rows = self._submitted_rows()
         run_together(
             self.spark,
             lambda: steps.store_checked(self.folder, rows, self.references),
@@ -111,6 +124,7 @@ class SubmissionRun:
         )
 
     def _enrich(self) -> None:
+        self._keep_references()
         steps.enrich(self.folder, self.references)
 
 

@@ -80,7 +80,7 @@ def check_intake(
 
 def split(run: RunFolder, rows: DataFrame, references: References) -> None:
     """Write each mechanism's rows to its own output, with the counts and the ids left out."""
-    routed = rows.join(references.routes, "attributeoptioncombo")
+    routed = rows.join(references.lookup("routes"), "attributeoptioncombo")
     run_together(
         run.spark,
         lambda: write_split(run, cluster_for_write(routed, "im")),

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.layout import FLAT_COLUMNS
 from tallyhouse.operators import enrichment, import_checks, rules, validation
+from tallyhouse.operators.references import ENRICHMENT_VIEWS
 from tallyhouse.plans import submission_steps as steps
 from tallyhouse.queries.defaults import rows_and_references, run_folder
 from tallyhouse.queries.shared_sql import ACTIVE, CURRENT_COMBOS, HIERARCHY, IDS, checked
 from tallyhouse.scale.skew import cluster_for_write
+from tallyhouse.sources.storage import run_together
 
 _CHECKED = checked("flat_rows")
 
@@ -197,7 +199,10 @@ def structured_output(
     """Write the import files and the structured dataset made from them, and return the latter."""
     rows, references = rows_and_references(spark, data_dir)
     run = run_folder(spark, output_dir)
-    steps.write_imports(run, cluster_for_write(validation.with_errors(rows, references), "im"))
+    judged = cluster_for_write(validation.with_errors(rows, references), "im")
+    run_together(
+        spark, lambda: steps.write_imports(run, judged), lambda: references.store(*ENRICHMENT_VIEWS)
+    )
     return steps.enrich(run, references)
 
 

@@ -20,13 +20,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hash_first(keys: Sequence[str]) -> list[Column | str]:
+def sortable(keys: Sequence[str], together: Sequence[str] = ()) -> list[Column | str]:
     """The same groups as ``keys`` give, but cheaper to sort.
 
     Spark compares eight bytes of the first key before it looks at the rows. With several text keys
-    that rarely settles anything; with their hash in front it nearly always does.
+    that rarely settles anything; with their hash in front it nearly always does. Rows that share
+    the keys named in ``together`` stay side by side, which keeps them compressible.
     """
-    return [F.xxhash64(*keys), *keys]
+    neighbourhood = F.shiftleft(F.hash(F.lit(0), *together).cast("bigint"), 32)
+    return [neighbourhood.bitwiseXOR(F.hash(*keys).bitwiseAND(2**31 - 1)), *keys]
 
 
 def hot_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -72,25 +74,30 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(others), matches, how).drop(*others.values())
 
 
-def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each group that is greatest in ``order``.
+def newest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], together: Sequence[str] = ()
+) -> DataFrame:
+    """The row of each group that is greatest in ``order``. See :func:`sortable` for ``together``.
 
     This is an aggregate, not a window, so every task first reduces a hot group to one row.
     """
     rest = [name for name in rows.columns if name not in keys and name not in order]
-    winners = rows.groupBy(*hash_first(keys)).agg(F.max(F.struct(*order, *rest)).alias("_newest"))
+    greatest = F.max(F.struct(*order, *rest)).alias("_newest")
+    winners = rows.groupBy(*sortable(keys, together)).agg(greatest)
     return winners.select(*[name if name in keys else f"_newest.{name}" for name in rows.columns])
 
 
-def flag_repeats(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+def flag_repeats(
+    rows: DataFrame, flag: str, keys: Sequence[str], together: Sequence[str]
+) -> DataFrame:
     """Add a column that says whether another row has the same keys, nulls being equal.
 
-    Ordinary groups take one shuffle and a window. The rows of hot groups stay where they are, and
-    look their keys up in a count.
+    Rows take one shuffle, by the keys named in ``together``, and a window. Where those keys are hot
+    the rows stay where they are instead, and look their own keys up in a count.
     """
-    hot = hot_condition(rows, keys)
-    group = Window.partitionBy(*hash_first(keys))
-    ordinary = rows if hot is None else rows.where(~hot)
+    hot = hot_condition(rows, together)
+    ordinary = (rows if hot is None else rows.where(~hot)).repartition(*together)
+    group = Window.partitionBy(*sortable(keys, together))
     flagged = ordinary.withColumn(flag, F.count("*").over(group) > 1)
     if hot is None:
         return flagged

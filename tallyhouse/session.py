@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has more distinct stages than the default cache holds, and a stream repeats them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -27,7 +29,11 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
     """A session on this machine, tuned for inputs of a few megabytes to a few gigabytes."""
     local = {
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        # With one class loader, a restarted stream finds its generated code already compiled.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
         # Submissions compress about twentyfold, so even a small Parquet file is worth splitting.

@@ -135,7 +135,7 @@ class CsvFiles:
         self,
         columns: Sequence[str],
         missing: Sequence[str] = MISSING_OR_NA,
-        text_of: Callable[[Column], Column] = csv.tidy,
+        text_of: Callable[[Column], Column] = csv.trimmed_text,
     ) -> DataFrame:
         """:meth:`raw_records` with a struct ``fields`` that holds the named columns as text.
 
@@ -146,16 +146,17 @@ class CsvFiles:
             F.lit(list(columns)).cast("array<string>"),
             lambda name: (F.array_position("header", name) - 1).cast("int"),
         )
-        values = F.transform(
-            "positions", lambda at: _value(text_of(F.get("raw_fields", at)), missing)
-        )
-        fields = F.struct(*[F.get("values", at).alias(name) for at, name in enumerate(columns)])
+        texts = {
+            f"text_{at}": text_of(F.get("raw_fields", F.get("positions", at)))
+            for at in range(len(columns))
+        }
+        fields = [_value(text, missing).alias(name) for text, name in zip(texts, columns)]
         return (
             self.with_file_columns(positions=positions)
             .raw_records()
-            .withColumn("values", values)
-            .withColumn("fields", fields)
-            .drop("positions", "values", "raw_fields")
+            .withColumns(texts)
+            .withColumn("fields", F.struct(*fields))
+            .drop("positions", "raw_fields", *texts)
         )
 
     def values(self, *file_columns: str) -> DataFrame:
@@ -166,13 +167,13 @@ class CsvFiles:
 
         named = self.with_file_columns(header=F.transform("header", leftmost))
         pairs = F.inline(F.arrays_zip("header", "raw_fields")).alias("column_name", "raw")
-        value = _value(csv.tidy(F.col("raw")), MISSING_OR_NA)
         return (
             named.raw_records()
             .where("not ragged")
             .select(*file_columns, pairs)
             .where("column_name is not null")
-            .select(*file_columns, "column_name", value.alias("value"))
+            .withColumn("text", csv.trimmed_text(F.col("raw")))
+            .select(*file_columns, "column_name", _value("text", MISSING_OR_NA).alias("value"))
         )
 
 
@@ -190,5 +191,6 @@ def _as_headers(first_lines: DataFrame) -> DataFrame:
     )
 
 
-def _value(text: Column, missing: Sequence[str]) -> Column:
+def _value(column: str, missing: Sequence[str]) -> Column:
+    text = F.col(column)
     return F.when(~text.isin(*missing), text)

@@ -161,7 +161,7 @@ def merge_outputs(
     files = CsvFiles(files.lines, _with_im(files.headers, root, name, ending))
     if columns is None:
         columns = [column for column in files.column_names() if column != "im"]
-    return files.records(columns, missing=[""], text_of=csv.unquote).select("im", "fields.*")
+    return files.records(columns, missing=[""], text_of=csv.field_text).select("im", "fields.*")
 
 
 def _with_im(rows: DataFrame, folder: Location, name: Column, ending: str) -> DataFrame:

@@ -10,8 +10,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import dataclass, replace
 from functools import partial
 from urllib.parse import unquote
 
@@ -24,6 +24,7 @@ from tallyhouse.sources.storage import PLAIN_LOCAL_FILES, Location, no_rows, run
 MODES = ("create", "overwrite", "append", "replace_partitions")
 SHUFFLE_TASKS_PER_BUCKET = 64
 MAX_DEFAULT_BUCKETS = 256
+MAX_FOLDERS_PER_PARTITION = 32
 
 _PARTITION = "partition_key"
 
@@ -38,13 +39,16 @@ class Write:
 
     ``create`` refuses an existing table and ``overwrite`` replaces it. ``append`` adds rows by
     column name. ``replace_partitions`` replaces only the partitions in which ``rows`` fall, going
-    by the non-empty text that ``partition`` computes.
+    by the non-empty text that ``partition`` computes. Rows are shuffled by partition first, so that
+    each gets few files; where there are only a handful, ``shuffle=False`` saves that.
     """
 
     table: str
     rows: DataFrame
     mode: str = "create"
     partition: Column | None = None
+    shuffle: bool = True
+    staged_folders: dict[str, str] | None = None
 
     def __post_init__(self) -> None:
         if self.mode not in MODES:
@@ -84,12 +88,12 @@ class Warehouse:
             raise KeyError(f"There is no table {table} in {self.root}")
         entry = self._cached["tables"][table]
         folders = [
-            (self.root / folder).literal
+            folder
             for key, held in entry["partitions"].items()
             if partitions is None or key in partitions
             for folder in held
         ]
-        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*folders)
+        return self._scan(folders, StructType.fromJson(entry["schema"]))
 
     def read_or_empty(self, table: str, schema: str) -> DataFrame:
         """A table, or no rows of the given schema if it has not been written yet."""
@@ -98,6 +102,12 @@ class Warehouse:
     def write(self, table: str, rows: DataFrame, mode: str = "create") -> None:
         self.commit(Write(table, rows, mode))
 
+    def stage(self, write: Write) -> Write:
+        """Store a write's rows now, so that others of its commit can be computed from ``rows``."""
+        folders = self._store(write)
+        stored = self._scan(folders.values(), write.rows.schema)
+        return replace(write, rows=stored, staged_folders=folders)
+
     def commit(self, *writes: Write, reset: bool = False, **properties: object) -> None:
         """Apply writes to different tables as one change. ``reset`` first drops every table."""
         if len({write.table for write in writes}) < len(writes):
@@ -120,6 +130,20 @@ class Warehouse:
         text = json.dumps({"tables": tables, "properties": properties, "buckets": self.buckets})
         self._commit_file(version).create_text(text)
 
+    def compact(
+        self,
+        table: str,
+        partition: Column,
+        keep: Callable[[DataFrame], DataFrame] | None = None,
+        max_folders: int = MAX_FOLDERS_PER_PARTITION,
+    ) -> None:
+        """Rewrite the partitions that appends have scattered. ``keep`` may thin their rows out."""
+        partitions = self._state()["tables"].get(table, {}).get("partitions", {})
+        scattered = [key for key, folders in partitions.items() if len(folders) > max_folders]
+        if scattered:
+            rows = self.read(table, scattered)
+            self.commit(Write(table, keep(rows) if keep else rows, "replace_partitions", partition))
+
     def unused_folders(self) -> list[str]:
         """Folders that the last commit does not use, for housekeeping while no job is running."""
         used = {
@@ -140,14 +164,22 @@ class Warehouse:
             self._version += 1
         return self._cached
 
+    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        paths = [(self.root / folder).literal for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def _store(self, write: Write) -> dict[str, str]:
         """Write the rows to a new folder, and return the folder of each partition."""
+        if write.staged_folders is not None:
+            return write.staged_folders
         folder = f"data/{write.table}-{uuid.uuid4().hex}"
         target = self.root / folder
         if write.partition is None:
             write.rows.write.options(**PLAIN_LOCAL_FILES).parquet(target.path)
             return {"": folder}
-        rows = cluster_for_write(write.rows.withColumn(_PARTITION, write.partition), _PARTITION)
+        rows = write.rows.withColumn(_PARTITION, write.partition)
+        if write.shuffle:
+            rows = cluster_for_write(rows, _PARTITION)
         rows.write.options(**PLAIN_LOCAL_FILES).partitionBy(_PARTITION).parquet(target.path)
         prefix = f"{_PARTITION}="
         return {

@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.layout import FLAT_COLUMNS
 from tallyhouse.operators import validation
-from tallyhouse.operators.references import References
-from tallyhouse.plans.merges import merged
+from tallyhouse.operators.references import VALIDATION_VIEWS, References
 from tallyhouse.sources.warehouse import Warehouse, Write
 from tallyhouse.streaming import runner
 
@@ -25,7 +24,7 @@ def count_errors(
     stream: DataFrame, warehouse: Warehouse, references: References, interval: str | None = None
 ) -> StreamingQuery:
     """Add each batch to the stored counts of the days on which its rows were received."""
-    by_month = F.date_format("received_day", "yyyy-MM")
+    references.store(*VALIDATION_VIEWS)
 
     def changes(batch: DataFrame) -> list[Write]:
         counts = (
@@ -37,7 +36,9 @@ def count_errors(
                 *[F.count_if(error).alias(f"n_{error}") for error in validation.ERRORS],
             )
         )
-        return [merged(warehouse, TABLE, counts, by_month, _added_up)]
+        if TABLE in warehouse:
+            counts = _added_up(warehouse.read(TABLE).unionByName(counts))
+        return [Write(TABLE, counts, "overwrite")]
 
     day = utc_date("received_at").alias("received_day")
     needed = stream.select(day, "file_id", "expected_period", *FLAT_COLUMNS)

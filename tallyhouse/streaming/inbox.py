@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,15 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.layout import FLAT_COLUMNS
 from tallyhouse.operators import inbox, validation
 from tallyhouse.operators.enrichment import to_structured
-from tallyhouse.operators.references import References
-from tallyhouse.scale.sizing import distinct_labels
-from tallyhouse.sources.csv_files import CsvFiles, path_within, quarantined
-from tallyhouse.sources.storage import Location, materialize
+from tallyhouse.operators.references import ENRICHMENT_VIEWS, VALIDATION_VIEWS, References
+from tallyhouse.scale.sizing import collect_bounded
+from tallyhouse.sources.csv_files import CsvFiles, path_within
+from tallyhouse.sources.storage import Location
 from tallyhouse.sources.warehouse import Warehouse, Write
 from tallyhouse.streaming import runner
 
-IMPORT_TABLE, REJECTED_TABLE = "import_rows", "rejected_rows"
-STRUCTURED_TABLE, QUARANTINE_TABLE = "structured_rows", "ragged_records"
+# Every record of every file, in one partition per outcome.
+RECORDS_TABLE = "inbox_records"
+IMPORTED, REJECTED, QUARANTINED = "imported", "rejected", "quarantined"
+STRUCTURED_TABLE = "inbox_structured"
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -32,12 +32,13 @@ def watch_inbox(
     interval: str | None = None,
     files_per_batch: int = runner.FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Append each new file's import, rejected, structured and ragged rows to the warehouse.
+    """Append each new file's records, and the structured rows that they give, to the warehouse.
 
     The stream carries only file names. Each batch reads its files like the quarterly job does, so
     every file has its own header and a large one is still split. Files must land whole.
     """
     spark, landing = warehouse.spark, Location(warehouse.spark, folder)
+    references.store(*VALIDATION_VIEWS, *ENRICHMENT_VIEWS)
     arrivals = (
         runner.file_stream(landing, "binaryFile", _LISTING_SCHEMA, files_per_batch)
         .select(path_within(landing).alias("file"))
@@ -45,34 +46,50 @@ def watch_inbox(
     )
 
     def changes(batch: DataFrame) -> list[Write]:
-        names = distinct_labels(batch, "file")
+        names = [row.file for row in collect_bounded(batch)]
         if not names:
             return []
-        parsed = materialize(inbox.parse(CsvFiles.from_folder(spark, landing, files=names)))
-        rows = inbox.as_submitted_rows(parsed, expected_period)
-        checked = validation.with_errors(rows, references)
-        imported = validation.import_rows(checked).select("file_name", "line_no", "im", *FLAT_COLUMNS)
-        tables = {
-            IMPORT_TABLE: imported,
-            REJECTED_TABLE: validation.rejected_rows(checked).withColumnRenamed("file_id", "file_name"),
-            STRUCTURED_TABLE: to_structured(imported, references),
-            QUARANTINE_TABLE: quarantined(parsed),
-        }
-        return [Write(table, rows, "append") for table, rows in tables.items()]
+        parsed = inbox.parse(CsvFiles.from_folder(spark, landing, files=names))
+        judged = _with_outcome(parsed, references, expected_period)
+        outcome = F.col("outcome")
+        records = warehouse.stage(Write(RECORDS_TABLE, judged, "append", outcome, shuffle=False))
+        imported = records.rows.where(outcome == IMPORTED)
+        structured = to_structured(imported.select("file_name", "im", *FLAT_COLUMNS), references)
+        return [records, Write(STRUCTURED_TABLE, structured, "append")]
+
+    return runner.start(RECORDS_TABLE, arrivals, warehouse, changes, interval)
 
-    return runner.start("inbox", arrivals, warehouse, changes, interval)
+
+def _with_outcome(parsed: DataFrame, references: References, expected_period: str) -> DataFrame:
+    """Each record with its ``outcome``; a rejected one with its errors, a ragged one its line."""
+    ragged = F.col("ragged")
+    outcome = F.when(ragged, QUARANTINED).when(validation.is_rejected(), REJECTED)
+    rows = parsed.withColumn("expected_period", F.lit(expected_period))
+    return validation.with_errors(rows, references).select(
+        F.col("file").alias("file_name"),
+        "line_no",
+        outcome.otherwise(IMPORTED).alias("outcome"),
+        "im",
+        *FLAT_COLUMNS,
+        F.when(~ragged & validation.is_rejected(), validation.error_names()).alias("errors"),
+        "line",
+    )
 
 
 def file_counts(warehouse: Warehouse) -> DataFrame:
-    """Per file, the rows that the stored tables hold of it."""
-    counted = {"n_rejected": REJECTED_TABLE, "n_import": IMPORT_TABLE, "n_output": STRUCTURED_TABLE}
-    tables = [
-        warehouse.read_or_empty(table, "file_name string").select("file_name", F.lit(name).alias("count"))
-        for name, table in counted.items()
-    ]
+    """Per file, how many of its rows the stored tables hold as rejected, imported and structured."""
+    records = warehouse.read_or_empty(RECORDS_TABLE, "file_name string, outcome string")
+    structured = warehouse.read_or_empty(STRUCTURED_TABLE, "file_name string")
+    outcome = F.col("outcome")
     return (
-        reduce(DataFrame.union, tables)
+        records.where(outcome != QUARANTINED)
+        .select("file_name", "outcome")
+        .unionByName(structured.select("file_name"), allowMissingColumns=True)
         .groupBy("file_name")
-        .agg(*[F.count_if(F.col("count") == name).alias(name) for name in counted])
-        .select("file_name", (F.col("n_rejected") + F.col("n_import")).alias("n_rows"), *counted)
+        .agg(
+            F.count(outcome).alias("n_rows"),
+            F.count_if(outcome == REJECTED).alias("n_rejected"),
+            F.count_if(outcome == IMPORTED).alias("n_import"),
+            F.count_if(outcome.isNull()).alias("n_output"),
+        )
     )

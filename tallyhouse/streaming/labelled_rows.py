@@ -33,12 +33,13 @@ def label_rows(
     partition = by_quarter_and(warehouse, "expected_period", "file_id")
 
     def changes(batch: DataFrame) -> list[Write]:
-        lines = batch.distinct()
+        warehouse.compact(TABLE, partition)
+        lines = batch
         if TABLE in warehouse:
             stored = warehouse.read(TABLE, distinct_labels(batch, partition)).select(*_LINE)
             seen = stored.join(lookup(batch.select("file_id").distinct()), "file_id", "left_semi")
-            lines = lines.join(seen, _LINE, "left_anti")
-        return [Write(TABLE, labeller.label(lines), "append", partition)]
+            lines = batch.join(lookup(seen), _LINE, "left_anti")
+        return [Write(TABLE, labeller.label(lines.distinct()), "append", partition)]
 
     needed = stream.select(*_LINE, "expected_period", *FLAT_COLUMNS)
     return runner.start(TABLE, needed, warehouse, changes, interval)

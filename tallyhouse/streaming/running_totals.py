@@ -6,72 +6,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.numbers import as_total, total
-from tallyhouse.layout import ARRIVAL_ORDER, CELL_IDS, REPORT_IDS
+from tallyhouse.functions.numbers import TOTAL_TYPE, as_total, total
 from tallyhouse.operators.cells import usable_rows
-from tallyhouse.plans.merges import by_quarter_and_mechanism, merged
-from tallyhouse.scale.sizing import distinct_labels, lookup
-from tallyhouse.scale.skew import hash_first
-from tallyhouse.sources.storage import materialize
+from tallyhouse.plans.merges import cell_table, changed_cells
 from tallyhouse.sources.warehouse import Warehouse, Write
 from tallyhouse.streaming import runner
 
 TOTALS_TABLE = "running_totals"
-# Every value that has counted towards a total. It is only ever appended to.
-LOG_TABLE = "counted_values"
+# The cells behind the totals. Nothing but this job may merge into them.
+COUNTED_TABLE = "counted_cells"
 
 _GROUP = ("period", "attributeoptioncombo", "dataelement")
+_TOTALS_SCHEMA = f"""
+    period string, attributeoptioncombo string, dataelement string, n_cells bigint,
+    total {TOTAL_TYPE}, last_received timestamp"""
 
 
-def keep_totals(stream: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def keep_totals(
+    stream: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
     """Keep the totals of all cells' newest values current.
 
-    A batch looks up what has counted so far for its own site reports, and applies the differences.
-    What it shuffles and writes therefore grows with the batch and not with the history.
+    A batch is merged into the stored cells, and only the differences that it makes are added to the
+    totals. No cell is summed a second time.
     """
-    partition = by_quarter_and_mechanism(warehouse)
+    counted = cell_table(warehouse, COUNTED_TABLE)
 
     def changes(batch: DataFrame) -> list[Write]:
-        rows = batch.withColumn("counted", F.lit(False))
-        if LOG_TABLE in warehouse:
-            log = warehouse.read(LOG_TABLE, distinct_labels(batch, partition))
-            reports = lookup(batch.select(*REPORT_IDS).distinct())
-            counted = log.join(reports, list(REPORT_IDS), "left_semi")
-            rows = counted.withColumn("counted", F.lit(True)).unionByName(rows)
-        replaced = materialize(_replacements(rows))
-        differences = replaced.select(
+        counted.compact()
+        merge = warehouse.stage(counted.append(changed_cells(counted, batch)))
+        differences = merge.rows.select(
             *_GROUP,
-            F.isnull("old_value").cast("bigint").alias("n_cells"),
-            as_total(F.col("value") - F.zeroifnull("old_value")).alias("total"),
+            F.isnull("replaces.value").cast("bigint").alias("n_cells"),
+            as_total(F.col("value") - F.zeroifnull("replaces.value")).alias("total"),
             F.col("received_at").alias("last_received"),
         )
-        return [
-            Write(LOG_TABLE, replaced.drop("old_value"), "append", partition),
-            merged(warehouse, TOTALS_TABLE, differences, partition, _added_up),
-        ]
+        totals = (
+            running_totals(warehouse)
+            .unionByName(differences)
+            .groupBy(*_GROUP)
+            .agg(
+                F.sum("n_cells").alias("n_cells"),
+                total("total").alias("total"),
+                F.max("last_received").alias("last_received"),
+            )
+        )
+        return [merge, Write(TOTALS_TABLE, totals, "overwrite")]
 
     return runner.start(TOTALS_TABLE, usable_rows(stream), warehouse, changes, interval)
 
 
 def running_totals(warehouse: Warehouse) -> DataFrame:
     """The totals as of the last batch."""
-    return warehouse.read(TOTALS_TABLE)
-
-
-def _replacements(rows: DataFrame) -> DataFrame:
-    """The cells whose newest row has not counted yet, with the ``old_value`` that it replaces."""
-    version = F.struct(*ARRIVAL_ORDER, "value")
-    return (
-        rows.groupBy(*hash_first(CELL_IDS))
-        .agg(F.max(version).alias("new"), F.max(F.when(F.col("counted"), version)).alias("old"))
-        .where(~F.equal_null("new", "old"))
-        .select(*CELL_IDS, "new.*", F.col("old.value").alias("old_value"))
-    )
-
-
-def _added_up(totals: DataFrame) -> DataFrame:
-    return totals.groupBy(*_GROUP).agg(
-        F.sum("n_cells").alias("n_cells"),
-        total("total").alias("total"),
-        F.max("last_received").alias("last_received"),
-    )
+    return warehouse.read_or_empty(TOTALS_TABLE, _TOTALS_SCHEMA)
