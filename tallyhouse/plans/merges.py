@@ -102,10 +102,11 @@ def merge_cells(warehouse: Warehouse, batch: DataFrame, batch_name: str) -> None
     Unusable rows change no cell. They are kept under the batch's name, once however often it comes.
     """
     table = cell_table(warehouse)
-    unusable = batch.where(~cells.is_usable())
+    unusable = batch.where(~cells.is_usable()).withColumn("batch_name", F.lit(batch_name))
+    by_batch = F.md5("batch_name")
     warehouse.commit(
         table.append(changed_cells(table, cells.usable_rows(batch))),
-        Write(UNUSABLE_ROWS_TABLE, unusable, "replace_partitions", F.lit(batch_name)),
+        Write(UNUSABLE_ROWS_TABLE, unusable, "replace_partitions", by_batch, shuffle=False),
     )
     table.compact()
 

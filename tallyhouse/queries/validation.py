@@ -44,7 +44,7 @@ violations AS (
         WHEN '==' THEN left_total <> right_total WHEN '!=' THEN left_total = right_total END)"""
 
 
-def structured(rows: str, filename: str) -> str:
+def _structured(rows: str, filename: str) -> str:
     """``structured``: the rows of a table with their names. It needs ``active`` and the combos."""
     return f"""{HIERARCHY},
 structured AS (
@@ -64,7 +64,7 @@ structured AS (
            ON c.dataelementuid = r.dataelement AND c.categoryoptioncombouid = r.categoryoptioncombo)"""
 
 
-STRUCTURED_IMPORTS = structured("imported", "im || ' - 2025-01-01 000000 - import.csv'")
+STRUCTURED_IMPORTS = _structured("imported", "im || ' - 2025-01-01 000000 - import.csv'")
 
 
 def split_by_mechanism(
@@ -189,7 +189,7 @@ def structured_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STRUCTURED_PREVIEW_SQL = f"""
-WITH {ACTIVE}, {CURRENT_COMBOS}, {structured("flat_rows", "file_name")}
+WITH {ACTIVE}, {CURRENT_COMBOS}, {_structured("flat_rows", "file_name")}
 SELECT * EXCLUDE (source_file) FROM structured"""
 
 

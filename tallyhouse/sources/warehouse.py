@@ -99,6 +99,11 @@ class Warehouse:
         """A table, or no rows of the given schema if it has not been written yet."""
         return self.read(table) if table in self else no_rows(self.spark, schema)
 
+    def register_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name, as of the last commit."""
+        for table in self.table_names():
+            self.read(table).createOrReplaceTempView(table)
+
     def write(self, table: str, rows: DataFrame, mode: str = "create") -> None:
         self.commit(Write(table, rows, mode))
 
