@@ -1,0 +1,3 @@
+"""Makes the shared test fixtures available to every test."""
+
+pytest_plugins = ["tests.fixtures"]

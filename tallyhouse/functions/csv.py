@@ -23,7 +23,7 @@ _QUOTED_FIELD = rf'{_PAD}"{_INSIDE_QUOTES}"{_PAD}{_FIELD_END}'
 _FIELD = rf"(?>{_QUOTED_FIELD}|[^,\n]*+)"
 _OPENING_QUOTE = rf'{_PAD}"(?={_INSIDE_QUOTES}"{_PAD},)'
 _FIELD_CONTENT = rf'(?:{_OPENING_QUOTE})?+((?<="){_INSIDE_QUOTES}|[^,]*+)(?:"{_PAD})?+,'
-_RECORD = rf'(?:\A{BYTE_ORDER_MARK})?+([^"\n]*+(?=\n)|{_FIELD}(?:,{_FIELD})*+)\n'
+_RECORD = rf'(?:\A{BYTE_ORDER_MARK})?+([^"\n]*+(?=\n)|{_FIELD}(?:,{_FIELD})*+)\r?\n'
 
 
 def split_records(content: ColumnOrName) -> Column:

@@ -85,7 +85,9 @@ class CsvFiles:
         listing = scan("binaryFile", F.col("content").cast("string").alias("text"))
         small, large = listing.where("not is_large"), listing.where("is_large")
         lines = small.select("file", F.posexplode(csv.split_records("text"))).select(
-            "file", (F.col("pos") + 1).alias("line_no"), csv.without_line_end("col").alias("line")
+            "file",
+            (F.col("pos") + 1).cast("bigint").alias("line_no"),
+            csv.without_line_end("col").alias("line"),
         )
         first_lines = small.select(
             "file", "modified_at", F.lit(1).alias("line_no"), csv.first_record("text").alias("line")

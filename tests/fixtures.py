@@ -1,0 +1,61 @@
+"""Fixtures that all tests share. The repository's ``conftest.py`` loads them."""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Iterator
+from pathlib import Path
+
+import pytest
+from pyspark.sql import SparkSession
+
+from tallyhouse.operators.references import References
+from tallyhouse.queries.defaults import RUN_DATE
+from tallyhouse.scale import skew
+from tallyhouse.session import local_session
+from tallyhouse.sources import csv_files
+from tallyhouse.sources.tables import Tables
+from tests.odd_tables import odd_tables
+from tests.plain_tables import PLAIN_REFERENCES
+from tests.support import settings, write_tables
+
+
+@pytest.fixture(scope="session")
+def spark() -> Iterator[SparkSession]:
+    session = local_session(cores=4)
+    session.sparkContext.setLogLevel("ERROR")
+    # Far from UTC, so that any dependence on the session's time zone shows.
+    session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def data_root() -> Path:
+    """The folder that holds the sample tables at each scale."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def plain_dir(spark, tmp_path_factory) -> str:
+    """Hand-written references, and no submitted, published or patient rows."""
+    return write_tables(tmp_path_factory.mktemp("plain"), PLAIN_REFERENCES)
+
+
+@pytest.fixture
+def references(spark, plain_dir) -> References:
+    return References(Tables(spark, plain_dir), RUN_DATE)
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch) -> Iterator[None]:
+    """Take the paths meant for large data: no broadcasts, hot groups, and files read in splits."""
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", 300)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        yield
