@@ -5,11 +5,13 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+from collections import ChainMap
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.operators import exports
 from tallyhouse.operators.import_checks import ID_SCHEMES
 from tallyhouse.operators.references import References
 from tallyhouse.plans import merges, patient_register, reference_load
@@ -18,6 +20,7 @@ from tallyhouse.plans.published_load import load_published
 from tallyhouse.plans.submission import STAGES, SubmissionRun
 from tallyhouse.queries.index import ready_made_queries
 from tallyhouse.session import cluster_session, local_session
+from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.run_folder import csv_writer
 from tallyhouse.sources.tables import SCHEMAS, Tables
 from tallyhouse.sources.warehouse import Warehouse
@@ -29,15 +32,21 @@ SHOWN_ROWS = 50
 
 def submit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check, split, validate and enrich a folder of partner files, or resume such a run."""
+    tables = ChainMap({}, Tables(spark, args.tables))
+    if args.exports:
+        files = CsvFiles.from_folder(spark, args.exports, where=exports.is_csv())
+        tables["mechanisms"] = exports.newest_register(files)
     job = SubmissionRun(
         spark,
         args.input,
         args.output,
-        Tables(spark, args.tables),
+        tables,
         args.period,
         args.run_date,
         args.stamp,
         args.id_scheme,
+        exclude_errors=not args.keep_errors,
+        repeat_pairs=not args.unique_pairs,
     )
     job.run(args.until)
     if args.until == STAGES[-1]:
@@ -116,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     options = {
         "input": {"required": True, "help": "folder to read"},
         "output": {"required": True, "help": "folder to write to"},
-        "tables": {"required": True, "help": "folder of input tables, each <name>.parquet"},
+        "tables": {"required": True, "help": "folder of input tables"},
         "warehouse": {"required": True, "help": "folder of stored tables"},
         "period": {"required": True, "help": "the quarter being collected, such as 2024Q3"},
         "country": {"required": True},
@@ -124,6 +133,9 @@ def _parser() -> argparse.ArgumentParser:
         "run-date": {"type": date.fromisoformat, "default": now.date(), "help": "default: today"},
         "stamp": {"default": f"{now:%Y-%m-%d %H%M%S}", "help": "an earlier stamp resumes that run"},
         "id-scheme": {"choices": ID_SCHEMES, "default": "id"},
+        "exports": {"help": "take the register from the newest export in this folder"},
+        "keep-errors": {"action": "store_true", "help": "leave rejected rows in the import files"},
+        "unique-pairs": {"action": "store_true", "help": "one structured row per import row"},
         "until": {"choices": STAGES, "default": STAGES[-1], "help": "the last stage to do"},
         "interval": {"help": "such as '1 minute'; without it the job ends once it has caught up"},
         "reset": {"action": "store_true", "help": "also drop the tables of earlier loads"},
@@ -141,7 +153,8 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{name}", **options[name])
         return sub
 
-    command(submit, "input", "output", "tables", "period", "run-date", "stamp", "id-scheme", "until")
+    choices = ("id-scheme", "exports", "keep-errors", "unique-pairs", "until")
+    command(submit, "input", "output", "tables", "period", "run-date", "stamp", *choices)
     live = ("input", "warehouse", "tables", "period", "run-date", "interval")
     command(watch, *live)
     command(monitor, *live).add_argument("view", choices=("labels", "totals", "errors", "board"))

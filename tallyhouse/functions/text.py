@@ -69,4 +69,6 @@ def listed_in_order(value: ColumnOrName) -> Column:
 
 def names_that_hold(conditions: dict[str, Column]) -> Column:
     """The array of those names whose condition is true. A null condition counts as false."""
-    return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
+    names = [F.when(holds, name).otherwise("") for name, holds in conditions.items()]
+    # Unlike array_compact, array_remove runs in generated code.
+    return F.array_remove(F.array(*names), "")

@@ -30,14 +30,21 @@ RECENT = ("latest", "second_latest", "third_latest")
 MAX_DEVIATION = 0.7
 
 
+@dataclass(frozen=True)
+class Errors:
+    """Mean absolute errors on the logarithmic scale, over the series that have an actual."""
+
+    n_actuals: int
+    of_forecast: float | None
+    of_latest_value: float | None
+
+
 @dataclass(frozen=True)
 class Forecast:
-    """One row per series, and the mean logarithmic errors over the series that have an actual."""
+    """One row per series, and how well the forecast and the latest value met the actuals."""
 
     rows: DataFrame
-    n_actuals: int
-    forecast_error: float | None
-    latest_value_error: float | None
+    errors: Errors
 
 
 def forecast_values(cells: DataFrame, period: str) -> Forecast:
@@ -71,9 +78,10 @@ def forecast_values(cells: DataFrame, period: str) -> Forecast:
         return F.avg(F.abs(_log(column) - _log("actual")))
 
     known = rows.where("actual is not null")
-    errors = known.agg(F.count("*"), mean_error("forecast"), mean_error("latest_value")).first()
-    logger.info("Over %d actuals the forecast errs by %s and the latest value by %s", *errors)
-    return Forecast(rows, *errors)
+    means = known.agg(F.count("*"), mean_error("forecast"), mean_error("latest_value"))
+    errors = Errors(*means.first())
+    logger.info("Forecast of %s: %s", period, errors)
+    return Forecast(rows, errors)
 
 
 def _log(value: ColumnOrName) -> Column:

@@ -154,10 +154,12 @@ def _scored(training: DataFrame, scoring: DataFrame, features: list[str]) -> Dat
     learner = LogisticRegression(
         labelCol="outcome", regParam=PRIOR_EXAMPLES / n_examples, standardization=False, tol=1e-4
     )
-    # Every iteration is a job, so its tasks should be large enough to be worth starting.
-    vectors = hasher.transform(training).coalesce(n_examples // EXAMPLES_PER_TASK + 1)
-    predicted = learner.fit(vectors).transform(hasher.transform(scoring))
-    return predicted.withColumn("risk", F.get(vector_to_array("probability"), 1))
+    # Every iteration is a job, so its tasks should be worth starting. A fixed order of the examples
+    # makes the fit repeatable.
+    in_order = training.repartition(n_examples // EXAMPLES_PER_TASK + 1, "patient_id")
+    in_order = in_order.sortWithinPartitions("patient_id", "lists_ago")
+    predicted = learner.fit(hasher.transform(in_order)).transform(hasher.transform(scoring))
+    return predicted.withColumn("risk", F.round(F.get(vector_to_array("probability"), 1), 6))
 
 
 def quality_of(scored: DataFrame) -> Quality:

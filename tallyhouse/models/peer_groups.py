@@ -19,7 +19,7 @@ Centre = tuple[float, ...]
 
 
 def patient_mix(patient_rows: DataFrame) -> DataFrame:
-    """The number of patients of each facility in the newest list, and the :data:`SHARES` of them."""
+    """Each facility's patients in the newest list: their number and the :data:`SHARES`."""
     newest_list = patient_rows.agg(F.max("list_date")).first()[0]
     traits = {
         "share_female": F.lower(F.trim("gender")).isin("female", "f"),
@@ -47,7 +47,8 @@ def peer_groups(patient_rows: DataFrame, count: int = 4) -> DataFrame:
     if not centres:
         return facilities.withColumn("peer_group", F.lit(0))
     if len(centres) > count:
-        vectors = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(facilities)
+        assembler = VectorAssembler(inputCols=list(SHARES), outputCol="features")
+        vectors = assembler.transform(facilities)
         model = KMeans(k=count, seed=SEED, maxIter=MAX_ITERATIONS, tol=1e-5).fit(vectors)
         fitted = [tuple(map(float, centre)) for centre in model.clusterCenters()]
         centres = occupied_centres(facilities, fitted, count)

@@ -55,6 +55,12 @@ def element_view(combos: DataFrame) -> DataFrame:
     )
 
 
+def one_row_per_pair(view: DataFrame) -> DataFrame:
+    """An :func:`element_view` without repeats: each pair under the smallest of its names."""
+    names = [F.min(name).alias(name) for name in ("dataelement", "categoryoptioncombo")]
+    return view.groupBy("dataelementuid", "categoryoptioncombouid").agg(*names)
+
+
 def element_pairs(combos: DataFrame) -> DataFrame:
     """The distinct element and combo ids, under the names they have in a flat file."""
     return combos.select(

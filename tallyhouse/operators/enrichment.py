@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.elements import current_combos
+from tallyhouse.operators.elements import current_combos, element_view, one_row_per_pair
 from tallyhouse.operators.references import References
 from tallyhouse.scale.sizing import lookup
 
@@ -55,11 +55,9 @@ class Labeller:
             .groupBy(F.col("uid").alias("attributeoptioncombo"))
             .agg(F.min("code").alias("mech_code"))
         )
-        names = (
-            current_combos(tables["data_sets"], tables["element_combos"])
-            .groupBy("dataelementuid", "categoryoptioncombouid")
-            .agg(F.min("shortname"), F.min("categoryoptioncombo"))
-            .toDF("dataelement", "categoryoptioncombo", "element_name", "combo_name")
+        combos = current_combos(tables["data_sets"], tables["element_combos"])
+        names = one_row_per_pair(element_view(combos)).toDF(
+            "dataelement", "categoryoptioncombo", "element_name", "combo_name"
         )
         self._units, self._codes, self._names = lookup(units), lookup(codes), lookup(names)
 

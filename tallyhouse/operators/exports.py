@@ -13,6 +13,7 @@ from tallyhouse.functions.numbers import as_count
 from tallyhouse.functions.text import base_name, extract_or_null, full_match
 from tallyhouse.operators.levels import COUNTRY_COLUMNS, LEVEL_LABELS, with_country_names
 from tallyhouse.sources.csv_files import CsvFiles
+from tallyhouse.sources.tables import table_from_csv
 
 # The phrases in a lower-cased file name that decide its table. The first that occurs counts.
 TABLE_PHRASES = {
@@ -98,6 +99,11 @@ def newest_files(files: CsvFiles, patterns: Sequence[str]) -> DataFrame:
     )
 
 
+def newest_register(files: CsvFiles) -> DataFrame:
+    """The mechanism register as its most recently modified export has it."""
+    return table_from_csv(files.where(table_of_file() == "mechanisms").newest(), "mechanisms")
+
+
 def table_records(files: CsvFiles, table: str, columns: Sequence[str]) -> DataFrame:
     """The sound records of one table's exports: what classifies their file, and ``fields``."""
     of_table = files.where(table_of_file() == table)

@@ -68,23 +68,30 @@ def as_submitted_rows(parsed: DataFrame, expected_period: str) -> DataFrame:
     )
 
 
-def read_report(files: CsvFiles, expected_period: str, parsed: DataFrame) -> DataFrame:
-    """Account for every file: whether it was read, and how many records it had and lost."""
-    counts = parsed.groupBy("file").agg(
+def read_report(
+    all_files: DataFrame, expected_period: str, taken: CsvFiles, records: DataFrame
+) -> DataFrame:
+    """Account for every ``file``: whether it was read, and how many records it had and lost."""
+    counts = records.groupBy("file").agg(
         F.count("*").alias("n_records"), F.count_if("ragged").alias("n_ragged")
     )
-    taken = is_submission(expected_period)
+    was_taken = is_submission(expected_period)
     has_a_column = F.arrays_overlap(flat_file_names(F.col("header")), F.lit(list(FLAT_COLUMNS)))
     outcome = (
-        F.when(~taken, "ignored")
+        F.when(~was_taken, "ignored")
         .when(F.isnull("n_records"), "no data")
         .when(~has_a_column, "unusable")
         .when(F.col("n_ragged") > 0, "partly read")
         .otherwise("read")
     )
-    return files.headers.join(counts, "file", "left").select(
-        F.col("file").alias("file_name"),
-        outcome.alias("outcome"),
-        F.when(taken, F.zeroifnull("n_records")).alias("n_records"),
-        F.when(taken, F.zeroifnull("n_ragged")).alias("n_ragged"),
+    return (
+        all_files.select("file")
+        .join(taken.headers, "file", "left")
+        .join(counts, "file", "left")
+        .select(
+            F.col("file").alias("file_name"),
+            outcome.alias("outcome"),
+            F.when(was_taken, F.zeroifnull("n_records")).alias("n_records"),
+            F.when(was_taken, F.zeroifnull("n_ragged")).alias("n_ragged"),
+        )
     )

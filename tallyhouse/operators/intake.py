@@ -179,7 +179,7 @@ def pending_partners(
 
 
 def timeliness(rows: DataFrame) -> DataFrame:
-    """How soon after each quarter a mechanism first reported, and how long it went on correcting."""
+    """How soon after each quarter a mechanism reported, and how long it went on correcting."""
     arrivals = (
         rows.where(F.isnotnull(_MECHANISM))
         .groupBy("expected_period", _MECHANISM)

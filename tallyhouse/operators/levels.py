@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import names_that_hold
+
 # The level columns as they are stored, and the labels that the org views give them.
 LEVEL_LABELS = {
     "country": "country",
@@ -35,8 +37,7 @@ def first_subnational_level() -> Column:
 
 def labels_at(level: Column) -> Column:
     """The labels that a level number has, given the level columns of its country."""
-    labels = [F.when(level == F.col(column), label) for column, label in LEVEL_LABELS.items()]
-    return F.array_compact(F.array(*labels))
+    return names_that_hold({label: level == F.col(name) for name, label in LEVEL_LABELS.items()})
 
 
 def unpivot_levels(levels: DataFrame, columns: tuple[str, ...] = tuple(LEVEL_LABELS)) -> DataFrame:
@@ -63,7 +64,7 @@ def country_levels(levels: DataFrame, country: str | None = None) -> DataFrame:
     if country is not None:
         named = named.where(F.col("countryname") == country)
     label_order = F.array_position(F.lit(list(LEVEL_LABELS.values())), F.col("label"))
-    deepest_first = Window.partitionBy("countryuid").orderBy(F.desc_nulls_last("level"), label_order)
+    deepest_first = Window.partitionBy("countryuid").orderBy(F.desc("level"), label_order)
     return (
         labelled_levels(named, "countryname")
         .withColumn("level", F.col("level").cast("string"))

@@ -59,7 +59,9 @@ def with_short_names(mechanisms: DataFrame, roster: DataFrame) -> DataFrame:
 def active_mechanisms(register: DataFrame, roster: DataFrame, run_date: date) -> DataFrame:
     """The active register rows, repeats kept, each with its short name."""
     names = {"code": "mech_code", "mechanism": "mech_name", "partner": "prime_partner_name"}
-    present = [F.col(old).cast("string").alias(names[old]) for old in names if old in register.columns]
+    present = [
+        F.col(old).cast("string").alias(names[old]) for old in names if old in register.columns
+    ]
     return with_short_names(active_rows(register, run_date).select("uid", *present), roster)
 
 

@@ -56,10 +56,10 @@ def _extended(paths: DataFrame, known: DataFrame) -> DataFrame:
     longer = F.coalesce(F.concat("lineage", "onward"), "lineage")
     # Once a path meets a unit again it only repeats itself, so the distinct units come first.
     without_repeats = F.slice("longer", 1, F.size(F.array_distinct("longer.uid")))
-    goes_on = ~F.array_contains("longer.uid", F.col("onward_next"))
+    unvisited = F.when(~F.array_contains("longer.uid", F.col("onward_next")), F.col("onward_next"))
     return (
         joined.withColumn("longer", longer)
-        .withColumns({"lineage": without_repeats, "next_uid": F.when(goes_on, F.col("onward_next"))})
+        .withColumns({"lineage": without_repeats, "next_uid": unvisited})
         .select(*paths.columns)
     )
 

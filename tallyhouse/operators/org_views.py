@@ -18,6 +18,14 @@ PLACE_COLUMNS = ("psnuuid", "psnu", "communityuid", "community", "facilityuid",
 ABOVE_LEVEL_UID = "~"
 ABOVE_LEVEL_NAME = "Data reported above {} level"
 
+# Where a unit on each level finds its planning area, community and facility. If its level has
+# several labels, the first one counts.
+_PLACE_SOURCES = {
+    "psnu": {"facility": "grandparent", "community": "orgunit_parent", "psnu": "orgunit"},
+    "community": {"facility": "orgunit_parent", "community": "orgunit"},
+    "facility": {"facility": "orgunit"},
+}
+
 _COUNTRY = ("regionorcountry_code", "regionorcountry_name")
 _UNIT = ("orgunit_name", "orgunit_level", "orgunit_label")
 _PARENT = (
@@ -95,16 +103,13 @@ def place_org_units(org_units: DataFrame, org_levels: DataFrame) -> DataFrame:
     placed = F.col("below_top") & (at["country"] | at["psnu"] | at["community"] | at["facility"])
 
     def place(label: str, part: str, default: str) -> Column:
-        # Counting down from this level, a unit finds it in itself, its parent or its grandparent.
-        downwards = ("psnu", "community", "facility")
-        sources = zip(downwards[downwards.index(label) :], ("orgunit", "orgunit_parent", "grandparent"))
         chosen = F.lit(default)
-        for unit_label, source in sources:
+        for unit_label, source in reversed(_PLACE_SOURCES[label].items()):
             chosen = F.when(at[unit_label], F.col(f"{source}_{part}")).otherwise(chosen)
         return F.when(placed, chosen)
 
     places = []
-    for label in ("psnu", "community", "facility"):
+    for label in _PLACE_SOURCES:
         places.append(place(label, "uid", ABOVE_LEVEL_UID).alias(f"{label}uid"))
         places.append(place(label, "name", ABOVE_LEVEL_NAME.format(label)).alias(label))
     return units.join(broadcast_if_small(parents), "orgunit_parent_uid", "left").select(

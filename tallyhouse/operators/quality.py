@@ -209,7 +209,8 @@ def value_outliers(cells: DataFrame, factor: int = 10, min_periods: int = 5) ->
         cells.where(is_quarter("period"))
         .groupBy(*sortable(SERIES_IDS, ["orgunit"]))
         .agg(F.collect_list(F.struct("period", "value")).alias("points"))
-        .where((F.size("points") >= min_periods) & (F.array_max(values) - F.array_min(values) > factor))
+        .where(F.size("points") >= min_periods)
+        .where(F.array_max(values) - F.array_min(values) > factor)
         .withColumn("series_median", median(values))
         .withColumn("series_mad", median(F.transform(values, distance)))
         .select("*", F.inline(F.filter("points", lambda point: distance(point["value"]) > limit)))

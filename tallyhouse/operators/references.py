@@ -22,11 +22,15 @@ class References:
 
     ``tables`` maps table names to DataFrames; :class:`tallyhouse.sources.tables.Tables` will do. A
     view is built when it is first used, so only the tables behind it have to exist.
+
+    An element and combo that two current forms list gives two structured rows. Without
+    ``repeat_pairs`` it gives one, under the smallest of its names.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame], run_date: date):
+    def __init__(self, tables: Mapping[str, DataFrame], run_date: date, repeat_pairs: bool = True):
         self.tables = tables
         self.run_date = run_date
+        self.repeat_pairs = repeat_pairs
         self._measured: dict[str, DataFrame] = {}
         self._stored: dict[str, DataFrame] = {}
 
@@ -90,4 +94,5 @@ class References:
 
     @property
     def element_view(self) -> DataFrame:
-        return elements.element_view(self.current_combos)
+        view = elements.element_view(self.current_combos)
+        return view if self.repeat_pairs else elements.one_row_per_pair(view)

@@ -128,8 +128,8 @@ def indicator_trends(cells: DataFrame, element_combos: DataFrame) -> DataFrame:
 
 def cascade_ratios(cells: DataFrame, element_combos: DataFrame) -> DataFrame:
     """The service cascade and its four ratios, per period, mechanism and age and sex combo."""
-    indicator = F.col("indicator")
-    steps = [total(F.when(indicator == step, F.col("value"))).alias(step.lower()) for step in CASCADE]
+    indicator, value = F.col("indicator"), F.col("value")
+    steps = [total(F.when(indicator == step, value)).alias(step.lower()) for step in CASCADE]
     return (
         with_indicator(cells, element_combos)
         .where(indicator.isin(*CASCADE))

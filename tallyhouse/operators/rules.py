@@ -56,8 +56,9 @@ def violations(imported: DataFrame, rules: DataFrame, by: str = "im") -> DataFra
         return total(F.when(F.col(side), value).otherwise(F.lit(0).cast(VALUE_TYPE)))
 
     left, right = F.col("left_total"), F.col("right_total")
+    asked = F.col("operator")
     holds = F.coalesce(
-        *[F.when(F.col("operator") == sign, test(left, right)) for sign, test in COMPARISONS.items()]
+        *[F.when(asked == sign, compare(left, right)) for sign, compare in COMPARISONS.items()]
     )
     report = (by, "file_id", *REPORT_IDS)
     return (

@@ -80,6 +80,11 @@ def check_rows(rows: DataFrame, references: References) -> DataFrame:
     return with_errors(with_warnings(rows), references)
 
 
+def routed_rows(checked: DataFrame) -> DataFrame:
+    """The rows whose mechanism has an output, whatever else is wrong with them."""
+    return checked.where("not unknown_mechanism")
+
+
 def import_rows(checked: DataFrame) -> DataFrame:
     """The rows without any error."""
     return checked.where(~is_rejected())
@@ -106,7 +111,8 @@ def findings(checked: DataFrame) -> DataFrame:
 def messages(found: DataFrame) -> DataFrame:
     """Sum :func:`findings` up to one message per mechanism and check, with an example row."""
     shown = [F.coalesce(name, F.lit("")) for name in FLAT_COLUMNS]
-    example = F.format_string("file %s, line %s: %s", "file_id", "line_no", F.concat_ws(",", *shown))
+    place = [F.lit("in file"), "file_id", F.lit("on line"), "line_no"]
+    example = F.concat_ws(" ", F.concat_ws(",", *shown), *place)
     return found.groupBy("im", F.col("test").alias("code"), "level").agg(
         F.count("*").alias("n_rows"), F.min(example).alias("example")
     )

@@ -7,6 +7,7 @@ any number of times. It is one warehouse commit: a stop leaves the state before
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ class RevisedTable:
     name: str
     identity: tuple[str, ...]
 
-    @property
+    @cached_property
     def partition(self) -> Column:
         return by_quarter_and(self.warehouse, "period", "attributeoptioncombo")
 
@@ -122,7 +123,7 @@ def replace_site_reports(warehouse: Warehouse, batch: DataFrame) -> None:
 
 
 def _winners(rows: DataFrame, keys: tuple[str, ...], version: tuple[str, ...]) -> DataFrame:
-    """The groups whose greatest version, ``new``, is not stored, and the one that it ``replaces``."""
+    """The groups whose greatest version, ``new``, is not stored, and what it ``replaces``."""
     each = F.struct(*version)
     return (
         rows.groupBy(*sortable(keys, REPORT_IDS))

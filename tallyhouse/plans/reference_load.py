@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyhouse.operators import exports
 from tallyhouse.scale.sizing import collect_bounded, distinct_labels
 from tallyhouse.sources.csv_files import CsvFiles, quarantined
-from tallyhouse.sources.storage import no_rows
+from tallyhouse.sources.storage import no_rows, run_together
 from tallyhouse.sources.warehouse import Warehouse, Write
 
 logger = logging.getLogger(__name__)
@@ -23,6 +24,13 @@ EXPORT_TABLES = (*exports.TABLE_PHRASES.values(), exports.UNKNOWN_TABLE)
 
 # A double keeps fifteen digits. A column with longer numbers is stored as text.
 _DOUBLE_DIGITS = 15
+_SPARK_TYPES = {
+    "boolean": T.BooleanType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "date": T.DateType(),
+    "string": T.StringType(),
+}
 
 _MANIFEST_SCHEMA = """
     tablename string, fiscal_year string, geolevel string, dataset string, column_name string,
@@ -38,21 +46,29 @@ def load_references(
     files of a kind, so no value is lost. Ragged records go to the table ``ragged_records``.
     """
     files = CsvFiles.from_folder(spark, source_folder, where=exports.is_csv())
-    types = _storage_types(files)
-    writes = [
-        Write(table, _typed_records(files, table, types[table]), "overwrite")
-        for table in distinct_labels(files.headers, exports.table_of_file())
-    ]
+    sources, kind = exports.classified(files), exports.table_of_file()
     ragged = Write(QUARANTINE_TABLE, quarantined(files.raw_records()), "overwrite")
+    types, tables, ragged = run_together(
+        spark,
+        partial(_storage_types, files),
+        partial(distinct_labels, files.headers, kind),
+        partial(warehouse.stage, ragged),
+    )
+
+    def stage_table(table: str) -> Write:
+        rows = _typed_records(sources.where(kind == table), table, types[table])
+        return warehouse.stage(Write(table, rows, "overwrite"))
+
+    writes = run_together(spark, *[partial(stage_table, table) for table in tables])
     warehouse.commit(*writes, ragged, reset=reset)
-    if any(write.table == exports.UNKNOWN_TABLE for write in writes):
+    if exports.UNKNOWN_TABLE in tables:
         logger.warning("Some exports could not be classified; see the table 'unknown'")
 
 
 def append_results(files: CsvFiles, warehouse: Warehouse, mode: str = "append") -> None:
     """Write results exports to the ``datasets`` table as text, whatever columns they have."""
-    results = files.where(exports.table_of_file() == DATASETS_TABLE)
-    types = dict.fromkeys(exports.classified(results).column_names(), "string")
+    results = exports.classified(files.where(exports.table_of_file() == DATASETS_TABLE))
+    types = dict.fromkeys(results.column_names(), "string")
     warehouse.write(DATASETS_TABLE, _typed_records(results, DATASETS_TABLE, types), mode)
 
 
@@ -68,7 +84,8 @@ def load_results_by_year(files: CsvFiles, warehouse: Warehouse) -> None:
 
 def manifest(warehouse: Warehouse) -> DataFrame:
     """What the stored export tables hold: rows and filled values per origin and column."""
-    stored = [_table_manifest(name, warehouse.read(name)) for name in EXPORT_TABLES if name in warehouse]
+    tables = [table for table in EXPORT_TABLES if table in warehouse]
+    stored = [_table_manifest(table, warehouse.read(table)) for table in tables]
     return reduce(DataFrame.unionByName, stored, no_rows(warehouse.spark, _MANIFEST_SCHEMA))
 
 
@@ -82,16 +99,17 @@ def _storage_types(files: CsvFiles) -> dict[str, dict[str, str]]:
     columns = collect_bounded(exports.column_types(files))
     for column in sorted(columns, key=lambda row: (row.position, row.column_name)):
         too_precise = column.column_type == "double" and column.longest > _DOUBLE_DIGITS
-        types[column.tablename][column.column_name] = "string" if too_precise else column.column_type
+        stored_as = "string" if too_precise else column.column_type
+        types[column.tablename][column.column_name] = stored_as
     return types
 
 
-def _typed_records(files: CsvFiles, table: str, types: dict[str, str]) -> DataFrame:
+def _typed_records(sources: CsvFiles, table: str, types: dict[str, str]) -> DataFrame:
     origin = _origin_columns(table)
     names = [name for name in types if name not in origin]
-    fields = F.col("fields")
-    typed = [fields[name].cast(types[name]).alias(name) for name in names]
-    return exports.table_records(files, table, names).select(*origin, *typed)
+    typed = T.StructType([T.StructField(name, _SPARK_TYPES[types[name]]) for name in names])
+    records = sources.records(names).where("not ragged")
+    return records.withColumn("fields", F.col("fields").cast(typed)).select(*origin, "fields.*")
 
 
 def _table_manifest(table: str, rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyhouse.functions.dates import fiscal_label
 from tallyhouse.operators import import_checks, inbox, validation
 from tallyhouse.operators.references import ENRICHMENT_VIEWS, VALIDATION_VIEWS, References
 from tallyhouse.plans import submission_steps as steps
-from tallyhouse.sources.csv_files import CsvFiles
+from tallyhouse.sources.csv_files import file_names
 from tallyhouse.sources.run_folder import RunFolder
 from tallyhouse.sources.storage import run_together
 
@@ -27,6 +27,9 @@ class SubmissionRun:
     picked up; they need a new stamp.
 
     Every record of a selected file ends up quarantined, unrouted, rejected or imported.
+    ``id_scheme`` says whether the files name things by id, code or name. Without ``exclude_errors``
+    the import files also keep the rows that the reports list as rejected. For ``repeat_pairs`` see
+    :class:`tallyhouse.operators.references.References`.
     """
 
     def __init__(
@@ -39,18 +42,23 @@ class SubmissionRun:
         run_date: date,
         stamp: str,
         id_scheme: str = "id",
+        exclude_errors: bool = True,
+        repeat_pairs: bool = True,
     ):
         self.spark = spark
         self.input_folder = input_folder
         self.expected_period = expected_period
         self.id_scheme = id_scheme
+        self.exclude_errors = exclude_errors
         self.folder = RunFolder(spark, output_folder, stamp)
-        self.references = References(tables, run_date)
+        self.references = References(tables, run_date, repeat_pairs)
         self._parameters = {
             "expected_period": expected_period,
             "file_label": fiscal_label(expected_period),
             "run_date": run_date.isoformat(),
             "id_scheme": id_scheme,
+            "exclude_errors": exclude_errors,
+            "repeat_pairs": repeat_pairs,
         }
 
     def run(self, until: str = STAGES[-1]) -> None:
@@ -90,11 +98,11 @@ class SubmissionRun:
         return import_checks.in_ids(rows, self.references.tables, self.id_scheme)
 
     def _ingest(self) -> None:
-        files = CsvFiles.from_folder(self.spark, self.input_folder)
-
         def read_files() -> None:
-            parsed = steps.ingest(self.folder, files, self.expected_period)
-            report = inbox.read_report(files, self.expected_period, parsed)
+            files = steps.submitted_files(self.spark, self.input_folder, self.expected_period)
+            parsed = steps.ingest(self.folder, files)
+            landed = file_names(self.spark, self.input_folder)
+            report = inbox.read_report(landed, self.expected_period, files, parsed)
             self.folder.write_csv("checks/files", report)
 
         run_together(self.spark, read_files, self._keep_references)
@@ -112,14 +120,14 @@ class SubmissionRun:
         checked = self.folder.read_table("checked")
 
         def validate_and_summarise() -> None:
-            steps.deliver_validation(self.folder, checked)
+            steps.deliver_validation(self.folder, checked, self.exclude_errors)
             steps.summarise_messages(self.folder)
 
         run_together(
             self.spark,
             validate_and_summarise,
             lambda: steps.check_rules(self.folder, checked, self.references),
-            lambda: steps.write_split(self.folder, checked.where("not unknown_mechanism")),
+            lambda: steps.write_split(self.folder, validation.routed_rows(checked)),
             lambda: steps.write_tests(self.folder, validation.findings(checked)),
         )
 
@@ -138,6 +146,8 @@ def run_submission(
     stamp: str,
 ) -> DataFrame:
     """Run or resume the quarterly job, and return its overall structured output."""
-    job = SubmissionRun(spark, input_folder, output_folder, tables, expected_period, run_date, stamp)
+    job = SubmissionRun(
+        spark, input_folder, output_folder, tables, expected_period, run_date, stamp
+    )
     job.run()
     return job.structured_output()

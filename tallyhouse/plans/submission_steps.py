@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.layout import FLAT_COLUMNS
@@ -23,17 +23,21 @@ TEST_PREFIX = "TESTS - "
 RULE_TESTS = f"{TEST_PREFIX}validation_rules"
 
 
-def ingest(run: RunFolder, files: CsvFiles, expected_period: str) -> DataFrame:
-    """Store the records of the period's files, report on their headers and return the records."""
-    taken = files.where(inbox.is_submission(expected_period))
+def submitted_files(spark: SparkSession, folder: object, expected_period: str) -> CsvFiles:
+    """The flat files for a period that have landed in a folder."""
+    return CsvFiles.from_folder(spark, folder, where=inbox.is_submission(expected_period))
+
+
+def ingest(run: RunFolder, files: CsvFiles) -> DataFrame:
+    """Store the files' records, quarantine ragged ones, check the headers; return the records."""
 
     def store_records() -> DataFrame:
-        parsed = run.write_table("records", inbox.parse(taken))
+        parsed = run.write_table("records", inbox.parse(files))
         run.write_csv("quarantine", quarantined(parsed))
         return parsed
 
     def check_headers() -> None:
-        structure = run.write_report("checks/structure", inbox.structure_check(taken))
+        structure = run.write_report("checks/structure", inbox.structure_check(files))
         warn_for_each(
             structure.where("extra_columns is not null or missing_columns is not null"),
             "{file_name}: extra columns: {extra_columns}; missing columns: {missing_columns}",
@@ -90,40 +94,45 @@ def split(run: RunFolder, rows: DataFrame, references: References) -> None:
 
 
 def write_split(run: RunFolder, routed: DataFrame) -> None:
+    """Write rows that have an ``im`` to one output per mechanism, as they were submitted."""
     run.write_per_mechanism("split", routed.select("im", *FLAT_COLUMNS))
 
 
 def read_split(run: RunFolder) -> DataFrame:
+    """The rows of the per-mechanism outputs, as text."""
     return run.read_per_mechanism("split", FLAT_COLUMNS).drop("filename")
 
 
 def store_checked(run: RunFolder, rows: DataFrame, references: References) -> DataFrame:
-    """Validate once and store the rows by mechanism, so that no output needs a shuffle of its own."""
+    """Validate once and store the rows by mechanism, so that no output needs another shuffle."""
     checked = validation.check_rows(rows, references)
     return run.write_table("checked", cluster_for_write(checked, "im"))
 
 
-def deliver_validation(run: RunFolder, checked: DataFrame) -> None:
+def deliver_validation(run: RunFolder, checked: DataFrame, exclude_errors: bool = True) -> None:
     """Write the import rows, the messages, the rejected rows and the row counts."""
     run_together(
         run.spark,
-        partial(write_imports, run, checked),
+        partial(write_imports, run, checked, exclude_errors),
         partial(write_messages, run, checked),
         lambda: run.write_csv("rejected", validation.rejected_rows(checked)),
         lambda: run.write_csv("row_counts", validation.row_counts(checked, "im")),
     )
 
 
-def write_imports(run: RunFolder, checked: DataFrame) -> None:
-    imported = validation.import_rows(checked).select("im", *FLAT_COLUMNS)
-    run.write_per_mechanism(IMPORT, imported, IMPORT)
+def write_imports(run: RunFolder, checked: DataFrame, exclude_errors: bool = True) -> None:
+    """Write each mechanism's rows without errors, or else all of its rows, as its import file."""
+    rows = validation.import_rows(checked) if exclude_errors else validation.routed_rows(checked)
+    run.write_per_mechanism(IMPORT, rows.select("im", *FLAT_COLUMNS), IMPORT)
 
 
 def read_imports(run: RunFolder) -> DataFrame:
+    """The rows of the import files as text, each with its ``im`` and ``filename``."""
     return run.read_per_mechanism(IMPORT, FLAT_COLUMNS, IMPORT)
 
 
 def write_messages(run: RunFolder, checked: DataFrame) -> None:
+    """Write one output per mechanism with findings: a line for each check that it failed."""
     messages = validation.messages(validation.findings(checked))
     # A mechanism has at most eight messages, so the work is in creating files, not in filling them.
     by_mechanism = messages.repartition(run.spark.sparkContext.defaultParallelism, "im")
@@ -194,5 +203,5 @@ def reconcile(run: RunFolder) -> DataFrame:
 
 def _summarise(run: RunFolder, output: str, kind: str, types: dict[str, str]) -> DataFrame:
     merged = merge_outputs(run.spark, run.root / output, run.stamp, kind, list(types))
-    run.write_csv(f"{output}_summary", merged)
-    return merged.withColumns({name: F.col(name).cast(to) for name, to in types.items()})
+    typed = merged.withColumns({name: F.col(name).cast(to) for name, to in types.items()})
+    return run.write_report(f"{output}_summary", typed).fillna({"im": ""})

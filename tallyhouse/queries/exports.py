@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import exports
+from tallyhouse.operators import exports, mechanisms
 from tallyhouse.plans import reference_load
 from tallyhouse.plans.notices import warn_for_each
-from tallyhouse.queries.defaults import warehouse_in
-from tallyhouse.queries.shared_sql import csv_files, field, iso_day
+from tallyhouse.queries.defaults import RUN_DATE, warehouse_in
+from tallyhouse.queries.shared_sql import ACTIVE, csv_files, field, iso_day
 from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.tables import Tables
 
@@ -25,6 +26,7 @@ NAME_PATTERNS = (
     "Patient List",
     "Site_IM",
 )
+_REGISTER_COLUMNS = ("uid", "code", "mechanism", "partner", "enddate")
 _RESULT_COLUMNS = (
     "dataelementuid",
     "code",
@@ -92,12 +94,33 @@ def latest_exports(
 LATEST_EXPORTS_SQL = f"""
 WITH {EXPORTS}
 SELECT pattern, count(file) AS n_files,
-       first(file ORDER BY modified_at DESC, file DESC) AS file_path, max(modified_at) AS modified_at
+       first(file ORDER BY modified_at DESC, file DESC) AS file_path,
+       max(modified_at) AS modified_at
 FROM (SELECT unnest({list(NAME_PATTERNS)}) AS pattern)
 LEFT JOIN files ON contains(name, pattern) AND ends_with(name, '.csv')
 GROUP BY pattern"""
 
 
+def exported_active_mechanisms(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The active mechanisms and their short names according to the newest register export."""
+    register = exports.newest_register(_reference_exports(spark, data_dir))
+    roster = Tables(spark, data_dir)["partner_roster"]
+    return mechanisms.active_mechanisms(register, roster, run_date)
+
+
+EXPORTED_ACTIVE_MECHANISMS_SQL = f"""
+WITH {EXPORTS},
+mechanisms AS (
+    SELECT {", ".join(f"{field(name)} AS {name}" for name in _REGISTER_COLUMNS)}
+    FROM records WHERE file = (
+        SELECT file FROM sources JOIN files USING (file) WHERE tablename = 'mechanisms'
+        ORDER BY modified_at DESC, file DESC LIMIT 1)),
+{ACTIVE}
+SELECT * FROM active"""
+
+
 def reference_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of each kind of export, judged from every value."""
     return exports.column_types(_reference_exports(spark, data_dir)).drop("longest", "position")

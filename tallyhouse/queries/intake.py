@@ -72,9 +72,10 @@ def inbox_read_report(
 ) -> DataFrame:
     """What became of every file in the inbox. Ragged records are written to a quarantine."""
     files = _inbox(spark, data_dir)
-    records = files.where(inbox.is_submission(expected_period)).raw_records()
+    taken = files.where(inbox.is_submission(expected_period))
+    records = taken.raw_records()
     run_folder(spark, output_dir).write_csv("quarantine", quarantined(records))
-    return inbox.read_report(files, expected_period, records)
+    return inbox.read_report(files.headers, expected_period, taken, records)
 
 
 INBOX_READ_REPORT_SQL = f"""
@@ -188,7 +189,8 @@ SELECT expected_period, attributeoptioncombo, count(DISTINCT file_id) AS n_files
        min(received_at) AS first_received, max(received_at) AS last_received,
        (make_timestamp(epoch_us(first_received))::DATE
         - CASE WHEN regexp_full_match(expected_period, '[0-9]{4}Q[1-4]') THEN last_day(make_date(
-              expected_period[1:4]::INT, expected_period[6]::INT * 3, 1)) END)::INT AS days_to_first,
+              expected_period[1:4]::INT, expected_period[6]::INT * 3, 1)) END
+       )::INT AS days_to_first,
        (make_timestamp(epoch_us(last_received))::DATE
         - make_timestamp(epoch_us(first_received))::DATE)::INT AS days_correcting,
        rank() OVER (PARTITION BY expected_period ORDER BY min(received_at)) AS arrival_rank

@@ -66,7 +66,8 @@ def element_view_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ELEMENT_VIEW_CLASSIFY_SQL = """
-SELECT dataset, string_split(dataset, ': ')[1] AS source, string_split(dataset, ': ')[2] AS category,
+SELECT dataset, string_split(dataset, ': ')[1] AS source,
+       string_split(dataset, ': ')[2] AS category,
        CASE WHEN source LIKE '%Target%' THEN 'Targets' ELSE 'Results' END AS type,
        dataelementuid, code, dataelement, shortname, dataelementdesc, categoryoptioncombouid,
        categoryoptioncombocode, categoryoptioncombo, datasetuid

@@ -87,7 +87,8 @@ SELECT list_date, strftime(started, '%Y') || 'Q' || quarter(started) AS cohort,
        count(*) AS n_patients, count(*) FILTER (status = 'active') AS n_active,
        count(*) FILTER (status = 'interrupted') AS n_interrupted,
        count(*) FILTER (status = 'transferred out') AS n_transferred,
-       count(*) FILTER (status = 'died') AS n_died, count(*) FILTER (status = 'stopped') AS n_stopped,
+       count(*) FILTER (status = 'died') AS n_died,
+       count(*) FILTER (status = 'stopped') AS n_stopped,
        {quotient("n_active", "n_patients - n_transferred")} AS retention
 FROM (SELECT *, {iso_day("art_start_date")} AS started FROM records)
 WHERE recognised AND started <= list_date GROUP BY list_date, cohort"""

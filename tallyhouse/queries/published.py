@@ -12,7 +12,8 @@ from tallyhouse.sources.tables import Tables
 
 _NEWEST = """
 newest_with_repeats AS (
-    SELECT * FROM structured_rows QUALIFY released_at = max(released_at) OVER (PARTITION BY dataset)),
+    SELECT * FROM structured_rows
+    QUALIFY released_at = max(released_at) OVER (PARTITION BY dataset)),
 newest AS (
     SELECT DISTINCT *, coalesce(qtr1, 0)::DECIMAL(28, 4) + coalesce(qtr2, 0) + coalesce(qtr3, 0)
                        + coalesce(qtr4, 0) AS year_total

@@ -140,4 +140,5 @@ centred AS (
     WINDOW series AS (PARTITION BY dataelement, orgunit, categoryoptioncombo, attributeoptioncombo))
 SELECT *, median(abs(value - series_median)::DECIMAL(20, 6)) OVER (
     PARTITION BY dataelement, orgunit, categoryoptioncombo, attributeoptioncombo) AS series_mad
-FROM centred WHERE n_periods >= 5 QUALIFY abs(value - series_median) > 10 * greatest(series_mad, 1)"""
+FROM centred WHERE n_periods >= 5
+QUALIFY abs(value - series_median) > 10 * greatest(series_mad, 1)"""

@@ -17,7 +17,8 @@ def report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPORT_TOTALS_SQL = f"""
 WITH {CELLS}
-SELECT (3 - grouping(period) - grouping(attributeoptioncombo) - grouping(dataelement))::INT AS depth,
+SELECT (3 - grouping(period) - grouping(attributeoptioncombo) - grouping(dataelement))::INT
+           AS depth,
        period, attributeoptioncombo, dataelement, count(*) AS n_cells,
        count(DISTINCT orgunit) AS n_sites, sum(value)::DECIMAL(28, 4) AS total
 FROM cells GROUP BY ROLLUP (period, attributeoptioncombo, dataelement) HAVING count(*) > 0"""
@@ -114,7 +115,8 @@ SELECT *, {quotient("screen_pos", "screen_all")} AS positivity,
        {quotient("care_new", "screen_pos")} AS linkage,
        {quotient("lab_done", "care_now")} AS coverage,
        {quotient("lab_low", "lab_done")} AS suppression
-FROM steps WHERE coalesce(screen_all, screen_pos, care_new, care_now, lab_done, lab_low) IS NOT NULL"""
+FROM steps
+WHERE coalesce(screen_all, screen_pos, care_new, care_now, lab_done, lab_low) IS NOT NULL"""
 
 
 def top_sites(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:

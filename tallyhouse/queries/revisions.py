@@ -64,7 +64,8 @@ WITH {USABLE},
 dated AS (SELECT *, strftime(make_timestamp(epoch_us(received_at)), '%Y-%m') AS came FROM usable),
 known_by_then AS (
     SELECT received_month, dated.*
-    FROM (SELECT DISTINCT period, attributeoptioncombo, dataelement, came AS received_month FROM dated)
+    FROM (SELECT DISTINCT period, attributeoptioncombo, dataelement, came AS received_month
+          FROM dated)
     JOIN dated USING (period, attributeoptioncombo, dataelement) WHERE came <= received_month
     QUALIFY row_number() OVER (PARTITION BY {IDS}, received_month
                                ORDER BY received_at DESC, file_id DESC, line_no DESC) = 1),

@@ -60,8 +60,8 @@ structured AS (
     LEFT JOIN org_levels l ON l.countryuid = u.countryuid
     LEFT JOIN (SELECT DISTINCT * EXCLUDE (orgunit_type) FROM hierarchy) h ON orgunit_uid = orgunit
     LEFT JOIN active ON uid = attributeoptioncombo
-    LEFT JOIN current_combos c
-           ON c.dataelementuid = r.dataelement AND c.categoryoptioncombouid = r.categoryoptioncombo)"""
+    LEFT JOIN current_combos c ON c.dataelementuid = r.dataelement
+          AND c.categoryoptioncombouid = r.categoryoptioncombo)"""
 
 
 STRUCTURED_IMPORTS = _structured("imported", "im || ' - 2025-01-01 000000 - import.csv'")

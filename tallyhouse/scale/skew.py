@@ -27,8 +27,11 @@ def sortable(keys: Sequence[str], together: Sequence[str] = ()) -> list[Column |
     that rarely settles anything; with their hash in front it nearly always does. Rows that share
     the keys named in ``together`` stay side by side, which keeps them compressible.
     """
-    neighbourhood = F.shiftleft(F.hash(F.lit(0), *together).cast("bigint"), 32)
-    return [neighbourhood.bitwiseXOR(F.hash(*keys).bitwiseAND(2**31 - 1)), *keys]
+    own = F.xxhash64(F.lit(0), *keys)
+    if not together:
+        return [own, *keys]
+    shared = F.shiftleft(F.xxhash64(*together), 32)
+    return [shared.bitwiseOR(F.shiftrightunsigned(own, 32)), *keys]
 
 
 def hot_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:

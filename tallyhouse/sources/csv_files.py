@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv
-from tallyhouse.scale.sizing import distinct_labels, is_small, lookup
+from tallyhouse.scale import skew
+from tallyhouse.scale.sizing import distinct_labels, is_small, lookup, measured
 from tallyhouse.sources.large_csv import records_from_lines
 from tallyhouse.sources.storage import PLAIN_LOCAL_FILES, Location
 
+logger = logging.getLogger(__name__)
+
 # A file up to this size is cut into records by the task that reads it. Larger ones are split.
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 
@@ -24,12 +30,20 @@ def decoded_path(uri: Column | str) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def path_within(folder: Location) -> Column:
+def path_within(folder: Location, uri: str = "_metadata.file_path") -> Column:
     """The path of the file that a row was scanned from, relative to ``folder``."""
-    absolute = decoded_path(F.regexp_replace("_metadata.file_path", r"\A[^/]*:(//[^/]*)?", ""))
+    absolute = decoded_path(F.regexp_replace(uri, r"\A[^/]*:(//[^/]*)?", ""))
     return F.substr(absolute, F.lit(len(folder.absolute) + 2))
 
 
+def file_names(spark: SparkSession, folder: object) -> DataFrame:
+    """Every ``file`` in or below a folder, even one without a byte, which no scan would show."""
+    root = Location(spark, folder)
+    listing = spark.read.format("binaryFile").load(root.literal, recursiveFileLookup=True)
+    uris = spark.createDataFrame(pa.table({"uri": pa.array(listing.inputFiles(), pa.string())}))
+    return uris.select(path_within(root, "uri").alias("file"))
+
+
 @dataclass(frozen=True)
 class CsvFiles:
     """A set of CSV files whose headers may all differ.
@@ -69,6 +83,8 @@ class CsvFiles:
         root = Location(spark, folder)
         if not root.exists():
             raise FileNotFoundError(f"There is no folder {root}")
+        if files is None and root.holds("[_.]*.csv"):
+            logger.warning("Spark passes over the files in %s that start with _ or a dot", root)
         paths = [root.literal] if files is None else [(root / name).literal for name in files]
         about_file = [
             path_within(root).alias("file"),
@@ -100,12 +116,16 @@ class CsvFiles:
             first_lines = first_lines.unionByName(
                 records.where("line_no = 1").join(large.select("file", "modified_at"), "file")
             )
-        return cls(lines, _as_headers(first_lines))
+        return cls(lines, measured(_as_headers(first_lines)))
 
     def where(self, condition: Column) -> CsvFiles:
         """Only the files whose path, the column ``file``, meets the condition."""
         return CsvFiles(self.lines.where(condition), self.headers.where(condition))
 
+    def newest(self, *per: str) -> CsvFiles:
+        """Only the file modified last, overall or per file column. Ties go to the greatest path."""
+        return replace(self, headers=skew.newest(self.headers, per, ["modified_at", "file"]))
+
     def named(self, naming: Callable[[Column], Column]) -> CsvFiles:
         """The same files, with a function of :mod:`tallyhouse.functions.headers` applied."""
         return self.with_file_columns(header=naming(F.col("header")))
@@ -152,7 +172,7 @@ class CsvFiles:
             f"text_{at}": text_of(F.get("raw_fields", F.get("positions", at)))
             for at in range(len(columns))
         }
-        fields = [_value(text, missing).alias(name) for text, name in zip(texts, columns)]
+        fields = [value.alias(name) for value, name in zip(map(_null_if(missing), texts), columns)]
         return (
             self.with_file_columns(positions=positions)
             .raw_records()
@@ -175,7 +195,7 @@ class CsvFiles:
             .select(*file_columns, pairs)
             .where("column_name is not null")
             .withColumn("text", csv.trimmed_text(F.col("raw")))
-            .select(*file_columns, "column_name", _value("text", MISSING_OR_NA).alias("value"))
+            .select(*file_columns, "column_name", _null_if(MISSING_OR_NA)("text").alias("value"))
         )
 
 
@@ -193,6 +213,6 @@ def _as_headers(first_lines: DataFrame) -> DataFrame:
     )
 
 
-def _value(column: str, missing: Sequence[str]) -> Column:
-    text = F.col(column)
-    return F.when(~text.isin(*missing), text)
+def _null_if(missing: Sequence[str]) -> Callable[[str], Column]:
+    markers = [F.lit(text) for text in missing]
+    return lambda column: reduce(F.nullif, markers, column)

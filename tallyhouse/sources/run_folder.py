@@ -12,6 +12,7 @@ before it is written again; nothing is ever deleted.
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 import uuid
@@ -73,6 +74,9 @@ class RunFolder:
         action()
         self._marker(step).create_text("")
 
+    def write_json(self, output: str, facts: dict) -> None:
+        self._write(output, lambda target: target.create_text(json.dumps(facts)))
+
     def write_csv(self, output: str, rows: DataFrame) -> None:
         self._write(output, lambda target: csv_writer(rows).save(target.path))
 
@@ -114,7 +118,7 @@ class RunFolder:
     def read_per_mechanism(
         self, output: str, columns: Sequence[str], kind: str | None = None
     ) -> DataFrame:
-        """Read back as text what :meth:`write_per_mechanism` wrote, with ``im`` and ``filename``."""
+        """Read per-mechanism outputs back as text, with ``im`` and ``filename``."""
         rows = self._read_csv(output, ", ".join(f"{name} string" for name in (*columns, "name")))
         ending = name_ending(self.stamp, kind)
         rows = _with_im(rows, self.root / output, F.col("name"), ending)

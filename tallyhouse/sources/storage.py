@@ -65,8 +65,8 @@ class Location:
 
     def holds(self, pattern: str) -> bool:
         """Whether some name in the folder matches a glob pattern."""
-        matching = Location(self.spark, f"{self.literal}/{pattern}")
-        return bool(self.file_system.globStatus(matching.hadoop_path))
+        matches = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return len(self.file_system.listStatus(self.hadoop_path, matches)) > 0
 
     def move_to(self, target: Location) -> None:
         """Rename to a path that is not taken."""

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
+from tallyhouse.functions.headers import lower_case_names
+from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.storage import Location
 
 SCHEMAS = {
@@ -51,18 +55,51 @@ SCHEMAS = {
 }
 
 
+def table_from_csv(files: CsvFiles, table: str) -> DataFrame:
+    """CSV files as one of the input tables. Columns are found by name; absent ones are null.
+
+    Ragged records are left out.
+    """
+    schema = StructType.fromDDL(SCHEMAS[table])
+    records = files.named(lower_case_names).records(schema.names)
+    return _typed(records.where("not ragged").select("fields.*"), schema)
+
+
+def _typed(texts: DataFrame, schema: StructType) -> DataFrame:
+    """Text columns in their declared types. A list is written as JSON; misfits become null."""
+    present = {name.lower() for name in texts.columns}
+
+    def convert(field: StructField) -> Column:
+        text = F.col(field.name) if field.name in present else F.lit(None).cast("string")
+        if isinstance(field.dataType, ArrayType):
+            return F.from_json(text, field.dataType)
+        return text.try_cast(field.dataType)
+
+    return texts.select(*[convert(field).alias(field.name) for field in schema])
+
+
 class Tables(Mapping[str, DataFrame]):
-    """The tables in a folder, each a Parquet file or directory called ``<name>.parquet``.
+    """The input tables in a folder.
 
-    A table is only looked for when it is asked for, so a folder need not hold them all.
+    Each is a file or directory called ``<name>.parquet``, ``<name>.csv`` or, with tabs between its
+    fields as in published datasets, ``<name>.txt``. A table is only looked for when it is asked
+    for, so a folder need not hold them all.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: object):
         self._folder = Location(spark, folder)
 
     def __getitem__(self, name: str) -> DataFrame:
-        reader = self._folder.spark.read.schema(SCHEMAS[name])
-        return reader.parquet((self._folder / f"{name}.parquet").literal)
+        spark, schema = self._folder.spark, SCHEMAS[name]
+        if (parquet := self._folder / f"{name}.parquet").exists():
+            return spark.read.schema(schema).parquet(parquet.literal)
+        if (self._folder / f"{name}.csv").exists():
+            files = CsvFiles.from_folder(spark, self._folder, files=[f"{name}.csv"])
+            return table_from_csv(files, name)
+        if (tabbed := self._folder / f"{name}.txt").exists():
+            texts = spark.read.csv(tabbed.literal, sep="\t", header=True, enforceSchema=False)
+            return _typed(texts, StructType.fromDDL(schema))
+        raise FileNotFoundError(f"There is no table {name} in {self._folder}")
 
     def __iter__(self) -> Iterator[str]:
         return iter(SCHEMAS)

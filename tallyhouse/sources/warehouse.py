@@ -69,7 +69,8 @@ class Warehouse:
         self.root = Location(spark, folder)
         commits = [name for name in (self.root / "commits").children() if name.endswith(".json")]
         self._version = int(commits[-1].removesuffix(".json")) - 1 if commits else 0
-        self._cached = {"tables": {}, "properties": {}, "buckets": buckets or _default_buckets(spark)}
+        buckets = buckets or _default_buckets(spark)
+        self._cached = {"tables": {}, "properties": {}, "buckets": buckets}
         self.buckets: int = self._state()["buckets"]
 
     def __contains__(self, table: str) -> bool:

@@ -77,7 +77,7 @@ def _with_outcome(parsed: DataFrame, references: References, expected_period: st
 
 
 def file_counts(warehouse: Warehouse) -> DataFrame:
-    """Per file, how many of its rows the stored tables hold as rejected, imported and structured."""
+    """Per file, how many of its rows are stored as rejected, imported and structured."""
     records = warehouse.read_or_empty(RECORDS_TABLE, "file_name string, outcome string")
     structured = warehouse.read_or_empty(STRUCTURED_TABLE, "file_name string")
     outcome = F.col("outcome")

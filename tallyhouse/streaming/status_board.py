@@ -36,7 +36,7 @@ def keep_board(
         return warehouse.read_or_empty(FILES_TABLE, _FILES_SCHEMA)
 
     def changes(batch: DataFrame) -> list[Write]:
-        files = stored_files().union(batch).groupBy("mech_uid", "file_id").agg(*_received())
+        files = stored_files().unionByName(batch).groupBy("mech_uid", "file_id").agg(*_received())
         return [
             Write(FILES_TABLE, files, "overwrite"),
             Write(BOARD_TABLE, _board(mechanisms, files), "overwrite"),
@@ -49,7 +49,10 @@ def keep_board(
         raise ValueError(f"{warehouse.root} holds the board of {held}")
 
     arrivals = stream.where(F.col("expected_period") == expected_period).select(
-        "attributeoptioncombo", "file_id", "received_at", F.col("received_at").alias("last_received")
+        F.col("attributeoptioncombo").alias("mech_uid"),
+        "file_id",
+        F.col("received_at").alias("first_received"),
+        F.col("received_at").alias("last_received"),
     )
     return runner.start(BOARD_TABLE, arrivals, warehouse, changes, interval)
 

@@ -150,6 +150,13 @@ def _export_lines(random: Random) -> list[dict]:
         " ORGUNIT_PARENT_INTERNAL_ID ": UNITS[:2],
     }
     elements = {"dataelementuid": ELEMENTS, "dataset": ["own"], "fiscal_year": ["FY01"]}
+    register = {
+        "uid": MECHANISMS,
+        "Code": ["100", "007"],
+        "mechanism": ["A long title (ALT)", "Short"],
+        "partner": ["Partner", "TBD"],
+        "enddate": ["2030-09-30", "20200930"],
+    }
     typed = {
         "flag": ["TRUE", "false"],
         "count": ["1", "-20"],
@@ -186,6 +193,8 @@ def _export_lines(random: Random) -> list[dict]:
         "references/FY24 - Results -  - 2024.csv": elements | {"code": ["01", "x"]},
         "references/FY24 results.csv": elements,
         "references/FY24 - X - Data Exchange Organisation Unit Attributes.csv": typed,
+        "references/FY23 - Mechanisms Partners Agencies.csv": register,
+        "references/FY24 - Mechanisms partners agencies.csv": register,
         "references/x.csv": {"": ["1"]},
         "linelists/A_FY24Q3 Patient List.csv": patient,
         "linelists/A_FY24Q3 v2 Patient List.csv": patient,
@@ -328,14 +337,14 @@ def _structured_rows(random: Random) -> list[dict]:
 
 
 def _patient_rows(random: Random) -> list[dict]:
-    statuses = ["Active", " ACTIVE ", "Interrupted", "Transferred Out", "Died", "Stopped", "Active2"]
+    statuses = ["Active", " ACTIVE ", "Interrupted", "Transferred Out", "Died", "Stopped"]
     usual = dict.fromkeys(LIST_COLUMNS, DAYS) | {
         "patient_id": [f"p{number}" for number in range(70)],
         "age": NUMBERS + ["15", "29", "30"],
         "gender": ["Female", " f", "Male"],
         "facility_id": UNITS[:8],
         "last_refill_duration_days": ["30", "180"],
-        "current_status": statuses,
+        "current_status": [*statuses, "Active2"],
         "dsd_type": [None, "Home"],
         "last_viral_load": ["<20", "undetected", "999", "1000", "1234567890"],
         "archived": ["0", "No"],

@@ -55,6 +55,8 @@ def submitted(file_id: int, line_no: int, value: str | None, day: int = 1, **mor
     } | more
 
 
+_SIDES = {"left_elements": ["positive"], "right_elements": ["tested"]}
+
 PLAIN_REFERENCES = {
     "org_units": [
         org_unit("land", 3, None),
@@ -90,7 +92,7 @@ PLAIN_REFERENCES = {
     ],
     "element_combos": [element("tested"), element("positive"), element("retired", "past")],
     "validation_rules": [
-        {"rule_id": 1, "left_elements": ["positive"], "operator": "<=", "right_elements": ["tested"]},
-        {"rule_id": 2, "left_elements": ["positive"], "operator": "~", "right_elements": ["tested"]},
+        {"rule_id": 1, "operator": "<="} | _SIDES,
+        {"rule_id": 2, "operator": "~"} | _SIDES,
     ],
 }

@@ -73,7 +73,7 @@ def test_broken_quotes_spoil_only_their_own_record(spark, tmp_path, either_way):
     assert bag(quarantined(records), "line") == {('"open,3,x',): 1, ('"last,6,x',): 1}
 
 
-def test_quotes_far_apart_do_not_swallow_the_lines_between(spark, tmp_path, as_if_large, monkeypatch):
+def test_quotes_far_apart_swallow_no_lines(spark, tmp_path, as_if_large, monkeypatch):
     monkeypatch.setattr(large_csv, "MAX_LINES_IN_FIELD", 10)
     text = 'a\n"open\n' + "sound\n" * 100 + 'close"\n'
     records = CsvFiles.from_folder(spark, write_files(tmp_path, {"f.csv": text})).records(["a"])

@@ -26,7 +26,8 @@ def warehouse(spark, tmp_path):
 def test_merged_cells_equal_the_newest_of_all_rows(spark, odd_dir, warehouse):
     rows, table = Tables(spark, odd_dir)["flat_rows"], merges.cell_table(warehouse)
     for number in (2, 0, 2, 1):
-        merges.merge_cells(warehouse, rows.where(F.pmod("file_id", F.lit(3)) == number), str(number))
+        batch = rows.where(F.pmod("file_id", F.lit(3)) == number)
+        merges.merge_cells(warehouse, batch, f"batch {number}")
         if number == 0:
             table.compact(max_folders=1)
     assert_matches_sql(table.read(), odd_dir, f"WITH {CELLS} FROM cells")

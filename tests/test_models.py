@@ -80,7 +80,8 @@ def test_the_forecast_beats_the_latest_value_without_seeing_the_period(spark, da
     logs = np.log1p(rows[["forecast", "latest_value", "actual"]].dropna().astype(float).clip(0))
     errors = logs.sub(logs.actual, axis=0).abs().mean()
     assert errors.forecast <= 0.9 * errors.latest_value
-    assert (forecast.n_actuals, forecast.forecast_error) == (len(logs), pytest.approx(errors.forecast))
+    assert forecast.errors.n_actuals == len(logs)
+    assert forecast.errors.of_forecast == pytest.approx(errors.forecast)
 
     blind = forecast_values(cells.where("period != '2024Q3'"), "2024Q3")
     assert bag(blind.rows.drop("actual")) == bag(forecast.rows.drop("actual"))

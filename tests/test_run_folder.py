@@ -12,7 +12,8 @@ from tests.support import bag, frame, write_files
 STAMP = "2025-01-01 000000"
 LABELS = ["", " ", "007", "a/b", "..", "_x", "Né+1 100%2F", "a=b:c*[d]", "~", "é/" * 200, "😀" * 15]
 # Made up for the test: texts that CSV writers and readers tend to alter.
-VALUES = [" 7 ", "NA", "null", 'a "b"', '""', "1,2", "a\nb", "a\r\nb", "a\rb", "\\", "#1", "\t", "\0"]
+LINE_BREAKS = ["a\nb", "a\r\nb", "a\rb"]
+VALUES = [" 7 ", "NA", "null", 'a "b"', '""', "1,2", *LINE_BREAKS, "\\", "#1", "\t", "\0"]
 
 
 def test_labels_and_values_come_back_intact(spark, tmp_path):

@@ -24,14 +24,15 @@ INBOX = {
     "tested,2024Q3,ward\n",
     "FY24Q4 south.csv": "Value,Org Unit,DataElementID,Period,AttrOptionCombo,categoryOptionCombo\n"
     "-6,town,tested,2024Q3,south,all\n",
+    "FY24Q4 no bytes.csv": "",
     "FY24Q3 north.csv": f"{HEADER}\ntested,2024Q3,clinic,all,north,99\n",
 }
 RECONCILED = {("NORTH", 3, 2, 2): 1, ("SandC 2", 1, 1, 1): 1}
 
 
 def job(spark, plain_dir, folder: Path, period: str = "2024Q3", **more) -> SubmissionRun:
-    tables = Tables(spark, plain_dir)
-    return SubmissionRun(spark, folder / "in", folder / "out", tables, period, RUN_DATE, STAMP, **more)
+    inbox, output, tables = folder / "in", folder / "out", Tables(spark, plain_dir)
+    return SubmissionRun(spark, inbox, output, tables, period, RUN_DATE, STAMP, **more)
 
 
 def written(folder: Path, output: str, *columns: str) -> list[tuple]:
@@ -67,7 +68,12 @@ def test_every_record_is_accounted_for_and_checks_only_warn(spark, plain_dir, tm
         ("SandC 2", "0.0000", "-6.0000"),
     ]
     assert len(list((tmp_path / "out" / STAMP / "tests").glob("name=* - TESTS - *.csv"))) == 3
-    assert written(tmp_path, "checks/files", "outcome") == [("ignored",), ("partly read",), ("read",)]
+    assert dict(written(tmp_path, "checks/files", "file_name", "outcome")) == {
+        "FY24Q4 north.csv": "partly read",
+        "FY24Q4 south.csv": "read",
+        "FY24Q4 no bytes.csv": "no data",
+        "FY24Q3 north.csv": "ignored",
+    }
 
     overall = [
         ("-6", "~", f"SandC 2 - {STAMP} - import.csv"),
@@ -80,12 +86,12 @@ def test_every_record_is_accounted_for_and_checks_only_warn(spark, plain_dir, tm
         assert warning in caplog.text
 
 
-def test_a_stopped_run_resumes_without_redoing_finished_work(spark, plain_dir, tmp_path, monkeypatch):
+def test_a_stopped_run_resumes_without_redoing_work(spark, plain_dir, tmp_path, monkeypatch):
     write_files(tmp_path / "in", INBOX)
     other_run = write_files(tmp_path / "out" / "2024-10-01 000000", {"import/part-0.csv": "kept"})
     untouched = snapshot(other_run)
 
-    def die_while_writing(run, checked):
+    def die_while_writing(run, *_):
         torso = f"import/name=NORTH - {STAMP} - import.csv/part-0.csv"
         write_files(Path(run.root.path), {torso: f"{HEADER}\ntested,20"})
         raise OSError("disk lost")
@@ -113,4 +119,16 @@ def test_files_may_name_things_by_code(spark, plain_dir, tmp_path):
     write_files(tmp_path / "in", {"FY24Q4.csv": f"{HEADER}\n{lines}"})
     job(spark, plain_dir, tmp_path, id_scheme="code").run(until="deliver")
     assert written(tmp_path, "import", "orgunit", "value") == [("clinic", "7")]
-    assert written(tmp_path, "rejected", "orgunit", "errors") == [("code:clinic", "unknown_orgunit")]
+    rejected = written(tmp_path, "rejected", "orgunit", "errors")
+    assert rejected == [("code:clinic", "unknown_orgunit")]
+
+
+def test_errors_may_be_kept_and_repeated_pairs_folded(spark, plain_dir, tmp_path):
+    lines = "tested,2024Q3,clinic,all,north,many\ntested,2024Q3,clinic,all,ended,1\n"
+    inbox = write_files(tmp_path / "in", {"FY24Q4.csv": f"{HEADER}\n{lines}"})
+    tables = dict(Tables(spark, plain_dir))
+    tables["element_combos"] = tables["element_combos"].union(tables["element_combos"])
+    choices = {"exclude_errors": False, "repeat_pairs": False}
+    run = SubmissionRun(spark, inbox, tmp_path, tables, "2024Q3", RUN_DATE, STAMP, **choices)
+    run.run()
+    assert bag(run.structured_output(), "dataelement", "value") == {("TESTED (N)", "many"): 1}

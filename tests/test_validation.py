@@ -29,7 +29,8 @@ def test_each_check_is_judged_alone(spark, references):
         submitted(5, 2, "5", orgunit=None),
     ]
     checked = validation.check_rows(frame(spark, "flat_rows", rows), references)
-    assert bag(validation.import_rows(checked), "file_id", "im") == {(1, "NORTH"): 1, (2, "NORTH"): 1}
+    imported = validation.import_rows(checked)
+    assert bag(imported, "file_id", "im") == {(1, "NORTH"): 1, (2, "NORTH"): 1}
     assert bag(validation.findings(checked), "file_id", "test") == {
         (3, "bad_period"): 1,
         (3, "negative_value"): 1,
@@ -52,14 +53,17 @@ def test_feedback_names_the_file_and_its_findings(spark, references):
         submitted(3, 1, "many"),
     ]
     checked = validation.check_rows(frame(spark, "flat_rows", rows), references)
-    broken = rules.violations(validation.import_rows(checked), references.tables["validation_rules"])
+    imported = validation.import_rows(checked)
+    broken = rules.violations(imported, references.tables["validation_rules"])
     assert bag(broken, "file_id", "rule_id", "left_total", "right_total") == {(2, 1, 3, 0): 1}
 
     notices = dict(bag(validation.file_feedback(checked, broken), "verdict", "notice").elements())
     assert notices == {
         "confirmed": "We received 1.csv with 1 row(s). All rows were accepted.",
-        "review": "We received 2.csv with 1 row(s). Site reports break a validation rule 1 time(s).",
-        "errors": "We received 3.csv with 1 row(s). Please correct 1 rejected row(s), mostly bad_value.",
+        "review": "We received 2.csv with 1 row(s). "
+        "Site reports break a validation rule 1 time(s).",
+        "errors": "We received 3.csv with 1 row(s). "
+        "Please correct 1 rejected row(s), mostly bad_value.",
     }
 
 
@@ -93,8 +97,8 @@ def test_a_file_is_ready_only_without_findings_and_under_its_own_scheme(spark, r
 
 def test_readiness_by_id_agrees_with_the_feedback(spark, odd_dir):
     by_id = receiving_system_checks(spark, odd_dir).where("id_scheme = 'id'")
-    expected = f"SELECT file_id, n_rows, n_violations AS n_rule_violation FROM ({FILE_VERDICTS_SQL})"
-    assert_matches_sql(by_id.select("file_id", "n_rows", "n_rule_violation"), odd_dir, expected)
+    sql = f"SELECT file_id, n_rows, n_violations AS n_rule_violation FROM ({FILE_VERDICTS_SQL})"
+    assert_matches_sql(by_id.select("file_id", "n_rows", "n_rule_violation"), odd_dir, sql)
 
 
 def test_a_code_that_two_units_share_resolves_to_neither(spark, references):
