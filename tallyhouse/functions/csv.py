@@ -38,7 +38,8 @@ def first_record(content: ColumnOrName) -> Column:
 
 def without_line_end(record: ColumnOrName) -> Column:
     """A record without what is left of a CRLF line end."""
-    return F.rtrim(record, F.lit("\r"))
+    shortened = F.left(record, F.length(record) - 1)
+    return F.when(F.endswith(record, F.lit("\r")), shortened).otherwise(as_column(record))
 
 
 def split_fields(record: ColumnOrName) -> Column:

@@ -8,11 +8,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.elements import current_combos, element_view, one_row_per_pair
+from tallyhouse.operators.org_views import PLACE_COLUMNS
 from tallyhouse.operators.references import References
 from tallyhouse.scale.sizing import lookup
 
 _IDS = ("orgunit", "attributeoptioncombo", "dataelement", "categoryoptioncombo")
 
+# The columns that end a structured row. They follow the period, the org unit and any others.
+NAMED_COLUMNS = (
+    "operatingunit",
+    "country",
+    "orgunit_name",
+    *PLACE_COLUMNS,
+    "attributeoptioncombouid",
+    "mech_code",
+    "mech_name",
+    "prime_partner_name",
+    "dataelementuid",
+    "categoryoptioncombouid",
+    "dataelement",
+    "categoryoptioncombo",
+    "value",
+)
+STRUCTURED_COLUMNS = ("period", "orgunituid", *NAMED_COLUMNS)
+
 
 def to_structured(rows: DataFrame, references: References) -> DataFrame:
     """Convert flat rows into the wide structured dataset.
@@ -21,23 +40,16 @@ def to_structured(rows: DataFrame, references: References) -> DataFrame:
     value last. No row is lost: an unknown id gets null names. A pair that the current forms list
     twice gives two rows; :func:`tallyhouse.operators.quality.element_fanout` shows where.
     """
-    lowered = rows.toDF(*[name.lower() for name in rows.columns])
-    flat = lowered.withColumnsRenamed({name: f"{name}uid" for name in _IDS})
-    places, mechanisms = references.lookup("org_view"), references.lookup("mechanism_view")
+    names = [name.lower() for name in rows.columns]
+    if len(set(names)) < len(names):
+        raise ValueError(f"Some columns differ only in case: {rows.columns}")
+    flat = rows.toDF(*[f"{name}uid" if name in _IDS else name for name in names])
     pair = ["dataelementuid", "categoryoptioncombouid"]
-    last = [
-        *places.drop("orgunituid").columns,
-        *mechanisms.columns,
-        *pair,
-        "dataelement",
-        "categoryoptioncombo",
-        "value",
-    ]
     return (
-        flat.join(places, "orgunituid", "left")
-        .join(mechanisms, "attributeoptioncombouid", "left")
+        flat.join(references.lookup("org_view"), "orgunituid", "left")
+        .join(references.lookup("mechanism_view"), "attributeoptioncombouid", "left")
         .join(references.lookup("element_view"), pair, "left")
-        .select(*[name for name in flat.columns if name not in last], *last)
+        .select(*[name for name in flat.columns if name not in NAMED_COLUMNS], *NAMED_COLUMNS)
     )
 
 

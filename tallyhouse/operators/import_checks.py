@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import listed, names_that_hold
+from tallyhouse.functions.text import is_blank, listed, names_that_hold
 from tallyhouse.operators import rules, validation
 from tallyhouse.operators.quality import PLACEMENT_FAULTS, with_placement_faults
 from tallyhouse.operators.references import References
@@ -33,29 +33,40 @@ IDENTIFIERS = {
 }
 
 
-def resolve_ids(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Replace codes and names by ids, as each row's ``id_scheme`` asks.
+def resolve_ids(
+    rows: DataFrame, tables: Mapping[str, DataFrame], schemes: Sequence[str]
+) -> DataFrame:
+    """Each row once per ``id_scheme``, with ids in place of what that scheme takes it to hold.
 
     Text that identifies nothing, or more than one thing, is marked as in ``code:X1``. It stays
     readable in messages, and fails validation even if it happens to be an id.
     """
-    columns = rows.columns
-    for column, (table, uid, code, name) in IDENTIFIERS.items():
-        unique = (
-            tables[table]
-            .select(F.col(uid).alias("uid"), F.col(code).alias("code"), F.col(name).alias("name"))
-            .unpivot("uid", ["code", "name"], "id_scheme", column)
-            .groupBy("id_scheme", column)
-            .agg(F.when(F.min("uid") == F.max("uid"), F.min("uid")).alias("resolved"))
-        )
-        needs_mark = (F.col("id_scheme") != "id") & (F.trim(column) != "")
-        marked = F.when(needs_mark, F.concat_ws(":", "id_scheme", column))
-        rows = (
-            rows.join(lookup(unique), ["id_scheme", column], "left")
-            .withColumn(column, F.coalesce("resolved", marked, column))
-            .select(*columns)
+    scheme, joined, resolved = F.col("id_scheme"), rows, {}
+    for column, (table, *identifiers) in IDENTIFIERS.items():
+        meanings = _meanings(tables[table].select(*identifiers))
+        by_code, by_name = f"{column}_by_code", f"{column}_by_name"
+        joined = joined.join(lookup(meanings.toDF(column, by_code, by_name)), column, "left")
+        resolved[column] = F.coalesce(
+            F.when(scheme == "code", F.col(by_code)).when(scheme == "name", F.col(by_name)),
+            F.when((scheme != "id") & ~is_blank(column), F.concat_ws(":", scheme, column)),
+            column,
         )
-    return rows
+    return (
+        joined.withColumn("id_scheme", F.explode(F.lit(list(schemes))))
+        .withColumns(resolved)
+        .select(*rows.columns, "id_scheme")
+    )
+
+
+def _meanings(identifiers: DataFrame) -> DataFrame:
+    """Each text with the one id that it stands for as a code, and the one as a name."""
+
+    def only_id(scheme: str) -> Column:
+        uid = F.when(F.col("scheme") == scheme, F.col("id"))
+        return F.when(F.min(uid) == F.max(uid), F.min(uid))
+
+    texts = identifiers.toDF(*ID_SCHEMES).unpivot("id", ["code", "name"], "scheme", "text")
+    return texts.groupBy("text").agg(only_id("code"), only_id("name"))
 
 
 def in_ids(rows: DataFrame, tables: Mapping[str, DataFrame], id_scheme: str) -> DataFrame:
@@ -64,7 +75,7 @@ def in_ids(rows: DataFrame, tables: Mapping[str, DataFrame], id_scheme: str) ->
         raise ValueError(f"The id scheme must be one of {ID_SCHEMES}, not {id_scheme!r}")
     if id_scheme == "id":
         return rows
-    return resolve_ids(rows.withColumn("id_scheme", F.lit(id_scheme)), tables).drop("id_scheme")
+    return resolve_ids(rows, tables, [id_scheme]).drop("id_scheme")
 
 
 def import_readiness(
@@ -76,9 +87,8 @@ def import_readiness(
     """
     tables = references.tables
     key = ["file_id", "id_scheme"]
-    each_scheme = F.explode(F.lit(list(schemes)))
-    rows = validation.with_warnings(flat_rows).withColumn("id_scheme", each_scheme)
-    checked = validation.with_errors(resolve_ids(rows, tables), references)
+    rows = resolve_ids(validation.with_warnings(flat_rows), tables, schemes)
+    checked = validation.with_errors(rows, references)
 
     row_checks = (*validation.ERRORS, *validation.WARNINGS, *PLACEMENT_FAULTS)
     placement = (tables["org_units"], tables["org_levels"], tables["mechanisms"])

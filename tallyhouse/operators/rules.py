@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import VALUE_TYPE, total
 from tallyhouse.layout import REPORT_IDS
 from tallyhouse.scale.sizing import lookup
+from tallyhouse.scale.skew import colocate
 
 COMPARISONS = {
     "<": operator.lt,
@@ -44,16 +45,21 @@ def rule_terms(rules: DataFrame) -> DataFrame:
     )
 
 
+def by_delivery(rows: DataFrame) -> DataFrame:
+    """The rows shuffled so that each site report of a file is in one place, unless one is hot."""
+    return colocate(rows, "file_id", "orgunit")
+
+
 def violations(imported: DataFrame, rules: DataFrame, by: str = "im") -> DataFrame:
     """One row per site report of a file and rule that it breaks, under the report's ``by``.
 
-    Rows meet only the rules that name their element, so the work does not grow with the number of
-    reports times the number of rules. A rule that a report has no rows for is not tested.
+    Each element's sum meets only the rules that name it, so the work does not grow with the number
+    of reports times the number of rules. A rule that a report has no rows for is not tested. Rows
+    that went through :func:`by_delivery` need no further shuffle.
     """
-    value = F.col("value").try_cast(VALUE_TYPE)
 
     def side_total(side: str) -> Column:
-        return total(F.when(F.col(side), value).otherwise(F.lit(0).cast(VALUE_TYPE)))
+        return total(F.when(F.col(side), F.col("value")).otherwise(0))
 
     left, right = F.col("left_total"), F.col("right_total")
     asked = F.col("operator")
@@ -62,7 +68,9 @@ def violations(imported: DataFrame, rules: DataFrame, by: str = "im") -> DataFra
     )
     report = (by, "file_id", *REPORT_IDS)
     return (
-        imported.join(lookup(rule_terms(rules)), "dataelement")
+        imported.groupBy(*report, "dataelement")
+        .agg(F.sum(F.col("value").try_cast(VALUE_TYPE)).alias("value"))
+        .join(lookup(rule_terms(rules)), "dataelement")
         .groupBy(*report, "rule_id", "operator")
         .agg(side_total("on_left").alias("left_total"), side_total("on_right").alias("right_total"))
         .where(~holds)

@@ -16,10 +16,11 @@ from tallyhouse.functions.dates import is_quarter
 from tallyhouse.layout import ARRIVAL_ORDER, CELL_IDS, DELIVERY_ORDER, REPORT_IDS
 from tallyhouse.operators import cells, revisions
 from tallyhouse.scale.sizing import distinct_labels, lookup, measured
-from tallyhouse.scale.skew import colocate, sortable
+from tallyhouse.scale.skew import colocate, shuffle_partitions, sortable
 from tallyhouse.sources.warehouse import MAX_FOLDERS_PER_PARTITION, Warehouse, Write
 
 UNUSABLE_ROWS_TABLE = "unusable_rows"
+MAX_FILES_PER_QUARTER = 32
 
 
 def by_quarter_and(warehouse: Warehouse, period: str, key: str) -> Column:
@@ -31,6 +32,11 @@ def by_quarter_and(warehouse: Warehouse, period: str, key: str) -> Column:
     return F.concat_ws("-", quarter, F.pmod(F.xxhash64(key), F.lit(warehouse.buckets)))
 
 
+def needs_shuffle(warehouse: Warehouse) -> bool:
+    """Whether a quarter would get too many files if each task of a merge wrote its own."""
+    return shuffle_partitions(warehouse.spark) * warehouse.buckets > MAX_FILES_PER_QUARTER
+
+
 @dataclass(frozen=True)
 class RevisedTable:
     """A stored table of submitted rows in which newer ones take the place of older ones.
@@ -63,7 +69,7 @@ class RevisedTable:
         return marked.union(rivals.select(*incoming.columns, F.lit(True)))
 
     def append(self, winners: DataFrame) -> Write:
-        return Write(self.name, winners, "append", self.partition)
+        return Write(self.name, winners, "append", self.partition, needs_shuffle(self.warehouse))
 
     def compact(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
         """Rewrite, without displaced rows, the partitions that many merges have added to."""
@@ -115,9 +121,12 @@ def merge_cells(warehouse: Warehouse, batch: DataFrame, batch_name: str) -> None
 def replace_site_reports(warehouse: Warehouse, batch: DataFrame) -> None:
     """Let each site report in a batch of whole files replace an older one of the same site."""
     table, rows = site_report_table(warehouse), revisions.report_rows(batch)
-    deliveries = table.with_stored(rows.select(*table.identity)).distinct()
+    deliveries = table.with_stored(rows.select(*table.identity))
+    # A delivery has many rows, and hashing them down to one is far cheaper than sorting them.
+    deliveries = deliveries.groupBy(*table.identity).agg(F.bool_or("stored").alias("stored"))
     winners = _winners(deliveries, REPORT_IDS, (*DELIVERY_ORDER, *REPORT_IDS))
-    newer = rows.join(lookup(winners.select("new.*", "replaces")), list(table.identity))
+    replacing = lookup(winners.select("new.*", "replaces"))
+    newer = colocate(rows, "orgunit").join(replacing, list(table.identity))
     warehouse.commit(table.append(newer.select(*rows.columns, "replaces").distinct()))
     table.compact()
 

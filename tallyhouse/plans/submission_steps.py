@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.layout import FLAT_COLUMNS
 from tallyhouse.operators import inbox, intake, rules, validation
-from tallyhouse.operators.enrichment import to_structured
+from tallyhouse.operators.enrichment import STRUCTURED_COLUMNS, to_structured
 from tallyhouse.operators.references import References
 from tallyhouse.plans.notices import warn_for_each
 from tallyhouse.scale.skew import cluster_for_write
@@ -187,14 +187,13 @@ def enrich(run: RunFolder, references: References) -> DataFrame:
 def reconcile(run: RunFolder) -> DataFrame:
     """Count the rows that lie in each mechanism's split, import and structured outputs."""
     outputs = {
-        "n_split": ("split", None),
-        "n_import": (IMPORT, IMPORT),
-        "n_output": (STRUCTURED, STRUCTURED),
+        "n_split": ("split", FLAT_COLUMNS, None),
+        "n_import": (IMPORT, FLAT_COLUMNS, IMPORT),
+        "n_output": (STRUCTURED, STRUCTURED_COLUMNS, STRUCTURED),
     }
 
     def lines_of(count: str) -> DataFrame:
-        output, kind = outputs[count]
-        return run.read_per_mechanism(output, [], kind).select("im", F.lit(count).alias("output"))
+        return run.read_per_mechanism(*outputs[count]).select("im", F.lit(count).alias("output"))
 
     first, second, third = run_together(run.spark, *[partial(lines_of, name) for name in outputs])
     counts = [F.count_if(F.col("output") == name).alias(name) for name in outputs]

@@ -144,7 +144,7 @@ def merge_rule_tests(
 ) -> DataFrame:
     """Write each mechanism's rule violations, and return the summary merged from those files."""
     rows, references = rows_and_references(spark, data_dir)
-    judged = validation.with_errors(rows, references)
+    judged = validation.with_errors(rules.by_delivery(rows), references)
     return steps.check_rules(run_folder(spark, output_dir), judged, references)
 
 
@@ -156,9 +156,9 @@ def partner_feedback(
 ) -> DataFrame:
     """Write and return one confirmation or error notice per file. Nothing is sent."""
     rows, references = rows_and_references(spark, data_dir)
-    imported = validation.import_rows(validation.with_errors(rows, references))
-    broken = rules.violations(imported, references.tables["validation_rules"])
-    feedback = validation.file_feedback(validation.check_rows(rows, references), broken)
+    judged = validation.check_rows(rows, references)
+    broken = rules.violations(validation.import_rows(judged), references.tables["validation_rules"])
+    feedback = validation.file_feedback(judged, broken)
     run = run_folder(spark, output_dir)
     stored = run.write_table("feedback", feedback)
     run.write_csv("notices", stored.select("file_id", "file_name", "verdict", "notice"))

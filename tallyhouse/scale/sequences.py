@@ -92,7 +92,8 @@ class SlicedSequences(Sequences):
         result: Column,
     ) -> DataFrame:
         # Range boundaries differ between evaluations, so the slice numbers have to be stored.
-        ranges = rows.repartitionByRange(shuffle_partitions(rows), *self.keys, *self.order)
+        n_slices = shuffle_partitions(rows.sparkSession)
+        ranges = rows.repartitionByRange(n_slices, *self.keys, *self.order)
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
         slice_keys = [*self.keys, "_slice"]
         slices = Window.partitionBy(*self.keys).orderBy("_slice")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.scale.sizing import is_small, lookup
@@ -15,9 +15,9 @@ HASH_BUCKETS = 16_384
 MIN_HOT_ROWS = 100_000
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def sortable(keys: Sequence[str], together: Sequence[str] = ()) -> list[Column | str]:
@@ -45,7 +45,8 @@ def hot_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         return None
     bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(HASH_BUCKETS))
     sizes = dict(rows.groupBy(bucket.alias("bucket")).count().collect())
-    fair_share = sum(sizes.values()) / min(shuffle_partitions(rows), HASH_BUCKETS // 4)
+    n_tasks = min(shuffle_partitions(rows.sparkSession), HASH_BUCKETS // 4)
+    fair_share = sum(sizes.values()) / n_tasks
     hot = [number for number, size in sizes.items() if size > max(MIN_HOT_ROWS, fair_share / 2)]
     return bucket.isin(hot) if hot else None
 

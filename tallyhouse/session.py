@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job has more distinct stages than the default cache holds, and a stream repeats them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # By default every folder or file that is listed gets a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
 }
 
 

@@ -145,11 +145,14 @@ class CsvFiles:
 
         ``ragged`` says that the record has more or fewer fields than the header has names.
         """
+        # Behind explode, the record is cut up once. A plain column would be inlined, and so cut up
+        # again, by every later filter on a field.
+        raw_fields = F.explode(F.array(csv.split_fields("line")))
         return (
             self.lines.where("line != ''")
             .join(lookup(self.headers), "file")
             .where("line_no > header_line_no")
-            .withColumn("raw_fields", csv.split_fields("line"))
+            .withColumn("raw_fields", raw_fields)
             .withColumn("ragged", F.size("raw_fields") != F.size("header"))
         )
 

@@ -12,6 +12,8 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -108,9 +110,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     return folder
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that Spark knows to be empty, which one made from a Python list is not."""
-    return spark.read.schema(schema).parquet()
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*")
 
 
 def write_table(rows: DataFrame, target: Location) -> DataFrame:

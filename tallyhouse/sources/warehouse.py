@@ -18,7 +18,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.scale.skew import cluster_for_write
+from tallyhouse.scale.skew import cluster_for_write, shuffle_partitions
 from tallyhouse.sources.storage import PLAIN_LOCAL_FILES, Location, no_rows, run_together
 
 MODES = ("create", "overwrite", "append", "replace_partitions")
@@ -172,6 +172,8 @@ class Warehouse:
 
     def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         paths = [(self.root / folder).literal for folder in folders]
+        if not paths:
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _store(self, write: Write) -> dict[str, str]:
@@ -196,8 +198,7 @@ class Warehouse:
 
 
 def _default_buckets(spark: SparkSession) -> int:
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(shuffle_tasks // SHUFFLE_TASKS_PER_BUCKET, 1), MAX_DEFAULT_BUCKETS)
+    return min(max(shuffle_partitions(spark) // SHUFFLE_TASKS_PER_BUCKET, 1), MAX_DEFAULT_BUCKETS)
 
 
 def _schema_after(write: Write, entry: dict | None) -> StructType:

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.layout import FLAT_COLUMNS
 from tallyhouse.operators.enrichment import Labeller
-from tallyhouse.plans.merges import by_quarter_and
+from tallyhouse.plans.merges import by_quarter_and, needs_shuffle
 from tallyhouse.scale.sizing import distinct_labels, lookup
+from tallyhouse.scale.skew import colocate
 from tallyhouse.sources.warehouse import Warehouse, Write
 from tallyhouse.streaming import runner
 
@@ -34,12 +35,13 @@ def label_rows(
 
     def changes(batch: DataFrame) -> list[Write]:
         warehouse.compact(TABLE, partition)
-        lines = batch
+        lines = colocate(batch, "file_id", "orgunit")
         if TABLE in warehouse:
             stored = warehouse.read(TABLE, distinct_labels(batch, partition)).select(*_LINE)
             seen = stored.join(lookup(batch.select("file_id").distinct()), "file_id", "left_semi")
-            lines = batch.join(lookup(seen), _LINE, "left_anti")
-        return [Write(TABLE, labeller.label(lines.distinct()), "append", partition)]
+            lines = lines.join(lookup(seen), _LINE, "left_anti")
+        labelled = labeller.label(lines.distinct())
+        return [Write(TABLE, labelled, "append", partition, needs_shuffle(warehouse))]
 
     needed = stream.select(*_LINE, "expected_period", *FLAT_COLUMNS)
     return runner.start(TABLE, needed, warehouse, changes, interval)
