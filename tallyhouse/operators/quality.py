@@ -23,7 +23,7 @@ _STATISTIC_TYPE = "decimal(20,6)"
 def duplicate_cells(flat_rows: DataFrame) -> DataFrame:
     """Cells that a file holds on more than one line, and whether those lines disagree."""
     cell = ["file_id", *CELL_IDS]
-    lines = flag_repeats(flat_rows, "repeated", cell, ["file_id", "orgunit"])
+    lines = flag_repeats(flat_rows, "repeated", cell, ["orgunit", "file_id"])
     per_value = (
         lines.where("repeated")
         .groupBy(*cell, "value")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import VALUE_TYPE, total
 from tallyhouse.layout import REPORT_IDS
 from tallyhouse.scale.sizing import lookup
-from tallyhouse.scale.skew import colocate
 
 COMPARISONS = {
     "<": operator.lt,
@@ -45,17 +44,12 @@ def rule_terms(rules: DataFrame) -> DataFrame:
     )
 
 
-def by_delivery(rows: DataFrame) -> DataFrame:
-    """The rows shuffled so that each site report of a file is in one place, unless one is hot."""
-    return colocate(rows, "file_id", "orgunit")
-
-
 def violations(imported: DataFrame, rules: DataFrame, by: str = "im") -> DataFrame:
     """One row per site report of a file and rule that it breaks, under the report's ``by``.
 
     Each element's sum meets only the rules that name it, so the work does not grow with the number
     of reports times the number of rules. A rule that a report has no rows for is not tested. Rows
-    that went through :func:`by_delivery` need no further shuffle.
+    that are partitioned by org unit need no further shuffle.
     """
 
     def side_total(side: str) -> Column:

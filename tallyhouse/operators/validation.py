@@ -71,7 +71,7 @@ def with_errors(rows: DataFrame, references: References) -> DataFrame:
 def with_warnings(rows: DataFrame) -> DataFrame:
     """Add one column per warning. Finding repeated cells takes the only shuffle of validation."""
     negative = F.col("value").startswith("-") & (as_number("value") < 0)
-    flagged = flag_repeats(rows, "duplicate_row", ("file_id", *CELL_IDS), ("file_id", "orgunit"))
+    flagged = flag_repeats(rows, "duplicate_row", ("file_id", *CELL_IDS), ("orgunit", "file_id"))
     return flagged.withColumn("negative_value", F.coalesce(negative, F.lit(False)))
 
 

@@ -12,7 +12,6 @@ from tallyhouse.functions.dates import fiscal_label
 from tallyhouse.operators import import_checks, inbox, validation
 from tallyhouse.operators.references import ENRICHMENT_VIEWS, VALIDATION_VIEWS, References
 from tallyhouse.plans import submission_steps as steps
-from tallyhouse.sources.csv_files import file_names
 from tallyhouse.sources.run_folder import RunFolder
 from tallyhouse.sources.storage import run_together
 
@@ -98,12 +97,12 @@ class SubmissionRun:
         return import_checks.in_ids(rows, self.references.tables, self.id_scheme)
 
     def _ingest(self) -> None:
+        landing, period = self.input_folder, self.expected_period
+
         def read_files() -> None:
-            files = steps.submitted_files(self.spark, self.input_folder, self.expected_period)
-            parsed = steps.ingest(self.folder, files)
-            landed = file_names(self.spark, self.input_folder)
-            report = inbox.read_report(landed, self.expected_period, files, parsed)
-            self.folder.write_csv("checks/files", report)
+            files = steps.submitted_files(self.spark, landing, period)
+            records = steps.ingest(self.folder, files)
+            steps.account_for_files(self.folder, landing, period, files, records)
 
         run_together(self.spark, read_files, self._keep_references)
 

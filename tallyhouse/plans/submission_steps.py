@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tallyhouse.layout import FLAT_COLUMNS
 from tallyhouse.operators import inbox, intake, rules, validation
 from tallyhouse.operators.enrichment import STRUCTURED_COLUMNS, to_structured
-from tallyhouse.operators.references import References
+from tallyhouse.operators.references import ENRICHMENT_VIEWS, References
 from tallyhouse.plans.notices import warn_for_each
+from tallyhouse.scale.sizing import is_small
 from tallyhouse.scale.skew import cluster_for_write
-from tallyhouse.sources.csv_files import CsvFiles, quarantined
+from tallyhouse.sources.csv_files import CsvFiles, file_names, quarantined
 from tallyhouse.sources.run_folder import RunFolder, merge_outputs
 from tallyhouse.sources.storage import run_together
 
@@ -46,6 +47,15 @@ def ingest(run: RunFolder, files: CsvFiles) -> DataFrame:
     return run_together(run.spark, store_records, check_headers)[0]
 
 
+def account_for_files(
+    run: RunFolder, folder: object, expected_period: str, files: CsvFiles, records: DataFrame
+) -> None:
+    """Report what became of every file in the folder, and warn of those that gave nothing."""
+    report = inbox.read_report(file_names(run.spark, folder), expected_period, files, records)
+    stored = run.write_report("checks/files", report)
+    warn_for_each(stored.where("outcome in ('no data', 'unusable')"), "{file_name}: {outcome}")
+
+
 def check_intake(
     run: RunFolder, rows: DataFrame, references: References, expected_period: str
 ) -> None:
@@ -176,9 +186,13 @@ def structured_rows(run: RunFolder, references: References) -> DataFrame:
 def enrich(run: RunFolder, references: References) -> DataFrame:
     """Write the structured dataset per mechanism and overall, and return the overall rows."""
     rows = structured_rows(run, references)
+    by_mechanism = rows.drop("filename")
+    if not all(is_small(references.lookup(view)) for view in ENRICHMENT_VIEWS):
+        # The import files are clustered by mechanism, but a shuffle join undoes that.
+        by_mechanism = cluster_for_write(by_mechanism, "im")
     run_together(
         run.spark,
-        lambda: run.write_per_mechanism(STRUCTURED, rows.drop("filename"), STRUCTURED),
+        lambda: run.write_per_mechanism(STRUCTURED, by_mechanism, STRUCTURED),
         lambda: run.write_csv("structured_overall", rows.drop("im")),
     )
     return rows.drop("im")

@@ -10,7 +10,7 @@ from tallyhouse.operators.references import ENRICHMENT_VIEWS
 from tallyhouse.plans import submission_steps as steps
 from tallyhouse.queries.defaults import rows_and_references, run_folder
 from tallyhouse.queries.shared_sql import ACTIVE, CURRENT_COMBOS, HIERARCHY, IDS, checked
-from tallyhouse.scale.skew import cluster_for_write
+from tallyhouse.scale.skew import cluster_for_write, colocate
 from tallyhouse.sources.storage import run_together
 
 _CHECKED = checked("flat_rows")
@@ -144,7 +144,7 @@ def merge_rule_tests(
 ) -> DataFrame:
     """Write each mechanism's rule violations, and return the summary merged from those files."""
     rows, references = rows_and_references(spark, data_dir)
-    judged = validation.with_errors(rules.by_delivery(rows), references)
+    judged = validation.with_errors(colocate(rows, "orgunit"), references)
     return steps.check_rules(run_folder(spark, output_dir), judged, references)
 
 

@@ -96,11 +96,11 @@ def flag_repeats(
 ) -> DataFrame:
     """Add a column that says whether another row has the same keys, nulls being equal.
 
-    Rows take one shuffle, by the keys named in ``together``, and a window. Where those keys are hot
-    the rows stay where they are instead, and look their own keys up in a count.
+    Rows take a window and one shuffle, by the first key named in ``together``, which a later join
+    on that key reuses. Where it is hot the rows stay in place, and look their keys up in a count.
     """
-    hot = hot_condition(rows, together)
-    ordinary = (rows if hot is None else rows.where(~hot)).repartition(*together)
+    hot = hot_condition(rows, together[:1])
+    ordinary = (rows if hot is None else rows.where(~hot)).repartition(together[0])
     group = Window.partitionBy(*sortable(keys, together))
     flagged = ordinary.withColumn(flag, F.count("*").over(group) > 1)
     if hot is None:

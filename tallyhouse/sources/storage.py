@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 from typing import TypeVar
 
@@ -96,8 +98,11 @@ class Location:
         draft.move_to(self)
 
 
+_short_lived: ContextVar[list[Location] | None] = ContextVar("short_lived", default=None)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new path in the cluster's shared checkpoint folder, kept until the application ends."""
+    """A new folder in the cluster's shared checkpoint folder, kept until the application ends."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -107,9 +112,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     folder = Location(spark, root) / f"tallyhouse-{purpose}-{uuid.uuid4().hex}"
     folder.file_system.mkdirs(folder.hadoop_path)
     folder.file_system.deleteOnExit(folder.hadoop_path)
+    if (made := _short_lived.get()) is not None:
+        made.append(folder)
     return folder
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove, on leaving, the scratch folders made inside. An endless stream would pile them up."""
+    made: list[Location] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.file_system.delete(folder.hadoop_path, True)
+            folder.file_system.cancelDeleteOnExit(folder.hadoop_path)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that Spark knows to be empty, which one made from a Python list is not."""
     row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema

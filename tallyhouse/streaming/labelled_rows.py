@@ -35,7 +35,7 @@ def label_rows(
 
     def changes(batch: DataFrame) -> list[Write]:
         warehouse.compact(TABLE, partition)
-        lines = colocate(batch, "file_id", "orgunit")
+        lines = colocate(batch, "orgunit")
         if TABLE in warehouse:
             stored = warehouse.read(TABLE, distinct_labels(batch, partition)).select(*_LINE)
             seen = stored.join(lookup(batch.select("file_id").distinct()), "file_id", "left_semi")

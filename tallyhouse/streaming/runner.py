@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.sources.storage import Location
+from tallyhouse.sources.storage import Location, short_lived_scratch
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.sources.warehouse import Warehouse, Write
 
@@ -55,7 +55,8 @@ def start(
 
     def apply(batch: DataFrame, number: int) -> None:
         if number > warehouse.properties().get(progress, -1):
-            warehouse.commit(*changes(batch), **{progress: number})
+            with short_lived_scratch():
+                warehouse.commit(*changes(batch), **{progress: number})
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

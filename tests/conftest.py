@@ -1,4 +1,4 @@
-"""Fixtures that all tests share. The repository's ``conftest.py`` loads them."""
+"""Fixtures that all tests share."""
 
 from __future__ import annotations
 

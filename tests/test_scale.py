@@ -14,7 +14,12 @@ from tallyhouse.operators.enrichment import to_structured
 from tallyhouse.queries.defaults import rows_and_references
 from tallyhouse.scale import sizing, skew
 from tallyhouse.scale.sequences import Sequences, SlicedSequences, sequences_of
-from tallyhouse.sources.storage import materialize, run_together, scratch_folder
+from tallyhouse.sources.storage import (
+    materialize,
+    run_together,
+    scratch_folder,
+    short_lived_scratch,
+)
 from tallyhouse.sources.tables import Tables
 from tests.support import bag, frame, plan_of, settings
 
@@ -82,6 +87,14 @@ def test_scratch_space_lies_in_the_checkpoint_folder_and_cuts_lineage(spark, ske
     assert "Aggregate" not in plan_of(stored)
 
 
+def test_short_lived_scratch_removes_only_what_was_made_inside(spark):
+    before = scratch_folder(spark, "test")
+    with short_lived_scratch():
+        inside = scratch_folder(spark, "test")
+        assert inside.exists()
+    assert before.exists() and not inside.exists()
+
+
 def test_actions_run_together_all_end_before_a_failure_is_raised(spark):
     done = []
     with pytest.raises(ZeroDivisionError):
@@ -95,6 +108,13 @@ def test_error_checks_and_enrichment_do_not_shuffle_the_submitted_rows(spark, od
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
 
 
+def test_a_large_org_table_joins_on_the_shuffle_that_finds_repeats(spark, odd_dir):
+    rows, references = rows_and_references(spark, odd_dir)
+    units = references.known_org_units.hint("merge")
+    plan = plan_of(validation.with_warnings(rows).join(units, "orgunit", "left"))
+    assert "SortMergeJoin" in plan and plan.count("Exchange") == 2
+
+
 def test_site_totals_reuse_the_one_shuffle_of_the_cells(spark, odd_dir):
     tables = Tables(spark, odd_dir)
     per_site = current_cells(tables["flat_rows"]).groupBy("orgunit", "period").sum("value")

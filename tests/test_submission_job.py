@@ -47,12 +47,15 @@ def snapshot(folder: Path) -> dict[Path, int]:
 
 
 def test_every_record_is_accounted_for_and_checks_only_warn(spark, plain_dir, tmp_path, caplog):
-    write_files(tmp_path / "in", INBOX)
+    # Deliberately corrupted for the test: every possible byte, as in a renamed workbook.
+    (write_files(tmp_path / "in", INBOX) / "FY24Q4 binary.csv").write_bytes(bytes(range(256))[::-1])
     run = job(spark, plain_dir, tmp_path)
     run.run()
 
     assert bag(run.reconcile()) == RECONCILED
-    assert written(tmp_path, "quarantine", "line") == [("tested,2024Q3,ward",)]
+    quarantine = dict(written(tmp_path, "quarantine", "file_name", "line"))
+    assert quarantine.keys() == {"FY24Q4 binary.csv", "FY24Q4 north.csv"}
+    assert quarantine["FY24Q4 north.csv"] == "tested,2024Q3,ward"
     assert written(tmp_path, "rejected", "im", "errors") == [
         ("NORTH", "bad_period"),
         ("unrouted", "unknown_mechanism"),
@@ -72,6 +75,7 @@ def test_every_record_is_accounted_for_and_checks_only_warn(spark, plain_dir, tm
         "FY24Q4 north.csv": "partly read",
         "FY24Q4 south.csv": "read",
         "FY24Q4 no bytes.csv": "no data",
+        "FY24Q4 binary.csv": "unusable",
         "FY24Q3 north.csv": "ignored",
     }
 
