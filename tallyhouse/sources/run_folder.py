@@ -98,19 +98,23 @@ class RunFolder:
 
         The kind comes from the argument, else from a column ``kind``; without either, the name ends
         with the stamp. This does not shuffle: pass rows that are already clustered by ``im``.
+
+        A label that cannot be part of a file name is shortened there, and kept whole in an index.
         """
         if kind is not None or "kind" not in rows.columns:
             rows = rows.withColumn("kind", F.lit(kind).cast("string"))
-        too_long = F.octet_length("im") > MAX_LABEL_BYTES
-        shortened = F.concat_ws("~", F.substring("im", 1, 24), F.md5("im"))
-        label = F.when(too_long, shortened).otherwise(F.col("im"))
+        unfit = F.octet_length("im") > MAX_LABEL_BYTES
+        if not self.root.takes_any_letter:
+            unfit |= F.octet_length("im") > F.length("im")
+        start = F.regexp_replace(F.substring("im", 1, 24), "[^A-Za-z0-9 ]", "_")
+        label = F.when(unfit, F.concat_ws("~", start, F.md5("im"))).otherwise(F.col("im"))
         name = F.concat(F.concat_ws(" - ", label, F.lit(self.stamp), "kind"), F.lit(".csv"))
 
         def write(target: Location) -> None:
             named = rows.withColumn("name", name).drop("im", "kind")
             csv_writer(named).partitionBy("name").save(target.path)
             if target.holds("name=*~*"):
-                labels = rows.where(too_long).select(label.alias("label"), "im").distinct()
+                labels = rows.where(unfit).select(label.alias("label"), "im").distinct()
                 write_table(labels, target / "_labels" / "shortened")
 
         self._write(output, write)

@@ -58,6 +58,12 @@ class Location:
         """The path from the root of its file system, without scheme or host."""
         return self.file_system.makeQualified(self.hadoop_path).toUri().getPath().rstrip("/")
 
+    @property
+    def takes_any_letter(self) -> bool:
+        """False on a local disk under a JVM without a UTF-8 locale, which cannot spell accents."""
+        is_local = self.file_system.getUri().getScheme() == "file"
+        return not is_local or self.spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 

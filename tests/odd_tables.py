@@ -112,6 +112,7 @@ def _inbox_lines(random: Random) -> list[dict]:
     names = [
         *(f"FY24Q4 {label}.csv" for label in ("a", "b+c", "100%20", "é", "[x]*{y}", "k=v", "d'e")),
         "old/FY24Q4 moved.csv",
+        "._FY24Q4 a.csv",
         "FY24Q3 late.csv",
         "FY24Q4 shouted.CSV",
     ]

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from tallyhouse.sources.run_folder import RunFolder, merge_outputs
+from tallyhouse.sources.storage import Location
 from tests.support import bag, frame, write_files
 
 STAMP = "2025-01-01 000000"
@@ -16,7 +17,9 @@ LINE_BREAKS = ["a\nb", "a\r\nb", "a\rb"]
 VALUES = [" 7 ", "NA", "null", 'a "b"', '""', "1,2", *LINE_BREAKS, "\\", "#1", "\t", "\0"]
 
 
-def test_labels_and_values_come_back_intact(spark, tmp_path):
+@pytest.mark.parametrize("any_letter", [True, False])
+def test_labels_and_values_come_back_intact(spark, tmp_path, monkeypatch, any_letter):
+    monkeypatch.setattr(Location, "takes_any_letter", any_letter)
     rows = [(label, value, value) for label in LABELS for value in [*VALUES, "", None]]
     run = RunFolder(spark, tmp_path, STAMP)
     run.write_per_mechanism("out", frame(spark, "im string, a string, b string", rows), "kind")
@@ -24,6 +27,7 @@ def test_labels_and_values_come_back_intact(spark, tmp_path):
     expected = Counter((label, a or None, b or None) for label, a, b in rows)
     assert bag(run.read_per_mechanism("out", ["a", "b"], "kind"), "im", "a", "b") == expected
     assert bag(merge_outputs(spark, run.root / "out", STAMP, "kind")) == expected
+    assert all(name.isascii() for name in (run.root / "out").children()) != any_letter
 
 
 def test_an_output_is_named_by_label_and_stamp_and_has_nulls_empty(spark, tmp_path):
