@@ -28,7 +28,8 @@ _RECORD = rf'(?:\A{BYTE_ORDER_MARK})?+([^"\n]*+(?=\n)|{_FIELD}(?:,{_FIELD})*+)\r
 
 def split_records(content: ColumnOrName) -> Column:
     """The records of a file's text. A record may still end in the CR of a CRLF line end."""
-    return F.regexp_extract_all(F.concat(content, F.lit("\n")), F.lit(_RECORD), 1)
+    with_quotes = F.regexp_extract_all(F.concat(content, F.lit("\n")), F.lit(_RECORD), 1)
+    return F.when(F.contains(content, F.lit('"')), with_quotes).otherwise(F.split(content, "\n"))
 
 
 def first_record(content: ColumnOrName) -> Column:

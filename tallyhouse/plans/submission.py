@@ -15,12 +15,15 @@ from tallyhouse.plans import submission_steps as steps
 from tallyhouse.sources.run_folder import RunFolder
 from tallyhouse.sources.storage import run_together
 
-STAGES = ("ingest", "check", "deliver", "enrich")
+STAGES = ("ingest", "check", "deliver", "combine")
 
 
 class SubmissionRun:
     """One run of the job, identified by its output folder and run stamp.
 
+    Its stages store the files' records, check them, deliver the per-mechanism outputs, and combine
+    those into the summaries and the structured dataset.
+
     Starting it again with the same stamp resumes it: finished outputs are kept, half-written ones
     are replaced, and a finished run changes nothing. Files that land after the first stage are not
     picked up; they need a new stamp.
@@ -62,7 +65,7 @@ class SubmissionRun:
 
     def run(self, until: str = STAGES[-1]) -> None:
         """Do the unfinished stages, up to and including ``until``."""
-        actions = dict(zip(STAGES, (self._ingest, self._check, self._deliver, self._enrich)))
+        actions = dict(zip(STAGES, (self._ingest, self._check, self._deliver, self._combine)))
         wanted = STAGES[: STAGES.index(until) + 1]
         self._record_parameters()
         for stage in wanted:
@@ -117,22 +120,22 @@ class SubmissionRun:
 
     def _deliver(self) -> None:
         checked = self.folder.read_table("checked")
-
-        def validate_and_summarise() -> None:
-            steps.deliver_validation(self.folder, checked, self.exclude_errors)
-            steps.summarise_messages(self.folder)
-
         run_together(
             self.spark,
-            validate_and_summarise,
-            lambda: steps.check_rules(self.folder, checked, self.references),
+            lambda: steps.write_rule_tests(self.folder, checked, self.references),
+            lambda: steps.deliver_validation(self.folder, checked, self.exclude_errors),
             lambda: steps.write_split(self.folder, validation.routed_rows(checked)),
             lambda: steps.write_tests(self.folder, validation.findings(checked)),
         )
 
-    def _enrich(self) -> None:
+    def _combine(self) -> None:
         self._keep_references()
-        steps.enrich(self.folder, self.references)
+        run_together(
+            self.spark,
+            lambda: steps.enrich(self.folder, self.references),
+            lambda: steps.summarise_messages(self.folder),
+            lambda: steps.summarise_rule_tests(self.folder),
+        )
 
 
 def run_submission(

@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.layout import FLAT_COLUMNS
+from tallyhouse.functions.numbers import TOTAL_TYPE
+from tallyhouse.layout import FLAT_COLUMNS, REPORT_IDS
 from tallyhouse.operators import inbox, intake, rules, validation
 from tallyhouse.operators.enrichment import STRUCTURED_COLUMNS, to_structured
 from tallyhouse.operators.references import ENRICHMENT_VIEWS, References
@@ -94,7 +95,7 @@ def check_intake(
 
 def split(run: RunFolder, rows: DataFrame, references: References) -> None:
     """Write each mechanism's rows to its own output, with the counts and the ids left out."""
-    routed = rows.join(references.lookup("routes"), "attributeoptioncombo")
+    routed = rows.select(*FLAT_COLUMNS).join(references.lookup("routes"), "attributeoptioncombo")
     run_together(
         run.spark,
         lambda: write_split(run, cluster_for_write(routed, "im")),
@@ -115,7 +116,9 @@ def read_split(run: RunFolder) -> DataFrame:
 
 def store_checked(run: RunFolder, rows: DataFrame, references: References) -> DataFrame:
     """Validate once and store the rows by mechanism, so that no output needs another shuffle."""
-    checked = validation.check_rows(rows, references)
+    checked = validation.check_rows(rows, references).select(
+        "im", "file_id", "line_no", *FLAT_COLUMNS, *validation.ERRORS, *validation.WARNINGS
+    )
     return run.write_table("checked", cluster_for_write(checked, "im"))
 
 
@@ -161,8 +164,8 @@ def write_tests(run: RunFolder, findings: DataFrame) -> None:
     run.write_per_mechanism("tests", named)
 
 
-def check_rules(run: RunFolder, checked: DataFrame, references: References) -> DataFrame:
-    """Write each mechanism's rule violations, merge them into one summary and return that."""
+def write_rule_tests(run: RunFolder, checked: DataFrame, references: References) -> None:
+    """Write each mechanism's rule violations, and report the rules that could not be tested."""
     listed = references.tables["validation_rules"]
     violations = rules.violations(validation.import_rows(checked), listed)
 
@@ -174,7 +177,17 @@ def check_rules(run: RunFolder, checked: DataFrame, references: References) -> D
         run.write_per_mechanism("rule_tests", cluster_for_write(violations, "im"), RULE_TESTS)
 
     run_together(run.spark, write_violations, report_skipped)
-    return _summarise(run, "rule_tests", RULE_TESTS, dict(violations.drop("im").dtypes))
+
+
+def summarise_rule_tests(run: RunFolder) -> DataFrame:
+    """Merge the files of rule violations into one summary, and return it. File ids stay text."""
+    types = dict.fromkeys(("file_id", *REPORT_IDS), "string") | {
+        "rule_id": "bigint",
+        "left_total": TOTAL_TYPE,
+        "operator": "string",
+        "right_total": TOTAL_TYPE,
+    }
+    return _summarise(run, "rule_tests", RULE_TESTS, types)
 
 
 def structured_rows(run: RunFolder, references: References) -> DataFrame:

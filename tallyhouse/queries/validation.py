@@ -145,7 +145,10 @@ def merge_rule_tests(
     """Write each mechanism's rule violations, and return the summary merged from those files."""
     rows, references = rows_and_references(spark, data_dir)
     judged = validation.with_errors(colocate(rows, "orgunit"), references)
-    return steps.check_rules(run_folder(spark, output_dir), judged, references)
+    run = run_folder(spark, output_dir)
+    steps.write_rule_tests(run, judged, references)
+    summary = steps.summarise_rule_tests(run)
+    return summary.withColumn("file_id", summary["file_id"].cast("bigint"))
 
 
 MERGE_RULE_TESTS_SQL = f"WITH {_CHECKED}, {_VIOLATIONS} SELECT * FROM violations"

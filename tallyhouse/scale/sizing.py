@@ -1,6 +1,7 @@
 """Size checks that decide what may be broadcast or collected.
 
-The one bound is the session's ``spark.sql.autoBroadcastJoinThreshold``.
+The one bound is the session's ``spark.sql.autoBroadcastJoinThreshold``. Setting that to -1 turns off
+Spark's broadcasts by estimate; measured sides are then held to the usual ten megabytes.
 """
 
 from __future__ import annotations
@@ -10,13 +11,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.storage import materialize
 
+DEFAULT_SMALL_BYTES = 10 * 1024 * 1024
+
 # More periods, list dates, partitions or column names than this means the input is not what the
 # job takes it for.
 MAX_COLLECTED_ROWS = 100_000
 
 
 def _small_bytes(rows: DataFrame) -> int:
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return threshold if threshold >= 0 else DEFAULT_SMALL_BYTES
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -39,9 +43,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def measured(summary: DataFrame) -> DataFrame:
     """A summary of a large input, stored so that its own size is what later checks see."""
-    if _small_bytes(summary) < 0 or is_small(summary):
-        return summary
-    return materialize(summary)
+    return summary if is_small(summary) else materialize(summary)
 
 
 def lookup(summary: DataFrame) -> DataFrame:

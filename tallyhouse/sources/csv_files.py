@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import csv
 from tallyhouse.scale import skew
 from tallyhouse.scale.sizing import distinct_labels, is_small, lookup, measured
-from tallyhouse.sources.large_csv import records_from_lines
+from tallyhouse.sources.large_csv import records_from_splits
 from tallyhouse.sources.storage import PLAIN_LOCAL_FILES, Location
 
 logger = logging.getLogger(__name__)
@@ -86,36 +86,28 @@ class CsvFiles:
         if files is None and root.holds("[_.]*.csv"):
             logger.warning("Spark passes over the files in %s that start with _ or a dot", root)
         paths = [root.literal] if files is None else [(root / name).literal for name in files]
-        about_file = [
-            path_within(root).alias("file"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            (F.col("_metadata.file_size") > SMALL_FILE_BYTES).alias("is_large"),
-        ]
 
-        def scan(source: str, *content: Column) -> DataFrame:
+        def scan(source: str, content: Column) -> DataFrame:
             reader = spark.read.format(source).options(**PLAIN_LOCAL_FILES)
-            rows = reader.load(paths, recursiveFileLookup=True, lineSep="\n")
-            rows = rows.select(*about_file, *content)
+            rows = reader.load(paths, recursiveFileLookup=True, lineSep="\n").select(
+                path_within(root).alias("file"),
+                F.col("_metadata.file_path").alias("uri"),
+                F.col("_metadata.file_modification_time").alias("modified_at"),
+                F.col("_metadata.file_block_start").alias("split_start"),
+                (F.col("_metadata.file_size") > SMALL_FILE_BYTES).alias("is_large"),
+                content.alias("text"),
+            )
             return rows if where is None else rows.where(where)
 
-        listing = scan("binaryFile", F.col("content").cast("string").alias("text"))
-        small, large = listing.where("not is_large"), listing.where("is_large")
-        lines = small.select("file", F.posexplode(csv.split_records("text"))).select(
-            "file",
-            (F.col("pos") + 1).cast("bigint").alias("line_no"),
-            csv.without_line_end("col").alias("line"),
-        )
-        first_lines = small.select(
-            "file", "modified_at", F.lit(1).alias("line_no"), csv.first_record("text").alias("line")
-        )
-        if not is_small(listing) and not large.isEmpty():
-            split_start = F.col("_metadata.file_block_start").alias("split_start")
-            text = scan("text", split_start, F.col("value").alias("line")).where("is_large")
-            records = records_from_lines(text.select("file", "split_start", "line"))
-            lines = lines.unionByName(records)
-            first_lines = first_lines.unionByName(
-                records.where("line_no = 1").join(large.select("file", "modified_at"), "file")
-            )
+        whole_files = scan("binaryFile", F.col("content").cast("string"))
+        lines, first_lines = _cut_up(whole_files.where("not is_large"))
+        large = whole_files.where("is_large").select("uri", "file", "modified_at")
+        if not is_small(whole_files) and not large.isEmpty():
+            splits = scan("text", F.col("value")).where("is_large")
+            records = records_from_splits(splits).join(lookup(large), "uri")
+            lines = lines.union(records.select(*lines.columns))
+            first_records = records.where("line_no = 1")
+            first_lines = first_lines.union(first_records.select(*first_lines.columns))
         return cls(lines, measured(_as_headers(first_lines)))
 
     def where(self, condition: Column) -> CsvFiles:
@@ -207,6 +199,17 @@ def quarantined(records: DataFrame) -> DataFrame:
     return records.where("ragged").select(F.col("file").alias("file_name"), "line_no", "line")
 
 
+def _cut_up(whole_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All records of files that were read whole, and the first record of each."""
+    lines = whole_files.select("file", F.posexplode(csv.split_records("text"))).select(
+        "file",
+        (F.col("pos") + 1).cast("bigint").alias("line_no"),
+        csv.without_line_end("col").alias("line"),
+    )
+    first = [F.lit(1).alias("line_no"), csv.first_record("text").alias("line")]
+    return lines, whole_files.select("file", "modified_at", *first)
+
+
 def _as_headers(first_lines: DataFrame) -> DataFrame:
     return first_lines.select(
         "file",

@@ -20,18 +20,18 @@ from tallyhouse.sources.storage import materialize
 MAX_LINES_IN_FIELD = 100_000
 
 
-def records_from_lines(split_lines: DataFrame) -> DataFrame:
-    """Turn a text scan (``file``, ``split_start``, ``line``) into ``file``, ``line_no``, ``line``.
+def records_from_splits(splits: DataFrame) -> DataFrame:
+    """Turn a text scan (``uri``, ``split_start``, ``text``) into ``uri``, ``line_no``, ``line``.
 
     ``line_no`` is the line of the file on which the record starts.
     """
-    lines = _numbered(split_lines)
+    lines = _numbered(splits.select("uri", "split_start", F.col("text").alias("line")))
     members = broadcast_if_small(materialize(_lines_of_broken_records(lines)))
-    whole = lines.join(members, ["file", "line_no"], "left_anti")
+    whole = lines.join(members, ["uri", "line_no"], "left_anti")
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "line")))
     rejoined = (
-        lines.join(members, ["file", "line_no"])
-        .groupBy("file", "first_line")
+        lines.join(members, ["uri", "line_no"])
+        .groupBy("uri", "first_line")
         .agg(F.array_join(pieces["line"], "\n").alias("line"))
         .withColumnRenamed("first_line", "line_no")
     )
@@ -41,14 +41,14 @@ def records_from_lines(split_lines: DataFrame) -> DataFrame:
 def _numbered(split_lines: DataFrame) -> DataFrame:
     """Number the lines of each file without a shuffle, from the line count of each split."""
     scanned = materialize(split_lines.withColumn("serial", F.monotonically_increasing_id()))
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file").orderBy("split_start"))
+    lines_so_far = F.sum("n_lines").over(Window.partitionBy("uri").orderBy("split_start"))
     shifts = (
-        scanned.groupBy("file", "split_start")
+        scanned.groupBy("uri", "split_start")
         .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
-        .select("file", "split_start", (lines_so_far - F.col("last_serial")).alias("shift"))
+        .select("uri", "split_start", (lines_so_far - F.col("last_serial")).alias("shift"))
     )
-    return scanned.join(lookup(shifts), ["file", "split_start"]).select(
-        "file", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
+    return scanned.join(lookup(shifts), ["uri", "split_start"]).select(
+        "uri", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
     )
 
 
@@ -56,22 +56,22 @@ def _lines_of_broken_records(lines: DataFrame) -> DataFrame:
     """Each line of a record that runs over several, with that record's ``first_line``."""
     edges = materialize(
         lines.where(csv.has_unpaired_quote("line")).select(
-            "file",
+            "uri",
             "line_no",
             csv.opens_quoted_field("line").alias("opens"),
             csv.closes_quoted_field("line").alias("closes"),
         )
     )
-    in_file = sequences_of(edges, ["file"], ["line_no"])
+    in_file = sequences_of(edges, ["uri"], ["line_no"])
     edges = in_file.next(edges, "last_line", F.when(F.col("closes"), F.col("line_no")))
     is_near = F.col("last_line") - F.col("line_no") < MAX_LINES_IN_FIELD
     edges = edges.withColumn("linked", F.coalesce(F.col("opens") & is_near, F.lit(False)))
 
     # A lone quote can both close a field and open one. In a chain of such lines the first opens.
     links = in_file.running_sum(edges, "chain", (~F.col("linked")).cast("int")).where("linked")
-    links = sequences_of(links, ["file", "chain"], ["line_no"]).rank(links, "place")
+    links = sequences_of(links, ["uri", "chain"], ["line_no"]).rank(links, "place")
     return links.where(F.col("place") % 2 == 1).select(
-        "file",
+        "uri",
         F.col("line_no").alias("first_line"),
         F.explode(F.sequence("line_no", "last_line")).alias("line_no"),
     )
