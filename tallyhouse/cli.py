@@ -42,7 +42,7 @@ def submit(spark: SparkSession, args: argparse.Namespace) -> None:
         args.output,
         tables,
         args.period,
-        args.run_date,
+        args.run_date or _day_of(args.stamp),
         args.stamp,
         args.id_scheme,
         exclude_errors=not args.keep_errors,
@@ -55,7 +55,7 @@ def submit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate and enrich partner files as they land in a folder."""
-    references = References(Tables(spark, args.tables), args.run_date)
+    references = References(Tables(spark, args.tables), args.run_date or _today())
     warehouse = Warehouse(spark, args.warehouse)
     job = inbox.watch_inbox(args.input, warehouse, references, args.period, args.interval)
     job.awaitTermination()
@@ -64,7 +64,7 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
 def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live view current as Parquet files of submitted rows land in a folder."""
     stream, warehouse = submitted_rows_stream(spark, args.input), Warehouse(spark, args.warehouse)
-    references = References(Tables(spark, args.tables), args.run_date)
+    references = References(Tables(spark, args.tables), args.run_date or _today())
     start, *needs = {
         "labels": (labelled_rows.label_rows, references.tables),
         "totals": (running_totals.keep_totals,),
@@ -116,10 +116,28 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a SQL query on the tables of a warehouse, and show its first rows."""
-    Warehouse(spark, args.warehouse).register_views()
+    warehouse = Warehouse(spark, args.warehouse)
+    if not warehouse.table_names():
+        raise FileNotFoundError(f"There are no tables in {warehouse.root}")
+    warehouse.register_views()
+    for table in (merges.cell_table(warehouse), merges.site_report_table(warehouse)):
+        if table.log in warehouse:
+            table.read().createOrReplaceTempView(table.name)
     spark.sql(args.statement).show(SHOWN_ROWS, truncate=False)
 
 
+def _today() -> date:
+    return datetime.now(UTC).date()
+
+
+def _day_of(stamp: str) -> date:
+    """The day with which a stamp starts, so that a run resumed after midnight is the same run."""
+    try:
+        return date.fromisoformat(stamp[:10])
+    except ValueError:
+        return _today()
+
+
 def _parser() -> argparse.ArgumentParser:
     now = datetime.now(UTC)
     options = {
@@ -130,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
         "period": {"required": True, "help": "the quarter being collected, such as 2024Q3"},
         "country": {"required": True},
         "pattern": {"required": True, "help": "regular expression for a sheet's whole path"},
-        "run-date": {"type": date.fromisoformat, "default": now.date(), "help": "default: today"},
+        "run-date": {"type": date.fromisoformat, "help": "default: the day of the stamp, or today"},
         "stamp": {"default": f"{now:%Y-%m-%d %H%M%S}", "help": "an earlier stamp resumes that run"},
         "id-scheme": {"choices": ID_SCHEMES, "default": "id"},
         "exports": {"help": "take the register from the newest export in this folder"},
@@ -175,4 +193,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    args.job(local_session(args.local) if args.local else cluster_session(), args)
+    try:
+        args.job(local_session(args.local) if args.local else cluster_session(), args)
+    except (FileExistsError, FileNotFoundError, ValueError) as mistake:
+        raise SystemExit(f"tallyhouse: {mistake}") from mistake

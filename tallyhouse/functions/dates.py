@@ -70,9 +70,14 @@ def quarter_of(day: ColumnOrName) -> Column:
     return F.concat(year, F.lit("Q"), F.quarter(day).cast("string"))
 
 
-def fiscal_label(period: str) -> str:
-    """The label that partners put in file names: ``FY24Q4`` for the period ``2024Q3``."""
+def check_period(period: str) -> None:
+    """Raise unless a job's parameter is a period."""
     if not re.fullmatch(QUARTER_PATTERN, period):
         raise ValueError(f"A period is written like 2024Q3, not {period!r}")
+
+
+def fiscal_label(period: str) -> str:
+    """The label that partners put in file names: ``FY24Q4`` for the period ``2024Q3``."""
+    check_period(period)
     year, quarter = divmod(int(period[:4]) * 4 + int(period[5]), 4)
     return f"FY{year % 100:02d}Q{quarter + 1}"

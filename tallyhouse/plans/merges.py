@@ -50,26 +50,31 @@ class RevisedTable:
     name: str
     identity: tuple[str, ...]
 
+    @property
+    def log(self) -> str:
+        """The warehouse table that holds the rows, displaced ones included."""
+        return f"{self.name}_log"
+
     @cached_property
     def partition(self) -> Column:
         return by_quarter_and(self.warehouse, "period", "attributeoptioncombo")
 
     def read(self) -> DataFrame:
         """The rows that are in force."""
-        return self._in_force(self.warehouse.read(self.name)).drop("replaces")
+        return self._in_force(self.warehouse.read(self.log)).drop("replaces")
 
     def with_stored(self, incoming: DataFrame) -> DataFrame:
         """The incoming rows and the stored ones of the same site reports, which are ``stored``."""
         marked = incoming.withColumn("stored", F.lit(False))
-        if self.name not in self.warehouse:
+        if self.log not in self.warehouse:
             return marked
         reports = measured(incoming.select(*REPORT_IDS).distinct())
-        held = self.warehouse.read(self.name, distinct_labels(reports, self.partition))
+        held = self.warehouse.read(self.log, distinct_labels(reports, self.partition))
         rivals = held.join(lookup(reports), list(REPORT_IDS), "left_semi")
         return marked.union(rivals.select(*incoming.columns, F.lit(True)))
 
     def append(self, winners: DataFrame) -> Write:
-        return Write(self.name, winners, "append", self.partition, needs_shuffle(self.warehouse))
+        return Write(self.log, winners, "append", self.partition, needs_shuffle(self.warehouse))
 
     def compact(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
         """Rewrite, without displaced rows, the partitions that many merges have added to."""
@@ -78,7 +83,7 @@ class RevisedTable:
             nothing = F.lit(None).cast(rows.schema["replaces"].dataType)
             return self._in_force(rows).withColumn("replaces", nothing)
 
-        self.warehouse.compact(self.name, self.partition, cleared, max_folders)
+        self.warehouse.compact(self.log, self.partition, cleared, max_folders)
 
     def _in_force(self, rows: DataFrame) -> DataFrame:
         named = rows.select(*[f"replaces.{name}" for name in self.identity]).dropna().distinct()

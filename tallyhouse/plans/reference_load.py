@@ -54,6 +54,9 @@ def load_references(
         partial(distinct_labels, files.headers, kind),
         partial(warehouse.stage, ragged),
     )
+    if not tables:
+        logger.warning("There are no exports in %s; the warehouse is unchanged", source_folder)
+        return
 
     def stage_table(table: str) -> Write:
         rows = _typed_records(sources.where(kind == table), table, types[table])

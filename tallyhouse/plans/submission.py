@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.dates import fiscal_label
+from tallyhouse.functions.dates import check_period
 from tallyhouse.operators import import_checks, inbox, validation
 from tallyhouse.operators.references import ENRICHMENT_VIEWS, VALIDATION_VIEWS, References
 from tallyhouse.plans import submission_steps as steps
@@ -47,6 +47,7 @@ class SubmissionRun:
         exclude_errors: bool = True,
         repeat_pairs: bool = True,
     ):
+        check_period(expected_period)
         self.spark = spark
         self.input_folder = input_folder
         self.expected_period = expected_period
@@ -56,7 +57,6 @@ class SubmissionRun:
         self.references = References(tables, run_date, repeat_pairs)
         self._parameters = {
             "expected_period": expected_period,
-            "file_label": fiscal_label(expected_period),
             "run_date": run_date.isoformat(),
             "id_scheme": id_scheme,
             "exclude_errors": exclude_errors,

@@ -1,7 +1,7 @@
 """Size checks that decide what may be broadcast or collected.
 
-The one bound is the session's ``spark.sql.autoBroadcastJoinThreshold``. Setting that to -1 turns off
-Spark's broadcasts by estimate; measured sides are then held to the usual ten megabytes.
+The one bound is the session's ``spark.sql.autoBroadcastJoinThreshold``. Setting that to -1 turns
+off Spark's broadcasts by estimate; measured sides are then held to the usual ten megabytes.
 """
 
 from __future__ import annotations

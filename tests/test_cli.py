@@ -6,7 +6,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import cli
-from tallyhouse.sources.warehouse import Warehouse
 from tests.plain_tables import HEADER, submitted
 from tests.support import arrow_table, write_files
 
@@ -22,28 +21,44 @@ def command(spark, monkeypatch):
     return run
 
 
-def test_submit_stops_after_the_stage_asked_for(command, plain_dir, tmp_path):
+def test_submit_stops_after_the_stage_asked_for_and_takes_the_day_from_its_stamp(
+    command, plain_dir, tmp_path
+):
     inbox = write_files(tmp_path / "in", {"FY24Q4.csv": f"{HEADER}\na,b,c,d,e,1\n"})
-    where = {"input": inbox, "output": tmp_path, "tables": plain_dir}
-    command("submit", **where, period="2024Q3", run_date="2025-01-01", stamp="1", until="ingest")
-    assert (tmp_path / "1" / "records").exists() and not (tmp_path / "1" / "checked").exists()
+    run = {"input": inbox, "output": tmp_path, "tables": plain_dir, "stamp": "2025-01-01 235959"}
+    command("submit", **run, period="2024Q3", until="ingest")
+    written = {path.name for path in (tmp_path / run["stamp"]).iterdir()}
+    assert "records" in written and "checked" not in written
+
+    command("submit", **run, period="2024Q3", run_date="2025-01-01", until="ingest")
+    with pytest.raises(SystemExit, match="was started with"):
+        command("submit", **run, period="2024Q3", run_date="2025-01-02")
 
 
 def test_loaded_references_can_be_queried_with_sql(command, tmp_path, capsys):
     exports = write_files(tmp_path / "in", {"FY24 - Levels.csv": "name3,country\nLand,3\n"})
     command("load-references", "--reset", input=exports, warehouse=tmp_path / "stored")
+    no_exports = write_files(tmp_path / "wrong folder", {"notes.txt": "none"})
+    command("load-references", "--reset", input=no_exports, warehouse=tmp_path / "stored")
     command("sql", "SELECT country + 4000 FROM levels", warehouse=tmp_path / "stored")
     assert "4003" in capsys.readouterr().out
 
 
-def test_merge_and_monitor_share_a_warehouse(spark, command, plain_dir, tmp_path):
+def test_sql_sees_merged_cells_and_live_totals_after_a_correction(
+    command, plain_dir, tmp_path, capsys
+):
     (tmp_path / "in").mkdir()
-    pq.write_table(arrow_table("flat_rows", [submitted(1, 1, "5")]), tmp_path / "in" / "1.parquet")
-    where = {"input": tmp_path / "in", "warehouse": tmp_path / "stored"}
-    command("merge", "cells", **where)
-    command("monitor", "totals", **where, tables=plain_dir, period="2024Q3")
-    warehouse = Warehouse(spark, tmp_path / "stored")
-    assert warehouse.read("cells").count() == warehouse.read("running_totals").count() == 1
+    stored = tmp_path / "stored"
+    for day, value in ((1, "5"), (2, "7")):
+        batch = tmp_path / "in" / f"{day}.parquet"
+        pq.write_table(arrow_table("flat_rows", [submitted(day, 1, value, day)]), batch)
+        command("merge", "cells", input=batch, warehouse=stored)
+    live = {"input": tmp_path / "in", "tables": plain_dir, "period": "2024Q3"}
+    command("monitor", "totals", **live, warehouse=stored)
+
+    both = "SELECT (SELECT sum(value) FROM cells) AS a, total AS b FROM running_totals"
+    command("sql", both, warehouse=stored)
+    assert "|7.0000|7.0000|" in capsys.readouterr().out
 
 
 def test_a_query_is_written_as_csv(spark, command, plain_dir, tmp_path):

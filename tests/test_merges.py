@@ -48,12 +48,12 @@ def test_a_merge_stores_only_what_wins_and_survives_a_stop(spark, warehouse, mon
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Location, "create_text", stop)
         merge("correction", submitted(4, 1, "0", day=3))
-    assert bag(warehouse.read(table.name), "value") == {(5,): 1}
+    assert bag(warehouse.read(table.log), "value") == {(5,): 1}
 
     merge("correction", submitted(4, 1, "0", day=3))
     assert bag(table.read(), "value") == {(0,): 1}
     table.compact(max_folders=1)
-    assert bag(warehouse.read(table.name), "value") == {(0,): 1}
+    assert bag(warehouse.read(table.log), "value") == {(0,): 1}
 
 
 def test_a_newer_site_report_replaces_the_older_as_a_whole(spark, warehouse):
