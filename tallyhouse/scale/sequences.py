@@ -12,6 +12,9 @@ from tallyhouse.scale.sizing import lookup, measured
 from tallyhouse.scale.skew import hot_condition, join_null_safe, shuffle_partitions
 from tallyhouse.sources.storage import materialize
 
+# Slices reach their tasks by hash, so it takes several per task to even out the load.
+SLICES_PER_TASK = 4
+
 
 def _up_to_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -92,7 +95,7 @@ class SlicedSequences(Sequences):
         result: Column,
     ) -> DataFrame:
         # Range boundaries differ between evaluations, so the slice numbers have to be stored.
-        n_slices = shuffle_partitions(rows.sparkSession)
+        n_slices = shuffle_partitions(rows.sparkSession) * SLICES_PER_TASK
         ranges = rows.repartitionByRange(n_slices, *self.keys, *self.order)
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
         slice_keys = [*self.keys, "_slice"]

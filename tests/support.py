@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from operator import ne
 from pathlib import Path
 
 import duckdb
@@ -82,22 +83,19 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 def assert_matches_sql(rows: DataFrame, data_dir: str, sql: str) -> None:
     """The same columns, types and rows, in any order. Doubles may differ by rounding."""
     actual, expected = rows.toArrow(), run_sql(data_dir, sql)
-    assert _columns(actual) == _columns(expected)
+    assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
     expected = expected.cast(pa.schema([field.with_nullable(True) for field in actual.schema]))
 
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in doubles]
     order = [(name, "ascending") for name in exact + doubles]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
-    if not all(actual[name].equals(expected[name]) for name in exact):
-        got, wanted = (
-            Counter(tuple(row.values()) for row in table.select(exact).to_pylist())
-            for table in (actual, expected)
-        )
-        raise AssertionError(
-            f"{len(actual)} rows for {len(expected)}\n"
-            f"unexpected: {list(got - wanted)[:3]}\nmissing: {list(wanted - got)[:3]}"
-        )
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    for name in exact:
+        if not actual[name].equals(expected[name]):
+            at = next(n for n, pair in enumerate(zip(actual[name], expected[name])) if ne(*pair))
+            got, wanted = actual.slice(at, 1).to_pylist(), expected.slice(at, 1).to_pylist()
+            raise AssertionError(f"{name} differs first in\n{got}\ninstead of\n{wanted}")
     for name in doubles:
         assert actual[name].is_null().equals(expected[name].is_null()), name
         np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-9, err_msg=name)
