@@ -16,11 +16,10 @@ from tallyhouse.functions.dates import is_quarter
 from tallyhouse.layout import ARRIVAL_ORDER, CELL_IDS, DELIVERY_ORDER, REPORT_IDS
 from tallyhouse.operators import cells, revisions
 from tallyhouse.scale.sizing import distinct_labels, lookup, measured
-from tallyhouse.scale.skew import colocate, shuffle_partitions, sortable
+from tallyhouse.scale.skew import colocate, has_many_tasks, sortable
 from tallyhouse.sources.warehouse import MAX_FOLDERS_PER_PARTITION, Warehouse, Write
 
 UNUSABLE_ROWS_TABLE = "unusable_rows"
-MAX_FILES_PER_QUARTER = 32
 
 
 def by_quarter_and(warehouse: Warehouse, period: str, key: str) -> Column:
@@ -32,11 +31,6 @@ def by_quarter_and(warehouse: Warehouse, period: str, key: str) -> Column:
     return F.concat_ws("-", quarter, F.pmod(F.xxhash64(key), F.lit(warehouse.buckets)))
 
 
-def needs_shuffle(warehouse: Warehouse) -> bool:
-    """Whether a quarter would get too many files if each task of a merge wrote its own."""
-    return shuffle_partitions(warehouse.spark) * warehouse.buckets > MAX_FILES_PER_QUARTER
-
-
 @dataclass(frozen=True)
 class RevisedTable:
     """A stored table of submitted rows in which newer ones take the place of older ones.
@@ -74,7 +68,8 @@ class RevisedTable:
         return marked.union(rivals.select(*incoming.columns, F.lit(True)))
 
     def append(self, winners: DataFrame) -> Write:
-        return Write(self.log, winners, "append", self.partition, needs_shuffle(self.warehouse))
+        shuffle = has_many_tasks(self.warehouse.spark)
+        return Write(self.log, winners, "append", self.partition, shuffle)
 
     def compact(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
         """Rewrite, without displaced rows, the partitions that many merges have added to."""

@@ -14,7 +14,7 @@ from tallyhouse.operators.enrichment import STRUCTURED_COLUMNS, to_structured
 from tallyhouse.operators.references import ENRICHMENT_VIEWS, References
 from tallyhouse.plans.notices import warn_for_each
 from tallyhouse.scale.sizing import is_small
-from tallyhouse.scale.skew import cluster_for_write
+from tallyhouse.scale.skew import cluster_bulk_for_write, cluster_for_write
 from tallyhouse.sources.csv_files import CsvFiles, file_names, quarantined
 from tallyhouse.sources.run_folder import RunFolder, merge_outputs
 from tallyhouse.sources.storage import run_together
@@ -98,7 +98,7 @@ def split(run: RunFolder, rows: DataFrame, references: References) -> None:
     routed = rows.select(*FLAT_COLUMNS).join(references.lookup("routes"), "attributeoptioncombo")
     run_together(
         run.spark,
-        lambda: write_split(run, cluster_for_write(routed, "im")),
+        lambda: write_split(run, cluster_bulk_for_write(routed, "im")),
         lambda: run.write_csv("split_counts", intake.split_counts(rows, references)),
         lambda: run.write_csv("checks/invalid_partners", intake.invalid_partners(rows, references)),
     )
@@ -115,11 +115,11 @@ def read_split(run: RunFolder) -> DataFrame:
 
 
 def store_checked(run: RunFolder, rows: DataFrame, references: References) -> DataFrame:
-    """Validate once and store the rows by mechanism, so that no output needs another shuffle."""
+    """Validate once, and store the rows so that the large outputs need no shuffle of their own."""
     checked = validation.check_rows(rows, references).select(
         "im", "file_id", "line_no", *FLAT_COLUMNS, *validation.ERRORS, *validation.WARNINGS
     )
-    return run.write_table("checked", cluster_for_write(checked, "im"))
+    return run.write_table("checked", cluster_bulk_for_write(checked, "im"))
 
 
 def deliver_validation(run: RunFolder, checked: DataFrame, exclude_errors: bool = True) -> None:
@@ -161,7 +161,7 @@ def summarise_messages(run: RunFolder) -> DataFrame:
 def write_tests(run: RunFolder, findings: DataFrame) -> None:
     """Write the offending rows of each check, one output per mechanism and check that has any."""
     named = findings.withColumn("kind", F.concat(F.lit(TEST_PREFIX), "test")).drop("test")
-    run.write_per_mechanism("tests", named)
+    run.write_per_mechanism("tests", cluster_for_write(named, "im", "kind"))
 
 
 def write_rule_tests(run: RunFolder, checked: DataFrame, references: References) -> None:
@@ -202,7 +202,7 @@ def enrich(run: RunFolder, references: References) -> DataFrame:
     by_mechanism = rows.drop("filename")
     if not all(is_small(references.lookup(view)) for view in ENRICHMENT_VIEWS):
         # The import files are clustered by mechanism, but a shuffle join undoes that.
-        by_mechanism = cluster_for_write(by_mechanism, "im")
+        by_mechanism = cluster_bulk_for_write(by_mechanism, "im")
     run_together(
         run.spark,
         lambda: run.write_per_mechanism(STRUCTURED, by_mechanism, STRUCTURED),

@@ -10,7 +10,7 @@ from tallyhouse.operators.references import ENRICHMENT_VIEWS
 from tallyhouse.plans import submission_steps as steps
 from tallyhouse.queries.defaults import rows_and_references, run_folder
 from tallyhouse.queries.shared_sql import ACTIVE, CURRENT_COMBOS, HIERARCHY, IDS, checked
-from tallyhouse.scale.skew import cluster_for_write, colocate
+from tallyhouse.scale.skew import cluster_bulk_for_write, colocate
 from tallyhouse.sources.storage import run_together
 
 _CHECKED = checked("flat_rows")
@@ -104,7 +104,7 @@ def validation_tests(
     """Write the offending rows of each check per mechanism, and return them."""
     run = run_folder(spark, output_dir)
     found = validation.findings(validation.check_rows(*rows_and_references(spark, data_dir)))
-    stored = run.write_table("findings", cluster_for_write(found, "im", "test"))
+    stored = run.write_table("findings", found)
     steps.write_tests(run, stored)
     return stored
 
@@ -202,7 +202,7 @@ def structured_output(
     """Write the import files and the structured dataset made from them, and return the latter."""
     rows, references = rows_and_references(spark, data_dir)
     run = run_folder(spark, output_dir)
-    judged = cluster_for_write(validation.with_errors(rows, references), "im")
+    judged = cluster_bulk_for_write(validation.with_errors(rows, references), "im")
     run_together(
         spark, lambda: steps.write_imports(run, judged), lambda: references.store(*ENRICHMENT_VIEWS)
     )

@@ -6,6 +6,8 @@ off Spark's broadcasts by estimate; measured sides are then held to the usual te
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -23,17 +25,17 @@ def _small_bytes(rows: DataFrame) -> int:
     return threshold if threshold >= 0 else DEFAULT_SMALL_BYTES
 
 
-def is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame, max_bytes: float = math.inf) -> bool:
     """Whether everything these rows are computed from fits under the broadcast threshold.
 
     This adds up the sizes of the scanned files. Spark's own estimate multiplies them at each join,
-    so it takes a join of two tiny tables for a huge one.
+    so it takes a join of two tiny tables for a huge one. ``max_bytes`` sets a lower bar.
     """
     if rows.isStreaming:
         return False
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     scanned = sum(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))
-    return scanned <= _small_bytes(rows)
+    return scanned <= min(_small_bytes(rows), max_bytes)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

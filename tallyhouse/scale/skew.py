@@ -13,11 +13,20 @@ from tallyhouse.scale.sizing import is_small, lookup
 HASH_BUCKETS = 16_384
 # A group below this size is never worth a second plan.
 MIN_HOT_ROWS = 100_000
+# Spark gives a file up to this size to one task, so no group in it is too large for one.
+ONE_TASK_BYTES = 4 * 1024 * 1024
+FEW_TASKS = 16
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def has_many_tasks(spark: SparkSession) -> bool:
+    """Whether a folder would get too many files if every task of a stage wrote its own."""
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism) > FEW_TASKS
 
 
 def sortable(keys: Sequence[str], together: Sequence[str] = ()) -> list[Column | str]:
@@ -39,9 +48,9 @@ def hot_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     A group is hot if it would add more than half a task's fair share to the task that gets it. The
     condition is a function of the keys, so it never divides a group. It takes one scan of the key
-    columns, which a small input is spared.
+    columns, which a tiny input is spared.
     """
-    if is_small(rows):
+    if is_small(rows, ONE_TASK_BYTES):
         return None
     bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(HASH_BUCKETS))
     sizes = dict(rows.groupBy(bucket.alias("bucket")).count().collect())
@@ -71,6 +80,16 @@ def cluster_for_write(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.hint("rebalance", *keys)
 
 
+def cluster_bulk_for_write(rows: DataFrame, *keys: str) -> DataFrame:
+    """:func:`cluster_for_write` for an output about as large as its input.
+
+    With few tasks, a file from each costs less than a shuffle, and a hot folder stays spread out.
+    """
+    if is_small(rows) or has_many_tasks(rows.sparkSession):
+        return cluster_for_write(rows, *keys)
+    return rows
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on columns of the same name, with null equal to null. The keys are the left side's."""
     others = {key: f"_right_{key}" for key in keys}

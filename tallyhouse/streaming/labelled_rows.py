@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.layout import FLAT_COLUMNS
 from tallyhouse.operators.enrichment import Labeller
-from tallyhouse.plans.merges import by_quarter_and, needs_shuffle
+from tallyhouse.plans.merges import by_quarter_and
 from tallyhouse.scale.sizing import distinct_labels, lookup
-from tallyhouse.scale.skew import colocate
+from tallyhouse.scale.skew import colocate, has_many_tasks
 from tallyhouse.sources.warehouse import Warehouse, Write
 from tallyhouse.streaming import runner
 
@@ -41,7 +41,7 @@ def label_rows(
             seen = stored.join(lookup(batch.select("file_id").distinct()), "file_id", "left_semi")
             lines = lines.join(lookup(seen), _LINE, "left_anti")
         labelled = labeller.label(lines.distinct())
-        return [Write(TABLE, labelled, "append", partition, needs_shuffle(warehouse))]
+        return [Write(TABLE, labelled, "append", partition, has_many_tasks(warehouse.spark))]
 
     needed = stream.select(*_LINE, "expected_period", *FLAT_COLUMNS)
     return runner.start(TABLE, needed, warehouse, changes, interval)

@@ -63,6 +63,12 @@ def test_the_hot_group_is_found_and_not_shuffled_to_one_task(skewed, as_if_large
     assert isinstance(sequences_of(skewed, ["key"], ["place"]), SlicedSequences)
 
 
+def test_large_outputs_are_rebalanced_only_where_tasks_are_many(spark, skewed, as_if_large):
+    assert "Exchange" not in plan_of(skew.cluster_bulk_for_write(skewed, "key"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert "REBALANCE" in plan_of(skew.cluster_bulk_for_write(skewed, "key"))
+
+
 def test_repeats_are_flagged_alike_in_hot_and_ordinary_groups(skewed, as_if_large):
     counts = bag(skewed, "key", "amount")
     expected = Counter((*row, counts[row.key, row.amount] > 1) for row in skewed.collect())
