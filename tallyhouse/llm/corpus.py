@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.scale.sizing import lookup
-from tallyhouse.sources.storage import Location
+from tallyhouse.llm.sieve import sift, spare_name
+from tallyhouse.sources.storage import Location, materialize
 
 # Parquet is split by row groups, and a file below this size seldom has more than one.
 ROW_GROUP_BYTES = 64 * 1024 * 1024
@@ -46,31 +44,38 @@ def fold_of(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def spare_name() -> str:
-    """A column name that no input has."""
-    return f"_{uuid.uuid4().hex}"
-
-
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``dropped`` does not name by ``doc_id`` and ``text_hash``."""
+    """The rows of ``docs`` that ``dropped`` does not name by ``doc_id`` and ``text_hash``.
+
+    Only the rows that a sieve suspects of being named can be shuffled; the others stay in place.
+    """
     key = spare_name()
-    names = lookup(dropped.select(F.struct("doc_id", "text_hash").alias(key)))
-    return docs.withColumn(key, F.struct(doc_id(), text_hash())).join(names, key, "anti").drop(key)
+    names = materialize(dropped.select(F.struct("doc_id", "text_hash").alias(key)).distinct())
+    suspects, others = _sifted(docs, names, key)
+    return others.union(suspects.join(names, key, "anti").drop(key))
 
 
-def once_each(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``doc_id`` and ``text_hash`` in ``kept``.
+def once_each(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``doc_id`` and ``text_hash`` that a verdict marks as ``kept``.
 
-    Of rows that agree in both, the one whose other columns sort first stays. Each task reduces such
-    rows to one before the shuffle, which the join then shares.
+    There is a verdict for each row. Of rows that agree in id and text, the one whose other columns
+    sort first stays. As in :func:`without`, a row that is plainly kept is not shuffled.
     """
     key, rank = spare_name(), spare_name()
-    others = [f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text"]
-    repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct(*others)))
-    return (
-        docs.withColumn(key, F.struct(doc_id(), text_hash()))
-        .withColumn(rank, F.row_number().over(repeats))
-        .where(F.col(rank) == 1)
-        .join(kept.select(F.struct("doc_id", "text_hash").alias(key)), key, "semi")
-        .drop(key, rank)
+    exceptions = materialize(
+        verdicts.groupBy(F.struct("doc_id", "text_hash").alias(key))
+        .agg(F.count("*").alias("n_rows"), F.bool_or("kept").alias("kept"))
+        .where("n_rows > 1 or not kept")
     )
+    suspects, others = _sifted(docs, exceptions, key)
+    columns = [f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text"]
+    repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct(*columns)))
+    firsts = suspects.withColumn(rank, F.row_number().over(repeats)).where(F.col(rank) == 1)
+    return others.union(firsts.join(exceptions.where("not kept"), key, "anti").drop(key, rank))
+
+
+def _sifted(docs: DataFrame, names: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may be among the names, each with its own as ``key``, and all other rows."""
+    own = F.struct(doc_id(), text_hash())
+    suspects, others = sift(docs, F.xxhash64(own), names.select(F.xxhash64(key).alias("hash")))
+    return suspects.withColumn(key, own), others

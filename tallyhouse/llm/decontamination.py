@@ -13,7 +13,6 @@ the benchmark's seeds, and the tokens around each hit are compared.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,12 +20,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import corpus
 from tallyhouse.llm.hot_keys import attach
+from tallyhouse.llm.sieve import any_of, sift
 from tallyhouse.scale.sizing import lookup
 from tallyhouse.sources.storage import materialize
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+"
-# The sieve has at most two to this power rows, each a word of 64 bits.
-SIEVE_BITS = 21
 
 
 @dataclass(frozen=True)
@@ -94,19 +92,6 @@ def _seeds(texts: DataFrame, rule: OverlapRule, filler: int) -> DataFrame:
     )
 
 
-def _sifted(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The seeds that are among the wanted ones, and a few that are not."""
-    word_no = F.shiftrightunsigned("seed", 64 - SIEVE_BITS)
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(seed >> {shift} & 63))" for shift in (0, 6, 12)))
-    sieve = wanted.groupBy(word_no.alias("word_no")).agg(F.bit_or(bits).alias("word"))
-    passes = (word_no == F.col("word_no")) & (bits.bitwiseAND(F.col("word")) == bits)
-    return seeds.join(F.broadcast(sieve), passes, "semi")
-
-
-def _any_of(masks: list[Column]) -> Column:
-    return reduce(lambda left, right: left.bitwiseOR(right), masks)
-
-
 def _verified(passages: DataFrame, item_seeds: DataFrame, rule: OverlapRule) -> DataFrame:
     """For each passage around a seed, the item that fits it best, if any fits well enough.
 
@@ -121,9 +106,9 @@ def _verified(passages: DataFrame, item_seeds: DataFrame, rule: OverlapRule) ->
         return F.when(condition, bits).otherwise(0).cast("long")
 
     tokens = range(rule.lead + rule.window)
-    equal = _any_of([where(F.get("around", n) == F.get("expected", n), 1 << n) for n in tokens])
+    equal = any_of([where(F.get("around", n) == F.get("expected", n), 1 << n) for n in tokens])
     windows = [F.col("equal").bitwiseAND((1 << rule.window) - 1 << n) for n in range(rule.lead + 1)]
-    agreeing = _any_of([where(F.bit_count(bits) >= F.col("needed"), bits) for bits in windows])
+    agreeing = any_of([where(F.bit_count(bits) >= F.col("needed"), bits) for bits in windows])
     best = F.min(F.struct(-F.bit_count("agreeing"), "place", "agreeing")).alias("best")
     return (
         passages.join(items, "seed")
@@ -150,7 +135,7 @@ def find_overlaps(
     items = benchmark.select("item_id", corpus.whole_text())
     item_seeds = materialize(_seeds(items, rule, filler=1))
     texts = docs.select(corpus.doc_id(), corpus.text_hash(), corpus.whole_text())
-    hits = _sifted(_seeds(texts, rule, filler=0), item_seeds)
+    hits, _ = sift(_seeds(texts, rule, filler=0), F.col("seed"), item_seeds.select("seed"))
     hits = materialize(hits.withColumn("passage", F.xxhash64("seed", "around")).drop("n_tokens"))
 
     # A passage that many documents share is verified once.

@@ -268,4 +268,4 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """Keep exactly one row for each distinct text: the one with the smallest ``doc_id``."""
-    return corpus.once_each(docs, find_copies(docs).where("kept"))
+    return corpus.once_each(docs, find_copies(docs))

@@ -13,11 +13,11 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import corpus
+from tallyhouse.llm.sieve import spare_name
 from tallyhouse.llm.versions import Versions
 from tallyhouse.scale.sizing import lookup
 from tallyhouse.sources.storage import PLAIN_LOCAL_FILES, Location, materialize
@@ -123,7 +123,7 @@ class Sharder:
         sizes = _sizes(docs)
         slot_map = self._rebalance(sizes, n_shards)
         files_per_shard = int(slot_map.shard_bytes.max()) // FILE_BYTES + 1
-        file_no, start = corpus.spare_name(), corpus.spare_name()
+        file_no, start = spare_name(), spare_name()
 
         def placed(rows: DataFrame, text_hash: Column) -> DataFrame:
             part = F.shiftright(_lot(text_hash) * files_per_shard, 32)

@@ -164,5 +164,4 @@ def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Keep exactly one row of each component: the one with the smallest ``doc_id``."""
-    verdicts = find_near_copies(docs, shingle_words, max_distance)
-    return corpus.once_each(docs, verdicts.where("kept"))
+    return corpus.once_each(docs, find_near_copies(docs, shingle_words, max_distance))
