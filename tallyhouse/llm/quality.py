@@ -7,6 +7,7 @@ both are calibrated on labels kept aside, and their log-odds are combined into o
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -37,14 +38,18 @@ SCORED_AT_ONCE = 1_024
 
 @dataclass(frozen=True)
 class CoTraining:
-    """``max_labelled`` bounds the pseudo-random sample of labelled rows that is fitted on. In each
-    of the ``rounds`` a view hands over up to ``handed_over`` more documents than in the last, if it
-    gives their label at least the probability ``confidence``."""
+    """``max_labelled`` bounds the pseudo-random sample of labelled rows that is fitted on.
+
+    In each of the ``rounds`` a view hands over up to ``handed_over`` more documents than in the
+    last. It must give their label at least the probability ``confidence``, and the other view at
+    least ``tolerance``, so that a view's blind spots are not taught to one that sees better.
+    """
 
     max_labelled: int = 20_000
     rounds: int = 2
     handed_over: int = 1_000
     confidence: float = 0.95
+    tolerance: float = 0.25
 
 
 @dataclass(frozen=True)
@@ -104,10 +109,12 @@ def _examples(table: pa.Table, view: str) -> tuple[pa.ListArray, np.ndarray]:
     return table[view].combine_chunks(), table["label"].to_numpy().astype(float)
 
 
-def _surest(judged: DataFrame, view: str, label: bool, count: int, confidence: float) -> DataFrame:
-    certainty = F.col(view) if label else -F.col(view)
+def _surest(judged: DataFrame, view: str, label: bool, count: int, limits: CoTraining) -> DataFrame:
+    (pupil,) = set(VIEWS) - {view}
+    certainty, consent = (F.col(name) if label else -F.col(name) for name in (view, pupil))
+    sure, tolerable = (math.log(p / (1 - p)) for p in (limits.confidence, limits.tolerance))
     return (
-        judged.where(certainty >= float(np.log(confidence / (1 - confidence))))
+        judged.where((certainty >= sure) & (consent >= tolerable))
         .orderBy(certainty.desc(), "text_hash", "doc_id")
         .limit(count)
         .select("row_no", F.lit(label).alias("label"), F.lit(view).alias("teacher"))
@@ -143,7 +150,7 @@ def co_train(
         n_good = round(round_no * settings.handed_over * good_share)
         quotas = {True: n_good, False: round_no * settings.handed_over - n_good}
         choices = (
-            _surest(judged, view, label, count, settings.confidence)
+            _surest(judged, view, label, count, settings)
             for view in VIEWS
             for label, count in quotas.items()
         )

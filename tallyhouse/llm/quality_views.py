@@ -31,11 +31,14 @@ CHARACTER_KINDS = (string.ascii_uppercase, string.digits, ".,", "!?", "#$%&*+<=>
 _KIND_OF_BYTE = np.array([[chr(byte) in kind for kind in CHARACTER_KINDS] for byte in range(256)])
 
 
+def _step(share: float) -> int:
+    return min(int(share * STEPS), STEPS - 1)
+
+
 def _traits(shares: Sequence[float]) -> list[int]:
-    """For values from 0 to 1, the step that each lies on, on a fine and on a coarse ladder."""
-    steps = [min(int(share * STEPS), STEPS - 1) for share in shares]
-    fine = [2 * STEPS * n + step for n, step in enumerate(steps)]
-    return fine + [2 * STEPS * n + STEPS + step // 4 for n, step in enumerate(steps)]
+    """For values from 0 to 1, every step that each reaches, so that a few labels speak for all the
+    values beyond theirs."""
+    return [STEPS * n + step for n, share in enumerate(shares) for step in range(_step(share) + 1)]
 
 
 def _hashed(names: Sequence[bytes]) -> np.ndarray:
@@ -64,7 +67,8 @@ def metadata_view(text: bytes, source: str | None, lang: str | None) -> np.ndarr
     packed = len(zlib.compress(text, 1)) / (len(text) + 11)
     traits = _traits([packed, *(math.log2(size + 1) / 20 for size in sizes)])
     # How well a page packs means something only beside its size.
-    names = [f"source {source}", f"lang {lang}", f"packing {traits[0]} {traits[1]}"]
+    packing = _step(packed), len(text).bit_length()
+    names = [f"source {source}", f"lang {lang}", f"packing {packing}"]
     return np.concatenate([traits, _hashed([name.encode() for name in names])]).astype(np.int16)
 
 
