@@ -82,7 +82,7 @@ class _Cutter:
         self._open = [_Open("", Region.UNMARKED, -1, False, False)]
         self._n_open: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._link_chars = 0
+        self._link_letters = 0
 
     def add_text(self, source: str) -> None:
         inner = self._open[-1]
@@ -90,15 +90,15 @@ class _Cutter:
             text = html.unescape(LONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source
             self._parts.append(text)
             if inner.in_link:
-                self._link_chars += len(" ".join(text.split()))
+                self._link_letters += _n_letters(text)
 
     def end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
                 inner = self._open[-1]
-                link_density = self._link_chars / len(text)
+                link_density = self._link_letters and self._link_letters / _n_letters(text)
                 self.blocks.append(Block(text, link_density, inner.region, inner.container))
-            self._parts, self._link_chars = [], 0
+            self._parts, self._link_letters = [], 0
 
     def start(self, name: str, attributes: str, position: int) -> None:
         if name in BLOCK:
@@ -128,6 +128,10 @@ class _Cutter:
                 break
 
 
+def _n_letters(text: str) -> int:
+    return sum(map(str.isalnum, text))
+
+
 def _region(name: str, attributes: str, outer: Region) -> Region:
     if outer is Region.FURNITURE or name in ("html", "body", "a"):
         return outer

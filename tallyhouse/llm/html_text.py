@@ -39,19 +39,21 @@ Label = bool | None
 
 @dataclass(frozen=True)
 class BlockRules:
-    """Lengths are in characters. Densities are shares of a block's characters or of its words."""
+    """Lengths are in characters. Densities are shares of a block's letters or of its words."""
 
     max_link_density: float = 0.5
+    max_article_link_density: float = 0.8
     short_length: int = 70
     long_length: int = 200
     min_stop_density: float = 0.15
     stop_words: frozenset[str] = STOP_WORDS
 
     def label(self, block: Block) -> Label:
-        """The first pass. Outside a marked article, prose has to be long to count by itself."""
-        if block.link_density > self.max_link_density:
-            return False
+        """The first pass. In a marked article a block may be shorter and have more links."""
         marked = block.region > Region.UNMARKED
+        link_limit = self.max_article_link_density if marked else self.max_link_density
+        if block.link_density > link_limit:
+            return False
         if len(block.text) < (self.short_length if marked else self.long_length):
             return None
         words = block.text.lower().split()
