@@ -32,5 +32,5 @@ def current_cells(flat_rows: DataFrame) -> DataFrame:
     Unless one org unit is hot, the result is partitioned by org unit, so that totals per site,
     series or report follow without another shuffle.
     """
-    usable = usable_rows(colocate(flat_rows, "orgunit"))
+    usable = usable_rows(colocate(flat_rows.where(has_all_ids()), "orgunit"))
     return newest(usable, CELL_IDS, ARRIVAL_ORDER, together=REPORT_IDS)

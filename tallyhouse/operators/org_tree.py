@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from tallyhouse.operators.levels import first_subnational_level
 from tallyhouse.scale.sizing import broadcast_if_small, lookup
 from tallyhouse.sources.storage import materialize
 
-# Three doublings reach eight levels, so a tree of the usual depth is stored only once.
-DOUBLINGS_PER_PASS = 3
+# With so many joins, one pass resolves a tree of the usual depth.
+JOINS_PER_PASS = 4
 
 _PATH = ("orgunit_uid", "lineage", "next_uid")
 
@@ -39,11 +41,11 @@ def with_lineage(org_units: DataFrame) -> DataFrame:
 
 
 def _resolved(paths: DataFrame) -> DataFrame:
-    """Follow paths to their ends. Each join doubles their reach, so depth costs its logarithm."""
+    """Follow paths to their ends. A pass joins the stored paths to themselves several times, which
+    multiplies their reach, so depth costs its logarithm."""
+    paths = materialize(paths)
     while True:
-        for _ in range(DOUBLINGS_PER_PASS):
-            paths = _extended(paths, paths)
-        paths = materialize(paths)
+        paths = materialize(reduce(_extended, [paths] * JOINS_PER_PASS, paths))
         if paths.where("next_uid is not null").isEmpty():
             return paths
 
@@ -56,7 +58,8 @@ def _extended(paths: DataFrame, known: DataFrame) -> DataFrame:
     longer = F.coalesce(F.concat("lineage", "onward"), "lineage")
     # Once a path meets a unit again it only repeats itself, so the distinct units come first.
     without_repeats = F.slice("longer", 1, F.size(F.array_distinct("longer.uid")))
-    unvisited = F.when(~F.array_contains("longer.uid", F.col("onward_next")), F.col("onward_next"))
+    goes_on = F.isnotnull("next_uid") & ~F.array_contains("longer.uid", F.col("onward_next"))
+    unvisited = F.when(goes_on, F.col("onward_next"))
     return (
         joined.withColumn("longer", longer)
         .withColumns({"lineage": without_repeats, "next_uid": unvisited})

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import elements, mechanisms, org_views
-from tallyhouse.scale.sizing import broadcast_if_small, measured
+from tallyhouse.scale.sizing import lookup
 from tallyhouse.sources.storage import materialize, run_together
 
 VALIDATION_VIEWS = ("routes", "known_pairs", "known_org_units")
@@ -31,16 +31,14 @@ class References:
         self.tables = tables
         self.run_date = run_date
         self.repeat_pairs = repeat_pairs
-        self._measured: dict[str, DataFrame] = {}
-        self._stored: dict[str, DataFrame] = {}
+        self._lookups: dict[str, DataFrame] = {}
+        self._stored: set[str] = set()
 
     def lookup(self, view: str) -> DataFrame:
         """A view ready to be joined to submitted rows: measured, and broadcast if it is small."""
-        if view in self._stored:
-            return broadcast_if_small(self._stored[view])
-        if view not in self._measured:
-            self._measured[view] = measured(getattr(self, view))
-        return broadcast_if_small(self._measured[view])
+        if view not in self._lookups:
+            self._lookups[view] = lookup(getattr(self, view))
+        return self._lookups[view]
 
     def store(
         self, *views: str, keep: Callable[[str, DataFrame], DataFrame] | None = None
@@ -52,7 +50,8 @@ class References:
 
         def store_view(view: str) -> None:
             rows = getattr(self, view)
-            self._stored[view] = keep(view, rows) if keep else materialize(rows)
+            self._lookups[view] = lookup(keep(view, rows) if keep else materialize(rows))
+            self._stored.add(view)
 
         missing = [partial(store_view, view) for view in views if view not in self._stored]
         run_together(self.active_mechanisms.sparkSession, *missing)

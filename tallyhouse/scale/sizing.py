@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.storage import materialize
 
 DEFAULT_SMALL_BYTES = 10 * 1024 * 1024
+# The threshold goes by stored bytes. Decoded, a broadcast may be so many times as large.
+DECODED_PER_STORED = 8
+# Even at the thirtyfold compression of submitted rows, an input this small decodes to little.
+TINY_BYTES = 1024 * 1024
 
 # More periods, list dates, partitions or column names than this means the input is not what the
 # job takes it for.
@@ -38,14 +42,36 @@ def is_small(rows: DataFrame, max_bytes: float = math.inf) -> bool:
     return scanned <= min(_small_bytes(rows), max_bytes)
 
 
+def _decoded_bytes(rows: DataFrame) -> int:
+    """About what the rows take in memory: their text, and a word for each field."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(rows.columns)
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a join side is small, both as its inputs are stored and once it is decoded."""
+    if is_small(rows, TINY_BYTES):
+        return True
+    return is_small(rows) and _decoded_bytes(rows) <= DECODED_PER_STORED * _small_bytes(rows)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Broadcast a join side if its inputs are small; else leave it to an adaptive shuffle join."""
-    return F.broadcast(rows) if is_small(rows) else rows
+    """Broadcast a join side if it is small; else leave it to an adaptive shuffle join."""
+    if fits_broadcast(rows):
+        return F.broadcast(rows)
+    # Going by its stored size, Spark would broadcast a well-compressed side all the same.
+    return rows.hint("merge") if is_small(rows) else rows
 
 
 def measured(summary: DataFrame) -> DataFrame:
     """A summary of a large input, stored so that its own size is what later checks see."""
-    return summary if is_small(summary) else materialize(summary)
+    if is_small(summary, TINY_BYTES) or _is_stored(summary):
+        return summary
+    return materialize(summary)
+
+
+def _is_stored(rows: DataFrame) -> bool:
+    return rows._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
 
 
 def lookup(summary: DataFrame) -> DataFrame:

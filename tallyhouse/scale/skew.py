@@ -43,17 +43,19 @@ def sortable(keys: Sequence[str], together: Sequence[str] = ()) -> list[Column |
     return [shared.bitwiseOR(F.shiftrightunsigned(own, 32)), *keys]
 
 
-def hot_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_condition(
+    rows: DataFrame, keys: Sequence[str], weight: str | None = None
+) -> Column | None:
     """A condition that holds for every row of a hot group, or None if there is no such group.
 
     A group is hot if it would add more than half a task's fair share to the task that gets it. The
     condition is a function of the keys, so it never divides a group. It takes one scan of the key
-    columns, which a tiny input is spared.
+    columns, which a tiny input is spared. In a summary, ``weight`` says how many rows each is.
     """
-    if is_small(rows, ONE_TASK_BYTES):
+    if weight is None and is_small(rows, ONE_TASK_BYTES):
         return None
     bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(HASH_BUCKETS))
-    sizes = dict(rows.groupBy(bucket.alias("bucket")).count().collect())
+    sizes = dict(rows.groupBy(bucket.alias("bucket")).agg(F.sum(weight or F.lit(1))).collect())
     n_tasks = min(shuffle_partitions(rows.sparkSession), HASH_BUCKETS // 4)
     fair_share = sum(sizes.values()) / n_tasks
     hot = [number for number, size in sizes.items() if size > max(MIN_HOT_ROWS, fair_share / 2)]
