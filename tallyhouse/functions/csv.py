@@ -2,8 +2,8 @@
 
 Spark's CSV source applies one header to a whole folder and cannot tell a short record from empty
 trailing fields. Partner files need both, so they are read as text and cut up with these
-expressions. Only commas separate fields. A quote that does not enclose a whole field is ordinary
-text, so a stray one spoils no other record.
+expressions. A quote that does not enclose a whole field is ordinary text, so a stray one spoils no
+other record.
 """
 
 from __future__ import annotations
@@ -16,66 +16,91 @@ from tallyhouse.functions.text import ColumnOrName, as_column, full_match
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # Every quantifier is possessive: matching never backtracks and needs no stack for long fields.
-_PAD = r"[ \t]*+"
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD_END = r"(?=,|\r?\n|\r?\z)"
-_QUOTED_FIELD = rf'{_PAD}"{_INSIDE_QUOTES}"{_PAD}{_FIELD_END}'
-_FIELD = rf"(?>{_QUOTED_FIELD}|[^,\n]*+)"
-_OPENING_QUOTE = rf'{_PAD}"(?={_INSIDE_QUOTES}"{_PAD},)'
-_FIELD_CONTENT = rf'(?:{_OPENING_QUOTE})?+((?<="){_INSIDE_QUOTES}|[^,]*+)(?:"{_PAD})?+,'
-_RECORD = rf'(?:\A{BYTE_ORDER_MARK})?+([^"\n]*+(?=\n)|{_FIELD}(?:,{_FIELD})*+)\r?\n'
 
 
-def split_records(content: ColumnOrName) -> Column:
-    """The records of a file's text. A record may still end in the CR of a CRLF line end."""
-    with_quotes = F.regexp_extract_all(F.concat(content, F.lit("\n")), F.lit(_RECORD), 1)
-    return F.when(F.contains(content, F.lit('"')), with_quotes).otherwise(F.split(content, "\n"))
+class Dialect:
+    """The syntax of files with one separator. Whole files and single lines share its grammar."""
 
+    def __init__(self, separator: str):
+        if separator not in (",", ";", "\t"):
+            raise ValueError(f"A separator is a comma, a semicolon or a tab, not {separator!r}")
+        self._separator = sep = separator
+        pad = "[ \t]*+".replace(sep, "")
+        closing = rf'{_INSIDE_QUOTES}"{pad}(?={sep}|\r?\n|\r?\z)'
+        field = rf'(?>{pad}"{closing}|[^{sep}\n]*+)'
+        self._record = rf'(?:\A{BYTE_ORDER_MARK})?+([^"\n]*+(?=\n)|{field}(?:{sep}{field})*+)\r?\n'
 
-def first_record(content: ColumnOrName) -> Column:
-    """The first record of a file's text."""
-    return without_line_end(F.regexp_extract(F.concat(content, F.lit("\n")), _RECORD, 1))
+        opening = rf'{pad}"(?={_INSIDE_QUOTES}"{pad}{sep})'
+        self._content = rf'(?:{opening})?+((?<="){_INSIDE_QUOTES}|[^{sep}]*+)(?:"{pad})?+{sep}'
 
+        unclosed = rf'{pad}"{_INSIDE_QUOTES}\z'
+        self._opens = rf"(?:(?!{unclosed}){field}{sep})*+{unclosed}"
+        self._closes = closing
 
-def without_line_end(record: ColumnOrName) -> Column:
-    """A record without what is left of a CRLF line end."""
-    shortened = F.left(record, F.length(record) - 1)
-    return F.when(F.endswith(record, F.lit("\r")), shortened).otherwise(as_column(record))
+    def records_by_line(self, content: ColumnOrName) -> Column:
+        """For each line of a file's text, the record that starts on it, or else null.
 
+        A record may still end in the CR of a CRLF line end.
+        """
 
-def split_fields(record: ColumnOrName) -> Column:
-    """The fields of a record without their enclosing quotes. Inner quotes are still doubled."""
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
-    return F.when(F.contains(record, F.lit('"')), with_quotes).otherwise(F.split(record, ","))
+        def with_further_lines(record: Column) -> Column:
+            n_breaks = F.octet_length(record) - F.octet_length(F.replace(record, F.lit("\n")))
+            return F.concat(F.array(record), F.array_repeat(F.lit(None).cast("string"), n_breaks))
 
+        records = F.regexp_extract_all(F.concat(content, F.lit("\n")), F.lit(self._record), 1)
+        with_quotes = F.flatten(F.transform(records, with_further_lines))
+        return F.when(_has_quote(content), with_quotes).otherwise(F.split(content, "\n"))
 
-def field_text(field: Column) -> Column:
-    """The text of one of :func:`split_fields`, padding included."""
-    return F.replace(field, F.lit('""'), F.lit('"'))
+    def first_record(self, content: ColumnOrName) -> Column:
+        """The first record of a file's text."""
+        return without_line_end(F.regexp_extract(F.concat(content, F.lit("\n")), self._record, 1))
 
+    def split_fields(self, record: ColumnOrName) -> Column:
+        """The fields of a record without their enclosing quotes. Inner quotes are still doubled."""
+        ended = F.concat(record, F.lit(self._separator))
+        with_quotes = F.regexp_extract_all(ended, F.lit(self._content), 1)
+        return F.when(_has_quote(record), with_quotes).otherwise(F.split(record, self._separator))
 
-def trimmed_text(field: Column) -> Column:
-    """The text of one of :func:`split_fields`, without outer spaces and tabs."""
-    return F.btrim(field_text(field), F.lit(" \t"))
+    def header_fields(self, record: ColumnOrName) -> Column:
+        """The trimmed names in a header record. An empty record has none."""
+        text = F.regexp_replace(record, rf"\A{BYTE_ORDER_MARK}", "")
+        names = F.transform(self.split_fields(text), trimmed_text)
+        return F.when(text != "", names).otherwise(F.array().cast("array<string>"))
+
+    def quoting_of(self, line: ColumnOrName) -> Column:
+        """What a line does to a field that runs over several; null if it could lie within one.
+
+        Read as the start of a record, it ``opens`` such a field. Read from inside one, it
+        ``closes`` that field properly, and ``reopens`` if a later field of the line stays open.
+        """
+        roles = {
+            "opens": self._opens,
+            "closes": self._closes,
+            "reopens": f"{self._closes}{self._separator}{self._opens}",
+        }
+        flags = [as_column(line).rlike(rf"\A{roles[role]}").alias(role) for role in roles]
+        return F.when(_has_quote(line) & ~full_match(line, _INSIDE_QUOTES), F.struct(*flags))
 
 
-def header_fields(record: ColumnOrName) -> Column:
-    """The trimmed names in a header record. An empty record has none."""
-    text = F.regexp_replace(record, rf"\A{BYTE_ORDER_MARK}", "")
-    names = F.transform(split_fields(text), trimmed_text)
-    return F.when(text != "", names).otherwise(F.array().cast("array<string>"))
+COMMAS, TABS = Dialect(","), Dialect("\t")
 
 
-def has_unpaired_quote(line: ColumnOrName) -> Column:
-    """Whether a line of text holds an odd number of quotes."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+def _has_quote(text: ColumnOrName) -> Column:
+    return F.contains(text, F.lit('"'))
 
 
-def opens_quoted_field(line: ColumnOrName) -> Column:
-    """Whether a line, read as the start of a record, ends inside a quoted field."""
-    return full_match(line, rf'(?:(?>{_QUOTED_FIELD}|[^,"]*+),)*+{_PAD}"{_INSIDE_QUOTES}')
+def without_line_end(record: ColumnOrName) -> Column:
+    """A record without what is left of a CRLF line end."""
+    shortened = F.left(record, F.length(record) - 1)
+    return F.when(F.endswith(record, F.lit("\r")), shortened).otherwise(as_column(record))
+
+
+def field_text(field: Column) -> Column:
+    """The text of one of :meth:`Dialect.split_fields`, padding included."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
-def closes_quoted_field(line: ColumnOrName) -> Column:
-    """Whether a line, read from inside a quoted field, brings that field to a proper end."""
-    return as_column(line).rlike(rf'\A{_INSIDE_QUOTES}"{_PAD}{_FIELD_END}')
+def trimmed_text(field: Column) -> Column:
+    """The text of one of :meth:`Dialect.split_fields`, without outer spaces and tabs."""
+    return F.btrim(field_text(field), F.lit(" \t"))

@@ -1,11 +1,14 @@
 """Ways to turn the names in a file's header into column names.
 
-Each takes and returns an array of names, so Spark can apply it to any number of files. A null name
+Each takes an array of names, so Spark can apply it to any number of files. A null name
 marks a column that is dropped.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,3 +59,14 @@ def sheet_names(header: Column) -> Column:
         return F.regexp_replace(F.concat(name, suffix), rf"{DATE_HINT}\z", "")
 
     return F.transform(plain, numbered)
+
+
+def positions_in(header: Column, choices: Iterable[Sequence[str]]) -> Column:
+    """For each choice of names, the place from 0 of the first that the header has, or null."""
+
+    def first_present(names: Column) -> Column:
+        places = F.transform(names, lambda name: (F.array_position(header, name) - 1).cast("int"))
+        return F.get(F.array_remove(places, -1), 0)
+
+    wanted = F.from_json(F.lit(json.dumps(list(map(list, choices)))), "array<array<string>>")
+    return F.transform(wanted, first_present)

@@ -6,14 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import iso_date
 from tallyhouse.functions.headers import lower_case_names
 from tallyhouse.functions.numbers import as_count
 from tallyhouse.functions.text import base_name, extract_or_null, full_match
+from tallyhouse.notices import warn_for_each
 from tallyhouse.operators.levels import COUNTRY_COLUMNS, LEVEL_LABELS, with_country_names
 from tallyhouse.sources.csv_files import CsvFiles
-from tallyhouse.sources.tables import table_from_csv
+from tallyhouse.sources.tables import SCHEMAS, typed_records
 
 # The phrases in a lower-cased file name that decide its table. The first that occurs counts.
 TABLE_PHRASES = {
@@ -34,6 +36,15 @@ DATASET_PATTERN = "(?s)FY[0-9]{2} - Results - (.*) - "
 # No leading zeros, so that codes stay text.
 WHOLE_NUMBER_PATTERN = "-?(0|[1-9][0-9]{0,17})"
 
+LEVELS_COLUMNS = ("name3", "name4", "iso3", "iso4", *LEVEL_LABELS)
+# The columns of the country list, with the names that the warehouse gives them.
+COUNTRY_NAMES = {
+    "orgunit_code": "orgunitcode",
+    "orgunit_uid": "orgunituid",
+    "orgunit_name": "orgunit",
+    "orgunit_parent": "orgunit_parent",
+}
+
 
 def is_csv() -> Column:
     """Whether ``file`` is a CSV file."""
@@ -100,8 +111,15 @@ def newest_files(files: CsvFiles, patterns: Sequence[str]) -> DataFrame:
 
 
 def newest_register(files: CsvFiles) -> DataFrame:
-    """The mechanism register as its most recently modified export has it."""
-    return table_from_csv(files.where(table_of_file() == "mechanisms").newest(), "mechanisms")
+    """The mechanism register as its most recently modified export has it.
+
+    Ragged records are left out, each with a warning.
+    """
+    export = files.where(table_of_file() == "mechanisms").newest()
+    records = typed_records(export, StructType.fromDDL(SCHEMAS["mechanisms"]))
+    ragged = records.where("ragged").select("file", "line_no", "problem")
+    warn_for_each(ragged, "Line {line_no} of {file} has {problem}, and is left out")
+    return records.where("not ragged").select("fields.*")
 
 
 def table_records(files: CsvFiles, table: str, columns: Sequence[str]) -> DataFrame:
@@ -113,8 +131,8 @@ def table_records(files: CsvFiles, table: str, columns: Sequence[str]) -> DataFr
 def column_types(files: CsvFiles) -> DataFrame:
     """The narrowest type that fits every value of each column, over all files of its table.
 
-    Besides ``column_type`` and ``n_values`` this gives the ``longest`` value's length and the
-    column's leftmost ``position``.
+    Besides ``column_type`` and ``n_values`` this gives the column's leftmost ``position``, and the
+    most ``whole_digits`` and ``decimals`` that a value has before and after its point.
     """
     sources = classified(files)
     fits = {
@@ -136,7 +154,8 @@ def column_types(files: CsvFiles) -> DataFrame:
         .agg(
             F.coalesce(*fitting, F.lit("string")).alias("column_type"),
             F.count("value").alias("n_values"),
-            F.max(F.length("value")).alias("longest"),
+            F.max(F.length(F.regexp_extract("value", "[0-9]+", 0))).alias("whole_digits"),
+            F.max(F.length(F.regexp_extract("value", r"\.([0-9]+)", 1))).alias("decimals"),
             F.min("position").alias("position"),
         )
     )
@@ -144,19 +163,13 @@ def column_types(files: CsvFiles) -> DataFrame:
 
 def countries(files: CsvFiles) -> DataFrame:
     """The country list under the warehouse's column names."""
-    names = {
-        "orgunit_code": "orgunitcode",
-        "orgunit_uid": "orgunituid",
-        "orgunit_name": "orgunit",
-        "orgunit_parent": "orgunit_parent",
-    }
-    records = table_records(files, "countries", list(names))
-    return records.select("fiscal_year", "geolevel", "fields.*").withColumnsRenamed(names)
+    records = table_records(files, "countries", list(COUNTRY_NAMES))
+    return records.select("fiscal_year", "geolevel", "fields.*").withColumnsRenamed(COUNTRY_NAMES)
 
 
 def levels_of_country(files: CsvFiles, country: str) -> DataFrame:
     """One country's rows in the levels exports, with the level numbers as integers."""
-    records = table_records(files, "levels", ["name3", "name4", "iso3", "iso4", *LEVEL_LABELS])
+    records = table_records(files, "levels", LEVELS_COLUMNS)
     return (
         with_country_names(records.select(F.col("file").alias("source"), "fields.*"))
         .where(F.col("countryname") == country)

@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import fiscal_label
 from tallyhouse.functions.headers import flat_file_names, lower_case_names
-from tallyhouse.functions.text import listed
+from tallyhouse.functions.text import base_name, listed
 from tallyhouse.layout import FLAT_COLUMNS
 from tallyhouse.sources.csv_files import CsvFiles
 
 
-def is_submission(expected_period: str) -> Column:
-    """Whether ``file`` is a CSV file whose name carries the period's fiscal label."""
-    file = F.col("file")
-    return file.contains(fiscal_label(expected_period)) & file.endswith(".csv")
+def is_submission(expected_period: str, file_pattern: str | None = None) -> Column:
+    """Whether ``file`` is a CSV file whose name, without its folders, has a match of the pattern.
+
+    The pattern is a regular expression, by default the period's fiscal label.
+    """
+    name = base_name("file")
+    pattern = fiscal_label(expected_period) if file_pattern is None else file_pattern
+    return name.rlike(pattern) & name.endswith(".csv")
 
 
 def structure_check(files: CsvFiles) -> DataFrame:
@@ -69,24 +73,24 @@ def as_submitted_rows(parsed: DataFrame, expected_period: str) -> DataFrame:
 
 
 def read_report(
-    all_files: DataFrame, expected_period: str, taken: CsvFiles, records: DataFrame
+    all_files: DataFrame, was_taken: Column, taken: CsvFiles, records: DataFrame
 ) -> DataFrame:
     """Account for every ``file``: whether it was read, and how many records it had and lost."""
     counts = records.groupBy("file").agg(
         F.count("*").alias("n_records"), F.count_if("ragged").alias("n_ragged")
     )
-    was_taken = is_submission(expected_period)
     has_a_column = F.arrays_overlap(flat_file_names(F.col("header")), F.lit(list(FLAT_COLUMNS)))
     outcome = (
         F.when(~was_taken, "ignored")
+        .when(F.col("file").isin(list(taken.unreadable)), "unreadable")
         .when(F.isnull("n_records"), "no data")
         .when(~has_a_column, "unusable")
         .when(F.col("n_ragged") > 0, "partly read")
         .otherwise("read")
     )
     return (
-        all_files.select("file")
-        .join(taken.headers, "file", "left")
+        all_files.select("file", "modified_at")
+        .join(taken.headers.select("file", "header"), "file", "left")
         .join(counts, "file", "left")
         .select(
             F.col("file").alias("file_name"),

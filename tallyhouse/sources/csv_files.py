@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv
+from tallyhouse.functions.headers import positions_in
 from tallyhouse.scale import skew
-from tallyhouse.scale.sizing import distinct_labels, is_small, lookup, measured
+from tallyhouse.scale.sizing import distinct_labels, is_small, lookup
 from tallyhouse.sources.large_csv import records_from_splits
-from tallyhouse.sources.storage import PLAIN_LOCAL_FILES, Location
+from tallyhouse.sources.listing import Listing
+from tallyhouse.sources.storage import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -25,36 +28,20 @@ SMALL_FILE_BYTES = 16 * 1024 * 1024
 MISSING_OR_NA = ("", "NA")
 
 
-def decoded_path(uri: Column | str) -> Column:
-    """A path as Spark reports it, without its percent escapes. A plus sign stays a plus sign."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-
-
-def path_within(folder: Location, uri: str = "_metadata.file_path") -> Column:
-    """The path of the file that a row was scanned from, relative to ``folder``."""
-    absolute = decoded_path(F.regexp_replace(uri, r"\A[^/]*:(//[^/]*)?", ""))
-    return F.substr(absolute, F.lit(len(folder.absolute) + 2))
-
-
-def file_names(spark: SparkSession, folder: object) -> DataFrame:
-    """Every ``file`` in or below a folder, even one without a byte, which no scan would show."""
-    root = Location(spark, folder)
-    listing = spark.read.format("binaryFile").load(root.literal, recursiveFileLookup=True)
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(listing.inputFiles(), pa.string())}))
-    return uris.select(path_within(root, "uri").alias("file"))
-
-
 @dataclass(frozen=True)
 class CsvFiles:
     """A set of CSV files whose headers may all differ.
 
     ``lines`` has one row per record, headers included: ``file``, ``line_no`` and ``line``.
     ``headers`` has one row per file: ``file``, ``modified_at``, ``header_line_no``, the array of
-    names ``header``, and whatever :meth:`with_file_columns` added.
+    names ``header``, and whatever :meth:`with_file_columns` added. ``unreadable`` names the files
+    that :meth:`from_readable` had to leave out.
     """
 
     lines: DataFrame
     headers: DataFrame
+    dialect: csv.Dialect = csv.COMMAS
+    unreadable: Sequence[str] = ()
 
     @classmethod
     def from_lines(cls, lines: DataFrame, file_column: str) -> CsvFiles:
@@ -65,54 +52,63 @@ class CsvFiles:
             F.min("line_no").alias("line_no"),
             F.min_by("line", "line_no").alias("line"),
         )
-        return cls(lines.select("file", "line_no", "line"), _as_headers(first_lines))
+        return cls(lines.select("file", "line_no", "line"), _as_headers(first_lines, csv.COMMAS))
 
     @classmethod
     def from_folder(
-        cls,
-        spark: SparkSession,
-        folder: object,
-        where: Column | None = None,
-        files: Sequence[str] | None = None,
+        cls, spark: SparkSession, folder: object, where: Column | None = None
+    ) -> CsvFiles:
+        """:meth:`from_listing` for the comma-separated files in and below a folder."""
+        return cls.from_listing(Listing(spark, folder), where)
+
+    @classmethod
+    def from_listing(
+        cls, listing: Listing, where: Column | None = None, dialect: csv.Dialect = csv.COMMAS
     ) -> CsvFiles:
-        """The files in and below a folder. ``file`` is the path relative to it.
+        """The listed files. ``line_no`` is the line on which a record starts.
 
-        ``where`` is a condition on ``file``; files that fail it are not opened. ``files`` names the
-        files to read, which saves listing the folder.
+        ``where`` is a condition on ``file`` and ``modified_at``; files that fail it are not opened.
+        The others are read to their end before this returns, so one that cannot be raises here.
         """
-        root = Location(spark, folder)
-        if not root.exists():
-            raise FileNotFoundError(f"There is no folder {root}")
-        if files is None and root.holds("[_.]*.csv"):
-            logger.warning("Spark passes over the files in %s that start with _ or a dot", root)
-        paths = [root.literal] if files is None else [(root / name).literal for name in files]
-
-        def scan(source: str, content: Column) -> DataFrame:
-            reader = spark.read.format(source).options(**PLAIN_LOCAL_FILES)
-            rows = reader.load(paths, recursiveFileLookup=True, lineSep="\n").select(
-                path_within(root).alias("file"),
-                F.col("_metadata.file_path").alias("uri"),
-                F.col("_metadata.file_modification_time").alias("modified_at"),
-                F.col("_metadata.file_block_start").alias("split_start"),
-                (F.col("_metadata.file_size") > SMALL_FILE_BYTES).alias("is_large"),
-                content.alias("text"),
-            )
-            return rows if where is None else rows.where(where)
-
-        whole_files = scan("binaryFile", F.col("content").cast("string"))
-        lines, first_lines = _cut_up(whole_files.where("not is_large"))
-        large = whole_files.where("is_large").select("uri", "file", "modified_at")
-        if not is_small(whole_files) and not large.isEmpty():
-            splits = scan("text", F.col("value")).where("is_large")
-            records = records_from_splits(splits).join(lookup(large), "uri")
-            lines = lines.union(records.select(*lines.columns))
-            first_records = records.where("line_no = 1")
-            first_lines = first_lines.union(first_records.select(*first_lines.columns))
-        return cls(lines, measured(_as_headers(first_lines)))
+        where = F.lit(True) if where is None else where
+        is_large = F.col("size") > SMALL_FILE_BYTES
+        whole_files = listing.scan("binaryFile", where)
+        lines = _cut_up(whole_files.where(~is_large), dialect)
+        empty_files = listing.passed_over.where(where & (F.col("size") == 0))
+        first_lines = (
+            whole_files.where(~is_large)
+            .unionByName(empty_files, allowMissingColumns=True)
+            .select("file", F.lit(1).cast("bigint"), dialect.first_record("text"), "modified_at")
+            .toDF("file", "line_no", "line", "modified_at")
+        )
+        if not (is_small(whole_files, SMALL_FILE_BYTES) or whole_files.where(is_large).isEmpty()):
+            records, firsts = records_from_splits(listing.scan("text", where & is_large), dialect)
+            lines, first_lines = lines.union(records), first_lines.union(firsts)
+        headers = materialize(_as_headers(first_lines, dialect))
+        return cls(lines.where("line != ''"), headers, dialect)
+
+    @classmethod
+    def from_readable(cls, listing: Listing, where: Column) -> CsvFiles:
+        """:meth:`from_listing`, but a file that cannot be read is left out as a whole and logged.
+
+        Spark retries first, so a passing fault loses nothing. Each such file costs a new start.
+        """
+        unreadable: list[str] = []
+        while True:
+            try:
+                files = cls.from_listing(listing, where & ~F.col("file").isin(unreadable))
+                return replace(files, unreadable=sorted(unreadable))
+            except (Py4JJavaError, PySparkException) as error:
+                name = listing.file_blamed_in(error)
+                if name is None or name in unreadable:
+                    raise
+                logger.warning("%s cannot be read, and is left out", listing.root / name)
+                unreadable.append(name)
 
     def where(self, condition: Column) -> CsvFiles:
         """Only the files whose path, the column ``file``, meets the condition."""
-        return CsvFiles(self.lines.where(condition), self.headers.where(condition))
+        headers = self.headers.where(condition)
+        return replace(self, lines=self.lines.where(condition), headers=headers)
 
     def newest(self, *per: str) -> CsvFiles:
         """Only the file modified last, overall or per file column. Ties go to the greatest path."""
@@ -139,7 +135,7 @@ class CsvFiles:
         """
         # Behind explode, the record is cut up once. A plain column would be inlined, and so cut up
         # again, by every later filter on a field.
-        raw_fields = F.explode(F.array(csv.split_fields("line")))
+        raw_fields = F.explode(F.array(self.dialect.split_fields("line")))
         return (
             self.lines.where("line != ''")
             .join(lookup(self.headers), "file")
@@ -150,19 +146,17 @@ class CsvFiles:
 
     def records(
         self,
-        columns: Sequence[str],
+        columns: Sequence[str] | Mapping[str, Sequence[str]],
         missing: Sequence[str] = MISSING_OR_NA,
         text_of: Callable[[Column], Column] = csv.trimmed_text,
     ) -> DataFrame:
         """:meth:`raw_records` with a struct ``fields`` that holds the named columns as text.
 
         Of equal names the leftmost counts. A field is null if its file lacks the column or its text
-        is one of ``missing``.
+        is one of ``missing``. A mapping gives each column the names to look for, best first.
         """
-        positions = F.transform(
-            F.lit(list(columns)).cast("array<string>"),
-            lambda name: (F.array_position("header", name) - 1).cast("int"),
-        )
+        choices = columns.values() if isinstance(columns, Mapping) else zip(columns)
+        positions = positions_in(F.col("header"), choices)
         texts = {
             f"text_{at}": text_of(F.get("raw_fields", F.get("positions", at)))
             for at in range(len(columns))
@@ -199,23 +193,19 @@ def quarantined(records: DataFrame) -> DataFrame:
     return records.where("ragged").select(F.col("file").alias("file_name"), "line_no", "line")
 
 
-def _cut_up(whole_files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All records of files that were read whole, and the first record of each."""
-    lines = whole_files.select("file", F.posexplode(csv.split_records("text"))).select(
-        "file",
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        csv.without_line_end("col").alias("line"),
-    )
-    first = [F.lit(1).alias("line_no"), csv.first_record("text").alias("line")]
-    return lines, whole_files.select("file", "modified_at", *first)
+def _cut_up(whole_files: DataFrame, dialect: csv.Dialect) -> DataFrame:
+    """Each line of the files that were read whole, with the record that starts on it."""
+    starts = whole_files.select("file", F.posexplode(dialect.records_by_line("text")))
+    line_no = (F.col("pos") + 1).cast("bigint").alias("line_no")
+    return starts.select("file", line_no, csv.without_line_end("col").alias("line"))
 
 
-def _as_headers(first_lines: DataFrame) -> DataFrame:
+def _as_headers(first_lines: DataFrame, dialect: csv.Dialect) -> DataFrame:
     return first_lines.select(
         "file",
         "modified_at",
         F.col("line_no").alias("header_line_no"),
-        csv.header_fields("line").alias("header"),
+        dialect.header_fields("line").alias("header"),
     )
 
 

@@ -1,8 +1,8 @@
 """Records of CSV files that are too large for one task.
 
 A quoted field may hold line breaks, which is why Spark's multi-line CSV source gives each file to a
-single task. Here a file is read in splits, line by line, and only the few lines that belong
-together are shuffled and rejoined.
+single task. Here a file is read once, in splits, and only the few lines that belong together are
+shuffled and rejoined. The records are those that reading the file whole would give.
 """
 
 from __future__ import annotations
@@ -12,66 +12,90 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv
 from tallyhouse.scale.sequences import sequences_of
-from tallyhouse.scale.sizing import broadcast_if_small, lookup
+from tallyhouse.scale.sizing import broadcast_if_small
 from tallyhouse.sources.storage import materialize
 
-# Two quotes farther apart than this are two mistakes, not one field. The lines between them stay
-# records of their own.
-MAX_LINES_IN_FIELD = 100_000
+_LINE = ["file", "line_no"]
 
 
-def records_from_splits(splits: DataFrame) -> DataFrame:
-    """Turn a text scan (``uri``, ``split_start``, ``text``) into ``uri``, ``line_no``, ``line``.
+def records_from_splits(splits: DataFrame, dialect: csv.Dialect) -> tuple[DataFrame, DataFrame]:
+    """All records of a scan by lines, and the first record of each file with its ``modified_at``.
 
-    ``line_no`` is the line of the file on which the record starts.
+    ``line_no`` is the line on which a record starts.
     """
-    lines = _numbered(splits.select("uri", "split_start", F.col("text").alias("line")))
-    members = broadcast_if_small(materialize(_lines_of_broken_records(lines)))
-    whole = lines.join(members, ["uri", "line_no"], "left_anti")
-    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    rejoined = (
-        lines.join(members, ["uri", "line_no"])
-        .groupBy("uri", "first_line")
-        .agg(F.array_join(pieces["line"], "\n").alias("line"))
-        .withColumnRenamed("first_line", "line_no")
-    )
-    return whole.unionByName(rejoined).withColumn("line", csv.without_line_end("line"))
+    added = {"serial": F.monotonically_increasing_id(), "quoting": dialect.quoting_of("text")}
+    scanned = materialize(splits.withColumns(added))
+    per_split = materialize(_split_summaries(scanned))
+    lines = scanned.join(broadcast_if_small(per_split), ["file", "split_start"])
+    lines = lines.withColumn("line_no", F.col("serial") + F.col("shift"))
+    if not per_split.where("has_open_quote").isEmpty():
+        lines = _rejoined(lines)
+    records = lines.withColumn("line", csv.without_line_end("text"))
+    first = records.where("split_start = 0 and line_no = 1")
+    return records.select(*_LINE, "line"), first.select(*_LINE, "line", "modified_at")
 
 
-def _numbered(split_lines: DataFrame) -> DataFrame:
-    """Number the lines of each file without a shuffle, from the line count of each split."""
-    scanned = materialize(split_lines.withColumn("serial", F.monotonically_increasing_id()))
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("uri").orderBy("split_start"))
-    shifts = (
-        scanned.groupBy("uri", "split_start")
-        .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
-        .select("uri", "split_start", (lines_so_far - F.col("last_serial")).alias("shift"))
-    )
-    return scanned.join(lookup(shifts), ["uri", "split_start"]).select(
-        "uri", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
+def _split_summaries(scanned: DataFrame) -> DataFrame:
+    """For each split, the ``shift`` from its serials to line numbers."""
+    file = Window.partitionBy("file")
+    lines_so_far = F.sum("n_lines").over(file.orderBy("split_start"))
+    return (
+        scanned.groupBy("file", "split_start")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.max("serial").alias("last_serial"),
+            F.count_if("quoting.opens").alias("n_opening"),
+        )
+        .select(
+            "file",
+            "split_start",
+            (lines_so_far - F.col("last_serial")).alias("shift"),
+            (F.sum("n_opening").over(file) > 0).alias("has_open_quote"),
+        )
     )
 
 
-def _lines_of_broken_records(lines: DataFrame) -> DataFrame:
-    """Each line of a record that runs over several, with that record's ``first_line``."""
-    edges = materialize(
-        lines.where(csv.has_unpaired_quote("line")).select(
-            "uri",
-            "line_no",
-            csv.opens_quoted_field("line").alias("opens"),
-            csv.closes_quoted_field("line").alias("closes"),
-        )
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """The lines, with those of one record joined into the first of them."""
+    suspects = lines.where("has_open_quote")
+    members = broadcast_if_small(materialize(_lines_of_long_records(suspects)))
+    pieces = F.sort_array(F.collect_list(F.struct("line_no", "text")))
+    long_records = (
+        suspects.join(members, _LINE)
+        .groupBy("file", "modified_at", "first_line")
+        .agg(F.min("split_start"), F.array_join(pieces["text"], "\n"))
+        .toDF("file", "modified_at", "line_no", "split_start", "text")
     )
-    in_file = sequences_of(edges, ["uri"], ["line_no"])
+    others = lines.join(members, _LINE, "left_anti").select(*long_records.columns)
+    return others.union(materialize(long_records))
+
+
+def _lines_of_long_records(lines: DataFrame) -> DataFrame:
+    """Each line of a record that runs over several, with that record's ``first_line``.
+
+    A field stays open past a line only if the next line with a lone quote closes it. Whether it
+    does may depend on whether the line began inside a field. So a line either settles the state
+    after it, or passes on the state before it, or reverses that, and counting gives the state.
+    """
+    edges = materialize(lines.where("quoting is not null").select(*_LINE, "quoting.*"))
+    in_file = sequences_of(edges, ["file"], ["line_no"])
     edges = in_file.next(edges, "last_line", F.when(F.col("closes"), F.col("line_no")))
-    is_near = F.col("last_line") - F.col("line_no") < MAX_LINES_IN_FIELD
-    edges = edges.withColumn("linked", F.coalesce(F.col("opens") & is_near, F.lit(False)))
-
-    # A lone quote can both close a field and open one. In a chain of such lines the first opens.
-    links = in_file.running_sum(edges, "chain", (~F.col("linked")).cast("int")).where("linked")
-    links = sequences_of(links, ["uri", "chain"], ["line_no"]).rank(links, "place")
-    return links.where(F.col("place") % 2 == 1).select(
-        "uri",
-        F.col("line_no").alias("first_line"),
-        F.explode(F.sequence("line_no", "last_line")).alias("line_no"),
+    settles = F.expr("last_line is null or opens = reopens")
+    edges = in_file.running_sum(edges, "stretch", settles.cast("int"))
+    edges = materialize(edges.where("last_line is not null and (opens or reopens)"))
+
+    in_stretch = sequences_of(edges, ["file", "stretch"], ["line_no"])
+    fields = in_stretch.running_sum(edges, "turns", F.col("opens").cast("int"))
+    fields = materialize(fields.where("turns % 2 = 1").select(*_LINE, "last_line"))
+
+    # A field that starts on the line where the one before it ends belongs to the same record.
+    in_file = sequences_of(fields, ["file"], ["line_no"])
+    fields = in_file.previous(fields, "previous_end", "last_line")
+    goes_on = F.equal_null("previous_end", "line_no")
+    return (
+        in_file.running_sum(fields, "record", (~goes_on).cast("int"))
+        .groupBy("file", "record")
+        .agg(F.min("line_no").alias("first_line"), F.max("last_line").alias("last_line"))
+        .withColumn("line_no", F.explode(F.sequence("first_line", "last_line")))
+        .select(*_LINE, "first_line")
     )

@@ -17,6 +17,7 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions import csv
-from tallyhouse.scale.sizing import broadcast_if_small
-from tallyhouse.sources.csv_files import CsvFiles, decoded_path
+from tallyhouse.scale.sizing import distinct_labels, lookup
+from tallyhouse.sources.csv_files import CsvFiles
+from tallyhouse.sources.listing import Listing, decoded_path
 from tallyhouse.sources.storage import PLAIN_LOCAL_FILES, Location, write_table
 
 logger = logging.getLogger(__name__)
@@ -53,16 +55,34 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     )
 
 
+def is_stamp(text: str) -> bool:
+    """Whether the text can name a run, and so a folder."""
+    return len(text) <= MAX_STAMP_LENGTH and bool(re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9 _-]*", text))
+
+
 class RunFolder:
     """Everything that one run writes. Folders of other run stamps are never touched."""
 
     def __init__(self, spark: SparkSession, output_folder: object, stamp: str):
-        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9 _-]*", stamp) or len(stamp) > MAX_STAMP_LENGTH:
+        if not is_stamp(stamp):
             raise ValueError(f"A run stamp looks like '2025-01-01 093000', not {stamp!r}")
         self.spark = spark
         self.stamp = stamp
         self.root = Location(spark, output_folder) / stamp
 
+    def claim(self, **parameters: object) -> None:
+        """Record what the run's outputs depend on, and refuse to go on with anything else."""
+        for name, value in parameters.items():
+            if not (record := self.root / "_parameters" / f"{name}.json").exists():
+                record.create_text(json.dumps(value, default=str))
+            elif record.read_text() != json.dumps(value, default=str):
+                raise ValueError(
+                    f"The run {self.stamp} was started with another {name}; take a new stamp"
+                )
+
+    def parameter(self, name: str) -> object:
+        return json.loads((self.root / "_parameters" / f"{name}.json").read_text())
+
     def is_finished(self, step: str) -> bool:
         return self._marker(step).exists()
 
@@ -125,7 +145,7 @@ class RunFolder:
         """Read per-mechanism outputs back as text, with ``im`` and ``filename``."""
         rows = self._read_csv(output, ", ".join(f"{name} string" for name in (*columns, "name")))
         ending = name_ending(self.stamp, kind)
-        rows = _with_im(rows, self.root / output, F.col("name"), ending)
+        rows = _with_im(rows, [self.root / output], F.col("name"), ending)
         return rows.select("im", F.concat("im", F.lit(ending)).alias("filename"), *columns)
 
     def _read_csv(self, output: str, schema: StructType | str) -> DataFrame:
@@ -158,26 +178,32 @@ def merge_outputs(
 
     An output may be a single file or a folder of part files. Everything else in the folder, such
     as other runs and earlier summaries, is passed over. Without ``columns``, all that any file has
-    are returned.
+    are returned. A ragged record, whose fields could land in the wrong columns, is an error.
     """
     root, ending = Location(spark, folder), name_ending(stamp, kind)
     in_parts = F.regexp_extract("file", r"(?:\A|/)name=([^/]*)/part-[^/]*\z", 1)
     name = F.when(in_parts != "", decoded_path(in_parts)).otherwise(
         F.substring_index("file", "/", -1)
     )
-    files = CsvFiles.from_folder(spark, root, where=name.endswith(ending))
-    files = CsvFiles(files.lines, _with_im(files.headers, root, name, ending))
+    files = CsvFiles.from_listing(Listing(spark, root, complete=False), name.endswith(ending))
+    parent = F.regexp_replace("file", r"name=[^/]*/part-[^/]*\z", "")
+    with_index = distinct_labels(files.headers.where(in_parts.contains("~")), parent)
+    folders = [root / folder for folder in with_index]
+    files = replace(files, headers=_with_im(files.headers, folders, name, ending))
     if columns is None:
         columns = [column for column in files.column_names() if column != "im"]
-    return files.records(columns, missing=[""], text_of=csv.field_text).select("im", "fields.*")
+    complaint = F.format_string("Line %d of %s has too many or too few fields", "line_no", "file")
+    records = files.records(columns, missing=[""], text_of=csv.field_text)
+    sound = records.where(F.assert_true(~F.col("ragged"), complaint).isNull())
+    return sound.select("im", "fields.*")
 
 
-def _with_im(rows: DataFrame, folder: Location, name: Column, ending: str) -> DataFrame:
-    """Recover ``im`` from an output's name, and from the index of names that were shortened."""
+def _with_im(rows: DataFrame, outputs: Sequence[Location], name: Column, ending: str) -> DataFrame:
+    """Recover ``im`` from an output's name, and from the indexes of names that were shortened."""
     rows = rows.withColumn("label", F.left(name, F.length(name) - len(ending)))
-    index = folder / "_labels" / "shortened"
-    if not index.exists():
+    indexes = [output / "_labels" / "shortened" for output in outputs]
+    if not (paths := [index.literal for index in indexes if index.exists()]):
         return rows.withColumnRenamed("label", "im")
-    shortened = broadcast_if_small(rows.sparkSession.read.parquet(index.literal))
+    shortened = lookup(rows.sparkSession.read.parquet(*paths).distinct())
     restored = rows.join(shortened, "label", "left").withColumn("im", F.coalesce("im", "label"))
     return restored.drop("label")

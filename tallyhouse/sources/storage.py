@@ -53,6 +53,10 @@ class Location:
         """The path as Spark's readers need it, who would take brackets and stars for a pattern."""
         return re.sub(r"([\\{}\[\]*?])", r"\\\1", self.path)
 
+    @property
+    def uri(self) -> str:
+        return self.file_system.makeQualified(self.hadoop_path).toUri().toString()
+
     @property
     def absolute(self) -> str:
         """The path from the root of its file system, without scheme or host."""

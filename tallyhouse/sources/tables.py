@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from tallyhouse.functions import csv
 from tallyhouse.functions.headers import lower_case_names
+from tallyhouse.functions.text import listed, names_that_hold
+from tallyhouse.sources import stored_exports
 from tallyhouse.sources.csv_files import CsvFiles
-from tallyhouse.sources.storage import Location
+from tallyhouse.sources.listing import Listing
+from tallyhouse.sources.storage import Location, materialize
+from tallyhouse.sources.warehouse import Warehouse
+
+TEXT_FORMATS = {"csv": csv.COMMAS, "txt": csv.TABS}
 
 SCHEMAS = {
     "flat_rows": """
@@ -18,6 +26,9 @@ SCHEMAS = {
         expected_period string, dataelement string, period string, orgunit string,
         categoryoptioncombo string, attributeoptioncombo string, value string""",
     "inbox_lines": "file_name string, line_no int, modified_at timestamp, line string",
+    "coded_inbox_lines": "file_name string, line_no int, modified_at timestamp, line string",
+    "coded_inbox_schemes": """
+        file_name string, element_scheme string, orgunit_scheme string, id_scheme string""",
     "export_lines": "file_path string, line_no int, modified_at timestamp, line string",
     "org_units": """
         orgunit_internal_id string, orgunit_name string, orgunit_level int,
@@ -55,54 +66,85 @@ SCHEMAS = {
 }
 
 
-def table_from_csv(files: CsvFiles, table: str) -> DataFrame:
-    """CSV files as one of the input tables. Columns are found by name; absent ones are null.
+def typed_records(files: CsvFiles, schema: StructType, **reading: object) -> DataFrame:
+    """:meth:`CsvFiles.records` with ``fields`` in their declared types, and each ``problem``.
 
-    Ragged records are left out.
+    A record has a problem if it is ragged, or if a value does not fit its type and so became null.
     """
-    schema = StructType.fromDDL(SCHEMAS[table])
-    records = files.named(lower_case_names).records(schema.names)
-    return _typed(records.where("not ragged").select("fields.*"), schema)
-
-
-def _typed(texts: DataFrame, schema: StructType) -> DataFrame:
-    """Text columns in their declared types. A list is written as JSON; misfits become null."""
-    present = {name.lower() for name in texts.columns}
+    texts = {field.name: F.col("fields")[field.name] for field in schema}
+    values = {field.name: _converted(texts[field.name], field) for field in schema}
+    misfits = {name: texts[name].isNotNull() & values[name].isNull() for name in texts}
+    problem = F.when(F.col("ragged"), "too many or too few fields").otherwise(
+        F.concat(F.lit("an unreadable "), listed(names_that_hold(misfits)))
+    )
+    typed = F.struct(*[value.alias(name) for name, value in values.items()])
+    records = files.named(lower_case_names).records(schema.names, **reading)
+    return records.withColumns({"problem": problem, "fields": typed})
 
-    def convert(field: StructField) -> Column:
-        text = F.col(field.name) if field.name in present else F.lit(None).cast("string")
-        if isinstance(field.dataType, ArrayType):
-            return F.from_json(text, field.dataType)
-        return text.try_cast(field.dataType)
 
-    return texts.select(*[convert(field).alias(field.name) for field in schema])
+def _converted(text: Column, field: StructField) -> Column:
+    """Text in a declared type, or null if it does not fit. A list is written as JSON."""
+    if isinstance(field.dataType, ArrayType):
+        return F.from_json(text, field.dataType)
+    return text.try_cast(field.dataType)
 
 
 class Tables(Mapping[str, DataFrame]):
     """The input tables in a folder.
 
     Each is a file or directory called ``<name>.parquet``, ``<name>.csv`` or, with tabs between its
-    fields as in published datasets, ``<name>.txt``. A table is only looked for when it is asked
-    for, so a folder need not hold them all.
+    fields as in published datasets, ``<name>.txt``. A text table with a ragged record or a value
+    that does not fit its type is refused. A table is only looked for when it is asked for, so a
+    folder need not hold them all.
+
+    What the folder lacks comes from the exports and datasets loaded into ``warehouse``, or into the
+    folder itself if that is one.
     """
 
-    def __init__(self, spark: SparkSession, folder: object):
+    def __init__(self, spark: SparkSession, folder: object, warehouse: object = None):
         self._folder = Location(spark, folder)
+        self._warehouse = Location(spark, warehouse or folder)
+        self._parsed: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        spark, schema = self._folder.spark, SCHEMAS[name]
+        spark = self._folder.spark
         if (parquet := self._folder / f"{name}.parquet").exists():
-            return spark.read.schema(schema).parquet(parquet.literal)
-        if (self._folder / f"{name}.csv").exists():
-            files = CsvFiles.from_folder(spark, self._folder, files=[f"{name}.csv"])
-            return table_from_csv(files, name)
-        if (tabbed := self._folder / f"{name}.txt").exists():
-            texts = spark.read.csv(tabbed.literal, sep="\t", header=True, enforceSchema=False)
-            return _typed(texts, StructType.fromDDL(schema))
-        raise FileNotFoundError(f"There is no table {name} in {self._folder}")
+            return spark.read.schema(SCHEMAS[name]).parquet(parquet.literal)
+        if name not in self._parsed:
+            self._parsed[name] = self._parse(name, StructType.fromDDL(SCHEMAS[name]))
+        return self._parsed[name]
 
     def __iter__(self) -> Iterator[str]:
         return iter(SCHEMAS)
 
     def __len__(self) -> int:
         return len(SCHEMAS)
+
+    def signature(self) -> dict[str, list[int]]:
+        """The bytes and modification time of each table, by its path. New data changes it."""
+        places = [self._folder / name for name in self._folder.children()]
+        places = [place for place in places if PurePosixPath(place.path).stem in SCHEMAS]
+        places += filter(Location.exists, [self._warehouse / "commits"])
+        return {
+            place.uri: [
+                place.file_system.getContentSummary(place.hadoop_path).getLength(),
+                place.file_system.getFileStatus(place.hadoop_path).getModificationTime(),
+            ]
+            for place in places
+        }
+
+    def _parse(self, name: str, schema: StructType) -> DataFrame:
+        spark = self._folder.spark
+        for extension, dialect in TEXT_FORMATS.items():
+            if (self._folder / f"{name}.{extension}").exists():
+                listing = Listing(spark, self._folder, [f"{name}.{extension}"], complete=False)
+                records = typed_records(CsvFiles.from_listing(listing, dialect=dialect), schema)
+                records = materialize(records.select("file", "line_no", "problem", "fields"))
+                if bad := records.where("problem is not null").drop("fields").first():
+                    raise ValueError(f"Line {bad.line_no} of {bad.file} has {bad.problem}")
+                return records.select("fields.*")
+
+        stored = stored_exports.input_table(Warehouse(spark, self._warehouse), name, schema.names)
+        if stored is None:
+            raise FileNotFoundError(f"There is no table {name} in {self._folder}")
+        return stored.select(*[_converted(F.col(f.name), f).alias(f.name) for f in schema])

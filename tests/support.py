@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +13,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -48,6 +50,19 @@ def write_files(folder: Path, files: dict[str, str]) -> Path:
     return folder
 
 
+def make_unreadable(path: Path) -> None:
+    """Create a file that is listed with a size, but that fails when it is read."""
+    # No permission stops the superuser, but the kernel refuses anyone the loopback device's speed.
+    refusing = Path("/sys/class/net/lo/speed")
+    if os.geteuid():
+        path.write_text("locked")
+        path.chmod(0)
+    elif refusing.exists():
+        path.symlink_to(refusing)
+    else:
+        pytest.skip("No file is unreadable here")
+
+
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """The rows as tuples, in no order but with their repeats."""
     return Counter(map(tuple, rows.select(*(columns or ["*"])).collect()))
@@ -73,10 +88,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB, in this process, over the tables of a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 

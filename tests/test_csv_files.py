@@ -10,11 +10,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv import BYTE_ORDER_MARK, field_text
+from tallyhouse.functions.csv import BYTE_ORDER_MARK, TABS, field_text
 from tallyhouse.functions.headers import lower_case_names
-from tallyhouse.sources import csv_files, large_csv
+from tallyhouse.sources import csv_files
 from tallyhouse.sources.csv_files import CsvFiles, quarantined
-from tests.support import bag, settings, write_files
+from tallyhouse.sources.listing import Listing
+from tests.support import bag, make_unreadable, settings, write_files
 
 
 @pytest.fixture(params=["whole", "in splits"])
@@ -73,11 +74,69 @@ def test_broken_quotes_spoil_only_their_own_record(spark, tmp_path, either_way):
     assert bag(quarantined(records), "line") == {('"open,3,x',): 1, ('"last,6,x',): 1}
 
 
-def test_quotes_far_apart_swallow_no_lines(spark, tmp_path, as_if_large, monkeypatch):
-    monkeypatch.setattr(large_csv, "MAX_LINES_IN_FIELD", 10)
-    text = 'a\n"open\n' + "sound\n" * 100 + 'close"\n'
-    records = CsvFiles.from_folder(spark, write_files(tmp_path, {"f.csv": text})).records(["a"])
-    assert bag(records, "line") == {('"open',): 1, ("sound",): 100, ('close"',): 1}
+def test_a_field_may_span_any_number_of_lines_and_follow_a_stray_quote(spark, tmp_path, either_way):
+    long_field, after_stray = '1,"' + "\n" * 100_001 + '"', '5" pipe,"two\nlines"'
+    text = f"a,b\n{long_field}\n{after_stray}\n3,4"
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "30000"}):
+        lines = bag(CsvFiles.from_folder(spark, write_files(tmp_path, {"f": text})).lines)
+    assert sorted(line[1:] for line in lines) == [
+        (1, "a,b"),
+        (2, long_field),
+        (100_004, after_stray),
+        (100_006, "3,4"),
+    ]
+
+
+@pytest.mark.parametrize("hot_files", [False, True])
+def test_random_stray_quotes_give_the_same_records_whole_and_in_splits(
+    spark, tmp_path, monkeypatch, request, hot_files
+):
+    # Deliberately corrupted for the test.
+    random, pieces = Random(3), ['"', '"', '""', ",", ',"', '",', "\n", "\n", "\r\n", " ", "a"]
+    texts = {f"{n}.csv": "".join(random.choices(pieces, k=3_000)) for n in range(4)}
+    whole = CsvFiles.from_folder(spark, write_files(tmp_path, texts))
+    expected = bag(whole.lines), bag(whole.headers, "file", F.to_json("header"))
+    assert sum(line.count("\n") > 1 for _, _, line in expected[0]) > 50
+
+    if hot_files:
+        request.getfixturevalue("as_if_large")
+    monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", 0)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        split = CsvFiles.from_folder(spark, tmp_path)
+    assert (bag(split.lines), bag(split.headers, "file", F.to_json("header"))) == expected
+
+
+def test_tabs_may_separate_fields(spark, tmp_path, either_way):
+    listing = Listing(spark, write_files(tmp_path, {"f": 'a\tb\tc\n\t"x\ty\n"\t1,5\n'}))
+    records = CsvFiles.from_listing(listing, dialect=TABS).records("abc", ["NA"], field_text)
+    assert bag(records, "fields.*") == {("", "x\ty\n", "1,5"): 1}
+
+
+def test_hidden_and_empty_files_are_read_where_they_lie(spark, tmp_path, either_way):
+    names = ["plain.csv", "_a.csv", ".b 50%20é${x}.csv", "_late/c [1].csv", "sub/.d/_e.csv"]
+    write_files(tmp_path, {name: f"x\n{name}\n" for name in names} | {"_empty.csv": "", "void": ""})
+    before = sorted(tmp_path.rglob("*"))
+    listing = Listing(spark, tmp_path)
+    assert bag(listing.files, "file") == {(name,): 1 for name in [*names, "_empty.csv", "void"]}
+
+    found = CsvFiles.from_listing(listing)
+    assert bag(found.records(["x"]), "file", "fields.x") == {(name, name): 1 for name in names}
+    assert found.headers.count() == 7 and sorted(tmp_path.rglob("*")) == before
+    assert bag(Listing(spark, tmp_path, complete=False).files, "file") == {("plain.csv",): 1}
+
+
+def test_an_unreadable_file_is_an_error_unless_the_read_is_tolerant(
+    spark, tmp_path, either_way, caplog
+):
+    write_files(tmp_path, {"good.csv": "x\n1\n"})
+    for name in ("_bad.csv", "é 5%+ bad.csv"):
+        make_unreadable(tmp_path / name)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        CsvFiles.from_folder(spark, tmp_path).lines.collect()
+
+    found = CsvFiles.from_readable(Listing(spark, tmp_path), F.lit(True))
+    assert found.unreadable == ["_bad.csv", "é 5%+ bad.csv"] and "cannot be read" in caplog.text
+    assert bag(found.records(["x"]), "file", "fields.x") == {("good.csv", "1"): 1}
 
 
 def test_a_missing_folder_is_named(spark, tmp_path):

@@ -61,7 +61,7 @@ def test_fields_are_cut_at_commas_outside_quotes(spark):
         f'{csv.BYTE_ORDER_MARK}"a",b': ["a", "b"],
         "": [],
     }
-    check(spark, csv.header_fields("x"), cases)
+    check(spark, csv.COMMAS.header_fields("x"), cases)
 
 
 def test_sheet_names_are_snake_case_and_numbered(spark):
@@ -70,4 +70,4 @@ def test_sheet_names_are_snake_case_and_numbered(spark):
         "Age,AGE,,age,?,!": ["age", "age_2", None, "age_3", "x", "x_2"],
         "Größe,d yyyy mm dd,D yyyy mm dd": ["gr_e", "d", "d_yyyy_mm_dd_2"],
     }
-    check(spark, headers.sheet_names(csv.header_fields("x")), cases)
+    check(spark, headers.sheet_names(csv.COMMAS.header_fields("x")), cases)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import date
 
 import pytest
 
+from tallyhouse.queries.validation import split_by_mechanism
 from tallyhouse.sources.run_folder import RunFolder, merge_outputs
 from tallyhouse.sources.storage import Location
-from tests.support import bag, frame, write_files
+from tests.plain_tables import PLAIN_REFERENCES, submitted
+from tests.support import bag, frame, write_files, write_tables
 
 STAMP = "2025-01-01 000000"
 LABELS = ["", " ", "007", "a/b", "..", "_x", "Né+1 100%2F", "a=b:c*[d]", "~", "é/" * 200, "😀" * 15]
@@ -27,6 +30,7 @@ def test_labels_and_values_come_back_intact(spark, tmp_path, monkeypatch, any_le
     expected = Counter((label, a or None, b or None) for label, a, b in rows)
     assert bag(run.read_per_mechanism("out", ["a", "b"], "kind"), "im", "a", "b") == expected
     assert bag(merge_outputs(spark, run.root / "out", STAMP, "kind")) == expected
+    assert bag(merge_outputs(spark, tmp_path, STAMP, "kind")) == expected
     assert all(name.isascii() for name in (run.root / "out").children()) != any_letter
 
 
@@ -50,6 +54,26 @@ def test_merging_takes_one_stamp_and_kind_and_goes_by_column_name(spark, tmp_pat
     assert bag(merged) == {("A - B", "x", "1", None): 1, ("C/D", "y", "2", "hi"): 1}
 
 
+def test_merging_refuses_a_ragged_record(spark, tmp_path):
+    write_files(tmp_path, {f"A - {STAMP} - messages.csv": "code,n\nx,1\ny,shifted,2\n"})
+    with pytest.raises(Exception, match="Line 3 of A - .* too few fields"):
+        merge_outputs(spark, tmp_path, STAMP, "messages").collect()
+
+
+def test_a_used_stamp_is_refused_for_new_data_or_another_run_date(spark, tmp_path):
+    def values_split(value: str | None = None, **run: object) -> Counter:
+        if value:
+            write_tables(tmp_path, PLAIN_REFERENCES | {"flat_rows": [submitted(1, 1, value)]})
+        return bag(split_by_mechanism(spark, str(tmp_path), str(tmp_path / "out"), **run), "value")
+
+    assert values_split("1") == values_split() == {("1",): 1}
+    with pytest.raises(ValueError, match="another run_date"):
+        values_split(run_date=date(2026, 1, 1))
+    with pytest.raises(ValueError, match="another input"):
+        values_split("2")
+    assert values_split(stamp="later") == {("2",): 1}
+
+
 def test_merging_a_missing_folder_fails_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no folder"):
         merge_outputs(spark, tmp_path / "absent", STAMP, "messages")

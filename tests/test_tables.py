@@ -16,7 +16,7 @@ def test_text_tables_get_their_declared_columns_and_types(spark, plain_dir, tmp_
     files = {
         "partner_roster.csv": "Expected,extra,mech_code\ntrue,x,007\n",
         "validation_rules.csv": 'rule_id,left_elements,operator\n1,"[""a"",""b""]",<=\n',
-        "structured_rows.txt": "Country\tfiscal_year\tqtr1\nLand, North\t2024\tn/a\n",
+        "structured_rows.txt": "Country\tfiscal_year\tqtr1\nLand, North\t2024\t\n",
     }
     tables = Tables(spark, write_files(tmp_path, files))
     assert bag(tables["partner_roster"]) == {("007", None, True): 1}
@@ -28,12 +28,25 @@ def test_text_tables_get_their_declared_columns_and_types(spark, plain_dir, tmp_
         tables["flat_rows"]
 
 
-def test_the_register_comes_from_the_export_modified_last(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("name", "text", "complaint"),
+    [
+        ("partner_roster.csv", "mech_code,short_name\n1,A\n2,B, C\n", "Line 3 .* too few fields"),
+        ("partner_roster.txt", "mech_code\texpected\n1\tmaybe\n", "Line 2 .* unreadable expected"),
+    ],
+)
+def test_a_text_table_that_would_lose_data_is_refused(spark, tmp_path, name, text, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        Tables(spark, write_files(tmp_path, {name: text}))["partner_roster"]
+
+
+def test_the_register_comes_from_the_export_modified_last(spark, tmp_path, caplog):
     files = {
-        "FY23 - Mechanisms partners agencies.csv": "uid,code\nreissued,1\n",
+        "FY23 - Mechanisms partners agencies.csv": "uid,code\nreissued,1\nshort\n",
         "FY24 - Mechanisms partners agencies.csv": "uid,code\nstale,2\n",
         "FY25 - Levels.csv": "uid\nother\n",
     }
     os.utime(write_files(tmp_path, files) / "FY24 - Mechanisms partners agencies.csv", (0, 0))
     register = exports.newest_register(CsvFiles.from_folder(spark, tmp_path))
     assert bag(register, "uid", "code") == {("reissued", "1"): 1}
+    assert "Line 3 of FY23" in caplog.text
