@@ -6,31 +6,58 @@ any number of times. It is one warehouse commit: a stop leaves the state before
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import is_quarter
+from tallyhouse.functions.text import full_match
 from tallyhouse.layout import ARRIVAL_ORDER, CELL_IDS, DELIVERY_ORDER, REPORT_IDS
 from tallyhouse.operators import cells, revisions
-from tallyhouse.scale.sizing import distinct_labels, lookup, measured
-from tallyhouse.scale.skew import colocate, has_many_tasks, sortable
+from tallyhouse.scale.sizing import distinct_labels, is_small, lookup, measured
+from tallyhouse.scale.skew import (
+    ONE_TASK_BYTES,
+    has_many_tasks,
+    hot_condition,
+    join_null_safe,
+    sortable,
+)
+from tallyhouse.sources.storage import run_together
 from tallyhouse.sources.warehouse import MAX_FOLDERS_PER_PARTITION, Warehouse, Write
 
 UNUSABLE_ROWS_TABLE = "unusable_rows"
+# Quarters from 2000 to 2079 have partitions of their own.
+PARTITIONED_QUARTERS = "20[0-7][0-9]Q[1-4]"
+# A partition is rewritten once this share of its rows has been displaced.
+MAX_DISPLACED_SHARE = 0.25
 
 
 def by_quarter_and(warehouse: Warehouse, period: str, key: str) -> Column:
     """A partitioning in which a file, being for one quarter and few mechanisms, touches little.
 
-    Mistyped periods share a partition, so they cannot make the number of partitions grow.
+    Mistyped periods and far-fetched years share a partition, so the partitions are bounded.
     """
-    quarter = F.when(is_quarter(period), F.col(period)).otherwise("other")
+    quarter = F.when(full_match(period, PARTITIONED_QUARTERS), F.col(period)).otherwise("other")
     return F.concat_ws("-", quarter, F.pmod(F.xxhash64(key), F.lit(warehouse.buckets)))
 
 
+def quarantine(warehouse: Warehouse, table: str, rows: DataFrame, identity: Sequence[str]) -> Write:
+    """Append the rows that a table does not hold yet, once each however often they come."""
+    new = rows.distinct()
+    if table in warehouse:
+        new = join_null_safe(new, warehouse.read(table).select(*identity), identity, "left_anti")
+    return Write(table, new, "append")
+
+
+def site_reports_of(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The site reports of a batch, and whether one org unit is hot, both from one scan of it."""
+    reports = measured(rows.groupBy(*REPORT_IDS).count())
+    is_even = is_small(rows, ONE_TASK_BYTES) or hot_condition(reports, ["orgunit"], "count") is None
+    return reports, not is_even
+
+
 @dataclass(frozen=True)
 class RevisedTable:
     """A stored table of submitted rows in which newer ones take the place of older ones.
@@ -57,12 +84,11 @@ class RevisedTable:
         """The rows that are in force."""
         return self._in_force(self.warehouse.read(self.log)).drop("replaces")
 
-    def with_stored(self, incoming: DataFrame) -> DataFrame:
-        """The incoming rows and the stored ones of the same site reports, which are ``stored``."""
+    def with_stored(self, incoming: DataFrame, reports: DataFrame) -> DataFrame:
+        """The incoming rows and the stored ones of their site ``reports``, which are ``stored``."""
         marked = incoming.withColumn("stored", F.lit(False))
         if self.log not in self.warehouse:
             return marked
-        reports = measured(incoming.select(*REPORT_IDS).distinct())
         held = self.warehouse.read(self.log, distinct_labels(reports, self.partition))
         rivals = held.join(lookup(reports), list(REPORT_IDS), "left_semi")
         return marked.union(rivals.select(*incoming.columns, F.lit(True)))
@@ -71,14 +97,29 @@ class RevisedTable:
         shuffle = has_many_tasks(self.warehouse.spark)
         return Write(self.log, winners, "append", self.partition, shuffle)
 
-    def compact(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
-        """Rewrite, without displaced rows, the partitions that many merges have added to."""
+    def compact(
+        self, touched: Collection[str] = (), max_folders: int = MAX_FOLDERS_PER_PARTITION
+    ) -> None:
+        """Rewrite, without displaced rows, the partitions that many merges have added to, and those
+        among the ``touched`` ones in which many rows are displaced."""
 
         def cleared(rows: DataFrame) -> DataFrame:
             nothing = F.lit(None).cast(rows.schema["replaces"].dataType)
             return self._in_force(rows).withColumn("replaces", nothing)
 
-        self.warehouse.compact(self.log, self.partition, cleared, max_folders)
+        self.warehouse.compact(self.log, self.partition, cleared, max_folders, self._worn(touched))
+
+    def _worn(self, partitions: Collection[str]) -> list[str]:
+        n_folders = self.warehouse.folder_counts(self.log)
+        if not (revised := [key for key in partitions if n_folders.get(key, 0) > 1]):
+            return []
+        displaces = F.isnotnull("replaces.file_id").cast("int")
+        shares = (
+            self.warehouse.read(self.log, revised)
+            .groupBy(self.partition.alias("key"))
+            .agg(F.avg(displaces).alias("share"))
+        )
+        return [row.key for row in shares.where(F.col("share") > MAX_DISPLACED_SHARE).collect()]
 
     def _in_force(self, rows: DataFrame) -> DataFrame:
         named = rows.select(*[f"replaces.{name}" for name in self.identity]).dropna().distinct()
@@ -97,38 +138,45 @@ def site_report_table(warehouse: Warehouse) -> RevisedTable:
 
 def changed_cells(table: RevisedTable, usable: DataFrame) -> DataFrame:
     """The cells that usable rows insert or update. ``replaces`` also holds the old ``value``."""
-    rows = colocate(table.with_stored(usable), "orgunit")
+    reports, is_skewed = site_reports_of(usable)
+    rows = table.with_stored(usable, reports)
+    rows = rows if is_skewed else rows.repartition("orgunit")
     return _winners(rows, CELL_IDS, (*ARRIVAL_ORDER, "value")).select(
         *CELL_IDS, "new.value", *[f"new.{name}" for name in ARRIVAL_ORDER], "replaces"
     )
 
 
-def merge_cells(warehouse: Warehouse, batch: DataFrame, batch_name: str) -> None:
+def merge_cells(warehouse: Warehouse, batch: DataFrame) -> None:
     """Insert a batch's new cells and update those for which it has a newer value.
 
-    Unusable rows change no cell. They are kept under the batch's name, once however often it comes.
+    Unusable rows change no cell. They are added to a table of their own, once for each line.
     """
     table = cell_table(warehouse)
-    unusable = batch.where(~cells.is_usable()).withColumn("batch_name", F.lit(batch_name))
-    by_batch = F.md5("batch_name")
-    warehouse.commit(
-        table.append(changed_cells(table, cells.usable_rows(batch))),
-        Write(UNUSABLE_ROWS_TABLE, unusable, "replace_partitions", by_batch, shuffle=False),
+    unusable = batch.where(~cells.is_usable())
+    set_aside = quarantine(warehouse, UNUSABLE_ROWS_TABLE, unusable, table.identity)
+    winners, set_aside = run_together(
+        warehouse.spark,
+        lambda: warehouse.stage(table.append(changed_cells(table, cells.usable_rows(batch)))),
+        lambda: warehouse.stage(set_aside),
     )
-    table.compact()
+    warehouse.commit(winners, set_aside)
+    table.compact(winners.staged_folders)
 
 
 def replace_site_reports(warehouse: Warehouse, batch: DataFrame) -> None:
     """Let each site report in a batch of whole files replace an older one of the same site."""
     table, rows = site_report_table(warehouse), revisions.report_rows(batch)
-    deliveries = table.with_stored(rows.select(*table.identity))
+    reports, is_skewed = site_reports_of(rows)
+    deliveries = table.with_stored(rows.select(*table.identity), reports)
     # A delivery has many rows, and hashing them down to one is far cheaper than sorting them.
     deliveries = deliveries.groupBy(*table.identity).agg(F.bool_or("stored").alias("stored"))
     winners = _winners(deliveries, REPORT_IDS, (*DELIVERY_ORDER, *REPORT_IDS))
     replacing = lookup(winners.select("new.*", "replaces"))
-    newer = colocate(rows, "orgunit").join(replacing, list(table.identity))
-    warehouse.commit(table.append(newer.select(*rows.columns, "replaces").distinct()))
-    table.compact()
+    placed = rows if is_skewed else rows.repartition("orgunit")
+    newer = placed.join(replacing, list(table.identity))
+    staged = warehouse.stage(table.append(newer.select(*rows.columns, "replaces").distinct()))
+    warehouse.commit(staged)
+    table.compact(staged.staged_folders)
 
 
 def _winners(rows: DataFrame, keys: tuple[str, ...], version: tuple[str, ...]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import cohort
+from tallyhouse.plans.merges import quarantine
 from tallyhouse.sources.warehouse import Warehouse, Write
 
 REGISTER_TABLE = "patients"
@@ -16,7 +17,7 @@ def merge_lists(warehouse: Warehouse, patient_rows: DataFrame) -> None:
     """Merge whole lists into the register, in one commit. Their order and replays do not matter.
 
     A list names most patients again, so the register is rewritten rather than patched. Rows without
-    an id or a usable status are kept apart, by list.
+    an id or a usable status are added to a table of their own, once each.
     """
     is_usable = F.isnotnull("patient_id") & cohort.has_study_status()
     records = (
@@ -36,10 +37,10 @@ def merge_lists(warehouse: Warehouse, patient_rows: DataFrame) -> None:
         )
         .select("patient_uuid", "first_listed", "newest.*")
     )
-    by_list = F.col("list_date").cast("string")
+    unusable = patient_rows.where(~is_usable)
     warehouse.commit(
         Write(REGISTER_TABLE, register, "overwrite"),
-        Write(UNUSABLE_ROWS_TABLE, patient_rows.where(~is_usable), "replace_partitions", by_list),
+        quarantine(warehouse, UNUSABLE_ROWS_TABLE, unusable, unusable.columns),
     )
 
 

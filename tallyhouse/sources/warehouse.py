@@ -96,14 +96,11 @@ class Warehouse:
         ]
         return self._scan(folders, StructType.fromJson(entry["schema"]))
 
-    def read_or_empty(self, table: str, schema: str) -> DataFrame:
+    def read_or_empty(
+        self, table: str, schema: str, partitions: Collection[str] | None = None
+    ) -> DataFrame:
         """A table, or no rows of the given schema if it has not been written yet."""
-        return self.read(table) if table in self else no_rows(self.spark, schema)
-
-    def register_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its name, as of the last commit."""
-        for table in self.table_names():
-            self.read(table).createOrReplaceTempView(table)
+        return self.read(table, partitions) if table in self else no_rows(self.spark, schema)
 
     def write(self, table: str, rows: DataFrame, mode: str = "create") -> None:
         self.commit(Write(table, rows, mode))
@@ -114,13 +111,13 @@ class Warehouse:
         stored = self._scan(folders.values(), write.rows.schema)
         return replace(write, rows=stored, staged_folders=folders)
 
-    def commit(self, *writes: Write, reset: bool = False, **properties: object) -> None:
-        """Apply writes to different tables as one change. ``reset`` first drops every table."""
+    def commit(self, *writes: Write, drop: Collection[str] = (), **properties: object) -> None:
+        """Apply writes to different tables as one change, after dropping the tables named."""
         if len({write.table for write in writes}) < len(writes):
             raise ValueError("A commit takes one write per table")
         state = self._state()
         version = self._version + 1
-        tables = {} if reset else dict(state["tables"])
+        tables = {name: entry for name, entry in state["tables"].items() if name not in drop}
         schemas = [_schema_after(write, tables.get(write.table)) for write in writes]
         written = run_together(self.spark, *[partial(self._store, write) for write in writes])
 
@@ -132,20 +129,29 @@ class Warehouse:
                 partitions[key] = [*earlier, folder]
             tables[write.table] = {"schema": schema.jsonValue(), "partitions": partitions}
 
-        properties = {**({} if reset else state["properties"]), **properties}
+        properties = state["properties"] | properties
         text = json.dumps({"tables": tables, "properties": properties, "buckets": self.buckets})
         self._commit_file(version).create_text(text)
 
+    def folder_counts(self, table: str) -> dict[str, int]:
+        """For each partition, the number of writes that it consists of."""
+        partitions = self._state()["tables"].get(table, {}).get("partitions", {})
+        return {key: len(folders) for key, folders in partitions.items()}
+
     def compact(
         self,
         table: str,
         partition: Column,
         keep: Callable[[DataFrame], DataFrame] | None = None,
         max_folders: int = MAX_FOLDERS_PER_PARTITION,
+        also: Collection[str] = (),
     ) -> None:
-        """Rewrite the partitions that appends have scattered. ``keep`` may thin their rows out."""
-        partitions = self._state()["tables"].get(table, {}).get("partitions", {})
-        scattered = [key for key, folders in partitions.items() if len(folders) > max_folders]
+        """Rewrite the partitions that appends have scattered, and ``also`` the ones named.
+
+        ``keep`` may thin their rows out.
+        """
+        sizes = self.folder_counts(table)
+        scattered = [key for key, size in sizes.items() if size > max_folders or key in also]
         if scattered:
             rows = self.read(table, scattered)
             self.commit(Write(table, keep(rows) if keep else rows, "replace_partitions", partition))

@@ -10,6 +10,7 @@ from tallyhouse.functions.dates import utc_date
 from tallyhouse.layout import FLAT_COLUMNS
 from tallyhouse.operators import validation
 from tallyhouse.operators.references import VALIDATION_VIEWS, References
+from tallyhouse.scale.skew import has_many_tasks
 from tallyhouse.sources.warehouse import Warehouse, Write
 from tallyhouse.streaming import runner
 
@@ -23,10 +24,15 @@ _COUNTS = ("n_rows", "n_rejected", *[f"n_{error}" for error in validation.ERRORS
 def count_errors(
     stream: DataFrame, warehouse: Warehouse, references: References, interval: str | None = None
 ) -> StreamingQuery:
-    """Add each batch to the stored counts of the days on which its rows were received."""
+    """Append each batch's counts to those of the months in which its rows were received.
+
+    Earlier counts are neither read nor rewritten, until a month's are many enough to be added up.
+    """
     references.store(*VALIDATION_VIEWS)
+    month = F.trunc("received_day", "month").cast("string")
 
     def changes(batch: DataFrame) -> list[Write]:
+        warehouse.compact(TABLE, month, _added_up)
         counts = (
             validation.with_errors(batch, references)
             .groupBy(*_DAY, "file_id")
@@ -36,9 +42,7 @@ def count_errors(
                 *[F.count_if(error).alias(f"n_{error}") for error in validation.ERRORS],
             )
         )
-        if TABLE in warehouse:
-            counts = _added_up(warehouse.read(TABLE).unionByName(counts))
-        return [Write(TABLE, counts, "overwrite")]
+        return [Write(TABLE, counts, "append", month, has_many_tasks(warehouse.spark))]
 
     day = utc_date("received_at").alias("received_day")
     needed = stream.select(day, "file_id", "expected_period", *FLAT_COLUMNS)
@@ -52,4 +56,5 @@ def _added_up(counts: DataFrame) -> DataFrame:
 def daily_errors(warehouse: Warehouse) -> DataFrame:
     """The counts so far, per day and mechanism."""
     n_rows, *others = [F.sum(name).alias(name) for name in _COUNTS]
-    return warehouse.read(TABLE).groupBy(*_DAY).agg(n_rows, F.count("*").alias("n_files"), *others)
+    per_file = _added_up(warehouse.read(TABLE))
+    return per_file.groupBy(*_DAY).agg(n_rows, F.count("*").alias("n_files"), *others)

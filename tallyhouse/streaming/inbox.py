@@ -11,7 +11,8 @@ from tallyhouse.operators import inbox, validation
 from tallyhouse.operators.enrichment import to_structured
 from tallyhouse.operators.references import ENRICHMENT_VIEWS, VALIDATION_VIEWS, References
 from tallyhouse.scale.sizing import collect_bounded
-from tallyhouse.sources.csv_files import CsvFiles, path_within
+from tallyhouse.sources.csv_files import CsvFiles
+from tallyhouse.sources.listing import Listing, path_within
 from tallyhouse.sources.storage import Location
 from tallyhouse.sources.warehouse import Warehouse, Write
 from tallyhouse.streaming import runner
@@ -20,6 +21,8 @@ from tallyhouse.streaming import runner
 RECORDS_TABLE = "inbox_records"
 IMPORTED, REJECTED, QUARANTINED = "imported", "rejected", "quarantined"
 STRUCTURED_TABLE = "inbox_structured"
+# What became of each file that was taken.
+FILES_TABLE = "inbox_files"
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -30,32 +33,53 @@ def watch_inbox(
     references: References,
     expected_period: str,
     interval: str | None = None,
+    file_pattern: str | None = None,
     files_per_batch: int = runner.FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Append each new file's records, and the structured rows that they give, to the warehouse.
 
     The stream carries only file names. Each batch reads its files like the quarterly job does, so
-    every file has its own header and a large one is still split. Files must land whole.
+    every file has its own header, a large one is still split, and one that cannot be read is
+    reported. Hidden and empty files, which Spark's stream does not show, are looked for at each
+    start and interval. Files must land whole.
     """
     spark, landing = warehouse.spark, Location(warehouse.spark, folder)
     references.store(*VALIDATION_VIEWS, *ENRICHMENT_VIEWS)
+    wanted = inbox.is_submission(expected_period, file_pattern)
     arrivals = (
         runner.file_stream(landing, "binaryFile", _LISTING_SCHEMA, files_per_batch)
         .select(path_within(landing).alias("file"))
-        .where(inbox.is_submission(expected_period))
+        .where(wanted)
+        .union(runner.ticks(spark).select(F.lit(None).cast("string")))
     )
 
+    def not_shown() -> set[str]:
+        taken = warehouse.read_or_empty(FILES_TABLE, "file_name string")
+        found = Listing(spark, landing).passed_over.where(wanted)
+        new = found.join(taken, F.col("file") == F.col("file_name"), "left_anti")
+        return {row.file for row in collect_bounded(new.select("file"))}
+
     def changes(batch: DataFrame) -> list[Write]:
-        names = [row.file for row in collect_bounded(batch)]
+        names = {row.file for row in collect_bounded(batch)}
+        if None in names:
+            names = names - {None} | not_shown()
         if not names:
             return []
-        parsed = inbox.parse(CsvFiles.from_folder(spark, landing, files=names))
+        landed = Listing(spark, landing, sorted(names))
+        files = CsvFiles.from_readable(landed, wanted)
+        parsed = inbox.parse(files)
         judged = _with_outcome(parsed, references, expected_period)
         outcome = F.col("outcome")
         records = warehouse.stage(Write(RECORDS_TABLE, judged, "append", outcome, shuffle=False))
         imported = records.rows.where(outcome == IMPORTED)
         structured = to_structured(imported.select("file_name", "im", *FLAT_COLUMNS), references)
-        return [records, Write(STRUCTURED_TABLE, structured, "append")]
+        stored = records.rows.select("file_name", outcome == QUARANTINED).toDF("file", "ragged")
+        report = inbox.read_report(landed.files, wanted, files, stored)
+        return [
+            records,
+            Write(STRUCTURED_TABLE, structured, "append"),
+            Write(FILES_TABLE, report, "append"),
+        ]
 
     return runner.start(RECORDS_TABLE, arrivals, warehouse, changes, interval)
 

@@ -30,6 +30,11 @@ def file_stream(folder: Location, source: str, schema: str, files_per_batch: int
     )
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """One row for each start of a stream and each of its intervals, even if no file has landed."""
+    return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+
+
 def submitted_rows_stream(
     spark: SparkSession, folder: object, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -56,7 +61,8 @@ def start(
     def apply(batch: DataFrame, number: int) -> None:
         if number > warehouse.properties().get(progress, -1):
             with short_lived_scratch():
-                warehouse.commit(*changes(batch), **{progress: number})
+                if writes := changes(batch):
+                    warehouse.commit(*writes, **{progress: number})
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -28,13 +28,14 @@ def keep_totals(
     """Keep the totals of all cells' newest values current.
 
     A batch is merged into the stored cells, and only the differences that it makes are added to the
-    totals. No cell is summed a second time.
+    totals of its periods. No cell is summed a second time, and other periods are left alone.
     """
-    counted = cell_table(warehouse, COUNTED_TABLE)
+    counted, touched = cell_table(warehouse, COUNTED_TABLE), []
 
     def changes(batch: DataFrame) -> list[Write]:
-        counted.compact()
+        counted.compact(touched)
         merge = warehouse.stage(counted.append(changed_cells(counted, batch)))
+        touched[:] = merge.staged_folders
         differences = merge.rows.select(
             *_GROUP,
             F.isnull("replaces.value").cast("bigint").alias("n_cells"),
@@ -42,7 +43,7 @@ def keep_totals(
             F.col("received_at").alias("last_received"),
         )
         totals = (
-            running_totals(warehouse)
+            warehouse.read_or_empty(TOTALS_TABLE, _TOTALS_SCHEMA, touched)
             .unionByName(differences)
             .groupBy(*_GROUP)
             .agg(
@@ -51,7 +52,7 @@ def keep_totals(
                 F.max("last_received").alias("last_received"),
             )
         )
-        return [merge, Write(TOTALS_TABLE, totals, "overwrite")]
+        return [merge, Write(TOTALS_TABLE, totals, "replace_partitions", counted.partition)]
 
     return runner.start(TOTALS_TABLE, usable_rows(stream), warehouse, changes, interval)
 

@@ -8,13 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.intake import status_of
 from tallyhouse.operators.references import References
+from tallyhouse.scale.sizing import lookup
+from tallyhouse.sources.storage import materialize
 from tallyhouse.sources.warehouse import Warehouse, Write
 from tallyhouse.streaming import runner
 
 BOARD_TABLE = "status_board"
-FILES_TABLE = "files_received"
+# Each mechanism's files, to which a batch only appends, and their count and times per mechanism.
+FILES_TABLE, RECEIVED_TABLE = "files_received", "mechanisms_received"
 
-_FILES_SCHEMA = "mech_uid string, file_id bigint, first_received timestamp, last_received timestamp"
+_FILE = ["mech_uid", "file_id"]
+_FILES_SCHEMA = "mech_uid string, file_id bigint"
+_RECEIVED_SCHEMA = """
+    mech_uid string, n_files bigint, first_received timestamp, last_received timestamp"""
 
 
 def keep_board(
@@ -32,18 +38,29 @@ def keep_board(
         F.col("uid").alias("mech_uid"), "mech_shortname", "expected"
     ).distinct()
 
-    def stored_files() -> DataFrame:
-        return warehouse.read_or_empty(FILES_TABLE, _FILES_SCHEMA)
+    def received_so_far() -> DataFrame:
+        return warehouse.read_or_empty(RECEIVED_TABLE, _RECEIVED_SCHEMA)
 
     def changes(batch: DataFrame) -> list[Write]:
-        files = stored_files().unionByName(batch).groupBy("mech_uid", "file_id").agg(*_received())
+        arrived = materialize(batch.groupBy(*_FILE).agg(*_received()))
+        stored = warehouse.read_or_empty(FILES_TABLE, _FILES_SCHEMA)
+        known = stored.join(lookup(arrived), _FILE, "left_semi").withColumn("n_files", F.lit(0))
+        files = arrived.join(known, _FILE, "left").fillna({"n_files": 1})
+        received = (
+            received_so_far()
+            .unionByName(files.drop("file_id"))
+            .groupBy("mech_uid")
+            .agg(F.sum("n_files").alias("n_files"), *_received())
+        )
+        summary = warehouse.stage(Write(RECEIVED_TABLE, received, "overwrite"))
         return [
-            Write(FILES_TABLE, files, "overwrite"),
-            Write(BOARD_TABLE, _board(mechanisms, files), "overwrite"),
+            summary,
+            Write(FILES_TABLE, files.where("n_files = 1").select(*_FILE), "append"),
+            Write(BOARD_TABLE, _board(mechanisms, summary.rows), "overwrite"),
         ]
 
     if BOARD_TABLE not in warehouse:
-        empty_board = Write(BOARD_TABLE, _board(mechanisms, stored_files()))
+        empty_board = Write(BOARD_TABLE, _board(mechanisms, received_so_far()))
         warehouse.commit(empty_board, board_period=expected_period)
     elif (held := warehouse.properties()["board_period"]) != expected_period:
         raise ValueError(f"{warehouse.root} holds the board of {held}")
@@ -54,7 +71,7 @@ def keep_board(
         F.col("received_at").alias("first_received"),
         F.col("received_at").alias("last_received"),
     )
-    return runner.start(BOARD_TABLE, arrivals, warehouse, changes, interval)
+    return runner.start(BOARD_TABLE, arrivals.dropna(), warehouse, changes, interval)
 
 
 def _received() -> list[Column]:
@@ -64,8 +81,7 @@ def _received() -> list[Column]:
     ]
 
 
-def _board(mechanisms: DataFrame, files: DataFrame) -> DataFrame:
-    received = files.groupBy("mech_uid").agg(F.count("*").alias("n_files"), *_received())
+def _board(mechanisms: DataFrame, received: DataFrame) -> DataFrame:
     return (
         mechanisms.join(received, "mech_uid", "left")
         .select(

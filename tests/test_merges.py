@@ -27,33 +27,46 @@ def test_merged_cells_equal_the_newest_of_all_rows(spark, odd_dir, warehouse):
     rows, table = Tables(spark, odd_dir)["flat_rows"], merges.cell_table(warehouse)
     for number in (2, 0, 2, 1):
         batch = rows.where(F.pmod("file_id", F.lit(3)) == number)
-        merges.merge_cells(warehouse, batch, f"batch {number}")
+        merges.merge_cells(warehouse, batch)
         if number == 0:
             table.compact(max_folders=1)
     assert_matches_sql(table.read(), odd_dir, f"WITH {CELLS} FROM cells")
-    unusable = warehouse.read(merges.UNUSABLE_ROWS_TABLE).drop("batch_name")
-    assert bag(unusable) == bag(rows.where(~is_usable()))
+    unusable = warehouse.read(merges.UNUSABLE_ROWS_TABLE)
+    assert bag(unusable) == bag(rows.where(~is_usable()).distinct())
 
 
 def test_a_merge_stores_only_what_wins_and_survives_a_stop(spark, warehouse, monkeypatch):
-    def merge(name: str, *rows: dict) -> None:
-        merges.merge_cells(warehouse, frame(spark, "flat_rows", list(rows)), name)
+    def merge(*rows: dict) -> None:
+        merges.merge_cells(warehouse, frame(spark, "flat_rows", list(rows)))
 
     def stop(*_):
         raise OSError("stopped")
 
     table = merges.cell_table(warehouse)
-    merge("first", submitted(1, 1, "5", day=2))
-    merge("late and junk", submitted(2, 1, "6", day=1), submitted(3, 1, "junk", day=9))
+    merge(submitted(1, 1, "5", day=2))
+    merge(submitted(2, 1, "6", day=1), submitted(3, 1, "junk", day=9))
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Location, "create_text", stop)
-        merge("correction", submitted(4, 1, "0", day=3))
+        merge(submitted(4, 1, "0", day=3))
     assert bag(warehouse.read(table.log), "value") == {(5,): 1}
 
-    merge("correction", submitted(4, 1, "0", day=3))
+    merge(submitted(4, 1, "0", day=3))
     assert bag(table.read(), "value") == {(0,): 1}
-    table.compact(max_folders=1)
-    assert bag(warehouse.read(table.log), "value") == {(0,): 1}
+
+
+def test_a_partition_is_rewritten_once_many_of_its_rows_are_displaced(spark, warehouse):
+    def stored_after(day: int, n_cells: int) -> int:
+        rows = [submitted(day, n, "1", day, dataelement=str(n)) for n in range(n_cells)]
+        merges.merge_cells(warehouse, frame(spark, "flat_rows", rows))
+        return warehouse.read(merges.cell_table(warehouse).log).count()
+
+    assert [stored_after(1, 10), stored_after(2, 2), stored_after(3, 2)] == [10, 12, 10]
+
+
+def test_far_fetched_periods_share_one_partition(spark, warehouse):
+    rows = [submitted(1, n, "1", period=f"{n:04}Q1") for n in range(0, 2000, 50)]
+    merges.merge_cells(warehouse, frame(spark, "flat_rows", rows))
+    assert len(warehouse.folder_counts(merges.cell_table(warehouse).log)) == 1
 
 
 def test_a_newer_site_report_replaces_the_older_as_a_whole(spark, warehouse):
@@ -82,8 +95,8 @@ def test_the_register_keeps_each_patients_newest_usable_record(spark, warehouse)
         (6, june, None, "Active", "50"),
     ]
     rows = frame(spark, "patient_rows", [dict(zip(columns, row)) for row in given])
-    for list_date in (june, march, june):
-        patient_register.merge_lists(warehouse, rows.where(F.col("list_date") == list_date))
+    for row_ids in ([3, 4, 5], [1, 2], [6], [3, 4, 5]):
+        patient_register.merge_lists(warehouse, rows.where(F.col("row_id").isin(row_ids)))
     register = patient_register.read_register(warehouse)
     assert bag(register, "patient_uuid", "age", "first_listed", "last_listed") == {
         ("a", None, march, june): 1,

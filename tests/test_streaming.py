@@ -15,7 +15,7 @@ from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import daily_errors, inbox, labelled_rows, running_totals, status_board
 from tallyhouse.streaming.runner import submitted_rows_stream
 from tests.plain_tables import HEADER, submitted
-from tests.support import arrow_table, bag, write_files
+from tests.support import arrow_table, bag, make_unreadable, write_files
 
 ORIGINAL = submitted(1, 1, "5", day=2)
 WAVES = [
@@ -80,6 +80,28 @@ def test_rows_count_on_their_own_utc_day_and_a_torn_file_is_one_file(feed, refer
     }
 
 
+def test_a_batch_leaves_the_stored_files_of_other_days_and_periods_untouched(
+    spark, tmp_path, references
+):
+    (landing := tmp_path / "landing").mkdir()
+    warehouse = Warehouse(spark, tmp_path / "stored")
+    jobs = {
+        daily_errors.TABLE: (daily_errors.count_errors, references),
+        running_totals.TOTALS_TABLE: (running_totals.keep_totals,),
+        status_board.FILES_TABLE: (status_board.keep_board, references, "2024Q3"),
+    }
+
+    def files_after(row: dict) -> list[set[str]]:
+        pq.write_table(arrow_table("flat_rows", [row]), landing / f"{row['file_id']}.parquet")
+        for job, *needs in jobs.values():
+            job(submitted_rows_stream(spark, landing), warehouse, *needs).awaitTermination()
+        return [set(warehouse.read(table).inputFiles()) for table in jobs]
+
+    first = files_after(submitted(1, 1, "5", day=1, period="2024Q2"))
+    second = files_after(submitted(2, 1, "7", day=2))
+    assert all(earlier < later for earlier, later in zip(first, second))
+
+
 def test_the_board_starts_with_everyone_pending(spark, tmp_path, feed, references):
     warehouse = Warehouse(spark, tmp_path / "stored")
     stream = submitted_rows_stream(spark, tmp_path / "landing")
@@ -104,7 +126,11 @@ def test_each_landed_file_is_stored_once(spark, tmp_path: Path, references):
         {"FY24Q3 ignored.csv": f"{HEADER}\ntested,2024Q3,clinic,all,north,1\n"},
         {"FY24Q4 [a].csv": f"{HEADER}\ntested,2024Q3,clinic,all,north,1\nshort\n,,,,,\n"},
         {"FY24Q4 50%.csv": "VALUE,org unit,period\n2,ward,2024Q3\n"},
+        {"_FY24Q4 alone.csv": "value\n3\n"},
+        {},
     ]
+    (tmp_path / "landing").mkdir()
+    make_unreadable(tmp_path / "landing" / "FY24Q4 locked.csv")
     for files in waves:
         landing = write_files(tmp_path / "landing", files)
         warehouse = Warehouse(spark, tmp_path / "stored")
@@ -113,6 +139,9 @@ def test_each_landed_file_is_stored_once(spark, tmp_path: Path, references):
     assert bag(inbox.file_counts(warehouse)) == {
         ("FY24Q4 [a].csv", 2, 1, 1, 1): 1,
         ("FY24Q4 50%.csv", 1, 1, 0, 0): 1,
+        ("_FY24Q4 alone.csv", 1, 1, 0, 0): 1,
     }
+    outcomes = bag(warehouse.read(inbox.FILES_TABLE), "outcome")
+    assert outcomes == {("read",): 2, ("partly read",): 1, ("unreadable",): 1}
     ragged = warehouse.read(inbox.RECORDS_TABLE, [inbox.QUARANTINED])
     assert bag(ragged, "file_name", "line") == {("FY24Q4 [a].csv", "short"): 1}

@@ -51,7 +51,7 @@ def test_a_failed_commit_changes_nothing(spark, warehouse):
     failing = spark.range(1).select(F.raise_error("stopped").cast("int").alias("n"))
     writes = Write("numbers", spark.range(9), "overwrite"), Write("other", failing)
     with pytest.raises(Exception, match="stopped"):
-        warehouse.commit(*writes, reset=True, note="done")
+        warehouse.commit(*writes, drop=["numbers"], note="done")
     reopened = Warehouse(spark, warehouse.root)
     assert (reopened.table_names(), reopened.properties()) == (["numbers"], {})
     assert reopened.read("numbers").count() == 1
@@ -64,8 +64,8 @@ def test_staged_rows_are_readable_but_not_yet_in_the_table(spark, warehouse):
     assert warehouse.read("numbers").count() == 3
 
 
-def test_reset_drops_the_other_tables(spark, warehouse):
-    warehouse.commit(Write("fresh", spark.range(1)), reset=True)
+def test_a_commit_drops_the_tables_named(spark, warehouse):
+    warehouse.commit(Write("fresh", spark.range(1)), drop=["numbers", "absent"])
     assert warehouse.table_names() == ["fresh"]
     with pytest.raises(KeyError, match="numbers"):
         warehouse.read("numbers")
