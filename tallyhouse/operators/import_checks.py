@@ -1,116 +1,95 @@
-"""Whether files are ready for the receiving system, under each of its id schemes.
-
-A file may name org units and data elements by id, by code or by name. The receiving system is also
-stricter than validation: it refuses a whole file for a single finding of any kind.
-"""
+"""Checks of whole files: all findings at a glance, and ids against the year they were sent in."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import is_blank, listed, names_that_hold
+from tallyhouse.functions.dates import fiscal_year, quarter_index
+from tallyhouse.functions.text import listed, names_that_hold
 from tallyhouse.operators import rules, validation
 from tallyhouse.operators.quality import PLACEMENT_FAULTS, with_placement_faults
 from tallyhouse.operators.references import References
-from tallyhouse.scale.sizing import lookup
-
-ID_SCHEMES = ("id", "code", "name")
+from tallyhouse.sources.storage import materialize
 
-# For each flat-file column: its reference table, and that table's id, code and name columns.
-IDENTIFIERS = {
-    "dataelement": ("element_combos", "dataelementuid", "code", "dataelement"),
-    "orgunit": ("org_units", "orgunit_internal_id", "orgunit_code", "orgunit_name"),
-    "categoryoptioncombo": (
-        "element_combos",
-        "categoryoptioncombouid",
-        "categoryoptioncombocode",
-        "categoryoptioncombo",
-    ),
-    "attributeoptioncombo": ("mechanisms", "uid", "code", "mechanism"),
+# For each kind of export, its id columns and the flat-file columns that they list.
+LISTED_IDS = {
+    "orgunits": {"orgunit_internal_id": "orgunit"},
+    "mechanisms": {"uid": "attributeoptioncombo"},
+    "datasets": {"dataelementuid": "dataelement", "categoryoptioncombouid": "categoryoptioncombo"},
 }
 
 
-def resolve_ids(
-    rows: DataFrame, tables: Mapping[str, DataFrame], schemes: Sequence[str]
-) -> DataFrame:
-    """Each row once per ``id_scheme``, with ids in place of what that scheme takes it to hold.
-
-    Text that identifies nothing, or more than one thing, is marked as in ``code:X1``. It stays
-    readable in messages, and fails validation even if it happens to be an id.
-    """
-    scheme, joined, resolved = F.col("id_scheme"), rows, {}
-    for column, (table, *identifiers) in IDENTIFIERS.items():
-        meanings = _meanings(tables[table].select(*identifiers))
-        by_code, by_name = f"{column}_by_code", f"{column}_by_name"
-        joined = joined.join(lookup(meanings.toDF(column, by_code, by_name)), column, "left")
-        resolved[column] = F.coalesce(
-            F.when(scheme == "code", F.col(by_code)).when(scheme == "name", F.col(by_name)),
-            F.when((scheme != "id") & ~is_blank(column), F.concat_ws(":", scheme, column)),
-            column,
-        )
-    return (
-        joined.withColumn("id_scheme", F.explode(F.lit(list(schemes))))
-        .withColumns(resolved)
-        .select(*rows.columns, "id_scheme")
-    )
-
-
-def _meanings(identifiers: DataFrame) -> DataFrame:
-    """Each text with the one id that it stands for as a code, and the one as a name."""
-
-    def only_id(scheme: str) -> Column:
-        uid = F.when(F.col("scheme") == scheme, F.col("id"))
-        return F.when(F.min(uid) == F.max(uid), F.min(uid))
-
-    texts = identifiers.toDF(*ID_SCHEMES).unpivot("id", ["code", "name"], "scheme", "text")
-    return texts.groupBy("text").agg(only_id("code"), only_id("name"))
-
-
-def in_ids(rows: DataFrame, tables: Mapping[str, DataFrame], id_scheme: str) -> DataFrame:
-    """Rows that were all written in one scheme, with ids in place of their codes or names."""
-    if id_scheme not in ID_SCHEMES:
-        raise ValueError(f"The id scheme must be one of {ID_SCHEMES}, not {id_scheme!r}")
-    if id_scheme == "id":
-        return rows
-    return resolve_ids(rows, tables, [id_scheme]).drop("id_scheme")
-
-
-def import_readiness(
-    flat_rows: DataFrame, references: References, schemes: Sequence[str] = ID_SCHEMES
-) -> DataFrame:
-    """One row per file and id scheme: the rows that fail each check, and whether it is ``ready``.
+def file_findings(flat_rows: DataFrame, references: References) -> DataFrame:
+    """One row per file: the rows that fail each check of this library, and whether it is ``clean``.
 
     Errors, warnings, misplaced reports and broken validation rules all count against a file.
     """
     tables = references.tables
-    key = ["file_id", "id_scheme"]
-    rows = resolve_ids(validation.with_warnings(flat_rows), tables, schemes)
-    checked = validation.with_errors(rows, references)
+    checked = materialize(validation.check_rows(flat_rows, references))
 
     row_checks = (*validation.ERRORS, *validation.WARNINGS, *PLACEMENT_FAULTS)
     placement = (tables["org_units"], tables["org_levels"], tables["mechanisms"])
     counts = (
         with_placement_faults(checked, *placement)
-        .groupBy(*key)
+        .groupBy("file_id")
         .agg(
             F.count("*").alias("n_rows"),
             *[F.count_if(check).alias(f"n_{check}") for check in row_checks],
         )
     )
     broken = (
-        rules.violations(validation.import_rows(checked), tables["validation_rules"], "id_scheme")
-        .groupBy(*key)
+        rules.violations(validation.import_rows(checked), tables["validation_rules"])
+        .groupBy("file_id")
         .agg(F.count("*").alias("n_rule_violation"))
     )
     failed = names_that_hold(
         {check: F.col(f"n_{check}") > 0 for check in (*row_checks, "rule_violation")}
     )
     return (
-        counts.join(broken, key, "left")
+        counts.join(broken, "file_id", "left")
         .fillna({"n_rule_violation": 0})
         .withColumn("failed_checks", listed(failed))
-        .withColumn("ready", F.isnull("failed_checks"))
+        .withColumn("clean", F.isnull("failed_checks"))
     )
+
+
+def ids_in_their_year(flat_rows: DataFrame, exports: Mapping[str, DataFrame]) -> DataFrame:
+    """Per file and kind of export, the rows whose ids were listed in the fiscal year for which they
+    were collected, those listed only in other years, and those that never were.
+
+    ``exports`` has, for each kind in :data:`LISTED_IDS`, ``fiscal_year`` and the id columns.
+    """
+    year = fiscal_year(quarter_index("expected_period"))
+    two_digits = F.lpad((year % 100).cast("string"), 2, "0")
+    file = ["expected_period", "file_id"]
+    in_own_year = F.coalesce(F.array_contains("years", F.col("fiscal_year")), F.lit(False))
+    kinds_of_row = {
+        "n_rows": F.lit(True),
+        "n_listed": in_own_year,
+        "n_other_year": F.isnotnull("years") & ~in_own_year,
+        "n_unknown": F.isnull("years"),
+    }
+    counts = [
+        F.sum(F.when(holds, F.col("count")).otherwise(0)).alias(name)
+        for name, holds in kinds_of_row.items()
+    ]
+
+    def against(table: str) -> DataFrame:
+        ids = list(LISTED_IDS[table].values())
+        records = exports[table].withColumnsRenamed(LISTED_IDS[table])
+        years = records.dropna(subset=ids).groupBy(*ids).agg(F.collect_set("fiscal_year"))
+        # Counting first leaves a hot id one row per file for the join.
+        return (
+            flat_rows.groupBy(*file, *ids)
+            .count()
+            .join(years.toDF(*ids, "years"), ids, "left")
+            .withColumn("fiscal_year", F.concat(F.lit("FY"), two_digits))
+            .groupBy(*file, F.lit(table).alias("tablename"), "fiscal_year")
+            .agg(*counts)
+        )
+
+    return reduce(DataFrame.union, map(against, LISTED_IDS))

@@ -44,8 +44,8 @@ def rule_terms(rules: DataFrame) -> DataFrame:
     )
 
 
-def violations(imported: DataFrame, rules: DataFrame, by: str = "im") -> DataFrame:
-    """One row per site report of a file and rule that it breaks, under the report's ``by``.
+def violations(imported: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per site report of a file and rule that it breaks, under the report's ``im``.
 
     Each element's sum meets only the rules that name it, so the work does not grow with the number
     of reports times the number of rules. A rule that a report has no rows for is not tested. Rows
@@ -60,7 +60,7 @@ def violations(imported: DataFrame, rules: DataFrame, by: str = "im") -> DataFra
     holds = F.coalesce(
         *[F.when(asked == sign, compare(left, right)) for sign, compare in COMPARISONS.items()]
     )
-    report = (by, "file_id", *REPORT_IDS)
+    report = ("im", "file_id", *REPORT_IDS)
     return (
         imported.groupBy(*report, "dataelement")
         .agg(F.sum(F.col("value").try_cast(VALUE_TYPE)).alias("value"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import as_number, is_number
-from tallyhouse.functions.text import is_blank, names_that_hold
+from tallyhouse.functions.text import is_blank, listed, names_that_hold
 from tallyhouse.layout import CELL_IDS, FLAT_COLUMNS
 from tallyhouse.operators.references import References
 from tallyhouse.scale.skew import flag_repeats
@@ -97,6 +97,12 @@ def rejected_rows(checked: DataFrame) -> DataFrame:
     )
 
 
+def marked_rows(checked: DataFrame) -> DataFrame:
+    """Each row with its warnings, and its ``errors`` in alphabetical order or else null."""
+    errors = listed(names_that_hold({name: F.col(name) for name in sorted(ERRORS)})).alias("errors")
+    return checked.select("im", "file_id", "line_no", *FLAT_COLUMNS, errors, *WARNINGS)
+
+
 def findings(checked: DataFrame) -> DataFrame:
     """One row per checked row and ``test`` that flags it, with that test's ``level``."""
     checks = (*ERRORS, *WARNINGS)

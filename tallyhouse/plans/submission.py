@@ -2,22 +2,44 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
-from datetime import date
+from dataclasses import asdict, dataclass
+from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import check_period
-from tallyhouse.operators import import_checks, inbox, validation
+from tallyhouse.operators import id_schemes, inbox, validation
+from tallyhouse.operators.id_schemes import IdSchemes
 from tallyhouse.operators.references import ENRICHMENT_VIEWS, VALIDATION_VIEWS, References
 from tallyhouse.plans import submission_steps as steps
-from tallyhouse.sources.run_folder import RunFolder
-from tallyhouse.sources.storage import run_together
+from tallyhouse.sources.listing import Listing
+from tallyhouse.sources.run_folder import RunFolder, is_stamp
+from tallyhouse.sources.storage import Location, run_together
 
 STAGES = ("ingest", "check", "deliver", "combine")
 
 
+@dataclass(frozen=True)
+class RunOptions:
+    """What a run may do differently.
+
+    It reads the CSV files whose name has a match of ``file_pattern``, by default the period's
+    fiscal label, and that were last modified before ``landed_before``. ``schemes`` say whether the
+    files name things by id, code or name. Without ``exclude_errors`` the import files also keep the
+    rows that the reports list as rejected. For ``repeat_pairs`` see
+    :class:`tallyhouse.operators.references.References`.
+    """
+
+    file_pattern: str | None = None
+    landed_before: datetime | None = None
+    schemes: IdSchemes = IdSchemes()
+    exclude_errors: bool = True
+    repeat_pairs: bool = True
+
+
 class SubmissionRun:
     """One run of the job, identified by its output folder and run stamp.
 
@@ -29,9 +51,8 @@ class SubmissionRun:
     picked up; they need a new stamp.
 
     Every record of a selected file ends up quarantined, unrouted, rejected or imported.
-    ``id_scheme`` says whether the files name things by id, code or name. Without ``exclude_errors``
-    the import files also keep the rows that the reports list as rejected. For ``repeat_pairs`` see
-    :class:`tallyhouse.operators.references.References`.
+    ``file_schemes`` may declare other schemes for single files; see
+    :func:`tallyhouse.operators.id_schemes.translate`.
     """
 
     def __init__(
@@ -43,49 +64,38 @@ class SubmissionRun:
         expected_period: str,
         run_date: date,
         stamp: str,
-        id_scheme: str = "id",
-        exclude_errors: bool = True,
-        repeat_pairs: bool = True,
+        options: RunOptions = RunOptions(),
+        file_schemes: DataFrame | None = None,
     ):
         check_period(expected_period)
         self.spark = spark
         self.input_folder = input_folder
         self.expected_period = expected_period
-        self.id_scheme = id_scheme
-        self.exclude_errors = exclude_errors
+        self.options = options
+        self.file_schemes = file_schemes
         self.folder = RunFolder(spark, output_folder, stamp)
-        self.references = References(tables, run_date, repeat_pairs)
-        self._parameters = {
-            "expected_period": expected_period,
-            "run_date": run_date.isoformat(),
-            "id_scheme": id_scheme,
-            "exclude_errors": exclude_errors,
-            "repeat_pairs": repeat_pairs,
-        }
+        self.references = References(tables, run_date, options.repeat_pairs)
 
     def run(self, until: str = STAGES[-1]) -> None:
         """Do the unfinished stages, up to and including ``until``."""
         actions = dict(zip(STAGES, (self._ingest, self._check, self._deliver, self._combine)))
         wanted = STAGES[: STAGES.index(until) + 1]
-        self._record_parameters()
+        self.folder.claim(
+            input=Location(self.spark, self.input_folder).uri,
+            expected_period=self.expected_period,
+            run_date=self.references.run_date,
+            options=asdict(self.options) | {"file_schemes": self.file_schemes is not None},
+        )
         for stage in wanted:
             self.folder.once(f"stage {stage}", actions[stage])
 
     def structured_output(self) -> DataFrame:
         """The rows of the overall structured output."""
-        self._keep_references()
-        return steps.structured_rows(self.folder, self.references).drop("im")
+        return steps.structured_rows(self.folder)
 
     def reconcile(self) -> DataFrame:
         """The rows that lie in each mechanism's split, import and structured outputs."""
-        return steps.reconcile(self.folder)
-
-    def _record_parameters(self) -> None:
-        record = self.folder.root / "_parameters.json"
-        if not record.exists():
-            record.create_text(json.dumps(self._parameters))
-        elif (earlier := json.loads(record.read_text())) != self._parameters:
-            raise ValueError(f"The run {self.folder.stamp} was started with {earlier}")
+        return steps.reconcile(self.folder).select("im", "n_split", "n_import", "n_output")
 
     def _keep_references(self) -> None:
         """Store the reference views with the run, so that a later start joins the same ones."""
@@ -97,17 +107,23 @@ class SubmissionRun:
 
     def _submitted_rows(self) -> DataFrame:
         rows = inbox.as_submitted_rows(self.folder.read_table("records"), self.expected_period)
-        return import_checks.in_ids(rows, self.references.tables, self.id_scheme)
+        if self.options.schemes == IdSchemes() and self.file_schemes is None:
+            return rows
+        tables, schemes = self.references.tables, self.options.schemes
+        translated = id_schemes.translate(rows, tables, schemes, self.file_schemes)
+        translated = self.folder.write_table("translated", translated)
+        self.folder.write_csv("checks/unresolved", id_schemes.unresolved_texts(translated))
+        return translated.drop("unresolved")
 
     def _ingest(self) -> None:
-        landing, period = self.input_folder, self.expected_period
-
-        def read_files() -> None:
-            files = steps.submitted_files(self.spark, landing, period)
-            records = steps.ingest(self.folder, files)
-            steps.account_for_files(self.folder, landing, period, files, records)
-
-        run_together(self.spark, read_files, self._keep_references)
+        wanted = inbox.is_submission(self.expected_period, self.options.file_pattern)
+        if self.options.landed_before is not None:
+            wanted &= F.col("modified_at") < self.options.landed_before
+        run_together(
+            self.spark,
+            lambda: steps.scan_inbox(self.folder, Listing(self.spark, self.input_folder), wanted),
+            self._keep_references,
+        )
 
     def _check(self) -> None:
         self._keep_references()
@@ -123,7 +139,7 @@ class SubmissionRun:
         run_together(
             self.spark,
             lambda: steps.write_rule_tests(self.folder, checked, self.references),
-            lambda: steps.deliver_validation(self.folder, checked, self.exclude_errors),
+            lambda: steps.deliver_validation(self.folder, checked, self.options.exclude_errors),
             lambda: steps.write_split(self.folder, validation.routed_rows(checked)),
             lambda: steps.write_tests(self.folder, validation.findings(checked)),
         )
@@ -146,10 +162,33 @@ def run_submission(
     expected_period: str,
     run_date: date,
     stamp: str,
+    options: RunOptions = RunOptions(),
+    file_schemes: DataFrame | None = None,
 ) -> DataFrame:
     """Run or resume the quarterly job, and return its overall structured output."""
-    job = SubmissionRun(
-        spark, input_folder, output_folder, tables, expected_period, run_date, stamp
-    )
+    run = (expected_period, run_date, stamp, options, file_schemes)
+    job = SubmissionRun(spark, input_folder, output_folder, tables, *run)
     job.run()
     return job.structured_output()
+
+
+def run_history(spark: SparkSession, output_folder: object) -> DataFrame:
+    """Compare the finished runs in an output folder, from nothing but what they stored.
+
+    Per run and mechanism: the rows split out, imported and enriched, the total imported, and the
+    violations of validation rules.
+    """
+    stamps = filter(is_stamp, Location(spark, output_folder).children())
+    runs = [RunFolder(spark, output_folder, stamp) for stamp in stamps]
+    figures = [
+        steps.reconcile(run).select(
+            F.lit(run.stamp).alias("run_stamp"),
+            F.lit(run.parameter("expected_period")).alias("expected_period"),
+            "*",
+        )
+        for run in runs
+        if run.is_finished(f"stage {STAGES[-1]}")
+    ]
+    if not figures:
+        raise FileNotFoundError(f"There is no finished run in {output_folder}")
+    return reduce(DataFrame.union, figures)

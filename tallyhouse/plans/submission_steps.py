@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import TOTAL_TYPE
+from tallyhouse.functions.numbers import TOTAL_TYPE, as_number, total
 from tallyhouse.layout import FLAT_COLUMNS, REPORT_IDS
+from tallyhouse.notices import warn_for_each
 from tallyhouse.operators import inbox, intake, rules, validation
 from tallyhouse.operators.enrichment import STRUCTURED_COLUMNS, to_structured
 from tallyhouse.operators.references import ENRICHMENT_VIEWS, References
-from tallyhouse.plans.notices import warn_for_each
-from tallyhouse.scale.sizing import is_small
+from tallyhouse.scale.sizing import fits_broadcast
 from tallyhouse.scale.skew import cluster_bulk_for_write, cluster_for_write
-from tallyhouse.sources.csv_files import CsvFiles, file_names, quarantined
+from tallyhouse.sources.csv_files import CsvFiles, quarantined
+from tallyhouse.sources.listing import Listing
 from tallyhouse.sources.run_folder import RunFolder, merge_outputs
 from tallyhouse.sources.storage import run_together
 
@@ -24,10 +25,12 @@ IMPORT, MESSAGES, STRUCTURED = "import", "messages", "structured"
 TEST_PREFIX = "TESTS - "
 RULE_TESTS = f"{TEST_PREFIX}validation_rules"
 
-
-def submitted_files(spark: SparkSession, folder: object, expected_period: str) -> CsvFiles:
-    """The flat files for a period that have landed in a folder."""
-    return CsvFiles.from_folder(spark, folder, where=inbox.is_submission(expected_period))
+_VIOLATION_TYPES = dict.fromkeys(("file_id", *REPORT_IDS), "string") | {
+    "rule_id": "bigint",
+    "left_total": TOTAL_TYPE,
+    "operator": "string",
+    "right_total": TOTAL_TYPE,
+}
 
 
 def ingest(run: RunFolder, files: CsvFiles) -> DataFrame:
@@ -48,13 +51,16 @@ def ingest(run: RunFolder, files: CsvFiles) -> DataFrame:
     return run_together(run.spark, store_records, check_headers)[0]
 
 
-def account_for_files(
-    run: RunFolder, folder: object, expected_period: str, files: CsvFiles, records: DataFrame
-) -> None:
-    """Report what became of every file in the folder, and warn of those that gave nothing."""
-    report = inbox.read_report(file_names(run.spark, folder), expected_period, files, records)
+def scan_inbox(run: RunFolder, landed: Listing, wanted: Column) -> DataFrame:
+    """Ingest the wanted files of a landing folder, and report what became of every file in it.
+
+    A file that cannot be read or gives nothing is warned of, and stops nothing.
+    """
+    files = CsvFiles.from_readable(landed, wanted)
+    report = inbox.read_report(landed.files, wanted, files, ingest(run, files))
     stored = run.write_report("checks/files", report)
     warn_for_each(stored.where("outcome in ('no data', 'unusable')"), "{file_name}: {outcome}")
+    return stored
 
 
 def check_intake(
@@ -144,6 +150,27 @@ def read_imports(run: RunFolder) -> DataFrame:
     return run.read_per_mechanism(IMPORT, FLAT_COLUMNS, IMPORT)
 
 
+def deliver_marked_imports(run: RunFolder, checked: DataFrame, keep_errors: bool) -> DataFrame:
+    """Write import files in which each row names its file, line, ``errors`` and warnings, with the
+    messages and the row counts. Return the rows of those files.
+
+    With ``keep_errors`` rejected rows stay, for partners who correct them in place, and rows
+    without a usable mechanism get an output of their own.
+    """
+    marked = validation.marked_rows(checked if keep_errors else validation.import_rows(checked))
+    counts = checked.groupBy("im").agg(
+        F.count("*").alias("n_rows"), F.count_if(validation.is_rejected()).alias("n_with_errors")
+    )
+    run_together(
+        run.spark,
+        partial(run.write_per_mechanism, "marked_import", marked, IMPORT),
+        partial(write_messages, run, checked),
+        partial(run.write_csv, "error_counts", counts),
+    )
+    written = run.read_per_mechanism("marked_import", marked.drop("im").columns, IMPORT)
+    return written.select(*[F.col(name).cast(kind) for name, kind in marked.dtypes])
+
+
 def write_messages(run: RunFolder, checked: DataFrame) -> None:
     """Write one output per mechanism with findings: a line for each check that it failed."""
     messages = validation.messages(validation.findings(checked))
@@ -181,50 +208,48 @@ def write_rule_tests(run: RunFolder, checked: DataFrame, references: References)
 
 def summarise_rule_tests(run: RunFolder) -> DataFrame:
     """Merge the files of rule violations into one summary, and return it. File ids stay text."""
-    types = dict.fromkeys(("file_id", *REPORT_IDS), "string") | {
-        "rule_id": "bigint",
-        "left_total": TOTAL_TYPE,
-        "operator": "string",
-        "right_total": TOTAL_TYPE,
-    }
-    return _summarise(run, "rule_tests", RULE_TESTS, types)
-
-
-def structured_rows(run: RunFolder, references: References) -> DataFrame:
-    """The import files as the wide structured dataset, with each row's ``im`` and ``filename``."""
-    imported = read_imports(run).select("im", *FLAT_COLUMNS, "filename")
-    return to_structured(imported, references)
+    return _summarise(run, "rule_tests", RULE_TESTS, _VIOLATION_TYPES)
 
 
 def enrich(run: RunFolder, references: References) -> DataFrame:
-    """Write the structured dataset per mechanism and overall, and return the overall rows."""
-    rows = structured_rows(run, references)
-    by_mechanism = rows.drop("filename")
-    if not all(is_small(references.lookup(view)) for view in ENRICHMENT_VIEWS):
+    """Give the rows of the import files their names, once, and write the structured dataset per
+    mechanism and overall from the stored result. Return the overall rows."""
+    rows = to_structured(read_imports(run).select("im", *FLAT_COLUMNS, "filename"), references)
+    if not all(fits_broadcast(references.lookup(view)) for view in ENRICHMENT_VIEWS):
         # The import files are clustered by mechanism, but a shuffle join undoes that.
-        by_mechanism = cluster_bulk_for_write(by_mechanism, "im")
+        rows = cluster_bulk_for_write(rows, "im")
+    stored = run.write_table("enriched", rows)
     run_together(
         run.spark,
-        lambda: run.write_per_mechanism(STRUCTURED, by_mechanism, STRUCTURED),
-        lambda: run.write_csv("structured_overall", rows.drop("im")),
+        lambda: run.write_per_mechanism(STRUCTURED, stored.drop("filename"), STRUCTURED),
+        lambda: run.write_csv("structured_overall", stored.drop("im")),
     )
-    return rows.drop("im")
+    return stored.drop("im")
+
+
+def structured_rows(run: RunFolder) -> DataFrame:
+    """The rows that :func:`enrich` stored and wrote as the overall output."""
+    return run.read_table("enriched").drop("im")
 
 
 def reconcile(run: RunFolder) -> DataFrame:
-    """Count the rows that lie in each mechanism's split, import and structured outputs."""
+    """Per mechanism, the rows that lie in each of its outputs, and the ``total`` imported."""
     outputs = {
         "n_split": ("split", FLAT_COLUMNS, None),
         "n_import": (IMPORT, FLAT_COLUMNS, IMPORT),
+        "n_violations": ("rule_tests", list(_VIOLATION_TYPES), RULE_TESTS),
         "n_output": (STRUCTURED, STRUCTURED_COLUMNS, STRUCTURED),
     }
 
     def lines_of(count: str) -> DataFrame:
-        return run.read_per_mechanism(*outputs[count]).select("im", F.lit(count).alias("output"))
+        value = F.zeroifnull(as_number("value")) if count == "n_import" else F.lit(0)
+        lines = run.read_per_mechanism(*outputs[count])
+        return lines.select("im", F.lit(count).alias("output"), value.alias("imported"))
 
-    first, second, third = run_together(run.spark, *[partial(lines_of, name) for name in outputs])
+    lines = run_together(run.spark, *[partial(lines_of, name) for name in outputs])
     counts = [F.count_if(F.col("output") == name).alias(name) for name in outputs]
-    return first.union(second).union(third).groupBy("im").agg(*counts)
+    imported = total("imported").alias("total")
+    return reduce(DataFrame.union, lines).groupBy("im").agg(*counts[:2], imported, *counts[2:])
 
 
 def _summarise(run: RunFolder, output: str, kind: str, types: dict[str, str]) -> DataFrame:

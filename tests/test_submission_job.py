@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import csv
+import os
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
+from tallyhouse.operators.id_schemes import IdSchemes
 from tallyhouse.plans import submission_steps
-from tallyhouse.plans.submission import SubmissionRun
+from tallyhouse.plans.submission import RunOptions, SubmissionRun, run_history
 from tallyhouse.queries.defaults import RUN_DATE
 from tallyhouse.sources.tables import Tables
 from tests.plain_tables import HEADER
-from tests.support import bag, write_files
+from tests.support import bag, make_unreadable, plan_of, write_files
 
 STAMP = "2025-01-01 000000"
 INBOX = {
@@ -22,17 +25,18 @@ INBOX = {
     "tested,2024Q2,ward,all,north,4\n"
     "tested,2024Q3,ward,all,ended,5\n"
     "tested,2024Q3,ward\n",
-    "FY24Q4 south.csv": "Value,Org Unit,DataElementID,Period,AttrOptionCombo,categoryOptionCombo\n"
+    "_FY24Q4 south.csv": "Value,Org Unit,DataElementID,Period,AttrOptionCombo,categoryOptionCombo\n"
     "-6,town,tested,2024Q3,south,all\n",
     "FY24Q4 no bytes.csv": "",
     "FY24Q3 north.csv": f"{HEADER}\ntested,2024Q3,clinic,all,north,99\n",
+    "FY24Q4/FY23Q1 north.csv": f"{HEADER}\ntested,2024Q3,clinic,all,north,98\n",
 }
 RECONCILED = {("NORTH", 3, 2, 2): 1, ("SandC 2", 1, 1, 1): 1}
 
 
 def job(spark, plain_dir, folder: Path, period: str = "2024Q3", **more) -> SubmissionRun:
     inbox, output, tables = folder / "in", folder / "out", Tables(spark, plain_dir)
-    return SubmissionRun(spark, inbox, output, tables, period, RUN_DATE, STAMP, **more)
+    return SubmissionRun(spark, inbox, output, tables, period, RUN_DATE, STAMP, RunOptions(**more))
 
 
 def written(folder: Path, output: str, *columns: str) -> list[tuple]:
@@ -49,6 +53,7 @@ def snapshot(folder: Path) -> dict[Path, int]:
 def test_every_record_is_accounted_for_and_checks_only_warn(spark, plain_dir, tmp_path, caplog):
     # Deliberately corrupted for the test: every possible byte, as in a renamed workbook.
     (write_files(tmp_path / "in", INBOX) / "FY24Q4 binary.csv").write_bytes(bytes(range(256))[::-1])
+    make_unreadable(tmp_path / "in" / "FY24Q4 locked.csv")
     run = job(spark, plain_dir, tmp_path)
     run.run()
 
@@ -73,7 +78,9 @@ def test_every_record_is_accounted_for_and_checks_only_warn(spark, plain_dir, tm
     assert len(list((tmp_path / "out" / STAMP / "tests").glob("name=* - TESTS - *.csv"))) == 3
     assert dict(written(tmp_path, "checks/files", "file_name", "outcome")) == {
         "FY24Q4 north.csv": "partly read",
-        "FY24Q4 south.csv": "read",
+        "_FY24Q4 south.csv": "read",
+        "FY24Q4 locked.csv": "unreadable",
+        "FY24Q4/FY23Q1 north.csv": "ignored",
         "FY24Q4 no bytes.csv": "no data",
         "FY24Q4 binary.csv": "unusable",
         "FY24Q3 north.csv": "ignored",
@@ -86,6 +93,7 @@ def test_every_record_is_accounted_for_and_checks_only_warn(spark, plain_dir, tm
     ]
     assert written(tmp_path, "structured_overall", "value", "facilityuid", "filename") == overall
     assert sorted(bag(run.structured_output(), "value", "facilityuid", "filename")) == overall
+    assert "Join" not in plan_of(run.structured_output())
     for warning in ("south.csv: extra", "not for 2024Q3", "active: ended", "QUIET", "Rule 2"):
         assert warning in caplog.text
 
@@ -121,10 +129,27 @@ def test_a_stopped_run_resumes_without_redoing_work(spark, plain_dir, tmp_path,
 def test_files_may_name_things_by_code(spark, plain_dir, tmp_path):
     lines = "TESTED,2024Q3,CLINIC,ALL,1,7\nTESTED,2024Q3,clinic,ALL,1,8\n"
     write_files(tmp_path / "in", {"FY24Q4.csv": f"{HEADER}\n{lines}"})
-    job(spark, plain_dir, tmp_path, id_scheme="code").run(until="deliver")
+    job(spark, plain_dir, tmp_path, schemes=IdSchemes("code", "code", "code")).run(until="deliver")
     assert written(tmp_path, "import", "orgunit", "value") == [("clinic", "7")]
     rejected = written(tmp_path, "rejected", "orgunit", "errors")
     assert rejected == [("code:clinic", "unknown_orgunit")]
+    assert written(tmp_path, "checks/unresolved", "text", "reason") == [("clinic", "unknown")]
+
+
+def test_runs_with_their_own_files_and_periods_are_compared_from_their_outputs(
+    spark, plain_dir, tmp_path
+):
+    inbox = write_files(tmp_path / "in", INBOX)
+    os.utime(inbox / "FY24Q4 north.csv", (0, 0))
+    shared = (spark, inbox, tmp_path / "out", Tables(spark, plain_dir))
+    early = RunOptions(landed_before=datetime(2000, 1, 1, tzinfo=UTC))
+    SubmissionRun(*shared, "2024Q3", RUN_DATE, "early", early).run()
+    SubmissionRun(*shared, "2024Q2", RUN_DATE, "spring", RunOptions("^FY24Q[34] ")).run()
+    write_files(tmp_path / "out", {"unfinished/records/part-0": "", "notes.txt": ""})
+    assert set(bag(run_history(spark, tmp_path / "out"))) == {
+        ("early", "2024Q3", "NORTH", 3, 2, 5, 1, 2),
+        ("spring", "2024Q2", "NORTH", 4, 1, 4, 0, 1),
+    }
 
 
 def test_errors_may_be_kept_and_repeated_pairs_folded(spark, plain_dir, tmp_path):
@@ -132,7 +157,7 @@ def test_errors_may_be_kept_and_repeated_pairs_folded(spark, plain_dir, tmp_path
     inbox = write_files(tmp_path / "in", {"FY24Q4.csv": f"{HEADER}\n{lines}"})
     tables = dict(Tables(spark, plain_dir))
     tables["element_combos"] = tables["element_combos"].union(tables["element_combos"])
-    choices = {"exclude_errors": False, "repeat_pairs": False}
-    run = SubmissionRun(spark, inbox, tmp_path, tables, "2024Q3", RUN_DATE, STAMP, **choices)
+    options = RunOptions(exclude_errors=False, repeat_pairs=False)
+    run = SubmissionRun(spark, inbox, tmp_path, tables, "2024Q3", RUN_DATE, STAMP, options)
     run.run()
     assert bag(run.structured_output(), "dataelement", "value") == {("TESTED (N)", "many"): 1}

@@ -1,13 +1,16 @@
-"""Row checks, rules, feedback, enrichment and readiness for import, worked out by hand."""
+"""Row checks, rules, feedback, enrichment and id schemes, worked out by hand."""
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from tallyhouse.layout import FLAT_COLUMNS
-from tallyhouse.operators import import_checks, rules, validation
+from tallyhouse.operators import id_schemes, import_checks, rules, validation
 from tallyhouse.operators.enrichment import to_structured
-from tallyhouse.queries.validation import FILE_VERDICTS_SQL, receiving_system_checks
+from tallyhouse.operators.id_schemes import IdSchemes
+from tallyhouse.queries.validation import FILE_VERDICTS_SQL, file_findings, import_rows_with_errors
 from tests.plain_tables import submitted
 from tests.support import assert_matches_sql, bag, frame
 
@@ -79,32 +82,63 @@ def test_enrichment_keeps_rows_with_unknown_ids_and_ignores_header_case(spark, r
     }
 
 
-def test_a_file_is_ready_only_without_findings_and_under_its_own_scheme(spark, references):
+def test_rejected_rows_are_delivered_with_their_errors_or_left_out(result):
     rows = [
-        submitted(1, 1, "5"),
-        submitted(2, 1, "5", **IN_CODES),
-        submitted(3, 1, "-5", orgunit="area"),
-        submitted(4, 1, "5", **IN_CODES | {"dataelement": "POSITIVE"}),
+        submitted(1, 1, "-5"),
+        submitted(2, 1, " NA", period=""),
+        submitted(3, 1, "5", attributeoptioncombo="ended"),
     ]
-    result = import_checks.import_readiness(frame(spark, "flat_rows", rows), references).collect()
-    assert len(result) == 4 * len(import_checks.ID_SCHEMES)
-    assert {(row.file_id, row.id_scheme) for row in result if row.ready} == {(1, "id"), (2, "code")}
-    failed = {(row.file_id, row.id_scheme): row.failed_checks for row in result}
-    assert failed[3, "id"] == "negative_value, wrong_level, rule_violation"
-    assert failed[4, "code"] == "rule_violation"
-    assert failed[1, "name"] == "unknown_orgunit, unknown_mechanism, unknown_element_combo"
+    columns = "im period value errors negative_value"
+    accepted = ("NORTH", "2024Q3", "-5", None, True)
+    assert result(import_rows_with_errors, columns=columns, flat_rows=rows) == {
+        accepted,
+        ("NORTH", None, " NA", "bad_period, bad_value, missing_key", False),
+        ("unrouted", "2024Q3", "5", "unknown_mechanism", False),
+    }
+    without_errors = partial(import_rows_with_errors, keep_errors=False)
+    assert result(without_errors, columns=columns, flat_rows=rows) == {accepted}
+
+
+def test_a_file_is_clean_only_without_findings_of_any_kind(spark, references):
+    rows = frame(spark, "flat_rows", [submitted(1, 1, "5"), submitted(2, 1, "-5", orgunit="area")])
+    assert bag(import_checks.file_findings(rows, references), "failed_checks", "clean") == {
+        (None, True): 1,
+        ("negative_value, wrong_level, rule_violation", False): 1,
+    }
 
 
-def test_readiness_by_id_agrees_with_the_feedback(spark, odd_dir):
-    by_id = receiving_system_checks(spark, odd_dir).where("id_scheme = 'id'")
+def test_the_findings_per_file_agree_with_the_feedback(spark, odd_dir):
+    found = file_findings(spark, odd_dir)
     sql = f"SELECT file_id, n_rows, n_violations AS n_rule_violation FROM ({FILE_VERDICTS_SQL})"
-    assert_matches_sql(by_id.select("file_id", "n_rows", "n_rule_violation"), odd_dir, sql)
+    assert_matches_sql(found.select("file_id", "n_rows", "n_rule_violation"), odd_dir, sql)
 
 
-def test_a_code_that_two_units_share_resolves_to_neither(spark, references):
+def test_each_file_and_column_is_translated_by_its_own_scheme(spark, references):
     units = references.tables["org_units"].replace("WARD", "CLINIC")
-    rows = frame(spark, "flat_rows", [submitted(1, 1, "5", **IN_CODES)])
-    resolved = import_checks.in_ids(rows, {**references.tables, "org_units": units}, "code")
-    assert bag(resolved, "dataelement", "orgunit") == {("tested", "code:CLINIC"): 1}
+    tables = {**references.tables, "org_units": units}
+    rows = [
+        submitted(1, 1, "5", **IN_CODES),
+        submitted(2, 1, "5", dataelement="RETIRED", orgunit="Ward"),
+        submitted(2, 2, "5", dataelement=None, orgunit="ward"),
+        submitted(3, 1, "5"),
+    ]
+    declared = [("2.csv", None, "name", "id"), ("3.csv", "id", "local", "id")]
+    translated = id_schemes.translate(
+        frame(spark, "flat_rows", rows),
+        tables,
+        IdSchemes("code", "code", "code"),
+        frame(spark, "coded_inbox_schemes", declared),
+    )
+    assert bag(translated, "dataelement", "orgunit", "attributeoptioncombo") == {
+        ("tested", "code:CLINIC", "north"): 1,
+        ("retired", "ward", "north"): 1,
+        (None, "name:ward", "north"): 1,
+        ("tested", "local:clinic", "north"): 1,
+    }
+    assert set(bag(id_schemes.unresolved_texts(translated))) == {
+        ("1.csv", "orgunit", "code", "CLINIC", "ambiguous", 1),
+        ("2.csv", "orgunit", "name", "ward", "unknown", 1),
+        ("3.csv", "orgunit", "local", "clinic", "unknown", 1),
+    }
     with pytest.raises(ValueError, match="id scheme"):
-        import_checks.in_ids(rows, references.tables, "nickname")
+        IdSchemes("nickname")
