@@ -1,19 +1,32 @@
-"""Loading one country's share of the published structured datasets into the warehouse."""
+"""Loading the newest of the published structured datasets into the warehouse."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.operators.published import BY_AREA, BY_SITE, ESTIMATES, Release, newest_releases
+from tallyhouse.functions import csv
+from tallyhouse.functions.text import base_name, extract_or_null
+from tallyhouse.notices import warn_for_each
+from tallyhouse.operators.published import BY_AREA, ESTIMATES, Release, newest_releases
+from tallyhouse.scale.sizing import collect_bounded, lookup
+from tallyhouse.scale.skew import newest
+from tallyhouse.sources.csv_files import CsvFiles
+from tallyhouse.sources.listing import Listing
+from tallyhouse.sources.storage import materialize
+from tallyhouse.sources.stored_exports import TABLE_OF_DATASET
+from tallyhouse.sources.tables import SCHEMAS, typed_records
 from tallyhouse.sources.warehouse import Warehouse, Write
 
 logger = logging.getLogger(__name__)
 
-TABLE_OF_DATASET = {BY_AREA: "psnuxim", BY_SITE: "sitexim", ESTIMATES: "natsubnat"}
+# What a load from files chose, and the records or values that it could not read.
+FILES_TABLE, PROBLEMS_TABLE = "published_files", "published_problems"
 
 
 def load_published(
@@ -39,11 +52,76 @@ def load_published(
         "releases": {name: release.released_at.isoformat() for name, release in releases.items()},
     }
     writes = [Write(table, rows_of(name), "overwrite") for name, table in TABLE_OF_DATASET.items()]
-    warehouse.commit(*writes, published=chosen)
+    warehouse.commit(*writes, drop=(FILES_TABLE, PROBLEMS_TABLE), published=chosen)
     logger.info("Loaded the published datasets: %s", chosen)
     return releases
 
 
+def load_published_files(
+    folder: object,
+    patterns: Mapping[str, str],
+    warehouse: Warehouse,
+    countries: Collection[str] | None = None,
+    dialect: csv.Dialect = csv.TABS,
+) -> None:
+    """Overwrite the three tables from the newest files in a folder of releases.
+
+    ``patterns`` has for each dataset a regular expression that its files' names contain. Where that
+    has a group, the group tells the operating unit, and each unit has its own newest file. Results
+    are kept for the greatest fiscal year in the unit's file by planning area, estimates for all
+    years. Rows without a country, or with one not among ``countries``, are left out.
+
+    Older files are not opened. The chosen files and years go to the table ``published_files``;
+    ragged records, which are left out, and unreadable values, which are null, go to
+    ``published_problems``.
+    """
+    spark = warehouse.spark
+    chosen = materialize(_newest_files(Listing(spark, folder), patterns))
+    found = collect_bounded(chosen.select("dataset", "file"))
+    for dataset in sorted(patterns.keys() - {row.dataset for row in found}):
+        logger.warning("No file in %s matches %s, for %s", folder, patterns[dataset], dataset)
+
+    listing = Listing(spark, folder, sorted({row.file for row in found}))
+    columns = StructType.fromDDL(SCHEMAS["structured_rows"])[2:]
+    files = CsvFiles.from_listing(listing, dialect=dialect)
+    records = typed_records(files, columns, missing=[""], text_of=csv.field_text)
+    problem = F.when(F.isnotnull("problem"), F.struct("line_no", "problem", "line"))
+    records = materialize(records.select("file", "ragged", problem.alias("problem"), "fields.*"))
+
+    sound = records.where("not ragged").join(lookup(chosen), "file")
+    by_area = sound.where(F.col("dataset") == BY_AREA)
+    years = lookup(by_area.groupBy("unit").agg(F.max("fiscal_year").alias("current_year")))
+    country = F.col("country")
+    wanted = sound.where(country.isNotNull() if countries is None else country.isin([*countries]))
+    current = wanted.join(years, "unit").where("fiscal_year = current_year")
+
+    def rows_of(dataset: str) -> DataFrame:
+        rows = (wanted if dataset == ESTIMATES else current).where(F.col("dataset") == dataset)
+        return rows.select(F.col("modified_at").alias("released_at"), *columns.names)
+
+    problems = records.where("problem is not null").select("file", "problem.*")
+    warehouse.commit(
+        *[Write(table, rows_of(name), "overwrite") for name, table in TABLE_OF_DATASET.items()],
+        Write(FILES_TABLE, chosen.join(years, "unit", "left"), "overwrite"),
+        Write(PROBLEMS_TABLE, problems, "overwrite"),
+        published=None,
+    )
+    warn_for_each(warehouse.read(PROBLEMS_TABLE), "Line {line_no} of {file} has {problem}")
+
+
+def _newest_files(listing: Listing, patterns: Mapping[str, str]) -> DataFrame:
+    """The file modified last of each ``dataset`` and ``unit``. Ties go to the greatest path."""
+    matches = [
+        F.struct(
+            F.lit(dataset).alias("dataset"),
+            extract_or_null(base_name("file"), f"(?:{pattern})()").alias("unit"),
+        )
+        for dataset, pattern in patterns.items()
+    ]
+    candidates = listing.files.select("file", "modified_at", F.inline(F.array(*matches))).dropna()
+    return newest(candidates, ["dataset", "unit"], ["modified_at", "file"])
+
+
 def read_published(warehouse: Warehouse) -> DataFrame:
     """The rows of the three tables, each with its ``table_name``."""
     tables = [

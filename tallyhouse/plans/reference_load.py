@@ -6,14 +6,16 @@ import logging
 from collections import defaultdict
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.operators import exports
+from tallyhouse.plans.reference_views import STORED_VIEWS, VIEWS
 from tallyhouse.scale.sizing import collect_bounded, distinct_labels
 from tallyhouse.sources.csv_files import CsvFiles, quarantined
 from tallyhouse.sources.storage import no_rows, run_together
+from tallyhouse.sources.stored_exports import AS_WRITTEN
 from tallyhouse.sources.warehouse import Warehouse, Write
 
 logger = logging.getLogger(__name__)
@@ -22,12 +24,11 @@ DATASETS_TABLE = "datasets"
 QUARANTINE_TABLE = "ragged_records"
 EXPORT_TABLES = (*exports.TABLE_PHRASES.values(), exports.UNKNOWN_TABLE)
 
-# A double keeps fifteen digits. A column with longer numbers is stored as text.
-_DOUBLE_DIGITS = 15
+# The most digits that a double and a decimal keep.
+_DOUBLE_DIGITS, _DECIMAL_DIGITS = 15, 38
 _SPARK_TYPES = {
     "boolean": T.BooleanType(),
     "bigint": T.LongType(),
-    "double": T.DoubleType(),
     "date": T.DateType(),
     "string": T.StringType(),
 }
@@ -42,8 +43,10 @@ def load_references(
 ) -> None:
     """Load the CSV files in a folder, replacing the tables of their kinds in one commit.
 
-    With ``reset`` every other table is dropped too. Column types are chosen from all values of all
-    files of a kind, so no value is lost. Ragged records go to the table ``ragged_records``.
+    With ``reset`` the tables that earlier loads made of other kinds are dropped too; tables of
+    other jobs never are. Column types are chosen from all values of all files of a kind, and a
+    value that its type spells otherwise also keeps its text, in ``_as_written``. Ragged records go
+    to the table ``ragged_records``.
     """
     files = CsvFiles.from_folder(spark, source_folder, where=exports.is_csv())
     sources, kind = exports.classified(files), exports.table_of_file()
@@ -55,6 +58,8 @@ def load_references(
         partial(warehouse.stage, ragged),
     )
     if not tables:
+        if reset and any(table in warehouse for table in EXPORT_TABLES):
+            raise FileNotFoundError(f"There are no exports in {source_folder} to reset with")
         logger.warning("There are no exports in %s; the warehouse is unchanged", source_folder)
         return
 
@@ -63,15 +68,24 @@ def load_references(
         return warehouse.stage(Write(table, rows, "overwrite"))
 
     writes = run_together(spark, *[partial(stage_table, table) for table in tables])
-    warehouse.commit(*writes, ragged, reset=reset)
+    warehouse.commit(*writes, ragged, drop=[*STORED_VIEWS, *(EXPORT_TABLES if reset else ())])
     if exports.UNKNOWN_TABLE in tables:
         logger.warning("Some exports could not be classified; see the table 'unknown'")
 
 
+def run_references(
+    spark: SparkSession, source_folder: object, warehouse: Warehouse, reset: bool = True
+) -> None:
+    """The reference job: :func:`load_references`, then store the levels, country and mechanism
+    views of what is now loaded, each as a table of its name."""
+    load_references(spark, source_folder, warehouse, reset)
+    warehouse.commit(*[Write(name, VIEWS[name](warehouse), "overwrite") for name in STORED_VIEWS])
+
+
 def append_results(files: CsvFiles, warehouse: Warehouse, mode: str = "append") -> None:
     """Write results exports to the ``datasets`` table as text, whatever columns they have."""
     results = exports.classified(files.where(exports.table_of_file() == DATASETS_TABLE))
-    types = dict.fromkeys(results.column_names(), "string")
+    types = dict.fromkeys(results.column_names(), T.StringType())
     warehouse.write(DATASETS_TABLE, _typed_records(results, DATASETS_TABLE, types), mode)
 
 
@@ -88,7 +102,7 @@ def load_results_by_year(files: CsvFiles, warehouse: Warehouse) -> None:
 def manifest(warehouse: Warehouse) -> DataFrame:
     """What the stored export tables hold: rows and filled values per origin and column."""
     tables = [table for table in EXPORT_TABLES if table in warehouse]
-    stored = [_table_manifest(table, warehouse.read(table)) for table in tables]
+    stored = [_table_manifest(table, warehouse.read(table).drop(AS_WRITTEN)) for table in tables]
     return reduce(DataFrame.unionByName, stored, no_rows(warehouse.spark, _MANIFEST_SCHEMA))
 
 
@@ -96,23 +110,42 @@ def _origin_columns(table: str) -> list[str]:
     return ["fiscal_year", "geolevel", *(["dataset"] if table == DATASETS_TABLE else [])]
 
 
-def _storage_types(files: CsvFiles) -> dict[str, dict[str, str]]:
+def _storage_types(files: CsvFiles) -> dict[str, dict[str, T.DataType]]:
     """For each table, its columns in file order with the type in which each is stored."""
-    types: dict[str, dict[str, str]] = defaultdict(dict)
+    types: dict[str, dict[str, T.DataType]] = defaultdict(dict)
     columns = collect_bounded(exports.column_types(files))
     for column in sorted(columns, key=lambda row: (row.position, row.column_name)):
-        too_precise = column.column_type == "double" and column.longest > _DOUBLE_DIGITS
-        stored_as = "string" if too_precise else column.column_type
-        types[column.tablename][column.column_name] = stored_as
+        types[column.tablename][column.column_name] = _storage_type(column)
     return types
 
 
-def _typed_records(sources: CsvFiles, table: str, types: dict[str, str]) -> DataFrame:
+def _storage_type(column: Row) -> T.DataType:
+    """Numbers too long for a double are stored as decimals and, beyond those, as text."""
+    if column.column_type != "double":
+        return _SPARK_TYPES[column.column_type]
+    digits = column.whole_digits + column.decimals
+    if digits <= _DOUBLE_DIGITS:
+        return T.DoubleType()
+    if digits <= _DECIMAL_DIGITS:
+        return T.DecimalType(digits, column.decimals)
+    logger.warning("%s.%s needs %d digits, and is stored as text", *column[:2], digits)
+    return T.StringType()
+
+
+def _typed_records(sources: CsvFiles, table: str, types: dict[str, T.DataType]) -> DataFrame:
     origin = _origin_columns(table)
-    names = [name for name in types if name not in origin]
-    typed = T.StructType([T.StructField(name, _SPARK_TYPES[types[name]]) for name in names])
+    names = [name for name in types if name not in (*origin, AS_WRITTEN)]
+    typed = T.StructType([T.StructField(name, types[name]) for name in names])
     records = sources.records(names).where("not ragged")
-    return records.withColumn("fields", F.col("fields").cast(typed)).select(*origin, "fields.*")
+    records = records.withColumn("typed", F.col("fields").cast(typed))
+    # Text and dates have only one spelling.
+    respelled = [name for name in names if types[name] not in (T.StringType(), T.DateType())]
+    if not respelled:
+        return records.select(*origin, "typed.*")
+    texts = [F.nullif(F.col("fields")[n], F.col("typed")[n].cast("string")) for n in respelled]
+    as_written = F.map_from_arrays(F.lit(respelled), F.array(*texts))
+    differing = F.map_filter(as_written, lambda _, text: text.isNotNull())
+    return records.select(*origin, "typed.*", differing.alias(AS_WRITTEN))
 
 
 def _table_manifest(table: str, rows: DataFrame) -> DataFrame:
