@@ -7,6 +7,7 @@ the first quarter of fiscal year 2025. No expression here depends on the session
 from __future__ import annotations
 
 import re
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from tallyhouse.functions.text import ColumnOrName, as_column, full_match
 
 QUARTER_PATTERN = "[0-9]{4}Q[1-4]"
 _SECONDS_PER_DAY = 86_400
+# The day from which spreadsheets count.
+_SPREADSHEET_EPOCH = date(1899, 12, 30)
 
 
 def iso_date(text: ColumnOrName) -> Column:
@@ -27,6 +30,14 @@ def iso_or_compact_date(text: ColumnOrName) -> Column:
     return iso_date(F.regexp_replace(text, r"\A([0-9]{4})([0-9]{2})([0-9]{2})\z", "$1-$2-$3"))
 
 
+def hand_typed_date(text: ColumnOrName) -> Column:
+    """A day from 1900 on written exactly as ``yyyy-MM-dd`` or ``dd/MM/yyyy``, or a spreadsheet's
+    day number of five digits; else null."""
+    day = iso_date(F.regexp_replace(text, r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$2-$1"))
+    counted = F.date_add(F.lit(_SPREADSHEET_EPOCH), as_column(text).try_cast("int"))
+    return F.when(full_match(text, "[0-9]{5}"), counted).when(F.year(day) >= 1900, day)
+
+
 def utc_date(instant: ColumnOrName) -> Column:
     """The UTC day of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
