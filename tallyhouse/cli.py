@@ -9,55 +9,64 @@ from collections import ChainMap
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import exports
-from tallyhouse.operators.import_checks import ID_SCHEMES
+from tallyhouse.operators.cohort import STUDY_MAPPING
+from tallyhouse.operators.id_schemes import ID_SCHEMES, IdSchemes
+from tallyhouse.operators.published import BY_AREA, BY_SITE, ESTIMATES
 from tallyhouse.operators.references import References
-from tallyhouse.plans import merges, patient_register, reference_load
+from tallyhouse.plans import merges, patient_register, published_load, reference_load, statements
 from tallyhouse.plans.cohort_export import export_cohort
-from tallyhouse.plans.published_load import load_published
-from tallyhouse.plans.submission import STAGES, SubmissionRun
+from tallyhouse.plans.submission import STAGES, RunOptions, SubmissionRun, run_history
 from tallyhouse.queries.index import ready_made_queries
 from tallyhouse.session import cluster_session, local_session
 from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.run_folder import csv_writer
-from tallyhouse.sources.tables import SCHEMAS, Tables
+from tallyhouse.sources.tables import SCHEMAS, TEXT_FORMATS, Tables
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import daily_errors, inbox, labelled_rows, running_totals, status_board
 from tallyhouse.streaming.runner import submitted_rows_stream
 
 SHOWN_ROWS = 50
+# The parameters of ready-made queries that the command line has no default for, and their options.
+_QUERY_OPTIONS = {"output_dir": "output", "expected_period": "period", "country": "country"}
 
 
 def submit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check, split, validate and enrich a folder of partner files, or resume such a run."""
-    tables = ChainMap({}, Tables(spark, args.tables))
+    tables = ChainMap({}, Tables(spark, args.tables, args.references))
     if args.exports:
         files = CsvFiles.from_folder(spark, args.exports, where=exports.is_csv())
         tables["mechanisms"] = exports.newest_register(files)
-    job = SubmissionRun(
-        spark,
-        args.input,
-        args.output,
-        tables,
-        args.period,
-        args.run_date or _day_of(args.stamp),
-        args.stamp,
-        args.id_scheme,
+    usual = args.id_scheme
+    options = RunOptions(
+        file_pattern=args.file_pattern,
+        landed_before=args.landed_before,
+        schemes=IdSchemes(args.element_scheme or usual, args.orgunit_scheme or usual, usual),
         exclude_errors=not args.keep_errors,
         repeat_pairs=not args.unique_pairs,
     )
+    file_schemes = tables["coded_inbox_schemes"] if args.file_schemes else None
+    run = (args.period, args.run_date or _day_of(args.stamp), args.stamp, options, file_schemes)
+    job = SubmissionRun(spark, args.input, args.output, tables, *run)
     job.run(args.until)
     if args.until == STAGES[-1]:
         job.reconcile().orderBy("im").show(SHOWN_ROWS, truncate=False)
 
 
+def history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compare the finished runs of the quarterly job in an output folder."""
+    _deliver(run_history(spark, args.input).orderBy("im", "run_stamp"), args)
+
+
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate and enrich partner files as they land in a folder."""
     references = References(Tables(spark, args.tables), args.run_date or _today())
     warehouse = Warehouse(spark, args.warehouse)
-    job = inbox.watch_inbox(args.input, warehouse, references, args.period, args.interval)
+    job = inbox.watch_inbox(
+        args.input, warehouse, references, args.period, args.interval, args.file_pattern
+    )
     job.awaitTermination()
 
 
@@ -80,7 +89,7 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     schema = SCHEMAS["patient_rows" if args.table == "patients" else "flat_rows"]
     batch = spark.read.schema(schema).parquet(args.input)
     if args.table == "cells":
-        merges.merge_cells(warehouse, batch, batch_name=args.input)
+        merges.merge_cells(warehouse, batch)
     elif args.table == "site-reports":
         merges.replace_site_reports(warehouse, batch)
     else:
@@ -88,42 +97,70 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def load_references(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load a folder of reference exports into a warehouse."""
+    """Load a folder of reference exports into a warehouse, and derive their views."""
     warehouse = Warehouse(spark, args.warehouse)
-    reference_load.load_references(spark, args.input, warehouse, args.reset)
+    reference_load.run_references(spark, args.input, warehouse, args.reset)
     reference_load.manifest(warehouse).show(SHOWN_ROWS, truncate=False)
 
 
 def load_datasets(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load one country's newest published datasets into a warehouse."""
     rows = Tables(spark, args.tables)["structured_rows"]
-    load_published(rows, Warehouse(spark, args.warehouse), args.country)
+    published_load.load_published(rows, Warehouse(spark, args.warehouse), args.country)
+
+
+def load_releases(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the newest files of each published dataset in a folder into a warehouse."""
+    warehouse = Warehouse(spark, args.warehouse)
+    patterns = {BY_AREA: args.by_area, BY_SITE: args.by_site, ESTIMATES: args.estimates}
+    dialect = TEXT_FORMATS[args.format]
+    published_load.load_published_files(args.input, patterns, warehouse, args.countries, dialect)
+    warehouse.read(published_load.FILES_TABLE).show(SHOWN_ROWS, truncate=False)
 
 
 def cohort(spark: SparkSession, args: argparse.Namespace) -> None:
     """Extract the study cohort from each sender's newest patient list."""
-    export_cohort(spark, args.input, args.pattern, args.output)
+    pairs = (column.partition("=") for column in args.column)
+    mapping = STUDY_MAPPING | {target: (names or target).split(",") for target, _, names in pairs}
+    export_cohort(spark, args.input, args.pattern, args.output, mapping)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or write all of them as CSV."""
-    rows = ready_made_queries()[args.name](spark, args.tables)
-    if args.csv:
-        csv_writer(rows).save(args.csv)
-    else:
-        rows.show(SHOWN_ROWS, truncate=False)
+    function = ready_made_queries()[args.name]
+    accepted = inspect.signature(function).parameters
+    given = {"stamp": args.stamp, "run_date": args.run_date or _day_of(args.stamp)}
+    for parameter, option in _QUERY_OPTIONS.items():
+        given[parameter] = value = getattr(args, option)
+        if parameter not in accepted:
+            if value is not None:
+                raise ValueError(f"The query {args.name} takes no --{option}")
+        elif value is None and (option == "output" or accepted[parameter].default is not None):
+            raise ValueError(f"The query {args.name} needs --{option}")
+    taken = {name: value for name, value in given.items() if name in accepted}
+    _deliver(function(spark, args.tables, **taken), args)
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a SQL query on the tables of a warehouse, and show its first rows."""
+    """Run a SQL query, or a saved one by its name, on the tables and views of a warehouse."""
     warehouse = Warehouse(spark, args.warehouse)
     if not warehouse.table_names():
         raise FileNotFoundError(f"There are no tables in {warehouse.root}")
-    warehouse.register_views()
-    for table in (merges.cell_table(warehouse), merges.site_report_table(warehouse)):
-        if table.log in warehouse:
-            table.read().createOrReplaceTempView(table.name)
-    spark.sql(args.statement).show(SHOWN_ROWS, truncate=False)
+    if args.save:
+        statements.save_statement(warehouse, args.save, args.statement)
+    _deliver(statements.run_statement(warehouse, args.statement), args)
+
+
+def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.csv:
+        csv_writer(rows).save(args.csv)
+    else:
+        rows.show(SHOWN_ROWS, truncate=False)
+
+
+def _instant(text: str) -> datetime:
+    given = datetime.fromisoformat(text)
+    return given if given.tzinfo else given.replace(tzinfo=UTC)
 
 
 def _today() -> date:
@@ -150,14 +187,27 @@ def _parser() -> argparse.ArgumentParser:
         "pattern": {"required": True, "help": "regular expression for a sheet's whole path"},
         "run-date": {"type": date.fromisoformat, "help": "default: the day of the stamp, or today"},
         "stamp": {"default": f"{now:%Y-%m-%d %H%M%S}", "help": "an earlier stamp resumes that run"},
+        "file-pattern": {"help": "regular expression in file names; default: the fiscal label"},
+        "landed-before": {"type": _instant, "help": "leave out files modified later; UTC"},
         "id-scheme": {"choices": ID_SCHEMES, "default": "id"},
+        "element-scheme": {"choices": ID_SCHEMES, "help": "default: the id scheme"},
+        "orgunit-scheme": {"choices": ID_SCHEMES, "help": "default: the id scheme"},
+        "file-schemes": {"action": "store_true", "help": "use the table coded_inbox_schemes"},
+        "references": {"help": "take the tables that the folder lacks from this warehouse"},
         "exports": {"help": "take the register from the newest export in this folder"},
         "keep-errors": {"action": "store_true", "help": "leave rejected rows in the import files"},
         "unique-pairs": {"action": "store_true", "help": "one structured row per import row"},
         "until": {"choices": STAGES, "default": STAGES[-1], "help": "the last stage to do"},
         "interval": {"help": "such as '1 minute'; without it the job ends once it has caught up"},
         "reset": {"action": "store_true", "help": "also drop the tables of earlier loads"},
-        "csv": {"help": "a new folder for the result"},
+        "csv": {"help": "a new folder for the whole result"},
+        "save": {"metavar": "NAME", "help": "keep the statement in the warehouse"},
+        "column": {"action": "append", "default": [], "metavar": "TARGET=NAME[,NAME]"},
+        "by-area": {"default": BY_AREA, "help": "pattern; its first group is the operating unit"},
+        "by-site": {"default": BY_SITE, "help": "pattern; its first group is the operating unit"},
+        "estimates": {"default": ESTIMATES, "help": "pattern"},
+        "countries": {"nargs": "+", "help": "default: all"},
+        "format": {"choices": list(TEXT_FORMATS), "default": "txt", "help": "txt has tabs"},
     }
     parser = argparse.ArgumentParser(prog="tallyhouse")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
@@ -171,21 +221,26 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{name}", **options[name])
         return sub
 
-    choices = ("id-scheme", "exports", "keep-errors", "unique-pairs", "until")
-    command(submit, "input", "output", "tables", "period", "run-date", "stamp", *choices)
+    run = ("input", "output", "tables", "period", "run-date", "stamp", "until")
+    sources = ("file-pattern", "landed-before", "references", "exports")
+    schemes = ("id-scheme", "element-scheme", "orgunit-scheme", "file-schemes")
+    command(submit, *run, *sources, *schemes, "keep-errors", "unique-pairs")
+    command(history, "input", "csv")
     live = ("input", "warehouse", "tables", "period", "run-date", "interval")
-    command(watch, *live)
+    command(watch, *live, "file-pattern")
     command(monitor, *live).add_argument("view", choices=("labels", "totals", "errors", "board"))
     stored = ("cells", "site-reports", "patients")
     command(merge, "input", "warehouse").add_argument("table", choices=stored)
     command(load_references, "input", "warehouse", "reset")
     command(load_datasets, "tables", "warehouse", "country")
-    command(cohort, "input", "pattern", "output")
-    names = sorted(ready_made_queries())
-    command(query, "tables", "csv").add_argument(
-        "name", choices=names, metavar="name", help=", ".join(names)
-    )
-    command(sql, "warehouse").add_argument("statement")
+    patterns = ("by-area", "by-site", "estimates")
+    command(load_releases, "input", "warehouse", *patterns, "countries", "format")
+    command(cohort, "input", "pattern", "output", "column")
+    by_name, names = command(query, "tables", "run-date", "stamp", "csv"), ready_made_queries()
+    by_name.add_argument("name", choices=names, metavar="name", help=", ".join(sorted(names)))
+    for option in _QUERY_OPTIONS.values():
+        by_name.add_argument(f"--{option}", help="for the queries that take one")
+    command(sql, "warehouse", "csv", "save").add_argument("statement")
     return parser
 
 

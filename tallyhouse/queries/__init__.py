@@ -1,8 +1,9 @@
 """Ready-made queries over a folder of input tables.
 
-Each function takes a session and that folder, and returns a DataFrame. One that also writes takes
-an ``output_dir``; without it, its files go to scratch space. Outputs that an earlier call finished
-there are kept, so new data needs a new ``output_dir``.
+Each function takes a session and that folder, which may be a warehouse, and returns a DataFrame.
+One that also writes takes an ``output_dir``; without it, its files go to scratch space. They lie in
+a folder named by its ``stamp``. A second call with that stamp resumes the first, and is refused if
+the tables or the parameters have changed.
 
 Where SQL can state a result, a constant beside the function does so in DuckDB's dialect, and the
 tests compare the two.

@@ -31,8 +31,15 @@ def cells_and_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Tab
     return current_cells(tables["flat_rows"]), tables
 
 
-def run_folder(spark: SparkSession, output_dir: str | None) -> RunFolder:
-    return RunFolder(spark, output_dir or scratch_folder(spark, "run"), RUN_STAMP)
+def run_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None, stamp: str, **parameters: object
+) -> RunFolder:
+    """Where a query writes. A folder that other tables or parameters were used for is refused."""
+    if output_dir is None:
+        return RunFolder(spark, scratch_folder(spark, "run"), stamp)
+    run = RunFolder(spark, output_dir, stamp)
+    run.claim(input=Tables(spark, data_dir).signature(), **parameters)
+    return run
 
 
 def warehouse_in(spark: SparkSession, output_dir: str | None) -> Warehouse:

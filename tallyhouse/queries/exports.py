@@ -8,9 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.notices import warn_for_each
 from tallyhouse.operators import exports, mechanisms
 from tallyhouse.plans import reference_load
-from tallyhouse.plans.notices import warn_for_each
 from tallyhouse.queries.defaults import RUN_DATE, warehouse_in
 from tallyhouse.queries.shared_sql import ACTIVE, csv_files, field, iso_day
 from tallyhouse.sources.csv_files import CsvFiles
@@ -123,7 +123,8 @@ SELECT * FROM active"""
 
 def reference_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of each kind of export, judged from every value."""
-    return exports.column_types(_reference_exports(spark, data_dir)).drop("longest", "position")
+    types = exports.column_types(_reference_exports(spark, data_dir))
+    return types.select("tablename", "column_name", "column_type", "n_values")
 
 
 REFERENCE_COLUMN_TYPES_SQL = rf"""

@@ -8,23 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.layout import FLAT_COLUMNS
 from tallyhouse.operators import inbox, intake, profiles
-from tallyhouse.queries.defaults import EXPECTED_PERIOD, RUN_DATE, rows_and_references, run_folder
-from tallyhouse.queries.shared_sql import ACTIVE, IDS, csv_files, field
+from tallyhouse.queries.defaults import (
+    EXPECTED_PERIOD,
+    RUN_DATE,
+    RUN_STAMP,
+    rows_and_references,
+    run_folder,
+)
+from tallyhouse.queries.shared_sql import ACTIVE, IDS, ingested
 from tallyhouse.sources.csv_files import CsvFiles, quarantined
 from tallyhouse.sources.tables import Tables
 
 _REQUIRED = str(list(FLAT_COLUMNS))
 
-INBOX = f"""{csv_files("inbox_lines", "file_name")},
-submissions AS (
-    SELECT file, list_transform(header, lambda n: lower(n)) AS written,
-           list_transform(header, lambda n: CASE lower(n)
-               WHEN 'org unit' THEN 'orgunit' WHEN 'dataelementid' THEN 'dataelement'
-               WHEN 'attroptioncombo' THEN 'attributeoptioncombo' ELSE lower(n) END) AS names
-    FROM files WHERE contains(file, 'FY24Q4') AND ends_with(file, '.csv')),
-ingested AS (
-    SELECT file AS file_name, {", ".join(f"{field(name)} AS {name}" for name in FLAT_COLUMNS)}
-    FROM all_records JOIN submissions USING (file) WHERE NOT ragged)"""
+INBOX = ingested("inbox_lines")
 
 _PER_FILE_AND_OVERALL = """
 scoped AS (
@@ -64,21 +61,22 @@ SELECT file AS file_name, len(written)::INT AS n_columns,
 FROM compared"""
 
 
-def inbox_read_report(
+def inbox_lines_report(
     spark: SparkSession,
     data_dir: str,
     expected_period: str = EXPECTED_PERIOD,
     output_dir: str | None = None,
+    stamp: str = RUN_STAMP,
 ) -> DataFrame:
-    """What became of every file in the inbox. Ragged records are written to a quarantine."""
-    files = _inbox(spark, data_dir)
-    taken = files.where(inbox.is_submission(expected_period))
-    records = taken.raw_records()
-    run_folder(spark, output_dir).write_csv("quarantine", quarantined(records))
-    return inbox.read_report(files.headers, expected_period, taken, records)
+    """What every file kept in the table of inbox lines gives. Ragged records go to a quarantine."""
+    files, wanted = _inbox(spark, data_dir), inbox.is_submission(expected_period)
+    records = files.where(wanted).raw_records()
+    run = run_folder(spark, data_dir, output_dir, stamp, expected_period=expected_period)
+    run.write_csv("quarantine", quarantined(records))
+    return inbox.read_report(files.headers, wanted, files, records)
 
 
-INBOX_READ_REPORT_SQL = f"""
+INBOX_LINES_REPORT_SQL = f"""
 WITH {INBOX},
 counts AS (
     SELECT file, any_value(names) AS names, count(ragged) AS n_records,

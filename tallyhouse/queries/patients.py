@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import cohort, patients, profiles
 from tallyhouse.operators.cells import current_cells
 from tallyhouse.operators.elements import of_indicators
+from tallyhouse.queries.defaults import RUN_STAMP, run_folder
 from tallyhouse.queries.shared_sql import NAMED_CELLS, NUMBER, csv_files, iso_day, quotient
 from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.tables import Tables
@@ -44,6 +45,51 @@ def linelist_header_map(spark: SparkSession, data_dir: str) -> DataFrame:
 LINELIST_HEADER_MAP_SQL = f"WITH {SHEET_COLUMNS} SELECT * FROM sheet_columns"
 
 
+def patient_study_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stamp: str = RUN_STAMP
+) -> DataFrame:
+    """Store and return the cohort with typed dates and numbers, and with what is wrong in them."""
+    run = run_folder(spark, data_dir, output_dir, stamp)
+    typed = cohort.study_table(Tables(spark, data_dir)["patient_rows"])
+    return run.write_table("study_table", typed)
+
+
+def _typed_day(name: str) -> str:
+    turned = f"{name}[7:10] || '-' || {name}[4:5] || '-' || {name}[1:2]"
+    return f"""CASE
+        WHEN regexp_full_match({name}, '[0-9]{{5}}') THEN DATE '1899-12-30' + {name}::INT
+        WHEN regexp_full_match({name}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+            THEN CASE WHEN {name}[7:10] >= '1900' THEN try_cast({turned} AS DATE) END
+        WHEN {name} >= '1900' THEN {iso_day(name)} END"""
+
+
+def _typed_count(name: str) -> str:
+    return f"CASE WHEN regexp_full_match({name}, '[0-9]{{1,9}}') THEN {name}::INT END"
+
+
+_TYPED = {name: _typed_day(name) for name in cohort.STUDY_DATES} | {
+    "age": _typed_count("age"),
+    "last_refill_duration_days": _typed_count("last_refill_duration_days"),
+    "last_viral_load": f"""CASE WHEN last_viral_load IN ('<20', 'undetected') THEN 0
+                                ELSE {_typed_count("last_viral_load")} END""",
+}
+_LOST = [f"if({name} IS NOT NULL AND {_TYPED[name]} IS NULL, '{name}', NULL)" for name in _TYPED]
+PATIENT_STUDY_TABLE_SQL = rf"""
+WITH cohort AS (
+    SELECT row_id, list_date, {", ".join(map(" AS ".join, cohort.COHORT_NAMES.items()))}
+    FROM patient_rows WHERE NOT regexp_matches(current_status, '\p{{Nd}}')),
+typed AS (
+    SELECT * REPLACE ({", ".join(f"{value} AS {name}" for name, value in _TYPED.items())}),
+           nullif(concat_ws(', ', {", ".join(sorted(_LOST))}), '') AS unreadable
+    FROM cohort)
+SELECT *, coalesce(
+    greatest({", ".join(cohort.STUDY_DATES)}) > list_date
+    OR date_of_birth > least(date_of_diagnosis, date_tx_initiation, date_of_last_refill)
+    OR date_of_diagnosis > least(date_tx_initiation, date_of_last_refill)
+    OR date_tx_initiation > date_of_last_refill, false) AS dates_conflict
+FROM typed"""
+
+
 def patient_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of each list: completeness, distinct values, lengths and numeric spread."""
     rows = Tables(spark, data_dir)["patient_rows"]

@@ -5,6 +5,7 @@ operators that they check.
 """
 
 IDS = "dataelement, period, orgunit, categoryoptioncombo, attributeoptioncombo"
+SIX_COLUMNS = (*IDS.split(", "), "value")
 HAS_IDS = " AND ".join(f"{name} IS NOT NULL" for name in IDS.split(", "))
 NUMBER = r"'-?[0-9]{1,12}(\.[0-9]{1,4})?'"
 QUARTER = "'[0-9]{4}Q[1-4]'"
@@ -45,6 +46,20 @@ all_records AS (
     FROM cut JOIN files USING (file) WHERE NOT is_header AND text <> '')"""
 
 
+def ingested(table: str, condition: str = "contains(name, 'FY24Q4')") -> str:
+    """``submissions``: the CSV files of a line table that meet a condition, and their rows."""
+    return f"""{csv_files(table, "file_name")},
+submissions AS (
+    SELECT file, list_transform(header, lambda n: lower(n)) AS written,
+           list_transform(header, lambda n: CASE lower(n)
+               WHEN 'org unit' THEN 'orgunit' WHEN 'dataelementid' THEN 'dataelement'
+               WHEN 'attroptioncombo' THEN 'attributeoptioncombo' ELSE lower(n) END) AS names
+    FROM files WHERE {condition} AND ends_with(name, '.csv')),
+ingested AS (
+    SELECT file AS file_name, {", ".join(f"{field(name)} AS {name}" for name in SIX_COLUMNS)}
+    FROM all_records JOIN submissions USING (file) WHERE NOT ragged)"""
+
+
 END_DAY = f"""coalesce({iso_day("enddate")}, CASE WHEN regexp_full_match(enddate, '[0-9]{{8}}')
     THEN try_cast(enddate[1:4] || '-' || enddate[5:6] || '-' || enddate[7:8] AS DATE) END)"""
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.layout import FLAT_COLUMNS
 from tallyhouse.operators import enrichment, import_checks, rules, validation
 from tallyhouse.operators.references import ENRICHMENT_VIEWS
 from tallyhouse.plans import submission_steps as steps
-from tallyhouse.queries.defaults import rows_and_references, run_folder
+from tallyhouse.queries.defaults import RUN_DATE, RUN_STAMP, rows_and_references, run_folder
 from tallyhouse.queries.shared_sql import ACTIVE, CURRENT_COMBOS, HIERARCHY, IDS, checked
 from tallyhouse.scale.skew import cluster_bulk_for_write, colocate
-from tallyhouse.sources.storage import run_together
+from tallyhouse.sources.storage import materialize, run_together
 
 _CHECKED = checked("flat_rows")
 
@@ -26,7 +28,7 @@ findings AS (
         bad_value, negative_value, duplicate_row))
     WHERE flagged)"""
 
-_VIOLATIONS = """
+VIOLATIONS = """
 violations AS (
     SELECT im, file_id, period, orgunit, attributeoptioncombo, rule_id,
            coalesce(sum(amount) FILTER (list_contains(left_elements, dataelement)), 0)
@@ -68,11 +70,15 @@ STRUCTURED_IMPORTS = _structured("imported", "im || ' - 2025-01-01 000000 - impo
 
 
 def split_by_mechanism(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    stamp: str = RUN_STAMP,
 ) -> DataFrame:
     """Write one CSV output per mechanism, and return the rows as read back from those."""
-    run = run_folder(spark, output_dir)
-    steps.split(run, *rows_and_references(spark, data_dir))
+    run = run_folder(spark, data_dir, output_dir, stamp, run_date=run_date)
+    steps.split(run, *rows_and_references(spark, data_dir, run_date))
     return steps.read_split(run)
 
 
@@ -83,11 +89,15 @@ FROM flat_rows JOIN routes ON uid = attributeoptioncombo"""
 
 
 def validate_submissions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    stamp: str = RUN_STAMP,
 ) -> DataFrame:
     """Write import files, messages, rejected rows and row counts, and return the import rows."""
-    run = run_folder(spark, output_dir)
-    rows = steps.store_checked(run, *rows_and_references(spark, data_dir))
+    run = run_folder(spark, data_dir, output_dir, stamp, run_date=run_date)
+    rows = steps.store_checked(run, *rows_and_references(spark, data_dir, run_date))
     steps.deliver_validation(run, rows)
     columns = ("im", "file_id", "line_no", *FLAT_COLUMNS, *validation.WARNINGS)
     return validation.import_rows(rows).select(*columns)
@@ -98,13 +108,39 @@ WITH {_CHECKED}
 SELECT im, file_id, line_no, {IDS}, value, negative_value, duplicate_row FROM imported"""
 
 
+def import_rows_with_errors(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    stamp: str = RUN_STAMP,
+    keep_errors: bool = True,
+) -> DataFrame:
+    """Write import files that keep rejected rows, each with its errors, and return their rows."""
+    run = run_folder(spark, data_dir, output_dir, stamp, run_date=run_date, keep_errors=keep_errors)
+    rows = steps.store_checked(run, *rows_and_references(spark, data_dir, run_date))
+    return steps.deliver_marked_imports(run, rows, keep_errors)
+
+
+_ERROR_NAMES = ", ".join(f"if({name}, '{name}', NULL)" for name in sorted(validation.ERRORS))
+IMPORT_ROWS_WITH_ERRORS_SQL = f"""
+WITH {_CHECKED}
+SELECT im, file_id, line_no, {", ".join(f"nullif({name}, '') AS {name}" for name in FLAT_COLUMNS)},
+       nullif(concat_ws(', ', {_ERROR_NAMES}), '') AS errors, negative_value, duplicate_row
+FROM checked"""
+
+
 def validation_tests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    stamp: str = RUN_STAMP,
 ) -> DataFrame:
     """Write the offending rows of each check per mechanism, and return them."""
-    run = run_folder(spark, output_dir)
-    found = validation.findings(validation.check_rows(*rows_and_references(spark, data_dir)))
-    stored = run.write_table("findings", found)
+    run = run_folder(spark, data_dir, output_dir, stamp, run_date=run_date)
+    judged = validation.check_rows(*rows_and_references(spark, data_dir, run_date))
+    stored = run.write_table("findings", validation.findings(judged))
     steps.write_tests(run, stored)
     return stored
 
@@ -112,9 +148,9 @@ def validation_tests(
 VALIDATION_TESTS_SQL = f"WITH {_CHECKED}, {_FINDINGS} SELECT * FROM findings"
 
 
-def validation_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_delta(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Parsed against imported rows, per expected period and mechanism."""
-    rows = validation.check_rows(*rows_and_references(spark, data_dir))
+    rows = validation.check_rows(*rows_and_references(spark, data_dir, run_date))
     return validation.row_counts(rows, "expected_period", "im")
 
 
@@ -126,10 +162,17 @@ SELECT expected_period, im, count(*) AS n_parsed, count(*) FILTER (NOT rejected)
 FROM checked GROUP BY expected_period, im"""
 
 
-def merge_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_messages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    stamp: str = RUN_STAMP,
+) -> DataFrame:
     """Write each mechanism's messages, and return the summary merged from those files."""
-    run = run_folder(spark, output_dir)
-    steps.write_messages(run, validation.check_rows(*rows_and_references(spark, data_dir)))
+    run = run_folder(spark, data_dir, output_dir, stamp, run_date=run_date)
+    judged = validation.check_rows(*rows_and_references(spark, data_dir, run_date))
+    steps.write_messages(run, judged)
     return steps.summarise_messages(run)
 
 
@@ -140,37 +183,44 @@ SELECT im, test AS code, level, count(*) AS n_rows FROM findings GROUP BY im, te
 
 
 def merge_rule_tests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    stamp: str = RUN_STAMP,
 ) -> DataFrame:
     """Write each mechanism's rule violations, and return the summary merged from those files."""
-    rows, references = rows_and_references(spark, data_dir)
+    rows, references = rows_and_references(spark, data_dir, run_date)
     judged = validation.with_errors(colocate(rows, "orgunit"), references)
-    run = run_folder(spark, output_dir)
+    run = run_folder(spark, data_dir, output_dir, stamp, run_date=run_date)
     steps.write_rule_tests(run, judged, references)
     summary = steps.summarise_rule_tests(run)
     return summary.withColumn("file_id", summary["file_id"].cast("bigint"))
 
 
-MERGE_RULE_TESTS_SQL = f"WITH {_CHECKED}, {_VIOLATIONS} SELECT * FROM violations"
+MERGE_RULE_TESTS_SQL = f"WITH {_CHECKED}, {VIOLATIONS} SELECT * FROM violations"
 
 
 def partner_feedback(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    stamp: str = RUN_STAMP,
 ) -> DataFrame:
     """Write and return one confirmation or error notice per file. Nothing is sent."""
-    rows, references = rows_and_references(spark, data_dir)
-    judged = validation.check_rows(rows, references)
+    rows, references = rows_and_references(spark, data_dir, run_date)
+    run = run_folder(spark, data_dir, output_dir, stamp, run_date=run_date)
+    judged = materialize(validation.check_rows(rows.drop("line_no", "received_at"), references))
     broken = rules.violations(validation.import_rows(judged), references.tables["validation_rules"])
-    feedback = validation.file_feedback(judged, broken)
-    run = run_folder(spark, output_dir)
-    stored = run.write_table("feedback", feedback)
+    stored = run.write_table("feedback", validation.file_feedback(judged, broken))
     run.write_csv("notices", stored.select("file_id", "file_name", "verdict", "notice"))
     return stored
 
 
 # The feedback but for its notices, which are free text.
 FILE_VERDICTS_SQL = f"""
-WITH {_CHECKED}, {_FINDINGS}, {_VIOLATIONS},
+WITH {_CHECKED}, {_FINDINGS}, {VIOLATIONS},
 files AS (
     SELECT file_id, min(file_name) AS file_name, count(*) AS n_rows,
            count(*) FILTER (rejected) AS n_rejected,
@@ -184,9 +234,9 @@ SELECT *, CASE WHEN n_rejected > 0 THEN 'errors' WHEN n_warned + n_violations >
 FROM files"""
 
 
-def structured_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def structured_preview(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """All submitted rows in the structured layout, unvalidated: unknown ids show as null names."""
-    rows, references = rows_and_references(spark, data_dir)
+    rows, references = rows_and_references(spark, data_dir, run_date)
     flat = rows.select(*FLAT_COLUMNS, rows["file_name"].alias("filename"))
     return enrichment.to_structured(flat, references)
 
@@ -197,11 +247,15 @@ SELECT * EXCLUDE (source_file) FROM structured"""
 
 
 def structured_output(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    stamp: str = RUN_STAMP,
 ) -> DataFrame:
     """Write the import files and the structured dataset made from them, and return the latter."""
-    rows, references = rows_and_references(spark, data_dir)
-    run = run_folder(spark, output_dir)
+    rows, references = rows_and_references(spark, data_dir, run_date)
+    run = run_folder(spark, data_dir, output_dir, stamp, run_date=run_date)
     judged = cluster_bulk_for_write(validation.with_errors(rows, references), "im")
     run_together(
         spark, lambda: steps.write_imports(run, judged), lambda: references.store(*ENRICHMENT_VIEWS)
@@ -213,6 +267,6 @@ STRUCTURED_OUTPUT_SQL = f"""
 WITH {_CHECKED}, {STRUCTURED_IMPORTS} SELECT * EXCLUDE (source_file) FROM structured"""
 
 
-def receiving_system_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each file and id scheme, the failures of every import check and whether none is left."""
-    return import_checks.import_readiness(*rows_and_references(spark, data_dir))
+def file_findings(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """For each file, the rows that fail each of this library's checks, and whether none does."""
+    return import_checks.file_findings(*rows_and_references(spark, data_dir, run_date))

@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import cli
-from tests.plain_tables import HEADER, submitted
-from tests.support import arrow_table, write_files
+from tests.plain_tables import HEADER, PLAIN_REFERENCES, submitted
+from tests.support import arrow_table, write_files, write_tables
 
 
 @pytest.fixture
@@ -35,14 +35,19 @@ def test_submit_stops_after_the_stage_asked_for_and_takes_the_day_from_its_stamp
         command("submit", **run, period="2024Q3", run_date="2025-01-02")
 
 
-def test_loaded_references_can_be_queried_with_sql(command, tmp_path, capsys):
+def test_loaded_references_can_be_queried_with_sql(spark, command, tmp_path, capsys):
     exports = write_files(tmp_path / "in", {"FY24 - Levels.csv": "name3,country\nLand,3\n"})
     command("load-references", "--reset", input=exports, warehouse=tmp_path / "stored")
     no_exports = write_files(tmp_path / "wrong folder", {"notes.txt": "none"})
-    command("load-references", "--reset", input=no_exports, warehouse=tmp_path / "stored")
-    command("sql", "SELECT country + 4000 FROM levels", warehouse=tmp_path / "stored")
+    with pytest.raises(SystemExit, match="no exports"):
+        command("load-references", "--reset", input=no_exports, warehouse=tmp_path / "stored")
+    many = "SELECT explode(sequence(country + 4000, 4102)) FROM levels"
+    command("sql", many, warehouse=tmp_path / "stored", save="many")
     assert "4003" in capsys.readouterr().out
 
+    command("sql", "many", warehouse=tmp_path / "stored", csv=tmp_path / "result")
+    assert spark.read.csv(str(tmp_path / "result"), header=True).count() == 100
+
 
 def test_sql_sees_merged_cells_and_live_totals_after_a_correction(
     command, plain_dir, tmp_path, capsys
@@ -62,5 +67,35 @@ def test_sql_sees_merged_cells_and_live_totals_after_a_correction(
 
 
 def test_a_query_is_written_as_csv(spark, command, plain_dir, tmp_path):
-    command("query", "active_mechanisms", tables=plain_dir, csv=tmp_path / "result")
-    assert spark.read.csv(str(tmp_path / "result"), header=True).count() == 3
+    options = {"tables": plain_dir, "run_date": "2019-01-01"}
+    command("query", "active_mechanisms", **options, csv=tmp_path / "result")
+    assert spark.read.csv(str(tmp_path / "result"), header=True).count() == 4
+
+
+def test_a_query_keeps_its_outputs_and_asks_for_what_it_needs(command, tmp_path):
+    tables = write_tables(tmp_path, PLAIN_REFERENCES | {"flat_rows": [submitted(1, 1, "5")]})
+    command("query", "partner_feedback", tables=tables, output=tmp_path, stamp="2026-03-04 a")
+    assert list((tmp_path / "2026-03-04 a" / "notices").glob("part-*"))
+    for name, options, complaint in [
+        ("partner_feedback", {}, "needs --output"),
+        ("inbox_structure_check", {}, "needs --period"),
+        ("top_sites", {"country": "Land"}, "takes no --country"),
+    ]:
+        with pytest.raises(SystemExit, match=complaint):
+            command("query", name, tables=tables, **options)
+
+
+def test_releases_are_loaded_and_a_cohort_takes_further_columns(spark, command, tmp_path, capsys):
+    files = {
+        "NAT_SUBNAT.txt": "country\ttargets\nLand\t4321\nOther\t1\n",
+        "A_list.csv": "Site,Current Status\nclinic,Active\n",
+    }
+    landing, stored = write_files(tmp_path / "in", files), tmp_path / "stored"
+    command("load-releases", input=landing, warehouse=stored, countries="Land")
+    command("sql", "SELECT sum(targets) FROM natsubnat", warehouse=stored)
+    assert "4321.0" in capsys.readouterr().out
+
+    output = tmp_path / "out"
+    command("cohort", input=landing, pattern=".*csv", output=output, column="facility_uuid=x,site")
+    written = spark.read.csv(str(output / "cohort"), header=True)
+    assert written.first().facility_uuid == "clinic"

@@ -56,9 +56,9 @@ def check(spark, name: str, data_dir: str) -> None:
     assert_matches_sql(rows.drop(*FREE_TEXT), data_dir, STATEMENTS[name])
 
 
-def test_only_estimates_and_import_readiness_lack_a_statement():
+def test_only_estimates_and_file_findings_lack_a_statement():
     exact = {name for name, query in QUERIES.items() if inspect.getmodule(query) is not estimates}
-    assert exact - set(STATEMENTS) == {"receiving_system_checks"}
+    assert exact - set(STATEMENTS) == {"file_findings"}
 
 
 @pytest.mark.parametrize(

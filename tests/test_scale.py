@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import published, reports, validation
+from tallyhouse.operators import org_tree, published, reports, validation
 from tallyhouse.operators.cells import current_cells
 from tallyhouse.operators.enrichment import to_structured
+from tallyhouse.plans import merges
 from tallyhouse.queries.defaults import rows_and_references
+from tallyhouse.queries.validation import partner_feedback, structured_output
 from tallyhouse.scale import sizing, skew
 from tallyhouse.scale.sequences import Sequences, SlicedSequences, sequences_of
 from tallyhouse.sources.storage import (
@@ -21,6 +24,8 @@ from tallyhouse.sources.storage import (
     short_lived_scratch,
 )
 from tallyhouse.sources.tables import Tables
+from tallyhouse.sources.warehouse import Warehouse
+from tests.plain_tables import submitted
 from tests.support import bag, frame, plan_of, settings
 
 
@@ -33,6 +38,26 @@ def skewed(spark):
     return frame(spark, "key string, place int, amount int", random.sample(rows, len(rows)))
 
 
+@pytest.fixture
+def plans_run(spark, monkeypatch) -> Iterator[list[str]]:
+    """The plan of everything that is written or collected from now on."""
+    plans, kind = [], type(spark.range(0))
+    write, collect = kind.write.fget, kind.collect
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(kind, "write", property(lambda rows: write(recorded(rows))))
+    monkeypatch.setattr(kind, "collect", lambda rows: collect(recorded(rows)))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
+
+
+def times_scanned(table: str, plans: list[str]) -> int:
+    return sum("FileScan" in line and table in line for plan in plans for line in plan.splitlines())
+
+
 def test_a_side_is_broadcast_only_under_the_threshold(spark, skewed):
     def join_plan() -> str:
         return plan_of(spark.range(10**9).join(sizing.lookup(skewed.toDF("a", "id", "b")), "id"))
@@ -42,6 +67,13 @@ def test_a_side_is_broadcast_only_under_the_threshold(spark, skewed):
         assert "Broadcast" not in join_plan()
 
 
+def test_a_side_that_is_small_only_while_compressed_is_not_broadcast(spark):
+    padded = materialize(spark.range(100_000).withColumn("text", F.repeat(F.lit("x"), 2_000)))
+    wide = materialize(padded.withColumn("noise", F.xxhash64("id")))
+    assert sizing.is_small(wide) and not sizing.fits_broadcast(wide)
+    assert "Broadcast" not in plan_of(spark.range(10**9).join(sizing.lookup(wide), "id"))
+
+
 def test_a_small_summary_of_a_large_input_is_measured_and_then_broadcast(spark):
     large = spark.range(5_000_000)
     summary = large.groupBy((F.col("id") % 3).alias("id")).count()
@@ -114,6 +146,56 @@ def test_error_checks_and_enrichment_do_not_shuffle_the_submitted_rows(spark, od
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
 
 
+@pytest.mark.parametrize("job", [validation.with_errors, to_structured])
+def test_past_the_broadcast_limit_a_hot_org_unit_is_split_among_tasks(spark, references, job):
+    row = submitted(1, 1, "5")
+    unit = F.when(F.col("id") % 3 == 0, "clinic").otherwise(F.col("id").cast("string"))
+    columns = {name: F.lit(value) for name, value in row.items()} | {"orgunit": unit}
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    for fixed_size in ("routes", "known_pairs", "mechanism_view", "element_view"):
+        references.lookup(fixed_size)
+    with settings(spark, limits):
+        joined = job(spark.range(0, 60_000, 1, 8).withColumns(columns), references)
+        tasks = joined.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert tasks[tasks.id % 3 == 0].task.value_counts().max() <= 20_000 / 4
+
+
+def test_import_files_are_enriched_once_and_feedback_validates_once(
+    spark, odd_dir, plans_run, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10**9)
+    structured_output(spark, odd_dir).collect()
+    assert times_scanned("Format: CSV", plans_run) == 1
+
+    plans_run.clear()
+    partner_feedback(spark, odd_dir).collect()
+    assert times_scanned("flat_rows", [plan for plan in plans_run if "Join" in plan]) == 1
+
+
+def test_a_merge_looks_for_stored_rivals_once(spark, odd_dir, tmp_path, plans_run, as_if_large):
+    rows, warehouse = Tables(spark, odd_dir)["flat_rows"], Warehouse(spark, tmp_path)
+    for _ in range(2):
+        plans_run.clear()
+        merges.merge_cells(warehouse, rows)
+    assert (times_scanned("cells_log", plans_run), times_scanned("flat_rows", plans_run)) == (1, 3)
+
+
+def test_the_tree_is_resolved_on_stored_parents(spark, odd_dir, plans_run, as_if_large):
+    org_tree.with_lineage(Tables(spark, odd_dir)["org_units"]).collect()
+    assert times_scanned("org_units", plans_run) == 3
+
+
+def test_rows_without_an_org_unit_are_no_hot_group(spark, as_if_large):
+    units = [None] * 100 + list(map(str, range(100)))
+    rows = frame(spark, "flat_rows", [submitted(1, n, "1", orgunit=u) for n, u in enumerate(units)])
+    assert "REPARTITION_BY_COL" in plan_of(current_cells(rows))
+
+
 def test_a_large_org_table_joins_on_the_shuffle_that_finds_repeats(spark, odd_dir):
     rows, references = rows_and_references(spark, odd_dir)
     units = references.known_org_units.hint("merge")
