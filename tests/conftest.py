@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -33,6 +33,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -52,6 +54,21 @@ def references(spark, plain_dir) -> References:
     return References(Tables(spark, plain_dir), RUN_DATE)
 
 
+@pytest.fixture
+def result(spark, tmp_path_factory) -> Callable[..., set[tuple]]:
+    """Run a query on the hand-written references and the tables given, and return its rows, which
+    must all differ. ``columns`` names the ones to keep, separated by white space."""
+
+    def run(query: Callable, *arguments: object, columns: str = "*", **tables: list[dict]) -> set:
+        folder = write_tables(tmp_path_factory.mktemp("tables"), PLAIN_REFERENCES | tables)
+        rows = query(spark, folder, *arguments).select(*columns.split()).toArrow().to_pylist()
+        distinct = {tuple(row.values()) for row in rows}
+        assert len(distinct) == len(rows)
+        return distinct
+
+    return run
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Take the paths meant for large data: no broadcasts, hot groups, and files read in splits."""

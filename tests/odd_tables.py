@@ -10,6 +10,7 @@ import csv
 import io
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from itertools import cycle, product
 from random import Random
 
 from tallyhouse.layout import FLAT_COLUMNS
@@ -49,6 +50,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         "validation_rules": _validation_rules(random),
         "structured_rows": _structured_rows(random),
         "patient_rows": _patient_rows(random),
+        **_coded_inbox(random),
     }
 
 
@@ -136,6 +138,27 @@ def _inbox_lines(random: Random) -> list[dict]:
     return rows
 
 
+def _coded_inbox(random: Random) -> dict[str, list[dict]]:
+    """Files that mostly follow the schemes declared for them, and some without a declaration."""
+    orgunits = {"id": UNITS, "code": ["code-1", "code-14"], "name": ["Place u3", "Place u4", "u5"]}
+    mechanisms = {"id": MECHANISMS[:3], "code": ["100", "102"], "name": ["three short words"]}
+    combos = {"id": ["c0"], "code": ["C0"], "name": [COMBOS["c0"]]}
+    lines, declared = [], [{"file_name": "never sent.csv", "id_scheme": "code"}]
+    choices = product([None, "code", "name", "local"], [None, "id", "code", "name"])
+    for number, (for_units, for_rest) in enumerate(choices):
+        about = {"file_name": f"FY24Q4 é{number}.csv"}
+        written = {
+            "orgunit": orgunits.get(for_units, UNITS),
+            "attributeoptioncombo": mechanisms[for_rest or "id"],
+            "categoryoptioncombo": combos[for_rest or "id"],
+        }
+        rows = [_six_columns(random, "2024Q3") | _drawn(random, **written) for _ in range(12)]
+        lines += _file_lines(random, about, list(FLAT_COLUMNS), [[*row.values()] for row in rows])
+        if number:
+            declared.append(about | {"orgunit_scheme": for_units, "id_scheme": for_rest})
+    return {"coded_inbox_lines": lines, "coded_inbox_schemes": declared}
+
+
 def _export_lines(random: Random) -> list[dict]:
     level = ["3", "10", "007", "1234567890", "x"]
     levels = {
@@ -300,6 +323,7 @@ def _element_combos(random: Random) -> list[dict]:
                     "dataelementuid": element,
                     "shortname": indicator and _mostly(random, [f"{indicator} (N)"], [None], 0.2),
                     "categoryoptioncombouid": combo,
+                    "categoryoptioncombocode": combo.upper(),
                     "categoryoptioncombo": combo_name,
                 }
                 for form in forms
@@ -334,6 +358,8 @@ def _structured_rows(random: Random) -> list[dict]:
         )
         for _ in range(400)
     ]
+    units = cycle(["Velmora", 'A/B_"é"\t', "", None])
+    rows = [row | {"operatingunit": unit, "psnu": " NA"} for row, unit in zip(rows, units)]
     return [*rows, *random.sample(rows, 60), rows[0] | {"dataset": "Released once"}]
 
 

@@ -55,6 +55,12 @@ def submitted(file_id: int, line_no: int, value: str | None, day: int = 1, **mor
     } | more
 
 
+def export(path: str, *lines: str, day: int = 1) -> list[dict]:
+    """A file as rows of the table of export lines."""
+    about = {"file_path": path, "modified_at": datetime(2024, 10, day, tzinfo=UTC)}
+    return [about | {"line_no": line_no, "line": line} for line_no, line in enumerate(lines)]
+
+
 _SIDES = {"left_elements": ["positive"], "right_elements": ["tested"]}
 
 PLAIN_REFERENCES = {
