@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.scale.skew import shuffle_partitions
+from tallyhouse.scale.skew import hot_condition, shuffle_partitions
+from tallyhouse.sources.storage import materialize
 
 # A group below this size is never worth a join of its own.
 MIN_HOT_ROWS = 1_000
@@ -45,3 +46,13 @@ def attach(
     is_hot = F.col(key).isin(hot)
     in_place = rows.where(is_hot).join(F.broadcast(per_key.where(is_hot)), key, how)
     return rows.where(~is_hot).join(per_key, key, how).unionByName(in_place)
+
+
+def with_group_size(rows: DataFrame, key: str) -> DataFrame:
+    """Add the ``count`` of each row's key. That takes one shuffle, which hot keys stay out of."""
+    size = F.count("*").over(Window.partitionBy(key))
+    if (is_hot := hot_condition(rows, [key])) is None:
+        return rows.withColumn("count", size)
+    sizes = materialize(rows.where(is_hot).groupBy(key).count())
+    counted = attach(rows.where(is_hot), sizes, key, hot=hot_among(sizes, key))
+    return rows.where(~is_hot).withColumn("count", size).unionByName(counted)

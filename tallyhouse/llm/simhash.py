@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import corpus
 from tallyhouse.llm.batches import as_bytes, map_texts
 from tallyhouse.llm.components import connected_components
-from tallyhouse.llm.hot_keys import attach, hot_among
+from tallyhouse.llm.hot_keys import attach, hot_among, with_group_size
 from tallyhouse.sources.storage import materialize
 
 SHINGLE_WORDS = 3
@@ -111,8 +111,7 @@ def _shared_signatures(members: DataFrame, cuts: list[tuple[int, int, int]]) ->
         F.expr("wildcards | wildcard").alias("wildcards"),
         F.expr("open_bits ^ segment").alias("open_bits"),
     )
-    sizes = materialize(signed.groupBy("signature").count().where("count > 1"))
-    return materialize(attach(signed, sizes, "signature", hot=hot_among(sizes, "signature")))
+    return materialize(with_group_size(signed, "signature").where("count > 1"))
 
 
 def _verified(members: DataFrame, max_distance: int) -> DataFrame:
