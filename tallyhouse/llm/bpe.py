@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import corpus
-from tallyhouse.llm.batches import as_bytes, as_lists, map_texts, offsets_of
-from tallyhouse.llm.bpe_merges import Merges
+from tallyhouse.llm.batches import as_lists, map_texts
+from tallyhouse.llm.bpe_merges import Merges, Words
 from tallyhouse.sources.storage import Location
 
 # A task forgets the stretches it has encoded once they take this much memory.
@@ -56,26 +56,28 @@ class Codec:
         self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         names = {number: token for token, number in (vocab | self._added).items()}
         self._names = pa.array(map(names.get, range(max(names) + 1)), pa.string())
-        self._inner = {token: number for token, number in vocab.items() if len(token) == 1}
-        self._final = {token[0]: number for token, number in vocab.items() if token[1:] == suffix}
+        self._inner, self._final = _letter_ids(vocab, ""), _letter_ids(vocab, suffix)
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         merges = [(vocab[left], vocab[right], vocab[left + right]) for left, right in pairs]
         self.merges = Merges(np.array(merges, int), len(self._names))
 
-        spaced = list(self._words("a b\tc\n d\r\x0b\x0ce"))
-        self._drops_white_space = spaced == [word for text in "abcde" for word in self._words(text)]
-        self._cache: dict[bytes, bytes] = {}
+        self._drops_white_space = self._words("a b\tc\n d\r\x0b\x0ce") == list("abcde")
+        self._cache: dict[str, bytes] = {}
         self._cached_bytes = 0
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        split = bytes.split if self._drops_white_space else lambda text: [text]
-        stretches = list(map(split, as_bytes(texts)))
+        whole = as_lists(texts, np.ones(len(texts), int))
+        split = pc.ascii_split_whitespace(texts) if self._drops_white_space else whole
+        stretches = split.flatten().dictionary_encode()
+        distinct = stretches.dictionary.to_numpy(zero_copy_only=False).tolist()
         if self._cached_bytes > CACHE_BYTES:
             self._cache, self._cached_bytes = {}, 0
-        self._learn(list(set(chain.from_iterable(stretches)).difference(self._cache)))
-        packed = [b"".join(map(self._cache.__getitem__, text)) for text in stretches]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return as_lists(ids, [len(text) // ids.itemsize for text in packed])
+        self._learn([stretch for stretch in distinct if stretch not in self._cache])
+
+        packed = pa.array(map(self._cache.get, distinct), pa.binary()).take(stretches.indices)
+        per_text = pc.binary_join(pa.ListArray.from_arrays(split.offsets, packed), b"").to_pylist()
+        ids = np.frombuffer(b"".join(per_text), np.int32)
+        return as_lists(ids, [len(text) // ids.itemsize for text in per_text])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Null ids and ids without a token are skipped. With no decoder, spaces join the tokens."""
@@ -88,31 +90,43 @@ class Codec:
             return pc.binary_join(tokens, " ")
         return pa.array(map(self._decoder.decode, tokens.to_pylist()), pa.string())
 
-    def _learn(self, stretches: list[bytes]) -> None:
+    def _learn(self, stretches: list[str]) -> None:
         """Encode new stretches together, and remember their ids as packed bytes."""
-        letters, word_lengths, word_ends = [], [], [0]
+        words, word_ends, added = [], [0], {}
         for stretch in stretches:
-            for word in self._words(stretch.decode()):
-                letters += word
-                word_lengths.append(len(word))
-            word_ends.append(len(word_lengths))
-        word_no = np.arange(len(word_lengths)).repeat(word_lengths)
-        tokens, token_word = self.merges.encode(np.array(letters, int), word_no)
+            for part in self._around_added.split(stretch):
+                if part in self._added:
+                    added[len(words)] = self._added[part]
+                    words.append(" ")
+                else:
+                    words += self._words(part)
+            word_ends.append(len(words))
+
+        tokens, token_word = self.merges.encode(*self._letters(words, added))
         packed, ends = tokens.astype(np.int32).tobytes(), 4 * token_word.searchsorted(word_ends)
         self._cache.update(zip(stretches, (packed[a:b] for a, b in pairwise(ends.tolist()))))
-        self._cached_bytes += len(packed) + len(letters) + CACHE_ENTRY_BYTES * len(stretches)
-
-    def _words(self, text: str) -> Iterator[list[int]]:
-        """Each word as the ids of its known letters. An added token is a word of one letter."""
-        for part in filter(None, self._around_added.split(text)):
-            if part in self._added:
-                yield [self._added[part]]
-                continue
-            if self._normalizer is not None:
-                part = self._normalizer.normalize_str(part)
-            for word, _ in self._pre_tokenizer.pre_tokenize_str(part):
-                letters = [*map(self._inner.get, word[:-1]), self._final.get(word[-1])]
-                yield [n for n in letters if n is not None] if None in letters else letters
+        self._cached_bytes += 2 * len(packed) + CACHE_ENTRY_BYTES * len(stretches)
+
+    def _words(self, text: str) -> list[str]:
+        normal = text if self._normalizer is None else self._normalizer.normalize_str(text)
+        return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
+
+    def _letters(self, words: list[str], added: dict[int, int]) -> Words:
+        """The ids of the words' known letters. A word whose number is in ``added`` is that id."""
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        lengths = np.fromiter(map(len, words), int, len(words))
+        letters, last = self._inner.take(codes, mode="clip"), lengths.cumsum() - 1
+        letters[last] = self._final.take(codes[last], mode="clip")
+        letters[last[list(added)]] = list(added.values())
+        return letters[letters >= 0], np.arange(len(words)).repeat(lengths)[letters >= 0]
+
+
+def _letter_ids(vocab: dict[str, int], suffix: str) -> np.ndarray:
+    """By code point, the id of a letter with this suffix; -1 if there is none, and at the end."""
+    known = {ord(token[0]): number for token, number in vocab.items() if token[1:] == suffix}
+    ids = np.full(max(known) + 2, -1)
+    ids[list(known)] = list(known.values())
+    return ids
 
 
 def read_codec(spark: SparkSession, path: object) -> Codec:
