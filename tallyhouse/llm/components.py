@@ -23,10 +23,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = F.array(_link("node", "other"), _link("other", "node"))
     edges = materialize(links.toDF("node", "other").select(F.inline(ends)))
-    rounds: list[tuple[DataFrame, list]] = []
+    rounds: list[tuple[DataFrame, dict]] = []
     while n_edges := edges.count():
         tasks = -(-n_edges // LINKS_PER_TASK)
-        hot = hot_keys(edges, "node") if tasks > 1 else []
+        hot = hot_keys(edges, "node") if tasks > 1 else {}
         first = F.min(F.least(_ranked("node", len(rounds)), _ranked("other", len(rounds))))
         leaders = edges.groupBy("node").agg(first["id"].alias("leader"))
         leaders = materialize(leaders.coalesce(tasks))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import corpus
-from tallyhouse.llm.hot_keys import attach
+from tallyhouse.llm.hot_keys import attach, hot_keys, salted_join
 from tallyhouse.llm.sieve import any_of, sift
 from tallyhouse.scale.sizing import lookup
 from tallyhouse.sources.storage import materialize
@@ -92,11 +92,13 @@ def _seeds(texts: DataFrame, rule: OverlapRule, filler: int) -> DataFrame:
     )
 
 
-def _verified(passages: DataFrame, item_seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+def _verified(hits: DataFrame, item_seeds: DataFrame, rule: OverlapRule) -> DataFrame:
     """For each passage around a seed, the item that fits it best, if any fits well enough.
 
     ``agreeing`` has a bit for each token that is equal on both sides and lies in a passing window.
+    A passage that many documents share is verified once.
     """
+    passages = hits.select("passage", "seed", "around").distinct()
     needed = F.least("n_tokens", F.lit(rule.window - rule.substitutions)).alias("needed")
     items = item_seeds.groupBy("seed", F.col("around").alias("expected"), needed).agg(
         F.min(F.struct("item_id", F.col("at").alias("item_at"))).alias("place")
@@ -111,7 +113,7 @@ def _verified(passages: DataFrame, item_seeds: DataFrame, rule: OverlapRule) ->
     agreeing = any_of([where(F.bit_count(bits) >= F.col("needed"), bits) for bits in windows])
     best = F.min(F.struct(-F.bit_count("agreeing"), "place", "agreeing")).alias("best")
     return (
-        passages.join(items, "seed")
+        salted_join(passages, items, "seed", "passage", hot_keys(hits, "seed"))
         .withColumn("equal", equal)
         .withColumn("agreeing", agreeing)
         .groupBy("passage")
@@ -138,9 +140,7 @@ def find_overlaps(
     hits, _ = sift(_seeds(texts, rule, filler=0), F.col("seed"), item_seeds.select("seed"))
     hits = materialize(hits.withColumn("passage", F.xxhash64("seed", "around")).drop("n_tokens"))
 
-    # A passage that many documents share is verified once.
-    passages = hits.select("passage", "seed", "around").distinct()
-    verified = materialize(_verified(passages, item_seeds, rule))
+    verified = materialize(_verified(hits, item_seeds, rule))
     positions = F.sequence(F.lit(0), F.lit(rule.lead + rule.window - 1))
     agreeing = F.filter(positions, lambda n: F.getbit("agreeing", n) == 1)
     alignment = ["doc_id", "text_hash", "item_id", "shift"]

@@ -1,7 +1,9 @@
-"""Looking up one row per key for a table in which some keys hold a large share of the rows."""
+"""Joins and counts over a table in which some keys hold a large share of the rows."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,28 +14,27 @@ from tallyhouse.sources.storage import materialize
 MIN_HOT_ROWS = 1_000
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys that hold more than half a task's fair share of a stored table.
-
-    There are fewer than twice as many of them as there are tasks.
-    """
+def hot_keys(rows: DataFrame, key: str) -> dict:
+    """The keys that hold more than half a task's fair share of a stored table, each with the number
+    of such parts that it fills. There are fewer than twice as many of them as there are tasks."""
     return _above_fair_share(rows.groupBy(key).count(), key, rows.count())
 
 
-def hot_among(sizes: DataFrame, key: str) -> list:
+def hot_among(sizes: DataFrame, key: str) -> dict:
     """:func:`hot_keys` from a stored table that has each key's ``count``."""
     return _above_fair_share(sizes, key, sizes.agg(F.sum("count")).first()[0] or 0)
 
 
-def _above_fair_share(sizes: DataFrame, key: str, total: int) -> list:
+def _above_fair_share(sizes: DataFrame, key: str, total: int) -> dict:
     if total <= MIN_HOT_ROWS:
-        return []
+        return {}
     limit = max(MIN_HOT_ROWS, total // (2 * shuffle_partitions(sizes.sparkSession)))
-    return [row[key] for row in sizes.where(F.col("count") > limit).select(key).collect()]
+    n_parts = F.ceil(F.col("count") / limit)
+    return dict(sizes.where(n_parts > 1).select(key, n_parts).collect())
 
 
 def attach(
-    rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner", hot: list | None = None
+    rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner", hot: Collection | None = None
 ) -> DataFrame:
     """Join a stored table with one that has a single row per key. No key may be null.
 
@@ -43,11 +44,25 @@ def attach(
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(per_key, key, how)
-    is_hot = F.col(key).isin(hot)
+    is_hot = F.col(key).isin(*hot)
     in_place = rows.where(is_hot).join(F.broadcast(per_key.where(is_hot)), key, how)
     return rows.where(~is_hot).join(per_key, key, how).unionByName(in_place)
 
 
+def salted_join(rows: DataFrame, partners: DataFrame, key: str, by: str, hot: dict) -> DataFrame:
+    """An inner join in which a key may have any number of partners.
+
+    The rows of a hot key are dealt out by the column ``by``, and each part gets its partners.
+    """
+    if not hot:
+        return rows.join(partners, key)
+    parts_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    n_parts = F.when(F.col(key).isin(*hot), parts_of[F.col(key)]).otherwise(1).cast("long")
+    dealt = rows.withColumn("salt", F.pmod(F.xxhash64(by), n_parts))
+    copies = partners.withColumn("salt", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    return dealt.join(copies, [key, "salt"]).drop("salt")
+
+
 def with_group_size(rows: DataFrame, key: str) -> DataFrame:
     """Add the ``count`` of each row's key. That takes one shuffle, which hot keys stay out of."""
     size = F.count("*").over(Window.partitionBy(key))

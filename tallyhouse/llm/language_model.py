@@ -186,7 +186,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
                  unlisted array<string>"""
     scanned = map_texts(docs.select(corpus.doc_id(), corpus.whole_text()), compute, results)
     scanned = materialize(scanned.withColumn("row_no", F.monotonically_increasing_id()))
-    # No key of this join is hot: a word that is not listed is rarer than all that are.
+    # Frequent words never reach this join: an unlisted word is rarer than all listed ones.
     rare = (
         scanned.select("row_no", F.explode("unlisted").alias("word"))
         .join(model.word_counts, "word")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import batches, corpus, sieve
 from tallyhouse.llm.components import connected_components
-from tallyhouse.llm.hot_keys import attach, hot_keys, with_group_size
+from tallyhouse.llm.hot_keys import attach, hot_keys, salted_join, with_group_size
 from tallyhouse.llm.versions import Versions
 from tallyhouse.sources.storage import Location
 from tests.llm.samples import documents
@@ -30,7 +30,7 @@ def test_rows_of_a_hot_key_stay_spread_over_their_tasks(spark, how):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(0, 9_000, 1, 6).select(key)
     per_key = spark.range(0, 9_000, 2).select(F.col("id").alias("key"), F.lit("found"))
-    assert hot_keys(rows, "key") == [0]
+    assert hot_keys(rows, "key") == {0: 3}
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = attach(rows, per_key, "key", how)
         assert bag(joined) == bag(rows.join(per_key, "key", how))
@@ -38,6 +38,20 @@ def test_rows_of_a_hot_key_stay_spread_over_their_tasks(spark, how):
     assert max(per_task.values()) == 500
 
 
+def test_a_hot_key_with_several_partners_is_dealt_out_and_meets_them_all(spark):
+    rows = spark.range(9_000).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
+    partners = frame(spark, "key long, n int", [(0, 1), (0, 2), (1, 3), (-1, 4)])
+    spread_out = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, spread_out):
+        joined = salted_join(rows, partners, "key", "id", hot_keys(rows, "key"))
+        assert bag(joined) == bag(rows.join(partners, "key"))
+        per_task = bag(joined.select("key", F.spark_partition_id()))
+    assert max(per_task.values()) < 6_000
+
+
 def test_group_sizes_are_right_for_hot_and_ordinary_keys(spark, as_if_large, as_if_skewed):
     rows = spark.range(300).select(F.greatest(F.col("id") % 150, F.lit(49)).alias("key"))
     expected = {(49, 100): 100} | {(key, 2): 2 for key in range(50, 150)}
