@@ -65,7 +65,6 @@ class _Open(NamedTuple):
     region: Region
     container: int
     in_link: bool
-    hidden: bool
 
 
 @dataclass(slots=True)
@@ -79,14 +78,14 @@ class Block:
 class _Cutter:
     def __init__(self):
         self.blocks: list[Block] = []
-        self._open = [_Open("", Region.UNMARKED, -1, False, False)]
+        self._open = [_Open("", Region.UNMARKED, -1, False)]
         self._n_open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_letters = 0
 
     def add_text(self, source: str) -> None:
         inner = self._open[-1]
-        if not inner.hidden:
+        if inner.region is not Region.FURNITURE:
             text = html.unescape(LONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source
             self._parts.append(text)
             if inner.in_link:
@@ -113,8 +112,7 @@ class _Cutter:
         outer = self._open[-1]
         region = _region(name, attributes, outer.region)
         container = position if name in BLOCK and name not in PARAGRAPHS else outer.container
-        hidden = outer.hidden or region is Region.FURNITURE
-        self._open.append(_Open(name, region, container, outer.in_link or name == "a", hidden))
+        self._open.append(_Open(name, region, container, outer.in_link or name == "a"))
         self._n_open[name] += 1
 
     def end(self, name: str) -> None:
@@ -133,10 +131,13 @@ def _n_letters(text: str) -> int:
 
 
 def _region(name: str, attributes: str, outer: Region) -> Region:
+    # Some sites wrap the whole page in a form, and some never close their header.
+    if name == "main":
+        return max(outer, Region.MAIN)
     if outer is Region.FURNITURE or name in ("html", "body", "a"):
         return outer
     values = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
-    if name == "main" or values.get("role") == "main":
+    if values.get("role") == "main":
         return max(outer, Region.MAIN)
     if "hidden" in values or INVISIBLE.search(values.get("style", "")):
         return Region.FURNITURE

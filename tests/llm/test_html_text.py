@@ -84,6 +84,7 @@ def test_furniture_goes_even_if_it_reads_like_prose(furniture):
         ('<div class="has-sidebar"><main><p>x</p></main></div><p>y', "x"),
         ('<article><p>see <a href="x">the notes</a></p></article>', "see the notes"),
         ("<article><b><p>x</b> y</article>z", "x y"),
+        ("<form><header>Site<main>x</main></form>", "x"),
         ("<p>x<script>never closed", "x"),
         ('<p>x<a href="never closed', "x"),
         ("<p>&#" + "9" * 5_000 + ";&#000000065;", "\N{REPLACEMENT CHARACTER}A"),
