@@ -39,6 +39,11 @@ def text_hash() -> Column:
     return F.xxhash64(whole_text()).alias("text_hash")
 
 
+def lot_of(*columns: Column | str) -> Column:
+    """A pseudo-random number from 0 to below 1 that depends only on the columns."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
+
+
 def fold_of(folds: int) -> Column:
     """A stable split of the documents by their id. It is null where the id is."""
     return F.crc32(F.col("doc_id").cast("string")) % folds

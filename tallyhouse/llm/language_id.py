@@ -112,7 +112,7 @@ def fit_centroids(
     Document frequencies cover all of them. A language's centroids are fitted, in a task of its own,
     on a pseudo-random sample of at most ``sample_per_language`` whole texts.
     """
-    lot = F.shiftrightunsigned(F.xxhash64(corpus.whole_text(), corpus.doc_id()), 11) / 2.0**53
+    lot = corpus.lot_of(corpus.whole_text(), corpus.doc_id())
     texts = labelled.select("lang", _lettered_text(), lot.alias("lot"))
     texts = texts.where("lang is not null and text != ''")
     sizes = dict(collect_bounded(texts.groupBy("lang").count()))

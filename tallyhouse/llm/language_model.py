@@ -109,7 +109,7 @@ def train(
     n_texts = texts.count()
     by_ending = counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect()
     ending, n_tokens, n_distinct = np.array(by_ending, np.int64).reshape(-1, 3).T
-    top = counts.orderBy(F.desc("n"), "word").limit(listed_words).toArrow()
+    top = _most_frequent(counts, listed_words)
 
     top_counts, top_endings = top["n"].to_numpy(), top["ending"].to_numpy()
     modelled = top_counts[:modelled_words] + 1
@@ -123,7 +123,7 @@ def train(
     network = LogBilinear.untrained(masses, dimensions)
     # Training needs no counts, and finds an ending as fast as it would look it up.
     modelled_only = replace(vocabulary, words=vocabulary.words.take(np.arange(len(modelled))))
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
+    lot = corpus.lot_of("doc_id")
     for round_no, (low, high) in enumerate(pairwise((0, *ROUND_ENDS))):
         share = texts.where((lot >= low) & (lot < high)).select("text")
         network = _train_round(share, modelled_only, network, round_no)
@@ -131,6 +131,18 @@ def train(
     return LanguageModel(counts, n_texts, all_tokens, all_distinct, vocabulary, masses, network)
 
 
+def _most_frequent(counts: DataFrame, n_words: int) -> pa.Table:
+    """The top of a table of counts. A histogram first rules out the long tail, of which every task
+    would otherwise send its own best to the one that picks the winners."""
+    bands = counts.groupBy(F.floor(F.log2("n"))).count().collect()
+    least, n_above = 1, 0
+    for band, size in sorted(bands, reverse=True):
+        if n_above < n_words:
+            least, n_above = band, n_above + size
+    contenders = counts.where(F.floor(F.log2("n")) >= least)
+    return contenders.orderBy(F.desc("n"), "word").limit(n_words).toArrow()
+
+
 def _train_round(
     texts: DataFrame, vocabulary: Vocabulary, start: LogBilinear, round_no: int
 ) -> LogBilinear:

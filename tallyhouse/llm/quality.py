@@ -131,7 +131,8 @@ def co_train(
     verdicts = labels.select(corpus.doc_id(), F.col("quality").cast("int")).dropna()
     verdicts = verdicts.groupBy("doc_id").agg((F.avg("quality") >= 0.5).alias("label"))
     labelled = materialize(views.drop(*VIEWS).join(verdicts, "doc_id"))
-    drawn = labelled.orderBy(F.xxhash64("doc_id", "text_hash")).limit(settings.max_labelled)
+    lot, bound = corpus.lot_of("doc_id", "text_hash"), settings.max_labelled
+    drawn = labelled.where(lot * labelled.count() < bound).orderBy(lot).limit(bound)
     sample = _fetch(views, drawn.select("row_no", "label"))
     # Copies of a text fall on the same side, so calibration never sees what was fitted on.
     aside = sample["text_hash"].to_numpy() % CALIBRATION_SHARE == 0
