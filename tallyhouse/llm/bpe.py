@@ -45,6 +45,8 @@ class Codec:
         model, added = parsed["model"], parsed["added_tokens"]
         unsupported = [name for name in UNSUPPORTED_OPTIONS if model.get(name)]
         unsupported += [key for token in added for key in UNSUPPORTED_TOKEN_OPTIONS if token[key]]
+        if library.pre_tokenizer is None:
+            unsupported.append("a missing pre-tokeniser")
         if model["type"] != "BPE" or unsupported:
             raise ValueError(f"Only plain BPE is supported, not {unsupported or model['type']}")
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
