@@ -15,12 +15,29 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 PIECE_BYTES = 2 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
 
 # Tasks carry this package's code with them, so that it need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
-def pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def map_batches(
+    rows: DataFrame, run: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` with small batches, unless the session has a limit of its own.
+
+    By default a batch of texts grows to tens of megabytes, of which both the JVM and Python then
+    hold several copies outside the heap. The limit can only be set for the whole session.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, PIECE_BYTES)
+    return rows.mapInArrow(run, schema)
+
+
+def pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
     """Cut batches between rows, so that a piece holds at most PIECE_BYTES of text plus one row."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
@@ -44,14 +61,14 @@ def map_texts(
     carried = [field for field in rows.schema if field.name != column]
     added_types = to_arrow_schema(added)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for piece in pieces(batches, column):
             computed = pa.RecordBatch.from_pydict(compute(piece[column]), added_types)
             rest = piece.drop_columns([column])
             names = rest.column_names + computed.column_names
             yield pa.RecordBatch.from_arrays(rest.columns + computed.columns, names)
 
-    return rows.mapInArrow(run, StructType(carried + added.fields))
+    return map_batches(rows, run, StructType(carried + added.fields))
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:

@@ -8,8 +8,6 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +17,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import corpus
-from tallyhouse.llm.batches import as_lists, map_texts
+from tallyhouse.llm.batches import Batches, as_lists, map_batches, map_texts
 from tallyhouse.llm.bpe_merges import Merges, Words
 from tallyhouse.sources.storage import Location
 
 # A task forgets the stretches it has encoded once they take this much memory.
-CACHE_BYTES = 64 * 1024 * 1024
-CACHE_ENTRY_BYTES = 150
+CACHE_BYTES = 16 * 1024 * 1024
+ENCODED_AT_ONCE = 16_384
 
 UNSUPPORTED_OPTIONS = (
     "dropout",
@@ -64,22 +62,15 @@ class Codec:
         self.merges = Merges(np.array(merges, int), len(self._names))
 
         self._drops_white_space = self._words("a b\tc\n d\r\x0b\x0ce") == list("abcde")
-        self._cache: dict[str, bytes] = {}
-        self._cached_bytes = 0
+        self._cache = self._encode_stretches(pa.array([], pa.string()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
+        texts = texts.cast(pa.string())
         whole = as_lists(texts, np.ones(len(texts), int))
         split = pc.ascii_split_whitespace(texts) if self._drops_white_space else whole
         stretches = split.flatten().dictionary_encode()
-        distinct = stretches.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if self._cached_bytes > CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        self._learn([stretch for stretch in distinct if stretch not in self._cache])
-
-        packed = pa.array(map(self._cache.get, distinct), pa.binary()).take(stretches.indices)
-        per_text = pc.binary_join(pa.ListArray.from_arrays(split.offsets, packed), b"").to_pylist()
-        ids = np.frombuffer(b"".join(per_text), np.int32)
-        return as_lists(ids, [len(text) // ids.itemsize for text in per_text])
+        ids = self._ids_of(stretches.dictionary).take(stretches.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Null ids and ids without a token are skipped. With no decoder, spaces join the tokens."""
@@ -92,10 +83,19 @@ class Codec:
             return pc.binary_join(tokens, " ")
         return pa.array(map(self._decoder.decode, tokens.to_pylist()), pa.string())
 
-    def _learn(self, stretches: list[str]) -> None:
-        """Encode new stretches together, and remember their ids as packed bytes."""
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        """Each stretch's ids, from the cache or else newly encoded and added to it."""
+        known = self._cache if self._cache.nbytes <= CACHE_BYTES else self._cache[:0]
+        places = pc.index_in(distinct, known["stretch"]).fill_null(-1).to_numpy().copy()
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+        parts = (new[at : at + ENCODED_AT_ONCE] for at in range(0, len(new), ENCODED_AT_ONCE))
+        self._cache = pa.concat_batches([known, *map(self._encode_stretches, parts)])
+        return self._cache["ids"].take(places)
+
+    def _encode_stretches(self, stretches: pa.Array) -> pa.RecordBatch:
         words, word_ends, added = [], [0], {}
-        for stretch in stretches:
+        for stretch in stretches.to_numpy(zero_copy_only=False):
             for part in self._around_added.split(stretch):
                 if part in self._added:
                     added[len(words)] = self._added[part]
@@ -103,11 +103,9 @@ class Codec:
                 else:
                     words += self._words(part)
             word_ends.append(len(words))
-
         tokens, token_word = self.merges.encode(*self._letters(words, added))
-        packed, ends = tokens.astype(np.int32).tobytes(), 4 * token_word.searchsorted(word_ends)
-        self._cache.update(zip(stretches, (packed[a:b] for a, b in pairwise(ends.tolist()))))
-        self._cached_bytes += 2 * len(packed) + CACHE_ENTRY_BYTES * len(stretches)
+        ids = as_lists(tokens.astype(np.int32), np.diff(token_word.searchsorted(word_ends)))
+        return pa.record_batch({"stretch": stretches, "ids": ids})
 
     def _words(self, text: str) -> list[str]:
         normal = text if self._normalizer is None else self._normalizer.normalize_str(text)
@@ -154,9 +152,9 @@ def encode(docs: DataFrame, codec: Codec, decoded: bool = False) -> DataFrame:
 def decode(encoded: DataFrame, codec: Codec) -> DataFrame:
     """``doc_id`` and the text ``decoded`` from each row's ``token_ids``; empty for null."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for batch in batches:
             yield batch.select(["doc_id"]).append_column("decoded", codec.decode(batch["ids"]))
 
     ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array()).alias("ids")
-    return encoded.select(corpus.doc_id(), ids).mapInArrow(run, "doc_id long, decoded string")
+    return map_batches(encoded.select(corpus.doc_id(), ids), run, "doc_id long, decoded string")

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import corpus
-from tallyhouse.llm.batches import pieces
+from tallyhouse.llm.batches import Batches, map_batches, pieces
 from tallyhouse.llm.hot_keys import attach
 from tallyhouse.llm.versions import Versions
 from tallyhouse.sources.storage import Location, materialize, no_rows, scratch_folder, write_table
@@ -94,17 +93,22 @@ class _Entry:
             self.since, self.keep_id = other.since, other.keep_id
 
 
-def _merge_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the equal texts of each batch; of all batches if they come in key order."""
+def _merge_chains(batches: Batches) -> Batches:
+    """Merge the equal texts of each batch; of all batches if they come in key order.
+
+    A chain is held over for the next batch if its key came last, or has just had a repeat.
+    """
     chains: dict[int, list[_Entry]] = defaultdict(list)
     for batch in filter(len, batches):
+        held_over = set()
         for entry in map(_Entry, *(batch[name].to_pylist() for name in _Entry.__slots__)):
             chain = chains[entry.key]
             if equal := next((known for known in chain if known.text == entry.text), None):
                 equal.absorb(entry)
+                held_over.add(entry.key)
             else:
                 chain.append(entry)
-        unfinished = {entry.key: chains.pop(entry.key)}
+        unfinished = {key: chains.pop(key) for key in held_over | {entry.key}}
         yield _as_batch(chains)
         chains = defaultdict(list, unfinished)
     yield _as_batch(chains)
@@ -120,24 +124,19 @@ def _as_batch(chains: dict[int, list[_Entry]]) -> pa.RecordBatch:
 def _fill_buckets(entries: DataFrame, directory: Directory, buckets: np.ndarray) -> DataFrame:
     """Send entries to the owners of their buckets, who merge them. ``buckets`` is sorted.
 
-    Senders merge first, so a text with any number of copies arrives once per Arrow batch.
+    Senders merge first, so a text with very many copies arrives about once per sender.
     """
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Batches) -> Batches:
         for piece in pieces(_merge_chains(batches)):
             bucket = directory.buckets_of(piece["key"].to_numpy())
             owner = np.searchsorted(buckets, bucket).astype(np.int32)
             yield piece.append_column("bucket", bucket).append_column("owner", owner)
 
     routed = f"{CHAINED}, bucket long, owner int"
-    return (
-        entries.mapInArrow(merge, routed)
-        .repartitionById(max(len(buckets), 1), "owner")
-        .sortWithinPartitions("key")
-        .mapInArrow(merge, routed)
-        .drop("owner")
-        .withColumns(_digests())
-    )
+    owned = map_batches(entries, merge, routed).repartitionById(max(len(buckets), 1), "owner")
+    merged = map_batches(owned.sortWithinPartitions("key"), merge, routed)
+    return merged.drop("owner").withColumns(_digests())
 
 
 def _digests() -> dict[str, Column]:

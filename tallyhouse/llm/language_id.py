@@ -8,7 +8,6 @@ farther from that centroid than training texts of its length do.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import corpus
-from tallyhouse.llm.batches import as_lists, map_texts, pieces
+from tallyhouse.llm.batches import Batches, as_lists, map_batches, map_texts, pieces
 from tallyhouse.scale.sizing import collect_bounded
 from tallyhouse.sources.storage import materialize
 
@@ -78,7 +77,7 @@ def _lettered_text() -> Column:
     return F.when(text.rlike(r"\p{L}"), text).otherwise("").alias("text")
 
 
-def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _document_frequencies(batches: Batches) -> Batches:
     seen_in = np.zeros(N_FEATURES, np.int64)
     for piece in pieces(batches):
         for text in piece["text"].to_pylist():
@@ -121,7 +120,7 @@ def fit_centroids(
     if not sizes:
         return Centroids(np.ones(N_FEATURES, np.float32), [], np.zeros((N_FEATURES, 0), np.float32))
 
-    partial = texts.select("text").mapInArrow(_document_frequencies, "feature long, n_docs long")
+    partial = map_batches(texts.select("text"), _document_frequencies, "feature long, n_docs long")
     feature, n_docs = partial.groupBy("feature").sum("n_docs").toArrow().columns
     seen_in = np.bincount(feature.to_numpy(), n_docs.to_numpy(), N_FEATURES)
     idf = (1 + np.log((1 + sum(sizes.values())) / (1 + seen_in))).astype(np.float32)

@@ -12,7 +12,6 @@ the weights, and the changes are averaged (McDonald, Hall and Mann, 2010).
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import corpus
-from tallyhouse.llm.batches import as_lists, map_texts, offsets_of, pieces
+from tallyhouse.llm.batches import Batches, as_lists, map_batches, map_texts, offsets_of, pieces
 from tallyhouse.llm.log_bilinear import END, LogBilinear
 from tallyhouse.sources.storage import materialize
 
@@ -52,7 +51,7 @@ def _endings(words: pa.Array) -> np.ndarray:
     return np.array(hashes, np.int32)[last.indices.to_numpy()]
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Batches) -> Batches:
     for piece in pieces(batches):
         words, counts = _words(piece["text"])[0].value_counts().flatten()
         yield pa.RecordBatch.from_pydict({"word": words, "ending": _endings(words), "n": counts})
@@ -104,7 +103,7 @@ def train(
 ) -> LanguageModel:
     """Count and learn from every token of every row. Ties in frequency go to the smaller word."""
     texts = docs.select(corpus.doc_id(), corpus.whole_text())
-    partial = texts.select("text").mapInArrow(_count_words, "word string, ending int, n long")
+    partial = map_batches(texts.select("text"), _count_words, "word string, ending int, n long")
     counts = materialize(partial.groupBy("word", "ending").agg(F.sum("n").alias("n")))
     n_texts = texts.count()
     by_ending = counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect()
@@ -149,7 +148,7 @@ def _train_round(
     """Average what the tasks learn. A task's say on a row grows with the gradients it saw there."""
     entries = [f"change_{n}" for n in range(start.weights.shape[1])]
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def learn(batches: Batches) -> Batches:
         own = replace(start, weights=start.weights.copy())
         squares = np.zeros(len(own.weights), np.float32)
         rng = np.random.default_rng([round_no, TaskContext.get().partitionId()])
@@ -163,7 +162,7 @@ def _train_round(
 
     schema = "row long, say float, " + ", ".join(f"{name} float" for name in entries)
     means = [F.sum(F.col(name) * F.col("say")) / F.sum("say") for name in entries]
-    rows, *changes = texts.mapInArrow(learn, schema).groupBy("row").agg(*means).toArrow().columns
+    rows, *changes = map_batches(texts, learn, schema).groupBy("row").agg(*means).toArrow().columns
     weights = start.weights.copy()
     weights[rows.to_numpy()] += np.column_stack(changes)
     return replace(start, weights=weights)

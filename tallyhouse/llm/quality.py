@@ -8,7 +8,6 @@ both are calibrated on labels kept aside, and their log-odds are combined into o
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import corpus
-from tallyhouse.llm.batches import as_bytes, pieces
+from tallyhouse.llm.batches import Batches, as_bytes, map_batches, pieces
 from tallyhouse.llm.quality_views import (
     ViewClassifier,
     content_view,
@@ -33,7 +32,6 @@ VIEWS = ("content", "metadata")
 EXPECTED_FACTORS = (0.9, 0.1)
 # One in so many labelled texts is kept aside for calibration.
 CALIBRATION_SHARE = 5
-SCORED_AT_ONCE = 1_024
 
 
 @dataclass(frozen=True)
@@ -65,7 +63,7 @@ class QualityModel:
 def views_of(docs: DataFrame) -> DataFrame:
     """A stored table with ``doc_id``, ``text_hash``, a ``row_no`` and both views of each row."""
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extract(batches: Batches) -> Batches:
         for piece in pieces(batches):
             texts = as_bytes(piece["text"])
             sources, languages = piece["source"].to_pylist(), piece["lang"].to_pylist()
@@ -79,24 +77,22 @@ def views_of(docs: DataFrame) -> DataFrame:
     metadata = [F.col(name).cast("string") for name in ("source", "lang")]
     rows = docs.select(corpus.doc_id(), corpus.text_hash(), corpus.whole_text(), *metadata)
     schema = "doc_id long, text_hash long, content array<short>, metadata array<short>"
-    views = rows.mapInArrow(extract, schema)
+    views = map_batches(rows, extract, schema)
     return materialize(views.withColumn("row_no", F.monotonically_increasing_id()))
 
 
 def _logits(views: DataFrame, classifiers: dict[str, ViewClassifier]) -> DataFrame:
     """Replace each view by the log-odds that its classifier gives."""
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(batches: Batches) -> Batches:
         for batch in batches:
-            for start in range(0, len(batch), SCORED_AT_ONCE):
-                some = batch.slice(start, SCORED_AT_ONCE)
-                judged = some.select(["doc_id", "text_hash", "row_no"])
-                for view in VIEWS:
-                    judged = judged.append_column(view, classifiers[view].logits(some[view]))
-                yield judged
+            judged = batch.drop_columns(VIEWS)
+            for view in VIEWS:
+                judged = judged.append_column(view, classifiers[view].logits(batch[view]))
+            yield judged
 
     schema = "doc_id long, text_hash long, row_no long, content double, metadata double"
-    return views.mapInArrow(judge, schema)
+    return map_batches(views, judge, schema)
 
 
 def _fetch(views: DataFrame, chosen: DataFrame) -> pa.Table:
