@@ -1,6 +1,6 @@
 """Spark sessions with the settings that suit these jobs.
 
-The library gives the same results on any session and never changes the settings of one that it is
+The jobs give the same results on any session and never change the settings of one that they are
 handed.
 """
 
