@@ -49,6 +49,11 @@ def fold_of(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def quoted(name: str) -> str:
+    """A column's name in a form that Spark takes literally."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``dropped`` does not name by ``doc_id`` and ``text_hash``.
 
@@ -73,7 +78,7 @@ def once_each(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         .where("n_rows > 1 or not kept")
     )
     suspects, others = _sifted(docs, exceptions, key)
-    columns = [f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text"]
+    columns = [quoted(name) for name in docs.columns if name != "text"]
     repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct(*columns)))
     firsts = suspects.withColumn(rank, F.row_number().over(repeats)).where(F.col(rank) == 1)
     return others.union(firsts.join(exceptions.where("not kept"), key, "anti").drop(key, rank))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import corpus
 from tallyhouse.llm.batches import map_texts
 from tallyhouse.llm.html_blocks import Block, Region, blocks_of
 
@@ -122,5 +123,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     def compute(sources: pa.Array) -> dict:
         return {"text": [main_text(source or "", rules) for source in sources.to_pylist()]}
 
-    sources = pages.drop("text").withColumn("html", F.col("html").cast("string"))
-    return map_texts(sources, compute, "text string", column="html")
+    # The other columns travel under plain names, as theirs may hold dots or quotes.
+    others = pages.drop("text", "html").columns
+    carried = [F.col(corpus.quoted(name)).alias(f"c{n}") for n, name in enumerate(others)]
+    sources = pages.select(*carried, F.col("html").cast("string").alias("html"))
+    return map_texts(sources, compute, "text string", column="html").toDF(*others, "text")

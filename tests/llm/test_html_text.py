@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import corpus, queries
 from tallyhouse.llm.html_text import extract_main_text, main_text
-from tests.llm.samples import LONG_TEXT
+from tests.llm.samples import CLASHING_NAMES, LONG_TEXT, with_clashing_columns
 from tests.support import bag, frame
 
 PROSE = " ".join(["The harbour was full of boats, and the market opened at dawn."] * 4)
@@ -101,8 +101,10 @@ def test_deep_or_unclosed_markup_takes_linear_time():
 def test_odd_pages_each_get_a_text(spark):
     rows = [(1, None), (2, ""), (None, "<p>x"), (None, "<p>x"), (3, f"<p>{LONG_TEXT}")]
     pages = frame(spark, "page_id long, html string", rows)
-    clashing = pages.withColumns({"text": F.lit(1), "url": F.lit(None).cast("string")})
-    assert bag(extract_main_text(clashing), "page_id", "url", "text") == Counter(
+    more = {"text": F.lit(1), "url": F.lit(None).cast("string")}
+    texts = extract_main_text(with_clashing_columns(pages.withColumns(more)))
+    assert texts.columns == ["page_id", "url", *CLASHING_NAMES, "text"]
+    assert bag(texts, "page_id", "url", "text") == Counter(
         (page_id, None, (page or "").removeprefix("<p>")) for page_id, page in rows
     )
     assert extract_main_text(pages.limit(0)).isEmpty()
