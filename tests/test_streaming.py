@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Callable
 from datetime import date
 from pathlib import Path
@@ -145,3 +146,28 @@ def test_each_landed_file_is_stored_once(spark, tmp_path: Path, references):
     assert outcomes == {("read",): 2, ("partly read",): 1, ("unreadable",): 1}
     ragged = warehouse.read(inbox.RECORDS_TABLE, [inbox.QUARANTINED])
     assert bag(ragged, "file_name", "line") == {("FY24Q4 [a].csv", "short"): 1}
+
+
+def test_a_watch_that_was_stopped_goes_on_to_find_a_hidden_file_by_itself(
+    spark, tmp_path: Path, references, monkeypatch
+):
+    landing = write_files(tmp_path / "landing", {"_FY24Q4 first.csv": "value\n1\n"})
+    warehouse = Warehouse(spark, tmp_path / "stored")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by zero"):
+        patch.setattr(warehouse, "commit", lambda *writes, **properties: 1 / 0)
+        inbox.watch_inbox(landing, warehouse, references, "2024Q3").awaitTermination()
+
+    def wait_for(n_files: int) -> None:
+        deadline = time.monotonic() + 120
+        while inbox.file_counts(Warehouse(spark, warehouse.root)).count() < n_files:
+            assert time.monotonic() < deadline and not watch.awaitTermination(1)
+
+    watch = inbox.watch_inbox(landing, warehouse, references, "2024Q3", interval="1 second")
+    try:
+        wait_for(1)
+        draft = write_files(tmp_path, {"draft": "value\n2\n"}) / "draft"
+        draft.rename(landing / ".FY24Q4 second.csv")
+        wait_for(2)
+    finally:
+        watch.stop()
+    assert bag(inbox.file_counts(warehouse), "n_rows") == {(1,): 2}
