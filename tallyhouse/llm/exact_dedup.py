@@ -4,8 +4,8 @@ A text's key is its hash. The leading bits of the key choose a slot of the direc
 names a bucket, so a bucket is a range of keys. A bucket that would outgrow its capacity is split by
 one more bit, and the directory doubles when it has no bit to spare (Fagin et al., 1979).
 
-One task owns each bucket. It meets the texts in key order, chains those that share a key, and takes
-two for equal only if their bytes are.
+Each bucket has one owner, a task that takes a run of neighbouring buckets. It meets the texts in
+key order, chains those that share a key, and takes two for equal only if their bytes are.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import corpus
@@ -29,6 +29,10 @@ KEY_BITS = 63
 BUCKET_BYTES = 32 * 1024 * 1024
 # Bounds the directory, at one byte a slot. Beyond it buckets outgrow their capacity, and no more.
 MAX_DEPTH = 22
+# Bounds the width of the shuffle. With more buckets than this, an owner takes several.
+MAX_OWNERS = 100_000
+# So many buckets are picked by a filter that reaches the scan; more are picked by a join.
+LISTED_BUCKETS = 1_000
 # What an entry takes besides its text.
 ENTRY_BYTES = 100
 
@@ -126,19 +130,28 @@ def _fill_buckets(entries: DataFrame, directory: Directory, buckets: np.ndarray)
 
     Senders merge first, so a text with very many copies arrives about once per sender.
     """
+    n_owners = min(len(buckets), MAX_OWNERS) or 1
 
     def merge(batches: Batches) -> Batches:
         for piece in pieces(_merge_chains(batches)):
             bucket = directory.buckets_of(piece["key"].to_numpy())
-            owner = np.searchsorted(buckets, bucket).astype(np.int32)
+            owner = (np.searchsorted(buckets, bucket) * n_owners // len(buckets)).astype(np.int32)
             yield piece.append_column("bucket", bucket).append_column("owner", owner)
 
     routed = f"{CHAINED}, bucket long, owner int"
-    owned = map_batches(entries, merge, routed).repartitionById(max(len(buckets), 1), "owner")
+    owned = map_batches(entries, merge, routed).repartitionById(n_owners, "owner")
     merged = map_batches(owned.sortWithinPartitions("key"), merge, routed)
     return merged.drop("owner").withColumns(_digests())
 
 
+def _in_buckets(entries: DataFrame, buckets: list[int]) -> DataFrame:
+    """The entries of some buckets, which are no more than the directory has slots."""
+    if len(buckets) <= LISTED_BUCKETS:
+        return entries.where(F.col("bucket").isin(buckets))
+    wanted = entries.sparkSession.createDataFrame(pa.table({"wanted": buckets}))
+    return entries.join(F.broadcast(wanted), F.col("bucket") == F.col("wanted"), "semi")
+
+
 def _digests() -> dict[str, Column]:
     size = F.octet_length("text").cast("long") + ENTRY_BYTES
     return {"text_sha256": F.sha2("text", 256), "size": size}
@@ -176,7 +189,7 @@ class HashIndex:
         found = no_rows(spark, STORED)
         for age, (name, buckets) in enumerate(reversed(self._buckets_in.items())):
             stored = spark.read.schema(STORED).parquet((self._folder / name).literal)
-            found = found.union(stored.where(F.col("bucket").isin(buckets)) if age else stored)
+            found = found.union(_in_buckets(stored, buckets) if age else stored)
         return found
 
     def insert(self, docs: DataFrame) -> DataFrame:
@@ -193,12 +206,13 @@ class HashIndex:
         texts = docs.select(corpus.doc_id(), corpus.text_hash(), tidy.alias("text")).withColumn(
             "key", F.shiftleft(key, KEY_BITS - self._hash_bits)
         )
-        digests = materialize(texts.withColumns(_digests()).drop("text"))
+        digests = texts.withColumns(_digests()).drop("text")
+        digests = materialize(digests.withColumn("row_no", F.monotonically_increasing_id()))
 
         stored = self.entries()
         directory, replaced, written = self._make_room(digests, stored)
         arrivals = texts.select("key", "text", F.lit(version), "doc_id", F.lit(1).cast("long"))
-        residents = stored.where(F.col("bucket").isin(sorted(replaced))).select(*_Entry.__slots__)
+        residents = _in_buckets(stored, sorted(replaced)).select(*_Entry.__slots__)
         name = f"entries-{version}-{uuid.uuid4().hex}"
         filled = _fill_buckets(residents.union(arrivals), directory, written)
         entries = write_table(filled, self._folder / name)
@@ -246,14 +260,15 @@ class HashIndex:
 
 
 def _verdicts(digests: DataFrame, entries: DataFrame, version: int) -> DataFrame:
-    """Give each row what the owner decided about its text, without moving the texts again."""
+    """Give each row what the owner decided about its text, without moving the texts again.
+
+    Any number of rows may have the id that stays, so an aggregate picks one rather than a window.
+    """
+    rank = F.struct(F.isnull("doc_id"), "doc_id", "text_hash", "row_no")
+    firsts = digests.groupBy("text_sha256").agg(F.min(rank)["row_no"].alias("first_row"))
     decided = entries.select("text_sha256", "since", "keep_id", "group_size")
-    repeats = Window.partitionBy("text_sha256", "doc_id").orderBy("text_hash")
-    kept = (
-        F.equal_null("doc_id", "keep_id")
-        & (F.col("since") == version)
-        & (F.row_number().over(repeats) == 1)
-    )
+    decided = decided.join(firsts, "text_sha256")
+    kept = (F.col("since") == version) & (F.col("row_no") == F.col("first_row"))
     return attach(digests, decided, "text_sha256").select(
         "doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256", "text_hash"
     )

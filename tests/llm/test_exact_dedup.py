@@ -9,7 +9,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import exact_dedup, queries
 from tallyhouse.llm.exact_dedup import Directory, HashIndex, drop_copies, find_copies
 from tallyhouse.llm.versions import Versions
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents, odd_documents, prose
@@ -75,6 +75,26 @@ def test_later_batches_meet_what_earlier_ones_stored(spark, tmp_path, monkeypatc
     assert spark.read.parquet(str(last_written)).select("bucket").distinct().count() == 1
 
 
+def test_few_owners_share_many_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "MAX_OWNERS", 3)
+    monkeypatch.setattr(exact_dedup, "LISTED_BUCKETS", 1)
+    texts = [f"text {n}" for n in range(200)]
+    index = HashIndex(spark, tmp_path, bucket_bytes=1_000)
+    index.insert(documents(spark, list(enumerate(texts))))
+    assert index.entries().select("bucket").distinct().count() > 20
+    assert len(list(tmp_path.glob("entries-1-*/*.parquet"))) == 3
+
+    found = index.insert(documents(spark, list(enumerate(texts[:5], 500))))
+    assert bag(found, "keep_id", "group_size", "kept") == {(n, 2, False): 1 for n in range(5)}
+    assert bag(index.entries().selectExpr("string(text)")) == {(text,): 1 for text in texts}
+
+
+def test_one_of_a_much_repeated_row_is_kept(spark, as_if_skewed):
+    found = find_copies(documents(spark, [(None, "hot"), (1, "warm")] * 200 + [(2, "cold")]))
+    assert bag(found.where("kept"), "doc_id") == {(None,): 1, (1,): 1, (2,): 1}
+    assert bag(found, "keep_id", "group_size") == {(None, 200): 200, (1, 200): 200, (2, 1): 1}
+
+
 def test_odd_rows_each_get_a_verdict_and_one_of_each_text_stays(spark):
     docs = odd_documents(spark)
     verdicts = bag(find_copies(docs), "doc_id", "keep_id", "group_size", "kept")
