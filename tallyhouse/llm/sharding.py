@@ -26,6 +26,8 @@ N_SLOTS = 4096
 # Slots stay where they are once the largest and smallest shard differ by this share of the mean.
 TOLERANCE = 0.005
 FILE_BYTES = 64 * 1024 * 1024
+# Bounds the width of the shuffle, as each file has a task. Beyond it the files grow instead.
+MAX_FILES = 100_000
 UNASSIGNED = -1
 
 
@@ -122,7 +124,8 @@ class Sharder:
         """
         sizes = _sizes(docs)
         slot_map = self._rebalance(sizes, n_shards)
-        files_per_shard = int(slot_map.shard_bytes.max()) // FILE_BYTES + 1
+        files_wanted = int(slot_map.shard_bytes.max()) // FILE_BYTES + 1
+        files_per_shard = min(files_wanted, MAX_FILES // n_shards) or 1
         file_no, start = spare_name(), spare_name()
 
         def placed(rows: DataFrame, text_hash: Column) -> DataFrame:

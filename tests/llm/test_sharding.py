@@ -68,6 +68,16 @@ def test_versions_are_kept_and_a_hot_text_is_spread(spark, tmp_path, monkeypatch
     assert sharder.slot_map(1).shard_bytes.tolist() == [loads[shard] for shard in range(6)]
 
 
+def test_files_grow_once_there_would_be_too_many(spark, tmp_path, monkeypatch):
+    docs = documents(spark, [(n, f"text {n}") for n in range(300)])
+    sharder = Sharder(spark, tmp_path / "map")
+    in_one_file_each = bag(sharder.write(docs, 2, tmp_path / "first"))
+    monkeypatch.setattr(sharding, "FILE_BYTES", 10)
+    monkeypatch.setattr(sharding, "MAX_FILES", 6)
+    assert bag(sharder.write(docs, 2, tmp_path / "second")) == in_one_file_each
+    assert len(list(tmp_path.glob("second/*/*.parquet"))) == 6
+
+
 def test_odd_rows_are_all_written(spark, tmp_path):
     docs = odd_documents(spark).withColumns({"shard": F.lit("old"), "position": F.lit("old")})
     written = Sharder(spark, tmp_path / "map").write(docs, 16, tmp_path / "shards")
