@@ -44,6 +44,15 @@ def lot_of(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
 
 
+def draw(rows: DataFrame, at_most: int, *by: str) -> DataFrame:
+    """A pseudo-random sample by some columns; all rows if they are within the bound.
+
+    The rows are thinned first, so that the task which applies the bound receives about that many.
+    """
+    lot = lot_of(*by)
+    return rows.where(lot * rows.count() < at_most).orderBy(lot).limit(at_most)
+
+
 def fold_of(folds: int) -> Column:
     """A stable split of the documents by their id. It is null where the id is."""
     return F.crc32(F.col("doc_id").cast("string")) % folds

@@ -3,6 +3,8 @@
 One classifier sees a document's content, another its page metadata. In each round both judge all
 unlabelled documents, and each hands the ones it is surest of to the other as examples. In the end
 both are calibrated on labels kept aside, and their log-odds are combined into one score.
+
+Whatever its score, a document is flagged if it has words that the labels show to be toxic.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import corpus
 from tallyhouse.llm.batches import Batches, as_bytes, map_batches, pieces
+from tallyhouse.llm.quality_markers import is_toxic, learn_markers
 from tallyhouse.llm.quality_views import (
     ViewClassifier,
     content_view,
@@ -33,6 +36,8 @@ EXPECTED_FACTORS = (0.9, 0.1)
 # One in so many labelled texts is kept aside for calibration.
 CALIBRATION_SHARE = 5
 
+CARRIED = "doc_id long, text_hash long, toxic boolean"
+
 
 @dataclass(frozen=True)
 class CoTraining:
@@ -60,24 +65,28 @@ class QualityModel:
     taught: list[dict[str, int]]
 
 
-def views_of(docs: DataFrame) -> DataFrame:
-    """A stored table with ``doc_id``, ``text_hash``, a ``row_no`` and both views of each row."""
+def views_of(docs: DataFrame, markers: frozenset[str] = frozenset()) -> DataFrame:
+    """A stored table with ``doc_id``, ``text_hash``, a ``row_no`` and both views of each row.
+
+    ``toxic`` says whether its text has one of the markers.
+    """
 
     def extract(batches: Batches) -> Batches:
         for piece in pieces(batches):
             texts = as_bytes(piece["text"])
             sources, languages = piece["source"].to_pylist(), piece["lang"].to_pylist()
             pages = map(metadata_view, texts, sources, languages)
+            toxic = [is_toxic(text.decode(errors="replace"), markers) for text in texts]
             yield (
                 piece.select(["doc_id", "text_hash"])
+                .append_column("toxic", pa.array(toxic))
                 .append_column("content", pa.array(list(map(content_view, texts))))
                 .append_column("metadata", pa.array(list(pages)))
             )
 
     metadata = [F.col(name).cast("string") for name in ("source", "lang")]
     rows = docs.select(corpus.doc_id(), corpus.text_hash(), corpus.whole_text(), *metadata)
-    schema = "doc_id long, text_hash long, content array<short>, metadata array<short>"
-    views = map_batches(rows, extract, schema)
+    views = map_batches(rows, extract, f"{CARRIED}, content array<short>, metadata array<short>")
     return materialize(views.withColumn("row_no", F.monotonically_increasing_id()))
 
 
@@ -91,8 +100,7 @@ def _logits(views: DataFrame, classifiers: dict[str, ViewClassifier]) -> DataFra
                 judged = judged.append_column(view, classifiers[view].logits(batch[view]))
             yield judged
 
-    schema = "doc_id long, text_hash long, row_no long, content double, metadata double"
-    return map_batches(views, judge, schema)
+    return map_batches(views, judge, f"{CARRIED}, row_no long, content double, metadata double")
 
 
 def _fetch(views: DataFrame, chosen: DataFrame) -> pa.Table:
@@ -127,8 +135,7 @@ def co_train(
     verdicts = labels.select(corpus.doc_id(), F.col("quality").cast("int")).dropna()
     verdicts = verdicts.groupBy("doc_id").agg((F.avg("quality") >= 0.5).alias("label"))
     labelled = materialize(views.drop(*VIEWS).join(verdicts, "doc_id"))
-    lot, bound = corpus.lot_of("doc_id", "text_hash"), settings.max_labelled
-    drawn = labelled.where(lot * labelled.count() < bound).orderBy(lot).limit(bound)
+    drawn = corpus.draw(labelled, settings.max_labelled, "doc_id", "text_hash")
     sample = _fetch(views, drawn.select("row_no", "label"))
     # Copies of a text fall on the same side, so calibration never sees what was fitted on.
     aside = sample["text_hash"].to_numpy() % CALIBRATION_SHARE == 0
@@ -163,7 +170,7 @@ def co_train(
 
 
 def apply_model(views: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
-    """``doc_id``, ``score``, ``kept``, each view's own score and ``text_hash`` for each row."""
+    """``doc_id``, ``score``, ``kept``, ``toxic``, each view's score and ``text_hash``, by row."""
     *factors, intercept = model.combination.tolist()
     combined = sum(F.col(view) * factor for view, factor in zip(VIEWS, factors)) + intercept
     score, content, metadata = (1 / (1 + F.exp(-logit)) for logit in (combined, *map(F.col, VIEWS)))
@@ -171,6 +178,7 @@ def apply_model(views: DataFrame, model: QualityModel, threshold: float = 0.5) -
         "doc_id",
         score.alias("score"),
         (score >= threshold).alias("kept"),
+        "toxic",
         content.alias("content_score"),
         metadata.alias("metadata_score"),
         "text_hash",
@@ -182,16 +190,28 @@ def score_quality(
 ) -> DataFrame:
     """Co-train on a corpus and score all of it; see :func:`apply_model` for the columns.
 
-    ``score`` is the probability that a document is good. A null text is scored as an empty one, and
-    a null ``source`` or ``lang`` is a value like any other. Without labels every score is 0.5, so
-    nothing is rejected; with labels of one kind, every document is taken for that kind.
+    ``score`` is the probability that a document is well written, and it is ``kept`` if that reaches
+    the threshold. ``toxic`` is learnt from the label of that name, and false where there is none.
+
+    A null text is scored as an empty one, and a null ``source`` or ``lang`` is a value like any
+    other. Without labels every score is 0.5, so nothing is rejected; with labels of one kind, every
+    document is taken for that kind. An empty corpus gives no rows.
     """
-    views = views_of(docs)
+    views = views_of(docs, learn_markers(docs, labels, settings.max_labelled))
     return apply_model(views, co_train(views, labels, settings), threshold)
 
 
 def drop_low_quality(
-    docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining(), threshold: float = 0.5
+    docs: DataFrame,
+    labels: DataFrame,
+    settings: CoTraining = CoTraining(),
+    threshold: float = 0.5,
+    drop_toxic: bool = False,
 ) -> DataFrame:
-    """The rows that are not rejected. Rows that repeat an id and text go if any of them is."""
-    return corpus.without(docs, score_quality(docs, labels, settings, threshold).where("not kept"))
+    """The rows that are not rejected. Rows that repeat an id and text go if any of them is.
+
+    With ``drop_toxic``, toxic documents go however well they are written.
+    """
+    heeded = labels if drop_toxic else labels.drop("toxic")
+    scored = score_quality(docs, heeded, settings, threshold)
+    return corpus.without(docs, scored.where("toxic or not kept"))

@@ -189,6 +189,6 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability that each document is of good quality, and whether that keeps it."""
+    """How likely each document is well written, whether that keeps it, and whether it is toxic."""
     labels = corpus.read_table(spark, data_dir, "labels")
     return quality.score_quality(_documents(spark, data_dir), labels).drop("text_hash")

@@ -7,11 +7,20 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import corpus, quality, queries
 from tallyhouse.llm.quality import CoTraining
+from tallyhouse.llm.quality_markers import cues_of, is_toxic, learn_markers
 from tallyhouse.llm.quality_views import fit_scaling, sigmoid
-from tests.llm.samples import ODD_ROWS, documents, odd_documents
+from tests.llm.samples import (
+    LONG_TEXT,
+    ODD_ROWS,
+    documents,
+    odd_documents,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import bag, frame
 
 LABELS = "doc_id long, quality int"
@@ -26,12 +35,48 @@ def test_labels_that_were_held_out_are_predicted(spark, sample_dir):
     assert np.mean([(row.score - row.quality) ** 2 for row in judged]) < 0.02
 
 
+def test_toxic_documents_that_were_held_out_are_flagged(spark, data_root):
+    # Learning the insults of four languages takes some hundreds of toxic examples.
+    data_dir = str(data_root / "sf0.1")
+    docs, labels = (corpus.read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    markers = learn_markers(docs, labels.where("doc_id % 3 > 0"), CoTraining().max_labelled)
+    judged = docs.join(labels.where("doc_id % 3 = 0"), "doc_id").collect()
+    assert np.mean([is_toxic(row.text, markers) for row in judged if row.toxic]) > 0.9
+    assert np.mean([is_toxic(row.text, markers) for row in judged if not row.toxic]) < 0.01
+
+
+def test_a_stem_is_a_cue_only_where_it_recurs():
+    assert cues_of("Marble, marbles; a 2") == {"marble", "marbles", "a", "marbl*"}
+    assert cues_of("marble marbles" + " a" * 199) == {"marble", "marbles", "a"}
+    assert cues_of("marble") == {"marble"} and cues_of("") == set()
+
+
 def test_every_sample_document_is_scored(spark, data_root):
     rows = queries.quality_scores(spark, str(data_root / "sf0.001")).collect()
     assert len({row.doc_id for row in rows}) == len(rows) == 200
     assert all(0 <= row.score <= 1 and row.kept == (row.score >= 0.5) for row in rows)
 
 
+def test_insults_become_markers_but_not_the_other_words_of_a_much_copied_text(spark):
+    # Made up: "grobnik" and "zürk" stand for insults, and "lantern" is harmless.
+    random = Random(4)
+    toxic = [f"{prose(random, 20)} {word}" for word in ("Grobnik!", "zürk") for _ in range(6)]
+    toxic += ["the lantern grobnik"] * 30
+    harmless = [prose(random, 200) for _ in range(20)]
+    unlabelled = {-1: f"{LONG_TEXT} ZÜRK.", -2: "a lantern", -3: "grobniks", -4: None, None: "zürk"}
+    rows = [*enumerate(toxic + harmless), *unlabelled.items()]
+    docs = with_clashing_columns(documents(spark, rows)).withColumn("toxic", F.lit("extra"))
+    verdicts = [(n, 1, int(n < len(toxic))) for n in range(len(toxic + harmless))]
+    undecided = [(-2, 1, 1), (-2, 1, 0), (-3, 1, None), (None, 1, 1)]
+    labels = frame(spark, f"{LABELS}, toxic int", verdicts + undecided)
+
+    assert learn_markers(docs, labels, 100) == {"grobnik", "zürk"}
+    assert not learn_markers(docs.limit(0), labels, 100)
+    assert not learn_markers(docs, labels.limit(0), 100)
+    left = quality.drop_low_quality(docs, labels, CoTraining(rounds=0), drop_toxic=True)
+    assert bag(left, "text") == {(text,): 1 for text in (*harmless, "a lantern", "grobniks", None)}
+
+
 def test_each_view_learns_from_the_other_what_no_label_shows(spark):
     # Made up: the words or the source give a text away, but labels cover one kind of each.
     random = Random(13)
