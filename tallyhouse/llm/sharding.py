@@ -5,7 +5,7 @@ hash never changes. When the corpus or the number of shards does, a new version
 few slots, and only their records change shard.
 
 Records are hashed by their text, so equal texts share a shard. A group of them too large for one
-shard is hashed by ``doc_id`` instead.
+shard is hashed by ``doc_id`` instead. Rows that agree in both id and text always stay together.
 """
 
 from __future__ import annotations
