@@ -7,8 +7,6 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +17,7 @@ from tallyhouse.scale.sizing import distinct_labels, is_small, lookup
 from tallyhouse.sources.large_csv import records_from_splits
 from tallyhouse.sources.listing import Listing
 from tallyhouse.sources.storage import materialize
+from tallyhouse.sources.unreadable_files import SPARK_ERRORS, find_unreadable
 
 logger = logging.getLogger(__name__)
 
@@ -32,10 +31,11 @@ MISSING_OR_NA = ("", "NA")
 class CsvFiles:
     """A set of CSV files whose headers may all differ.
 
-    ``lines`` has one row per record, headers included: ``file``, ``line_no`` and ``line``.
-    ``headers`` has one row per file: ``file``, ``modified_at``, ``header_line_no``, the array of
-    names ``header``, and whatever :meth:`with_file_columns` added. ``unreadable`` names the files
-    that :meth:`from_readable` had to leave out.
+    ``lines`` has one row per record, headers included: ``file``, ``line_no`` and ``line``. Once
+    :meth:`stored`, it has the fields of the records instead. ``headers`` has one row per file:
+    ``file``, ``modified_at``, ``header_line_no``, the array of names ``header``, and whatever
+    :meth:`with_file_columns` added. ``unreadable`` names the files that :meth:`from_readable` had
+    to leave out.
     """
 
     lines: DataFrame
@@ -88,22 +88,36 @@ class CsvFiles:
         return cls(lines.where("line != ''"), headers, dialect)
 
     @classmethod
-    def from_readable(cls, listing: Listing, where: Column) -> CsvFiles:
+    def from_readable(
+        cls, listing: Listing, where: Column, dialect: csv.Dialect = csv.COMMAS
+    ) -> CsvFiles:
         """:meth:`from_listing`, but a file that cannot be read is left out as a whole and logged.
 
-        Spark retries first, so a passing fault loses nothing. Each such file costs a new start.
+        Sound files cost nothing extra. Once one has failed Spark's retries, a single pass finds
+        all the others that fail, however many they are.
         """
         unreadable: list[str] = []
         while True:
+            wanted = where & ~F.col("file").isin(unreadable)
             try:
-                files = cls.from_listing(listing, where & ~F.col("file").isin(unreadable))
-                return replace(files, unreadable=sorted(unreadable))
-            except (Py4JJavaError, PySparkException) as error:
-                name = listing.file_blamed_in(error)
-                if name is None or name in unreadable:
+                return replace(cls.from_listing(listing, wanted, dialect), unreadable=unreadable)
+            except SPARK_ERRORS as error:
+                blamed = listing.file_blamed_in(error)
+                if blamed is None or blamed in unreadable:
                     raise
+            found = [blamed, *find_unreadable(listing, wanted & (F.col("file") != blamed))]
+            for name in found:
                 logger.warning("%s cannot be read, and is left out", listing.root / name)
-                unreadable.append(name)
+            unreadable = sorted(unreadable + found)
+
+    def stored(self, *by: str) -> CsvFiles:
+        """The same files, cut into fields once, for a job that goes over their records often.
+
+        :meth:`where` may then also ask about the file columns ``by``, and reads only what matches.
+        """
+        line = F.when(F.col("ragged"), F.col("line")).alias("line")
+        records = self.raw_records().select("file", "line_no", line, "raw_fields", "ragged", *by)
+        return replace(self, lines=materialize(records, *by))
 
     def where(self, condition: Column) -> CsvFiles:
         """Only the files whose path, the column ``file``, meets the condition."""
@@ -133,6 +147,9 @@ class CsvFiles:
 
         ``ragged`` says that the record has more or fewer fields than the header has names.
         """
+        if "raw_fields" in self.lines.columns:
+            shared = [name for name in self.lines.columns if name in self.headers.columns]
+            return self.lines.join(lookup(self.headers), shared)
         # Behind explode, the record is cut up once. A plain column would be inlined, and so cut up
         # again, by every later filter on a field.
         raw_fields = F.explode(F.array(self.dialect.split_fields("line")))

@@ -1,8 +1,11 @@
 """Records of CSV files that are too large for one task.
 
 A quoted field may hold line breaks, which is why Spark's multi-line CSV source gives each file to a
-single task. Here a file is read once, in splits, and only the few lines that belong together are
-shuffled and rejoined. The records are those that reading the file whole would give.
+single task. Here a file is read in splits. A first pass keeps one summary per split, from which a
+line's number follows wherever it is read later, so the file need not be copied.
+
+Only a file in which some line ends inside quotes is stored, and of that only the lines that belong
+together are shuffled and rejoined. The records are those that reading the file whole would give.
 """
 
 from __future__ import annotations
@@ -12,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv
 from tallyhouse.scale.sequences import sequences_of
-from tallyhouse.scale.sizing import broadcast_if_small
-from tallyhouse.sources.storage import materialize
+from tallyhouse.scale.sizing import broadcast_if_small, lookup
+from tallyhouse.sources.storage import materialize, pinned
 
 _LINE = ["file", "line_no"]
 
@@ -23,48 +26,55 @@ def records_from_splits(splits: DataFrame, dialect: csv.Dialect) -> tuple[DataFr
 
     ``line_no`` is the line on which a record starts.
     """
-    added = {"serial": F.monotonically_increasing_id(), "quoting": dialect.quoting_of("text")}
-    scanned = materialize(splits.withColumns(added))
-    per_split = materialize(_split_summaries(scanned))
-    lines = scanned.join(broadcast_if_small(per_split), ["file", "split_start"])
+    scanned = pinned(splits.drop("size").withColumn("serial", F.monotonically_increasing_id()))
+    per_split = materialize(_split_summaries(scanned, dialect))
+    split = F.xxhash64("file", "split_start").alias("split")
+    shifts = lookup(per_split.select(split, "shift", "has_open_quote"))
+    lines = scanned.select("*", split).join(shifts, "split")
     lines = lines.withColumn("line_no", F.col("serial") + F.col("shift"))
+
+    columns = [*_LINE, "text", "modified_at"]
+    records = lines.where("not has_open_quote").select(columns)
+    firsts = per_split.where("not has_open_quote and line_no = 1").select(columns)
     if not per_split.where("has_open_quote").isEmpty():
-        lines = _rejoined(lines)
-    records = lines.withColumn("line", csv.without_line_end("text"))
-    first = records.where("split_start = 0 and line_no = 1")
-    return records.select(*_LINE, "line"), first.select(*_LINE, "line", "modified_at")
+        suspects = lines.where("has_open_quote").select(columns)
+        rejoined = _rejoined(materialize(suspects.withColumn("quoting", dialect.quoting_of("text"))))
+        all_suspect = per_split.where("not has_open_quote").isEmpty()
+        records = rejoined if all_suspect else records.unionByName(rejoined)
+        firsts = firsts.unionByName(rejoined.where("line_no = 1"))
+    line = csv.without_line_end("text").alias("line")
+    return records.select(*_LINE, line), firsts.select(*_LINE, line, "modified_at")
 
 
-def _split_summaries(scanned: DataFrame) -> DataFrame:
-    """For each split, the ``shift`` from its serials to line numbers."""
+def _split_summaries(scanned: DataFrame, dialect: csv.Dialect) -> DataFrame:
+    """For each split, its first line and the ``shift`` from its serials to line numbers."""
     file = Window.partitionBy("file")
-    lines_so_far = F.sum("n_lines").over(file.orderBy("split_start"))
+    lines_before = F.sum("n_lines").over(file.orderBy("split_start")) - F.col("n_lines")
     return (
         scanned.groupBy("file", "split_start")
         .agg(
             F.count("*").alias("n_lines"),
-            F.max("serial").alias("last_serial"),
-            F.count_if("quoting.opens").alias("n_opening"),
-        )
-        .select(
-            "file",
-            "split_start",
-            (lines_so_far - F.col("last_serial")).alias("shift"),
-            (F.sum("n_opening").over(file) > 0).alias("has_open_quote"),
+            F.min("serial").alias("first_serial"),
+            F.min_by("text", "serial").alias("text"),
+            F.count_if(dialect.quoting_of("text")["opens"]).alias("n_opening"),
+            # With a set among the aggregates, Spark keeps a text without sorting all the lines.
+            F.collect_set("modified_at")[0].alias("modified_at"),
         )
+        .withColumn("line_no", lines_before + 1)
+        .withColumn("shift", F.col("line_no") - F.col("first_serial"))
+        .withColumn("has_open_quote", F.sum("n_opening").over(file) > 0)
     )
 
 
 def _rejoined(lines: DataFrame) -> DataFrame:
     """The lines, with those of one record joined into the first of them."""
-    suspects = lines.where("has_open_quote")
-    members = broadcast_if_small(materialize(_lines_of_long_records(suspects)))
+    members = broadcast_if_small(materialize(_lines_of_long_records(lines)))
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "text")))
     long_records = (
-        suspects.join(members, _LINE)
+        lines.join(members, _LINE)
         .groupBy("file", "modified_at", "first_line")
-        .agg(F.min("split_start"), F.array_join(pieces["text"], "\n"))
-        .toDF("file", "modified_at", "line_no", "split_start", "text")
+        .agg(F.array_join(pieces["text"], "\n"))
+        .toDF("file", "modified_at", "line_no", "text")
     )
     others = lines.join(members, _LINE, "left_anti").select(*long_records.columns)
     return others.union(materialize(long_records))

@@ -9,22 +9,24 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 from urllib.parse import unquote, urlsplit
 
-import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import base_name
 from tallyhouse.scale.sizing import distinct_labels
+from tallyhouse.scale.skew import newest
+from tallyhouse.sources.folder_walk import find_files
 from tallyhouse.sources.storage import PLAIN_LOCAL_FILES, Location, no_rows
 
 _HIDDEN = re.compile(r"(\A|/)[_.]")
 _VIEW = "viewfs://hidden-"
 _FILE_SCHEMA = "file string, modified_at timestamp, size bigint"
-_FILE_TYPES = {"file": pa.string(), "modified_at": pa.timestamp("ms", "UTC"), "size": pa.int64()}
+_PASSED_OVER = pc.match_substring_regex(pc.field("file"), _HIDDEN.pattern) | (pc.field("size") == 0)
 
 
 def decoded_path(uri: Column | str) -> Column:
@@ -43,6 +45,7 @@ class Listing:
 
     ``only`` names the files or subfolders to take, which saves listing the rest. Without
     ``complete``, hidden and empty files are left out, as suits a folder that Spark has written.
+    Spark's index of the others is built once for each kind of scan, and all such scans share it.
     """
 
     def __init__(
@@ -56,29 +59,40 @@ class Listing:
         if not self.root.exists():
             raise FileNotFoundError(f"There is no folder {self.root}")
         self._starts = [""] if only is None else list(only)
-        self._passed_over = list(self._hidden_or_empty()) if complete else []
+        self._passed_over = find_files(self.root, self._starts if complete else [], _PASSED_OVER)
+        self._indexed: dict[tuple, DataFrame] = {}
 
     @cached_property
     def passed_over(self) -> DataFrame:
         """``file``, ``modified_at`` and ``size`` of the hidden and the empty files."""
         if not self._passed_over:
             return no_rows(self.spark, _FILE_SCHEMA)
-        found = pa.Table.from_pylist(self._passed_over, pa.schema(_FILE_TYPES))
-        return self.spark.createDataFrame(found)
+        return self.spark.createDataFrame(self._passed_over)
 
     @cached_property
     def files(self) -> DataFrame:
-        """The same columns for all files. None is opened."""
-        return self._scan("binaryFile", []).select(*_FILE_TYPES).union(self.passed_over)
+        """The manifest: the same columns for all files. None is opened."""
+        return self._shown("binaryFile").select(self.passed_over.columns).union(self.passed_over)
 
-    def scan(self, source: str, where: Column) -> DataFrame:
+    def newest(self, where: Column, **per: Column) -> Column:
+        """A condition that picks the file modified last among some, overall or per group.
+
+        No file is opened. Ties go to the greatest path.
+        """
+        candidates = self.files.where(where).withColumns(per)
+        chosen = newest(candidates, list(per), ["modified_at", "file"])
+        return F.col("file").isin(distinct_labels(chosen, "file"))
+
+    def scan(self, source: str, where: Column, **options: str) -> DataFrame:
         """The ``text`` of the files that meet a condition on the columns of :attr:`files`.
 
         The source ``binaryFile`` gives a row per file; ``text`` one per line, by ``split_start``.
         """
+        rows = self._shown(source, **options)
         hidden = self.passed_over.where(where & (F.col("size") > 0))
-        names = distinct_labels(hidden, "file") if self._passed_over else []
-        return self._scan(source, names).where(where)
+        if self._passed_over and (names := distinct_labels(hidden, "file")):
+            rows = rows.union(self._through_view(source, names, options))
+        return rows.where(where)
 
     def file_blamed_in(self, error: Exception) -> str | None:
         """The listed file that Spark failed to read, if that is what the error says."""
@@ -89,37 +103,30 @@ class Listing:
             return bytes.fromhex(path.removeprefix("/")).decode()
         return path.removeprefix(inside) if path.startswith(inside) else None
 
-    def _scan(self, source: str, hidden: list[str]) -> DataFrame:
+    def _shown(self, source: str, **options: str) -> DataFrame:
+        if (kind := (source, *options.items())) not in self._indexed:
+            plain = [name for name in self._starts if not _HIDDEN.search(name)]
+            paths = [(self.root / name).literal for name in plain]
+            self._indexed[kind] = self._load(source, paths, path_within(self.root), options)
+        return self._indexed[kind]
+
+    def _through_view(self, source: str, hidden: list[str], options: dict) -> DataFrame:
         view = _VIEW + hashlib.sha1(repr((self.root.path, hidden)).encode()).hexdigest()
         links = {name.encode().hex(): (self.root / name).uri for name in hidden}
-        paths = [(self.root / name).literal for name in self._starts if not _HIDDEN.search(name)]
-        if not (paths := paths + [f"{view}/{alias}" for alias in links]):
-            return no_rows(self.spark, f"{_FILE_SCHEMA}, split_start bigint, text string")
-
         mount_table = f"fs.viewfs.mounttable.{urlsplit(view).netloc}"
-        options = {f"{mount_table}.link./{alias}": target for alias, target in links.items()}
-        options |= {"fs.viewfs.enable.inner.cache": "false", **PLAIN_LOCAL_FILES}
-        reader = self.spark.read.format(source).options(**options)
-        rows = reader.load(paths, recursiveFileLookup=True, lineSep="\n")
-        uri = F.col("_metadata.file_path")
-        aliased = F.when(uri.startswith(_VIEW), F.unhex(base_name(uri)).cast("string"))
-        return rows.select(
-            aliased.otherwise(path_within(self.root)).alias("file"),
+        mounts = {f"{mount_table}.link./{alias}": target for alias, target in links.items()}
+        options = options | mounts | {"fs.viewfs.enable.inner.cache": "false"}
+        name = F.unhex(base_name("_metadata.file_path")).cast("string")
+        return self._load(source, [f"{view}/{alias}" for alias in links], name, options)
+
+    def _load(self, source: str, paths: list[str], name: Column, options: dict) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, f"{_FILE_SCHEMA}, split_start bigint, text string")
+        reader = self.spark.read.format(source).options(**options, **PLAIN_LOCAL_FILES)
+        return reader.load(paths, recursiveFileLookup=True, lineSep="\n").select(
+            name.alias("file"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
             F.col("_metadata.file_size").alias("size"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.col("value" if source == "text" else "content").cast("string").alias("text"),
         )
-
-    def _hidden_or_empty(self) -> Iterator[dict]:
-        file_system = self.root.file_system
-
-        def below(path: str, status) -> Iterator[dict]:
-            if status.isDirectory():
-                for child in file_system.listStatus(status.getPath()):
-                    yield from below(f"{path}/{child.getPath().getName()}".lstrip("/"), child)
-            elif not (size := status.getLen()) or _HIDDEN.search(path):
-                yield {"file": path, "modified_at": status.getModificationTime(), "size": size}
-
-        for start in self._starts:
-            yield from below(start, file_system.getFileStatus((self.root / start).hadoop_path))

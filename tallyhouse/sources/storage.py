@@ -147,18 +147,31 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*")
 
 
-def write_table(rows: DataFrame, target: Location) -> DataFrame:
-    """Write rows as Parquet to a path that is not taken, and return the stored table."""
-    rows.write.options(**PLAIN_LOCAL_FILES).parquet(target.path)
+def write_table(rows: DataFrame, target: Location, *by: str) -> DataFrame:
+    """Write rows as Parquet to a path that is not taken, and return the stored table.
+
+    The columns named in ``by`` get a folder for each value. None may be empty text.
+    """
+    rows.write.options(**PLAIN_LOCAL_FILES).parquet(target.path, partitionBy=list(by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(target.literal)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into shared scratch space.
+def materialize(rows: DataFrame, *by: str) -> DataFrame:
+    """Compute rows once into shared scratch space, in folders ``by`` some columns if any.
 
     The result has no lineage to replay when an executor is lost, and its size is known.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession, "table") / "rows")
+    return write_table(rows, scratch_folder(rows.sparkSession, "table") / "rows", *by)
+
+
+def pinned(scan: DataFrame) -> DataFrame:
+    """A scan that keeps the tasks it has now. Nothing is stored: each use reads the files again.
+
+    Spark otherwise cuts files into tasks anew for every query, by the executors that it has then.
+    """
+    spark, java_scan = scan.sparkSession, scan._jdf
+    planned = spark._jsparkSession.createDataFrame(java_scan.javaRDD(), java_scan.schema())
+    return DataFrame(planned, spark)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

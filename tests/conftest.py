@@ -17,7 +17,7 @@ from tallyhouse.sources import csv_files
 from tallyhouse.sources.tables import Tables
 from tests.odd_tables import odd_tables
 from tests.plain_tables import PLAIN_REFERENCES
-from tests.support import settings, write_tables
+from tests.support import plan_of, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -76,3 +76,19 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
     monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", 300)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         yield
+
+
+@pytest.fixture
+def plans_run(spark, monkeypatch) -> Iterator[list[str]]:
+    """The plan of everything that is written or collected from now on."""
+    plans, kind = [], type(spark.range(0))
+    write, collect = kind.write.fget, kind.collect
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(kind, "write", property(lambda rows: write(recorded(rows))))
+    monkeypatch.setattr(kind, "collect", lambda rows: collect(recorded(rows)))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans

@@ -72,6 +72,11 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def times_scanned(table: str, plans: list[str]) -> int:
+    """The scans in some plans whose description has this text, such as a path or a format."""
+    return sum("FileScan" in line and table in line for plan in plans for line in plan.splitlines())
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in changed}

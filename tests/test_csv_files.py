@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv import BYTE_ORDER_MARK, TABS, field_text
 from tallyhouse.functions.headers import lower_case_names
-from tallyhouse.sources import csv_files
+from tallyhouse.sources import csv_files, storage, unreadable_files
 from tallyhouse.sources.csv_files import CsvFiles, quarantined
 from tallyhouse.sources.listing import Listing
 from tests.support import bag, make_unreadable, settings, write_files
@@ -142,3 +142,79 @@ def test_an_unreadable_file_is_an_error_unless_the_read_is_tolerant(
 def test_a_missing_folder_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         CsvFiles.from_folder(spark, tmp_path / "nowhere")
+
+
+def test_twenty_unreadable_files_take_no_more_passes_than_one(
+    spark, tmp_path, either_way, plans_run, monkeypatch
+):
+    monkeypatch.setattr(unreadable_files, "BLOCK_BYTES", 1_000)
+
+    def passes_with(n_bad: int) -> int:
+        folder = write_files(tmp_path / str(n_bad), {"good.csv": "x\n" + "1\n" * 2_000})
+        bad = [f"bad {n:02}.csv" for n in range(n_bad)]
+        for name in bad:
+            make_unreadable(folder / name)
+        plans_run.clear()
+        found = CsvFiles.from_readable(Listing(spark, folder), F.lit(True))
+        assert found.unreadable == bad and found.records(["x"]).count() == 2_000
+        return len(plans_run)
+
+    assert passes_with(20) == passes_with(1)
+
+
+def test_where_tasks_cannot_open_files_the_listing_shows_what_spark_skipped(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(unreadable_files, "DIRECT_SCHEMES", ())
+    sound = {"plain.csv": "x\n1", "marked.csv": f"{BYTE_ORDER_MARK}x\r\n\n1\r\n", "empty.csv": ""}
+    # Deliberately corrupted for the test: archives that are none.
+    broken = {f"{n}.csv.gz": "not compressed" for n in range(3)}
+    listing = Listing(spark, write_files(tmp_path, sound | broken))
+    assert unreadable_files.find_unreadable(listing, F.lit(True)) == list(broken)
+
+
+def test_listing_takes_as_many_calls_for_thousands_of_files_as_for_a_few(
+    spark, tmp_path, monkeypatch
+):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counted(command: str, *more: object, **named: object) -> str:
+        # The commands that release objects come whenever Python collects its garbage.
+        calls.extend([] if command.startswith("m\n") else [command])
+        return send(command, *more, **named)
+
+    def calls_for(n_files: int) -> int:
+        files = {f"sender {n % 50}/{n}.csv": "x\n" for n in range(n_files)}
+        odd = {"sender 0/_hidden.csv": "x\n", "sender 1/empty.csv": ""}
+        folder = write_files(tmp_path / str(n_files), files | odd)
+        calls.clear()
+        listing = Listing(spark, folder)
+        n_calls = len(calls)
+        assert set(bag(listing.passed_over, "file")) == set(zip(odd))
+        assert listing.files.count() == n_files + 2
+        return n_calls
+
+    monkeypatch.setattr(client, "send_command", counted)
+    assert 0 < calls_for(3) == calls_for(3_000)
+
+
+def test_only_large_files_with_an_open_quote_are_copied_to_scratch(spark, tmp_path, monkeypatch):
+    write_table, n_stored = storage.write_table, []
+
+    def counted(*arguments: object):
+        stored = write_table(*arguments)
+        n_stored.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(storage, "write_table", counted)
+    monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", 0)
+    plain = "n,text\n" + "".join(f'{n},"a, b"\n' for n in range(2, 3_000))
+    write_files(tmp_path, {"a.csv": plain, "b.csv": plain, "open.csv": 'n,text\n2,"a\nb"\n4,c\n'})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        found = CsvFiles.from_folder(spark, tmp_path)
+    assert max(n_stored) < 20
+
+    # Spark would now cut the files differently, as it does when a cluster grows or shrinks.
+    numbered = bag(found.records(["n"]), "line_no", F.col("fields.n").cast("bigint"))
+    assert numbered.total() == 2 * 2_998 + 2 and all(line_no == n for line_no, n in numbered)

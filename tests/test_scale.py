@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 from random import Random
 
 import pytest
@@ -26,7 +25,7 @@ from tallyhouse.sources.storage import (
 from tallyhouse.sources.tables import Tables
 from tallyhouse.sources.warehouse import Warehouse
 from tests.plain_tables import submitted
-from tests.support import bag, frame, plan_of, settings
+from tests.support import bag, frame, plan_of, settings, times_scanned
 
 
 @pytest.fixture
@@ -38,26 +37,6 @@ def skewed(spark):
     return frame(spark, "key string, place int, amount int", random.sample(rows, len(rows)))
 
 
-@pytest.fixture
-def plans_run(spark, monkeypatch) -> Iterator[list[str]]:
-    """The plan of everything that is written or collected from now on."""
-    plans, kind = [], type(spark.range(0))
-    write, collect = kind.write.fget, kind.collect
-
-    def recorded(rows):
-        plans.append(plan_of(rows))
-        return rows
-
-    monkeypatch.setattr(kind, "write", property(lambda rows: write(recorded(rows))))
-    monkeypatch.setattr(kind, "collect", lambda rows: collect(recorded(rows)))
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        yield plans
-
-
-def times_scanned(table: str, plans: list[str]) -> int:
-    return sum("FileScan" in line and table in line for plan in plans for line in plan.splitlines())
-
-
 def test_a_side_is_broadcast_only_under_the_threshold(spark, skewed):
     def join_plan() -> str:
         return plan_of(spark.range(10**9).join(sizing.lookup(skewed.toDF("a", "id", "b")), "id"))
