@@ -39,6 +39,22 @@ def flat_file_names(header: Column) -> Column:
     )
 
 
+def distinct_names(header: Column, taken: Sequence[str] = ()) -> Column:
+    """Lower-case names under which every column can be stored.
+
+    A name that repeats an earlier one or is ``taken`` gets its place appended, as in ``note_7``.
+    A column without a name is called like ``column_7``.
+    """
+    names = lower_case_names(header)
+
+    def distinct(name: Column, index: Column) -> Column:
+        is_free = (F.array_position(names, name) == index + 1) & ~name.isin("", *taken)
+        stem = F.when(name == "", "column").otherwise(name)
+        return F.when(is_free, name).otherwise(F.format_string("%s_%d", stem, index + 1))
+
+    return F.transform(names, distinct)
+
+
 def snake_case(name: Column) -> Column:
     """A hand-typed name in snake case; ``x`` if it holds no letter or digit."""
     words = ascii_lower(F.regexp_replace(name, "(?<=[a-z])(?=[A-Z])", "_"))

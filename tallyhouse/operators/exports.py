@@ -15,7 +15,8 @@ from tallyhouse.functions.text import base_name, extract_or_null, full_match
 from tallyhouse.notices import warn_for_each
 from tallyhouse.operators.levels import COUNTRY_COLUMNS, LEVEL_LABELS, with_country_names
 from tallyhouse.sources.csv_files import CsvFiles
-from tallyhouse.sources.tables import SCHEMAS, typed_records
+from tallyhouse.sources.tables import SCHEMAS
+from tallyhouse.sources.typed_files import typed_records
 
 # The phrases in a lower-cased file name that decide its table. The first that occurs counts.
 TABLE_PHRASES = {

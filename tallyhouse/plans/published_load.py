@@ -3,30 +3,32 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.functions import csv
-from tallyhouse.functions.text import base_name, extract_or_null
 from tallyhouse.notices import warn_for_each
 from tallyhouse.operators.published import BY_AREA, ESTIMATES, Release, newest_releases
 from tallyhouse.scale.sizing import collect_bounded, lookup
-from tallyhouse.scale.skew import newest
-from tallyhouse.sources.csv_files import CsvFiles
+from tallyhouse.sources import releases
 from tallyhouse.sources.listing import Listing
-from tallyhouse.sources.storage import materialize
+from tallyhouse.sources.releases import ALL_UNITS, ChosenFile
 from tallyhouse.sources.stored_exports import TABLE_OF_DATASET
-from tallyhouse.sources.tables import SCHEMAS, typed_records
+from tallyhouse.sources.table_folders import FoldersBy
 from tallyhouse.sources.warehouse import Warehouse, Write
 
 logger = logging.getLogger(__name__)
 
-# What a load from files chose, and the records or values that it could not read.
+# What a load from files chose and refused, and the records or values that it could not store.
 FILES_TABLE, PROBLEMS_TABLE = "published_files", "published_problems"
+BY_YEAR = FoldersBy("fiscal_year", "20[0-9]{2}")
+# The operating unit of the file from which a stored row came.
+FILE_UNIT = "_file_unit"
+
+_OWN_NAMES = ("table_name", "dataset", "released_at", FILE_UNIT, *BY_YEAR.reserved_names)
 
 
 def load_published(
@@ -37,24 +39,25 @@ def load_published(
     Results are kept for the current fiscal year, which is the greatest in the newest release by
     planning area. Estimates are kept for all years.
     """
-    releases = newest_releases(structured_rows, *TABLE_OF_DATASET)
-    year = releases[BY_AREA].fiscal_year if BY_AREA in releases else None
+    newest = newest_releases(structured_rows, *TABLE_OF_DATASET)
+    year = newest[BY_AREA].fiscal_year if BY_AREA in newest else None
 
     def rows_of(dataset: str) -> DataFrame:
-        wanted = releases[dataset].condition if dataset in releases else F.lit(False)
+        wanted = newest[dataset].condition if dataset in newest else F.lit(False)
         if dataset != ESTIMATES:
             wanted &= F.col("fiscal_year") == year
-        return structured_rows.where(wanted & (F.col("country") == country)).drop("dataset")
+        rows = structured_rows.where(wanted & (F.col("country") == country))
+        return rows.drop("dataset").withColumn(FILE_UNIT, F.col("operatingunit"))
 
     chosen = {
         "country": country,
         "fiscal_year": year,
-        "releases": {name: release.released_at.isoformat() for name, release in releases.items()},
+        "releases": {name: release.released_at.isoformat() for name, release in newest.items()},
     }
-    writes = [Write(table, rows_of(name), "overwrite") for name, table in TABLE_OF_DATASET.items()]
+    writes = [_overwrite(dataset, rows_of(dataset)) for dataset in TABLE_OF_DATASET]
     warehouse.commit(*writes, drop=(FILES_TABLE, PROBLEMS_TABLE), published=chosen)
     logger.info("Loaded the published datasets: %s", chosen)
-    return releases
+    return newest
 
 
 def load_published_files(
@@ -63,69 +66,127 @@ def load_published_files(
     warehouse: Warehouse,
     countries: Collection[str] | None = None,
     dialect: csv.Dialect = csv.TABS,
-) -> None:
-    """Overwrite the three tables from the newest files in a folder of releases.
+) -> list[ChosenFile]:
+    """Overwrite the three tables from the newest files in a folder of releases; return the files.
 
     ``patterns`` has for each dataset a regular expression that its files' names contain. Where that
     has a group, the group tells the operating unit, and each unit has its own newest file. Results
     are kept for the greatest fiscal year in the unit's file by planning area, estimates for all
     years. Rows without a country, or with one not among ``countries``, are left out.
 
-    Older files are not opened. The chosen files and years go to the table ``published_files``;
-    ragged records, which are left out, and unreadable values, which are null, go to
-    ``published_problems``.
+    Every column of a file is stored: the declared ones in their types, further ones as the text
+    that the file has. A file is refused if it cannot be read, or if a column by which its rows are
+    selected is missing or unreadable throughout. What is stored for its table and unit then stays,
+    as does the whole table of a dataset that has no file.
+
+    The table ``published_files`` lists the files with their years, columns and refusals. Ragged
+    records, which are left out, and values that their type cannot hold exactly, which are null, go
+    to ``published_problems`` as they were written.
     """
     spark = warehouse.spark
-    chosen = materialize(_newest_files(Listing(spark, folder), patterns))
-    found = collect_bounded(chosen.select("dataset", "file"))
-    for dataset in sorted(patterns.keys() - {row.dataset for row in found}):
-        logger.warning("No file in %s matches %s, for %s", folder, patterns[dataset], dataset)
-
-    listing = Listing(spark, folder, sorted({row.file for row in found}))
-    columns = StructType.fromDDL(SCHEMAS["structured_rows"])[2:]
-    files = CsvFiles.from_listing(listing, dialect=dialect)
-    records = typed_records(files, columns, missing=[""], text_of=csv.field_text)
-    problem = F.when(F.isnotnull("problem"), F.struct("line_no", "problem", "line"))
-    records = materialize(records.select("file", "ragged", problem.alias("problem"), "fields.*"))
-
-    sound = records.where("not ragged").join(lookup(chosen), "file")
-    by_area = sound.where(F.col("dataset") == BY_AREA)
-    years = lookup(by_area.groupBy("unit").agg(F.max("fiscal_year").alias("current_year")))
-    country = F.col("country")
-    wanted = sound.where(country.isNotNull() if countries is None else country.isin([*countries]))
-    current = wanted.join(years, "unit").where("fiscal_year = current_year")
+    chosen, records = releases.read_newest(Listing(spark, folder), patterns, dialect, _OWN_NAMES)
+    stored_years = _stored_years(warehouse)
+    _set_current_years(chosen, stored_years)
+    country = F.col("fields.country")
+    is_wanted = country.isNotNull() if countries is None else country.isin([*countries])
 
     def rows_of(dataset: str) -> DataFrame:
-        rows = (wanted if dataset == ESTIMATES else current).where(F.col("dataset") == dataset)
-        return rows.select(F.col("modified_at").alias("released_at"), *columns.names)
+        files = [each for each in chosen if each.dataset == dataset]
+        rows = _new_rows(records.where(is_wanted), [each for each in files if not each.refusal])
+        refused_units = [each.unit for each in files if each.refusal]
+        if not refused_units or TABLE_OF_DATASET[dataset] not in warehouse:
+            return rows
+        staying = warehouse.read(TABLE_OF_DATASET[dataset]).where(_is_of(refused_units))
+        return rows.unionByName(staying, allowMissingColumns=True)
 
     problems = records.where("problem is not null").select("file", "problem.*")
+    listed = releases.as_table(spark, [each for each in chosen if each.file]).coalesce(1)
     warehouse.commit(
-        *[Write(table, rows_of(name), "overwrite") for name, table in TABLE_OF_DATASET.items()],
-        Write(FILES_TABLE, chosen.join(years, "unit", "left"), "overwrite"),
+        *[_overwrite(dataset, rows_of(dataset)) for dataset in TABLE_OF_DATASET],
+        Write(FILES_TABLE, listed, "overwrite"),
         Write(PROBLEMS_TABLE, problems, "overwrite"),
         published=None,
     )
+    _warn_of_changes(chosen, stored_years, patterns)
     warn_for_each(warehouse.read(PROBLEMS_TABLE), "Line {line_no} of {file} has {problem}")
-
-
-def _newest_files(listing: Listing, patterns: Mapping[str, str]) -> DataFrame:
-    """The file modified last of each ``dataset`` and ``unit``. Ties go to the greatest path."""
-    matches = [
-        F.struct(
-            F.lit(dataset).alias("dataset"),
-            extract_or_null(base_name("file"), f"(?:{pattern})()").alias("unit"),
-        )
-        for dataset, pattern in patterns.items()
-    ]
-    candidates = listing.files.select("file", "modified_at", F.inline(F.array(*matches))).dropna()
-    return newest(candidates, ["dataset", "unit"], ["modified_at", "file"])
+    return chosen
 
 
 def read_published(warehouse: Warehouse) -> DataFrame:
-    """The rows of the three tables, each with its ``table_name``."""
+    """The rows of the three tables, each with its ``table_name`` and the columns of them all."""
     tables = [
-        warehouse.read(table).select(F.lit(table).alias("table_name"), "*")
+        warehouse.read(table).select(F.lit(table).alias("table_name"), "*").drop(FILE_UNIT)
         for table in TABLE_OF_DATASET.values()
     ]
-    return reduce(DataFrame.unionByName, tables)
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
+def _overwrite(dataset: str, rows: DataFrame) -> Write:
+    return Write(TABLE_OF_DATASET[dataset], rows, "overwrite", by=BY_YEAR, shuffle=False)
+
+
+def _is_of(units: Collection[str]) -> Column:
+    return F.lit(True) if ALL_UNITS in units else F.col(FILE_UNIT).isin(*units)
+
+
+def _new_rows(records: DataFrame, accepted: Sequence[ChosenFile]) -> DataFrame:
+    """The rows to store from the accepted files of one dataset, with the columns of all of them."""
+    further = dict.fromkeys(name for each in accepted for name in each.further_columns)
+    names = [*releases.declared_columns().names, *further]
+    is_current = F.col("fields.fiscal_year") == F.col("current_year")
+    return (
+        records.where("not ragged")
+        .join(lookup(releases.as_table(records.sparkSession, accepted)), "file")
+        .where((F.col("dataset") == ESTIMATES) | is_current)
+        .select(
+            F.col("modified_at").alias("released_at"),
+            *[F.col("fields")[name].alias(name) for name in names],
+            F.col("unit").alias(FILE_UNIT),
+        )
+    )
+
+
+def _stored_years(warehouse: Warehouse) -> dict[tuple[str, str], int | None]:
+    """The greatest fiscal year that is stored for each dataset and unit."""
+    stored = [
+        warehouse.read(table).select(F.lit(dataset).alias("dataset"), FILE_UNIT, "fiscal_year")
+        for dataset, table in TABLE_OF_DATASET.items()
+        if table in warehouse
+    ]
+    if not stored:
+        return {}
+    years = reduce(DataFrame.union, stored).groupBy("dataset", FILE_UNIT).max("fiscal_year")
+    return {(dataset, unit): year for dataset, unit, year in collect_bounded(years)}
+
+
+def _set_current_years(chosen: Sequence[ChosenFile], stored_years: Mapping) -> None:
+    """A unit's file by planning area sets its year. If that is refused and shows none, the year of
+    the rows that stay in its place holds."""
+    by_area = {each.unit: each for each in chosen if each.dataset == BY_AREA}
+    for each in chosen:
+        deciding = by_area.get(each.unit, by_area.get(ALL_UNITS))
+        if each.dataset == ESTIMATES or deciding is None:
+            continue
+        each.current_year = deciding.last_year
+        if deciding.refusal and deciding.last_year is None:
+            each.current_year = stored_years.get((BY_AREA, each.unit))
+
+
+def _warn_of_changes(
+    chosen: Sequence[ChosenFile], stored_years: Mapping, patterns: Mapping[str, str]
+) -> None:
+    for each in chosen:
+        if each.file is None:
+            logger.warning("No file matches %s, for %s", patterns[each.dataset], each.dataset)
+        elif each.refusal:
+            logger.warning("%s %s and is refused; the stored rows stay", each.file, each.refusal)
+        elif not each.n_records or (each.dataset != ESTIMATES and each.current_year is None):
+            logger.warning("%s gives no rows: it has no records or no current year", each.file)
+        if each.further_columns:
+            logger.warning("%s has the further columns %s", each.file, each.further_columns)
+        if each.missing_columns:
+            logger.warning("%s lacks the columns %s", each.file, each.missing_columns)
+    covered = {(each.dataset, each.unit) for each in chosen}
+    for dataset, unit in stored_years:
+        if covered.isdisjoint([(dataset, unit), (dataset, ALL_UNITS)]):
+            logger.warning("%s has no file for %s any more; its rows are dropped", dataset, unit)

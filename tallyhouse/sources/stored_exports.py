@@ -8,12 +8,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.scale.sizing import distinct_labels, lookup
+from tallyhouse.functions.text import full_match
+from tallyhouse.scale.sizing import lookup
 from tallyhouse.scale.skew import newest
+from tallyhouse.sources.table_folders import FoldersBy
 from tallyhouse.sources.warehouse import Warehouse
 
 # A stored table's map from column name to text, for values that their type would spell otherwise.
 AS_WRITTEN = "_as_written"
+BY_FISCAL_LABEL = FoldersBy("fiscal_year", "FY[0-9]{2}")
 
 # The stored table behind each input table, and behind each published dataset.
 EXPORT_OF_TABLE = {
@@ -32,21 +35,46 @@ def as_text(warehouse: Warehouse, table: str, columns: Sequence[str]) -> DataFra
     An absent column is null, and an absent table has no rows.
     """
     stored = warehouse.read_or_empty(table, "fiscal_year string")
+    types = dict(stored.dtypes)
 
     def text(name: str) -> Column:
-        plain = (F.col(name) if name in stored.columns else F.lit(None)).cast("string")
-        return F.coalesce(F.col(AS_WRITTEN)[name], plain) if AS_WRITTEN in stored.columns else plain
+        plain = (F.col(name) if name in types else F.lit(None)).cast("string")
+        may_differ = AS_WRITTEN in types and types.get(name, "string") != "string"
+        return F.coalesce(F.col(AS_WRITTEN)[name], plain) if may_differ else plain
 
     return stored.select(*[text(name).alias(name) for name in columns])
 
 
+def newest_years(warehouse: Warehouse, *tables: str) -> dict[str, str | None]:
+    """Each table's greatest label of the form ``FY24``; None if it has none or is absent."""
+    labels = [
+        as_text(warehouse, table, ["fiscal_year"]).withColumn("table", F.lit(table))
+        for table in dict.fromkeys(tables)
+    ]
+    years = reduce(DataFrame.union, labels).where(full_match("fiscal_year", BY_FISCAL_LABEL.usual))
+    return dict.fromkeys(tables) | dict(years.groupBy("table").agg(F.max("fiscal_year")).collect())
+
+
+def of_year(
+    warehouse: Warehouse, table: str, year: str | None, columns: Sequence[str]
+) -> DataFrame:
+    """:func:`as_text` for one fiscal year. The folders of the others are not read."""
+    rows = as_text(warehouse, table, list(dict.fromkeys(["fiscal_year", *columns])))
+    return rows.where(F.col("fiscal_year") == year)
+
+
+def one_row_per(rows: DataFrame, key: str) -> DataFrame:
+    """One row for each id, as the input tables promise. Of several, the greatest stays."""
+    return newest(rows.dropna(subset=key), [key], [])
+
+
 def input_table(warehouse: Warehouse, name: str, columns: Sequence[str]) -> DataFrame | None:
     """An input table as the warehouse has it; None if nothing of that kind is stored.
 
     References are those of each kind's newest fiscal year, whose results forms count as current.
     """
     if name == "structured_rows":
-        return _published(warehouse)
+        return _published(warehouse, columns)
     if EXPORT_OF_TABLE.get(name) not in warehouse:
         return None
     rows = _newest_year(warehouse, EXPORT_OF_TABLE[name], [*columns, "dataset"])
@@ -57,26 +85,25 @@ def input_table(warehouse: Warehouse, name: str, columns: Sequence[str]) -> Data
         case "element_combos":
             return rows.withColumns({"datasetuid": form, "dataset": form})
         case "org_levels":
-            return _once(_with_country(warehouse, rows, F.coalesce("iso4", "iso3")), "countryuid")
+            coded = _with_country(warehouse, rows, F.coalesce("iso4", "iso3"))
+            return one_row_per(coded, "countryuid")
         case "org_units":
             placed = _with_country(warehouse, rows, F.col("regionorcountry_code"))
-            return _once(placed, "orgunit_internal_id")
+            return one_row_per(placed, "orgunit_internal_id")
     return rows
 
 
-def _published(warehouse: Warehouse) -> DataFrame | None:
+def _published(warehouse: Warehouse, columns: Sequence[str]) -> DataFrame | None:
     parts = [
-        warehouse.read(table).withColumn("dataset", F.lit(dataset))
+        warehouse.read(table).withColumn("dataset", F.lit(dataset)).select(*columns)
         for dataset, table in TABLE_OF_DATASET.items()
         if table in warehouse
     ]
-    return reduce(DataFrame.unionByName, parts) if parts else None
+    return reduce(DataFrame.union, parts) if parts else None
 
 
 def _newest_year(warehouse: Warehouse, table: str, columns: Sequence[str]) -> DataFrame:
-    rows = as_text(warehouse, table, list(dict.fromkeys(["fiscal_year", *columns])))
-    year = F.regexp_extract("fiscal_year", "FY[0-9]{2}", 0)
-    return rows.where(year == max(distinct_labels(rows, year), default=""))
+    return of_year(warehouse, table, newest_years(warehouse, table)[table], columns)
 
 
 def _with_country(warehouse: Warehouse, rows: DataFrame, code: Column) -> DataFrame:
@@ -92,8 +119,3 @@ def _with_country(warehouse: Warehouse, rows: DataFrame, code: Column) -> DataFr
             "regionorcountry_name": F.coalesce("listed_name", code),
         }
     )
-
-
-def _once(rows: DataFrame, key: str) -> DataFrame:
-    """One row for each id, as the input table promises. Of several, the greatest stays."""
-    return newest(rows.dropna(subset=key), [key], [])

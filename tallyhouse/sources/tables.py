@@ -5,17 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from pathlib import PurePosixPath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from tallyhouse.functions import csv
-from tallyhouse.functions.headers import lower_case_names
-from tallyhouse.functions.text import listed, names_that_hold
+from tallyhouse.functions.casts import exact_cast
+from tallyhouse.notices import warn_for_each
 from tallyhouse.sources import stored_exports
 from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.listing import Listing
 from tallyhouse.sources.storage import Location, materialize
+from tallyhouse.sources.typed_files import layout_differences, typed_records
 from tallyhouse.sources.warehouse import Warehouse
 
 TEXT_FORMATS = {"csv": csv.COMMAS, "txt": csv.TABS}
@@ -30,6 +31,7 @@ SCHEMAS = {
     "coded_inbox_schemes": """
         file_name string, element_scheme string, orgunit_scheme string, id_scheme string""",
     "export_lines": "file_path string, line_no int, modified_at timestamp, line string",
+    "later_export_lines": "file_path string, line_no int, modified_at timestamp, line string",
     "org_units": """
         orgunit_internal_id string, orgunit_name string, orgunit_level int,
         orgunit_parent_internal_id string, orgunit_parent string, countryuid string,
@@ -66,36 +68,13 @@ SCHEMAS = {
 }
 
 
-def typed_records(files: CsvFiles, schema: StructType, **reading: object) -> DataFrame:
-    """:meth:`CsvFiles.records` with ``fields`` in their declared types, and each ``problem``.
-
-    A record has a problem if it is ragged, or if a value does not fit its type and so became null.
-    """
-    texts = {field.name: F.col("fields")[field.name] for field in schema}
-    values = {field.name: _converted(texts[field.name], field) for field in schema}
-    misfits = {name: texts[name].isNotNull() & values[name].isNull() for name in texts}
-    problem = F.when(F.col("ragged"), "too many or too few fields").otherwise(
-        F.concat(F.lit("an unreadable "), listed(names_that_hold(misfits)))
-    )
-    typed = F.struct(*[value.alias(name) for name, value in values.items()])
-    records = files.named(lower_case_names).records(schema.names, **reading)
-    return records.withColumns({"problem": problem, "fields": typed})
-
-
-def _converted(text: Column, field: StructField) -> Column:
-    """Text in a declared type, or null if it does not fit. A list is written as JSON."""
-    if isinstance(field.dataType, ArrayType):
-        return F.from_json(text, field.dataType)
-    return text.try_cast(field.dataType)
-
-
 class Tables(Mapping[str, DataFrame]):
     """The input tables in a folder.
 
     Each is a file or directory called ``<name>.parquet``, ``<name>.csv`` or, with tabs between its
-    fields as in published datasets, ``<name>.txt``. A text table with a ragged record or a value
-    that does not fit its type is refused. A table is only looked for when it is asked for, so a
-    folder need not hold them all.
+    fields as in published datasets, ``<name>.txt``. A text table is refused if it has a ragged
+    record, or a value that its type cannot hold exactly. A column that it lacks is null, with a
+    warning. A table is only looked for when it is asked for, so a folder need not hold them all.
 
     What the folder lacks comes from the exports and datasets loaded into ``warehouse``, or into the
     folder itself if that is one.
@@ -138,13 +117,21 @@ class Tables(Mapping[str, DataFrame]):
         for extension, dialect in TEXT_FORMATS.items():
             if (self._folder / f"{name}.{extension}").exists():
                 listing = Listing(spark, self._folder, [f"{name}.{extension}"], complete=False)
-                records = typed_records(CsvFiles.from_listing(listing, dialect=dialect), schema)
-                records = materialize(records.select("file", "line_no", "problem", "fields"))
-                if bad := records.where("problem is not null").drop("fields").first():
-                    raise ValueError(f"Line {bad.line_no} of {bad.file} has {bad.problem}")
-                return records.select("fields.*")
+                return _read_exactly(CsvFiles.from_listing(listing, dialect=dialect), schema)
 
         stored = stored_exports.input_table(Warehouse(spark, self._warehouse), name, schema.names)
         if stored is None:
             raise FileNotFoundError(f"There is no table {name} in {self._folder}")
-        return stored.select(*[_converted(F.col(f.name), f).alias(f.name) for f in schema])
+        texts = [field for field in schema if stored.schema[field.name].dataType == StringType()]
+        typed = {field.name: exact_cast(F.col(field.name), field.dataType) for field in texts}
+        return stored.withColumns(typed).select(schema.names)
+
+
+def _read_exactly(files: CsvFiles, schema: StructType) -> DataFrame:
+    records = typed_records(files, schema).select("file", "line_no", "problem", "fields")
+    records = materialize(records)
+    if bad := records.where("problem is not null").drop("fields").first():
+        raise ValueError(f"Line {bad.line_no} of {bad.file} has {bad.problem}")
+    lacking = layout_differences(files, schema.names).where(F.size("missing_columns") > 0)
+    warn_for_each(lacking, "{file} lacks the columns {missing_columns}, which are null")
+    return records.select("fields.*")

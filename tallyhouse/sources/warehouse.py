@@ -9,25 +9,22 @@ from __future__ import annotations
 
 import json
 import re
-import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.scale.skew import cluster_for_write, shuffle_partitions
-from tallyhouse.sources.storage import PLAIN_LOCAL_FILES, Location, no_rows, run_together
+from tallyhouse.scale.skew import shuffle_partitions
+from tallyhouse.sources.storage import Location, no_rows, run_together
+from tallyhouse.sources.table_folders import DATA, FoldersBy, prunable_scan, scan, write_folders
 
 MODES = ("create", "overwrite", "append", "replace_partitions")
 SHUFFLE_TASKS_PER_BUCKET = 64
 MAX_DEFAULT_BUCKETS = 256
 MAX_FOLDERS_PER_PARTITION = 32
 
-_PARTITION = "partition_key"
-
 
 class TableExistsError(Exception):
     """A create-only write met a table of the same name."""
@@ -40,7 +37,8 @@ class Write:
     ``create`` refuses an existing table and ``overwrite`` replaces it. ``append`` adds rows by
     column name. ``replace_partitions`` replaces only the partitions in which ``rows`` fall, going
     by the non-empty text that ``partition`` computes. Rows are shuffled by partition first, so that
-    each gets few files; where there are only a handful, ``shuffle=False`` saves that.
+    each gets few files; where there are only a handful, ``shuffle=False`` saves that. With ``by``,
+    a filter on that column skips the folders of its other values.
     """
 
     table: str
@@ -48,6 +46,7 @@ class Write:
     mode: str = "create"
     partition: Column | None = None
     shuffle: bool = True
+    by: FoldersBy | None = None
     staged_folders: dict[str, str] | None = None
 
     def __post_init__(self) -> None:
@@ -94,7 +93,8 @@ class Warehouse:
             if partitions is None or key in partitions
             for folder in held
         ]
-        return self._scan(folders, StructType.fromJson(entry["schema"]))
+        read = prunable_scan if partitions is None else scan
+        return read(self.root, folders, StructType.fromJson(entry["schema"]))
 
     def read_or_empty(
         self, table: str, schema: str, partitions: Collection[str] | None = None
@@ -108,7 +108,7 @@ class Warehouse:
     def stage(self, write: Write) -> Write:
         """Store a write's rows now, so that others of its commit can be computed from ``rows``."""
         folders = self._store(write)
-        stored = self._scan(folders.values(), write.rows.schema)
+        stored = scan(self.root, folders.values(), write.rows.schema)
         return replace(write, rows=stored, staged_folders=folders)
 
     def commit(self, *writes: Write, drop: Collection[str] = (), **properties: object) -> None:
@@ -145,6 +145,7 @@ class Warehouse:
         keep: Callable[[DataFrame], DataFrame] | None = None,
         max_folders: int = MAX_FOLDERS_PER_PARTITION,
         also: Collection[str] = (),
+        by: FoldersBy | None = None,
     ) -> None:
         """Rewrite the partitions that appends have scattered, and ``also`` the ones named.
 
@@ -154,7 +155,8 @@ class Warehouse:
         scattered = [key for key, size in sizes.items() if size > max_folders or key in also]
         if scattered:
             rows = self.read(table, scattered)
-            self.commit(Write(table, keep(rows) if keep else rows, "replace_partitions", partition))
+            rows = keep(rows) if keep else rows
+            self.commit(Write(table, rows, "replace_partitions", partition, by=by))
 
     def unused_folders(self) -> list[str]:
         """Folders that the last commit does not use, for housekeeping while no job is running."""
@@ -164,7 +166,7 @@ class Warehouse:
             for held in entry["partitions"].values()
             for folder in held
         }
-        stored = [f"data/{name}" for name in (self.root / "data").children()]
+        stored = [f"{DATA}/{name}" for name in (self.root / DATA).children()]
         return [str(self.root / folder) for folder in stored if folder not in used]
 
     def _commit_file(self, version: int) -> Location:
@@ -176,31 +178,12 @@ class Warehouse:
             self._version += 1
         return self._cached
 
-    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
-        paths = [(self.root / folder).literal for folder in folders]
-        if not paths:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
     def _store(self, write: Write) -> dict[str, str]:
-        """Write the rows to a new folder, and return the folder of each partition."""
+        """Write the rows unless they are staged, and return the folder of each partition."""
         if write.staged_folders is not None:
             return write.staged_folders
-        folder = f"data/{write.table}-{uuid.uuid4().hex}"
-        target = self.root / folder
-        if write.partition is None:
-            write.rows.write.options(**PLAIN_LOCAL_FILES).parquet(target.path)
-            return {"": folder}
-        rows = write.rows.withColumn(_PARTITION, write.partition)
-        if write.shuffle:
-            rows = cluster_for_write(rows, _PARTITION)
-        rows.write.options(**PLAIN_LOCAL_FILES).partitionBy(_PARTITION).parquet(target.path)
-        prefix = f"{_PARTITION}="
-        return {
-            unquote(name.removeprefix(prefix)): f"{folder}/{name}"
-            for name in target.children()
-            if name.startswith(prefix)
-        }
+        layout = write.by, write.partition, write.shuffle
+        return write_folders(write.rows, self.root, write.table, *layout)
 
 
 def _default_buckets(spark: SparkSession) -> int:

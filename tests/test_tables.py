@@ -12,7 +12,7 @@ from tallyhouse.sources.tables import Tables
 from tests.support import bag, write_files
 
 
-def test_text_tables_get_their_declared_columns_and_types(spark, plain_dir, tmp_path):
+def test_text_tables_get_their_declared_columns_and_types(spark, plain_dir, tmp_path, caplog):
     files = {
         "partner_roster.csv": "Expected,extra,mech_code\ntrue,x,007\n",
         "validation_rules.csv": 'rule_id,left_elements,operator\n1,"[""a"",""b""]",<=\n',
@@ -20,6 +20,7 @@ def test_text_tables_get_their_declared_columns_and_types(spark, plain_dir, tmp_
     }
     tables = Tables(spark, write_files(tmp_path, files))
     assert bag(tables["partner_roster"]) == {("007", None, True): 1}
+    assert "partner_roster.csv lacks the columns [short_name]" in caplog.text
     assert tables["validation_rules"].first().left_elements == ["a", "b"]
     published = tables["structured_rows"]
     assert bag(published, "country", "fiscal_year", "qtr1") == {("Land, North", 2024, None): 1}
@@ -33,11 +34,12 @@ def test_text_tables_get_their_declared_columns_and_types(spark, plain_dir, tmp_
     [
         ("partner_roster.csv", "mech_code,short_name\n1,A\n2,B, C\n", "Line 3 .* too few fields"),
         ("partner_roster.txt", "mech_code\texpected\n1\tmaybe\n", "Line 2 .* unreadable expected"),
+        ("structured_rows.csv", "targets\n12.30\n12.34\n", "Line 3 .* inexact targets"),
     ],
 )
 def test_a_text_table_that_would_lose_data_is_refused(spark, tmp_path, name, text, complaint):
     with pytest.raises(ValueError, match=complaint):
-        Tables(spark, write_files(tmp_path, {name: text}))["partner_roster"]
+        Tables(spark, write_files(tmp_path, {name: text}))[name.partition(".")[0]]
 
 
 def test_the_register_comes_from_the_export_modified_last(spark, tmp_path, caplog):
