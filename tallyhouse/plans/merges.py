@@ -6,14 +6,14 @@ any number of times. It is one warehouse commit: a stop leaves the state before
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import full_match
+from tallyhouse.functions.text import ColumnOrName, as_column, full_match
 from tallyhouse.layout import ARRIVAL_ORDER, CELL_IDS, DELIVERY_ORDER, REPORT_IDS
 from tallyhouse.operators import cells, revisions
 from tallyhouse.scale.sizing import distinct_labels, is_small, lookup, measured
@@ -25,30 +25,46 @@ from tallyhouse.scale.skew import (
     sortable,
 )
 from tallyhouse.sources.storage import run_together
+from tallyhouse.sources.table_folders import FoldersBy
 from tallyhouse.sources.warehouse import MAX_FOLDERS_PER_PARTITION, Warehouse, Write
 
 UNUSABLE_ROWS_TABLE = "unusable_rows"
 # Quarters from 2000 to 2079 have partitions of their own.
 PARTITIONED_QUARTERS = "20[0-7][0-9]Q[1-4]"
+BY_PERIOD = FoldersBy("period", PARTITIONED_QUARTERS)
+BY_EXPECTED_PERIOD = FoldersBy("expected_period", PARTITIONED_QUARTERS)
 # A partition is rewritten once this share of its rows has been displaced.
 MAX_DISPLACED_SHARE = 0.25
 
 
-def by_quarter_and(warehouse: Warehouse, period: str, key: str) -> Column:
+def by_quarter_and(warehouse: Warehouse, period: ColumnOrName, key: str) -> Column:
     """A partitioning in which a file, being for one quarter and few mechanisms, touches little.
 
     Mistyped periods and far-fetched years share a partition, so the partitions are bounded.
     """
-    quarter = F.when(full_match(period, PARTITIONED_QUARTERS), F.col(period)).otherwise("other")
+    quarter = F.when(full_match(period, PARTITIONED_QUARTERS), as_column(period)).otherwise("other")
     return F.concat_ws("-", quarter, F.pmod(F.xxhash64(key), F.lit(warehouse.buckets)))
 
 
-def quarantine(warehouse: Warehouse, table: str, rows: DataFrame, identity: Sequence[str]) -> Write:
-    """Append the rows that a table does not hold yet, once each however often they come."""
+def quarantine(
+    warehouse: Warehouse,
+    table: str,
+    rows: DataFrame,
+    identity: Sequence[str],
+    partition: Column,
+    by: FoldersBy | None = None,
+) -> Write:
+    """Stage the rows that a table does not hold yet, once each however often they come.
+
+    Only the partitions in which they fall are searched for earlier copies.
+    """
     new = rows.distinct()
     if table in warehouse:
-        new = join_null_safe(new, warehouse.read(table).select(*identity), identity, "left_anti")
-    return Write(table, new, "append")
+        new = measured(new)
+        held = warehouse.read(table, distinct_labels(new, partition))
+        new = join_null_safe(new, held.select(*identity), identity, "left_anti")
+    shuffle = has_many_tasks(warehouse.spark)
+    return warehouse.stage(Write(table, new, "append", partition, shuffle, by))
 
 
 def site_reports_of(rows: DataFrame) -> tuple[DataFrame, bool]:
@@ -84,6 +100,11 @@ class RevisedTable:
         """The rows that are in force."""
         return self._in_force(self.warehouse.read(self.log)).drop("replaces")
 
+    def view(self) -> DataFrame:
+        """The same rows with nothing read beforehand, so that a filter on ``period`` spares the
+        other quarters altogether. For the whole table :meth:`read` is faster."""
+        return self._in_force(self.warehouse.read(self.log), lambda named: named).drop("replaces")
+
     def with_stored(self, incoming: DataFrame, reports: DataFrame) -> DataFrame:
         """The incoming rows and the stored ones of their site ``reports``, which are ``stored``."""
         marked = incoming.withColumn("stored", F.lit(False))
@@ -95,7 +116,7 @@ class RevisedTable:
 
     def append(self, winners: DataFrame) -> Write:
         shuffle = has_many_tasks(self.warehouse.spark)
-        return Write(self.log, winners, "append", self.partition, shuffle)
+        return Write(self.log, winners, "append", self.partition, shuffle, BY_PERIOD)
 
     def compact(
         self, touched: Collection[str] = (), max_folders: int = MAX_FOLDERS_PER_PARTITION
@@ -107,7 +128,8 @@ class RevisedTable:
             nothing = F.lit(None).cast(rows.schema["replaces"].dataType)
             return self._in_force(rows).withColumn("replaces", nothing)
 
-        self.warehouse.compact(self.log, self.partition, cleared, max_folders, self._worn(touched))
+        worn = self._worn(touched)
+        self.warehouse.compact(self.log, self.partition, cleared, max_folders, worn, BY_PERIOD)
 
     def _worn(self, partitions: Collection[str]) -> list[str]:
         n_folders = self.warehouse.folder_counts(self.log)
@@ -121,9 +143,13 @@ class RevisedTable:
         )
         return [row.key for row in shares.where(F.col("share") > MAX_DISPLACED_SHARE).collect()]
 
-    def _in_force(self, rows: DataFrame) -> DataFrame:
-        named = rows.select(*[f"replaces.{name}" for name in self.identity]).dropna().distinct()
-        return rows.join(lookup(named), list(self.identity), "left_anti").select(*rows.columns)
+    def _in_force(
+        self, rows: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lookup
+    ) -> DataFrame:
+        # A row displaces only within its period. Joining on that carries a filter to both sides.
+        others = [f"replaces.{name}" for name in self.identity if name != "period"]
+        named = rows.select("period", *others).dropna().distinct()
+        return rows.join(prepare(named), named.columns, "left_anti").select(*rows.columns)
 
 
 def cell_table(warehouse: Warehouse, name: str = "cells") -> RevisedTable:
@@ -153,11 +179,11 @@ def merge_cells(warehouse: Warehouse, batch: DataFrame) -> None:
     """
     table = cell_table(warehouse)
     unusable = batch.where(~cells.is_usable())
-    set_aside = quarantine(warehouse, UNUSABLE_ROWS_TABLE, unusable, table.identity)
+    layout = by_quarter_and(warehouse, "expected_period", "file_id"), BY_EXPECTED_PERIOD
     winners, set_aside = run_together(
         warehouse.spark,
         lambda: warehouse.stage(table.append(changed_cells(table, cells.usable_rows(batch)))),
-        lambda: warehouse.stage(set_aside),
+        lambda: quarantine(warehouse, UNUSABLE_ROWS_TABLE, unusable, table.identity, *layout),
     )
     warehouse.commit(winners, set_aside)
     table.compact(winners.staged_folders)

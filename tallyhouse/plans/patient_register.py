@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import quarter_of
 from tallyhouse.operators import cohort
-from tallyhouse.plans.merges import quarantine
+from tallyhouse.plans.merges import by_quarter_and, quarantine
 from tallyhouse.sources.warehouse import Warehouse, Write
 
 REGISTER_TABLE = "patients"
@@ -38,9 +39,10 @@ def merge_lists(warehouse: Warehouse, patient_rows: DataFrame) -> None:
         .select("patient_uuid", "first_listed", "newest.*")
     )
     unusable = patient_rows.where(~is_usable)
+    partition = by_quarter_and(warehouse, quarter_of("list_date"), "row_id")
     warehouse.commit(
         Write(REGISTER_TABLE, register, "overwrite"),
-        quarantine(warehouse, UNUSABLE_ROWS_TABLE, unusable, unusable.columns),
+        quarantine(warehouse, UNUSABLE_ROWS_TABLE, unusable, unusable.columns, partition),
     )
 
 

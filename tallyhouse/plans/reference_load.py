@@ -15,7 +15,7 @@ from tallyhouse.plans.reference_views import STORED_VIEWS, VIEWS
 from tallyhouse.scale.sizing import collect_bounded, distinct_labels
 from tallyhouse.sources.csv_files import CsvFiles, quarantined
 from tallyhouse.sources.storage import no_rows, run_together
-from tallyhouse.sources.stored_exports import AS_WRITTEN
+from tallyhouse.sources.stored_exports import AS_WRITTEN, BY_FISCAL_LABEL
 from tallyhouse.sources.warehouse import Warehouse, Write
 
 logger = logging.getLogger(__name__)
@@ -46,15 +46,16 @@ def load_references(
     With ``reset`` the tables that earlier loads made of other kinds are dropped too; tables of
     other jobs never are. Column types are chosen from all values of all files of a kind, and a
     value that its type spells otherwise also keeps its text, in ``_as_written``. Ragged records go
-    to the table ``ragged_records``.
+    to the table ``ragged_records``. Each export is parsed once, and each table is stored by fiscal
+    year.
     """
     files = CsvFiles.from_folder(spark, source_folder, where=exports.is_csv())
-    sources, kind = exports.classified(files), exports.table_of_file()
-    ragged = Write(QUARANTINE_TABLE, quarantined(files.raw_records()), "overwrite")
+    sources, kind = exports.classified(files).stored("tablename"), F.col("tablename")
+    ragged = Write(QUARANTINE_TABLE, quarantined(sources.raw_records()), "overwrite")
     types, tables, ragged = run_together(
         spark,
-        partial(_storage_types, files),
-        partial(distinct_labels, files.headers, kind),
+        partial(_storage_types, sources),
+        partial(distinct_labels, sources.headers, kind),
         partial(warehouse.stage, ragged),
     )
     if not tables:
@@ -65,7 +66,7 @@ def load_references(
 
     def stage_table(table: str) -> Write:
         rows = _typed_records(sources.where(kind == table), table, types[table])
-        return warehouse.stage(Write(table, rows, "overwrite"))
+        return warehouse.stage(_by_year(table, rows, "overwrite"))
 
     writes = run_together(spark, *[partial(stage_table, table) for table in tables])
     warehouse.commit(*writes, ragged, drop=[*STORED_VIEWS, *(EXPORT_TABLES if reset else ())])
@@ -79,14 +80,15 @@ def run_references(
     """The reference job: :func:`load_references`, then store the levels, country and mechanism
     views of what is now loaded, each as a table of its name."""
     load_references(spark, source_folder, warehouse, reset)
-    warehouse.commit(*[Write(name, VIEWS[name](warehouse), "overwrite") for name in STORED_VIEWS])
+    views = [_by_year(name, VIEWS[name](warehouse), "overwrite") for name in STORED_VIEWS]
+    warehouse.commit(*views)
 
 
 def append_results(files: CsvFiles, warehouse: Warehouse, mode: str = "append") -> None:
     """Write results exports to the ``datasets`` table as text, whatever columns they have."""
     results = exports.classified(files.where(exports.table_of_file() == DATASETS_TABLE))
     types = dict.fromkeys(results.column_names(), T.StringType())
-    warehouse.write(DATASETS_TABLE, _typed_records(results, DATASETS_TABLE, types), mode)
+    warehouse.commit(_by_year(DATASETS_TABLE, _typed_records(results, DATASETS_TABLE, types), mode))
 
 
 def load_results_by_year(files: CsvFiles, warehouse: Warehouse) -> None:
@@ -106,6 +108,11 @@ def manifest(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, stored, no_rows(warehouse.spark, _MANIFEST_SCHEMA))
 
 
+def _by_year(table: str, rows: DataFrame, mode: str) -> Write:
+    """An export holds one year, so its rows reach their folder without a shuffle."""
+    return Write(table, rows, mode, by=BY_FISCAL_LABEL, shuffle=False)
+
+
 def _origin_columns(table: str) -> list[str]:
     return ["fiscal_year", "geolevel", *(["dataset"] if table == DATASETS_TABLE else [])]
 

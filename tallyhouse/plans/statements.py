@@ -65,5 +65,5 @@ def _relations(warehouse: Warehouse) -> dict[str, Callable[[], DataFrame]]:
     names = [*reference_views.VIEWS, *warehouse.table_names()]
     revised = (merges.cell_table(warehouse), merges.site_report_table(warehouse))
     return {name: partial(reference_views.read_view, warehouse, name) for name in names} | {
-        table.name: table.read for table in revised if table.log in warehouse
+        table.name: table.view for table in revised if table.log in warehouse
     }

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.layout import FLAT_COLUMNS
 from tallyhouse.operators.enrichment import Labeller
-from tallyhouse.plans.merges import by_quarter_and
+from tallyhouse.plans.merges import BY_EXPECTED_PERIOD, by_quarter_and
 from tallyhouse.scale.sizing import distinct_labels, lookup
 from tallyhouse.scale.skew import colocate, has_many_tasks
 from tallyhouse.sources.warehouse import Warehouse, Write
@@ -34,14 +34,15 @@ def label_rows(
     partition = by_quarter_and(warehouse, "expected_period", "file_id")
 
     def changes(batch: DataFrame) -> list[Write]:
-        warehouse.compact(TABLE, partition)
+        warehouse.compact(TABLE, partition, by=BY_EXPECTED_PERIOD)
         lines = colocate(batch, "orgunit")
         if TABLE in warehouse:
             stored = warehouse.read(TABLE, distinct_labels(batch, partition)).select(*_LINE)
             seen = stored.join(lookup(batch.select("file_id").distinct()), "file_id", "left_semi")
             lines = lines.join(lookup(seen), _LINE, "left_anti")
         labelled = labeller.label(lines.distinct())
-        return [Write(TABLE, labelled, "append", partition, has_many_tasks(warehouse.spark))]
+        shuffle = has_many_tasks(warehouse.spark)
+        return [Write(TABLE, labelled, "append", partition, shuffle, BY_EXPECTED_PERIOD)]
 
     needed = stream.select(*_LINE, "expected_period", *FLAT_COLUMNS)
     return runner.start(TABLE, needed, warehouse, changes, interval)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.numbers import TOTAL_TYPE, as_total, total
 from tallyhouse.operators.cells import usable_rows
-from tallyhouse.plans.merges import cell_table, changed_cells
+from tallyhouse.plans.merges import BY_PERIOD, cell_table, changed_cells
 from tallyhouse.sources.warehouse import Warehouse, Write
 from tallyhouse.streaming import runner
 
@@ -52,7 +52,8 @@ def keep_totals(
                 F.max("last_received").alias("last_received"),
             )
         )
-        return [merge, Write(TOTALS_TABLE, totals, "replace_partitions", counted.partition)]
+        update = Write(TOTALS_TABLE, totals, "replace_partitions", counted.partition, by=BY_PERIOD)
+        return [merge, update]
 
     return runner.start(TOTALS_TABLE, usable_rows(stream), warehouse, changes, interval)
 
