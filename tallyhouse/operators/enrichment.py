@@ -13,13 +13,16 @@ from tallyhouse.operators.references import References
 from tallyhouse.scale.sizing import lookup
 
 _IDS = ("orgunit", "attributeoptioncombo", "dataelement", "categoryoptioncombo")
+_KEYS = {
+    "org_view": ["orgunituid"],
+    "mechanism_view": ["attributeoptioncombouid"],
+    "element_view": ["dataelementuid", "categoryoptioncombouid"],
+}
 
+ORG_NAMES = ("operatingunit", "country", "orgunit_name", *PLACE_COLUMNS)
 # The columns that end a structured row. They follow the period, the org unit and any others.
 NAMED_COLUMNS = (
-    "operatingunit",
-    "country",
-    "orgunit_name",
-    *PLACE_COLUMNS,
+    *ORG_NAMES,
     "attributeoptioncombouid",
     "mech_code",
     "mech_name",
@@ -33,6 +36,16 @@ NAMED_COLUMNS = (
 STRUCTURED_COLUMNS = ("period", "orgunituid", *NAMED_COLUMNS)
 
 
+def has_org_names(rows: DataFrame) -> bool:
+    """Whether the rows met the org view during validation."""
+    return set(ORG_NAMES) <= set(rows.columns)
+
+
+def views_to_join(rows: DataFrame) -> list[str]:
+    """The views of the references that :func:`to_structured` joins these rows to."""
+    return [view for view in _KEYS if not (view == "org_view" and has_org_names(rows))]
+
+
 def to_structured(rows: DataFrame, references: References) -> DataFrame:
     """Convert flat rows into the wide structured dataset.
 
@@ -44,13 +57,10 @@ def to_structured(rows: DataFrame, references: References) -> DataFrame:
     if len(set(names)) < len(names):
         raise ValueError(f"Some columns differ only in case: {rows.columns}")
     flat = rows.toDF(*[f"{name}uid" if name in _IDS else name for name in names])
-    pair = ["dataelementuid", "categoryoptioncombouid"]
-    return (
-        flat.join(references.lookup("org_view"), "orgunituid", "left")
-        .join(references.lookup("mechanism_view"), "attributeoptioncombouid", "left")
-        .join(references.lookup("element_view"), pair, "left")
-        .select(*[name for name in flat.columns if name not in NAMED_COLUMNS], *NAMED_COLUMNS)
-    )
+    own = [name for name in flat.columns if name not in NAMED_COLUMNS]
+    for view in views_to_join(flat):
+        flat = flat.join(references.lookup(view), _KEYS[view], "left")
+    return flat.select(*own, *NAMED_COLUMNS)
 
 
 class Labeller:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.scale.sizing import lookup
+from tallyhouse.sources.storage import no_rows
 
 ID_SCHEMES = ("id", "code", "name")
 
@@ -32,7 +34,7 @@ IDENTIFIERS = {
     "attributeoptioncombo": ("id_scheme", "mechanisms", "uid", "code", "mechanism"),
 }
 
-_UNRESOLVED_TYPE = "struct<column_name string, scheme string, text string, reason string>"
+_MEANING_SCHEMA = "column_name string, scheme string, submitted string, n_uids bigint, uid string"
 
 
 @dataclass(frozen=True)
@@ -55,46 +57,87 @@ def translate(
     schemes: IdSchemes,
     file_schemes: DataFrame | None = None,
 ) -> DataFrame:
-    """The same rows with ids in place of codes and names, and what stayed ``unresolved``.
+    """The same rows with ids in place of codes and names.
 
     ``file_schemes`` has one row per ``file_name`` with the three schemes; where it has none or a
     null, ``schemes`` hold. Text resolves if the reference rows that have exactly that text, past
     ones included, agree on one id. Under a scheme that is not known nothing does. Other text is
     marked as in ``code:X1``: it stays readable, and fails validation even if it spells an id.
     """
-    declared = {name: F.lit(scheme) for name, scheme in asdict(schemes).items()}
-    joined, ids, unresolved = rows, {}, []
-    if file_schemes is not None:
-        joined = rows.join(lookup(file_schemes.select("file_name", *declared)), "file_name", "left")
-        declared = {name: F.coalesce(name, usual) for name, usual in declared.items()}
-
-    for column, (scheme_name, table, *identifiers) in IDENTIFIERS.items():
-        if file_schemes is None and getattr(schemes, scheme_name) == "id":
-            continue
-        scheme, text, meaning = declared[scheme_name], F.col(column), F.col(f"{column}_meaning")
-        meanings = _meanings(tables[table].select(*identifiers)).toDF(f"{column}_meaning")
-        matches = (meaning["scheme"] == scheme) & (meaning["text"] == text)
-        joined = joined.join(lookup(meanings), matches, "left")
-
-        fails = (scheme != "id") & text.isNotNull() & meaning["uid"].isNull()
-        marked = F.when(fails, F.concat_ws(":", scheme, text))
+    joined, ids = _with_schemes(rows, schemes, file_schemes), {}
+    for column in _coded_columns(schemes, file_schemes):
+        scheme, text = F.col(IDENTIFIERS[column][0]), F.col(column)
+        meaning = F.col(f"{column}_meaning")
+        certain = _meanings(tables, column).where("n_uids = 1")
+        certain = certain.select(F.struct("scheme", "submitted", "uid").alias(f"{column}_meaning"))
+        matches = (meaning["scheme"] == scheme) & (meaning["submitted"] == text)
+        joined = joined.join(lookup(certain), matches, "left")
+        marked = F.when(scheme != "id", F.concat(scheme, F.lit(":"), text))
         ids[column] = F.coalesce(meaning["uid"], marked, text)
-        reason = F.when(meaning.isNull(), "unknown").otherwise("ambiguous")
-        finding = F.struct(F.lit(column), scheme, text, reason).cast(_UNRESOLVED_TYPE)
-        unresolved.append(F.when(fails, finding))
+    return joined.withColumns(ids).select(*rows.columns)
 
-    found = F.array_compact(F.array(*unresolved).cast(f"array<{_UNRESOLVED_TYPE}>"))
-    return joined.withColumns({"unresolved": found, **ids}).select(*rows.columns, "unresolved")
-
-
-def _meanings(identifiers: DataFrame) -> DataFrame:
-    """One struct for each scheme and text, with the ``uid`` that it stands for if there is one."""
-    only_id = F.when(F.min("id") == F.max("id"), F.min("id")).alias("uid")
-    texts = identifiers.toDF(*ID_SCHEMES).unpivot("id", ["code", "name"], "scheme", "text")
-    return texts.dropna().groupBy("scheme", "text").agg(only_id).select(F.struct("*"))
 
+def unresolved(
+    rows: DataFrame,
+    tables: Mapping[str, DataFrame],
+    schemes: IdSchemes,
+    file_schemes: DataFrame | None = None,
+) -> DataFrame:
+    """Per ``file_name`` and ``column_name``, each ``submitted`` text that does not translate.
 
-def unresolved_texts(translated: DataFrame) -> DataFrame:
-    """Per file and column, each code or name that is unknown or ambiguous, and its rows."""
-    found = translated.select("file_name", F.inline("unresolved"))
-    return found.groupBy(*found.columns).agg(F.count("*").alias("n_rows"))
+    It comes with its ``scheme``, the ids that it matches as ``n_uids``, the ``reason``, which is
+    ``unknown`` or ``ambiguous``, and its ``n_rows``. Each field is judged by itself, and an empty
+    one is unknown. Fields that are declared to be ids are never listed. The texts are counted
+    before they are looked up, so only distinct ones are shuffled.
+    """
+    fields = [
+        F.struct(
+            F.lit(column).alias("column_name"),
+            F.col(column).alias("submitted"),
+            F.col(scheme).alias("scheme"),
+        )
+        for column, (scheme, *_) in IDENTIFIERS.items()
+    ]
+    declared = _with_schemes(rows, schemes, file_schemes)
+    coded = declared.select("file_name", F.inline(F.array(*fields))).where("scheme != 'id'")
+    per_column = [_meanings(tables, column) for column in _coded_columns(schemes, file_schemes)]
+    meanings = reduce(DataFrame.union, per_column, no_rows(rows.sparkSession, _MEANING_SCHEMA))
+    reason = F.when(F.col("n_uids") > 1, "ambiguous").otherwise("unknown")
+    return (
+        coded.groupBy(*coded.columns)
+        .agg(F.count("*").alias("n_rows"))
+        .join(meanings, ["column_name", "scheme", "submitted"], "left")
+        .fillna({"n_uids": 0})
+        .where("n_uids != 1")
+        .select(*coded.columns, reason.alias("reason"), "n_uids", "n_rows")
+    )
+
+
+def _with_schemes(rows: DataFrame, schemes: IdSchemes, file_schemes: DataFrame | None) -> DataFrame:
+    """The rows with the three schemes that hold for their file."""
+    usual = {name: F.lit(scheme) for name, scheme in asdict(schemes).items()}
+    if file_schemes is None:
+        return rows.withColumns(usual)
+    declared = rows.join(lookup(file_schemes.select("file_name", *usual)), "file_name", "left")
+    return declared.withColumns({name: F.coalesce(name, usual[name]) for name in usual})
+
+
+def _coded_columns(schemes: IdSchemes, file_schemes: DataFrame | None) -> list[str]:
+    """The columns that may hold anything but ids. Only their reference tables have to exist."""
+    return [
+        column
+        for column, (scheme, *_) in IDENTIFIERS.items()
+        if file_schemes is not None or getattr(schemes, scheme) != "id"
+    ]
+
+
+def _meanings(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """Each code and name that a column may hold, with the number of its ids and the smallest."""
+    _, table, *identifiers = IDENTIFIERS[column]
+    known = tables[table].select(*identifiers).toDF(*ID_SCHEMES)
+    return (
+        known.unpivot("id", ["code", "name"], "scheme", "submitted")
+        .dropna()
+        .groupBy(F.lit(column).alias("column_name"), "scheme", "submitted")
+        .agg(F.count_distinct("id").alias("n_uids"), F.min("id").alias("uid"))
+    )

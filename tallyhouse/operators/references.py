@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from copy import copy
 from datetime import date
 from functools import cached_property, partial
 
@@ -10,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import elements, mechanisms, org_views
-from tallyhouse.scale.sizing import lookup
+from tallyhouse.scale.sizing import is_broadcast, lookup
 from tallyhouse.sources.storage import materialize, run_together
 
 VALIDATION_VIEWS = ("routes", "known_pairs", "known_org_units")
 ENRICHMENT_VIEWS = ("org_view", "mechanism_view", "element_view")
+# The views that grow with the org tree, and their keys. All others are of a fixed size.
+_UNIT_KEYS = {"known_org_units": "orgunit", "org_view": "orgunituid"}
 
 
 class References:
@@ -40,6 +43,22 @@ class References:
             self._lookups[view] = lookup(getattr(self, view))
         return self._lookups[view]
 
+    def for_units_of(self, rows: DataFrame, view: str = "org_view") -> References:
+        """The references for joins with these rows alone.
+
+        A view of the org tree that is too large to broadcast is reduced to the units that the rows
+        name. A batch seldom names much of the tree, and then needs no shuffle to meet it.
+        """
+        if is_broadcast(self.lookup(view)):
+            return self
+        key = _UNIT_KEYS[view]
+        named = lookup(rows.select(F.col("orgunit").alias(key)).distinct())
+        reduced = copy(self)
+        reduced._stored = set(self._stored)
+        reduced._lookups = dict(self._lookups)
+        reduced._lookups[view] = lookup(self.lookup(view).join(named, key, "left_semi"))
+        return reduced
+
     def store(
         self, *views: str, keep: Callable[[str, DataFrame], DataFrame] | None = None
     ) -> None:

@@ -47,17 +47,22 @@ def error_names() -> Column:
     return F.concat_ws(", ", *[F.when(F.col(name), name) for name in ERRORS])
 
 
-def with_errors(rows: DataFrame, references: References) -> DataFrame:
-    """Add the output label ``im`` and one column per error. Each row is judged by itself."""
+def with_errors(rows: DataFrame, references: References, org_names: bool = False) -> DataFrame:
+    """Add the output label ``im`` and one column per error. Each row is judged by itself.
+
+    With ``org_names`` the join that finds a row's org unit also brings the columns of the org view.
+    """
     pairs = references.lookup("known_pairs").withColumn("pair_found", F.lit(True))
-    units = references.lookup("known_org_units").withColumn("unit_found", F.lit(True))
+    units = references.lookup("org_view" if org_names else "known_org_units")
+    units = units.withColumnRenamed("orgunituid", "orgunit")
     looked_up = (
-        rows.join(references.lookup("routes"), "attributeoptioncombo", "left")
+        rows.join(units.withColumn("unit_found", F.lit(True)), "orgunit", "left")
         .join(pairs, ["dataelement", "categoryoptioncombo"], "left")
-        .join(units, "orgunit", "left")
+        .join(references.lookup("routes"), "attributeoptioncombo", "left")
     )
     return looked_up.select(
         *rows.columns,
+        *units.drop("orgunit").columns,
         F.coalesce("im", F.lit(UNROUTED)).alias("im"),
         reduce(or_, map(is_blank, CELL_IDS)).alias("missing_key"),
         (~F.equal_null("period", "expected_period")).alias("bad_period"),
@@ -75,9 +80,9 @@ def with_warnings(rows: DataFrame) -> DataFrame:
     return flagged.withColumn("negative_value", F.coalesce(negative, F.lit(False)))
 
 
-def check_rows(rows: DataFrame, references: References) -> DataFrame:
-    """Add ``im`` and one column per error and per warning."""
-    return with_errors(with_warnings(rows), references)
+def check_rows(rows: DataFrame, references: References, org_names: bool = False) -> DataFrame:
+    """Add ``im`` and one column per error and per warning. See :func:`with_errors`."""
+    return with_errors(with_warnings(rows), references, org_names)
 
 
 def routed_rows(checked: DataFrame) -> DataFrame:

@@ -7,14 +7,17 @@ from dataclasses import asdict, dataclass
 from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import check_period
 from tallyhouse.operators import id_schemes, inbox, validation
+from tallyhouse.operators.enrichment import has_org_names
 from tallyhouse.operators.id_schemes import IdSchemes
 from tallyhouse.operators.references import ENRICHMENT_VIEWS, VALIDATION_VIEWS, References
 from tallyhouse.plans import submission_steps as steps
+from tallyhouse.scale.sizing import is_broadcast
+from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.listing import Listing
 from tallyhouse.sources.run_folder import RunFolder, is_stamp
 from tallyhouse.sources.storage import Location, run_together
@@ -39,6 +42,13 @@ class RunOptions:
     exclude_errors: bool = True
     repeat_pairs: bool = True
 
+    def takes(self, expected_period: str) -> Column:
+        """Whether a run for the period reads a listed file."""
+        wanted = inbox.is_submission(expected_period, self.file_pattern)
+        if self.landed_before is not None:
+            wanted &= F.col("modified_at") < self.landed_before
+        return wanted
+
 
 class SubmissionRun:
     """One run of the job, identified by its output folder and run stamp.
@@ -75,17 +85,25 @@ class SubmissionRun:
         self.file_schemes = file_schemes
         self.folder = RunFolder(spark, output_folder, stamp)
         self.references = References(tables, run_date, options.repeat_pairs)
+        # Set by a caller who replaces the references, and recorded with the other parameters.
+        self.reference_source: dict | None = None
 
-    def run(self, until: str = STAGES[-1]) -> None:
-        """Do the unfinished stages, up to and including ``until``."""
-        actions = dict(zip(STAGES, (self._ingest, self._check, self._deliver, self._combine)))
-        wanted = STAGES[: STAGES.index(until) + 1]
+    def claim(self) -> None:
+        """Bind the stamp to the run's parameters, or raise if it was used with others."""
         self.folder.claim(
             input=Location(self.spark, self.input_folder).uri,
             expected_period=self.expected_period,
             run_date=self.references.run_date,
-            options=asdict(self.options) | {"file_schemes": self.file_schemes is not None},
+            options=asdict(self.options),
+            file_schemes=self.file_schemes,
+            reference_source=self.reference_source,
         )
+
+    def run(self, until: str = STAGES[-1]) -> None:
+        """Do the unfinished stages, up to and including ``until``."""
+        actions = dict(zip(STAGES, (self._ingest, self._check, self._deliver, self._combine)))
+        wanted = STAGES[: STAGES.index(until) + 1]
+        self.claim()
         for stage in wanted:
             self.folder.once(f"stage {stage}", actions[stage])
 
@@ -109,16 +127,16 @@ class SubmissionRun:
         rows = inbox.as_submitted_rows(self.folder.read_table("records"), self.expected_period)
         if self.options.schemes == IdSchemes() and self.file_schemes is None:
             return rows
-        tables, schemes = self.references.tables, self.options.schemes
-        translated = id_schemes.translate(rows, tables, schemes, self.file_schemes)
-        translated = self.folder.write_table("translated", translated)
-        self.folder.write_csv("checks/unresolved", id_schemes.unresolved_texts(translated))
-        return translated.drop("unresolved")
+        coding = (rows, self.references.tables, self.options.schemes, self.file_schemes)
+        translated, _ = run_together(
+            self.spark,
+            lambda: self.folder.write_table("translated", id_schemes.translate(*coding)),
+            lambda: self.folder.write_csv("checks/unresolved", id_schemes.unresolved(*coding)),
+        )
+        return translated
 
     def _ingest(self) -> None:
-        wanted = inbox.is_submission(self.expected_period, self.options.file_pattern)
-        if self.options.landed_before is not None:
-            wanted &= F.col("modified_at") < self.options.landed_before
+        wanted = self.options.takes(self.expected_period)
         run_together(
             self.spark,
             lambda: steps.scan_inbox(self.folder, Listing(self.spark, self.input_folder), wanted),
@@ -126,11 +144,14 @@ class SubmissionRun:
         )
 
     def _check(self) -> None:
+        """Validation shuffles the rows by org unit. If their part of the org view is too large to
+        broadcast, they meet it there, and are not shuffled for it again."""
         self._keep_references()
         rows = self._submitted_rows()
+        org_names = not is_broadcast(self.references.for_units_of(rows).lookup("org_view"))
         run_together(
             self.spark,
-            lambda: steps.store_checked(self.folder, rows, self.references),
+            lambda: steps.store_checked(self.folder, rows, self.references, org_names),
             lambda: steps.check_intake(self.folder, rows, self.references, self.expected_period),
         )
 
@@ -146,9 +167,13 @@ class SubmissionRun:
 
     def _combine(self) -> None:
         self._keep_references()
+        checked, references = self.folder.read_table("checked"), self.references
+        imported = steps.as_imported(self.folder, checked, self.options.exclude_errors)
+        if not has_org_names(imported):
+            references = references.for_units_of(imported)
         run_together(
             self.spark,
-            lambda: steps.enrich(self.folder, self.references),
+            lambda: steps.enrich(self.folder, imported, references),
             lambda: steps.summarise_messages(self.folder),
             lambda: steps.summarise_rule_tests(self.folder),
         )
@@ -172,6 +197,22 @@ def run_submission(
     return job.structured_output()
 
 
+def unresolved_in_folder(
+    spark: SparkSession,
+    input_folder: object,
+    tables: Mapping[str, DataFrame],
+    expected_period: str,
+    options: RunOptions = RunOptions(),
+    file_schemes: DataFrame | None = None,
+) -> DataFrame:
+    """The codes and names that a run on this folder would fail to translate. Nothing is written,
+    so partners can be told before the run. See :func:`tallyhouse.operators.id_schemes.unresolved`.
+    """
+    files = CsvFiles.from_readable(Listing(spark, input_folder), options.takes(expected_period))
+    rows = inbox.ingested_rows(inbox.parse(files))
+    return id_schemes.unresolved(rows, tables, options.schemes, file_schemes)
+
+
 def run_history(spark: SparkSession, output_folder: object) -> DataFrame:
     """Compare the finished runs in an output folder, from nothing but what they stored.
 

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import TOTAL_TYPE, as_number, total
 from tallyhouse.layout import FLAT_COLUMNS, REPORT_IDS
 from tallyhouse.notices import warn_for_each
-from tallyhouse.operators import inbox, intake, rules, validation
-from tallyhouse.operators.enrichment import STRUCTURED_COLUMNS, to_structured
-from tallyhouse.operators.references import ENRICHMENT_VIEWS, References
-from tallyhouse.scale.sizing import fits_broadcast
+from tallyhouse.operators import enrichment, inbox, intake, rules, validation
+from tallyhouse.operators.enrichment import ORG_NAMES, STRUCTURED_COLUMNS
+from tallyhouse.operators.references import References
+from tallyhouse.scale.sizing import is_broadcast
 from tallyhouse.scale.skew import cluster_bulk_for_write, cluster_for_write
 from tallyhouse.sources.csv_files import CsvFiles, quarantined
 from tallyhouse.sources.listing import Listing
-from tallyhouse.sources.run_folder import RunFolder, merge_outputs
-from tallyhouse.sources.storage import run_together
+from tallyhouse.sources.run_folder import RunFolder, merge_outputs, name_ending
+from tallyhouse.sources.storage import materialize, run_together
 
 # The kinds of per-mechanism output, as they appear at the end of its name.
 IMPORT, MESSAGES, STRUCTURED = "import", "messages", "structured"
@@ -54,10 +54,15 @@ def ingest(run: RunFolder, files: CsvFiles) -> DataFrame:
 def scan_inbox(run: RunFolder, landed: Listing, wanted: Column) -> DataFrame:
     """Ingest the wanted files of a landing folder, and report what became of every file in it.
 
-    A file that cannot be read or gives nothing is warned of, and stops nothing.
+    The folder's listing is kept as the run's ``manifest``. A file that cannot be read or gives
+    nothing is warned of, and stops nothing.
     """
-    files = CsvFiles.from_readable(landed, wanted)
-    report = inbox.read_report(landed.files, wanted, files, ingest(run, files))
+    manifest, files = run_together(
+        run.spark,
+        partial(run.write_table, "manifest", landed.files),
+        partial(CsvFiles.from_readable, landed, wanted),
+    )
+    report = inbox.read_report(manifest, wanted, files, ingest(run, files))
     stored = run.write_report("checks/files", report)
     warn_for_each(stored.where("outcome in ('no data', 'unusable')"), "{file_name}: {outcome}")
     return stored
@@ -120,11 +125,16 @@ def read_split(run: RunFolder) -> DataFrame:
     return run.read_per_mechanism("split", FLAT_COLUMNS).drop("filename")
 
 
-def store_checked(run: RunFolder, rows: DataFrame, references: References) -> DataFrame:
-    """Validate once, and store the rows so that the large outputs need no shuffle of their own."""
-    checked = validation.check_rows(rows, references).select(
-        "im", "file_id", "line_no", *FLAT_COLUMNS, *validation.ERRORS, *validation.WARNINGS
-    )
+def store_checked(
+    run: RunFolder, rows: DataFrame, references: References, org_names: bool = False
+) -> DataFrame:
+    """Validate once, and store the rows so that the large outputs need no shuffle of their own.
+
+    With ``org_names`` they take their places' names along from the shuffle that validation needs.
+    """
+    flags, names = (*validation.ERRORS, *validation.WARNINGS), ORG_NAMES if org_names else ()
+    checked = validation.check_rows(rows, references, org_names)
+    checked = checked.select("im", "file_id", "line_no", *FLAT_COLUMNS, *flags, *names)
     return run.write_table("checked", cluster_bulk_for_write(checked, "im"))
 
 
@@ -141,13 +151,22 @@ def deliver_validation(run: RunFolder, checked: DataFrame, exclude_errors: bool
 
 def write_imports(run: RunFolder, checked: DataFrame, exclude_errors: bool = True) -> None:
     """Write each mechanism's rows without errors, or else all of its rows, as its import file."""
-    rows = validation.import_rows(checked) if exclude_errors else validation.routed_rows(checked)
+    rows = as_imported(run, checked, exclude_errors)
     run.write_per_mechanism(IMPORT, rows.select("im", *FLAT_COLUMNS), IMPORT)
 
 
+def as_imported(run: RunFolder, checked: DataFrame, exclude_errors: bool = True) -> DataFrame:
+    """What :func:`read_imports` would give, with any names of places that the rows carry."""
+    rows = validation.import_rows(checked) if exclude_errors else validation.routed_rows(checked)
+    filename = F.concat("im", F.lit(name_ending(run.stamp, IMPORT))).alias("filename")
+    names = [name for name in ORG_NAMES if name in checked.columns]
+    return rows.select("im", *FLAT_COLUMNS, filename, *names)
+
+
 def read_imports(run: RunFolder) -> DataFrame:
     """The rows of the import files as text, each with its ``im`` and ``filename``."""
-    return run.read_per_mechanism(IMPORT, FLAT_COLUMNS, IMPORT)
+    rows = run.read_per_mechanism(IMPORT, FLAT_COLUMNS, IMPORT)
+    return rows.select("im", *FLAT_COLUMNS, "filename")
 
 
 def deliver_marked_imports(run: RunFolder, checked: DataFrame, keep_errors: bool) -> DataFrame:
@@ -211,25 +230,28 @@ def summarise_rule_tests(run: RunFolder) -> DataFrame:
     return _summarise(run, "rule_tests", RULE_TESTS, _VIOLATION_TYPES)
 
 
-def enrich(run: RunFolder, references: References) -> DataFrame:
-    """Give the rows of the import files their names, once, and write the structured dataset per
-    mechanism and overall from the stored result. Return the overall rows."""
-    rows = to_structured(read_imports(run).select("im", *FLAT_COLUMNS, "filename"), references)
-    if not all(fits_broadcast(references.lookup(view)) for view in ENRICHMENT_VIEWS):
-        # The import files are clustered by mechanism, but a shuffle join undoes that.
-        rows = cluster_bulk_for_write(rows, "im")
-    stored = run.write_table("enriched", rows)
+def enrich(run: RunFolder, imported: DataFrame, references: References) -> DataFrame:
+    """Give import rows their names, write them per mechanism and overall, and return them.
+
+    Where every join is a broadcast, the rows are neither shuffled nor stored: joining the narrow
+    rows for each output costs less than a copy of the wide ones.
+    """
+    rows = enrichment.to_structured(imported, references)
+    if not all(map(is_broadcast, map(references.lookup, enrichment.views_to_join(imported)))):
+        # Import rows are clustered by mechanism, but a shuffle join undoes that.
+        rows = materialize(cluster_bulk_for_write(rows, "im"))
     run_together(
         run.spark,
-        lambda: run.write_per_mechanism(STRUCTURED, stored.drop("filename"), STRUCTURED),
-        lambda: run.write_csv("structured_overall", stored.drop("im")),
+        lambda: run.write_per_mechanism(STRUCTURED, rows.drop("filename"), STRUCTURED),
+        lambda: run.write_csv("structured_overall", rows.drop("im")),
     )
-    return stored.drop("im")
+    return rows.drop("im")
 
 
 def structured_rows(run: RunFolder) -> DataFrame:
-    """The rows that :func:`enrich` stored and wrote as the overall output."""
-    return run.read_table("enriched").drop("im")
+    """The overall output of :func:`enrich`, read back."""
+    period, unit, *named = STRUCTURED_COLUMNS
+    return run.read_text("structured_overall", [period, unit, "filename", *named])
 
 
 def reconcile(run: RunFolder) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.layout import FLAT_COLUMNS
 from tallyhouse.operators import enrichment, import_checks, rules, validation
-from tallyhouse.operators.references import ENRICHMENT_VIEWS
+from tallyhouse.operators.references import ENRICHMENT_VIEWS, References
 from tallyhouse.plans import submission_steps as steps
 from tallyhouse.queries.defaults import RUN_DATE, RUN_STAMP, rows_and_references, run_folder
 from tallyhouse.queries.shared_sql import ACTIVE, CURRENT_COMBOS, HIERARCHY, IDS, checked
@@ -256,11 +256,17 @@ def structured_output(
     """Write the import files and the structured dataset made from them, and return the latter."""
     rows, references = rows_and_references(spark, data_dir, run_date)
     run = run_folder(spark, data_dir, output_dir, stamp, run_date=run_date)
-    judged = cluster_bulk_for_write(validation.with_errors(rows, references), "im")
-    run_together(
-        spark, lambda: steps.write_imports(run, judged), lambda: references.store(*ENRICHMENT_VIEWS)
-    )
-    return steps.enrich(run, references)
+
+    def write_imports() -> None:
+        judged = validation.with_errors(rows, references.for_units_of(rows, "known_org_units"))
+        steps.write_imports(run, cluster_bulk_for_write(judged, "im"))
+
+    def store_names() -> References:
+        references.store(*ENRICHMENT_VIEWS)
+        return references.for_units_of(rows)
+
+    _, names = run_together(spark, write_imports, store_names)
+    return steps.enrich(run, steps.read_imports(run), names)
 
 
 STRUCTURED_OUTPUT_SQL = f"""

@@ -84,6 +84,12 @@ def lookup(summary: DataFrame) -> DataFrame:
     return broadcast_if_small(measured(summary))
 
 
+def is_broadcast(side: DataFrame) -> bool:
+    """Whether :func:`lookup` found a side small, so that joining it shuffles nothing."""
+    top = side._jdf.queryExecution().analyzed()
+    return top.nodeName() == "ResolvedHint" and "broadcast" in top.hints().toString()
+
+
 def collect_bounded(rows: DataFrame) -> list[Row]:
     """Collect rows that are few by their nature. Raises rather than return only some of them."""
     found = rows.limit(MAX_COLLECTED_ROWS + 1).collect()

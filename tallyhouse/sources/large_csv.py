@@ -38,7 +38,8 @@ def records_from_splits(splits: DataFrame, dialect: csv.Dialect) -> tuple[DataFr
     firsts = per_split.where("not has_open_quote and line_no = 1").select(columns)
     if not per_split.where("has_open_quote").isEmpty():
         suspects = lines.where("has_open_quote").select(columns)
-        rejoined = _rejoined(materialize(suspects.withColumn("quoting", dialect.quoting_of("text"))))
+        suspects = materialize(suspects.withColumn("quoting", dialect.quoting_of("text")))
+        rejoined = _rejoined(suspects)
         all_suspect = per_split.where("not has_open_quote").isEmpty()
         records = rejoined if all_suspect else records.unionByName(rejoined)
         firsts = firsts.unionByName(rejoined.where("line_no = 1"))

@@ -12,6 +12,7 @@ before it is written again; nothing is ever deleted.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import re
@@ -55,6 +56,20 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     )
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that changes with any value, row or column name of a table.
+
+    It adds up hashes of the rows, so their order, their partitions and the order of the columns
+    make no difference, and each task hands on only three numbers.
+    """
+    # Hashing the values alone would not tell in which column a null stands.
+    instants = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    row = F.to_json(F.struct(*sorted(rows.columns)), instants)
+    sums = [F.sum(F.xxhash64(F.lit(seed), row).cast("decimal(38,0)")) for seed in (1, 2)]
+    summary = [sorted(rows.columns), *rows.agg(F.count("*"), *sums).first()]
+    return hashlib.sha256(json.dumps(summary, default=str).encode()).hexdigest()
+
+
 def is_stamp(text: str) -> bool:
     """Whether the text can name a run, and so a folder."""
     return len(text) <= MAX_STAMP_LENGTH and bool(re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9 _-]*", text))
@@ -71,11 +86,16 @@ class RunFolder:
         self.root = Location(spark, output_folder) / stamp
 
     def claim(self, **parameters: object) -> None:
-        """Record what the run's outputs depend on, and refuse to go on with anything else."""
+        """Record what the run's outputs depend on, and refuse to go on with anything else.
+
+        A table is recorded by its :func:`fingerprint`.
+        """
         for name, value in parameters.items():
+            plain = fingerprint(value) if isinstance(value, DataFrame) else value
+            text = json.dumps(plain, default=str)
             if not (record := self.root / "_parameters" / f"{name}.json").exists():
-                record.create_text(json.dumps(value, default=str))
-            elif record.read_text() != json.dumps(value, default=str):
+                record.create_text(text)
+            elif record.read_text() != text:
                 raise ValueError(
                     f"The run {self.stamp} was started with another {name}; take a new stamp"
                 )
@@ -113,6 +133,10 @@ class RunFolder:
     def read_table(self, output: str) -> DataFrame:
         return self.spark.read.parquet((self.root / output).literal)
 
+    def read_text(self, output: str, columns: Sequence[str]) -> DataFrame:
+        """Read a CSV output back, with all of its columns as text."""
+        return self._read_csv(output, ", ".join(f"{name} string" for name in columns))
+
     def write_per_mechanism(self, output: str, rows: DataFrame, kind: str | None = None) -> None:
         """Write one CSV output per ``im``, named ``<im> - <run stamp> - <kind>.csv``.
 
@@ -143,7 +167,7 @@ class RunFolder:
         self, output: str, columns: Sequence[str], kind: str | None = None
     ) -> DataFrame:
         """Read per-mechanism outputs back as text, with ``im`` and ``filename``."""
-        rows = self._read_csv(output, ", ".join(f"{name} string" for name in (*columns, "name")))
+        rows = self.read_text(output, (*columns, "name"))
         ending = name_ending(self.stamp, kind)
         rows = _with_im(rows, [self.root / output], F.col("name"), ending)
         return rows.select("im", F.concat("im", F.lit(ending)).alias("filename"), *columns)

@@ -72,7 +72,8 @@ def watch_inbox(
         outcome = F.col("outcome")
         records = warehouse.stage(Write(RECORDS_TABLE, judged, "append", outcome, shuffle=False))
         imported = records.rows.where(outcome == IMPORTED)
-        structured = to_structured(imported.select("file_name", "im", *FLAT_COLUMNS), references)
+        flat = imported.select("file_name", "im", *FLAT_COLUMNS)
+        structured = to_structured(flat, references.for_units_of(flat))
         stored = records.rows.select("file_name", outcome == QUARANTINED).toDF("file", "ragged")
         report = inbox.read_report(landed.files, wanted, files, stored)
         return [

@@ -133,7 +133,7 @@ def test_files_may_name_things_by_code(spark, plain_dir, tmp_path):
     assert written(tmp_path, "import", "orgunit", "value") == [("clinic", "7")]
     rejected = written(tmp_path, "rejected", "orgunit", "errors")
     assert rejected == [("code:clinic", "unknown_orgunit")]
-    assert written(tmp_path, "checks/unresolved", "text", "reason") == [("clinic", "unknown")]
+    assert written(tmp_path, "checks/unresolved", "submitted", "reason") == [("clinic", "unknown")]
 
 
 def test_runs_with_their_own_files_and_periods_are_compared_from_their_outputs(

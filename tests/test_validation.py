@@ -123,22 +123,24 @@ def test_each_file_and_column_is_translated_by_its_own_scheme(spark, references)
         submitted(3, 1, "5"),
     ]
     declared = [("2.csv", None, "name", "id"), ("3.csv", "id", "local", "id")]
-    translated = id_schemes.translate(
+    coding = (
         frame(spark, "flat_rows", rows),
         tables,
         IdSchemes("code", "code", "code"),
         frame(spark, "coded_inbox_schemes", declared),
     )
+    translated = id_schemes.translate(*coding)
     assert bag(translated, "dataelement", "orgunit", "attributeoptioncombo") == {
         ("tested", "code:CLINIC", "north"): 1,
         ("retired", "ward", "north"): 1,
         (None, "name:ward", "north"): 1,
         ("tested", "local:clinic", "north"): 1,
     }
-    assert set(bag(id_schemes.unresolved_texts(translated))) == {
-        ("1.csv", "orgunit", "code", "CLINIC", "ambiguous", 1),
-        ("2.csv", "orgunit", "name", "ward", "unknown", 1),
-        ("3.csv", "orgunit", "local", "clinic", "unknown", 1),
+    assert set(bag(id_schemes.unresolved(*coding))) == {
+        ("1.csv", "orgunit", "CLINIC", "code", "ambiguous", 2, 1),
+        ("2.csv", "dataelement", None, "code", "unknown", 0, 1),
+        ("2.csv", "orgunit", "ward", "name", "unknown", 0, 1),
+        ("3.csv", "orgunit", "clinic", "local", "unknown", 0, 1),
     }
     with pytest.raises(ValueError, match="id scheme"):
         IdSchemes("nickname")
