@@ -18,10 +18,19 @@ from tallyhouse.operators.published import BY_AREA, BY_SITE, ESTIMATES
 from tallyhouse.operators.references import References
 from tallyhouse.plans import merges, patient_register, published_load, reference_load, statements
 from tallyhouse.plans.cohort_export import export_cohort
-from tallyhouse.plans.submission import STAGES, RunOptions, SubmissionRun, run_history
+from tallyhouse.plans.performance_run import report_performance
+from tallyhouse.plans.submission import (
+    STAGES,
+    RunOptions,
+    SubmissionRun,
+    run_history,
+    unresolved_in_folder,
+)
+from tallyhouse.plans.warehouse_run import use_warehouse
 from tallyhouse.queries.index import ready_made_queries
 from tallyhouse.session import cluster_session, local_session
 from tallyhouse.sources.csv_files import CsvFiles
+from tallyhouse.sources.listing import Listing
 from tallyhouse.sources.run_folder import csv_writer
 from tallyhouse.sources.tables import SCHEMAS, TEXT_FORMATS, Tables
 from tallyhouse.sources.warehouse import Warehouse
@@ -35,26 +44,29 @@ _QUERY_OPTIONS = {"output_dir": "output", "expected_period": "period", "country"
 
 def submit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check, split, validate and enrich a folder of partner files, or resume such a run."""
-    tables = ChainMap({}, Tables(spark, args.tables, args.references))
-    if args.exports:
-        files = CsvFiles.from_folder(spark, args.exports, where=exports.is_csv())
-        tables["mechanisms"] = exports.newest_register(files)
-    usual = args.id_scheme
-    options = RunOptions(
-        file_pattern=args.file_pattern,
-        landed_before=args.landed_before,
-        schemes=IdSchemes(args.element_scheme or usual, args.orgunit_scheme or usual, usual),
-        exclude_errors=not args.keep_errors,
-        repeat_pairs=not args.unique_pairs,
-    )
-    file_schemes = tables["coded_inbox_schemes"] if args.file_schemes else None
-    run = (args.period, args.run_date or _day_of(args.stamp), args.stamp, options, file_schemes)
-    job = SubmissionRun(spark, args.input, args.output, tables, *run)
+    job = _submission_run(spark, args)
     job.run(args.until)
     if args.until == STAGES[-1]:
         job.reconcile().orderBy("im").show(SHOWN_ROWS, truncate=False)
 
 
+def performance(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Do what submit does, load the newest releases, and report the year against its targets."""
+    job, warehouse = _submission_run(spark, args), Warehouse(spark, args.warehouse)
+    dialect = TEXT_FORMATS[args.format]
+    report = report_performance(job, args.releases, _release_patterns(args), warehouse, dialect)
+    report.show(SHOWN_ROWS, truncate=False)
+
+
+def unresolved(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the codes and names in a folder of partner files that are unknown or ambiguous."""
+    tables = Tables(spark, args.tables, args.references)
+    options = RunOptions(args.file_pattern, schemes=_schemes(args))
+    file_schemes = tables["coded_inbox_schemes"] if args.file_schemes else None
+    found = unresolved_in_folder(spark, args.input, tables, args.period, options, file_schemes)
+    _deliver(found, args)
+
+
 def history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compare the finished runs of the quarterly job in an output folder."""
     _deliver(run_history(spark, args.input).orderBy("im", "run_stamp"), args)
@@ -112,8 +124,7 @@ def load_datasets(spark: SparkSession, args: argparse.Namespace) -> None:
 def load_releases(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the newest files of each published dataset in a folder into a warehouse."""
     warehouse = Warehouse(spark, args.warehouse)
-    patterns = {BY_AREA: args.by_area, BY_SITE: args.by_site, ESTIMATES: args.estimates}
-    dialect = TEXT_FORMATS[args.format]
+    patterns, dialect = _release_patterns(args), TEXT_FORMATS[args.format]
     published_load.load_published_files(args.input, patterns, warehouse, args.countries, dialect)
     warehouse.read(published_load.FILES_TABLE).show(SHOWN_ROWS, truncate=False)
 
@@ -151,6 +162,36 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(statements.run_statement(warehouse, args.statement), args)
 
 
+def _submission_run(spark: SparkSession, args: argparse.Namespace) -> SubmissionRun:
+    tables = ChainMap({}, Tables(spark, args.tables, args.references))
+    if args.exports:
+        listing = Listing(spark, args.exports)
+        newest = listing.newest(exports.is_csv() & (exports.table_of_file() == "mechanisms"))
+        tables["mechanisms"] = exports.newest_register(CsvFiles.from_listing(listing, newest))
+    options = RunOptions(
+        file_pattern=args.file_pattern,
+        landed_before=args.landed_before,
+        schemes=_schemes(args),
+        exclude_errors=not args.keep_errors,
+        repeat_pairs=not args.unique_pairs,
+    )
+    file_schemes = tables["coded_inbox_schemes"] if args.file_schemes else None
+    run = (args.period, args.run_date or _day_of(args.stamp), args.stamp, options, file_schemes)
+    job = SubmissionRun(spark, args.input, args.output, tables, *run)
+    if args.stored_references:
+        use_warehouse(job, Warehouse(spark, args.stored_references))
+    return job
+
+
+def _schemes(args: argparse.Namespace) -> IdSchemes:
+    usual = args.id_scheme
+    return IdSchemes(args.element_scheme or usual, args.orgunit_scheme or usual, usual)
+
+
+def _release_patterns(args: argparse.Namespace) -> dict[str, str]:
+    return {BY_AREA: args.by_area, BY_SITE: args.by_site, ESTIMATES: args.estimates}
+
+
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.csv:
         csv_writer(rows).save(args.csv)
@@ -194,6 +235,8 @@ def _parser() -> argparse.ArgumentParser:
         "orgunit-scheme": {"choices": ID_SCHEMES, "help": "default: the id scheme"},
         "file-schemes": {"action": "store_true", "help": "use the table coded_inbox_schemes"},
         "references": {"help": "take the tables that the folder lacks from this warehouse"},
+        "stored-references": {"help": "take all exported references from this warehouse alone"},
+        "releases": {"required": True, "help": "folder of published releases"},
         "exports": {"help": "take the register from the newest export in this folder"},
         "keep-errors": {"action": "store_true", "help": "leave rejected rows in the import files"},
         "unique-pairs": {"action": "store_true", "help": "one structured row per import row"},
@@ -221,10 +264,14 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{name}", **options[name])
         return sub
 
-    run = ("input", "output", "tables", "period", "run-date", "stamp", "until")
-    sources = ("file-pattern", "landed-before", "references", "exports")
+    run = ("input", "output", "tables", "period", "run-date", "stamp")
+    sources = ("file-pattern", "landed-before", "references", "stored-references", "exports")
     schemes = ("id-scheme", "element-scheme", "orgunit-scheme", "file-schemes")
-    command(submit, *run, *sources, *schemes, "keep-errors", "unique-pairs")
+    quarterly = (*run, *sources, *schemes, "keep-errors", "unique-pairs")
+    patterns = ("by-area", "by-site", "estimates")
+    command(submit, *quarterly, "until")
+    command(performance, *quarterly, "releases", "warehouse", *patterns, "format")
+    command(unresolved, "input", "tables", "period", "file-pattern", "references", *schemes, "csv")
     command(history, "input", "csv")
     live = ("input", "warehouse", "tables", "period", "run-date", "interval")
     command(watch, *live, "file-pattern")
@@ -233,7 +280,6 @@ def _parser() -> argparse.ArgumentParser:
     command(merge, "input", "warehouse").add_argument("table", choices=stored)
     command(load_references, "input", "warehouse", "reset")
     command(load_datasets, "tables", "warehouse", "country")
-    patterns = ("by-area", "by-site", "estimates")
     command(load_releases, "input", "warehouse", *patterns, "countries", "format")
     command(cohort, "input", "pattern", "output", "column")
     by_name, names = command(query, "tables", "run-date", "stamp", "csv"), ready_made_queries()

@@ -87,8 +87,14 @@ def check_period(period: str) -> None:
         raise ValueError(f"A period is written like 2024Q3, not {period!r}")
 
 
+def fiscal_year_and_quarter(period: str) -> tuple[int, int]:
+    """Where a job's period lies in the fiscal calendar: ``(2024, 4)`` for ``2024Q3``."""
+    check_period(period)
+    year, quarters_before = divmod(int(period[:4]) * 4 + int(period[5]), 4)
+    return year, quarters_before + 1
+
+
 def fiscal_label(period: str) -> str:
     """The label that partners put in file names: ``FY24Q4`` for the period ``2024Q3``."""
-    check_period(period)
-    year, quarter = divmod(int(period[:4]) * 4 + int(period[5]), 4)
-    return f"FY{year % 100:02d}Q{quarter + 1}"
+    year, quarter = fiscal_year_and_quarter(period)
+    return f"FY{year % 100:02d}Q{quarter}"

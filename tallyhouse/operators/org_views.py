@@ -36,21 +36,25 @@ _PARENT = (
 )
 
 
-def _with_levels(org_units: DataFrame, org_levels: DataFrame) -> DataFrame:
-    """Every unit with its country's level numbers, and whether it lies ``below_top`` there."""
-    tops = org_units.groupBy("countryuid").agg(F.min("orgunit_level").alias("top_level"))
+def _with_levels(org_units: DataFrame, org_levels: DataFrame, keep_top: bool = False) -> DataFrame:
+    """Every unit with its country's level numbers, and whether it lies ``below_top`` there.
+
+    With ``keep_top``, every unit that has a level and a listed country is taken to.
+    """
     levels = org_levels.select("countryuid", F.col("name3").alias("operatingunit"), *LEVEL_LABELS)
     renamed = {
         "orgunit_internal_id": "orgunit_uid",
         "orgunit_parent_internal_id": "orgunit_parent_uid",
         "orgunit_parent": "orgunit_parent_name",
     }
-    return (
-        org_units.withColumnsRenamed(renamed)
-        .join(lookup(tops), "countryuid", "left")
-        .join(broadcast_if_small(levels), "countryuid", "left")
-        .withColumn("below_top", F.col("orgunit_level") > F.col("top_level"))
-    )
+    units = org_units.withColumnsRenamed(renamed)
+    levels = broadcast_if_small(levels.withColumn("listed", F.lit(True)))
+    units = units.join(levels, "countryuid", "left")
+    if keep_top:
+        return units.withColumn("below_top", F.col("listed") & F.isnotnull("orgunit_level"))
+    tops = org_units.groupBy("countryuid").agg(F.min("orgunit_level").alias("top_level"))
+    below_top = F.col("orgunit_level") > F.col("top_level")
+    return units.join(lookup(tops), "countryuid", "left").withColumn("below_top", below_top)
 
 
 def reshape_org_units(org_units: DataFrame, org_levels: DataFrame) -> DataFrame:
@@ -87,12 +91,15 @@ def reshape_org_units(org_units: DataFrame, org_levels: DataFrame) -> DataFrame:
     )
 
 
-def place_org_units(org_units: DataFrame, org_levels: DataFrame) -> DataFrame:
+def place_org_units(
+    org_units: DataFrame, org_levels: DataFrame, keep_top: bool = False
+) -> DataFrame:
     """One row per unit, with ``operatingunit``, ``orgunit_types`` and the :data:`PLACE_COLUMNS`.
 
-    A unit is ``placed`` if it is on a labelled level below its country's top. Others get nulls.
+    A unit is ``placed`` if it is on a labelled level below its country's top, or with ``keep_top``
+    on any labelled level. Others get nulls.
     """
-    units = _with_levels(org_units, org_levels)
+    units = _with_levels(org_units, org_levels, keep_top)
     parents = units.where("below_top").select(
         F.col("orgunit_uid").alias("orgunit_parent_uid"),
         F.col("orgunit_parent_uid").alias("grandparent_uid"),
@@ -145,9 +152,9 @@ def org_hierarchy(org_units: DataFrame, org_levels: DataFrame) -> DataFrame:
     )
 
 
-def org_view(org_units: DataFrame, org_levels: DataFrame) -> DataFrame:
+def org_view(org_units: DataFrame, org_levels: DataFrame, keep_top: bool = False) -> DataFrame:
     """The columns that enrichment adds for an ``orgunituid``, one row per unit."""
-    return place_org_units(org_units, org_levels).select(
+    return place_org_units(org_units, org_levels, keep_top).select(
         F.col("orgunit_uid").alias("orgunituid"),
         "operatingunit",
         F.col("regionorcountry_name").alias("country"),

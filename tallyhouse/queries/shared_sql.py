@@ -33,7 +33,7 @@ cut AS (
         regexp_extract_all(text || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
         lambda f: trim(CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END,
                        ' ' || chr(9))) AS fields
-    FROM (SELECT {file_column} AS file, modified_at,
+    FROM (SELECT {file_column} AS file, modified_at, line_no,
                  line_no = min(line_no) OVER (PARTITION BY {file_column}) AS is_header,
                  CASE WHEN is_header AND line[1] = chr(65279) THEN line[2:] ELSE line END AS text
           FROM {table})),
@@ -42,7 +42,7 @@ files AS (
            coalesce(any_value(fields) FILTER (is_header AND text <> ''), []) AS header
     FROM cut GROUP BY file),
 all_records AS (
-    SELECT file, header, fields, len(fields) <> len(header) AS ragged
+    SELECT file, line_no, header, fields, len(fields) <> len(header) AS ragged
     FROM cut JOIN files USING (file) WHERE NOT is_header AND text <> '')"""
 
 
