@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import ascii_lower
 from tallyhouse.llm.sieve import sift, spare_name
 from tallyhouse.sources.storage import Location, materialize
 
@@ -39,6 +40,17 @@ def text_hash() -> Column:
     return F.xxhash64(whole_text()).alias("text_hash")
 
 
+def digest(*columns: Column | str) -> Column:
+    """A text of 128 bits that stands for the values in a join. It is never null."""
+    return F.concat_ws("-", *[F.hex(F.xxhash64(F.lit(seed), *columns)) for seed in (1, 2)])
+
+
+def lower_a_to_z(text: Column) -> Column:
+    """A-Z in lower case. For a text of nothing but ASCII, Spark has a much faster way."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(ascii_lower(text))
+
+
 def lot_of(*columns: Column | str) -> Column:
     """A pseudo-random number from 0 to below 1 that depends only on the columns."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53

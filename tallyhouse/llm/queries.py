@@ -1,11 +1,13 @@
 """Ready-made queries that apply one operator to a folder's corpus.
 
-Each takes a session and a folder with the Parquet tables ``documents``, ``pages``, ``labels`` and
-``benchmark``. Where SQL can state a result, a constant beside the query does, in DuckDB's dialect.
+Each takes a session and a folder with the Parquet tables ``documents``, ``pages``, ``labels``,
+``embeddings`` and ``benchmark``. Where SQL can state a result, a constant beside the query does, in
+DuckDB's dialect.
 """
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,10 +21,13 @@ from tallyhouse.llm import (
     html_text,
     language_id,
     language_model,
+    lexical_search,
     licenses,
+    line_dedup,
     quality,
     sharding,
     simhash,
+    whitening,
 )
 from tallyhouse.sources.storage import scratch_folder
 
@@ -30,6 +35,8 @@ N_SHARDS = 16
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Of so many folds, the one with this number is held out from training.
 LANGUAGE_FOLDS, MODEL_FOLDS, HELD_OUT_FOLD = 4, 7, 2
+# Embeddings are compared in whole steps, so many to the unit, and zero lies on this step.
+STEPS_PER_UNIT, ZERO_STEP = 64, 1_000_000
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,3 +199,105 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is well written, whether that keeps it, and whether it is toxic."""
     labels = corpus.read_table(spark, data_dir, "labels")
     return quality.score_quality(_documents(spark, data_dir), labels).drop("text_hash")
+
+
+def without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's lines, how many of them go as common, and a digest of the text that stays."""
+    cleaned = line_dedup.drop_common_lines(_documents(spark, data_dir).select("doc_id", "text"))
+    return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
+
+
+WITHOUT_COMMON_LINES_SQL = r"""
+WITH cut AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
+keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM (SELECT doc_id, unnest(lines) AS line, unnest(range(len(lines))) AS position FROM cut)),
+verdicts AS (
+    SELECT key, key <> '' AND count(DISTINCT doc_id) >= 10 AS common FROM keyed GROUP BY key)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (common) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT common), ''))
+           AS kept_sha256
+FROM keyed JOIN verdicts USING (key) GROUP BY doc_id
+"""
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's ``whitened`` value on each principal ``component``, numbered from 1.
+
+    Entries are first rounded down to whole steps, and each of the ``n`` distinct vectors that this
+    leaves counts once in the fit. A row that cannot be whitened, or whose steps no long holds, is
+    left out. ``deviation`` is the exact square of ``n`` times the distance from the mean, or null
+    beyond a long. ``explained`` is the component's share of the variance, and ``identity_error``
+    says how far the covariance of the result is from the identity.
+    """
+
+    def step(entry: Column) -> Column:
+        scaled = entry.cast("double") * STEPS_PER_UNIT
+        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled) + ZERO_STEP)
+
+    embeddings = corpus.read_table(spark, data_dir, "embeddings")
+    stepped = embeddings.select("vec_id", F.transform("embedding", step).alias("steps"))
+    result = whitening.whiten(stepped, "steps")
+    moments = result.model.moments
+    n = F.lit(moments.n).cast("long")
+    sums = F.from_json(F.lit(json.dumps(moments.sums)), "array<long>")
+    gaps = F.zip_with("steps", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(
+        gaps, F.lit(0).cast("long"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap))
+    )
+    shares = F.lit(result.model.explained.tolist()).cast("array<double>")
+    return (
+        result.rows.select("vec_id", "whitened", deviation.alias("deviation"))
+        .select("vec_id", "deviation", F.posexplode("whitened"))
+        .select(
+            "vec_id",
+            (F.col("pos") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            F.col("col").alias("whitened"),
+            F.get(shares, "pos").alias("explained"),
+            F.lit(result.identity_error()).alias("identity_error"),
+        )
+    )
+
+
+SQUARED_DEVIATIONS_SQL = """
+WITH stepped AS (
+    SELECT vec_id, list_transform(embedding, lambda c: floor(64 * c::DOUBLE)::BIGINT + 1000000) AS x
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda c: isfinite(c))) = len(embedding)),
+entries AS (SELECT vec_id, x, unnest(x) AS entry, unnest(range(len(x))) AS dimension FROM stepped),
+sums AS (
+    SELECT dimension, count(*) AS n, sum(entry) AS total
+    FROM (SELECT DISTINCT x, dimension, entry FROM entries) GROUP BY dimension)
+SELECT vec_id, n, sum((n * entry - total) * (n * entry - total))::BIGINT AS deviation
+FROM entries JOIN sums USING (dimension) GROUP BY vec_id, n
+"""
+
+
+def best_documents_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that score highest for each item of the benchmark, taken as a query."""
+    benchmark = corpus.read_table(spark, data_dir, "benchmark")
+    return lexical_search.rank_documents(_documents(spark, data_dir), benchmark)
+
+
+_TERMS = r"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term"""
+BEST_DOCUMENTS_PER_ITEM_SQL = f"""
+WITH counts AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} FROM documents) GROUP BY ALL),
+whole AS (SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS n_terms FROM counts),
+parts AS (
+    SELECT doc_id, term, tf,
+           floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1))) AS w,
+           10 + 90 * sum(tf) OVER (PARTITION BY doc_id) * n_docs // n_terms AS m
+    FROM counts, whole),
+scores AS (
+    SELECT item_id, doc_id, sum(w::BIGINT * (1000000000 * tf // (1000 * tf + 8 * m))) AS score
+    FROM (SELECT DISTINCT item_id, {_TERMS} FROM benchmark) JOIN parts USING (term) GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score::BIGINT AS score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
