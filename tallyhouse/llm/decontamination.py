@@ -1,154 +1,241 @@
 """Finding benchmark passages in a corpus with spaced seeds, in DataFrame functions alone.
 
 A document overlaps a benchmark item where, laid side by side, a window of their tokens differs in
-only a few positions. A seed is the hash of the tokens under the ``#`` of a mask. The masks are such
-that, wherever the substitutions fall in a window, one of them fits between these at some offset, so
-no overlap is missed (Kucherov, Noé and Roytberg, 2005).
+only a few positions. A seed is the hash of the tokens under a mask, and the masks of an
+:class:`OverlapRule` are such that every overlap shares a seed with its item.
 
 The corpus is scanned once and never shuffled. Its seeds first pass a sieve, a Bloom filter of the
 benchmark's seeds whose size is bounded whatever the benchmark's. The few that pass are joined with
-the benchmark's seeds, and the tokens around each hit are compared.
+the benchmark's seeds, and the tokens around each hit are compared. A passage is verified once,
+however many documents and items share it.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
-from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import corpus
 from tallyhouse.llm.hot_keys import attach, hot_keys, salted_join
+from tallyhouse.llm.overlap_rule import OverlapRule, offsets_in
 from tallyhouse.llm.sieve import any_of, sift
 from tallyhouse.scale.sizing import lookup
 from tallyhouse.sources.storage import materialize
 
-TOKEN = r"[\p{L}\p{M}\p{N}]+"
+logger = logging.getLogger(__name__)
 
+# The scripts that put no spaces between words: Thai and Lao, Burmese, Khmer, kana and Han.
+UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+)
+# Naming a-z by itself spares most letters the costlier tests.
+TOKEN = rf"[a-z[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]]+|[\p{{L}}\p{{N}}]\p{{M}}*"
 
-@dataclass(frozen=True)
-class OverlapRule:
-    """At most ``substitutions`` of ``window`` aligned tokens may differ.
 
-    A position past the end of either text differs. An item with fewer tokens than must agree has to
-    be there whole; one shorter than every mask cannot be told from chance, and is ignored. Raises
-    unless the masks find every such overlap.
-    """
+@dataclass(frozen=True)
+class _Seeding:
+    """The masks for each length of window that a benchmark's items have."""
 
-    window: int = 13
-    substitutions: int = 2
-    masks: tuple[str, ...] = ("####-##", "###-#--##")
-
-    def __post_init__(self):
-        if self.lead + self.window > 63 or any(mask[0] + mask[-1] != "##" for mask in self.masks):
-            raise ValueError("Masks start and end with #, and a window has at most 32 tokens")
-        placements = [
-            {shift + offset for offset in _offsets(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(used.isdisjoint(changed) for used in placements):
-                raise ValueError(f"The masks miss a window with substitutions at {changed}")
+    rule: OverlapRule
+    masks_of_length: dict[int, tuple[str, ...]]
 
     @property
     def lead(self) -> int:
         """How many tokens before a seed its window may start."""
-        return self.window - min(map(len, self.masks))
+        return max(n - len(mask) for n, masks in self.masks_of_length.items() for mask in masks)
+
+    @property
+    def reach(self) -> int:
+        """How many tokens around a seed are compared."""
+        return self.lead + self.rule.window
+
+    def seeds(self, texts: DataFrame, of_items: bool) -> DataFrame:
+        """One row for each token position and mask, with its ``seed`` and the tokens ``around`` it.
+
+        Tokens are hashed, and framed by a filler that differs between items and documents. An item
+        takes only the masks for its ``length``.
+        """
+        carried = [name for name in texts.columns if name != "text"]
+        blank = F.lit(int(of_items)).cast("long")
+        before, after = F.array_repeat(blank, self.lead), F.array_repeat(blank, self.rule.window)
+        framed = F.concat(before, F.transform(_tokens(), lambda word: F.xxhash64(word)), after)
+
+        def seed(number: int, mask: str) -> Column:
+            under = [F.get("tokens", F.col("at") + (self.lead + n)) for n in offsets_in(mask)]
+            hashed = F.xxhash64(F.lit(number), *under)
+            lengths = [n for n, own in self.masks_of_length.items() if mask in own]
+            return F.when(F.col("length").isin(lengths), hashed) if of_items else hashed
+
+        masks = sorted({mask for own in self.masks_of_length.values() for mask in own})
+        around = F.slice("tokens", F.col("at") + 1, self.reach).alias("around")
+        return (
+            texts.select(*carried, framed.alias("tokens"))
+            .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("tokens") - self.reach)))
+            .withColumn("seed", F.explode(F.array(*map(seed, range(len(masks)), masks))))
+            .where("seed is not null")
+            .select(*carried, "at", "seed", around)
+        )
+
 
+class _Search(NamedTuple):
+    """The documents' ``hits`` by ``passage``, the items' seeds by ``variant``, and which fit."""
 
-def _offsets(mask: str) -> list[int]:
-    return [offset for offset, sign in enumerate(mask) if sign == "#"]
+    seeding: _Seeding
+    hits: DataFrame
+    item_seeds: DataFrame
+    verified: DataFrame
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule, filler: int) -> DataFrame:
-    """One row for each token position and mask, with its ``seed`` and the tokens ``around`` it.
+def item_coverage(benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
+    """For each ``item_id``, its ``n_tokens``, how many are ``needed`` to agree, and its ``status``.
 
-    Tokens are hashed, and framed by a ``filler`` that differs between the two sides.
+    That is ``searched``, ``only listed`` if its overlaps contaminate nothing, or ``no tokens``.
     """
-    carried = [name for name in texts.columns if name != "text"]
-    words = F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 0)
-    blank = F.lit(filler).cast("long")
-    before, after = F.array_repeat(blank, rule.lead), F.array_repeat(blank, rule.window)
-    framed = F.concat(before, F.transform(words, lambda word: F.xxhash64(word)), after)
-    n_tokens = F.size("tokens") - rule.lead - rule.window
+    n_tokens = F.col("n_tokens")
+    status = F.when(n_tokens == 0, "no tokens").when(n_tokens < rule.least_telling, "only listed")
+    items = _measured(benchmark, rule).withColumn("status", status.otherwise("searched"))
+    return items.select("item_id", "n_tokens", "needed", "status")
 
-    def seed(number: int, mask: str) -> Column:
-        under = [F.get("tokens", F.col("at") + (rule.lead + offset)) for offset in _offsets(mask)]
-        return F.xxhash64(F.lit(number), *under)
 
-    return (
-        texts.select(*carried, framed.alias("tokens"))
-        .withColumn("at", F.explode(F.sequence(F.lit(0), n_tokens)))
-        .withColumn("seed", F.explode(F.array(*map(seed, range(len(rule.masks)), rule.masks))))
-        .select(
-            *carried,
-            "at",
-            "seed",
-            n_tokens.alias("n_tokens"),
-            F.slice("tokens", F.col("at") + 1, rule.lead + rule.window).alias("around"),
+def find_overlaps(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
+) -> DataFrame:
+    """The spans of documents that overlap an item of ``benchmark`` (``item_id``, ``text``).
+
+    A row has ``doc_id``, ``text_hash``, ``item_id``, the span's ``first_token`` and ``last_token``
+    in the document, its ``item_token`` of departure, and its ``substitutions``. A passage that
+    several items share gives a row for each. Tokens are runs of letters and digits in lower case,
+    or single characters in scripts without spaces, counted from 0.
+
+    Every item that has a token is searched for, and long texts are searched whole. Null and empty
+    texts overlap nothing, and an empty table on either side gives no rows. Repeated rows share
+    their spans, null ids are carried along, and other columns are ignored whatever their names.
+    """
+    search = _search(docs, benchmark, rule, shortest=1)
+    names = materialize(search.hits.select("doc_id", "text_hash").distinct())
+    spans = _spans_of_texts(search).drop("telling")
+    listed = salted_join(names, spans, "text_hash", "doc_id", hot_keys(names, "text_hash"))
+    return listed.select("doc_id", *spans.columns)
+
+
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
+) -> DataFrame:
+    """``doc_id``, ``contaminated``, ``n_overlaps`` and ``longest_overlap`` in tokens, by row.
+
+    The overlaps are those of :func:`find_overlaps`, which also says what becomes of odd input.
+    """
+    search = _search(docs, benchmark, rule, shortest=1)
+    per_text = (
+        _spans_of_texts(search)
+        .groupBy("text_hash")
+        .agg(
+            F.bool_or("telling").alias("contaminated"),
+            F.count("*").alias("n_overlaps"),
+            F.max(F.col("last_token") - F.col("first_token") + 1).alias("longest_overlap"),
         )
     )
+    names = search.hits.select("doc_id", "text_hash").distinct()
+    found = attach(names, per_text, "text_hash", hot=hot_keys(search.hits, "text_hash"))
+    name, verdict = F.struct("doc_id", "text_hash").alias("name"), per_text.columns[1:]
+    return (
+        docs.select(corpus.doc_id(), corpus.text_hash())
+        .select("doc_id", name)
+        .join(lookup(found.select(name, *verdict)), "name", "left")
+        .fillna(dict(zip(verdict, (False, 0, 0))))
+        .drop("name")
+    )
 
 
-def _verified(hits: DataFrame, item_seeds: DataFrame, rule: OverlapRule) -> DataFrame:
-    """For each passage around a seed, the item that fits it best, if any fits well enough.
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
+) -> DataFrame:
+    """The rows that are not contaminated, repeated ones included, with all of their columns."""
+    search = _search(docs, benchmark, rule, shortest=max(rule.least_telling, 1))
+    leaked = materialize(search.verified.select("passage").distinct())
+    return corpus.without(docs, attach(search.hits, leaked, "passage"))
+
+
+def _tokens() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 0)
+
+
+def _measured(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The items with ``n_tokens``, the ``length`` of their window and what is ``needed`` of it."""
+    needed_by_length = F.lit([rule.needed(n) for n in range(rule.window + 1)])
+    return (
+        benchmark.select("item_id", corpus.text_hash().alias("item_hash"), corpus.whole_text())
+        .withColumn("n_tokens", F.size(_tokens()))
+        .withColumn("length", F.least("n_tokens", F.lit(rule.window)))
+        .withColumn("needed", F.get(needed_by_length, "length"))
+    )
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, shortest: int) -> _Search:
+    items = _measured(benchmark, rule)
+    n_items = dict(items.groupBy("length").count().collect())
+    if n_weak := sum(n for length, n in n_items.items() if length < max(rule.least_telling, 1)):
+        logger.warning("%d items are too short to contaminate a text; see item_coverage", n_weak)
+    lengths = [length for length in n_items if length >= shortest]
+    seeding = _Seeding(rule, {n: rule.masks_for(n) for n in (rule.window, *lengths)})
+
+    item_seeds = seeding.seeds(items.where(F.col("n_tokens") >= shortest), of_items=True)
+    variant = F.xxhash64("seed", "around", "needed")
+    item_seeds = materialize(item_seeds.withColumn("variant", variant))
+    texts = docs.select(corpus.doc_id(), corpus.text_hash(), corpus.whole_text())
+    seeds = seeding.seeds(texts, of_items=False)
+    hits, _ = sift(seeds, F.col("seed"), item_seeds.select("seed"), item_seeds.count())
+    hits = materialize(hits.withColumn("passage", F.xxhash64("seed", "around")))
+    return _Search(seeding, hits, item_seeds, _verified(hits, item_seeds, seeding))
+
+
+def _verified(hits: DataFrame, item_seeds: DataFrame, seeding: _Seeding) -> DataFrame:
+    """Each ``passage`` around a seed with each ``variant`` of it in the items that fits.
 
     ``agreeing`` has a bit for each token that is equal on both sides and lies in a passing window.
-    A passage that many documents share is verified once.
     """
     passages = hits.select("passage", "seed", "around").distinct()
-    needed = F.least("n_tokens", F.lit(rule.window - rule.substitutions)).alias("needed")
-    items = item_seeds.groupBy("seed", F.col("around").alias("expected"), needed).agg(
-        F.min(F.struct("item_id", F.col("at").alias("item_at"))).alias("place")
-    )
+    expected = F.col("around").alias("expected")
+    variants = item_seeds.select("variant", "seed", expected, "needed").distinct()
 
     def where(condition: Column, bits: Column | int) -> Column:
         return F.when(condition, bits).otherwise(0).cast("long")
 
-    tokens = range(rule.lead + rule.window)
+    tokens, window = range(seeding.reach), (1 << seeding.rule.window) - 1
     equal = any_of([where(F.get("around", n) == F.get("expected", n), 1 << n) for n in tokens])
-    windows = [F.col("equal").bitwiseAND((1 << rule.window) - 1 << n) for n in range(rule.lead + 1)]
+    windows = [F.col("equal").bitwiseAND(window << n) for n in range(seeding.lead + 1)]
     agreeing = any_of([where(F.bit_count(bits) >= F.col("needed"), bits) for bits in windows])
-    best = F.min(F.struct(-F.bit_count("agreeing"), "place", "agreeing")).alias("best")
     return (
-        salted_join(passages, items, "seed", "passage", hot_keys(hits, "seed"))
+        salted_join(passages, variants, "seed", "passage", hot_keys(hits, "seed"))
         .withColumn("equal", equal)
-        .withColumn("agreeing", agreeing)
-        .groupBy("passage")
-        .agg(best)
-        .select("passage", "best.place.*", "best.agreeing")
+        # Behind explode, the filter below is not rewritten into a far larger one on the tokens.
+        .select("passage", "variant", F.explode(F.array(agreeing)).alias("agreeing"))
         .where("agreeing != 0")
     )
 
 
-def find_overlaps(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
-) -> DataFrame:
-    """The spans of documents that overlap an item of ``benchmark`` (``item_id``, ``text``).
+def _spans_of_texts(search: _Search) -> DataFrame:
+    """The spans of each distinct text. However many copies it has, they count as one here."""
+    seeding, rule = search.seeding, search.seeding.rule
+    telling = (F.col("n_tokens") >= rule.least_telling).alias("telling")
+    item_at = F.col("at").alias("item_at")
+    members = search.item_seeds.select("variant", "item_id", "item_hash", telling, item_at)
+    links = materialize(search.verified.join(members, "variant"))
+    places = search.hits.select("text_hash", "at", "passage").distinct()
 
-    A row has ``doc_id``, ``text_hash``, ``item_id``, the span's ``first_token`` and ``last_token``
-    in the document, its ``item_token`` of departure, and its ``substitutions``. Tokens are runs of
-    letters and digits in lower case, counted from 0. Where several items fit a passage, it is put
-    down to the closest, and then to the smallest id. Null and empty texts overlap nothing, and
-    repeated rows share their spans.
-    """
-    items = benchmark.select("item_id", corpus.whole_text())
-    item_seeds = materialize(_seeds(items, rule, filler=1))
-    texts = docs.select(corpus.doc_id(), corpus.text_hash(), corpus.whole_text())
-    hits, _ = sift(_seeds(texts, rule, filler=0), F.col("seed"), item_seeds.select("seed"))
-    hits = materialize(hits.withColumn("passage", F.xxhash64("seed", "around")).drop("n_tokens"))
-
-    verified = materialize(_verified(hits, item_seeds, rule))
-    positions = F.sequence(F.lit(0), F.lit(rule.lead + rule.window - 1))
+    positions = F.sequence(F.lit(0), F.lit(seeding.reach - 1))
     agreeing = F.filter(positions, lambda n: F.getbit("agreeing", n) == 1)
-    alignment = ["doc_id", "text_hash", "item_id", "shift"]
+    alignment = ["text_hash", "item_id", "item_hash", "telling", "shift"]
     matched = (
-        attach(hits.drop("seed", "around"), verified, "passage")
+        salted_join(places, links, "passage", "text_hash", hot_keys(search.hits, "passage"))
         .withColumn("shift", F.col("at") - F.col("item_at"))
         .withColumn("offset", F.explode(agreeing))
-        .select(*alignment, (F.col("at") + F.col("offset") - rule.lead).alias("token"))
+        .select(*alignment, (F.col("at") + F.col("offset") - seeding.lead).alias("token"))
         .distinct()
     )
 
@@ -165,35 +252,5 @@ def find_overlaps(
             (first - F.col("shift")).alias("item_token"),
             (last - first + 1 - F.count("*")).alias("substitutions"),
         )
-        .drop("shift", "span")
-    )
-
-
-def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
-) -> DataFrame:
-    """``doc_id``, ``contaminated``, ``n_overlaps`` and ``longest_overlap`` in tokens, by row."""
-    name = F.struct("doc_id", "text_hash").alias("name")
-    found = (
-        find_overlaps(docs, benchmark, rule)
-        .groupBy(name)
-        .agg(
-            F.count("*").alias("n_overlaps"),
-            F.max(F.col("last_token") - F.col("first_token") + 1).alias("longest_overlap"),
-        )
+        .drop("item_hash", "shift", "span")
     )
-    return (
-        docs.select(corpus.doc_id(), corpus.text_hash())
-        .select("doc_id", name)
-        .join(lookup(found), "name", "left")
-        .fillna(0, ["n_overlaps", "longest_overlap"])
-        .withColumn("contaminated", F.col("n_overlaps") > 0)
-        .select("doc_id", "contaminated", "n_overlaps", "longest_overlap")
-    )
-
-
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
-) -> DataFrame:
-    """The rows that overlap no item, repeated ones included. An empty benchmark drops nothing."""
-    return corpus.without(docs, find_overlaps(docs, benchmark, rule))

@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The filter has at most two to this power rows, each a word of 64 bits.
-SIEVE_BITS = 21
+# The filter has at most two to this power rows, each a word of 64 bits. For a set that is known to
+# be larger it doubles, up to so many times.
+SIEVE_BITS, MAX_DOUBLINGS = 21, 2
 BITS_PER_HASH = 3
 
 
@@ -22,13 +23,17 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def sift(rows: DataFrame, own_hash: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sift(
+    rows: DataFrame, own_hash: Column, wanted: DataFrame, n_wanted: int = 0
+) -> tuple[DataFrame, DataFrame]:
     """The rows whose hash may be in the one long column of ``wanted``, and those whose is not."""
     (wanted_hash,) = map(F.col, wanted.columns)
-    sieve = wanted.groupBy(_word_no(wanted_hash)).agg(F.bit_or(_bits(wanted_hash)))
+    shift = 64 - SIEVE_BITS - min((n_wanted >> SIEVE_BITS).bit_length(), MAX_DOUBLINGS)
+    wanted_word, own_word = (F.shiftrightunsigned(each, shift) for each in (wanted_hash, own_hash))
+    sieve = wanted.groupBy(wanted_word).agg(F.bit_or(_bits(wanted_hash)))
     word_no, word = spare_name(), spare_name()
     sieve, bits = F.broadcast(sieve.toDF(word_no, word)), _bits(own_hash)
-    passes = (_word_no(own_hash) == F.col(word_no)) & (bits.bitwiseAND(F.col(word)) == bits)
+    passes = (own_word == F.col(word_no)) & (bits.bitwiseAND(F.col(word)) == bits)
     return rows.join(sieve, passes, "semi"), rows.join(sieve, passes, "anti")
 
 
@@ -37,10 +42,6 @@ def any_of(masks: list[Column]) -> Column:
     return reduce(lambda left, right: left.bitwiseOR(right), masks)
 
 
-def _word_no(value: Column) -> Column:
-    return F.shiftrightunsigned(value, 64 - SIEVE_BITS)
-
-
 def _bits(value: Column) -> Column:
     places = [F.shiftright(value, 6 * n).bitwiseAND(63).cast("int") for n in range(BITS_PER_HASH)]
     return any_of([F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places])

@@ -81,6 +81,9 @@ def test_spans_name_their_tokens_item_and_substitutions(spark, monkeypatch):
     assert set(bag(found.drop("text_hash"))) == {
         (0, 3, 2, 19, 2, 1),
         (0, 3, 23, 42, 0, 0),
+        (0, 4, 2, 19, 2, 1),
+        (0, 4, 23, 42, 0, 0),
+        (1, 2, 0, 1, 0, 0),
         (1, 5, 2, 8, 0, 0),
     }
     plans.append(plan_of(found))
@@ -106,3 +109,48 @@ def test_an_empty_side_gives_no_overlap(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss a window"):
         OverlapRule(masks=("######",))
+
+
+def test_items_of_one_to_twenty_tokens_have_the_links_of_brute_force(spark, as_if_skewed):
+    random = Random(15)
+    items = [random.choices("abcde", k=length) for length in range(1, 21)]
+
+    def altered(item: list[str]) -> list[str]:
+        changed = random.sample(range(len(item)), min(random.randrange(4), len(item)))
+        kept = ["x" if at in changed else token for at, token in enumerate(item)]
+        return random.choices("abcde", k=random.randrange(3)) + kept
+
+    def overlap(text: list[str], item: list[str]) -> bool:
+        needed = min(len(item), 11, max(len(item) - 2, 8))
+        ours, theirs = (
+            sliding_window_view(np.array([filler] * 12 + words + [filler] * 12), 13)
+            for words, filler in ((text, "<"), (item, ">"))
+        )
+        return (ours[:, None] == theirs).sum(axis=2).max() >= needed
+
+    texts = [altered(item) for item in items for _ in range(15)] + [items[-1]] * 100
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    found = find_overlaps(docs, benchmark_of(spark, *map(" ".join, items)))
+    assert set(bag(found, "doc_id", "item_id")) == {
+        (doc_id, item_id)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if overlap(text, item)
+    }
+
+
+def test_short_and_unspaced_items_contaminate_and_tiny_ones_are_reported(spark, caplog):
+    chinese = "港口里停满了渔船，市场在天亮的时候开门。"
+    items = benchmark_of(spark, "Who mends the old harbour wall?", chinese, "Yes.", "?!")
+    texts = ["So who mends the old harbour wall", f"他说{chinese.replace('渔', '货')}", "yes, I do"]
+    docs = documents(spark, list(enumerate(texts)))
+    flags = bag(flag_contaminated(docs, items), "doc_id", "contaminated", "n_overlaps")
+    assert set(flags) == {(0, True, 1), (1, True, 1), (2, False, 1)}
+    assert bag(decontamination.drop_contaminated(docs, items), "doc_id") == {(2,): 1}
+    assert "2 items are too short" in caplog.text
+    assert sorted(bag(decontamination.item_coverage(items))) == [
+        (0, 6, 6, "searched"),
+        (1, 18, 11, "searched"),
+        (2, 1, 1, "only listed"),
+        (3, 0, 0, "no tokens"),
+    ]
