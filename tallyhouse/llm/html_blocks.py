@@ -6,9 +6,10 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
-from enum import IntEnum
 from typing import NamedTuple
 
+from tallyhouse.llm.html_hints import Hint, Hinted, Region, hint_of
+
 # Elements by how they affect the text, as the HTML standard groups them.
 RAW_TEXT = "script style title textarea noscript noframes noembed iframe".split()
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -22,17 +23,8 @@ CLOSED_BY_NEXT = frozenset("p li dt dd td th tr option a".split())
 PARAGRAPHS = frozenset(
     """p h1 h2 h3 h4 h5 h6 hgroup blockquote pre ul ol li dl dt dd figure figcaption""".split()
 )
-# Elements, roles and words in class names and ids that mark what surrounds an article.
-FURNITURE = frozenset(
-    "nav menu header footer aside form dialog button select label svg template".split()
-)
-FURNITURE_NAMES = frozenset(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead banner footer
-    contentinfo sidebar aside complementary widget related share sharing social notice cookie
-    cookies consent gdpr alert dialog modal popup ad ads advert adverts advertisement advertising
-    sponsor sponsored promo newsletter subscribe signup search comment comments reply
-    replies""".split()
-)
+# Controls and drawings, whose labels are no text of the page.
+NOT_TEXT = frozenset("button select label svg template".split())
 
 MARKUP = re.compile(
     rf"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -43,49 +35,50 @@ MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a very long number, and any of over seven digits is no character.
 LONG_REFERENCE = re.compile(r"&#(?=\d{8})0*(\d{1,8})\d*")
 
 
-class Region(IntEnum):
-    """What the markup says about a part of the page, from least to most likely the article."""
-
-    FURNITURE = 0
-    UNMARKED = 1
-    MAIN = 2
-    ARTICLE = 3
-
-
 class _Open(NamedTuple):
     """An open element. ``container`` is where the nearest grouping element starts in the page."""
 
-    name: str
-    region: Region
-    container: int
-    in_link: bool
+    name: str = ""
+    container: int = -1
+    hint: Hint = Hint.NONE
+    first_block: int = 0
+    in_main: bool = False
+    in_article: bool = False
+    in_link: bool = False
+    hidden: bool = False
+
+    @property
+    def region(self) -> Region:
+        return Region.ARTICLE if self.in_article else Region(self.in_main)
 
 
 @dataclass(slots=True)
 class Block:
     text: str
     link_density: float
-    region: Region
     container: int
+    in_main: bool
+    in_article: bool
+    is_top_heading: bool
 
 
 class _Cutter:
     def __init__(self):
         self.blocks: list[Block] = []
-        self._open = [_Open("", Region.UNMARKED, -1, False)]
+        self.hinted: list[Hinted] = []
+        self._open = [_Open()]
         self._n_open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_letters = 0
 
     def add_text(self, source: str) -> None:
         inner = self._open[-1]
-        if inner.region is not Region.FURNITURE:
+        if not inner.hidden:
             text = html.unescape(LONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source
             self._parts.append(text)
             if inner.in_link:
@@ -96,7 +89,8 @@ class _Cutter:
             if text := " ".join("".join(self._parts).split()):
                 inner = self._open[-1]
                 link_density = self._link_letters and self._link_letters / _n_letters(text)
-                self.blocks.append(Block(text, link_density, inner.region, inner.container))
+                marks = inner.in_main, inner.in_article, self._n_open["h1"] > 0
+                self.blocks.append(Block(text, link_density, inner.container, *marks))
             self._parts, self._link_letters = [], 0
 
     def start(self, name: str, attributes: str, position: int) -> None:
@@ -109,10 +103,11 @@ class _Cutter:
             self._parts.append(" ")
         if name in VOID or (name not in BLOCK and name != "a" and attributes.endswith("/")):
             return
-        outer = self._open[-1]
-        region = _region(name, attributes, outer.region)
-        container = position if name in BLOCK and name not in PARAGRAPHS else outer.container
-        self._open.append(_Open(name, region, container, outer.in_link or name == "a"))
+        element = _opened(name, attributes, position, self._open[-1])
+        if element.hint:
+            self.end_block()
+            element = element._replace(first_block=len(self.blocks))
+        self._open.append(element)
         self._n_open[name] += 1
 
     def end(self, name: str) -> None:
@@ -120,44 +115,52 @@ class _Cutter:
             self.end_block()
         # The stray end of an inline element closes no block.
         while self._n_open[name] and (name in BLOCK or self._open[-1].name not in BLOCK):
-            closed = self._open.pop().name
-            self._n_open[closed] -= 1
-            if closed == name:
+            if self._close_innermost() == name:
                 break
 
+    def end_page(self) -> None:
+        self.end_block()
+        while len(self._open) > 1:
+            self._close_innermost()
+
+    def _close_innermost(self) -> str:
+        if self._open[-1].hint:
+            self.end_block()
+        closed = self._open.pop()
+        self._n_open[closed.name] -= 1
+        if closed.hint and closed.first_block < len(self.blocks):
+            extent = closed.first_block, len(self.blocks)
+            self.hinted.append(Hinted(closed.hint, self._open[-1].region, *extent))
+        return closed.name
+
 
 def _n_letters(text: str) -> int:
     return sum(map(str.isalnum, text))
 
 
-def _region(name: str, attributes: str, outer: Region) -> Region:
-    # Some sites wrap the whole page in a form, and some never close their header.
-    if name == "main":
-        return max(outer, Region.MAIN)
-    if outer is Region.FURNITURE or name in ("html", "body", "a"):
-        return outer
+def _opened(name: str, attributes: str, position: int, outer: _Open) -> _Open:
     values = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
-    if values.get("role") == "main":
-        return max(outer, Region.MAIN)
-    if "hidden" in values or INVISIBLE.search(values.get("style", "")):
-        return Region.FURNITURE
-    marks = {name} & FURNITURE
-    for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
-        parts = [part.lower() for part in NAME_PART.findall(label)]
-        # Names such as has-sidebar and tag-social describe the content; they do not replace it.
-        if not {"has", "with", "no", "tag", "category"}.intersection(parts):
-            marks |= FURNITURE_NAMES.intersection(parts)
-    # An article's own header holds its title.
-    if marks - {"header"} if outer is Region.ARTICLE else marks:
-        return Region.FURNITURE
-    is_article = name == "article" or values.get("itemprop") == "articleBody"
-    return Region.ARTICLE if is_article else outer
-
-
-def blocks_of(page: str) -> list[Block]:
-    """A page's visible blocks in order, with references decoded and white space tidied.
-
-    Scripts, styles and what the markup itself declares to be furniture are left out.
+    # Scripts reveal a hidden body, and its classes describe the whole page.
+    values = {} if name in ("html", "body", "a") else values
+    is_main = name == "main" or values.get("role") == "main"
+    hint = Hint.NONE if is_main else hint_of(name, values, outer.region)
+    is_hidden = name in NOT_TEXT or "hidden" in values or INVISIBLE.search(values.get("style", ""))
+    return _Open(
+        name,
+        container=position if name in BLOCK and name not in PARAGRAPHS else outer.container,
+        # Only a plain name is reason enough to cut a block in two.
+        hint=hint if name in BLOCK or "-" in name or hint is Hint.FURNITURE else Hint.NONE,
+        in_main=outer.in_main or is_main,
+        in_article=outer.in_article or name == "article" or values.get("itemprop") == "articleBody",
+        in_link=outer.in_link or name == "a",
+        hidden=outer.hidden or bool(is_hidden),
+    )
+
+
+def blocks_of(page: str) -> tuple[list[Block], list[Hinted]]:
+    """Every visible block of a page, and the elements whose tag or name hints at furniture.
+
+    The blocks are in page order, with references decoded and white space tidied.
     """
     cutter, position = _Cutter(), 0
     for markup in MARKUP.finditer(page):
@@ -169,5 +172,5 @@ def blocks_of(page: str) -> list[Block]:
         elif markup["name"]:
             cutter.start(markup["name"].lower(), markup["attributes"], position)
     cutter.add_text(page[position:])
-    cutter.end_block()
-    return cutter.blocks
+    cutter.end_page()
+    return cutter.blocks, cutter.hinted

@@ -1,17 +1,17 @@
 """Extracting the main text of web pages by two passes of block rules (after Pomikálek, 2011).
 
-The first pass judges each block by itself: by its link density, its length and its density of stop
-words. Short blocks, and long ones that do not read like prose, stay undecided. In the second pass
+The first pass judges each block by its link density, its length and its density of stop words.
+Short blocks, and those between prose and a mere list of words, stay undecided. In the second pass
 these inherit the label of their nearest decided neighbours.
 
-Where the markup singles out an article, only its blocks are candidates, and its edges count as
-content. Otherwise the edges of the page count as boilerplate.
+The markup is further evidence for the first pass, once :mod:`tallyhouse.llm.html_hints` has weighed
+it. The edges of a marked article count as content, and otherwise those of the page as boilerplate.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import corpus
 from tallyhouse.llm.batches import map_texts
-from tallyhouse.llm.html_blocks import Block, Region, blocks_of
+from tallyhouse.llm.html_blocks import Block, blocks_of
+from tallyhouse.llm.html_hints import Holdings, Standing, standings
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -47,39 +48,96 @@ class BlockRules:
     short_length: int = 70
     long_length: int = 200
     min_stop_density: float = 0.15
+    word_list_stop_density: float = 0.02
     stop_words: frozenset[str] = STOP_WORDS
 
-    def label(self, block: Block) -> Label:
-        """The first pass. In a marked article a block may be shorter and have more links."""
-        marked = block.region > Region.UNMARKED
-        link_limit = self.max_article_link_density if marked else self.max_link_density
-        if block.link_density > link_limit:
-            return False
-        if len(block.text) < (self.short_length if marked else self.long_length):
-            return None
+    def stop_density(self, block: Block) -> float:
         words = block.text.lower().split()
-        stop_density = sum(map(self.stop_words.__contains__, words)) / len(words)
-        return True if stop_density >= self.min_stop_density else None
+        return sum(map(self.stop_words.__contains__, words)) / len(words)
+
+    def is_prose(self, block: Block) -> bool:
+        """Whether a block reads like running text, wherever it stands."""
+        if len(block.text) < self.short_length or block.link_density > self.max_link_density:
+            return False
+        return self.stop_density(block) >= self.min_stop_density
 
 
 def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     """The content blocks of one page, joined by a space."""
-    blocks = blocks_of(page)
-    labelled = list(zip(blocks, map(rules.label, blocks)))
-    region = max((block.region for block, label in labelled if label is not False), default=None)
-    labelled = [(block, label) for block, label in labelled if block.region is region]
-    if not any(label for _, label in labelled):
+    blocks, hinted = blocks_of(page)
+    is_prose = list(map(rules.is_prose, blocks))
+    by_markup = standings(_holdings(blocks, is_prose), hinted)
+    labels = first_pass(blocks, is_prose, by_markup, rules)
+    return " ".join(block.text for block in second_pass(blocks, labels, by_markup))
+
+
+def first_pass(
+    blocks: Sequence[Block],
+    is_prose: Sequence[bool],
+    by_markup: Sequence[Standing],
+    rules: BlockRules,
+) -> list[Label]:
+    """Label each block by its own measures. In a marked article it may be shorter and more linked.
+
+    A long block without stop words is a list of keywords, unless it stands among prose, as code
+    and tables do, or the page has no prose in a language whose stop words are known.
+    """
+    candidates = zip(blocks, is_prose, by_markup)
+    with_prose = {block.container for block, prose, standing in candidates if prose and standing}
+
+    def label(block: Block, prose: bool, standing: Standing) -> Label:
+        if standing is Standing.IN_ARTICLE:
+            return False if block.link_density > rules.max_article_link_density else prose or None
+        if standing is Standing.OUTSIDE or block.link_density > rules.max_link_density:
+            return False
+        if len(block.text) < rules.long_length:
+            return None
+        if prose:
+            return None if standing is Standing.DOUBTFUL else True
+        is_apart = bool(with_prose) and block.container not in with_prose
+        is_word_list = rules.stop_density(block) < rules.word_list_stop_density
+        return False if is_apart and is_word_list else None
+
+    return list(map(label, blocks, is_prose, by_markup))
+
+
+def second_pass(
+    blocks: Sequence[Block], labels: Sequence[Label], by_markup: Sequence[Standing]
+) -> list[Block]:
+    """The content, and the undecided blocks whose nearest decided neighbours are content.
+
+    Between neighbours that disagree, a block sides with the content if it lies in a marked article
+    or in the same element as some content. Furniture is nobody's neighbour, as an advert in the
+    middle of a story does not end it.
+    """
+    labelled = [pair for pair, standing in zip(zip(blocks, labels), by_markup) if standing]
+    if not any(labels):
         labelled = _with_fullest_container_as_content(labelled)
+    is_marked = Standing.IN_ARTICLE in by_markup
+    before = _nearest_decided(labelled, is_marked)
+    after = reversed(list(_nearest_decided(reversed(labelled), is_marked)))
+    with_content = {block.container for block, label in labelled if label}
+
+    def inherits_content(block: Block, neighbours: list[bool]) -> bool:
+        return (any if is_marked or block.container in with_content else all)(neighbours)
 
-    edge = region is not Region.UNMARKED
-    before = _nearest_decided(labelled, edge)
-    after = reversed(list(_nearest_decided(reversed(labelled), edge)))
-    content_containers = {block.container for block, label in labelled if label}
-    return " ".join(
-        block.text
+    return [
+        block
         for (block, label), *neighbours in zip(labelled, before, after)
-        if label or (label is None and _inherits_content(block, neighbours, content_containers))
-    )
+        if label or (label is None and inherits_content(block, neighbours))
+    ]
+
+
+def _holdings(blocks: Sequence[Block], is_prose: Sequence[bool]) -> list[Holdings]:
+    """What each block adds to the elements around it. The page's first top heading is its title."""
+    title = next((block for block in blocks if block.is_top_heading), None)
+
+    def of(block: Block, prose: bool) -> Holdings:
+        size = max(round(len(block.text) * (1 - block.link_density)), 1)
+        shares = True, prose, block.in_main, block.in_article, block is title
+        return Holdings(*(size * share for share in shares))
+
+    return list(map(of, blocks, is_prose))
 
 
 def _with_fullest_container_as_content(
@@ -105,19 +163,12 @@ def _nearest_decided(labelled: Iterable[tuple[Block, Label]], edge: bool) -> Ite
         yield nearest
 
 
-def _inherits_content(block: Block, neighbours: list[bool], content_containers: set[int]) -> bool:
-    """The second pass. Between neighbours that disagree, a block sides with the content if it lies
-    in a marked article or in the same element as some content."""
-    if all(neighbours) or not any(neighbours):
-        return all(neighbours)
-    return block.region > Region.UNMARKED or block.container in content_containers
-
-
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """Replace each row's ``html`` by its main ``text``, without a shuffle.
 
-    The text is empty for a null or empty page and for one without content. Other columns pass
-    through, except one called ``text``, which is replaced.
+    The text is empty for a null or empty page and for one without content. A long page is read
+    whole, in linear time. Repeated rows each get their text, and an empty table stays empty. Other
+    columns pass through whatever their names, except one called ``text``, which is replaced.
     """
 
     def compute(sources: pa.Array) -> dict:

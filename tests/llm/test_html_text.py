@@ -5,11 +5,12 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import corpus, queries
+from tallyhouse.llm import corpus, html_text, queries
 from tallyhouse.llm.html_text import extract_main_text, main_text
 from tests.llm.samples import CLASHING_NAMES, LONG_TEXT, with_clashing_columns
 from tests.support import bag, frame
@@ -19,11 +20,12 @@ KEYWORDS = " ".join(["cheap flights hotel deals casino bonus"] * 7)
 LINKS = '<a href="/a">Home page</a> | <a href="/b">All sections</a>'
 
 
-def test_the_sample_pages_give_their_articles(spark, sample_dir):
-    def article(page: str) -> str:
-        inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
+def article(page: str) -> str:
+    inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
+
 
+def test_the_sample_pages_give_their_articles(spark, sample_dir):
     pages = bag(corpus.read_table(spark, sample_dir, "pages"), "page_id", "url", "html")
     assert bag(queries.page_main_texts(spark, sample_dir)) == Counter(
         (page_id, url, article(page), len(article(page))) for page_id, url, page in pages
@@ -37,7 +39,8 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
         ([LINKS, "Short.", LINKS, PROSE], [PROSE]),
         (["Top.", PROSE, "Short.", LINKS, "End."], [PROSE]),
         ([PROSE, KEYWORDS, LINKS], [PROSE]),
-        ([PROSE, KEYWORDS, "Short.", PROSE], [PROSE, KEYWORDS, "Short.", PROSE]),
+        ([PROSE, KEYWORDS, "Short.", PROSE], [PROSE, PROSE]),
+        ([f"<p>{PROSE}<p>{KEYWORDS}", "Short.", PROSE], [PROSE, KEYWORDS, "Short.", PROSE]),
         ([PROSE, f"<a href=x>{PROSE}</a>", PROSE], [PROSE, PROSE]),
         ([LINKS, KEYWORDS, "End."], [KEYWORDS]),
         ([LINKS], []),
@@ -108,3 +111,76 @@ def test_odd_pages_each_get_a_text(spark):
         (page_id, None, (page or "").removeprefix("<p>")) for page_id, page in rows
     )
     assert extract_main_text(pages.limit(0)).isEmpty()
+
+
+def test_without_any_hint_the_sample_pages_need_both_passes(spark, sample_dir, monkeypatch):
+    pages = [page for (page,) in bag(corpus.read_table(spark, sample_dir, "pages"), "html")]
+    bare = [re.sub(r"<(/?)(?:nav|article|footer|div)\b[^>]*>", r"<\1div>", page) for page in pages]
+
+    def share_right() -> float:
+        return sum(main_text(one) == article(page) for one, page in zip(bare, pages)) / len(pages)
+
+    def only_decided(blocks, labels, _):
+        return [block for block, label in zip(blocks, labels) if label]
+
+    assert share_right() > 0.95
+    with monkeypatch.context() as patch:
+        patch.setattr(html_text, "first_pass", lambda blocks, *_: [True] * len(blocks))
+        assert share_right() == 0
+    monkeypatch.setattr(html_text, "second_pass", only_decided)
+    assert share_right() < 0.05
+
+
+def test_every_order_of_five_plain_blocks_matches_the_rules_applied_by_hand():
+    label_of = {PROSE: True, KEYWORDS: False, LINKS: False, "Short.": None}
+    for blocks in filter(lambda blocks: PROSE in blocks, product(label_of, repeat=5)):
+        labels = [False, *map(label_of.get, blocks), False]
+        kept = [
+            block
+            for at, block in enumerate(blocks, 1)
+            if all(
+                next(label for label in side if label is not None)
+                for side in (labels[at:], labels[at::-1])
+            )
+        ]
+        assert main_text("".join(f"<div>{block}</div>" for block in blocks)) == " ".join(kept)
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="content-sidebar-wrap">{}</div>',
+        '<div class="content-sidebar-wrap"><article>{}</article><p class=sidebar>ASIDE</div>',
+        '<div class="site-content sidebar-right">{}</div>',
+        '<div class="sidebar-right"><article>{}</article></div>',
+        '<div class="widget Blog">{}</div><div class="widget Text">ASIDE</div>',
+        '<article class="post comments-open">{}</article>',
+        "<form><article>{}</article></form>",
+        "<header>Site<article>{}</article>",
+        "<div>{}</div><article>Next: cats</article>",
+        '<article>{}</article><div class="vendor-comments">ASIDE ASIDE ASIDE ASIDE</div>',
+        '<article>{}<div id="comments">ASIDE ASIDE ASIDE ASIDE</div></article>',
+    ],
+)
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+def test_a_misleading_name_or_tag_loses_no_article(layout, heading):
+    story = layout.format(f"<{heading}>Title</{heading}><p>{PROSE}<p>Short.<p>{PROSE}</p>")
+    page = f"<nav>{LINKS}</nav>{story}<footer>ASIDE</footer>".replace("ASIDE", f"Unwanted. {PROSE}")
+    assert main_text(page) == f"Title {PROSE} Short. {PROSE}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<article><h1>Title</h1><p>{0}</p><section id="social-history"><p>{0}</section></article>',
+        '<article><h1>Title</h1><div class="binary-search"><p>{0}</div><p>{0}</article>',
+        '<div><h1>Title</h1><p>{0}</p><section id="binary-search"><p>{0}</section></div>',
+        "<main><h1>Title</h1><p>{0}</p><article><p>{0}</article><div>Unwanted. {0}</div></main>",
+    ],
+)
+def test_sections_and_leads_belong_to_their_article(page):
+    assert main_text(page.format(PROSE)) == f"Title {PROSE} {PROSE}"
+
+
+def test_a_page_of_nothing_but_furniture_has_no_text():
+    assert main_text(f"<p class=ad>{PROSE}</p><article></article><footer>{PROSE}</footer>") == ""
