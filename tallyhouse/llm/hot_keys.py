@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.scale.sequences import with_rank
 from tallyhouse.scale.skew import hot_condition, shuffle_partitions
 from tallyhouse.sources.storage import materialize
 
@@ -71,3 +72,11 @@ def with_group_size(rows: DataFrame, key: str) -> DataFrame:
     sizes = materialize(rows.where(is_hot).groupBy(key).count())
     counted = attach(rows.where(is_hot), sizes, key, hot=hot_among(sizes, key))
     return rows.where(~is_hot).withColumn("count", size).unionByName(counted)
+
+
+def with_copy_number(rows: DataFrame, name: str, group: Column, order: Column) -> DataFrame:
+    """Number the rows of each group from 0, however many they are. Ties get different numbers."""
+    keyed = rows.select(F.struct("*").alias("row"), group.alias("group"), order.alias("order"))
+    stored = materialize(keyed.withColumn("serial", F.monotonically_increasing_id()))
+    ranked = with_rank(stored, "rank", ["order", "serial"], ["group"])
+    return ranked.select("row.*", (F.col("rank") - 1).alias(name))

@@ -5,7 +5,7 @@ hash never changes. When the corpus or the number of shards does, a new version
 few slots, and only their records change shard.
 
 Records are hashed by their text, so equal texts share a shard. A group of them too large for one
-shard is hashed by ``doc_id`` instead. Rows that agree in both id and text always stay together.
+shard is cut, in the order of its ids, into the fewest pieces that fit, each in a slot of its own.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import corpus
+from tallyhouse.llm.hot_keys import with_copy_number
 from tallyhouse.llm.sieve import spare_name
 from tallyhouse.llm.versions import Versions
 from tallyhouse.scale.sizing import lookup
@@ -36,24 +37,30 @@ def record_size() -> Column:
     return (F.octet_length(corpus.whole_text()).cast("long") + 1).alias("size")
 
 
-def _virtual_slot(text_hash: Column, n_slots: int, spread_groups: list[int]) -> Column:
-    by_row = F.xxhash64(corpus.doc_id(), text_hash)
-    key = F.when(text_hash.isin(spread_groups), by_row).otherwise(text_hash)
-    return F.pmod(key, F.lit(n_slots)).cast("int")
+def _virtual_slot(text_hash: Column, copy_no: Column, n_slots: int, spread: list[dict]) -> Column:
+    def of_piece(group: dict) -> Column:
+        piece = F.floor(copy_no / group["rows_per_piece"]).cast("int")
+        return F.when(text_hash == group["text_hash"], F.get(F.lit(group["slots"]), piece))
+
+    return F.coalesce(*map(of_piece, spread), F.pmod(text_hash, F.lit(n_slots))).cast("int")
 
 
 @dataclass(frozen=True)
 class SlotMap:
-    """One version of the map. ``spread_groups`` are the hashes of texts too common for a shard."""
+    """One version of the map.
+
+    ``spread_groups`` are the texts too common for one shard: for each its ``text_hash``, its
+    ``rows_per_piece`` and the ``slots`` of its pieces.
+    """
 
     version: int
     n_shards: int
     shard_of_slot: list[int]
     slot_bytes: list[int]
-    spread_groups: list[int]
+    spread_groups: list[dict]
 
-    def slot_of(self, text_hash: Column) -> Column:
-        return _virtual_slot(text_hash, len(self.shard_of_slot), self.spread_groups)
+    def slot_of(self, text_hash: Column, copy_no: Column) -> Column:
+        return _virtual_slot(text_hash, copy_no, len(self.shard_of_slot), self.spread_groups)
 
     def shard_of(self, slot: Column) -> Column:
         return F.get(F.from_json(F.lit(str(self.shard_of_slot)), "array<int>"), slot)
@@ -112,7 +119,7 @@ class Sharder:
 
     def rebalance(self, docs: DataFrame, n_shards: int) -> SlotMap:
         """Weigh the slots by a corpus, and store the next version of the map."""
-        return self._rebalance(_sizes(docs), n_shards)
+        return self._rebalance(docs, n_shards)[0]
 
     def write(self, docs: DataFrame, n_shards: int, target: object) -> DataFrame:
         """Rebalance, write the rows to ``<target>/shard=<n>/`` and return the written table.
@@ -120,64 +127,85 @@ class Sharder:
         Each row gains ``virtual_slot``, ``shard`` and ``position``, which replace input columns of
         those names. Positions run from 0 in each shard, without gaps, in a pseudo-random order that
         depends only on ids and texts. Every row is written, repeated ones and those with a null id
-        or text too. A shard is written by as many tasks as it has files.
+        or text too, and a text is never divided, however long. An empty table gives no files. A
+        shard is written by as many tasks as it has files.
         """
-        sizes = _sizes(docs)
-        slot_map = self._rebalance(sizes, n_shards)
+        slot_map, sizes = self._rebalance(docs, n_shards)
         files_wanted = int(slot_map.shard_bytes.max()) // FILE_BYTES + 1
         files_per_shard = min(files_wanted, MAX_FILES // n_shards) or 1
-        file_no, start = spare_name(), spare_name()
+        file_no, start, copy = spare_name(), spare_name(), spare_name()
 
-        def placed(rows: DataFrame, text_hash: Column) -> DataFrame:
-            part = F.shiftright(_lot(text_hash) * files_per_shard, 32)
+        def placed(rows: DataFrame, text_hash: Column, copy_no: Column) -> DataFrame:
+            part = F.shiftright(_lot(text_hash, copy_no) * files_per_shard, 32)
             return (
-                rows.withColumn("virtual_slot", slot_map.slot_of(text_hash))
+                rows.withColumn("virtual_slot", slot_map.slot_of(text_hash, copy_no))
                 .withColumn("shard", slot_map.shard_of(F.col("virtual_slot")))
                 .withColumn(file_no, (F.col("shard") * files_per_shard + part).cast("int"))
             )
 
-        files = placed(sizes, F.col("text_hash")).groupBy("shard", file_no).count()
+        files = placed(sizes, sizes.text_hash, sizes.copy_no).groupBy("shard", file_no).count()
         rows_so_far = F.sum("count").over(Window.partitionBy("shard").orderBy(file_no))
         starts = files.select(file_no, (rows_so_far - F.col("count")).alias(start))
-        in_file = Window.partitionBy("shard", file_no).orderBy(
-            _lot(corpus.text_hash()), corpus.doc_id(), corpus.text_hash()
-        )
+        own = corpus.text_hash(), F.col(copy)
+        in_file = Window.partitionBy("shard", file_no).orderBy(_lot(*own), corpus.doc_id(), *own)
         numbered = (
-            placed(docs, corpus.text_hash())
+            placed(_with_copy_no(docs, copy, corpus.text_hash(), slot_map.spread_groups), *own)
             .repartitionById(n_shards * files_per_shard, file_no)
             .join(lookup(starts), file_no)
             .withColumn("position", F.col(start) + F.row_number().over(in_file) - 1)
-            .drop(file_no, start)
+            .drop(file_no, start, copy)
         )
         folder = Location(self._spark, target)
         numbered.write.options(**PLAIN_LOCAL_FILES).partitionBy("shard").parquet(folder.path)
         return self._spark.read.schema(numbered.schema).parquet(folder.literal)
 
-    def _rebalance(self, sizes: DataFrame, n_shards: int) -> SlotMap:
+    def _rebalance(self, docs: DataFrame, n_shards: int) -> tuple[SlotMap, DataFrame]:
+        """The next version, and each row's ``doc_id``, ``text_hash``, ``size`` and ``copy_no``."""
         current = self.slot_map()
         n_slots = len(current.shard_of_slot)
         if not 0 < n_shards <= n_slots:
             raise ValueError(f"The number of shards must be between 1 and {n_slots}")
-        fair_share = (sizes.agg(F.sum("size")).first()[0] or 0) / n_shards
-        # Fewer groups than there are shards can exceed a shard's share.
-        too_large = sizes.groupBy("text_hash").agg(F.sum("size").alias("size"))
-        too_large = too_large.where(F.col("size") > fair_share).collect()
-        spread = sorted({*current.spread_groups, *(row.text_hash for row in too_large)})
+        sizes = materialize(docs.select(corpus.doc_id(), corpus.text_hash(), record_size()))
+        spread = _groups_to_spread(sizes, n_shards, n_slots)
+        sizes = _with_copy_no(sizes, "copy_no", F.col("text_hash"), spread)
 
         slot_bytes = np.zeros(n_slots, np.int64)
-        by_slot = sizes.groupBy(_virtual_slot(F.col("text_hash"), n_slots, spread)).sum("size")
-        for slot, size in by_slot.collect():
-            slot_bytes[slot] = size
+        slot = _virtual_slot(sizes.text_hash, sizes.copy_no, n_slots, spread)
+        for number, size in sizes.groupBy(slot).sum("size").collect():
+            slot_bytes[number] = size
         shards = rebalanced(current.shard_of_slot, slot_bytes, n_shards)
         edited = SlotMap(current.version + 1, n_shards, shards, slot_bytes.tolist(), spread)
         self._versions.write(edited.version, asdict(edited))
-        return edited
-
-
-def _sizes(docs: DataFrame) -> DataFrame:
-    return materialize(docs.select(corpus.doc_id(), corpus.text_hash(), record_size()))
-
-
-def _lot(text_hash: Column) -> Column:
+        return edited, sizes
+
+
+def _groups_to_spread(sizes: DataFrame, n_shards: int, n_slots: int) -> list[dict]:
+    """The groups beyond a shard's share, which are fewer than the shards. Each piece of one fills a
+    shard, except the last. Their slots follow the text's own, passing over other pieces'."""
+    fair_share = (sizes.agg(F.sum("size")).first()[0] or 0) / n_shards
+    groups = sizes.groupBy("text_hash", "size").count()
+    too_large = groups.where((F.col("count") > 1) & (F.col("count") * F.col("size") > fair_share))
+    spread, n_pieces_in = [], np.zeros(n_slots, int)
+    for text_hash, size, n_rows in sorted(too_large.collect()):
+        rows_per_piece = max(fair_share / size, 1.0)
+        onward = np.roll(np.arange(n_slots), -(text_hash % n_slots))
+        emptiest_first = onward[np.argsort(n_pieces_in[onward], kind="stable")]
+        slots = emptiest_first[: int((n_rows - 1) / rows_per_piece) + 1].tolist()
+        n_pieces_in[slots] += 1
+        spread.append({"text_hash": text_hash, "rows_per_piece": rows_per_piece, "slots": slots})
+    return spread
+
+
+def _with_copy_no(rows: DataFrame, name: str, text_hash: Column, spread: list[dict]) -> DataFrame:
+    """Number the rows of each spread group. All others get 0, and are not moved for it."""
+    zero = F.lit(0).cast("long")
+    if not spread:
+        return rows.withColumn(name, zero)
+    is_spread = text_hash.isin([group["text_hash"] for group in spread])
+    numbered = with_copy_number(rows.where(is_spread), name, text_hash, corpus.doc_id())
+    return rows.where(~is_spread).withColumn(name, zero).union(numbered)
+
+
+def _lot(text_hash: Column, copy_no: Column) -> Column:
     """A number of 32 bits that orders a shard's rows, and whose range is cut into its files."""
-    return F.shiftrightunsigned(F.xxhash64(text_hash, corpus.doc_id()), 32)
+    return F.shiftrightunsigned(F.xxhash64(text_hash, corpus.doc_id(), copy_no), 32)

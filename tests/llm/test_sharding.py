@@ -8,11 +8,12 @@ from random import Random
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import corpus, queries, sharding
 from tallyhouse.llm.sharding import UNASSIGNED, Sharder, rebalanced
-from tests.llm.samples import ODD_ROWS, documents, odd_documents, prose
+from tests.llm.samples import ODD_ROWS, documents, odd_documents, prose, with_clashing_columns
 from tests.support import bag
 
 
@@ -92,3 +93,30 @@ def test_an_empty_corpus_gives_an_even_map_and_no_rows(spark, tmp_path):
     assert set(Counter(sharder.slot_map().shard_of_slot).values()) == {256}
     with pytest.raises(ValueError, match="number of shards"):
         sharder.rebalance(nothing, 0)
+
+
+def test_slots_are_those_of_hashing_by_hand_and_a_group_takes_the_fewest_shards(spark, tmp_path):
+    texts = [f"text {n:04}" for n in range(4_000)] + ["the same."] * 275
+    sharder = Sharder(spark, tmp_path / "map")
+    written = sharder.write(documents(spark, list(enumerate(texts))), 16, tmp_path / "shards")
+
+    # A shard's share is 267.2 rows, so the last seven copies go on to the next slot.
+    slots = [
+        (xxhash.xxh64_intdigest(text.encode(), 42) + (doc_id >= 4_268)) % sharding.N_SLOTS
+        for doc_id, text in enumerate(texts)
+    ]
+    stored = sharder.slot_map()
+    assert stored.slot_bytes == (10 * np.bincount(slots, minlength=sharding.N_SLOTS)).tolist()
+    assert bag(written, "doc_id", "virtual_slot", "shard") == Counter(
+        (doc_id, slot, stored.shard_of_slot[slot]) for doc_id, slot in enumerate(slots)
+    )
+    assert np.ptp(stored.shard_bytes) <= 20
+
+
+def test_thousands_of_repeats_of_one_row_leave_the_shards_even(spark, tmp_path, as_if_large):
+    rows = [(n, f"text {n:04}") for n in range(4_000)] + [(None, "the same.")] * 4_000
+    docs = with_clashing_columns(documents(spark, rows))
+    written = Sharder(spark, tmp_path / "map").write(docs, 16, tmp_path / "shards")
+    assert np.ptp(list(bag(written, "shard").values())) <= 3
+    assert len(bag(written.where("doc_id is null"), "shard")) == 8
+    assert_gapless(bag(written, "shard", "position"))
