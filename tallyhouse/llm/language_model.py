@@ -5,8 +5,9 @@ counted exactly. The most frequent words are symbols of the neural model. Any ot
 it only by its ending, whose probability the words with that ending share by their counts plus one,
 with one part left for words never seen.
 
-Training is one pass over all texts, in a few rounds. In a round every task improves its own copy of
-the weights, and the changes are averaged (McDonald, Hall and Mann, 2010).
+Training is one pass over all texts, in a few rounds. In a round each shard of texts improves its
+own copy of the weights, and the changes are averaged (McDonald, Hall and Mann, 2010). Rounds,
+shards, order and seeds follow from the rows alone, so partitioning does not affect the model.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import corpus
 from tallyhouse.llm.batches import Batches, as_lists, map_batches, map_texts, offsets_of, pieces
+from tallyhouse.llm.hot_keys import attach, hot_keys, with_copy_number
 from tallyhouse.llm.log_bilinear import END, LogBilinear
+from tallyhouse.scale.skew import hot_condition, shuffle_partitions
 from tallyhouse.sources.storage import materialize
 
 DIMENSIONS = 16
@@ -32,8 +34,10 @@ MODELLED_WORDS = 12_000
 N_ENDINGS = 509
 # Every task gets the counts of so many words. Those of the others come through a join.
 LISTED_WORDS = 200_000
-# Where the rounds divide the texts. Short early rounds give all tasks a common start.
+# Where the rounds divide the texts. Short early rounds give all shards a common start.
 ROUND_ENDS = (0.05, 0.3, 1.0)
+# A round has as many shards as leave each at most so many tokens on average.
+SHARD_TOKENS = 400_000
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -69,6 +73,10 @@ class Vocabulary:
     symbols: np.ndarray
     first_ending: int
 
+    @property
+    def symbol_type(self) -> np.dtype:
+        return np.min_scalar_type(self.first_ending + N_ENDINGS)
+
     def ranks(self, words: pa.Array) -> np.ndarray:
         """Where each word is listed; -1 if it is not."""
         return pc.index_in(words, self.words).fill_null(-1).to_numpy()
@@ -100,8 +108,12 @@ def train(
     dimensions: int = DIMENSIONS,
     modelled_words: int = MODELLED_WORDS,
     listed_words: int = LISTED_WORDS,
+    shard_tokens: int = SHARD_TOKENS,
 ) -> LanguageModel:
-    """Count and learn from every token of every row. Ties in frequency go to the smaller word."""
+    """Count and learn from every token of every row, repeated rows included.
+
+    Ties in frequency go to the smaller word. A model of an empty table knows no token.
+    """
     texts = docs.select(corpus.doc_id(), corpus.whole_text())
     partial = map_batches(texts.select("text"), _count_words, "word string, ending int, n long")
     counts = materialize(partial.groupBy("word", "ending").agg(F.sum("n").alias("n")))
@@ -122,11 +134,15 @@ def train(
     network = LogBilinear.untrained(masses, dimensions)
     # Training needs no counts, and finds an ending as fast as it would look it up.
     modelled_only = replace(vocabulary, words=vocabulary.words.take(np.arange(len(modelled))))
-    lot = corpus.lot_of("doc_id")
-    for round_no, (low, high) in enumerate(pairwise((0, *ROUND_ENDS))):
-        share = texts.where((lot >= low) & (lot < high)).select("text")
-        network = _train_round(share, modelled_only, network, round_no)
+    spelt, lot = _spelt(texts, modelled_only), F.col("lot")
     all_tokens, all_distinct = int(n_tokens.sum()) + n_texts, int(n_distinct.sum()) + (n_texts > 0)
+    for round_no, (low, high) in enumerate(pairwise((0, *ROUND_ENDS))):
+        n_shards = max(math.ceil(all_tokens * (high - low) / shard_tokens), 1)
+        shard = F.floor((lot - low) / (high - low) * n_shards).cast("int")
+        share = spelt.where((lot >= low) & (lot < high)).withColumn("shard", shard)
+        n_tasks = min(n_shards, shuffle_partitions(docs.sparkSession))
+        shards = share.repartitionById(n_tasks, "shard")
+        network = _train_round(shards, modelled_only.symbol_type, network, round_no)
     return LanguageModel(counts, n_texts, all_tokens, all_distinct, vocabulary, masses, network)
 
 
@@ -142,27 +158,45 @@ def _most_frequent(counts: DataFrame, n_words: int) -> pa.Table:
     return contenders.orderBy(F.desc("n"), "word").limit(n_words).toArrow()
 
 
+def _spelt(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each row's ``symbols``, packed, and a pseudo-random ``lot`` that differs even for repeats."""
+
+    def compute(some: pa.Array) -> dict:
+        words, text_no = _words(some)
+        n_words = np.bincount(text_no, minlength=len(some))
+        symbols = vocabulary.spell(words, vocabulary.ranks(words), n_words)
+        per_text = np.split(symbols.astype(vocabulary.symbol_type), (n_words + 1).cumsum()[:-1])
+        return {"symbols": [own.tobytes() for own in per_text]}
+
+    named = texts.select(F.xxhash64("doc_id", "text").alias("name"), "text")
+    spelt = materialize(map_texts(named, compute, "symbols binary"))
+    if spelt.groupBy("name").count().where("count > 1").isEmpty():
+        numbered = spelt.withColumn("copy_no", F.lit(0).cast("long"))
+    else:
+        numbered = materialize(with_copy_number(spelt, "copy_no", F.col("name"), F.col("name")))
+    return numbered.select(corpus.lot_of("name", "copy_no").alias("lot"), "symbols")
+
+
 def _train_round(
-    texts: DataFrame, vocabulary: Vocabulary, start: LogBilinear, round_no: int
+    shards: DataFrame, symbol_type: np.dtype, start: LogBilinear, round_no: int
 ) -> LogBilinear:
-    """Average what the tasks learn. A task's say on a row grows with the gradients it saw there."""
+    """Average what the shards teach. A shard's say on a row grows with the gradients seen there."""
     entries = [f"change_{n}" for n in range(start.weights.shape[1])]
 
-    def learn(batches: Batches) -> Batches:
+    def learn(shard: pa.Table) -> pa.Table:
         own = replace(start, weights=start.weights.copy())
         squares = np.zeros(len(own.weights), np.float32)
-        rng = np.random.default_rng([round_no, TaskContext.get().partitionId()])
-        for piece in pieces(batches):
-            words, text_no = _words(piece["text"])
-            n_words = np.bincount(text_no, minlength=len(piece))
-            own.learn(vocabulary.spell(words, vocabulary.ranks(words), n_words), squares, rng)
+        rng = np.random.default_rng([round_no, shard["shard"][0].as_py()])
+        packed = b"".join(shard.sort_by("lot")["symbols"].to_pylist())
+        own.learn(np.frombuffer(packed, symbol_type).astype(np.int32), squares, rng)
         rows = np.flatnonzero(squares)
         changes = dict(zip(entries, (own.weights[rows] - start.weights[rows]).T))
-        yield pa.RecordBatch.from_pydict({"row": rows, "say": squares[rows], **changes})
+        return pa.table({"row": rows, "say": squares[rows], **changes})
 
     schema = "row long, say float, " + ", ".join(f"{name} float" for name in entries)
     means = [F.sum(F.col(name) * F.col("say")) / F.sum("say") for name in entries]
-    rows, *changes = map_batches(texts, learn, schema).groupBy("row").agg(*means).toArrow().columns
+    taught = shards.groupBy("shard").applyInArrow(learn, schema)
+    rows, *changes = taught.groupBy("row").agg(*means).toArrow().columns
     weights = start.weights.copy()
     weights[rows.to_numpy()] += np.column_stack(changes)
     return replace(start, weights=weights)
@@ -172,7 +206,9 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for each row.
 
     ``score`` is the model's log10 probability of the text, ``base_score`` that under add-one
-    unigram counts. A token is known if training saw it. A null or empty text is one end of text.
+    unigram counts. A token is known if training saw it. A null or empty text is one end of text,
+    and a long one is scored to its last token. Repeated rows and null ids each get their score, an
+    empty table stays empty, and other columns are ignored whatever their names.
     """
     vocabulary, network, masses = model.vocabulary, model.network, model.masses
 
@@ -197,10 +233,12 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
                  unlisted array<string>"""
     scanned = map_texts(docs.select(corpus.doc_id(), corpus.whole_text()), compute, results)
     scanned = materialize(scanned.withColumn("row_no", F.monotonically_increasing_id()))
-    # Frequent words never reach this join: an unlisted word is rarer than all listed ones.
+    # An unlisted word was rare in training, but it need not be rare in these texts.
+    unlisted = scanned.select("row_no", F.explode("unlisted").alias("word"))
+    may_be_hot = hot_condition(unlisted, ["word"])
+    hot = {} if may_be_hot is None else hot_keys(unlisted.where(may_be_hot), "word")
     rare = (
-        scanned.select("row_no", F.explode("unlisted").alias("word"))
-        .join(model.word_counts, "word")
+        attach(unlisted, model.word_counts, "word", hot=hot)
         .groupBy("row_no")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
     )

@@ -13,8 +13,8 @@ import pytest
 
 from tallyhouse.llm import corpus, language_model, log_bilinear, queries
 from tallyhouse.llm.log_bilinear import BLOCK_TOKENS, END, NOISE_SAMPLES, LogBilinear
-from tests.llm.samples import ODD_ROWS, documents, odd_documents
-from tests.support import bag
+from tests.llm.samples import ODD_ROWS, documents, odd_documents, prose
+from tests.support import bag, settings
 
 
 def tokens(text: str | None) -> list:
@@ -108,3 +108,48 @@ def test_a_model_of_nothing_knows_no_token(spark):
     assert language_model.score(nothing, model).isEmpty()
     rows = language_model.score(documents(spark, [(1, "a b")]), model).collect()
     assert_base_scores(rows, ["a b"], [])
+
+
+def test_a_score_is_the_sum_of_the_models_formulas_token_by_token(spark, as_if_large, as_if_skewed):
+    training = ["the cat sat on the mat", "the dog sat", "a cat ran"] * 20 + ["one odd hat"]
+    docs = documents(spark, list(enumerate(training)))
+    model = language_model.train(docs, modelled_words=4, listed_words=6)
+    network, counts = model.network, Counter(word for text in training for word in text.split())
+    modelled = sorted(counts, key=lambda word: (-counts[word], word))[:4]
+    n_symbols, weights = len(network.unigram), network.weights.astype(float)
+
+    def symbol_of(word: str) -> int:
+        ending = int.from_bytes(word.encode()[-2:]) % language_model.N_ENDINGS
+        return 1 + (modelled.index(word) if word in modelled else len(modelled) + ending)
+
+    def by_hand(text: str) -> float:
+        total, context = 0.0, [END, END]
+        seen = [(symbol_of(word), counts[word]) for word in text.split()] + [(END, len(training))]
+        for symbol, count in seen:
+            predicted = weights[context].ravel() @ weights[-2 * weights.shape[1] :]
+            odds = np.exp(weights[n_symbols:] @ [*predicted[:-1], 1])
+            of_classes = np.bincount(network.class_of, network.unigram)
+            of_classes *= odds[n_symbols : n_symbols + len(of_classes)]
+            own_class = network.class_of[symbol]
+            of_members = network.unigram * odds[:n_symbols] * (network.class_of == own_class)
+            total += math.log10(of_classes[own_class] / of_classes.sum())
+            total += math.log10(of_members[symbol] / of_members.sum())
+            total += math.log10((count + 1) / model.masses[symbol])
+            context = [symbol, context[0]]
+        return total
+
+    texts = ["the cat sat", "", "a dog ran on one unseen mat", "odd hat " * 50]
+    rows = sorted(language_model.score(documents(spark, list(enumerate(texts))), model).collect())
+    assert [row.score for row in rows] == pytest.approx(list(map(by_hand, texts)), rel=1e-4)
+
+
+def test_the_model_does_not_depend_on_how_the_rows_are_partitioned(spark):
+    random = Random(17)
+    rows = [(n, prose(random, 40)) for n in range(300)] + [(None, prose(random, 40))] * 150
+
+    def weights_from(n_partitions: int) -> np.ndarray:
+        with settings(spark, {"spark.sql.shuffle.partitions": str(n_partitions)}):
+            docs = documents(spark, rows).repartition(n_partitions)
+            return language_model.train(docs, shard_tokens=2_000).network.weights
+
+    np.testing.assert_allclose(weights_from(2), weights_from(16), atol=1e-5)
