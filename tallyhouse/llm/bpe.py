@@ -139,6 +139,9 @@ def encode(docs: DataFrame, codec: Codec, decoded: bool = False) -> DataFrame:
 
     No special token is added, but one that a text spells out is recognised. With ``decoded``, a
     column of that name has what :func:`decode` makes of the ids, from the same pass.
+
+    Long texts and long words are encoded whole. Repeated rows and null ids are carried along, an
+    empty table stays empty, and other columns are ignored whatever their names.
     """
 
     def compute(texts: pa.Array) -> dict:

@@ -9,6 +9,10 @@ Words are one flat array of token ids, with a second that has the number of each
 
 from __future__ import annotations
 
+import heapq
+from collections import defaultdict
+from functools import cached_property
+
 import numpy as np
 import pandas as pd
 
@@ -16,6 +20,10 @@ from tallyhouse.llm.batches import offsets_of
 
 Words = tuple[np.ndarray, np.ndarray]
 
+# Words advance together, a step for each token of the longest. Beyond so many letters that would be
+# too many steps, and a word is taken by itself.
+LONG_WORD = 200
+
 
 class Merges:
     """A list of merges, as rows of the left, right and resulting token, first merge first."""
@@ -45,20 +53,15 @@ class Merges:
 
     def longest_matches(self, letters: np.ndarray, word_no: np.ndarray) -> Words:
         """Cut the longest token off each word until none is left. All words advance together."""
-        at = np.flatnonzero(np.diff(word_no, prepend=-1))
-        ends = np.append(at[1:], len(letters))
+        at, ends = _extents(word_no)
+        is_long = ends - at > LONG_WORD
         found = [(letters[:0], word_no[:0])]
+        for start, end in zip(at[is_long], ends[is_long]):
+            tokens = self._match_long_word(letters[start:end])
+            found.append((tokens, word_no[start].repeat(len(tokens))))
+        at, ends = at[~is_long], ends[~is_long]
         while len(at):
-            tokens, after = letters[at], at + 1
-            walking, node, reached = np.arange(len(at)), tokens.copy(), at + 1
-            while len(walking):
-                letter = letters.take(reached, mode="clip")
-                edge = self._edges.get_indexer(node * self._n_tokens + letter)
-                goes_on = (edge >= 0) & (reached < ends[walking])
-                walking, edge, reached = walking[goes_on], edge[goes_on], reached[goes_on] + 1
-                node, token = self._n_tokens + edge, self._token_at[edge]
-                whole = token >= 0
-                tokens[walking[whole]], after[walking[whole]] = token[whole], reached[whole]
+            tokens, after = self._longest_from(letters, at, ends)
             found.append((tokens, word_no[at]))
             at, ends = after[after < ends], ends[after < ends]
         return _in_word_order(found)
@@ -86,7 +89,14 @@ class Merges:
 
     def merge(self, letters: np.ndarray, word_no: np.ndarray) -> Words:
         """Exact merging: in each step every word applies its earliest merge wherever it can."""
-        tokens, finished = letters.copy(), [(letters[:0], word_no[:0])]
+        starts, ends = _extents(word_no)
+        is_long = ends - starts > LONG_WORD
+        finished = [(letters[:0], word_no[:0])]
+        for start, end in zip(starts[is_long], ends[is_long]):
+            tokens = self._merge_long_word(letters[start:end])
+            finished.append((tokens, word_no[start].repeat(len(tokens))))
+        is_short = ~is_long.repeat(ends - starts)
+        tokens, word_no = letters[is_short], word_no[is_short]
         ranks, stale = np.empty(len(tokens), int), np.arange(len(tokens))
         while len(tokens):
             is_last = np.append(word_no[:-1] != word_no[1:], True)
@@ -107,6 +117,59 @@ class Merges:
             stale = np.flatnonzero(ranks < 0)
         return _in_word_order(finished)
 
+    def _longest_from(self, letters: np.ndarray, at: np.ndarray, ends: np.ndarray) -> Words:
+        """The longest token at each place that does not pass its end, and the place after it."""
+        tokens, after = letters[at], at + 1
+        walking, node, reached = np.arange(len(at)), tokens.copy(), at + 1
+        while len(walking):
+            letter = letters.take(reached, mode="clip")
+            edge = self._edges.get_indexer(node * self._n_tokens + letter)
+            goes_on = (edge >= 0) & (reached < ends[walking])
+            walking, edge, reached = walking[goes_on], edge[goes_on], reached[goes_on] + 1
+            node, token = self._n_tokens + edge, self._token_at[edge]
+            whole = token >= 0
+            tokens[walking[whole]], after[walking[whole]] = token[whole], reached[whole]
+        return tokens, after
+
+    def _match_long_word(self, letters: np.ndarray) -> np.ndarray:
+        """Find the longest token at every letter at once, and follow them from the first."""
+        end = len(letters)
+        tokens, after = self._longest_from(letters, np.arange(end), np.full(end, end))
+        following, starts = after.tolist(), [0]
+        while following[starts[-1]] < end:
+            starts.append(following[starts[-1]])
+        return tokens[starts]
+
+    def _merge_long_word(self, letters: np.ndarray) -> np.ndarray:
+        """Exact merging on a linked list. A merge enables only later ones, so each is due once.
+
+        A token that has been absorbed is -1, as is the one that closes the list at both ends.
+        """
+        tokens = [*letters.tolist(), -1]
+        before, after = list(range(-1, len(letters))), list(range(1, len(letters) + 2))
+        due: dict[int, list[int]] = defaultdict(list)
+        for at, rank in enumerate(self._ranks(letters[:-1], letters[1:]).tolist()):
+            due[rank].append(at)
+        waiting, rank_of = sorted(due), self._rank_of_pair
+        while waiting and (rank := heapq.heappop(waiting)) < self._no_merge:
+            merged = int(self._merged[rank])
+            left, right = int(self._left[merged]), int(self._right[merged])
+            for at in sorted(due.pop(rank)):
+                if tokens[at] != left or tokens[absorbed := after[at]] != right:
+                    continue
+                tokens[at], tokens[absorbed], after[at] = merged, -1, after[absorbed]
+                before[after[at]] = at
+                for first, second in ((before[at], at), (at, after[at])):
+                    if (later := rank_of.get((tokens[first], tokens[second]))) is not None:
+                        if later not in due:
+                            heapq.heappush(waiting, later)
+                        due[later].append(first)
+        return np.array([token for token in tokens if token >= 0])
+
+    @cached_property
+    def _rank_of_pair(self) -> dict[tuple[int, int], int]:
+        return {divmod(pair, self._n_tokens): rank for rank, pair in enumerate(self._pairs)}
+
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         ranks = self._pairs.get_indexer(left * self._n_tokens + right)
         return np.where(ranks < 0, self._no_merge, ranks)
@@ -135,6 +198,12 @@ class Merges:
         self._token_at[last_edges] = reachable
 
 
+def _extents(word_no: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends."""
+    borders = np.flatnonzero(np.diff(word_no, prepend=-1, append=-1))
+    return borders[:-1], borders[1:]
+
+
 def _in_word_order(parts: list[Words]) -> Words:
     tokens, word_no = map(np.concatenate, zip(*parts))
     order = np.argsort(word_no, kind="stable")
