@@ -35,16 +35,18 @@ class Notice:
     """A phrase in lower case that names a licence, and the edits that a match may have.
 
     Notices of one ``family`` differ in a few letters. Of overlapping matches the closest wins.
+    A ``name`` is a short word that one edit would turn into an ordinary one, and must be intact.
     """
 
     label: str
     phrase: str
     max_edits: int
     family: str | None = None
+    name: str = ""
 
 
 LICENSE_NAMES = (
-    Notice("mit", "mit license", 1),
+    Notice("mit", "mit license", 1, name="mit"),
     Notice("apache", "apache license", 1),
     Notice("gpl", "general public license", 2),
 )
@@ -57,7 +59,7 @@ NOTICES = (
     Notice("gfdl", "gnu free documentation license", 3),
     Notice("mpl", "mozilla public license", 2),
     Notice("epl", "eclipse public license", 2),
-    Notice("bsd", "bsd license", 1),
+    Notice("bsd", "bsd license", 1, name="bsd"),
     Notice("bsd", "redistribution and use in source and binary forms", 4),
     Notice("cc", "creative commons", 1),
     Notice("cc0", "cc0 1 0 universal", 1),
@@ -68,7 +70,7 @@ NOTICES = (
     Notice("cc-by-nc-sa", "under cc by nc sa", 1, "cc"),
     Notice("cc-by-nc-nd", "under cc by nc nd", 1, "cc"),
     Notice("public-domain", "released into the public domain", 3),
-    Notice("all-rights-reserved", "all rights reserved", 2),
+    Notice("all-rights-reserved", "all rights reserved", 2, name="right"),
 )
 
 
@@ -113,7 +115,7 @@ class NoticeMatcher:
                 low = max(start - slack, 0)
                 window = line[low : start + len(notice.phrase) + slack]
                 for edits, pattern in enumerate(self._patterns[notice]):
-                    if found := pattern.search(window):
+                    if (found := pattern.search(window)) and f" {notice.name}" in f" {found[0]}":
                         yield _Match(low + found.start(), low + found.end(), edits, notice)
                         break
 
@@ -161,7 +163,10 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFr
 
     A span has the notice's label and phrase, its edits, its first and last word, and the code
     points ``[start, end)`` of the text, all counted from 0. A match starts and ends with a word.
-    Null and empty texts have no words and no spans.
+
+    Null and empty texts have no words and no spans, and long ones are searched to their end.
+    Repeated rows and null ids are carried along, an empty table stays empty, and other columns are
+    ignored whatever their names.
     """
     matcher = NoticeMatcher(notices)
 

@@ -13,6 +13,7 @@ from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents, odd_documents, pro
 from tests.support import assert_matches_sql, bag, plan_of
 
 MATCHER = NoticeMatcher(NOTICES)
+RIGHTS_MISSPELT = ("all-rights-reserved", 2, "al right reserved")
 
 
 def found_in(text: str) -> list[tuple]:
@@ -56,7 +57,9 @@ def test_exact_names_in_a_jumble_of_their_words_match_sql(spark, tmp_path):
         ("the Apache Licence 2", [("apache", 1, "Apache Licence")]),
         ("GNU Genral PublicLicense v3", [("gpl", 2, "Genral PublicLicense")]),
         ("Licensed under CC BY-NC 4.0.", [("cc-by-nc", 0, "under CC BY-NC")]),
+        ("MIT Licence, al right reserved", [("mit", 1, "MIT Licence"), RIGHTS_MISSPELT]),
         ("permit license", []),
+        ("does it license music on the bad license terms? All flights reserved.", []),
         ("Apashe Licence", []),
     ],
 )
