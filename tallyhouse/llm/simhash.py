@@ -88,8 +88,8 @@ def near_pairs(
     )
     open_masks, found = {ALL_BITS}, []
     while True:
-        cuts = [(mask, *cut) for mask in open_masks for cut in variants(mask, max_distance)]
-        open_masks = {mask ^ segment for mask, segment, _ in cuts}
+        cuts = {mask: list(variants(mask, max_distance)) for mask in open_masks}
+        open_masks = {mask ^ segment for mask in cuts for segment, _ in cuts[mask]}
         shared = _shared_signatures(members, cuts)
         # With no more open bits than the distance allows, cutting cannot tell members apart.
         crowded = (F.col("count") > bucket_size) & (F.bit_count("open_bits") > max_distance)
@@ -99,19 +99,25 @@ def near_pairs(
             return reduce(DataFrame.union, found).distinct()
 
 
-def _shared_signatures(members: DataFrame, cuts: list[tuple[int, int, int]]) -> DataFrame:
+def _shared_signatures(members: DataFrame, cuts: dict[int, list[tuple[int, int]]]) -> DataFrame:
     """Extend each member's signature by every cut of its open bits; keep the shared ones."""
-    masks = np.array(cuts, np.uint64).view(np.int64).T
-    table = pa.table(list(masks), names=["open_bits", "segment", "wildcard"])
-    table = F.broadcast(members.sparkSession.createDataFrame(table))
+
+    def signed(bits: int) -> str:
+        return f"{bits - (bits >> 63 << 64)}L"
+
+    def case(mask: int) -> str:
+        pairs = (f"struct({', '.join(map(signed, cut))})" for cut in cuts[mask])
+        return f"WHEN {signed(mask)} THEN array({', '.join(pairs)})"
+
+    own_cuts = F.inline(F.expr(f"CASE open_bits {' '.join(map(case, cuts))} END"))
     compared = F.expr("fingerprint & (segment ^ wildcard)")
-    signed = members.join(table, "open_bits").select(
+    extended = members.select("*", own_cuts.alias("segment", "wildcard")).select(
         "fingerprint",
         F.xxhash64("signature", "segment", "wildcard", compared).alias("signature"),
         F.expr("wildcards | wildcard").alias("wildcards"),
         F.expr("open_bits ^ segment").alias("open_bits"),
     )
-    return materialize(with_group_size(signed, "signature").where("count > 1"))
+    return materialize(with_group_size(extended, "signature").where("count > 1"))
 
 
 def _verified(members: DataFrame, max_distance: int) -> DataFrame:
@@ -136,7 +142,8 @@ def find_near_copies(
     ``component_id`` is the smallest id that can be reached through links, and ``kept`` marks the
     row that has it, with any repeats of that row. Null ids rank last, and texts that tie in their
     id rank by ``text_hash``. Null and empty texts have the fingerprint zero and link like others.
-    Equal fingerprints are reduced to one before any are compared.
+    Equal fingerprints are reduced to one before any are compared. Every shingle of a long text
+    votes. An empty table stays empty, and other columns are ignored whatever their names.
     """
     rows = materialize(fingerprints(docs, shingle_words))
     seniority = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
