@@ -275,7 +275,12 @@ def _verdicts(digests: DataFrame, entries: DataFrame, version: int) -> DataFrame
 
 
 def find_copies(docs: DataFrame) -> DataFrame:
-    """The verdicts of :meth:`HashIndex.insert` for one corpus, with the index in scratch space."""
+    """The verdicts of :meth:`HashIndex.insert` for one corpus, with the index in scratch space.
+
+    A null text equals an empty one, and long texts are compared to their last byte. Of repeated
+    rows one is kept. An empty table stays empty, and other columns are ignored, whatever their
+    names.
+    """
     spark = docs.sparkSession
     return HashIndex(spark, scratch_folder(spark, "hash-index")).insert(docs)
 

@@ -161,7 +161,8 @@ def identify_languages(
     options of :func:`fit_centroids`; a prediction depends on the text alone. A tie goes to the
     first language by name. A null text, one without a letter, and any text when there is nothing to
     learn from, is ``und`` with a score of 0 and rejected. Other rejected texts keep their nearest
-    language.
+    language. Long texts count whole. Repeated rows each teach and each get a result, an empty table
+    stays empty, and other columns are ignored whatever their names.
     """
     model = fit_centroids(docs.where(is_training), **fitting)
 

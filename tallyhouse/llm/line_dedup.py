@@ -4,8 +4,8 @@ Menus, signatures and disclaimers recur across a corpus, and a model would learn
 texts are scanned twice. The first scan explodes them into a narrow table of line hashes, on which
 all counting and matching is done. The second rebuilds each text from the positions that stay.
 
-No line's text is ever shuffled. A very common line is counted down within each task and gets its
-verdict by broadcast, and so does a row with very many repeats.
+Texts are shuffled at most once, whole, to meet those positions. A very common line is counted down
+within each task and gets its verdict by broadcast, and so does a row with very many repeats.
 """
 
 from __future__ import annotations

@@ -84,7 +84,10 @@ def views_of(docs: DataFrame, markers: frozenset[str] = frozenset()) -> DataFram
                 .append_column("metadata", pa.array(list(pages)))
             )
 
-    metadata = [F.col(name).cast("string") for name in ("source", "lang")]
+    metadata = [
+        (F.col(name) if name in docs.columns else F.lit(None)).cast("string").alias(name)
+        for name in ("source", "lang")
+    ]
     rows = docs.select(corpus.doc_id(), corpus.text_hash(), corpus.whole_text(), *metadata)
     views = map_batches(rows, extract, f"{CARRIED}, content array<short>, metadata array<short>")
     return materialize(views.withColumn("row_no", F.monotonically_increasing_id()))
@@ -193,9 +196,10 @@ def score_quality(
     ``score`` is the probability that a document is well written, and it is ``kept`` if that reaches
     the threshold. ``toxic`` is learnt from the label of that name, and false where there is none.
 
-    A null text is scored as an empty one, and a null ``source`` or ``lang`` is a value like any
-    other. Without labels every score is 0.5, so nothing is rejected; with labels of one kind, every
-    document is taken for that kind. An empty corpus gives no rows.
+    A null text is scored as an empty one, and a long one whole. A null or absent ``source`` or
+    ``lang`` is a value like any other. Without labels every score is 0.5, so nothing is rejected;
+    with labels of one kind, every document is taken for that kind. Repeated rows each get a score,
+    an empty corpus gives no rows, and other columns are ignored whatever their names.
     """
     views = views_of(docs, learn_markers(docs, labels, settings.max_labelled))
     return apply_model(views, co_train(views, labels, settings), threshold)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import corpus, queries
-from tallyhouse.llm.language_id import fit_centroids, identify_languages, ngram_counts
+from tallyhouse.llm.language_id import N_FEATURES, fit_centroids, identify_languages, ngram_counts
 from tests.llm.samples import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import bag
 
@@ -78,3 +78,22 @@ def test_odd_rows_each_get_a_language(spark):
 def test_with_nothing_to_learn_from_everything_is_undetermined(spark, rows):
     found = identify_languages(documents(spark, rows), F.lit(True))
     assert list(bag(found)) == [(1, "und", 0.0, True)] * len(rows)
+
+
+def test_scores_are_the_cosines_of_dense_vectors_and_a_tie_goes_to_the_first_name(spark):
+    taught = labelled_rows(4)
+    found = identify_languages(documents(spark, taught), F.lit(True), per_language=1)
+
+    counts = np.zeros((len(taught), N_FEATURES))
+    for row, (_, text, _) in zip(counts, taught):
+        np.put(row, *ngram_counts(text))
+    idf = 1 + np.log((1 + len(taught)) / (1 + np.count_nonzero(counts, axis=0)))
+    vectors = np.where(counts > 0, 1 + np.log(counts.clip(1)), 0) * idf
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    sums = [vectors[[row[2] == lang for row in taught]].sum(axis=0) for lang in SYLLABLES_OF]
+    cosines = vectors @ np.transpose(sums / np.linalg.norm(sums, axis=1, keepdims=True))
+    expected = {row[0]: pytest.approx(own.max(), 1e-4) for row, own in zip(taught, cosines)}
+    assert dict(bag(found, "doc_id", "score").keys()) == expected
+
+    twins = documents(spark, [(1, "kaki tutu", "zz"), (2, "kaki tutu", "yy")])
+    assert bag(identify_languages(twins, F.lit(True)), "lang_pred") == {("yy",): 2}

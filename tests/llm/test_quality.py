@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import corpus, quality, queries
 from tallyhouse.llm.quality import CoTraining
 from tallyhouse.llm.quality_markers import cues_of, is_toxic, learn_markers
-from tallyhouse.llm.quality_views import fit_scaling, sigmoid
+from tallyhouse.llm.quality_views import (
+    FIRST_HASHED,
+    content_view,
+    fit_scaling,
+    metadata_view,
+    sigmoid,
+)
 from tests.llm.samples import (
     LONG_TEXT,
     ODD_ROWS,
@@ -119,3 +125,27 @@ def test_odd_rows_with_no_usable_labels_or_one_kind(spark, labels, kept):
     left = quality.drop_low_quality(docs, frame(spark, LABELS, labels), CoTraining(rounds=1))
     assert left.columns == docs.columns
     assert bag(left, "doc_id", "text") == Counter(ODD_ROWS if kept else [])
+
+
+def test_scores_from_id_and_text_alone_are_those_of_adding_up_the_weights_by_hand(spark):
+    random = Random(18)
+    texts = [prose(random, 30) if n % 2 else f"BUY $$$ {n} now!!!" for n in range(120)]
+    docs = documents(spark, list(enumerate(texts))).select("doc_id", "text")
+    labels, views = frame(spark, LABELS, [(n, n % 2) for n in range(60)]), quality.views_of(docs)
+    model = quality.co_train(views, labels, CoTraining(rounds=1))
+
+    def log_odds(view: str, features: np.ndarray) -> float:
+        classifier, hashed = model.classifiers[view], features[features >= FIRST_HASHED]
+        traits = sum(classifier.weights[n] for n in features if n < FIRST_HASHED)
+        names = sum(classifier.weights[n] for n in hashed) / len(hashed) ** 0.5
+        return traits + names + classifier.intercept
+
+    def by_hand(text: bytes) -> float:
+        content = log_odds("content", content_view(text))
+        metadata = log_odds("metadata", metadata_view(text, None, None))
+        return 1 / (1 + np.exp(-model.combination @ [content, metadata, 1]))
+
+    rows = sorted(quality.apply_model(views, model).collect())
+    assert [row.score for row in rows] == pytest.approx([by_hand(text.encode()) for text in texts])
+    assert [row.kept for row in rows] == [False, True] * 60
+    assert quality.score_quality(docs.limit(0), labels, CoTraining(rounds=1)).isEmpty()
