@@ -60,7 +60,7 @@ def quarantine(
     """
     new = rows.distinct()
     if table in warehouse:
-        new = measured(new)
+        new = new if is_small(new, ONE_TASK_BYTES) else measured(new)
         held = warehouse.read(table, distinct_labels(new, partition))
         new = join_null_safe(new, held.select(*identity), identity, "left_anti")
     shuffle = has_many_tasks(warehouse.spark)

@@ -1,7 +1,7 @@
 """Spark sessions with the settings that suit these jobs.
 
-The jobs give the same results on any session and never change the settings of one that they are
-handed.
+The jobs give the same results on any session. The reporting jobs never change the settings of one
+that they are handed; the corpus operators limit the size of Arrow batches where it is unset.
 """
 
 from __future__ import annotations
