@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.scale.sequences import with_rank
+from tallyhouse.scale.sequences import SlicedSequences
 from tallyhouse.scale.skew import hot_condition, shuffle_partitions
 from tallyhouse.sources.storage import materialize
 
@@ -75,8 +75,8 @@ def with_group_size(rows: DataFrame, key: str) -> DataFrame:
 
 
 def with_copy_number(rows: DataFrame, name: str, group: Column, order: Column) -> DataFrame:
-    """Number the rows of each group from 0, however many they are. Ties get different numbers."""
+    """Number each group's rows from 0, over as many tasks as it needs. No two rows tie."""
     keyed = rows.select(F.struct("*").alias("row"), group.alias("group"), order.alias("order"))
     stored = materialize(keyed.withColumn("serial", F.monotonically_increasing_id()))
-    ranked = with_rank(stored, "rank", ["order", "serial"], ["group"])
+    ranked = SlicedSequences(["group"], ["order", "serial"]).rank(stored, "rank")
     return ranked.select("row.*", (F.col("rank") - 1).alias(name))
