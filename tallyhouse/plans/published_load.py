@@ -46,8 +46,7 @@ def load_published(
         wanted = newest[dataset].condition if dataset in newest else F.lit(False)
         if dataset != ESTIMATES:
             wanted &= F.col("fiscal_year") == year
-        rows = structured_rows.where(wanted & (F.col("country") == country))
-        return rows.drop("dataset").withColumn(FILE_UNIT, F.col("operatingunit"))
+        return structured_rows.where(wanted & (F.col("country") == country)).drop("dataset")
 
     chosen = {
         "country": country,
@@ -96,7 +95,7 @@ def load_published_files(
         refused_units = [each.unit for each in files if each.refusal]
         if not refused_units or TABLE_OF_DATASET[dataset] not in warehouse:
             return rows
-        staying = warehouse.read(TABLE_OF_DATASET[dataset]).where(_is_of(refused_units))
+        staying = _stored(warehouse, TABLE_OF_DATASET[dataset]).where(_is_of(refused_units))
         return rows.unionByName(staying, allowMissingColumns=True)
 
     problems = records.where("problem is not null").select("file", "problem.*")
@@ -125,6 +124,12 @@ def _overwrite(dataset: str, rows: DataFrame) -> Write:
     return Write(TABLE_OF_DATASET[dataset], rows, "overwrite", by=BY_YEAR, shuffle=False)
 
 
+def _stored(warehouse: Warehouse, table: str) -> DataFrame:
+    """A stored table. Rows that did not come from files count as their own operating unit's."""
+    rows = warehouse.read(table)
+    return rows if FILE_UNIT in rows.columns else rows.withColumn(FILE_UNIT, rows.operatingunit)
+
+
 def _is_of(units: Collection[str]) -> Column:
     return F.lit(True) if ALL_UNITS in units else F.col(FILE_UNIT).isin(*units)
 
@@ -149,7 +154,7 @@ def _new_rows(records: DataFrame, accepted: Sequence[ChosenFile]) -> DataFrame:
 def _stored_years(warehouse: Warehouse) -> dict[tuple[str, str], int | None]:
     """The greatest fiscal year that is stored for each dataset and unit."""
     stored = [
-        warehouse.read(table).select(F.lit(dataset).alias("dataset"), FILE_UNIT, "fiscal_year")
+        _stored(warehouse, table).select(F.lit(dataset).alias("dataset"), FILE_UNIT, "fiscal_year")
         for dataset, table in TABLE_OF_DATASET.items()
         if table in warehouse
     ]

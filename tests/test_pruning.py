@@ -39,7 +39,7 @@ def test_unusual_values_share_a_folder_and_come_back_as_they_were(spark, warehou
         warehouse.commit(Write("mixed", rows, partition=F.lit("one"), by=by_year.by))
 
 
-def test_references_are_parsed_once_and_pruned_by_fiscal_year(warehouse, tmp_path, plans_run):
+def test_references_are_parsed_once_and_pruned_by_year(spark, warehouse, tmp_path, plans_run):
     names = [f"FY{year} - {kind}.csv" for year in (23, 24) for kind in ("Levels", "OU Countries")]
     folder = write_files(tmp_path / "exports", dict.fromkeys(names, "name3,country\nLand,03.0\n"))
     reference_load.load_references(spark, folder, warehouse)

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.published_load import (
     FILES_TABLE,
     PROBLEMS_TABLE,
+    load_published,
     load_published_files,
     read_published,
 )
 from tallyhouse.sources.tables import Tables
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import bag, make_unreadable, write_files
+from tests.support import bag, frame, make_unreadable, write_files
 
 PATTERNS = {"PSNU_IM": "areas_(.)_", "Site_IM": "sites_(.)_", "NAT_SUBNAT": "estimates"}
 HEADER = "fiscal_year,country,qtr1"
@@ -112,3 +113,10 @@ def test_every_further_column_is_stored_and_no_value_is_rounded(spark, release,
 
     release({}, PATTERNS | {"PSNU_IM": "areas_(A)_"})
     assert "PSNU_IM has no file for B any more" in caplog.text
+
+
+def test_rows_that_were_loaded_from_a_table_outlast_a_refused_file_too(spark, release, warehouse):
+    row = {"dataset": "PSNU_IM", "released_at": 0, "fiscal_year": 2024, "operatingunit": "A"}
+    load_published(frame(spark, "structured_rows", [row | {"country": "A"}]), warehouse, "A")
+    release({"areas_A_1": "qtr1\n1\n", "sites_A_1": f"{HEADER}\n2024,A,2\n"})
+    assert stored(warehouse) == {("psnuxim", "A", None, 0), ("sitexim", "A", 2, 1)}
