@@ -2,26 +2,41 @@
 
 Asking the JVM about one file after another takes minutes for a million of them. Here one call lists
 hundreds of folders and one more fetches a property of all their entries, so the calls follow the
-depth of the tree and not the number of its files.
+depth of the tree and not the number of its files. A level with very many folders is listed by the
+executors instead, and the driver sees only the subfolders and the files that were asked for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.sources.storage import Location
 
 FOLDERS_PER_CALL = 256
 # An object store answers slowly, but answers many requests at once.
 PARALLEL_CALLS = 16
+# A level with more folders than this is worth a job.
+MAX_FOLDERS_ON_DRIVER = 1_024
 
 # No file system allows this character in a name.
 _SEPARATOR = "\0"
+# On a local disk Hadoop never lists the checksum that it keeps beside a file.
+_IS_CHECKSUM = pc.match_substring_regex(pc.field("file"), r"(\A|/)\.([^/]*\.)?crc\z")
+_ENTRY = pa.schema(
+    {
+        "file": pa.string(),
+        "modified_at": pa.timestamp("us", "UTC"),
+        "size": pa.int64(),
+        "is_folder": pa.bool_(),
+    }
+)
 
 
 def find_files(root: Location, starts: Sequence[str], wanted: pc.Expression) -> pa.Table:
@@ -38,12 +53,43 @@ def find_files(root: Location, starts: Sequence[str], wanted: pc.Expression) ->
     found, level = [_entries(root, [])], starts
     with ThreadPoolExecutor(PARALLEL_CALLS) as pool:
         while level:
-            entries = pa.concat_tables(pool.map(sifted, batched(level, FOLDERS_PER_CALL)))
+            is_wide = level is not starts and len(level) > MAX_FOLDERS_ON_DRIVER
+            if is_wide and root.opens_in_tasks:
+                entries = _entries_by_tasks(root, level, is_folder | wanted)
+            else:
+                entries = pa.concat_tables(pool.map(sifted, batched(level, FOLDERS_PER_CALL)))
             found.append(entries.filter(~is_folder))
             level = entries.filter(is_folder)["file"].to_pylist()
     return pa.concat_tables(found).drop_columns("is_folder").combine_chunks()
 
 
+def _entries_by_tasks(root: Location, folders: Sequence[str], wanted: pc.Expression) -> pa.Table:
+    """Those of :func:`_entries` that meet a condition, listed and sifted by the executors."""
+    uri, spark, schema = root.uri, root.spark, _ENTRY
+    kept = wanted & ~_IS_CHECKSUM if uri.startswith("file:") else wanted
+
+    def sifted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = FileSystem.from_uri(uri)
+        entries = (
+            {
+                "file": f"{folder}/{entry.base_name}",
+                # Hadoop tells whole milliseconds.
+                "modified_at": (entry.mtime_ns or 0) // 1_000_000 * 1_000,
+                "size": entry.size or 0,
+                "is_folder": entry.type == FileType.Directory,
+            }
+            for batch in batches
+            for folder in batch["folder"].to_pylist()
+            for entry in file_system.get_file_info(FileSelector(f"{base}/{folder}"))
+        )
+        for some in batched(entries, 10_000):
+            yield from pa.Table.from_pylist(list(some), schema).filter(kept).to_batches()
+
+    named = spark.createDataFrame(pa.table({"folder": pa.array(folders, pa.string())}))
+    spread = named.repartition(spark.sparkContext.defaultParallelism, "folder")
+    return spread.mapInArrow(sifted, from_arrow_schema(schema)).toArrow().cast(schema)
+
+
 def _entries(root: Location, paths: Sequence[str]) -> pa.Table:
     """What lies directly in some folders. A path that is a file stands for itself."""
     getters = ("path", "modificationTime", "len", "directory")
@@ -57,7 +103,7 @@ def _entries(root: Location, paths: Sequence[str]) -> pa.Table:
             "size": sizes.cast(pa.int64()),
             "is_folder": is_folder.cast(pa.bool_()),
         }
-    )
+    ).cast(_ENTRY)
 
 
 def _properties(root: Location, paths: Sequence[str], getters: Sequence[str]) -> list[list[str]]:

@@ -12,6 +12,8 @@ from contextvars import ContextVar
 from functools import cached_property
 from typing import TypeVar
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ PLAIN_LOCAL_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+# Arrow reaches these without the credentials that only Hadoop's settings hold.
+DIRECT_SCHEMES = ("file:", "hdfs:")
 
 
 class Location:
@@ -68,6 +72,14 @@ class Location:
         is_local = self.file_system.getUri().getScheme() == "file"
         return not is_local or self.spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
 
+    @property
+    def opens_in_tasks(self) -> bool:
+        """Whether Arrow reaches the path. For HDFS it needs Hadoop's native client."""
+        try:
+            return self.uri.startswith(DIRECT_SCHEMES) and bool(FileSystem.from_uri(self.uri))
+        except (OSError, pa.ArrowException):
+            return False
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 

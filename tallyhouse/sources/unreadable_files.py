@@ -22,7 +22,6 @@ from tallyhouse.scale.skew import shuffle_partitions
 from tallyhouse.sources.listing import Listing
 
 SPARK_ERRORS = (Py4JJavaError, PySparkException)
-DIRECT_SCHEMES = ("file:", "hdfs:")
 
 # A file is tried in blocks, so that a large one is spread over many tasks.
 BLOCK_BYTES = 16 * 1024 * 1024
@@ -33,7 +32,7 @@ def find_unreadable(listing: Listing, where: Column) -> list[str]:
 
     Those that fail are all tried a second time, so that a passing fault condemns none.
     """
-    failing = _failing_in_tasks if _opens_directly(listing.root.uri) else _skipped_by_spark
+    failing = _failing_in_tasks if listing.root.opens_in_tasks else _skipped_by_spark
     try:
         suspects = distinct_labels(failing(listing, where), "file")
         return distinct_labels(failing(listing, F.col("file").isin(suspects)), "file")
@@ -43,14 +42,6 @@ def find_unreadable(listing: Listing, where: Column) -> list[str]:
         return [blamed]
 
 
-def _opens_directly(uri: str) -> bool:
-    """Whether Arrow reaches the folder. For HDFS it needs Hadoop's native client."""
-    try:
-        return uri.startswith(DIRECT_SCHEMES) and bool(FileSystem.from_uri(uri))
-    except (OSError, pa.ArrowException):
-        return False
-
-
 def _failing_in_tasks(listing: Listing, where: Column) -> DataFrame:
     uri, block_bytes = listing.root.uri, BLOCK_BYTES
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv import BYTE_ORDER_MARK, TABS, field_text
 from tallyhouse.functions.headers import lower_case_names
-from tallyhouse.sources import csv_files, storage, unreadable_files
+from tallyhouse.sources import csv_files, folder_walk, storage, unreadable_files
 from tallyhouse.sources.csv_files import CsvFiles, quarantined
 from tallyhouse.sources.listing import Listing
 from tests.support import bag, make_unreadable, settings, write_files
@@ -165,7 +165,7 @@ def test_twenty_unreadable_files_take_no_more_passes_than_one(
 def test_where_tasks_cannot_open_files_the_listing_shows_what_spark_skipped(
     spark, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(unreadable_files, "DIRECT_SCHEMES", ())
+    monkeypatch.setattr(storage, "DIRECT_SCHEMES", ())
     sound = {"plain.csv": "x\n1", "marked.csv": f"{BYTE_ORDER_MARK}x\r\n\n1\r\n", "empty.csv": ""}
     # Deliberately corrupted for the test: archives that are none.
     broken = {f"{n}.csv.gz": "not compressed" for n in range(3)}
@@ -199,6 +199,24 @@ def test_listing_takes_as_many_calls_for_thousands_of_files_as_for_a_few(
     assert 0 < calls_for(3) == calls_for(3_000)
 
 
+def test_the_executors_list_a_wide_tree_as_the_driver_would(spark, tmp_path, monkeypatch):
+    names = ("plain.csv", "_50% +é [x].csv", ".plain.csv.crc", "late/.b.csv", "late/c.csv")
+    files = {f"sender {n}/{name}": "x\n" for n in range(20) for name in names}
+    folder = write_files(tmp_path / "in box", files | {"sender 1/late/empty.csv": ""})
+    expected = bag(Listing(spark, folder).passed_over)
+    assert expected.total() == 2 * 20 + 1
+
+    properties, listed = folder_walk._properties, []
+
+    def recorded(root, paths, getters):
+        listed.extend(paths)
+        return properties(root, paths, getters)
+
+    monkeypatch.setattr(folder_walk, "_properties", recorded)
+    monkeypatch.setattr(folder_walk, "MAX_FOLDERS_ON_DRIVER", 10)
+    assert bag(Listing(spark, folder).passed_over) == expected and listed == [""]
+
+
 def test_only_large_files_with_an_open_quote_are_copied_to_scratch(spark, tmp_path, monkeypatch):
     write_table, n_stored = storage.write_table, []
 
