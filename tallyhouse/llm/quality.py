@@ -35,6 +35,8 @@ VIEWS = ("content", "metadata")
 EXPECTED_FACTORS = (0.9, 0.1)
 # One in so many labelled texts is kept aside for calibration.
 CALIBRATION_SHARE = 5
+# At most so many tasks propose pseudo-labels, which bounds what the task that picks them receives.
+MAX_PROPOSING_TASKS = 2_048
 
 CARRIED = "doc_id long, text_hash long, toxic boolean"
 
@@ -122,6 +124,7 @@ def _surest(judged: DataFrame, view: str, label: bool, count: int, limits: CoTra
     sure, tolerable = (math.log(p / (1 - p)) for p in (limits.confidence, limits.tolerance))
     return (
         judged.where((certainty >= sure) & (consent >= tolerable))
+        .coalesce(MAX_PROPOSING_TASKS)
         .orderBy(certainty.desc(), "text_hash", "doc_id")
         .limit(count)
         .select("row_no", F.lit(label).alias("label"), F.lit(view).alias("teacher"))
