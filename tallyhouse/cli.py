@@ -16,7 +16,14 @@ from tallyhouse.operators.cohort import STUDY_MAPPING
 from tallyhouse.operators.id_schemes import ID_SCHEMES, IdSchemes
 from tallyhouse.operators.published import BY_AREA, BY_SITE, ESTIMATES
 from tallyhouse.operators.references import References
-from tallyhouse.plans import merges, patient_register, published_load, reference_load, statements
+from tallyhouse.plans import (
+    layout_checks,
+    merges,
+    patient_register,
+    published_load,
+    reference_load,
+    statements,
+)
 from tallyhouse.plans.cohort_export import export_cohort
 from tallyhouse.plans.performance_run import report_performance
 from tallyhouse.plans.submission import (
@@ -67,6 +74,18 @@ def unresolved(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(found, args)
 
 
+def check_headers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compare the header of each partner file with the required columns, reading no records."""
+    found = layout_checks.check_submissions(spark, args.input, args.period, args.file_pattern)
+    _deliver(found.orderBy("usable", "structure_ok", "file_name"), args)
+
+
+def check_releases(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the files that load-releases would take, and those it would refuse for their columns."""
+    patterns, dialect = _release_patterns(args), TEXT_FORMATS[args.format]
+    _deliver(layout_checks.check_releases(spark, args.input, patterns, dialect), args)
+
+
 def history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compare the finished runs of the quarterly job in an output folder."""
     _deliver(run_history(spark, args.input).orderBy("im", "run_stamp"), args)
@@ -272,6 +291,8 @@ def _parser() -> argparse.ArgumentParser:
     command(submit, *quarterly, "until")
     command(performance, *quarterly, "releases", "warehouse", *patterns, "format")
     command(unresolved, "input", "tables", "period", "file-pattern", "references", *schemes, "csv")
+    command(check_headers, "input", "period", "file-pattern", "csv")
+    command(check_releases, "input", *patterns, "format", "csv")
     command(history, "input", "csv")
     live = ("input", "warehouse", "tables", "period", "run-date", "interval")
     command(watch, *live, "file-pattern")

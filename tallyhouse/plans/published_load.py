@@ -27,8 +27,8 @@ FILES_TABLE, PROBLEMS_TABLE = "published_files", "published_problems"
 BY_YEAR = FoldersBy("fiscal_year", "20[0-9]{2}")
 # The operating unit of the file from which a stored row came.
 FILE_UNIT = "_file_unit"
-
-_OWN_NAMES = ("table_name", "dataset", "released_at", FILE_UNIT, *BY_YEAR.reserved_names)
+# No further column of a file is stored under one of these.
+OWN_NAMES = ("table_name", "dataset", "released_at", FILE_UNIT, *BY_YEAR.reserved_names)
 
 
 def load_published(
@@ -83,7 +83,7 @@ def load_published_files(
     to ``published_problems`` as they were written.
     """
     spark = warehouse.spark
-    chosen, records = releases.read_newest(Listing(spark, folder), patterns, dialect, _OWN_NAMES)
+    chosen, records = releases.read_newest(Listing(spark, folder), patterns, dialect, OWN_NAMES)
     stored_years = _stored_years(warehouse)
     _set_current_years(chosen, stored_years)
     country = F.col("fields.country")

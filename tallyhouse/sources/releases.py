@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
@@ -23,6 +23,7 @@ from tallyhouse.operators.published import BY_AREA, BY_SITE, ESTIMATES
 from tallyhouse.scale.sizing import collect_bounded
 from tallyhouse.scale.skew import newest
 from tallyhouse.sources.csv_files import CsvFiles
+from tallyhouse.sources.file_heads import read_headers
 from tallyhouse.sources.listing import Listing
 from tallyhouse.sources.storage import materialize, no_rows
 from tallyhouse.sources.tables import SCHEMAS
@@ -76,6 +77,16 @@ def as_table(spark: SparkSession, chosen: Sequence[ChosenFile]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(list(map(asdict, chosen)), schema))
 
 
+def review_newest(
+    listing: Listing, patterns: Mapping[str, str], dialect: csv.Dialect, taken_names: Sequence[str]
+) -> list[ChosenFile]:
+    """The files that :func:`read_newest` chooses, judged by their headers without being parsed."""
+    chosen = _newest_files(listing, patterns)
+    files = read_headers(listing, _is_among(chosen), dialect)
+    _judge_headers(chosen, files.named(lambda header: distinct_names(header, taken_names)))
+    return chosen
+
+
 def read_newest(
     listing: Listing, patterns: Mapping[str, str], dialect: csv.Dialect, taken_names: Sequence[str]
 ) -> tuple[list[ChosenFile], DataFrame]:
@@ -86,12 +97,11 @@ def read_newest(
     names that :func:`tallyhouse.functions.headers.distinct_names` gives them.
     """
     chosen = _newest_files(listing, patterns)
-    is_chosen = F.col("file").isin(sorted({each.file for each in chosen if each.file}))
-    files = CsvFiles.from_readable(listing, is_chosen, dialect)
+    files = CsvFiles.from_readable(listing, _is_among(chosen), dialect)
     files = files.named(lambda header: distinct_names(header, taken_names))
+    _judge_headers(chosen, files)
     declared = declared_columns()
-    layouts = {row.file: row for row in collect_bounded(layout_differences(files, declared.names))}
-    further = sorted({name for layout in layouts.values() for name in layout.further_columns})
+    further = sorted({name for each in chosen for name in each.further_columns})
     schema = StructType([*declared, *[StructField(name, StringType()) for name in further]])
 
     records = typed_records(files, schema, missing=[""], text_of=csv.field_text)
@@ -99,19 +109,31 @@ def read_newest(
     records = materialize(records.select("file", "ragged", problem.alias("problem"), "fields"))
     tallies = {row.file: row for row in collect_bounded(_tallies(records))}
 
+    for each in chosen:
+        if tally := tallies.get(each.file):
+            each.n_records, each.last_year = tally.n_records, tally.last_year
+            selecting = SELECTING_COLUMNS[each.dataset]
+            if spoilt := [name for name in selecting if tally[f"{name}_spoilt"]]:
+                each.refusal = each.refusal or f"has no readable {' or '.join(spoilt)}"
+    return chosen, records
+
+
+def _is_among(chosen: Sequence[ChosenFile]) -> Column:
+    return F.col("file").isin(sorted({each.file for each in chosen if each.file}))
+
+
+def _judge_headers(chosen: Sequence[ChosenFile], files: CsvFiles) -> None:
+    """Note each file's further and missing columns, and refuse it if it lacks a selecting one."""
+    differences = layout_differences(files, declared_columns().names)
+    layouts = {row.file: row for row in collect_bounded(differences)}
     for each in chosen:
         if each.file not in layouts:
             each.refusal = each.refusal or "cannot be read"
             continue
         _, each.further_columns, each.missing_columns = layouts[each.file]
         selecting = SELECTING_COLUMNS[each.dataset]
-        if tally := tallies.get(each.file):
-            each.n_records, each.last_year = tally.n_records, tally.last_year
-            if spoilt := [name for name in selecting if tally[f"{name}_spoilt"]]:
-                each.refusal = f"has no readable {' or '.join(spoilt)}"
         if lacking := [name for name in selecting if name in each.missing_columns]:
             each.refusal = f"lacks {' and '.join(lacking)}"
-    return chosen, records
 
 
 def _newest_files(listing: Listing, patterns: Mapping[str, str]) -> list[ChosenFile]:
