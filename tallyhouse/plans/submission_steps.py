@@ -243,7 +243,7 @@ def enrich(run: RunFolder, imported: DataFrame, references: References) -> DataF
     run_together(
         run.spark,
         lambda: run.write_per_mechanism(STRUCTURED, rows.drop("filename"), STRUCTURED),
-        lambda: run.write_csv("structured_overall", rows.drop("im")),
+        lambda: run.write_exact_text("structured_overall", rows.drop("im")),
     )
     return rows.drop("im")
 
@@ -251,7 +251,7 @@ def enrich(run: RunFolder, imported: DataFrame, references: References) -> DataF
 def structured_rows(run: RunFolder) -> DataFrame:
     """The overall output of :func:`enrich`, read back."""
     period, unit, *named = STRUCTURED_COLUMNS
-    return run.read_text("structured_overall", [period, unit, "filename", *named])
+    return run.read_exact_text("structured_overall", [period, unit, "filename", *named])
 
 
 def reconcile(run: RunFolder) -> DataFrame:

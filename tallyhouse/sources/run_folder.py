@@ -120,6 +120,11 @@ class RunFolder:
     def write_csv(self, output: str, rows: DataFrame) -> None:
         self._write(output, lambda target: csv_writer(rows).save(target.path))
 
+    def write_exact_text(self, output: str, rows: DataFrame) -> None:
+        """Write CSV in which empty text is quoted, so that it can be told from a null."""
+        writer = csv_writer(rows).option("emptyValue", '""')
+        self._write(output, lambda target: writer.save(target.path))
+
     def write_report(self, output: str, rows: DataFrame) -> DataFrame:
         """Write rows as CSV, and return them as they were stored."""
         self.write_csv(output, rows)
@@ -135,7 +140,12 @@ class RunFolder:
 
     def read_text(self, output: str, columns: Sequence[str]) -> DataFrame:
         """Read a CSV output back, with all of its columns as text."""
-        return self._read_csv(output, ", ".join(f"{name} string" for name in columns))
+        return self._read_csv(output, _as_text(columns))
+
+    def read_exact_text(self, output: str, columns: Sequence[str]) -> DataFrame:
+        """The text that :meth:`write_exact_text` was given."""
+        # Spark takes quoted empty text for null too, unless some other text is said to mean null.
+        return self._read_csv(output, _as_text(columns), nullValue=uuid.uuid4().hex)
 
     def write_per_mechanism(self, output: str, rows: DataFrame, kind: str | None = None) -> None:
         """Write one CSV output per ``im``, named ``<im> - <run stamp> - <kind>.csv``.
@@ -172,8 +182,8 @@ class RunFolder:
         rows = _with_im(rows, [self.root / output], F.col("name"), ending)
         return rows.select("im", F.concat("im", F.lit(ending)).alias("filename"), *columns)
 
-    def _read_csv(self, output: str, schema: StructType | str) -> DataFrame:
-        reader = self.spark.read.schema(schema).options(**CSV_FORMAT, multiLine=True)
+    def _read_csv(self, output: str, schema: StructType | str, **options: str) -> DataFrame:
+        reader = self.spark.read.schema(schema).options(**CSV_FORMAT, **options, multiLine=True)
         return reader.csv((self.root / output).literal)
 
     def _marker(self, step: str) -> Location:
@@ -222,6 +232,10 @@ def merge_outputs(
     return sound.select("im", "fields.*")
 
 
+def _as_text(columns: Sequence[str]) -> str:
+    return ", ".join(f"{name} string" for name in columns)
+
+
 def _with_im(rows: DataFrame, outputs: Sequence[Location], name: Column, ending: str) -> DataFrame:
     """Recover ``im`` from an output's name, and from the indexes of names that were shortened."""
     rows = rows.withColumn("label", F.left(name, F.length(name) - len(ending)))

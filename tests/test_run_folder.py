@@ -92,3 +92,12 @@ def test_an_unfinished_output_is_set_aside_and_a_finished_one_kept(spark, tmp_pa
 def test_a_stamp_cannot_lead_out_of_the_output_folder(spark, tmp_path, stamp):
     with pytest.raises(ValueError, match="run stamp"):
         RunFolder(spark, tmp_path, stamp)
+
+
+def test_exact_text_keeps_empty_text_apart_from_null(spark, tmp_path):
+    texts = [("", None, "a"), (None, "", None), ('""', " ", ""), (None, None, None)]
+    run = RunFolder(spark, tmp_path, "run")
+    run.write_exact_text("names", frame(spark, "a string, b string, c string", texts))
+    assert bag(run.read_exact_text("names", ["a", "b", "c"])) == dict.fromkeys(texts, 1)
+    parts = (tmp_path / "run" / "names").glob("part-*")
+    assert '"",,a' in [line for part in parts for line in part.read_text().splitlines()]
