@@ -8,13 +8,14 @@ is then whitened once, and the rows fetch the result by a join that large groups
 
 from __future__ import annotations
 
+import json
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -23,7 +24,7 @@ from tallyhouse.llm.batches import Batches, as_lists, map_batches
 from tallyhouse.llm.hot_keys import attach, hot_among
 from tallyhouse.llm.sieve import spare_name
 from tallyhouse.scale.sizing import collect_bounded
-from tallyhouse.sources.storage import materialize, run_together
+from tallyhouse.sources.storage import Location, materialize, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -47,6 +48,16 @@ class Moments:
     def mean(self) -> np.ndarray:
         return np.array([total / self.n for total in self.sums])
 
+    def __add__(self, other: Moments) -> Moments:
+        """The moments of two fit lists together, without reading either again (Chan, Golub and
+        LeVeque, 1979). A vector that is on both lists counts with both of its weights."""
+        if not (self.n and other.n):
+            return self if self.n else other
+        n, sums = self.n + other.n, list(map(sum, zip(self.sums, other.sums, strict=True)))
+        own, others, shift = self.n / n, other.n / n, other.mean - self.mean
+        within = own * self.covariance + others * other.covariance
+        return Moments(n, sums, within + own * others * np.outer(shift, shift))
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -66,6 +77,20 @@ class Whitening:
         leading = vectors[np.abs(vectors).argmax(axis=0), np.arange(len(values))]
         return cls(moments, values[chosen], (vectors * np.sign(leading))[:, chosen])
 
+    def save(self, spark: SparkSession, path: object) -> None:
+        """Keep the model as a JSON file, at a path that is not taken. No digit is lost."""
+        parts = json.dumps(asdict(self), default=np.ndarray.tolist)
+        Location(spark, path).create_text(parts)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: object) -> Whitening:
+        """A saved model, with the very components that it had, even where eigenvalues tie."""
+        parts = json.loads(Location(spark, path).read_text())
+        n, sums, covariance = (parts["moments"][name] for name in ("n", "sums", "covariance"))
+        moments = Moments(n, sums, np.reshape(covariance, (len(sums), len(sums))))
+        values = np.array(parts["eigenvalues"])
+        return cls(moments, values, np.reshape(parts["components"], (len(sums), len(values))))
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the variance in all dimensions."""
@@ -104,6 +129,7 @@ def whiten(
     column: str = "embedding",
     n_components: int = N_COMPONENTS,
     by_count: bool = False,
+    model: Whitening | None = None,
 ) -> Whitened:
     """Fit a whitening on all vectors of a column, and give each row its ``whitened`` vector.
 
@@ -111,6 +137,10 @@ def whiten(
     ``by_count`` it counts as often as it occurs. There are fewer components than asked for if the
     vectors span fewer directions. Those of tied eigenvalues are any basis of their space.
 
+    With an earlier ``model`` nothing is fitted, so queries and later batches land in the space of
+    the vectors that it was fitted on. It then sets the components and the length that vectors must
+    have, and :meth:`Whitened.identity_error` shows how far these vectors' covariance has drifted.
+
     ``whitened`` is null, and the row has no part in the fit, if its vector is null or empty, has a
     null or non-finite entry, or is not of the commonest length. The last is logged, and of equally
     common lengths the greatest counts. Repeated rows all stay, and an empty table stays empty.
@@ -120,12 +150,12 @@ def whiten(
     groups = embeddings.groupBy(vector.alias("vector")).count()
     groups = materialize(groups.withColumn("key", corpus.digest("vector")))
     dimensions, hot = run_together(
-        groups.sparkSession, partial(_commonest_length, groups), partial(hot_among, groups, "key")
+        groups.sparkSession, partial(_dimensions, groups, model), partial(hot_among, groups, "key")
     )
     weight = (F.col("count") if by_count else F.lit(1)).cast("long").alias("weight")
     fit_list = groups.where(F.array_size("vector") == dimensions).select("key", weight, "vector")
 
-    model = Whitening.of(moments_of(fit_list), n_components)
+    model = model or Whitening.of(moments_of(fit_list), n_components)
     whitened = materialize(model.apply(fit_list))
     key = spare_name()
     keyed = embeddings.withColumn(key, corpus.digest(vector)).drop("whitened")
@@ -172,13 +202,15 @@ def _if_finite(vector: Column) -> Column:
     return F.when(is_complete & in_range, vector)
 
 
-def _commonest_length(groups: DataFrame) -> int:
+def _dimensions(groups: DataFrame, model: Whitening | None) -> int:
+    """The length of the model's vectors, or without one the commonest length."""
     lengths = groups.where("vector is not null").groupBy(F.size("vector")).sum("count")
     n_rows = dict(collect_bounded(lengths))
     commonest = max(n_rows, key=lambda length: (n_rows[length], length), default=0)
-    if n_others := sum(n_rows.values()) - n_rows.get(commonest, 0):
-        logger.warning("%d vectors are not of length %d, and are not whitened", n_others, commonest)
-    return commonest
+    wanted = len(model.moments.sums) if model else commonest
+    if n_others := sum(n_rows.values()) - n_rows.get(wanted, 0):
+        logger.warning("%d vectors are not of length %d, and are not whitened", n_others, wanted)
+    return wanted
 
 
 def _as_matrix(vectors: pa.ListArray) -> np.ndarray:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import corpus, queries
-from tallyhouse.llm.whitening import whiten
+from tallyhouse.llm.whitening import Whitening, whiten
 from tests.llm.samples import with_clashing_columns
 from tests.support import assert_matches_sql, bag, frame, settings
 
@@ -58,6 +58,34 @@ def test_a_much_copied_vector_weighs_one_or_its_count_far_from_the_origin(
     assert result.fit_list.count() == 200 and result.identity_error() < 1e-9
 
 
+def test_a_saved_model_puts_later_vectors_into_the_same_space(spark, tmp_path):
+    rng = np.random.default_rng(1)
+    fitted, later = rng.normal(size=(200, 4)) * [4, 3, 2, 1], rng.normal(size=(20, 4)) * 30
+    whiten(embeddings(spark, fitted.tolist()), n_components=2).model.save(spark, tmp_path / "model")
+    model = Whitening.load(spark, tmp_path / "model")
+
+    result = whiten(embeddings(spark, later.tolist() + [[1.0]] * 30), model=model)
+    found = [row.whitened for row in result.rows.orderBy("vec_id").collect()]
+    assert_whitened(np.array(found[:20]), later, fitted)
+    assert found[20:] == [None] * 30 and result.identity_error() > 10
+    with pytest.raises(FileExistsError):
+        model.save(spark, tmp_path / "model")
+
+
+def test_the_moments_of_batches_add_up_to_those_of_all_their_vectors(spark, tmp_path):
+    rng = np.random.default_rng(2)
+    first, second = 1e6 + rng.normal(size=(50, 3)), 1e6 + rng.normal(5, 2, size=(20, 3))
+    batches = [first.tolist(), [], [*second.tolist(), *first[:5].tolist()]]
+    for at, batch in enumerate(batches):
+        whiten(embeddings(spark, batch), by_count=True).model.save(spark, tmp_path / str(at))
+    one, none, other = (Whitening.load(spark, tmp_path / str(at)).moments for at in range(3))
+
+    total, together = one + none + other, np.vstack([first, second, first[:5]])
+    assert total.n == len(together)
+    np.testing.assert_allclose(total.mean, together.mean(axis=0), rtol=1e-14)
+    np.testing.assert_allclose(total.covariance, np.cov(together.T, bias=True), atol=1e-8)
+
+
 def test_unusable_vectors_get_null_and_flat_directions_no_component(spark, caplog):
     on_a_line = [[0.0, 5.0], [-0.0, 5.0], [2.0, 5.0], [2.0, 5.0]]
     unusable = [None, [], [None, 2.0, 5.0], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
