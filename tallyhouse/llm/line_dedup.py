@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import corpus
 from tallyhouse.llm.hot_keys import attach, hot_among, hot_keys
-from tallyhouse.llm.sieve import spare_name
+from tallyhouse.llm.sieve import sift, spare_name
 from tallyhouse.sources.storage import materialize, run_together
 
 MIN_DOCUMENTS = 10
@@ -62,6 +62,33 @@ def drop_common_lines(
     )
 
 
+def common_lines(
+    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_length: int = MIN_LENGTH
+) -> DataFrame:
+    """Each ``key`` that :func:`drop_common_lines` drops, with its ``n_documents`` and ``n_lines``.
+
+    This shows what a threshold would cost before it is applied. Only hashes are counted, and each
+    key's text is then fetched from a single row that has it. Odd rows count as they do there.
+    """
+    places = (
+        _common_among(materialize(hashed_lines(docs, min_length)), min_documents)
+        .groupBy("high", "low", "n_documents", F.col("count").alias("n_lines"))
+        .agg(F.min(F.struct("row_name", "position")).alias("first"))
+        .groupBy("first.row_name")
+        .agg(F.collect_list(F.struct("first.position", "n_documents", "n_lines")).alias("places"))
+    )
+    places = materialize(places)
+    texts, name = docs.select(_row_name().alias("row_name"), "text"), F.xxhash64("row_name")
+    suspects, _ = sift(texts, name, places.select(name.alias("hash")))
+    return (
+        suspects.distinct()
+        .join(places, "row_name")
+        .withColumn("keys", _keys())
+        .select("keys", F.inline("places"))
+        .select(F.get("keys", "position").alias("key"), "n_documents", "n_lines")
+    )
+
+
 def hashed_lines(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """``row_name``, ``position`` and the key's hash in two words, for each line long enough.
 
@@ -74,10 +101,8 @@ def hashed_lines(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
         words = [F.xxhash64(F.lit(word), key).alias(word) for word in ("high", "low")]
         return F.when(F.length(key) >= min_length, F.struct(*words, position.alias("position")))
 
-    lowered = F.split(corpus.lower_a_to_z(corpus.whole_text()), "\n")
-    keys = F.transform(lowered, lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
     # In the order of their hashes, a row's equal lines stand side by side.
-    entries = F.sort_array(F.array_compact(F.transform(keys, entry)))
+    entries = F.sort_array(F.array_compact(F.transform(_keys(), entry)))
     line, before = F.col("line"), F.get("entries", F.col("rank") - 1)
     repeats = before["high"].eqNullSafe(line["high"]) & before["low"].eqNullSafe(line["low"])
     return (
@@ -92,16 +117,26 @@ def hashed_lines(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     )
 
 
+def _keys() -> Column:
+    """The key of each line of the text."""
+    lowered = F.split(corpus.lower_a_to_z(corpus.whole_text()), "\n")
+    return F.transform(lowered, lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+
+
 def _positions_to_drop(lines: DataFrame, min_documents: int) -> DataFrame:
     """For each ``row_name`` that has common lines, their positions."""
+    return _common_among(lines, min_documents).groupBy("row_name").agg(F.collect_set("position"))
+
+
+def _common_among(lines: DataFrame, min_documents: int) -> DataFrame:
+    """The lines of common keys, each with its key's ``n_documents`` and ``count`` of lines."""
     common = materialize(
         lines.where("position is not null")
         .groupBy("high", F.col("low").alias("common_low"))
         .agg(F.count_if("first_in_row").alias("n_documents"), F.count("*").alias("count"))
         .where(F.col("n_documents") >= min_documents)
     )
-    matched = attach(lines, common, "high", hot=hot_among(common, "high")).where("low = common_low")
-    return matched.groupBy("row_name").agg(F.collect_set("position"))
+    return attach(lines, common, "high", hot=hot_among(common, "high")).where("low = common_low")
 
 
 def _row_name() -> Column:

@@ -10,17 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.line_dedup import drop_common_lines
+from tallyhouse.llm.line_dedup import common_lines, drop_common_lines
 from tests.llm.samples import ODD_ROWS, documents, with_clashing_columns
 from tests.support import assert_matches_sql, bag, settings
 
 RESULT = ("doc_id", "text", "n_lines", "n_dropped")
 
 
-def by_hand(rows: list[tuple], min_documents: int, min_length: int = 1) -> Counter:
-    def key(line: str) -> str:
-        return line.encode().strip().lower().decode()
+def key(line: str) -> str:
+    return line.encode().strip().lower().decode()
+
 
+def by_hand(rows: list[tuple], min_documents: int, min_length: int = 1) -> Counter:
     texts = [(doc_id, (text or "").split("\n")) for doc_id, text in rows]
     seen_in = Counter(each for _, lines in texts for each in set(map(key, lines)))
     common = {each for each, n in seen_in.items() if n >= min_documents and len(each) >= min_length}
@@ -71,3 +72,16 @@ def test_odd_rows_and_very_many_lines_keep_their_other_columns(spark):
     assert cleaned.columns == [*docs.columns, "n_dropped"]
     assert bag(cleaned, *RESULT) == by_hand(rows, 4)
     assert drop_common_lines(documents(spark, [])).isEmpty()
+
+
+def test_the_report_names_each_common_line_once_with_its_counts(spark, as_if_skewed, plans_run):
+    many_lines = "\n".join(f" Line {n}" for n in range(20_000))
+    rows = [*ODD_ROWS, *[(None, "Menu\nmenu \n\nÉté")] * 100, (8, many_lines), (9, many_lines)]
+    keys = [list(map(key, (text or "").split("\n"))) for _, text in rows]
+    n_lines = Counter(each for own in keys for each in own)
+    seen_in = Counter(each for own in keys for each in set(own))
+    expected = {(each, n, n_lines[each]): 1 for each, n in seen_in.items() if each and n >= 2}
+
+    assert bag(common_lines(with_clashing_columns(documents(spark, rows)), 2)) == expected
+    assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", "".join(plans_run))
+    assert common_lines(documents(spark, [])).isEmpty()
