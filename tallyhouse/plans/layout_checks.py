@@ -12,7 +12,7 @@ from tallyhouse.functions.text import listed
 from tallyhouse.operators import inbox
 from tallyhouse.plans.published_load import OWN_NAMES
 from tallyhouse.sources import releases
-from tallyhouse.sources.file_heads import read_headers
+from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.listing import Listing
 
 
@@ -24,7 +24,7 @@ def check_submissions(
     A file whose header cannot be read is listed as not ``usable``, with nulls for the rest.
     """
     listing = Listing(spark, folder)
-    files = read_headers(listing, inbox.is_submission(expected_period, file_pattern))
+    files = CsvFiles.headers_only(listing, inbox.is_submission(expected_period, file_pattern))
     unreadable = listing.files.where(F.col("file").isin(*files.unreadable)).select(
         F.col("file").alias("file_name"), F.lit(False).alias("usable")
     )

@@ -20,7 +20,7 @@ from tallyhouse.scale.sizing import is_broadcast
 from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.listing import Listing
 from tallyhouse.sources.run_folder import RunFolder, is_stamp
-from tallyhouse.sources.storage import Location, run_together
+from tallyhouse.sources.storage import Location, materialize, run_together
 
 STAGES = ("ingest", "check", "deliver", "combine")
 
@@ -205,12 +205,16 @@ def unresolved_in_folder(
     options: RunOptions = RunOptions(),
     file_schemes: DataFrame | None = None,
 ) -> DataFrame:
-    """The codes and names that a run on this folder would fail to translate. Nothing is written,
+    """The codes and names that a run on this folder would fail to translate. It needs no stamp,
     so partners can be told before the run. See :func:`tallyhouse.operators.id_schemes.unresolved`.
     """
-    files = CsvFiles.from_readable(Listing(spark, input_folder), options.takes(expected_period))
-    rows = inbox.ingested_rows(inbox.parse(files))
-    return id_schemes.unresolved(rows, tables, options.schemes, file_schemes)
+
+    def unresolved(files: CsvFiles) -> DataFrame:
+        rows = inbox.ingested_rows(inbox.parse(files))
+        return materialize(id_schemes.unresolved(rows, tables, options.schemes, file_schemes))
+
+    landed = Listing(spark, input_folder)
+    return CsvFiles.parse_readable(landed, options.takes(expected_period), unresolved)[1]
 
 
 def run_history(spark: SparkSession, output_folder: object) -> DataFrame:

@@ -33,13 +33,18 @@ _VIOLATION_TYPES = dict.fromkeys(("file_id", *REPORT_IDS), "string") | {
 }
 
 
-def ingest(run: RunFolder, files: CsvFiles) -> DataFrame:
-    """Store the files' records, quarantine ragged ones, check the headers; return the records."""
+def ingest(run: RunFolder, landed: Listing, wanted: Column) -> tuple[CsvFiles, DataFrame]:
+    """Store the wanted files' records, quarantine ragged ones and check the headers.
 
-    def store_records() -> DataFrame:
-        parsed = run.write_table("records", inbox.parse(files))
-        run.write_csv("quarantine", quarantined(parsed))
-        return parsed
+    Return the files that could be read, and their records.
+    """
+
+    def store_records(readable: CsvFiles) -> DataFrame:
+        return run.write_table("records", inbox.parse(readable))
+
+    # Records that an earlier start stored are not parsed again, so no damage would show by itself.
+    resumed = run.is_finished("records")
+    files, parsed = CsvFiles.parse_readable(landed, wanted, store_records, to_the_end=resumed)
 
     def check_headers() -> None:
         structure = run.write_report("checks/structure", inbox.structure_check(files))
@@ -48,7 +53,8 @@ def ingest(run: RunFolder, files: CsvFiles) -> DataFrame:
             "{file_name}: extra columns: {extra_columns}; missing columns: {missing_columns}",
         )
 
-    return run_together(run.spark, store_records, check_headers)[0]
+    run_together(run.spark, lambda: run.write_csv("quarantine", quarantined(parsed)), check_headers)
+    return files, parsed
 
 
 def scan_inbox(run: RunFolder, landed: Listing, wanted: Column) -> DataFrame:
@@ -57,12 +63,12 @@ def scan_inbox(run: RunFolder, landed: Listing, wanted: Column) -> DataFrame:
     The folder's listing is kept as the run's ``manifest``. A file that cannot be read or gives
     nothing is warned of, and stops nothing.
     """
-    manifest, files = run_together(
+    manifest, (files, parsed) = run_together(
         run.spark,
         partial(run.write_table, "manifest", landed.files),
-        partial(CsvFiles.from_readable, landed, wanted),
+        partial(ingest, run, landed, wanted),
     )
-    report = inbox.read_report(manifest, wanted, files, ingest(run, files))
+    report = inbox.read_report(manifest, wanted, files, parsed)
     stored = run.write_report("checks/files", report)
     warn_for_each(stored.where("outcome in ('no data', 'unusable')"), "{file_name}: {outcome}")
     return stored

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +14,13 @@ from tallyhouse.functions import csv
 from tallyhouse.functions.headers import positions_in
 from tallyhouse.scale import skew
 from tallyhouse.scale.sizing import distinct_labels, is_small, lookup
+from tallyhouse.sources import file_heads
 from tallyhouse.sources.large_csv import records_from_splits
 from tallyhouse.sources.listing import Listing
-from tallyhouse.sources.storage import materialize
-from tallyhouse.sources.unreadable_files import SPARK_ERRORS, find_unreadable
+from tallyhouse.sources.storage import materialize, no_rows
+from tallyhouse.sources.unreadable_files import without_unreadable
 
-logger = logging.getLogger(__name__)
+T = TypeVar("T")
 
 # A file up to this size is cut into records by the task that reads it. Larger ones are split.
 SMALL_FILE_BYTES = 16 * 1024 * 1024
@@ -63,52 +64,86 @@ class CsvFiles:
 
     @classmethod
     def from_listing(
-        cls, listing: Listing, where: Column | None = None, dialect: csv.Dialect = csv.COMMAS
+        cls,
+        listing: Listing,
+        where: Column | None = None,
+        dialect: csv.Dialect = csv.COMMAS,
+        to_the_end: bool = False,
     ) -> CsvFiles:
         """The listed files. ``line_no`` is the line on which a record starts.
 
         ``where`` is a condition on ``file`` and ``modified_at``; files that fail it are not opened.
-        The others are read to their end before this returns, so one that cannot be raises here.
+        Where it pays, only the first bytes of the others are read here, so damage further down
+        shows only with their records. With ``to_the_end`` any file that cannot be read raises here.
         """
         where = F.lit(True) if where is None else where
         is_large = F.col("size") > SMALL_FILE_BYTES
         whole_files = listing.scan("binaryFile", where)
-        lines = _cut_up(whole_files.where(~is_large), dialect)
+        small_files = whole_files.where(~is_large)
         empty_files = listing.passed_over.where(where & (F.col("size") == 0))
-        first_lines = (
-            whole_files.where(~is_large)
-            .unionByName(empty_files, allowMissingColumns=True)
-            .select("file", F.lit(1).cast("bigint"), dialect.first_record("text"), "modified_at")
-            .toDF("file", "line_no", "line", "modified_at")
-        )
-        if not (is_small(whole_files, SMALL_FILE_BYTES) or whole_files.where(is_large).isEmpty()):
+        unsplit = small_files.unionByName(empty_files, allowMissingColumns=True)
+        lines = _cut_up(small_files, dialect)
+
+        # Reading a few megabytes twice takes less than starting the workers that fetch first bytes.
+        is_little = is_small(whole_files, SMALL_FILE_BYTES)
+        if is_little or to_the_end:
+            first_lines = _first_lines(unsplit, dialect)
+        else:
+            is_long = ~is_large & (F.col("size") > file_heads.HEAD_BYTES)
+            fetched, is_fetched = file_heads.first_lines(listing, where & is_long, dialect)
+            first_lines = _first_lines(unsplit.where(~is_fetched), dialect).union(fetched)
+        if not (is_little or whole_files.where(is_large).isEmpty()):
             records, firsts = records_from_splits(listing.scan("text", where & is_large), dialect)
             lines, first_lines = lines.union(records), first_lines.union(firsts)
         headers = materialize(_as_headers(first_lines, dialect))
         return cls(lines.where("line != ''"), headers, dialect)
 
+    @classmethod
+    def parse_readable(
+        cls,
+        listing: Listing,
+        where: Column,
+        parse: Callable[[CsvFiles], T],
+        dialect: csv.Dialect = csv.COMMAS,
+        to_the_end: bool = False,
+    ) -> tuple[CsvFiles, T]:
+        """The files of :meth:`from_listing` that can be read, and what ``parse`` makes of them.
+
+        ``parse`` has to go over all the records, for instance by storing them, since its pass is
+        what shows a file to be sound. If one is not, that is logged and left out as a whole, and
+        ``parse`` is called anew.
+        """
+
+        def read(wanted: Column) -> tuple[CsvFiles, T]:
+            files = cls.from_listing(listing, wanted, dialect, to_the_end)
+            return files, parse(files)
+
+        (files, parsed), unreadable = without_unreadable(listing, where, read)
+        return replace(files, unreadable=unreadable), parsed
+
     @classmethod
     def from_readable(
         cls, listing: Listing, where: Column, dialect: csv.Dialect = csv.COMMAS
     ) -> CsvFiles:
-        """:meth:`from_listing`, but a file that cannot be read is left out as a whole and logged.
+        """The same files for later use. Showing them to be sound then takes a pass of its own."""
+        return cls.parse_readable(listing, where, lambda _: None, dialect, to_the_end=True)[0]
 
-        Sound files cost nothing extra. Once one has failed Spark's retries, a single pass finds
-        all the others that fail, however many they are.
+    @classmethod
+    def headers_only(
+        cls, listing: Listing, where: Column, dialect: csv.Dialect = csv.COMMAS
+    ) -> CsvFiles:
+        """The files that meet a condition, with the headers that a whole read gives and no records.
+
+        A file is read whole only if its first bytes do not settle its header. One that fails then
+        is ``unreadable``. Damage further down in any other file goes unnoticed.
         """
-        unreadable: list[str] = []
-        while True:
-            wanted = where & ~F.col("file").isin(unreadable)
-            try:
-                return replace(cls.from_listing(listing, wanted, dialect), unreadable=unreadable)
-            except SPARK_ERRORS as error:
-                blamed = listing.file_blamed_in(error)
-                if blamed is None or blamed in unreadable:
-                    raise
-            found = [blamed, *find_unreadable(listing, wanted & (F.col("file") != blamed))]
-            for name in found:
-                logger.warning("%s cannot be read, and is left out", listing.root / name)
-            unreadable = sorted(unreadable + found)
+        no_lines = no_rows(listing.spark, "file string, line_no bigint, line string")
+        fetched, is_fetched = file_heads.first_lines(listing, where, dialect)
+        headers, is_left = _as_headers(fetched, dialect), where & ~is_fetched
+        if listing.files.where(is_left).isEmpty():
+            return cls(no_lines, headers, dialect)
+        rest = cls.from_readable(listing, is_left, dialect)
+        return cls(no_lines, headers.unionByName(rest.headers), dialect, rest.unreadable)
 
     def stored(self, *by: str) -> CsvFiles:
         """The same files, cut into fields once, for a job that goes over their records often.
@@ -217,6 +252,11 @@ def _cut_up(whole_files: DataFrame, dialect: csv.Dialect) -> DataFrame:
     return starts.select("file", line_no, csv.without_line_end("col").alias("line"))
 
 
+def _first_lines(whole_files: DataFrame, dialect: csv.Dialect) -> DataFrame:
+    line_no, line = F.lit(1).cast("bigint"), dialect.first_record("text")
+    return whole_files.select("file", line_no.alias("line_no"), line.alias("line"), "modified_at")
+
+
 def _as_headers(first_lines: DataFrame, dialect: csv.Dialect) -> DataFrame:
     return first_lines.select(
         "file",

@@ -1,7 +1,7 @@
 """The headers of CSV files, from their first bytes alone.
 
-Checking the layout of a delivery then costs one small read for each file, however large it is, so
-senders can be told of a wrong header long before their records have been read.
+A header then costs one small read, however large its file is. A job need not pass over its files
+before it can parse them, and senders can be told of a wrong header without any such pass.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv
 from tallyhouse.scale.sizing import distinct_labels
-from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.listing import Listing
 from tallyhouse.sources.storage import materialize, no_rows
 
@@ -23,33 +22,27 @@ HEAD_BYTES = 64 * 1024
 
 # The endings by which Hadoop knows a compressed file, whose first bytes are not its text.
 _COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)\z"
+_FIRST_LINE_SCHEMA = "file string, line_no bigint, line string, modified_at timestamp"
 
 
-def read_headers(listing: Listing, where: Column, dialect: csv.Dialect = csv.COMMAS) -> CsvFiles:
-    """The files that meet a condition, with the headers that a whole read gives and no records.
+def first_lines(listing: Listing, where: Column, dialect: csv.Dialect) -> tuple[DataFrame, Column]:
+    """The first records of files that meet a condition, and a condition for just those files.
 
-    A file is read whole only if its first bytes leave its header open or cannot be fetched, or if
-    it lies where tasks cannot open files themselves. One that fails then is ``unreadable``. Damage
-    further down in any other file goes unnoticed.
+    A file is left to the caller if its first bytes leave that record open or cannot be fetched, or
+    if it lies where tasks cannot open files themselves.
     """
-    no_lines = no_rows(listing.spark, "file string, line_no bigint, line string")
-    if not listing.root.opens_in_tasks:
-        whole = CsvFiles.from_readable(listing, where, dialect)
-        return CsvFiles(no_lines, whole.headers, dialect, whole.unreadable)
-
+    if not listing.root.opens_in_tasks or listing.files.where(where).isEmpty():
+        return no_rows(listing.spark, _FIRST_LINE_SCHEMA), F.lit(False)
     heads = _heads(listing, where).select(
         "file",
+        F.lit(1).cast("bigint").alias("line_no"),
+        dialect.first_record("head").alias("line"),
         "modified_at",
-        F.lit(1).cast("bigint").alias("header_line_no"),
-        dialect.header_fields(dialect.first_record("head")).alias("header"),
         _settles_header(dialect).alias("settled"),
     )
     heads = materialize(heads)
-    headers = heads.where("settled").drop("settled")
-    if not (unsettled := distinct_labels(heads.where("not settled"), "file")):
-        return CsvFiles(no_lines, headers, dialect)
-    rest = CsvFiles.from_readable(listing, F.col("file").isin(unsettled), dialect)
-    return CsvFiles(no_lines, headers.unionByName(rest.headers), dialect, rest.unreadable)
+    unsettled = distinct_labels(heads.where("not settled"), "file")
+    return heads.where("settled").drop("settled"), where & ~F.col("file").isin(unsettled)
 
 
 def _settles_header(dialect: csv.Dialect) -> Column:

@@ -8,7 +8,7 @@ file is held against the declared layout before anything is stored.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +23,6 @@ from tallyhouse.operators.published import BY_AREA, BY_SITE, ESTIMATES
 from tallyhouse.scale.sizing import collect_bounded
 from tallyhouse.scale.skew import newest
 from tallyhouse.sources.csv_files import CsvFiles
-from tallyhouse.sources.file_heads import read_headers
 from tallyhouse.sources.listing import Listing
 from tallyhouse.sources.storage import materialize, no_rows
 from tallyhouse.sources.tables import SCHEMAS
@@ -82,7 +81,7 @@ def review_newest(
 ) -> list[ChosenFile]:
     """The files that :func:`read_newest` chooses, judged by their headers without being parsed."""
     chosen = _newest_files(listing, patterns)
-    files = read_headers(listing, _is_among(chosen), dialect)
+    files = CsvFiles.headers_only(listing, _is_among(chosen), dialect)
     _judge_headers(chosen, files.named(lambda header: distinct_names(header, taken_names)))
     return chosen
 
@@ -96,19 +95,17 @@ def read_newest(
     ``fields``. That has the declared columns in their types, and all others as text, under the
     names that :func:`tallyhouse.functions.headers.distinct_names` gives them.
     """
-    chosen = _newest_files(listing, patterns)
-    files = CsvFiles.from_readable(listing, _is_among(chosen), dialect)
-    files = files.named(lambda header: distinct_names(header, taken_names))
-    _judge_headers(chosen, files)
-    declared = declared_columns()
-    further = sorted({name for each in chosen for name in each.further_columns})
-    schema = StructType([*declared, *[StructField(name, StringType()) for name in further]])
+    candidates = _newest_files(listing, patterns)
 
-    records = typed_records(files, schema, missing=[""], text_of=csv.field_text)
-    problem = F.when(F.isnotnull("problem"), F.struct("line_no", "problem", "line"))
-    records = materialize(records.select("file", "ragged", problem.alias("problem"), "fields"))
-    tallies = {row.file: row for row in collect_bounded(_tallies(records))}
+    def parse(files: CsvFiles) -> tuple[list[ChosenFile], DataFrame]:
+        # Each start judges afresh, so that a file which then fails leaves no columns behind.
+        judged = [replace(each) for each in candidates]
+        named = files.named(lambda header: distinct_names(header, taken_names))
+        _judge_headers(judged, named)
+        return judged, _stored_records(judged, named)
 
+    _, (chosen, records) = CsvFiles.parse_readable(listing, _is_among(candidates), parse, dialect)
+    tallies = {row.file: row for row in collect_bounded(_tallies(records))}
     for each in chosen:
         if tally := tallies.get(each.file):
             each.n_records, each.last_year = tally.n_records, tally.last_year
@@ -118,6 +115,15 @@ def read_newest(
     return chosen, records
 
 
+def _stored_records(chosen: Sequence[ChosenFile], files: CsvFiles) -> DataFrame:
+    further = sorted({name for each in chosen for name in each.further_columns})
+    as_text = [StructField(name, StringType()) for name in further]
+    schema = StructType([*declared_columns(), *as_text])
+    records = typed_records(files, schema, missing=[""], text_of=csv.field_text)
+    problem = F.when(F.isnotnull("problem"), F.struct("line_no", "problem", "line"))
+    return materialize(records.select("file", "ragged", problem.alias("problem"), "fields"))
+
+
 def _is_among(chosen: Sequence[ChosenFile]) -> Column:
     return F.col("file").isin(sorted({each.file for each in chosen if each.file}))
 

@@ -7,7 +7,9 @@ same. On those two file systems the tasks therefore open the files themselves.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -21,12 +23,39 @@ from tallyhouse.scale.sizing import distinct_labels
 from tallyhouse.scale.skew import shuffle_partitions
 from tallyhouse.sources.listing import Listing
 
+logger = logging.getLogger(__name__)
+
+T = TypeVar("T")
+
 SPARK_ERRORS = (Py4JJavaError, PySparkException)
 
 # A file is tried in blocks, so that a large one is spread over many tasks.
 BLOCK_BYTES = 16 * 1024 * 1024
 
 
+def without_unreadable(
+    listing: Listing, where: Column, read: Callable[[Column], T]
+) -> tuple[T, list[str]]:
+    """What ``read`` makes of a condition that picks the readable files, and the others' names.
+
+    Sound files cost nothing extra. Once one has failed Spark's retries, a single pass finds all the
+    others that fail, however many they are, and ``read`` starts again without them.
+    """
+    unreadable: list[str] = []
+    while True:
+        wanted = where & ~F.col("file").isin(unreadable)
+        try:
+            return read(wanted), unreadable
+        except SPARK_ERRORS as error:
+            blamed = listing.file_blamed_in(error)
+            if blamed is None or blamed in unreadable:
+                raise
+        found = [blamed, *find_unreadable(listing, wanted & (F.col("file") != blamed))]
+        for name in found:
+            logger.warning("%s cannot be read, and is left out", listing.root / name)
+        unreadable = sorted(unreadable + found)
+
+
 def find_unreadable(listing: Listing, where: Column) -> list[str]:
     """The files that meet the condition and cannot be read to their end.
 

@@ -59,6 +59,11 @@ def watch_inbox(
         new = found.join(taken, F.col("file") == F.col("file_name"), "left_anti")
         return {row.file for row in collect_bounded(new.select("file"))}
 
+    def stage_records(files: CsvFiles) -> Write:
+        judged = _with_outcome(inbox.parse(files), references, expected_period)
+        by_outcome = Write(RECORDS_TABLE, judged, "append", F.col("outcome"), shuffle=False)
+        return warehouse.stage(by_outcome)
+
     def changes(batch: DataFrame) -> list[Write]:
         names = {row.file for row in collect_bounded(batch)}
         if None in names:
@@ -66,11 +71,8 @@ def watch_inbox(
         if not names:
             return []
         landed = Listing(spark, landing, sorted(names))
-        files = CsvFiles.from_readable(landed, wanted)
-        parsed = inbox.parse(files)
-        judged = _with_outcome(parsed, references, expected_period)
+        files, records = CsvFiles.parse_readable(landed, wanted, stage_records)
         outcome = F.col("outcome")
-        records = warehouse.stage(Write(RECORDS_TABLE, judged, "append", outcome, shuffle=False))
         imported = records.rows.where(outcome == IMPORTED)
         flat = imported.select("file_name", "im", *FLAT_COLUMNS)
         structured = to_structured(flat, references.for_units_of(flat))

@@ -31,7 +31,7 @@ def test_files_with_a_closed_header_are_never_scanned(spark, tmp_path, monkeypat
     }
     listing = Listing(spark, write_files(tmp_path / "in box", texts))
     monkeypatch.setattr(listing, "scan", lambda *_: pytest.fail("A file was read whole"))
-    found = file_heads.read_headers(listing, F.lit(True))
+    found = CsvFiles.headers_only(listing, F.lit(True))
     assert dict(found.headers.select("file", "header").collect()) == {
         "plain.csv": ["a", "b"],
         "sub/_50% +é [x].csv": ["two\nlines", "b"],
@@ -53,7 +53,7 @@ def test_headers_are_those_of_a_whole_read_wherever_the_head_ends(
         for n in range(400)
     }
     listing = Listing(spark, write_files(tmp_path, texts))
-    found = file_heads.read_headers(listing, F.lit(True))
+    found = CsvFiles.headers_only(listing, F.lit(True))
     assert headers_of(found) == headers_of(CsvFiles.from_listing(listing))
 
 
