@@ -41,7 +41,7 @@ def watch_inbox(
     The stream carries only file names. Each batch reads its files like the quarterly job does, so
     every file has its own header, a large one is still split, and one that cannot be read is
     reported. Hidden and empty files, which Spark's stream does not show, are looked for at each
-    start and interval. Files must land whole.
+    start, and then as often as :func:`runner.paced` allows. Files must land whole.
     """
     spark, landing = warehouse.spark, Location(warehouse.spark, folder)
     references.store(*VALIDATION_VIEWS, *ENRICHMENT_VIEWS)
@@ -53,6 +53,7 @@ def watch_inbox(
         .union(runner.ticks(spark).select(F.lit(None).cast("string")))
     )
 
+    @runner.paced
     def not_shown() -> set[str]:
         taken = warehouse.read_or_empty(FILES_TABLE, "file_name string")
         found = Listing(spark, landing).passed_over.where(wanted)

@@ -7,6 +7,7 @@ state lives in warehouse tables, where it can outgrow executor memory and be que
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,8 @@ from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.sources.warehouse import Warehouse, Write
 
 FILES_PER_BATCH = 1000
+# A search of a whole folder may take at most this share of a stream's time.
+SEARCH_SHARE = 0.1
 
 
 def file_stream(folder: Location, source: str, schema: str, files_per_batch: int) -> DataFrame:
@@ -35,6 +38,25 @@ def ticks(spark: SparkSession) -> DataFrame:
     return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
 
 
+def paced(search: Callable[[], set[str]]) -> Callable[[], set[str]]:
+    """A search that rests after each run, the longer the more it took, and finds nothing meanwhile.
+
+    A small folder is so searched at every interval, and a huge one does not hold up the batches.
+    The first call always searches.
+    """
+    due = monotonic()
+
+    def if_due() -> set[str]:
+        nonlocal due
+        if (started := monotonic()) < due:
+            return set()
+        found = search()
+        due = started + (monotonic() - started) / SEARCH_SHARE
+        return found
+
+    return if_due
+
+
 def submitted_rows_stream(
     spark: SparkSession, folder: object, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

@@ -13,7 +13,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming import daily_errors, inbox, labelled_rows, running_totals, status_board
+from tallyhouse.streaming import (
+    daily_errors,
+    inbox,
+    labelled_rows,
+    runner,
+    running_totals,
+    status_board,
+)
 from tallyhouse.streaming.runner import submitted_rows_stream
 from tests.plain_tables import HEADER, submitted
 from tests.support import arrow_table, bag, make_unreadable, write_files
@@ -171,3 +178,20 @@ def test_a_watch_that_was_stopped_goes_on_to_find_a_hidden_file_by_itself(
     finally:
         watch.stop()
     assert bag(inbox.file_counts(warehouse), "n_rows") == {(1,): 2}
+
+
+def test_a_slow_search_for_hidden_files_takes_a_tenth_of_the_time(monkeypatch):
+    now, searched_at = 0, []
+    monkeypatch.setattr(runner, "monotonic", lambda: now)
+
+    @runner.paced
+    def search() -> set[str]:
+        nonlocal now
+        searched_at.append(now)
+        now += 30
+        return {"_late.csv"}
+
+    found = []
+    for now in range(0, 700, 60):
+        found += search()
+    assert searched_at == [0, 300, 600] and found == ["_late.csv"] * 3
