@@ -78,8 +78,20 @@ class Vocabulary:
         return np.min_scalar_type(self.first_ending + N_ENDINGS)
 
     def ranks(self, words: pa.Array) -> np.ndarray:
-        """Where each word is listed; -1 if it is not."""
-        return pc.index_in(words, self.words).fill_null(-1).to_numpy()
+        """Where each word is listed; -1 if it is not.
+
+        Every search first hashes the list that it searches. Most words are among the few modelled
+        ones. The long rest of the list is therefore looked up in the words that are left over.
+        """
+        n_modelled = self.first_ending - 1
+        ranks = np.array(pc.index_in(words, self.words[:n_modelled]).fill_null(-1))
+        if len(self.words) > n_modelled:
+            left_over = words.filter(ranks < 0).dictionary_encode()
+            places = pc.index_in(self.words[n_modelled:], left_over.dictionary)
+            found = np.full(len(left_over.dictionary), -1)
+            found[places.drop_null().to_numpy()] = n_modelled + np.flatnonzero(places.is_valid())
+            ranks[ranks < 0] = found[left_over.indices.to_numpy()]
+        return ranks
 
     def spell(self, words: pa.Array, ranks: np.ndarray, n_words: np.ndarray) -> np.ndarray:
         """The symbols of texts with so many words each, every text followed by its end."""

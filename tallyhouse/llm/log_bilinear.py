@@ -56,26 +56,39 @@ class LogBilinear:
         return cls(frequencies / frequencies.sum(), class_of.astype(np.int16), weights)
 
     def log10_probabilities(self, symbols: np.ndarray) -> np.ndarray:
-        """For a run of whole texts, each symbol's normalised log-probability in its context."""
+        """For a run of whole texts, each symbol's normalised log-probability in its context.
+
+        Nearly all of the work is in the normalising sums. Tokens with the same context share the
+        sum over the classes, and if they are of one class also the sum over its symbols.
+        """
         n_symbols = len(self.unigram)
-        targets = self.weights[n_symbols:]
         class_prior = np.bincount(self.class_of, self.unigram)
-        class_targets = targets[n_symbols : n_symbols + len(class_prior)]
-        classes, contexts = self.class_of[symbols], _contexts(symbols)
-        by_class = np.argsort(classes, kind="stable")
-        tokens_of = pairwise(offsets_of(np.bincount(classes, minlength=len(class_prior))))
+        targets = self.weights[n_symbols : 2 * n_symbols]
+        class_targets = self.weights[2 * n_symbols :][: len(class_prior)]
+        contexts, classes = _contexts(symbols), self.class_of[symbols]
+
+        context_keys = np.ravel_multi_index(contexts.T, [n_symbols] * CONTEXT)
+        by_context = np.argsort(context_keys)
+        firsts, context_no = _runs(context_keys, by_context)
+        _, predicted = self._predict(contexts.take(firsts, axis=0))
+        over_classes = _total_odds(predicted, class_targets, class_prior)
+
+        by_class = by_context[np.argsort(classes[by_context], kind="stable")]
+        firsts, pair_no = _runs(context_no * len(class_prior) + classes, by_class)
+        pairs_of = pairwise(offsets_of(np.bincount(classes[firsts], minlength=len(class_prior))))
         members_of = pairwise(offsets_of(np.bincount(self.class_of)))
-
-        result = np.empty(len(symbols))
-        for (start, end), (low, high) in zip(tokens_of, members_of):
-            members, member_prior = targets[low:high], self.unigram[low:high]
-            for at in range(start, end, SCORED_AT_ONCE):
-                some = by_class[at : min(at + SCORED_AT_ONCE, end)]
-                _, predicted = self._predict(contexts[some])
-                of_class = _softmax(predicted, class_targets, class_prior, classes[some])
-                in_class = _softmax(predicted, members, member_prior, symbols[some] - low)
-                result[some] = np.log10(of_class * in_class)
-        return result
+        over_members = np.empty(len(firsts))
+        for (start, end), (low, high) in zip(pairs_of, members_of):
+            own = predicted.take(context_no[firsts[start:end]], axis=0)
+            over_members[start:end] = _total_odds(own, targets[low:high], self.unigram[low:high])
+
+        odds = class_prior[classes] * self.unigram[symbols]
+        for some in _slices(len(symbols)):
+            own = predicted.take(context_no[some], axis=0)
+            for candidates, chosen in ((class_targets, classes), (targets, symbols)):
+                scores = np.einsum("td,td->t", own, candidates.take(chosen[some], axis=0))
+                odds[some] *= _bounded_exp(scores)
+        return np.log10(odds / (over_classes[context_no] * over_members[pair_no]))
 
     def learn(self, symbols: np.ndarray, squares: np.ndarray, rng: np.random.Generator) -> None:
         """Take AdaGrad steps over a run of whole texts. ``squares`` sums each row's gradients."""
@@ -92,8 +105,9 @@ class LogBilinear:
             blocks = slice(at // BLOCK_TOKENS, (at + STEP_TOKENS) // BLOCK_TOKENS)
             rows, gradients = self._gradients(contexts[at : at + STEP_TOKENS], targets[:, blocks])
             squares[rows] += np.einsum("ij,ij->i", gradients, gradients) / gradients.shape[1]
-            rates = LEARNING_RATE / np.sqrt(squares[rows] + 0.1)
-            self.weights[rows] += rates[:, None] * gradients
+            rates = LEARNING_RATE / np.sqrt(squares.take(rows) + 0.1)
+            stepped = self.weights.take(rows, axis=0) + _scaled(rates, gradients)
+            _as_items(self.weights).put(rows, _as_items(stepped))
 
     def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         embedded = self.weights.take(contexts, axis=0).reshape(len(contexts), -1)
@@ -113,7 +127,8 @@ class LogBilinear:
         predicted = predicted.reshape(-1, BLOCK_TOKENS, dimensions)
         observed_rows, noise_rows = targets[..., :BLOCK_TOKENS], targets[..., BLOCK_TOKENS:]
         observed, noise = (self.weights.take(rows, axis=0) for rows in (observed_rows, noise_rows))
-        pull = 1 - _share_of_data(np.einsum("kbtd,btd->kbt", observed, predicted))[..., None]
+        pull = 1 - _share_of_data(np.einsum("kbtd,btd->kbt", observed, predicted))
+        pull = pull.repeat(dimensions).reshape(observed.shape)
         push = -_share_of_data(predicted @ noise.mT)
 
         to_predicted = (pull * observed + push @ noise).sum(axis=0).reshape(-1, dimensions)
@@ -125,17 +140,37 @@ class LogBilinear:
             (noise_rows, push.mT @ predicted),
             (position_rows, embedded.T @ to_predicted),
         ]
-        used = np.zeros(n_rows, bool)
-        for rows, _ in parts:
-            used[rows] = True
-        distinct = np.flatnonzero(used)
-        first_cell = np.empty(n_rows, int)
-        first_cell[distinct] = np.arange(len(distinct)) * dimensions
-        sums = np.zeros(len(distinct) * dimensions, np.float32)
-        for rows, gradients in parts:
-            cells = first_cell.take(rows)[..., None] + np.arange(dimensions)
-            np.add.at(sums, cells.ravel(), gradients.ravel())
-        return distinct, sums.reshape(-1, dimensions)
+        return _summed_by_row(parts, n_rows, dimensions)
+
+
+def _summed_by_row(
+    parts: list[tuple[np.ndarray, np.ndarray]], n_rows: int, dimensions: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows that some parts name, and the sum of the gradients given for each."""
+    used = np.zeros(n_rows, bool)
+    for rows, _ in parts:
+        used[rows] = True
+    distinct = np.flatnonzero(used)
+    # Taken as one complex number, two entries find their cell at the cost of one.
+    kind, width = (np.float32, dimensions) if dimensions % 2 else (np.complex64, dimensions // 2)
+    place = np.empty(n_rows, int)
+    place[distinct] = np.arange(len(distinct))
+    sums = np.zeros(len(distinct) * width, kind)
+    cells = np.arange(len(sums)).reshape(-1, width)
+    for rows, gradients in parts:
+        entries = gradients.astype(np.float32, copy=False).ravel().view(kind)
+        np.add.at(sums, cells.take(place.take(rows), axis=0).ravel(), entries)
+    return distinct, sums.view(np.float32).reshape(-1, dimensions)
+
+
+def _scaled(factors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Each row times its factor. For short rows this is faster than broadcasting."""
+    return factors.repeat(rows.shape[1]).reshape(rows.shape) * rows
+
+
+def _as_items(matrix: np.ndarray) -> np.ndarray:
+    """A view in which each row is one item, and so is copied in one piece."""
+    return matrix.view((np.void, matrix.shape[1] * matrix.itemsize))
 
 
 def _contexts(symbols: np.ndarray) -> np.ndarray:
@@ -153,10 +188,25 @@ def _share_of_data(scores: np.ndarray) -> np.ndarray:
     return 1 / (1 + NOISE_SAMPLES * np.exp(np.minimum(-scores, MAX_SCORE)))
 
 
-def _softmax(
-    predicted: np.ndarray, candidates: np.ndarray, prior: np.ndarray, chosen: np.ndarray
-) -> np.ndarray:
-    """For each predicted vector, the probability of its chosen candidate among them all."""
-    scores = predicted @ candidates.T
-    odds = np.exp(scores.clip(-MAX_SCORE, MAX_SCORE, out=scores), out=scores)
-    return odds[np.arange(len(odds)), chosen] * prior[chosen] / (odds @ prior.astype(np.float32))
+def _runs(keys: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For an order that puts equal keys side by side: a place of each run, and each place's run."""
+    starts = np.diff(keys[order], prepend=-1) != 0
+    run_no = np.empty(len(keys), int)
+    run_no[order] = starts.cumsum() - 1
+    return order[starts], run_no
+
+
+def _total_odds(predicted: np.ndarray, candidates: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """For each predicted vector, the sum of all candidates' odds."""
+    totals, prior = np.empty(len(predicted)), prior.astype(np.float32)
+    for some in _slices(len(predicted)):
+        totals[some] = _bounded_exp(predicted[some] @ candidates.T) @ prior
+    return totals
+
+
+def _bounded_exp(scores: np.ndarray) -> np.ndarray:
+    return np.exp(scores.clip(-MAX_SCORE, MAX_SCORE, out=scores), out=scores)
+
+
+def _slices(length: int) -> list[slice]:
+    return [slice(at, at + SCORED_AT_ONCE) for at in range(0, length, SCORED_AT_ONCE)]
