@@ -26,6 +26,8 @@ STEP_TOKENS = 1_024
 BLOCK_TOKENS, NOISE_SAMPLES = 32, 8
 LEARNING_RATE = 0.15
 SCORED_AT_ONCE = 2_048
+# Sums are shared among so many tokens, which bounds the memory that a very long text takes.
+SHARING_TOKENS = 200_000
 # Keeps exponentials within single precision.
 MAX_SCORE = 30.0
 
@@ -56,16 +58,20 @@ class LogBilinear:
         return cls(frequencies / frequencies.sum(), class_of.astype(np.int16), weights)
 
     def log10_probabilities(self, symbols: np.ndarray) -> np.ndarray:
-        """For a run of whole texts, each symbol's normalised log-probability in its context.
-
-        Nearly all of the work is in the normalising sums. Tokens with the same context share the
-        sum over the classes, and if they are of one class also the sum over its symbols.
-        """
+        """For a run of whole texts, each symbol's normalised log-probability in its context."""
+        contexts, result = _contexts(symbols), np.empty(len(symbols))
+        for some in _slices(len(symbols), SHARING_TOKENS):
+            result[some] = np.log10(self._probabilities(contexts[some], symbols[some]))
+        return result
+
+    def _probabilities(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Nearly all of the work is in the normalising sums. Tokens with the same context share
+        the sum over the classes, and if they are of one class also the sum over its symbols."""
         n_symbols = len(self.unigram)
         class_prior = np.bincount(self.class_of, self.unigram)
         targets = self.weights[n_symbols : 2 * n_symbols]
         class_targets = self.weights[2 * n_symbols :][: len(class_prior)]
-        contexts, classes = _contexts(symbols), self.class_of[symbols]
+        classes = self.class_of[symbols]
 
         context_keys = np.ravel_multi_index(contexts.T, [n_symbols] * CONTEXT)
         by_context = np.argsort(context_keys)
@@ -88,7 +94,7 @@ class LogBilinear:
             for candidates, chosen in ((class_targets, classes), (targets, symbols)):
                 scores = np.einsum("td,td->t", own, candidates.take(chosen[some], axis=0))
                 odds[some] *= _bounded_exp(scores)
-        return np.log10(odds / (over_classes[context_no] * over_members[pair_no]))
+        return odds / (over_classes[context_no] * over_members[pair_no])
 
     def learn(self, symbols: np.ndarray, squares: np.ndarray, rng: np.random.Generator) -> None:
         """Take AdaGrad steps over a run of whole texts. ``squares`` sums each row's gradients."""
@@ -208,5 +214,5 @@ def _bounded_exp(scores: np.ndarray) -> np.ndarray:
     return np.exp(scores.clip(-MAX_SCORE, MAX_SCORE, out=scores), out=scores)
 
 
-def _slices(length: int) -> list[slice]:
-    return [slice(at, at + SCORED_AT_ONCE) for at in range(0, length, SCORED_AT_ONCE)]
+def _slices(length: int, step: int = SCORED_AT_ONCE) -> list[slice]:
+    return [slice(at, at + step) for at in range(0, length, step)]
