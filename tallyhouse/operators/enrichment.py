@@ -41,6 +41,12 @@ def has_org_names(rows: DataFrame) -> bool:
     return set(ORG_NAMES) <= set(rows.columns)
 
 
+def with_org_names(rows: DataFrame, references: References) -> DataFrame:
+    """Add the columns of the org view to flat rows. An unknown org unit gets null names."""
+    names = references.lookup("org_view").withColumnRenamed("orgunituid", "orgunit")
+    return rows.join(names, "orgunit", "left").select(*rows.columns, *ORG_NAMES)
+
+
 def views_to_join(rows: DataFrame) -> list[str]:
     """The views of the references that :func:`to_structured` joins these rows to."""
     return [view for view in _KEYS if not (view == "org_view" and has_org_names(rows))]

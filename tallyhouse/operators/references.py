@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import elements, mechanisms, org_views
-from tallyhouse.scale.sizing import is_broadcast, lookup
+from tallyhouse.scale.sizing import hashed_lookup, is_broadcast, lookup
 from tallyhouse.sources.storage import materialize, run_together
 
 VALIDATION_VIEWS = ("routes", "known_pairs", "known_org_units")
@@ -56,7 +56,7 @@ class References:
         reduced = copy(self)
         reduced._stored = set(self._stored)
         reduced._lookups = dict(self._lookups)
-        reduced._lookups[view] = lookup(self.lookup(view).join(named, key, "left_semi"))
+        reduced._lookups[view] = hashed_lookup(self.lookup(view).join(named, key, "left_semi"))
         return reduced
 
     def store(

@@ -14,7 +14,13 @@ from tallyhouse.operators import enrichment, inbox, intake, rules, validation
 from tallyhouse.operators.enrichment import ORG_NAMES, STRUCTURED_COLUMNS
 from tallyhouse.operators.references import References
 from tallyhouse.scale.sizing import is_broadcast
-from tallyhouse.scale.skew import cluster_bulk_for_write, cluster_for_write
+from tallyhouse.scale.skew import (
+    cluster_bulk_for_write,
+    cluster_for_write,
+    in_ranges,
+    is_large,
+    rough_count,
+)
 from tallyhouse.sources.csv_files import CsvFiles, quarantined
 from tallyhouse.sources.listing import Listing
 from tallyhouse.sources.run_folder import RunFolder, merge_outputs, name_ending
@@ -110,6 +116,23 @@ def check_intake(
     )
 
 
+def cluster_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Cluster rows by ``im``, unless they are so many that each output slices them for itself."""
+    return rows if is_large(n_rows) else cluster_bulk_for_write(rows, "im")
+
+
+def _in_slices(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Bound what a writer has to sort. A site's rows stay together, so that they compress well."""
+    return in_ranges(rows, n_rows, "im", F.xxhash64("orgunit"), F.xxhash64(*FLAT_COLUMNS))
+
+
+def _write_rows(
+    run: RunFolder, output: str, rows: DataFrame, kind: str | None, n_rows: int
+) -> None:
+    """Write an output with a line for each of about ``n_rows`` rows; gzipped if they are many."""
+    run.write_per_mechanism(output, _in_slices(rows, n_rows), kind, gzip=is_large(n_rows))
+
+
 def split(run: RunFolder, rows: DataFrame, references: References) -> None:
     """Write each mechanism's rows to its own output, with the counts and the ids left out."""
     routed = rows.select(*FLAT_COLUMNS).join(references.lookup("routes"), "attributeoptioncombo")
@@ -155,10 +178,16 @@ def deliver_validation(run: RunFolder, checked: DataFrame, exclude_errors: bool
     )
 
 
-def write_imports(run: RunFolder, checked: DataFrame, exclude_errors: bool = True) -> None:
-    """Write each mechanism's rows without errors, or else all of its rows, as its import file."""
+def write_imports(
+    run: RunFolder, checked: DataFrame, exclude_errors: bool = True, n_rows: int | None = None
+) -> None:
+    """Write each mechanism's rows without errors, or else all of its rows, as its import file.
+
+    ``n_rows`` says about how many the checked rows are, which saves counting them.
+    """
+    n_rows = rough_count(checked) if n_rows is None else n_rows
     rows = as_imported(run, checked, exclude_errors)
-    run.write_per_mechanism(IMPORT, rows.select("im", *FLAT_COLUMNS), IMPORT)
+    _write_rows(run, IMPORT, rows.select("im", *FLAT_COLUMNS), IMPORT, n_rows)
 
 
 def as_imported(run: RunFolder, checked: DataFrame, exclude_errors: bool = True) -> DataFrame:
@@ -236,20 +265,26 @@ def summarise_rule_tests(run: RunFolder) -> DataFrame:
     return _summarise(run, "rule_tests", RULE_TESTS, _VIOLATION_TYPES)
 
 
-def enrich(run: RunFolder, imported: DataFrame, references: References) -> DataFrame:
+def enrich(
+    run: RunFolder, imported: DataFrame, references: References, n_rows: int | None = None
+) -> DataFrame:
     """Give import rows their names, write them per mechanism and overall, and return them.
 
-    Where every join is a broadcast, the rows are neither shuffled nor stored: joining the narrow
-    rows for each output costs less than a copy of the wide ones.
+    The wide rows are neither shuffled nor stored: joining the narrow ones for each output costs
+    less. Names make a row six times as long, so the outputs are gzipped if the rows are many.
+    ``n_rows`` says about how many they are, which saves counting them.
     """
-    rows = enrichment.to_structured(imported, references)
-    if not all(map(is_broadcast, map(references.lookup, enrichment.views_to_join(imported)))):
+    n_rows = rough_count(imported) if n_rows is None else n_rows
+    if not (enrichment.has_org_names(imported) or is_broadcast(references.lookup("org_view"))):
         # Import rows are clustered by mechanism, but a shuffle join undoes that.
-        rows = materialize(cluster_bulk_for_write(rows, "im"))
+        placed = enrichment.with_org_names(imported, references)
+        imported = materialize(cluster_if_few(placed, n_rows))
+    rows = enrichment.to_structured(imported, references)
+    sliced = enrichment.to_structured(_in_slices(imported.drop("filename"), n_rows), references)
     run_together(
         run.spark,
-        lambda: run.write_per_mechanism(STRUCTURED, rows.drop("filename"), STRUCTURED),
-        lambda: run.write_exact_text("structured_overall", rows.drop("im")),
+        lambda: run.write_per_mechanism(STRUCTURED, sliced, STRUCTURED, gzip=is_large(n_rows)),
+        lambda: run.write_exact_text("structured_overall", rows.drop("im"), gzip=is_large(n_rows)),
     )
     return rows.drop("im")
 

@@ -12,7 +12,7 @@ from tallyhouse.operators.references import ENRICHMENT_VIEWS, References
 from tallyhouse.plans import submission_steps as steps
 from tallyhouse.queries.defaults import RUN_DATE, RUN_STAMP, rows_and_references, run_folder
 from tallyhouse.queries.shared_sql import ACTIVE, CURRENT_COMBOS, HIERARCHY, IDS, checked
-from tallyhouse.scale.skew import cluster_bulk_for_write, colocate
+from tallyhouse.scale.skew import colocate, rough_count
 from tallyhouse.sources.storage import materialize, run_together
 
 _CHECKED = checked("flat_rows")
@@ -256,17 +256,18 @@ def structured_output(
     """Write the import files and the structured dataset made from them, and return the latter."""
     rows, references = rows_and_references(spark, data_dir, run_date)
     run = run_folder(spark, data_dir, output_dir, stamp, run_date=run_date)
+    n_rows = rough_count(rows)
 
     def write_imports() -> None:
         judged = validation.with_errors(rows, references.for_units_of(rows, "known_org_units"))
-        steps.write_imports(run, cluster_bulk_for_write(judged, "im"))
+        steps.write_imports(run, steps.cluster_if_few(judged, n_rows), n_rows=n_rows)
 
     def store_names() -> References:
         references.store(*ENRICHMENT_VIEWS)
         return references.for_units_of(rows)
 
     _, names = run_together(spark, write_imports, store_names)
-    return steps.enrich(run, steps.read_imports(run), names)
+    return steps.enrich(run, steps.read_imports(run), names, n_rows)
 
 
 STRUCTURED_OUTPUT_SQL = f"""

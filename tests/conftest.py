@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.operators.references import References
+from tallyhouse.plans import merges
 from tallyhouse.queries.defaults import RUN_DATE
 from tallyhouse.scale import skew
 from tallyhouse.session import local_session
@@ -78,6 +79,14 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def small_tasks(monkeypatch) -> None:
+    """Let a hundred rows fill a task, and count the rows of even the smallest input."""
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    for module in (skew, merges):
+        monkeypatch.setattr(module, "ONE_TASK_BYTES", 0)
+
+
 @pytest.fixture
 def plans_run(spark, monkeypatch) -> Iterator[list[str]]:
     """The plan of everything that is written or collected from now on."""
