@@ -6,6 +6,7 @@ All rows are made up.
 from __future__ import annotations
 
 import gzip
+import re
 from itertools import product
 from pathlib import Path
 
@@ -74,3 +75,15 @@ def test_large_structured_outputs_are_gzipped_and_whole(spark, busy_dir, tmp_pat
     assert bag(spark.read.csv(str(run / "structured_overall"), header=True)) == bag(rows)
     merged = merge_outputs(spark, run / "structured", RUN_STAMP, "structured")
     assert bag(merged.drop("im")) == bag(rows.drop("filename"))
+
+
+def widths_by_org_unit(plans: list[str]) -> set[int]:
+    """The widths of the shuffles by org unit that adaptive execution may not narrow."""
+    fixed = r"hashpartitioning\(orgunit#\d+, (\d+)\), REPARTITION_BY_NUM"
+    return set(map(int, re.findall(fixed, "".join(plans))))
+
+
+def test_rules_are_tested_in_tasks_sized_by_the_rows(spark, busy_dir, plans_run):
+    summary = validation.merge_rule_tests(spark, busy_dir)
+    assert_matches_sql(summary, busy_dir, validation.MERGE_RULE_TESTS_SQL)
+    assert widths_by_org_unit(plans_run) == {12}
