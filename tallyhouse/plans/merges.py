@@ -16,11 +16,20 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import ColumnOrName, as_column, full_match
 from tallyhouse.layout import ARRIVAL_ORDER, CELL_IDS, DELIVERY_ORDER, REPORT_IDS
 from tallyhouse.operators import cells, revisions
-from tallyhouse.scale.sizing import distinct_labels, is_small, lookup, measured
+from tallyhouse.scale.sizing import (
+    distinct_labels,
+    hashed_lookup,
+    is_broadcast,
+    is_small,
+    lookup,
+    measured,
+)
 from tallyhouse.scale.skew import (
     ONE_TASK_BYTES,
+    census,
     has_many_tasks,
-    hot_condition,
+    in_ranges,
+    is_large,
     join_null_safe,
     sortable,
 )
@@ -35,6 +44,8 @@ BY_PERIOD = FoldersBy("period", PARTITIONED_QUARTERS)
 BY_EXPECTED_PERIOD = FoldersBy("expected_period", PARTITIONED_QUARTERS)
 # A partition is rewritten once this share of its rows has been displaced.
 MAX_DISPLACED_SHARE = 0.25
+# These decide the partition of a stored row, and a file has few of their values.
+_FILED_BY = ("period", "attributeoptioncombo")
 
 
 def by_quarter_and(warehouse: Warehouse, period: ColumnOrName, key: str) -> Column:
@@ -67,11 +78,13 @@ def quarantine(
     return warehouse.stage(Write(table, new, "append", partition, shuffle, by))
 
 
-def site_reports_of(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """The site reports of a batch, and whether one org unit is hot, both from one scan of it."""
+def site_reports_of(rows: DataFrame) -> tuple[DataFrame, int, bool]:
+    """A batch's site reports, its rough count and whether one org unit is hot, from one scan."""
     reports = measured(rows.groupBy(*REPORT_IDS).count())
-    is_even = is_small(rows, ONE_TASK_BYTES) or hot_condition(reports, ["orgunit"], "count") is None
-    return reports, not is_even
+    if is_small(rows, ONE_TASK_BYTES):
+        return reports, 0, False
+    n_rows, hot = census(reports, ["orgunit"], "count")
+    return reports, n_rows, hot is not None
 
 
 @dataclass(frozen=True)
@@ -106,16 +119,24 @@ class RevisedTable:
         return self._in_force(self.warehouse.read(self.log), lambda named: named).drop("replaces")
 
     def with_stored(self, incoming: DataFrame, reports: DataFrame) -> DataFrame:
-        """The incoming rows and the stored ones of their site ``reports``, which are ``stored``."""
+        """The incoming rows and the stored ones of their site ``reports``, which are ``stored``.
+
+        Reports too many to broadcast bring along all stored rows of their mechanisms and periods,
+        since picking out their own would take a shuffle of whole partitions.
+        """
         marked = incoming.withColumn("stored", F.lit(False))
         if self.log not in self.warehouse:
             return marked
         held = self.warehouse.read(self.log, distinct_labels(reports, self.partition))
-        rivals = held.join(lookup(reports), list(REPORT_IDS), "left_semi")
+        keys, named = REPORT_IDS, lookup(reports)
+        if not is_broadcast(named):
+            keys, named = _FILED_BY, lookup(reports.select(*_FILED_BY).distinct())
+        rivals = held.join(named, list(keys), "left_semi")
         return marked.union(rivals.select(*incoming.columns, F.lit(True)))
 
-    def append(self, winners: DataFrame) -> Write:
-        shuffle = has_many_tasks(self.warehouse.spark)
+    def append(self, winners: DataFrame, clustered: bool = False) -> Write:
+        """Add rows. If ``clustered`` by period and mechanism, they need no further shuffle."""
+        shuffle = has_many_tasks(self.warehouse.spark) and not clustered
         return Write(self.log, winners, "append", self.partition, shuffle, BY_PERIOD)
 
     def compact(
@@ -144,7 +165,7 @@ class RevisedTable:
         return [row.key for row in shares.where(F.col("share") > MAX_DISPLACED_SHARE).collect()]
 
     def _in_force(
-        self, rows: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lookup
+        self, rows: DataFrame, prepare: Callable[[DataFrame], DataFrame] = hashed_lookup
     ) -> DataFrame:
         # A row displaces only within its period. Joining on that carries a filter to both sides.
         others = [f"replaces.{name}" for name in self.identity if name != "period"]
@@ -164,7 +185,7 @@ def site_report_table(warehouse: Warehouse) -> RevisedTable:
 
 def changed_cells(table: RevisedTable, usable: DataFrame) -> DataFrame:
     """The cells that usable rows insert or update. ``replaces`` also holds the old ``value``."""
-    reports, is_skewed = site_reports_of(usable)
+    reports, _, is_skewed = site_reports_of(usable)
     rows = table.with_stored(usable, reports)
     rows = rows if is_skewed else rows.repartition("orgunit")
     return _winners(rows, CELL_IDS, (*ARRIVAL_ORDER, "value")).select(
@@ -192,15 +213,16 @@ def merge_cells(warehouse: Warehouse, batch: DataFrame) -> None:
 def replace_site_reports(warehouse: Warehouse, batch: DataFrame) -> None:
     """Let each site report in a batch of whole files replace an older one of the same site."""
     table, rows = site_report_table(warehouse), revisions.report_rows(batch)
-    reports, is_skewed = site_reports_of(rows)
+    reports, n_rows, is_skewed = site_reports_of(rows)
     deliveries = table.with_stored(rows.select(*table.identity), reports)
     # A delivery has many rows, and hashing them down to one is far cheaper than sorting them.
     deliveries = deliveries.groupBy(*table.identity).agg(F.bool_or("stored").alias("stored"))
     winners = _winners(deliveries, REPORT_IDS, (*DELIVERY_ORDER, *REPORT_IDS))
-    replacing = lookup(winners.select("new.*", "replaces"))
-    placed = rows if is_skewed else rows.repartition("orgunit")
-    newer = placed.join(replacing, list(table.identity))
-    staged = warehouse.stage(table.append(newer.select(*rows.columns, "replaces").distinct()))
+    replacing = hashed_lookup(winners.select("new.*", "replaces"))
+    placed = rows if is_skewed or is_large(n_rows) else rows.repartition("orgunit")
+    newer = placed.join(replacing, list(table.identity)).select(*rows.columns, "replaces")
+    newer = in_ranges(newer, n_rows, *_FILED_BY, "file_id", "line_no")
+    staged = warehouse.stage(table.append(newer.distinct(), clustered=is_large(n_rows)))
     warehouse.commit(staged)
     table.compact(staged.staged_folders)
 

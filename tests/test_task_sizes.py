@@ -10,12 +10,16 @@ import re
 from itertools import product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.plans import merges
 from tallyhouse.queries import validation
 from tallyhouse.queries.defaults import RUN_STAMP
 from tallyhouse.scale import sizing, skew
 from tallyhouse.sources.run_folder import merge_outputs
+from tallyhouse.sources.tables import Tables
+from tallyhouse.sources.warehouse import Warehouse
 from tests.plain_tables import PLAIN_REFERENCES, org_unit, submitted
 from tests.support import assert_matches_sql, bag, plan_of, settings, write_tables
 
@@ -87,3 +91,19 @@ def test_rules_are_tested_in_tasks_sized_by_the_rows(spark, busy_dir, plans_run)
     summary = validation.merge_rule_tests(spark, busy_dir)
     assert_matches_sql(summary, busy_dir, validation.MERGE_RULE_TESTS_SQL)
     assert widths_by_org_unit(plans_run) == {12}
+
+
+def most_rows_in_a_file(warehouse: Path) -> int:
+    return max(pq.read_metadata(part).num_rows for part in warehouse.rglob("part-*.parquet"))
+
+
+@pytest.mark.parametrize("threshold", ["10m", "1"])
+def test_site_reports_are_replaced_in_bounded_tasks(spark, busy_dir, tmp_path, threshold):
+    rows, warehouse = Tables(spark, busy_dir)["flat_rows"], Warehouse(spark, tmp_path)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        merges.replace_site_reports(warehouse, rows.where("file_id = 2"))
+        assert most_rows_in_a_file(tmp_path) <= MOST_ROWS
+        merges.replace_site_reports(warehouse, rows)
+    newest = [(min(line_no // 8, 3), line_no) for line_no in range(8, len(CELLS))]
+    stored = merges.site_report_table(warehouse).read()
+    assert bag(stored, "file_id", "line_no") == dict.fromkeys(newest, 1)
