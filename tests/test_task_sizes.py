@@ -107,3 +107,9 @@ def test_site_reports_are_replaced_in_bounded_tasks(spark, busy_dir, tmp_path, t
     newest = [(min(line_no // 8, 3), line_no) for line_no in range(8, len(CELLS))]
     stored = merges.site_report_table(warehouse).read()
     assert bag(stored, "file_id", "line_no") == dict.fromkeys(newest, 1)
+
+
+def test_repeats_are_counted_in_tasks_sized_by_the_rows(spark, busy_dir):
+    delta = validation.validation_delta(spark, busy_dir)
+    assert widths_by_org_unit([plan_of(delta)]) == {12}
+    assert_matches_sql(delta, busy_dir, validation.VALIDATION_DELTA_SQL)
