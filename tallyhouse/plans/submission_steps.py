@@ -136,17 +136,18 @@ def _write_rows(
 def split(run: RunFolder, rows: DataFrame, references: References) -> None:
     """Write each mechanism's rows to its own output, with the counts and the ids left out."""
     routed = rows.select(*FLAT_COLUMNS).join(references.lookup("routes"), "attributeoptioncombo")
+    n_rows = rough_count(rows)
     run_together(
         run.spark,
-        lambda: write_split(run, cluster_bulk_for_write(routed, "im")),
+        lambda: write_split(run, cluster_if_few(routed, n_rows), n_rows),
         lambda: run.write_csv("split_counts", intake.split_counts(rows, references)),
         lambda: run.write_csv("checks/invalid_partners", intake.invalid_partners(rows, references)),
     )
 
 
-def write_split(run: RunFolder, routed: DataFrame) -> None:
-    """Write rows that have an ``im`` to one output per mechanism, as they were submitted."""
-    run.write_per_mechanism("split", routed.select("im", *FLAT_COLUMNS))
+def write_split(run: RunFolder, routed: DataFrame, n_rows: int) -> None:
+    """Write about ``n_rows`` rows that have an ``im`` to one output per mechanism, as submitted."""
+    _write_rows(run, "split", routed.select("im", *FLAT_COLUMNS), None, n_rows)
 
 
 def read_split(run: RunFolder) -> DataFrame:
@@ -157,14 +158,14 @@ def read_split(run: RunFolder) -> DataFrame:
 def store_checked(
     run: RunFolder, rows: DataFrame, references: References, org_names: bool = False
 ) -> DataFrame:
-    """Validate once, and store the rows so that the large outputs need no shuffle of their own.
+    """Validate once, and store the rows. If they are few, no output needs a shuffle of its own.
 
     With ``org_names`` they take their places' names along from the shuffle that validation needs.
     """
     flags, names = (*validation.ERRORS, *validation.WARNINGS), ORG_NAMES if org_names else ()
     checked = validation.check_rows(rows, references, org_names)
     checked = checked.select("im", "file_id", "line_no", *FLAT_COLUMNS, *flags, *names)
-    return run.write_table("checked", cluster_bulk_for_write(checked, "im"))
+    return run.write_table("checked", cluster_if_few(checked, rough_count(rows)))
 
 
 def deliver_validation(run: RunFolder, checked: DataFrame, exclude_errors: bool = True) -> None:
