@@ -183,14 +183,19 @@ def site_report_table(warehouse: Warehouse) -> RevisedTable:
     return RevisedTable(warehouse, "site_reports", (*REPORT_IDS, *DELIVERY_ORDER))
 
 
-def changed_cells(table: RevisedTable, usable: DataFrame) -> DataFrame:
-    """The cells that usable rows insert or update. ``replaces`` also holds the old ``value``."""
-    reports, _, is_skewed = site_reports_of(usable)
+def changed_cells(table: RevisedTable, usable: DataFrame) -> Write:
+    """Append the cells that usable rows insert or update. ``replaces`` has the old value too."""
+    reports, n_rows, is_skewed = site_reports_of(usable)
     rows = table.with_stored(usable, reports)
-    rows = rows if is_skewed else rows.repartition("orgunit")
-    return _winners(rows, CELL_IDS, (*ARRIVAL_ORDER, "value")).select(
+    if clustered := is_large(n_rows) and not is_skewed:
+        # One shuffle brings together both the versions of a cell and the cells of a partition.
+        rows = in_ranges(rows, n_rows + rows.where("stored").count(), *_FILED_BY, "orgunit")
+    elif not is_skewed:
+        rows = rows.repartition("orgunit")
+    winners = _winners(rows, CELL_IDS, (*ARRIVAL_ORDER, "value")).select(
         *CELL_IDS, "new.value", *[f"new.{name}" for name in ARRIVAL_ORDER], "replaces"
     )
+    return table.append(winners, clustered)
 
 
 def merge_cells(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -203,7 +208,7 @@ def merge_cells(warehouse: Warehouse, batch: DataFrame) -> None:
     layout = by_quarter_and(warehouse, "expected_period", "file_id"), BY_EXPECTED_PERIOD
     winners, set_aside = run_together(
         warehouse.spark,
-        lambda: warehouse.stage(table.append(changed_cells(table, cells.usable_rows(batch)))),
+        lambda: warehouse.stage(changed_cells(table, cells.usable_rows(batch))),
         lambda: quarantine(warehouse, UNUSABLE_ROWS_TABLE, unusable, table.identity, *layout),
     )
     warehouse.commit(winners, set_aside)

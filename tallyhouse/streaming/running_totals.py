@@ -34,7 +34,7 @@ def keep_totals(
 
     def changes(batch: DataFrame) -> list[Write]:
         counted.compact(touched)
-        merge = warehouse.stage(counted.append(changed_cells(counted, batch)))
+        merge = warehouse.stage(changed_cells(counted, batch))
         touched[:] = merge.staged_folders
         differences = merge.rows.select(
             *_GROUP,

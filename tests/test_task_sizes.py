@@ -13,6 +13,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.operators.cells import current_cells, usable_rows
 from tallyhouse.plans import merges
 from tallyhouse.queries import validation
 from tallyhouse.queries.defaults import RUN_STAMP
@@ -113,3 +114,20 @@ def test_repeats_are_counted_in_tasks_sized_by_the_rows(spark, busy_dir):
     delta = validation.validation_delta(spark, busy_dir)
     assert widths_by_org_unit([plan_of(delta)]) == {12}
     assert_matches_sql(delta, busy_dir, validation.VALIDATION_DELTA_SQL)
+
+
+def test_a_large_batch_of_cells_is_merged_in_one_shuffle(spark, busy_dir, tmp_path):
+    rows, warehouse = Tables(spark, busy_dir)["flat_rows"], Warehouse(spark, tmp_path)
+    table = merges.cell_table(warehouse)
+    merges.merge_cells(warehouse, rows.where("file_id = 2"))
+    assert most_rows_in_a_file(tmp_path) <= MOST_ROWS
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        write = merges.changed_cells(table, usable_rows(rows))
+        shuffles = re.findall(r"\bExchange (\w+)\((.*)", plan_of(write.rows))
+    # The other shuffle only counts the batch's site reports.
+    assert [kind for kind, _ in shuffles] == ["rangepartitioning", "hashpartitioning"]
+    assert not write.shuffle and "dataelement" not in shuffles[1][1]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        merges.merge_cells(warehouse, rows.where("file_id = 3"))
+    merges.merge_cells(warehouse, rows)
+    assert bag(table.read()) == bag(current_cells(rows))
