@@ -17,7 +17,7 @@ from tallyhouse.operators.id_schemes import IdSchemes
 from tallyhouse.operators.references import ENRICHMENT_VIEWS, VALIDATION_VIEWS, References
 from tallyhouse.plans import submission_steps as steps
 from tallyhouse.scale.sizing import is_broadcast
-from tallyhouse.scale.skew import rough_count
+from tallyhouse.scale.skew import colocate_if_large, rough_count
 from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.listing import Listing
 from tallyhouse.sources.run_folder import RunFolder, is_stamp
@@ -158,10 +158,10 @@ class SubmissionRun:
 
     def _deliver(self) -> None:
         checked = self.folder.read_table("checked")
-        n_rows = rough_count(checked)
+        n_rows, by_site = rough_count(checked), colocate_if_large(checked, "orgunit")
         run_together(
             self.spark,
-            lambda: steps.write_rule_tests(self.folder, checked, self.references),
+            lambda: steps.write_rule_tests(self.folder, by_site, self.references),
             lambda: steps.deliver_validation(self.folder, checked, self.options.exclude_errors),
             lambda: steps.write_split(self.folder, validation.routed_rows(checked), n_rows),
             lambda: steps.write_tests(self.folder, validation.findings(checked)),
