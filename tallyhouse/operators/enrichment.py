@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.elements import current_combos, element_view, one_row_per_pair
 from tallyhouse.operators.org_views import PLACE_COLUMNS
 from tallyhouse.operators.references import References
-from tallyhouse.scale.sizing import lookup
+from tallyhouse.scale.sizing import hashed_lookup, lookup
 
 _IDS = ("orgunit", "attributeoptioncombo", "dataelement", "categoryoptioncombo")
 _KEYS = {
@@ -87,7 +87,7 @@ class Labeller:
         names = one_row_per_pair(element_view(combos)).toDF(
             "dataelement", "categoryoptioncombo", "element_name", "combo_name"
         )
-        self._units, self._codes, self._names = lookup(units), lookup(codes), lookup(names)
+        self._units, self._codes, self._names = hashed_lookup(units), lookup(codes), lookup(names)
 
     def label(self, rows: DataFrame) -> DataFrame:
         labels = ("orgunit_name", "country", "mech_code", "element_name", "combo_name")

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.layout import FLAT_COLUMNS
 from tallyhouse.operators.enrichment import Labeller
 from tallyhouse.plans.merges import BY_EXPECTED_PERIOD, by_quarter_and
-from tallyhouse.scale.sizing import distinct_labels, lookup
-from tallyhouse.scale.skew import colocate, has_many_tasks
+from tallyhouse.scale.sizing import distinct_labels, hashed_lookup, lookup
+from tallyhouse.scale.skew import colocate, has_many_tasks, in_ranges, is_large, rough_count
 from tallyhouse.sources.warehouse import Warehouse, Write
 from tallyhouse.streaming import runner
 
@@ -35,13 +35,18 @@ def label_rows(
 
     def changes(batch: DataFrame) -> list[Write]:
         warehouse.compact(TABLE, partition, by=BY_EXPECTED_PERIOD)
-        lines = colocate(batch, "orgunit")
+        n_rows = rough_count(batch)
+        lines = batch if is_large(n_rows) else colocate(batch, "orgunit")
         if TABLE in warehouse:
             stored = warehouse.read(TABLE, distinct_labels(batch, partition)).select(*_LINE)
             seen = stored.join(lookup(batch.select("file_id").distinct()), "file_id", "left_semi")
-            lines = lines.join(lookup(seen), _LINE, "left_anti")
-        labelled = labeller.label(lines.distinct())
-        shuffle = has_many_tasks(warehouse.spark)
+            lines = lines.join(hashed_lookup(seen), _LINE, "left_anti")
+        if is_large(n_rows):
+            # One shuffle brings together both the copies of a line and the lines of a partition.
+            ranged = in_ranges(labeller.label(lines), n_rows, "expected_period", *_LINE)
+            labelled, shuffle = ranged.distinct(), False
+        else:
+            labelled, shuffle = labeller.label(lines.distinct()), has_many_tasks(warehouse.spark)
         return [Write(TABLE, labelled, "append", partition, shuffle, BY_EXPECTED_PERIOD)]
 
     needed = stream.select(*_LINE, "expected_period", *FLAT_COLUMNS)
