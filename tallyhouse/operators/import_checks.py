@@ -13,6 +13,7 @@ from tallyhouse.functions.text import listed, names_that_hold
 from tallyhouse.operators import rules, validation
 from tallyhouse.operators.quality import PLACEMENT_FAULTS, with_placement_faults
 from tallyhouse.operators.references import References
+from tallyhouse.scale.skew import colocate_if_large
 from tallyhouse.sources.storage import materialize
 
 # For each kind of export, its id columns and the flat-file columns that they list.
@@ -29,20 +30,20 @@ def file_findings(flat_rows: DataFrame, references: References) -> DataFrame:
     Errors, warnings, misplaced reports and broken validation rules all count against a file.
     """
     tables = references.tables
-    checked = materialize(validation.check_rows(flat_rows, references))
+    placement = (tables["org_units"], tables["org_levels"], tables["mechanisms"])
+    needed = flat_rows.drop("file_name", "line_no", "received_at")
+    # Placement is judged while the rows still lie by org unit, which saves that join a shuffle.
+    judged = with_placement_faults(validation.check_rows(needed, references), *placement)
+    checked = materialize(judged)
 
     row_checks = (*validation.ERRORS, *validation.WARNINGS, *PLACEMENT_FAULTS)
-    placement = (tables["org_units"], tables["org_levels"], tables["mechanisms"])
-    counts = (
-        with_placement_faults(checked, *placement)
-        .groupBy("file_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            *[F.count_if(check).alias(f"n_{check}") for check in row_checks],
-        )
+    counts = checked.groupBy("file_id").agg(
+        F.count("*").alias("n_rows"),
+        *[F.count_if(check).alias(f"n_{check}") for check in row_checks],
     )
+    imported = colocate_if_large(validation.import_rows(checked), "orgunit")
     broken = (
-        rules.violations(validation.import_rows(checked), tables["validation_rules"])
+        rules.violations(imported, tables["validation_rules"])
         .groupBy("file_id")
         .agg(F.count("*").alias("n_rule_violation"))
     )

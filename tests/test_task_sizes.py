@@ -150,3 +150,11 @@ def test_a_large_batch_is_labelled_once_in_bounded_tasks(spark, busy_dir, tmp_pa
     stored = labelled_rows.labelled_rows(warehouse)
     assert bag(stored, "file_id", "line_no", "orgunit_name") == dict.fromkeys(lines, 1)
     assert most_rows_in_a_file(tmp_path / "stored") <= MOST_ROWS
+
+
+def test_file_findings_are_the_same_in_tasks_sized_by_the_rows(spark, busy_dir, monkeypatch):
+    findings = validation.file_findings(spark, busy_dir)
+    assert widths_by_org_unit([plan_of(findings)]) == {12}
+    assert "at_site_level" not in plan_of(findings)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", len(ROWS))
+    assert bag(findings) == bag(validation.file_findings(spark, busy_dir))
