@@ -218,7 +218,7 @@ def deliver_marked_imports(run: RunFolder, checked: DataFrame, keep_errors: bool
     )
     run_together(
         run.spark,
-        partial(run.write_per_mechanism, "marked_import", marked, IMPORT),
+        partial(_write_rows, run, "marked_import", marked, IMPORT, rough_count(checked)),
         partial(write_messages, run, checked),
         partial(run.write_csv, "error_counts", counts),
     )

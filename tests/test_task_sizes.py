@@ -158,3 +158,9 @@ def test_file_findings_are_the_same_in_tasks_sized_by_the_rows(spark, busy_dir,
     assert "at_site_level" not in plan_of(findings)
     monkeypatch.setattr(skew, "ROWS_PER_TASK", len(ROWS))
     assert bag(findings) == bag(validation.file_findings(spark, busy_dir))
+
+
+def test_large_marked_imports_are_gzipped_and_read_back_whole(spark, busy_dir, tmp_path):
+    rows = validation.import_rows_with_errors(spark, busy_dir, str(tmp_path))
+    assert_matches_sql(rows, busy_dir, validation.IMPORT_ROWS_WITH_ERRORS_SQL)
+    assert_in_small_gzipped_parts(tmp_path / RUN_STAMP / "marked_import")
