@@ -164,3 +164,10 @@ def test_large_marked_imports_are_gzipped_and_read_back_whole(spark, busy_dir, t
     rows = validation.import_rows_with_errors(spark, busy_dir, str(tmp_path))
     assert_matches_sql(rows, busy_dir, validation.IMPORT_ROWS_WITH_ERRORS_SQL)
     assert_in_small_gzipped_parts(tmp_path / RUN_STAMP / "marked_import")
+
+
+def test_import_rows_are_checked_and_written_in_bounded_tasks(spark, busy_dir, tmp_path, plans_run):
+    rows = validation.validate_submissions(spark, busy_dir, str(tmp_path))
+    assert_matches_sql(rows, busy_dir, validation.VALIDATE_SUBMISSIONS_SQL)
+    assert widths_by_org_unit(plans_run) == {12}
+    assert_in_small_gzipped_parts(tmp_path / RUN_STAMP / "import")
