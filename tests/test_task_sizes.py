@@ -171,3 +171,9 @@ def test_import_rows_are_checked_and_written_in_bounded_tasks(spark, busy_dir, t
     assert_matches_sql(rows, busy_dir, validation.VALIDATE_SUBMISSIONS_SQL)
     assert widths_by_org_unit(plans_run) == {12}
     assert_in_small_gzipped_parts(tmp_path / RUN_STAMP / "import")
+
+
+def test_offending_rows_are_found_in_tasks_sized_by_the_rows(spark, busy_dir, plans_run):
+    found = validation.validation_tests(spark, busy_dir)
+    assert_matches_sql(found, busy_dir, validation.VALIDATION_TESTS_SQL)
+    assert widths_by_org_unit(plans_run) == {12}
