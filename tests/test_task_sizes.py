@@ -177,3 +177,9 @@ def test_offending_rows_are_found_in_tasks_sized_by_the_rows(spark, busy_dir, pl
     found = validation.validation_tests(spark, busy_dir)
     assert_matches_sql(found, busy_dir, validation.VALIDATION_TESTS_SQL)
     assert widths_by_org_unit(plans_run) == {12}
+
+
+def test_messages_are_counted_in_tasks_sized_by_the_rows(spark, busy_dir, plans_run):
+    summary = validation.merge_messages(spark, busy_dir)
+    assert_matches_sql(summary.drop("example"), busy_dir, validation.MESSAGE_COUNTS_SQL)
+    assert widths_by_org_unit(plans_run) == {12}
