@@ -15,6 +15,7 @@ import pytest
 
 from tallyhouse.operators.cells import current_cells, usable_rows
 from tallyhouse.plans import merges
+from tallyhouse.plans.published_load import load_published_files, read_published
 from tallyhouse.queries import validation
 from tallyhouse.queries.defaults import RUN_STAMP
 from tallyhouse.scale import sizing, skew
@@ -23,7 +24,7 @@ from tallyhouse.sources.tables import Tables
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import labelled_rows, runner
 from tests.plain_tables import PLAIN_REFERENCES, org_unit, submitted
-from tests.support import assert_matches_sql, bag, plan_of, settings, write_tables
+from tests.support import assert_matches_sql, bag, plan_of, settings, write_files, write_tables
 
 pytestmark = pytest.mark.usefixtures("small_tasks")
 
@@ -183,3 +184,18 @@ def test_messages_are_counted_in_tasks_sized_by_the_rows(spark, busy_dir, plans_
     summary = validation.merge_messages(spark, busy_dir)
     assert_matches_sql(summary.drop("example"), busy_dir, validation.MESSAGE_COUNTS_SQL)
     assert widths_by_org_unit(plans_run) == {12}
+
+
+def load_estimates(warehouse: Warehouse, folder: Path, header: str, record: str) -> None:
+    """Load a release of a thousand records, each with its number filled in."""
+    lines = [header, *[record.format(number) for number in range(1_000)]]
+    patterns = {"PSNU_IM": "areas", "Site_IM": "sites", "NAT_SUBNAT": "estimates"}
+    load_published_files(write_files(folder, {"estimates": "\n".join(lines)}), patterns, warehouse)
+
+
+def test_a_long_release_is_stored_in_bounded_tasks(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "stored")
+    load_estimates(warehouse, tmp_path / "first", "fiscal_year\tcountry\tqtr1", "2024\tLand\t{}")
+    stored = bag(read_published(warehouse), "fiscal_year", "qtr1")
+    assert stored == {(2024, number): 1 for number in range(1_000)}
+    assert most_rows_in_a_file(tmp_path / "stored") <= MOST_ROWS
