@@ -199,3 +199,12 @@ def test_a_long_release_is_stored_in_bounded_tasks(spark, tmp_path):
     stored = bag(read_published(warehouse), "fiscal_year", "qtr1")
     assert stored == {(2024, number): 1 for number in range(1_000)}
     assert most_rows_in_a_file(tmp_path / "stored") <= MOST_ROWS
+
+
+def test_rows_that_outlast_a_refused_layout_are_stored_in_bounded_tasks(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "stored")
+    load_estimates(warehouse, tmp_path / "first", "country\tqtr1\taward", "Land\t{0}\tA{0}")
+    load_estimates(warehouse, tmp_path / "second", "countryname\tqtr1", "Elsewhere\t{}")
+    stored = bag(read_published(warehouse), "country", "qtr1", "award")
+    assert stored == {("Land", number, f"A{number}"): 1 for number in range(1_000)}
+    assert most_rows_in_a_file(tmp_path / "stored") <= MOST_ROWS
