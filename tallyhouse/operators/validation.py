@@ -16,6 +16,7 @@ from tallyhouse.functions.numbers import as_number, is_number
 from tallyhouse.functions.text import is_blank, listed, names_that_hold
 from tallyhouse.layout import CELL_IDS, FLAT_COLUMNS
 from tallyhouse.operators.references import References
+from tallyhouse.scale.sizing import hashed
 from tallyhouse.scale.skew import flag_repeats
 
 ERRORS = (
@@ -53,7 +54,7 @@ def with_errors(rows: DataFrame, references: References, org_names: bool = False
     With ``org_names`` the join that finds a row's org unit also brings the columns of the org view.
     """
     pairs = references.lookup("known_pairs").withColumn("pair_found", F.lit(True))
-    units = references.lookup("org_view" if org_names else "known_org_units")
+    units = hashed(references.lookup("org_view" if org_names else "known_org_units"))
     units = units.withColumnRenamed("orgunituid", "orgunit")
     looked_up = (
         rows.join(units.withColumn("unit_found", F.lit(True)), "orgunit", "left")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import gzip
 import re
+from collections.abc import Iterator
 from itertools import product
 from pathlib import Path
 
@@ -208,3 +209,20 @@ def test_rows_that_outlast_a_refused_layout_are_stored_in_bounded_tasks(spark, t
     stored = bag(read_published(warehouse), "country", "qtr1", "award")
     assert stored == {("Land", number, f"A{number}"): 1 for number in range(1_000)}
     assert most_rows_in_a_file(tmp_path / "stored") <= MOST_ROWS
+
+
+@pytest.fixture
+def large_tree_dir(spark, busy_dir) -> Iterator[str]:
+    """The same tables, where the org ids, about a kilobyte, are too many to broadcast."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "512"}):
+        yield busy_dir
+
+
+def joins_by_org_unit(plans: list[str]) -> set[str]:
+    return set(re.findall(r"(\w+)Join \[orgunit#\d+\]", "".join(plans)))
+
+
+def test_import_rows_meet_a_large_org_tree_without_a_second_sort(spark, large_tree_dir, plans_run):
+    rows = validation.validate_submissions(spark, large_tree_dir)
+    assert_matches_sql(rows, large_tree_dir, validation.VALIDATE_SUBMISSIONS_SQL)
+    assert joins_by_org_unit(plans_run) == {"ShuffledHash"}
