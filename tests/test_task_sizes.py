@@ -226,3 +226,9 @@ def test_import_rows_meet_a_large_org_tree_without_a_second_sort(spark, large_tr
     rows = validation.validate_submissions(spark, large_tree_dir)
     assert_matches_sql(rows, large_tree_dir, validation.VALIDATE_SUBMISSIONS_SQL)
     assert joins_by_org_unit(plans_run) == {"ShuffledHash"}
+
+
+def test_findings_meet_a_large_org_tree_without_a_second_sort(spark, large_tree_dir, plans_run):
+    found = validation.validation_tests(spark, large_tree_dir)
+    assert_matches_sql(found, large_tree_dir, validation.VALIDATION_TESTS_SQL)
+    assert joins_by_org_unit(plans_run) == {"ShuffledHash"}
