@@ -232,3 +232,9 @@ def test_findings_meet_a_large_org_tree_without_a_second_sort(spark, large_tree_
     found = validation.validation_tests(spark, large_tree_dir)
     assert_matches_sql(found, large_tree_dir, validation.VALIDATION_TESTS_SQL)
     assert joins_by_org_unit(plans_run) == {"ShuffledHash"}
+
+
+def test_messages_meet_a_large_org_tree_without_a_second_sort(spark, large_tree_dir, plans_run):
+    summary = validation.merge_messages(spark, large_tree_dir)
+    assert_matches_sql(summary.drop("example"), large_tree_dir, validation.MESSAGE_COUNTS_SQL)
+    assert joins_by_org_unit(plans_run) == {"ShuffledHash"}
