@@ -241,9 +241,17 @@ def summarise_messages(run: RunFolder) -> DataFrame:
 
 
 def write_tests(run: RunFolder, findings: DataFrame) -> None:
-    """Write the offending rows of each check, one output per mechanism and check that has any."""
+    """Write the offending rows of each check, one output per mechanism and check that has any.
+
+    One mistake, such as a wrong period, may flag all rows of a mechanism. A writer sorts what it
+    gets, so many findings are cut into tasks by their number, not by their compressed size.
+    """
     named = findings.withColumn("kind", F.concat(F.lit(TEST_PREFIX), "test")).drop("test")
-    run.write_per_mechanism("tests", cluster_for_write(named, "im", "kind"))
+    if is_large(n_rows := rough_count(findings)):
+        clustered = in_ranges(named, n_rows, "im", "kind", "file_id", "line_no")
+    else:
+        clustered = cluster_for_write(named, "im", "kind")
+    run.write_per_mechanism("tests", clustered)
 
 
 def write_rule_tests(run: RunFolder, checked: DataFrame, references: References) -> None:

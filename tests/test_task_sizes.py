@@ -181,6 +181,17 @@ def test_offending_rows_are_found_in_tasks_sized_by_the_rows(spark, busy_dir, pl
     assert widths_by_org_unit(plans_run) == {12}
 
 
+def test_a_check_that_flags_every_row_is_written_by_bounded_tasks(spark, tmp_path):
+    rows = [submitted(1, line_no, "junk", 1) for line_no in range(1_200)]
+    data_dir = write_tables(tmp_path, PLAIN_REFERENCES | {"flat_rows": rows})
+    found = validation.validation_tests(spark, data_dir, str(tmp_path / "out"))
+    assert_matches_sql(found, data_dir, validation.VALIDATION_TESTS_SQL)
+    parts = (tmp_path / "out" / RUN_STAMP / "tests").rglob("part-*")
+    n_written = [len(part.read_text().splitlines()) - 1 for part in parts]
+    assert sum(n_written) == found.count() >= len(rows)
+    assert max(n_written) <= MOST_ROWS
+
+
 def test_messages_are_counted_in_tasks_sized_by_the_rows(spark, busy_dir, plans_run):
     summary = validation.merge_messages(spark, busy_dir)
     assert_matches_sql(summary.drop("example"), busy_dir, validation.MESSAGE_COUNTS_SQL)
