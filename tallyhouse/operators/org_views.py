@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.levels import LEVEL_LABELS, labelled_levels, labels_at
-from tallyhouse.scale.sizing import broadcast_if_small, lookup
+from tallyhouse.scale.sizing import broadcast_if_small, is_small, lookup, measured
 
 PLACE_COLUMNS = ("psnuuid", "psnu", "communityuid", "community", "facilityuid", "facility")
 
@@ -105,6 +105,11 @@ def place_org_units(
         F.col("orgunit_parent_uid").alias("grandparent_uid"),
         F.col("orgunit_parent_name").alias("grandparent_name"),
     )
+    if not is_small(parents):
+        # Most units are leaves. Without them the parents seldom need a shuffle of the whole tree.
+        named = org_units.select(F.col("orgunit_parent_internal_id").alias("orgunit_parent_uid"))
+        parents = parents.join(lookup(named.distinct()), "orgunit_parent_uid", "left_semi")
+        parents = measured(parents)
     level = F.col("orgunit_level")
     at = {label: level == F.col(column) for column, label in LEVEL_LABELS.items()}
     placed = F.col("below_top") & (at["country"] | at["psnu"] | at["community"] | at["facility"])

@@ -20,7 +20,7 @@ from tallyhouse.operators.elements import with_indicator
 from tallyhouse.operators.published import QUARTERS
 from tallyhouse.operators.references import References
 from tallyhouse.scale.sizing import lookup
-from tallyhouse.scale.skew import colocate, newest
+from tallyhouse.scale.skew import colocate, hot_condition, newest
 
 REPORT_KEYS = ("psnuuid", "mech_code", "indicator")
 
@@ -61,10 +61,7 @@ def against_targets(submitted: DataFrame, by_area: DataFrame, period: str) -> Da
     kept, and identical published rows count once.
     """
     year, quarter = fiscal_year_and_quarter(period)
-    published = by_area.where(F.col("fiscal_year") == year).distinct()
-    sides = published.select(*REPORT_KEYS, "targets", *QUARTERS).unionByName(
-        submitted, allowMissingColumns=True
-    )
+    sides = _side_by_side(by_area.where(F.col("fiscal_year") == year), submitted)
     totals = sides.groupBy(*REPORT_KEYS).agg(
         total("targets").alias("targets"),
         _total_of_all(QUARTERS[: quarter - 1]).alias("earlier"),
@@ -76,6 +73,19 @@ def against_targets(submitted: DataFrame, by_area: DataFrame, period: str) -> Da
     )
 
 
+def _side_by_side(published: DataFrame, submitted: DataFrame) -> DataFrame:
+    """The distinct published rows and the submitted totals, as one table.
+
+    Unless a key is hot, one shuffle serves both to drop the repeats and to sum up each key.
+    """
+    figures = [*REPORT_KEYS, "targets", *QUARTERS]
+    rest = F.struct("*").dropFields(*figures).alias("rest")
+    sides = published.select(*figures, rest).unionByName(submitted, allowMissingColumns=True)
+    if hot_condition(published, REPORT_KEYS) is None:
+        sides = sides.repartition(*REPORT_KEYS)
+    return sides.groupBy(*figures, "rest").agg(total("submitted").alias("submitted"))
+
+
 def _total_of_all(columns: tuple[str, ...]) -> Column:
     """Aggregate: the exact sum of several columns, null if none has a value."""
     sums = [F.sum(name) for name in columns]

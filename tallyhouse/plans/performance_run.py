@@ -13,6 +13,7 @@ from tallyhouse.operators import performance, validation
 from tallyhouse.operators.published import BY_AREA
 from tallyhouse.plans.published_load import FILE_UNIT, load_published_files
 from tallyhouse.plans.submission import RunOptions, SubmissionRun
+from tallyhouse.scale.skew import is_large, rough_count
 from tallyhouse.sources.storage import Location, run_together
 from tallyhouse.sources.stored_exports import TABLE_OF_DATASET
 from tallyhouse.sources.warehouse import Warehouse
@@ -44,7 +45,7 @@ def report_performance(
     by_area = warehouse.read(TABLE_OF_DATASET[BY_AREA]).drop(FILE_UNIT)
     report = performance.against_targets(submitted, by_area, job.expected_period)
     stored = folder.write_table("performance_table", report)
-    folder.write_csv("performance", stored)
+    folder.write_csv("performance", stored, gzip=is_large(rough_count(stored)))
     return stored
 
 

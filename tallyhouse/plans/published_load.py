@@ -13,7 +13,7 @@ from tallyhouse.functions import csv
 from tallyhouse.notices import warn_for_each
 from tallyhouse.operators.published import BY_AREA, ESTIMATES, Release, newest_releases
 from tallyhouse.scale.sizing import collect_bounded, lookup
-from tallyhouse.scale.skew import in_ranges, rough_count
+from tallyhouse.scale.skew import in_ranges, is_large, rough_count
 from tallyhouse.sources import releases
 from tallyhouse.sources.listing import Listing
 from tallyhouse.sources.releases import ALL_UNITS, ChosenFile
@@ -122,10 +122,18 @@ def read_published(warehouse: Warehouse) -> DataFrame:
 
 
 def _overwrite(dataset: str, rows: DataFrame) -> Write:
-    """A writer sorts its rows by year, so it gets a bounded number rather than a whole split."""
-    content = F.xxhash64(*releases.declared_columns().names)
-    sliced = in_ranges(rows, rough_count(rows), "fiscal_year", "psnuuid", "orgunituid", content)
-    return Write(TABLE_OF_DATASET[dataset], sliced, "overwrite", by=BY_YEAR, shuffle=False)
+    """A writer sorts its rows by year, so it gets a bounded number rather than a whole split.
+
+    Results are mostly all of one year. Given as a constant, that needs neither sort nor shuffle.
+    """
+    n_rows, years = rough_count(rows), rows.select("fiscal_year").distinct()
+    if dataset != ESTIMATES and is_large(n_rows) and len(found := years.take(2)) == 1:
+        year = F.lit(found[0].fiscal_year).cast(rows.schema["fiscal_year"].dataType)
+        rows = rows.withColumn("fiscal_year", year)
+    else:
+        content = F.xxhash64(*releases.declared_columns().names)
+        rows = in_ranges(rows, n_rows, "fiscal_year", "psnuuid", "orgunituid", content)
+    return Write(TABLE_OF_DATASET[dataset], rows, "overwrite", by=BY_YEAR, shuffle=False)
 
 
 def _stored(warehouse: Warehouse, table: str) -> DataFrame:

@@ -146,36 +146,40 @@ class SubmissionRun:
 
     def _check(self) -> None:
         """Validation shuffles the rows by org unit. If their part of the org view is too large to
-        broadcast, they meet it there, and are not shuffled for it again."""
+        broadcast, they meet it there, and are not shuffled for it again. They are stored in the
+        slices from which the split, import and structured outputs are all written."""
         self._keep_references()
         rows = self._submitted_rows()
-        org_names = not is_broadcast(self.references.for_units_of(rows).lookup("org_view"))
+        named = self.references.for_units_of(rows)
+        org_names = not is_broadcast(named.lookup("org_view"))
         run_together(
             self.spark,
-            lambda: steps.store_checked(self.folder, rows, self.references, org_names),
+            lambda: steps.store_checked(self.folder, rows, named, org_names, sliced=True),
             lambda: steps.check_intake(self.folder, rows, self.references, self.expected_period),
         )
 
     def _deliver(self) -> None:
-        checked = self.folder.read_table("checked")
+        folder, exclude_errors = self.folder, self.options.exclude_errors
+        checked = folder.read_slices("checked")
         n_rows, by_site = rough_count(checked), colocate_if_large(checked, "orgunit")
         run_together(
             self.spark,
-            lambda: steps.write_rule_tests(self.folder, by_site, self.references),
-            lambda: steps.deliver_validation(self.folder, checked, self.options.exclude_errors),
-            lambda: steps.write_split(self.folder, validation.routed_rows(checked), n_rows),
-            lambda: steps.write_tests(self.folder, validation.findings(checked)),
+            lambda: steps.write_rule_tests(folder, by_site, self.references),
+            lambda: steps.deliver_validation(folder, checked, exclude_errors, sliced=True),
+            lambda: steps.write_split(folder, validation.routed_rows(checked), n_rows, sliced=True),
+            lambda: steps.write_tests(folder, validation.findings(checked)),
         )
 
     def _combine(self) -> None:
         self._keep_references()
-        checked, references = self.folder.read_table("checked"), self.references
+        checked, references = self.folder.read_slices("checked"), self.references
         imported = steps.as_imported(self.folder, checked, self.options.exclude_errors)
         if not has_org_names(imported):
             references = references.for_units_of(imported)
+        n_rows = rough_count(checked)
         run_together(
             self.spark,
-            lambda: steps.enrich(self.folder, imported, references, rough_count(checked)),
+            lambda: steps.enrich(self.folder, imported, references, n_rows, sliced=True),
             lambda: steps.summarise_messages(self.folder),
             lambda: steps.summarise_rule_tests(self.folder),
         )

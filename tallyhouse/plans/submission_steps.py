@@ -121,16 +121,25 @@ def cluster_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     return rows if is_large(n_rows) else cluster_bulk_for_write(rows, "im")
 
 
-def _in_slices(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Bound what a writer has to sort. A site's rows stay together, so that they compress well."""
-    return in_ranges(rows, n_rows, "im", F.xxhash64("orgunit"), F.xxhash64(*FLAT_COLUMNS))
+def _in_slices(rows: DataFrame, n_rows: int, *ties: str) -> DataFrame:
+    """Bound what a writer has to sort. A site's rows stay together, so that they compress well.
+
+    The columns ``ties`` divide rows that are otherwise equal, as those of an unusable file all are.
+    """
+    return in_ranges(rows, n_rows, "im", F.xxhash64("orgunit"), F.xxhash64(*FLAT_COLUMNS, *ties))
 
 
 def _write_rows(
-    run: RunFolder, output: str, rows: DataFrame, kind: str | None, n_rows: int
+    run: RunFolder,
+    output: str,
+    rows: DataFrame,
+    kind: str | None,
+    n_rows: int,
+    sliced: bool = False,
 ) -> None:
     """Write an output with a line for each of about ``n_rows`` rows; gzipped if they are many."""
-    run.write_per_mechanism(output, _in_slices(rows, n_rows), kind, gzip=is_large(n_rows))
+    slices = rows if sliced else _in_slices(rows, n_rows)
+    run.write_per_mechanism(output, slices, kind, gzip=is_large(n_rows))
 
 
 def split(run: RunFolder, rows: DataFrame, references: References) -> None:
@@ -145,9 +154,9 @@ def split(run: RunFolder, rows: DataFrame, references: References) -> None:
     )
 
 
-def write_split(run: RunFolder, routed: DataFrame, n_rows: int) -> None:
+def write_split(run: RunFolder, routed: DataFrame, n_rows: int, sliced: bool = False) -> None:
     """Write about ``n_rows`` rows that have an ``im`` to one output per mechanism, as submitted."""
-    _write_rows(run, "split", routed.select("im", *FLAT_COLUMNS), None, n_rows)
+    _write_rows(run, "split", routed.select("im", *FLAT_COLUMNS), None, n_rows, sliced)
 
 
 def read_split(run: RunFolder) -> DataFrame:
@@ -156,31 +165,47 @@ def read_split(run: RunFolder) -> DataFrame:
 
 
 def store_checked(
-    run: RunFolder, rows: DataFrame, references: References, org_names: bool = False
+    run: RunFolder,
+    rows: DataFrame,
+    references: References,
+    org_names: bool = False,
+    sliced: bool = False,
 ) -> DataFrame:
     """Validate once, and store the rows. If they are few, no output needs a shuffle of its own.
 
     With ``org_names`` they take their places' names along from the shuffle that validation needs.
+    With ``sliced``, many rows are cut by mechanism and site here, once for all outputs. Read them
+    with :meth:`RunFolder.read_slices`, and tell the steps that write them that they are ``sliced``.
     """
     flags, names = (*validation.ERRORS, *validation.WARNINGS), ORG_NAMES if org_names else ()
     checked = validation.check_rows(rows, references, org_names)
     checked = checked.select("im", "file_id", "line_no", *FLAT_COLUMNS, *flags, *names)
-    return run.write_table("checked", cluster_if_few(checked, rough_count(rows)))
+    n_rows = rough_count(rows)
+    if sliced:
+        checked = _in_slices(checked, n_rows, "file_id", "line_no")
+    return run.write_table("checked", cluster_if_few(checked, n_rows))
 
 
-def deliver_validation(run: RunFolder, checked: DataFrame, exclude_errors: bool = True) -> None:
+def deliver_validation(
+    run: RunFolder, checked: DataFrame, exclude_errors: bool = True, sliced: bool = False
+) -> None:
     """Write the import rows, the messages, the rejected rows and the row counts."""
+    rejected = validation.rejected_rows(checked)
     run_together(
         run.spark,
-        partial(write_imports, run, checked, exclude_errors),
+        partial(write_imports, run, checked, exclude_errors, rough_count(checked), sliced),
         partial(write_messages, run, checked),
-        lambda: run.write_csv("rejected", validation.rejected_rows(checked)),
+        lambda: run.write_csv("rejected", rejected, gzip=is_large(rough_count(rejected))),
         lambda: run.write_csv("row_counts", validation.row_counts(checked, "im")),
     )
 
 
 def write_imports(
-    run: RunFolder, checked: DataFrame, exclude_errors: bool = True, n_rows: int | None = None
+    run: RunFolder,
+    checked: DataFrame,
+    exclude_errors: bool = True,
+    n_rows: int | None = None,
+    sliced: bool = False,
 ) -> None:
     """Write each mechanism's rows without errors, or else all of its rows, as its import file.
 
@@ -188,7 +213,7 @@ def write_imports(
     """
     n_rows = rough_count(checked) if n_rows is None else n_rows
     rows = as_imported(run, checked, exclude_errors)
-    _write_rows(run, IMPORT, rows.select("im", *FLAT_COLUMNS), IMPORT, n_rows)
+    _write_rows(run, IMPORT, rows.select("im", *FLAT_COLUMNS), IMPORT, n_rows, sliced)
 
 
 def as_imported(run: RunFolder, checked: DataFrame, exclude_errors: bool = True) -> DataFrame:
@@ -275,7 +300,11 @@ def summarise_rule_tests(run: RunFolder) -> DataFrame:
 
 
 def enrich(
-    run: RunFolder, imported: DataFrame, references: References, n_rows: int | None = None
+    run: RunFolder,
+    imported: DataFrame,
+    references: References,
+    n_rows: int | None = None,
+    sliced: bool = False,
 ) -> DataFrame:
     """Give import rows their names, write them per mechanism and overall, and return them.
 
@@ -287,12 +316,12 @@ def enrich(
     if not (enrichment.has_org_names(imported) or is_broadcast(references.lookup("org_view"))):
         # Import rows are clustered by mechanism, but a shuffle join undoes that.
         placed = enrichment.with_org_names(imported, references)
-        imported = materialize(cluster_if_few(placed, n_rows))
-    rows = enrichment.to_structured(imported, references)
-    sliced = enrichment.to_structured(_in_slices(imported.drop("filename"), n_rows), references)
+        imported, sliced = materialize(cluster_if_few(placed, n_rows)), False
+    rows, narrow = enrichment.to_structured(imported, references), imported.drop("filename")
+    slices = enrichment.to_structured(narrow if sliced else _in_slices(narrow, n_rows), references)
     run_together(
         run.spark,
-        lambda: run.write_per_mechanism(STRUCTURED, sliced, STRUCTURED, gzip=is_large(n_rows)),
+        lambda: run.write_per_mechanism(STRUCTURED, slices, STRUCTURED, gzip=is_large(n_rows)),
         lambda: run.write_exact_text("structured_overall", rows.drop("im"), gzip=is_large(n_rows)),
     )
     return rows.drop("im")
